@@ -1,0 +1,34 @@
+"""The few file operations that the DataFrame API lacks, on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports it in file listings."""
+        return self._system.makeQualified(self._path).toString()
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def matches_anything(self) -> bool:
+        """Whether this path, read as a glob pattern, finds a file or folder."""
+        return bool(self._system.globStatus(self._path))
+
+    def create_empty(self) -> None:
+        """Create an empty file. It is an error if one is already there."""
+        self._system.create(self._path, False).close()
