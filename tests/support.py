@@ -1,15 +1,18 @@
 """Building small tables and comparing results."""
 
+import contextlib
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from wardline.functions.names import named
+from wardline.operators.frames import inline_table
 from wardline.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -28,6 +31,30 @@ def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
+def evaluate(spark: SparkSession, expression: Callable[..., Column], schema: str, rows: Iterable) -> list:
+    """The value of an expression on each row. A row of a single column may be given bare."""
+    table = inline_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    return [value for (value,) in table.select(expression(*map(named, table.columns))).collect()]
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after ``collect``, with the choices that were made while it ran."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file in a declared table's layout. Columns that a row leaves out are null."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})

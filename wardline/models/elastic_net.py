@@ -1,61 +1,158 @@
-"""Lasso and elastic-net logistic regression, with the penalty chosen by cross-validation."""
+"""Lasso and elastic-net logistic regression, with the penalty chosen by cross-validation.
 
-from collections.abc import Sequence
+Spark ML fits one model at a time, in some twenty passes over its own cached copy of the rows, so a grid of six
+penalties and five folds would read the data six hundred times. With few predictors it is far cheaper to take
+Newton steps for the whole grid at once: each pass sums every model's gradient and curvature, and about five
+passes fit them all.
+"""
+
+from collections.abc import Iterator, Sequence
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import flag, row_sum
 from wardline.models.evaluation import accuracy_and_auc
-from wardline.models.examples import Examples, with_features
+from wardline.models.examples import Examples, as_matrix, with_features
 from wardline.models.linear import LinearModel
 from wardline.operators.encoding import Design
 from wardline.operators.frames import inline_table
 from wardline.operators.sampling import DEFAULT_SEED, fold_number
 from wardline.session import concurrently
 
+# Curvature grows with the square of the predictors. Beyond this many, each model is left to Spark ML.
+MAX_TERMS_FITTED_TOGETHER = 100
+MAX_PASSES = 30
+# Fitting ends when no model expects its objective to fall by more than this.
+TOLERANCE = 1e-6
+
 
 class Penalty(NamedTuple):
-    """``strength * (l1_share * sum|b| + (1 - l1_share) * sum(b^2) / 2)``, added to the mean log loss."""
+    """``strength * (l1_share * sum|b| + (1 - l1_share) * sum(b^2) / 2)``, added to the mean log loss.
+
+    ``b`` are the coefficients of standardized predictors; fitted models apply to the predictors as they are.
+    """
 
     strength: float
     l1_share: float
 
 
 def fit_elastic_net(rows: DataFrame, design: Design, label: str, penalty: Penalty) -> LinearModel:
-    """Fit with the penalty on standardized predictors. The model applies to the predictors as they are."""
-    estimator = LogisticRegression(labelCol=label, regParam=penalty.strength, elasticNetParam=penalty.l1_share)
+    """Fit a single model."""
+    estimator = LogisticRegression(
+        labelCol=label, regParam=penalty.strength, elasticNetParam=penalty.l1_share, tol=1e-3
+    )
     return LinearModel.of(estimator.fit(with_features(rows)), design)
 
 
+def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[tuple[Penalty, int]]) -> list[LinearModel]:
+    """One model per (penalty, fold), each fitted on the rows whose ``fold`` is another."""
+    if not trials or len(design.names) > MAX_TERMS_FITTED_TOGETHER:
+
+        def fit_alone(trial: tuple[Penalty, int]) -> LinearModel:
+            return fit_elastic_net(rows.where(F.col("fold") != trial[1]), design, label, trial[0])
+
+        return concurrently(rows.sparkSession, fit_alone, trials)
+
+    # Every array has one row per model, and the intercept in its first column.
+    strength, l1_share = np.array([penalty for penalty, _ in trials]).T[:, :, None]
+    held_out = np.array([fold for _, fold in trials])
+    weights = accepted = np.zeros((len(trials), 1 + len(design.names)))
+    least_objective, deviations = np.full(len(trials), np.inf), None
+    for _ in range(MAX_PASSES):
+        loss, gradient, curvature = _mean_loss_and_derivatives(rows, label, weights, held_out)
+        if deviations is None:
+            # At zero weights, the curvature is a quarter of the predictors' second moments.
+            deviations = 2 * np.sqrt(_without_intercept(curvature).diagonal(axis1=1, axis2=2))
+        l1, l2 = strength * l1_share * deviations, strength * (1 - l1_share) * deviations**2
+        objective = loss + (l1 * np.abs(weights[:, 1:]) + l2 * weights[:, 1:] ** 2 / 2).sum(axis=1)
+
+        # A model whose last step overshot goes half of it back.
+        improved = objective <= least_objective + TOLERANCE
+        accepted, least_objective = np.where(improved[:, None], weights, accepted), np.minimum(objective, least_objective)
+        step = np.where(improved[:, None], _newton_step(weights, gradient, curvature, l1, l2), (accepted - weights) / 2)
+        weights = weights + step
+        if improved.all() and np.einsum("mi,mij,mj->m", step, curvature, step).max() < TOLERANCE:
+            break
+    return [LinearModel(first, dict(zip(design.names, rest, strict=True))) for first, *rest in weights.tolist()]
+
+
 def cross_validate(
     examples: Examples, label: str, penalties: Sequence[Penalty], folds: int = 5, seed: int = DEFAULT_SEED
 ) -> dict[Penalty, float | None]:
-    """Each penalty's mean held-out AUC over seeded folds of the training rows; ``None`` if no fold has one.
-
-    The models are fitted side by side, and all of them are then scored in one pass.
-    """
-    spark, design = examples.rows.sparkSession, examples.design
+    """Each penalty's mean held-out AUC over seeded folds of the training rows; ``None`` if no fold has one."""
     train = examples.train.withColumn("fold", fold_number(F.col("uid"), folds, seed))
-    filled = [fold for (fold,) in train.select("fold").distinct().collect()]
-    trials = list(product(range(len(penalties)), filled)) if len(filled) > 1 else []
-
-    def fit(trial: tuple[int, int]) -> tuple:
-        penalty_no, fold = trial
-        model = fit_elastic_net(train.where(F.col("fold") != fold), design, label, penalties[penalty_no])
-        return penalty_no, fold, model.intercept, list(model.coefficients.values())
+    filled = sorted(fold for (fold,) in train.select("fold").distinct().collect())
+    trials = list(product(penalties, filled)) if len(filled) > 1 else []
+    fitted = fit_grid(train, examples.design, label, trials)
 
-    schema = "penalty_no int, fold int, intercept double, weights array<double>"
-    models = inline_table(spark, concurrently(spark, fit, trials), schema)
-    products = (F.col("x")[position] * F.col("weights")[position] for position in range(len(design.names)))
+    models = inline_table(
+        train.sparkSession,
+        [(number, trials[number][1], model.intercept, list(model.coefficients.values())) for number, model in enumerate(fitted)],
+        "trial_no int, fold int, intercept double, weights array<double>",
+    )
+    products = (F.col("x")[position] * F.col("weights")[position] for position in range(len(examples.design.names)))
     margin = row_sum([F.col("intercept"), *products], skip_nulls=False)
     held_out = train.join(F.broadcast(models), "fold").withColumns({"score": margin, "predicted": flag(margin > 0)})
 
     aucs = {penalty: [] for penalty in penalties}
-    for result in accuracy_and_auc(held_out, label, ["penalty_no", "fold"]).dropna(subset="auc").collect():
-        aucs[penalties[result.penalty_no]].append(result.auc)
+    for result in accuracy_and_auc(held_out, label, ["trial_no"]).dropna(subset="auc").collect():
+        aucs[trials[result.trial_no][0]].append(result.auc)
     return {penalty: fmean(values) if values else None for penalty, values in aucs.items()}
+
+
+def _mean_loss_and_derivatives(
+    rows: DataFrame, label: str, weights: np.ndarray, held_out: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each model's mean log loss, gradient and curvature on its own rows, from one pass."""
+    models, terms = weights.shape
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((models, 2 + terms + terms**2))
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
+            observed, used = batch[label].to_numpy(), batch["fold"].to_numpy() != held_out[:, None]
+            margin = weights @ x.T
+            probability = (1 + np.tanh(margin / 2)) / 2
+            loss = (used * (np.logaddexp(0, margin) - observed * margin)).sum(axis=1)
+            curvature = [((x.T * variance) @ x).ravel() for variance in used * probability * (1 - probability)]
+            sums += np.column_stack([used.sum(axis=1), loss, (used * (probability - observed)) @ x, curvature])
+        yield pa.record_batch({"position": np.arange(sums.size), "partial": sums.ravel()})
+
+    partials = rows.select("x", label, "fold").mapInArrow(sum_partition, "position bigint, partial double")
+    totals = partials.groupBy("position").agg(F.sum("partial").alias("total")).toArrow().sort_by("position")
+    sums = totals["total"].to_numpy().reshape(models, -1)
+    means = sums / sums[:, :1]
+    return means[:, 1], means[:, 2 : 2 + terms], means[:, 2 + terms :].reshape(models, terms, terms)
+
+
+def _without_intercept(curvature: np.ndarray) -> np.ndarray:
+    """The coefficients' curvature when the intercept adjusts to them; zero for a constant predictor."""
+    raw = curvature[:, 1:, 1:]
+    centred = raw - curvature[:, 1:, :1] * curvature[:, :1, 1:] / curvature[:, :1, :1]
+    return np.where(np.abs(centred) > 1e-10 * np.abs(raw), centred, 0.0)
+
+
+def _newton_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """The step to the minimum of the penalized quadratic approximation, found by coordinate descent."""
+    means, centred = curvature[:, 0, 1:] / curvature[:, 0, :1], _without_intercept(curvature)
+    slope, coefficients = gradient[:, 1:] - means * gradient[:, :1], weights[:, 1:].copy()
+    own = centred.diagonal(axis1=1, axis2=2)
+    stiffness = np.where(own > 0, own + l2, np.inf)
+    for _ in range(500):
+        before = coefficients.copy()
+        for term in range(coefficients.shape[1]):
+            pull = own[:, term] * coefficients[:, term] - slope[:, term]
+            best = np.sign(pull) * np.maximum(np.abs(pull) - l1[:, term], 0) / stiffness[:, term]
+            slope += centred[:, term] * (best - coefficients[:, term])[:, None]
+            coefficients[:, term] = best
+        if (own * (coefficients - before) ** 2).max() < TOLERANCE**2:
+            break
+    change = coefficients - weights[:, 1:]
+    return np.column_stack([-gradient[:, 0] / curvature[:, 0, 0] - (means * change).sum(axis=1), change])

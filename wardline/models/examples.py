@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("x")))
 
 
+def as_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A batch of ``x`` inside a task, with one row per example."""
+    values = np.asarray(pa.chunked_array(x).combine_chunks().flatten())
+    return values.reshape(len(x), len(values) // max(len(x), 1))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Complete rows as ``uid``, ``split``, 0/1 labels and ``x``, stored once for the many passes of fitting."""

@@ -63,7 +63,7 @@ def fit_logistic(rows: DataFrame, design: Design, label: str, row_count: int, we
     """
     if not row_count:
         return LinearModel(0.0, dict.fromkeys(design.names, 0.0))
-    estimator = LogisticRegression(labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-10, maxIter=500)
+    estimator = LogisticRegression(labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-7, maxIter=500)
     fitted = (estimator.setWeightCol(weight) if weight else estimator).fit(with_features(rows))
     return _centre_indicators(LinearModel.of(fitted, design), design)
 
@@ -77,7 +77,8 @@ def fit_svm(rows: DataFrame, design: Design, label: str, row_count: int) -> Line
         return LinearModel(0.0, dict.fromkeys(design.names, 0.0), gives_probability=False)
     # Declaring two classes lets Spark fit rows that happen to hold only one.
     binary = rows.withMetadata(label, {"ml_attr": {"type": "binary"}})
-    return LinearModel.of(LinearSVC(labelCol=label, regParam=1 / row_count).fit(with_features(binary)), design)
+    estimator = LinearSVC(labelCol=label, regParam=1 / row_count, tol=1e-3)
+    return LinearModel.of(estimator.fit(with_features(binary)), design)
 
 
 def standardize(rows: DataFrame, design: Design) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import flag
-from wardline.models.examples import Examples
+from wardline.models.examples import Examples, as_matrix
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
 from wardline.session import materialize
@@ -70,11 +70,11 @@ def _cell_finder(points: DataFrame, count: int) -> Callable[[Column, Column], Co
     cells = min(max(size // POINTS_PER_CELL, points.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
     wanted = cells * SAMPLE_PER_CELL
     sample = points.select("x").sample(min(1.0, wanted / max(size, 1)), seed=0).limit(wanted).toArrow()
-    tree = _grow(_matrix(sample["x"]), np.arange(len(sample)), SAMPLE_PER_CELL, count, [])
+    tree = _grow(as_matrix(sample["x"]), np.arange(len(sample)), SAMPLE_PER_CELL, count, [])
 
     @F.arrow_udf("array<int>")
     def cells_within(x: pa.Array, radius: pa.Array) -> pa.Array:
-        visits = list(_visit(tree, _matrix(x), np.asarray(radius), np.arange(len(x))))
+        visits = list(_visit(tree, as_matrix(x), np.asarray(radius), np.arange(len(x))))
         rows = np.concatenate([visitors for _, visitors in visits])
         leaves = np.concatenate([np.full(len(visitors), leaf, np.int32) for leaf, visitors in visits])
         return _lists(np.bincount(rows, minlength=len(x)), pa.array(leaves[np.argsort(rows, kind="stable")]))
@@ -85,7 +85,7 @@ def _cell_finder(points: DataFrame, count: int) -> Callable[[Column, Column], Co
 def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     """Each query's nearest points of one cell, leaving out what lies beyond the radius that it came with."""
     points = points.sort_by("uid")
-    positions, coordinates, everyone = _matrix(queries["x"]), _matrix(points["x"]), np.arange(len(queries))
+    positions, coordinates, everyone = as_matrix(queries["x"]), as_matrix(points["x"]), np.arange(len(queries))
     distances, nearest = np.full((len(queries), count), np.inf), np.full((len(queries), count), -1)
 
     def compare(members: np.ndarray, visitors: np.ndarray) -> None:
@@ -143,10 +143,5 @@ def _visit(tree: _Tree, positions: np.ndarray, radius: np.ndarray, rows: np.ndar
     yield from _visit(above, positions, radius, rows[offset >= -radius[rows]])
 
 
-def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = np.asarray(pa.chunked_array(arrays).combine_chunks().flatten())
-    return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
-
-
 def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

@@ -51,7 +51,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
         .groupBy("_merge_group")
         .agg(F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = summaries.agg(
+    # Grouping by a constant keeps tasks without rows from sending an empty summary, which Spark cannot serialize.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("total_rows")
     )
     top = merged.select("total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)))
