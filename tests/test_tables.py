@@ -34,7 +34,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "with index.csv": ",TransactionID,Machine,Day,Medication,Type,AmtRemaining\r\n"
-        '0,Z,1,2020-01-01,"a,\r\nb",Withdrawal,2.0\r\n1,A,1,2020-01-01,"a,\r\nb",Refill,9\r\n',
+        '0,Z,1,2020-01-01,"a,\r\nb",Withdrawal,2.0\r\n\r\n1,A,1,2020-01-01,"a,\r\nb",Refill,"9"\r\n',
         "moved.csv": "\N{BYTE ORDER MARK}Type,TransactionID,Machine,Day,AmtRemaining,Medication\nRefill,C,2,2020-01-01,0,007\n",
     }
     folder = lay_out(tmp_path, files)

@@ -15,10 +15,10 @@ scored AS (
     FROM (SELECT *, [{_ITEMS}] AS items FROM study_cohort)
 )"""
 
+_VARIABLES = "unnest(['age', 'social_support', 'time_first_diagnosis_months', 'beck_anxiety_bl']) AS variable"
 _LONG = f"""{SCORED},
 long AS (
-    SELECT ptsd, srb,
-        unnest(['age', 'social_support', 'time_first_diagnosis_months', 'beck_anxiety_bl']) AS variable,
+    SELECT ptsd, srb, {_VARIABLES},
         unnest([age, social_support, time_first_diagnosis_months, beck_anxiety_bl]) AS v
     FROM scored
 )"""
@@ -78,7 +78,7 @@ SELECT variable, count(v) AS value_count, round(avg(v)::DECIMAL(38, 12), 2)::DOU
     regexp_replace(min(v)::VARCHAR, '[.]0$', '') || '-' || regexp_replace(max(v)::VARCHAR, '[.]0$', '')
         AS value_range,
     count(DISTINCT v) AS distinct_values
-FROM long GROUP BY variable
+FROM (SELECT {_VARIABLES}) LEFT JOIN long USING (variable) GROUP BY variable
 """
 
 STUDY_CATEGORY_COUNTS = f"""

@@ -54,33 +54,46 @@ def read_csv(
     and is otherwise an error. Values that do not fit their type are null. Files without quoting can be split
     among tasks; quoted ones cannot, because a field may span lines.
     """
-    reader_options = {**(_QUOTED if quoted else _UNQUOTED), "header": True, "sep": separator}
+    options = {**(_QUOTED if quoted else _UNQUOTED), "header": True, "sep": separator}
     quoting = csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE
 
     def read_layout(header_line: str, files: list[str]) -> DataFrame:
-        header = [_comparable(name) for name in next(csv.reader([header_line], delimiter=separator, quoting=quoting))]
-        fields = {f"field_{position}": "string" for position in range(len(header))}
+        (headings,) = csv.reader([header_line], delimiter=separator, quoting=quoting)
+        header = [_comparable(heading) for heading in headings]
+        raw = _read_fields(spark, files, len(header), options, crlf=header_line.endswith("\r"))
 
         def column(name: str) -> Column:
             for spelling in map(_comparable, (name, HEADER_ALIASES.get(name, name))):
                 if spelling in header:
-                    return parse_as(F.col(f"field_{header.index(spelling)}"), schema[name])
+                    return parse_as(raw[header.index(spelling)], schema[name])
             if defaults and name in defaults:
                 return defaults[name].cast(schema[name])
             raise ValueError(f"{files[0]} has no column {name!r}")
 
-        raw = spark.read.schema(ddl(fields)).options(**reader_options).csv(files)
         return raw.select(*(column(name).alias(name) for name in schema))
 
     layouts = [read_layout(line, files) for line, files in _files_by_header(spark, path).items()]
     return stack(layouts) if layouts else inline_table(spark, [], ddl(schema))
 
 
+def _read_fields(spark: SparkSession, files: list[str], width: int, options: dict, crlf: bool) -> DataFrame:
+    """Records as text columns.
+
+    Left to detect CRLF, Spark would also rewrite it inside quoted fields, so the CR is taken off here instead.
+    """
+    names = [f"field_{position}" for position in range(width)]
+    raw = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**options, lineSep="\n").csv(files)
+    if not crlf:
+        return raw
+    records = raw.where(~F.col(names[0]).eqNullSafe("\r"))
+    return records.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+
+
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Each distinct first line with its files: no more than the listing that Spark keeps for any file scan."""
     headers = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        spark.read.text(path, lineSep="\n")
+        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
