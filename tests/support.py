@@ -92,7 +92,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, result), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]
+) -> None:
     """Equal as multisets, with floating-point values equal to nine digits."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected, strict=False):
@@ -109,7 +111,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(False, 0) if value is None else (True, f"{value + 0.0:.7e}" if isinstance(value, float) else value) for value in row]
+    return [
+        (False, 0) if value is None else (True, f"{value + 0.0:.7e}" if isinstance(value, float) else value)
+        for value in row
+    ]
 
 
 def _same_value(got: object, wanted: object) -> bool:

@@ -42,7 +42,13 @@ def assert_optimal(result) -> int:
 def test_random_machines_get_the_optimum(spark):
     rng = random.Random(5)
     slots = [
-        (machine, f"m{number}", rng.choice([0, 1, 4, 9, 50, 700, 10**6]), rng.choice([1, 1, 2, 10, 300]), rng.random() < 0.3)
+        (
+            machine,
+            f"m{number}",
+            rng.choice([0, 1, 4, 9, 50, 700, 10**6]),
+            rng.choice([1, 1, 2, 10, 300]),
+            rng.random() < 0.3,
+        )
         for machine in range(300)
         for number in range(rng.randint(1, 12))
     ]
@@ -67,7 +73,9 @@ def test_space_moves_from_idle_to_busy_but_not_from_emergency_drugs(spark, tmp_p
         for number, event in enumerate(events)
     ]
     formulary = [{"med_name": "antidote", "emergency_status": "Yes"}]
-    result = machine_space_reallotment(spark, write_tables(tmp_path, dispense_log=log * 2, machines=[], medications=formulary))
+    result = machine_space_reallotment(
+        spark, write_tables(tmp_path, dispense_log=log * 2, machines=[], medications=formulary)
+    )
     assert_same_rows(
         result.select("medication", "demand", "current_space", "proposed_space", "expected_now", "expected_proposed"),
         [("busy", 8, 4, 16, 2.0, 0.5), ("idle", 0, 12, 0, 0.0, 0.0), ("antidote", 0, 6, 6, 0.0, 0.0)],

@@ -49,7 +49,9 @@ class PlainArchive:
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
             names = [name for name in archive.namelist() if not name.endswith("/")]
-            self.members = [(name, len(archive.read(name)), "drug" in name.lower() and "txt" in name.lower()) for name in names]
+            self.members = [
+                (name, len(archive.read(name)), "drug" in name.lower() and "txt" in name.lower()) for name in names
+            ]
             tables = {name: archive.read(name).decode() for name, _, is_table in self.members if is_table}
             self.status = "loaded" if tables else "no_drug_table"
         except (zipfile.BadZipFile, UnicodeDecodeError):
@@ -99,7 +101,9 @@ def data_dir(request, sample_data, tmp_path):
 
 
 def test_listing_has_every_archive(spark, data_dir):
-    expected = [(archive.path, *member) for archive in plain_archives(data_dir) for member in archive.members or [[None] * 3]]
+    expected = [
+        (archive.path, *member) for archive in plain_archives(data_dir) for member in archive.members or [[None] * 3]
+    ]
     assert_same_rows(jobs.archive_member_listing(spark, data_dir), expected)
 
 
@@ -128,14 +132,21 @@ def test_extract_and_its_reports(spark, data_dir, tmp_path):
 
     store = Store(spark, tmp_path / "out")
     problems = [(archive.path, archive.status) for archive in of_year if archive.status != "loaded"]
-    odd_headers = {(archive.path, name) for archive in of_year for name, header in archive.headers.items() if header != list(DRUG_LINE)}
+    odd_headers = {
+        (archive.path, name)
+        for archive in of_year
+        for name, header in archive.headers.items()
+        if header != list(DRUG_LINE)
+    }
     assert_same_rows(store.latest("problems").drop("detail"), problems)
     assert_same_rows(store.latest("header_differences").select("file_path", "member").distinct(), odd_headers)
 
 
 def test_load_accounts_for_every_line(spark, data_dir, tmp_path):
     plain, store = plain_archives(data_dir), Store(spark, tmp_path / "out")
-    assert_same_rows(jobs.adverse_event_archive_load(spark, data_dir, output=store.path), map(PlainArchive.record, plain))
+    assert_same_rows(
+        jobs.adverse_event_archive_load(spark, data_dir, output=store.path), map(PlainArchive.record, plain)
+    )
     assert_same_rows(jobs.loaded_lines(store), [(*line, archive.path) for archive in plain for line in archive.lines])
     assert_same_rows(jobs.rejected_lines(store), [line for archive in plain for line in archive.rejected])
     assert list(tmp_path.glob("out/*/lines/outcome=loaded/report_period=2020Q1"))
@@ -164,9 +175,14 @@ def test_archives_too_large_to_hold_are_still_all_or_nothing(spark, tmp_path, mo
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 50)
     monkeypatch.setattr(inbox, "BLOCKS_IN_MEMORY", 3)
     table = f"{HEADER}\r\n" + "".join(f"{number}${number}$1$C$é$X$$\r\n" for number in range(2_000))
-    files = {"reports/2020Q1/a.zip": zipped({"drug.txt": table}), "reports/2020Q1/b.zip": zipped({"drug.txt": table.encode() + b"\xff"})}
+    files = {
+        "reports/2020Q1/a.zip": zipped({"drug.txt": table}),
+        "reports/2020Q1/b.zip": zipped({"drug.txt": table.encode() + b"\xff"}),
+    }
     record = jobs.adverse_event_archive_load(spark, write_inbox(tmp_path, files))
-    assert_same_rows(record.drop("file_path", "report_period"), [("loaded", 1, 2_000, 0, 2_000), ("unreadable", 0, 0, 0, 0)])
+    assert_same_rows(
+        record.drop("file_path", "report_period"), [("loaded", 1, 2_000, 0, 2_000), ("unreadable", 0, 0, 0, 0)]
+    )
 
 
 def test_watch_counts_cases_across_batches(spark, data_dir):

@@ -31,6 +31,17 @@ def test_a_job_runs_with_its_options(spark, awkward_data, tmp_path, capsys):
 
 
 def test_any_result_can_be_stored(spark, awkward_data, tmp_path):
-    cli.main(["highest_bmi_patients", awkward_data, "--count", "3", "--output", f"{tmp_path}/out", "--csv", f"{tmp_path}/csv"])
+    cli.main(
+        [
+            "highest_bmi_patients",
+            awkward_data,
+            "--count",
+            "3",
+            "--output",
+            f"{tmp_path}/out",
+            "--csv",
+            f"{tmp_path}/csv",
+        ]
+    )
     assert Store(spark, tmp_path / "out").latest("result").count() == 3
     assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 3

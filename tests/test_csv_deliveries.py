@@ -41,7 +41,10 @@ ODD_FILES = {
     "dispensing/c.csv": f'Unnamed: 0,{EXPORT}\n0,T3,2,2021-02-02,"m, 5mg",Refill,-7\n',
 }
 ARRIVAL_HOURS = {"dispensing/a.csv": 1}
-LOG = [{"transaction_id": f"T{number}", "machine_id": 1, "txn_day": day("2021-01-01"), "amt_remaining": 9} for number in (0, 0, 2)]
+LOG = [
+    {"transaction_id": f"T{number}", "machine_id": 1, "txn_day": day("2021-01-01"), "amt_remaining": 9}
+    for number in (0, 0, 2)
+]
 
 
 def plain_files(data_dir: str, folder: str = "") -> list[tuple[str, list[str], list[list[str]]]]:
@@ -61,9 +64,11 @@ def plain_value(text: str, kind: str) -> object:
         if kind == "date":
             return datetime.date.fromisoformat(text) if len(text) == 10 else None
         number = float(text)
-        return None if not math.isfinite(number) or kind != "double" and number % 1 else number if kind == "double" else int(number)
     except ValueError:
         return None
+    if kind == "double":
+        return number if math.isfinite(number) else None
+    return int(number) if number.is_integer() else None
 
 
 def plain_claims(data_dir: str) -> list[tuple]:
@@ -79,10 +84,15 @@ def plain_claims(data_dir: str) -> list[tuple]:
 
 
 def plain_merge(data_dir: str) -> list[tuple]:
-    merged = {row["transaction_id"]: (*(row[name] for name in EXPORT_HEADERS), None) for row in stored_rows(data_dir, "dispense_log")}
+    merged = {
+        row["transaction_id"]: (*(row[name] for name in EXPORT_HEADERS), None)
+        for row in stored_rows(data_dir, "dispense_log")
+    }
     for path, header, records in plain_files(data_dir, "dispensing/"):
         for texts in (dict(zip(header, fields, strict=True)) for fields in records if len(fields) == len(header)):
-            values = [plain_value(texts[heading], TABLES["dispense_log"][name]) for name, heading in EXPORT_HEADERS.items()]
+            values = [
+                plain_value(texts[heading], TABLES["dispense_log"][name]) for name, heading in EXPORT_HEADERS.items()
+            ]
             if None not in values[:3] and (values[5] is not None or not texts["AmtRemaining"]):
                 merged[values[0]] = (*values, path)
     return list(merged.values())
@@ -132,11 +142,15 @@ def test_exports_replace_logged_transactions(spark, data_dir):
 def test_merge_is_the_same_in_any_order_and_after_a_stop(spark, tmp_path, stopping_after):
     def merge(name, paths):
         files = inbox_rows({path: ODD_FILES[path] for path in paths}, ARRIVAL_HOURS)
-        return machine_csv_upsert(spark, write_tables(tmp_path / name, inbox_files=files, dispense_log=LOG), output=str(tmp_path / "out"))
+        return machine_csv_upsert(
+            spark, write_tables(tmp_path / name, inbox_files=files, dispense_log=LOG), output=str(tmp_path / "out")
+        )
 
     merge("newest_first", ["dispensing/a.csv"])
     quarantine = Store(spark, tmp_path / "out").latest("quarantine")
-    assert_same_rows(quarantine.select("file_path", "record_no"), [("dispensing/a.csv", number) for number in range(4, 9)])
+    assert_same_rows(
+        quarantine.select("file_path", "record_no"), [("dispensing/a.csv", number) for number in range(4, 9)]
+    )
     with stopping_after("rows"):
         merge("stopped", ODD_FILES)
     merge("resumed", ODD_FILES)
@@ -146,7 +160,9 @@ def test_merge_is_the_same_in_any_order_and_after_a_stop(spark, tmp_path, stoppi
 def test_inferred_types_are_the_narrowest_that_fit(spark, data_dir):
     tests = {
         "bigint": lambda text: re.fullmatch("-?[0-9]+", text) and -(2**63) <= int(text) < 2**63,
-        "double": lambda text: text.lower() == "nan" or text == text.strip() and plain_value(text, "double") is not None,
+        "double": lambda text: text.lower() == "nan" or text == text.strip() and plain_value(
+            text, "double"
+        ) is not None,
         "date": lambda text: plain_value(text, "date"),
     }
     expected = []
@@ -154,6 +170,8 @@ def test_inferred_types_are_the_narrowest_that_fit(spark, data_dir):
         for position, heading in enumerate(header):
             values = [fields[position] for fields in records if len(fields) == len(header) and fields[position]]
             kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
-            name, is_index = "_".join(re.findall("[a-z0-9]+", heading.lower())), position == 0 and heading in ("", "Unnamed: 0")
+            name, is_index = "_".join(
+                re.findall("[a-z0-9]+", heading.lower())
+            ), position == 0 and heading in ("", "Unnamed: 0")
             expected.append((path, position + 1, name, is_index, len(values), kind))
     assert_same_rows(csv_schema_inference(spark, data_dir), expected)

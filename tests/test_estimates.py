@@ -20,13 +20,19 @@ NAMED_LINES = "(SELECT *, lower(trim(prod_ai)) AS ingredient FROM drug_reports W
 def test_case_estimates_by_quarter_and_for_any_range(spark, large_sample_data, tmp_path):
     estimated = rows_of(approx_cases_per_ingredient(spark, large_sample_data, output=str(tmp_path)))
     counts = "count(*), count(DISTINCT caseid)"
-    exact = run_sql(f"SELECT ingredient, report_period, {counts} FROM {NAMED_LINES} GROUP BY 1, ROLLUP (2)", large_sample_data)
+    exact = run_sql(
+        f"SELECT ingredient, report_period, {counts} FROM {NAMED_LINES} GROUP BY 1, ROLLUP (2)", large_sample_data
+    )
 
     one_year = Store(spark, tmp_path).latest("sketches").where(F.col("report_period") >= "2020Q1")
     estimated += rows_of(estimate_cases(merge_quarters(one_year)))
-    exact_year = run_sql(f"SELECT ingredient, {counts} FROM {NAMED_LINES} WHERE report_period >= '2020Q1' GROUP BY 1", large_sample_data)
+    exact_year = run_sql(
+        f"SELECT ingredient, {counts} FROM {NAMED_LINES} WHERE report_period >= '2020Q1' GROUP BY 1", large_sample_data
+    )
 
-    for (*key_and_lines, estimate), (*expected, cases) in zip(estimated, rows_of(exact) + rows_of(exact_year), strict=True):
+    for (*key_and_lines, estimate), (*expected, cases) in zip(
+        estimated, rows_of(exact) + rows_of(exact_year), strict=True
+    ):
         assert key_and_lines == expected
         assert abs(estimate - cases) <= max(2, 0.05 * cases)
 
@@ -51,21 +57,27 @@ def test_frequent_names_are_found_and_rare_ones_left_out(spark, large_sample_dat
 
 
 def test_frequent_values_under_a_tail_far_longer_than_the_summary(spark):
-    value = F.when(F.col("id") % 50 == 0, "frequent").when(F.col("id") % 110 == 1, "rare").otherwise(F.col("id").cast("string"))
-    ((name, estimate, total),) = rows_of(frequent_values(spark.range(200_000, numPartitions=6).select(value.alias("v")), "v", 0.02))
+    number = F.col("id")
+    value = F.when(number % 50 == 0, "frequent").when(number % 110 == 1, "rare").otherwise(number.cast("string"))
+    ((name, estimate, total),) = rows_of(
+        frequent_values(spark.range(200_000, numPartitions=6).select(value.alias("v")), "v", 0.02)
+    )
     assert (name, total) == ("frequent", 200_000) and abs(estimate - 4_000) <= 800
 
 
 def test_quantile_estimates_are_near_their_rank(spark, large_sample_data):
     totals = defaultdict(list)
-    for enrollment, mme in rows_of(run_sql(f"WITH {PATIENTS} SELECT enrollment, mme_total FROM linked", large_sample_data)):
+    for enrollment, mme in rows_of(
+        run_sql(f"WITH {PATIENTS} SELECT enrollment, mme_total FROM linked", large_sample_data)
+    ):
         bisect.insort(totals[enrollment], mme)
     estimates = rows_of(approx_mme_quantiles(spark, large_sample_data))
     assert len(estimates) == 5 * len(totals)
     for enrollment, percentile, patients, mme in estimates:
         values, allowed = totals[enrollment], 0.001 * patients + 1
         assert patients == len(values) and mme in values
-        assert bisect.bisect_left(values, mme) + 1 - allowed <= patients * percentile / 100 <= bisect.bisect_right(values, mme) + allowed
+        first_place, last_place = bisect.bisect_left(values, mme) + 1, bisect.bisect_right(values, mme)
+        assert first_place - allowed <= patients * percentile / 100 <= last_place + allowed
 
 
 @pytest.mark.parametrize("job", [approx_cases_per_ingredient, approx_frequent_drug_names, approx_mme_quantiles])

@@ -97,7 +97,9 @@ def test_timestamps_are_written_in_utc_in_any_session(spark):
 
 def test_drug_names_are_recoded_or_kept(spark):
     names = ["BUPERNORPHINE", " Tramadol HCL ", "Aspirin", None]
-    assert evaluate(spark, STANDARD_RULES.clean_name, "m string", names) == ["buprenorphine", "tramadol", "aspirin", None]
+    assert evaluate(
+        spark, STANDARD_RULES.clean_name, "m string", names
+    ) == ["buprenorphine", "tramadol", "aspirin", None]
 
 
 def test_pattern_takes_the_first_opioid_in_the_factor_list(spark):

@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, day, run_sql, stored_rows, write_tables
 from wardline.clinical.bmi_cohorts import COHORTS, CONTACT_LIST
-from wardline.plans import adverse_events, adverse_events_sql, bmi, bmi_sql, inventory, opioids, prescriptions, registry, study
+from wardline.plans import (
+    adverse_events,
+    adverse_events_sql,
+    bmi,
+    bmi_sql,
+    inventory,
+    opioids,
+    prescriptions,
+    registry,
+    study,
+)
 from wardline.sources.store import Store
 
 
@@ -41,20 +51,30 @@ def test_refresh_ends_with_the_new_lists_however_often_it_runs(spark, awkward_da
         bmi.bmi_cohort_refresh(spark, awkward_data, output=store.path)
     assert_same_rows(store.latest("contacts", CONTACT_LIST), bmi.contact_lists(spark, awkward_data, 1))
     for _ in range(2):
-        assert_matches_sql(bmi.bmi_cohort_refresh(spark, awkward_data, output=store.path), bmi_sql.BMI_COHORT_REFRESH, awkward_data)
+        assert_matches_sql(
+            bmi.bmi_cohort_refresh(spark, awkward_data, output=store.path), bmi_sql.BMI_COHORT_REFRESH, awkward_data
+        )
     assert_same_rows(store.latest("contacts", CONTACT_LIST), bmi.contact_lists(spark, awkward_data, 2))
 
 
 def test_extract_reports_its_rows_per_quarter(spark, awkward_data, tmp_path):
-    adverse_events.adverse_event_extract(spark, awkward_data, ingredient="Gamma", fiscal_year=2019, output=str(tmp_path))
-    sql = "SELECT report_period, count(*) FROM drug_reports WHERE prod_ai LIKE '%GAMMA' AND report_period = '2019Q3' GROUP BY 1"
+    adverse_events.adverse_event_extract(
+        spark, awkward_data, ingredient="Gamma", fiscal_year=2019, output=str(tmp_path)
+    )
+    sql = """SELECT report_period, count(*) FROM drug_reports
+        WHERE prod_ai LIKE '%GAMMA' AND report_period = '2019Q3' GROUP BY 1"""
     assert_same_rows(Store(spark, tmp_path).latest("rows_per_quarter"), run_sql(sql, awkward_data))
 
 
 def test_quarters_are_applied_once_and_resumed(spark, tmp_path, stopping_after):
     deliveries = [("2019Q1", 11, 1), ("2019Q1", 11, 2), ("2019Q2", 12, 1), ("2019Q3", 11, 3)]
-    lines = [{"report_period": period, "primaryid": version, "drug_seq": line, "caseid": 1} for period, version, line in deliveries]
-    early, later = write_tables(tmp_path / "early", drug_reports=lines[:2]), write_tables(tmp_path / "later", drug_reports=lines)
+    lines = [
+        {"report_period": period, "primaryid": version, "drug_seq": line, "caseid": 1}
+        for period, version, line in deliveries
+    ]
+    early, later = write_tables(
+        tmp_path / "early", drug_reports=lines[:2]
+    ), write_tables(tmp_path / "later", drug_reports=lines)
     store = Store(spark, tmp_path / "out")
 
     assert adverse_events.drug_report_version_upsert(spark, early, output=store.path).count() == 2
@@ -68,7 +88,8 @@ def test_quarters_are_applied_once_and_resumed(spark, tmp_path, stopping_after):
 
 def test_lost_patients_are_listed(spark, awkward_data, tmp_path):
     counts = registry.ptsd_study_attrition(spark, awkward_data, codes=["001"], min_age=40, output=str(tmp_path)).first()
-    sql = "SELECT DISTINCT patient_id FROM diagnoses ANTI JOIN study_cohort USING (patient_id) WHERE icd_code = '001' AND age = 40"
+    sql = """SELECT DISTINCT patient_id FROM diagnoses ANTI JOIN study_cohort USING (patient_id)
+        WHERE icd_code = '001' AND age = 40"""
     lost = run_sql(sql, awkward_data)
     assert_same_rows(Store(spark, tmp_path).latest("lost_patients").select("patient_id"), lost)
     assert counts.lost_patients == len(lost) > 0
@@ -94,7 +115,9 @@ def test_cleaning_follows_its_dictionaries_and_reports_what_it_cannot_use(spark,
         units_per_mg={"mg": 1, "g": 0.001},
         output=store.path,
     )
-    assert_same_rows(cleaned.select("drug", "opioid", "mme"), [("oxycodone", 1, 30.0), ("oxycodone", 1, None), ("tramadol", 0, 0.0)])
+    assert_same_rows(
+        cleaned.select("drug", "opioid", "mme"), [("oxycodone", 1, 30.0), ("oxycodone", 1, None), ("tramadol", 0, 0.0)]
+    )
     assert_same_rows(store.latest("quarantine").select("feed", "raw_id"), [("first", None), ("second", "XXX-XX-0001")])
     assert store.latest("missing_mme").count() == 1
 
@@ -107,7 +130,10 @@ def test_an_absurd_dose_leaves_no_trace_once_it_ends(spark, tmp_path):
         prescription(1, "tramadol", 1201.0, start="2019-03-01"),
     ]
     episodes = opioids.high_dose_episodes(spark, write_tables(tmp_path, rx_first=rows, rx_second=[]))
-    assert_same_rows(episodes.select("first_day", "day_count", "peak_mme"), [(day("2019-01-01"), 30, 1e30), (day("2019-03-01"), 10, 120.1)])
+    assert_same_rows(
+        episodes.select("first_day", "day_count", "peak_mme"),
+        [(day("2019-01-01"), 30, 1e30), (day("2019-03-01"), 10, 120.1)],
+    )
 
 
 def test_stockout_totals_of_another_year(spark, awkward_data, tmp_path):

@@ -19,7 +19,9 @@ def test_lookup_treats_null_as_a_key(spark):
 
 
 def test_lookup_of_own_group_totals_splits_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    )
     small_skew = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

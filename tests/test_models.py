@@ -68,6 +68,16 @@ def one_class_data(tmp_path_factory, sample_data):
     return write_tables(tmp_path_factory.mktemp("one_class"), study_cohort=rows)
 
 
+@pytest.fixture(scope="module")
+def clumped_data(tmp_path_factory, sample_data):
+    """A third of the participants have the same predictors."""
+    typical = dict(
+        zip(NUMERIC_COVARIATES + CATEGORICAL_COVARIATES, (40, 12, 0, 20, 40, "<125% FPL", "sertraline"), strict=True)
+    )
+    rows = [row if number % 3 else row | typical for number, row in enumerate(stored_rows(sample_data, "study_cohort"))]
+    return write_tables(tmp_path_factory.mktemp("clumped"), study_cohort=rows)
+
+
 def test_auc_and_roc_equal_their_definitions(spark):
     rng = random.Random(1)
     rows = [(score := round(rng.random(), 2), int(score > 0.5), int(rng.random() < score)) for _ in range(500)]
@@ -78,13 +88,17 @@ def test_auc_and_roc_equal_their_definitions(spark):
     assert_same_rows(accuracy_and_auc(scored, "y"), [expected])
 
     points = [(cut, labels[scores >= cut].sum(), (1 - labels)[scores >= cut].sum()) for cut in set(scores)]
-    assert_same_rows(roc_curve(scored, "y"), [(cut, tp, fp, tp / expected[0], fp / expected[1]) for cut, tp, fp in points])
+    assert_same_rows(
+        roc_curve(scored, "y"), [(cut, tp, fp, tp / expected[0], fp / expected[1]) for cut, tp, fp in points]
+    )
 
 
 def test_auc_of_tied_scores_and_of_one_class(spark):
     rows = [("tied", 0.3, 0, 0), ("tied", 0.3, 0, 1), ("one_class", 0.2, 0, 1), ("one_class", 0.9, 1, 1)]
     scored = inline_table(spark, rows, "case string, score double, predicted int, y int")
-    assert_same_rows(accuracy_and_auc(scored, "y", ["case"]).select("case", "auc"), [("tied", 0.5), ("one_class", None)])
+    assert_same_rows(
+        accuracy_and_auc(scored, "y", ["case"]).select("case", "auc"), [("tied", 0.5), ("one_class", None)]
+    )
     assert_same_rows(accuracy_and_auc(scored.limit(0), "y"), [(0, 0, 0, None, None)])
 
 
@@ -102,8 +116,12 @@ def test_ranked_coefficients_are_the_penalized_optimum(spark, request, data):
 
 def test_outcome_models_learn_from_training_rows_and_report_on_test_rows(spark, sample_data, tmp_path):
     x, y = study_matrix(sample_data)
-    result = prediction.ptsd_outcome_models(spark, sample_data, seed=11, test_share=0.3, output=str(tmp_path)).toPandas()
-    reports = {name: Store(spark, tmp_path).latest(name).toPandas() for name in ("metrics", "roc", "density", "coefficients")}
+    result = prediction.ptsd_outcome_models(
+        spark, sample_data, seed=11, test_share=0.3, output=str(tmp_path)
+    ).toPandas()
+    reports = {
+        name: Store(spark, tmp_path).latest(name).toPandas() for name in ("metrics", "roc", "density", "coefficients")
+    }
     split = dict(rows_of(study_train_test_split(spark, sample_data, seed=11, test_share=0.3)))
 
     for outcome in OUTCOMES:
@@ -151,7 +169,7 @@ def least_hinge_cost(x, signs):
     return np.maximum(0, 1 - design @ weights).sum() + weights[:-1] @ weights[:-1] / 2
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+@pytest.mark.parametrize("data", ["sample_data", "clumped_data", "awkward_data"])
 def test_svm_weights_have_nearly_the_least_cost(spark, request, data):
     data_dir = request.getfixturevalue(data)
     x, y = study_matrix(data_dir)
@@ -166,7 +184,8 @@ def test_svm_weights_have_nearly_the_least_cost(spark, request, data):
 
 def test_naive_bayes_gives_the_gaussian_posterior(spark, sample_data, tmp_path):
     x, y = study_matrix(sample_data)
-    result = prediction.naive_bayes_predictions(spark, sample_data, output=str(tmp_path)).toPandas().set_index("uid").loc[x.index]
+    predictions = prediction.naive_bayes_predictions(spark, sample_data, output=str(tmp_path))
+    result = predictions.toPandas().set_index("uid").loc[x.index]
     train, test = result.split == "train", result[result.split == "test"]
 
     def log_joint(label):
@@ -175,7 +194,9 @@ def test_naive_bayes_gives_the_gaussian_posterior(spark, sample_data, tmp_path):
         return math.log(len(members)) - (((x - members.mean()) ** 2 / variance) + np.log(variance)).sum(axis=1) / 2
 
     np.testing.assert_allclose(result.probability, 1 / (1 + np.exp(log_joint(0) - log_joint(1))), atol=1e-6)
-    assert Store(spark, tmp_path).latest("metrics").first().auc == pytest.approx(pairwise_auc(test.probability, test.observed))
+    assert Store(spark, tmp_path).latest("metrics").first().auc == pytest.approx(
+        pairwise_auc(test.probability, test.observed)
+    )
 
     drops = Store(spark, tmp_path).latest("importance").toPandas().set_index("predictor").auc_drop
     assert sorted(drops.index) == sorted(x.columns)
@@ -188,7 +209,9 @@ def test_neighbours_are_the_truly_nearest(spark, request, data):
     x, y = study_matrix(data_dir)
     result = prediction.nearest_neighbor_predictions(spark, data_dir).toPandas().set_index("uid")
     train = result[result.split == "train"]
-    assert sorted(result.index) == sorted(x.index) and train[["neighbors", "probability", "predicted"]].isna().all(axis=None)
+    assert sorted(result.index) == sorted(x.index) and train[
+        ["neighbors", "probability", "predicted"]
+    ].isna().all(axis=None)
     candidates = x.loc[train.index]
     for row in result[result.split == "test"].itertuples():
         distances, listed = ((candidates - x.loc[row.Index]) ** 2).sum(axis=1), row.neighbors.split(",")
@@ -199,11 +222,15 @@ def test_neighbours_are_the_truly_nearest(spark, request, data):
 @pytest.mark.parametrize("size", [0, 3, 6_000])
 def test_neighbours_among_copies_and_with_few_points(spark, size):
     rng = np.random.default_rng(2)
-    points, queries = rng.normal(size=(size, 3)), np.vstack([rng.normal(size=(200, 3)), np.zeros((50, 3)), [[1e6, 0, 0]]])
+    points, queries = rng.normal(size=(size, 3)), np.vstack(
+        [rng.normal(size=(200, 3)), np.zeros((50, 3)), [[1e6, 0, 0]]]
+    )
     points[: size // 3] = 0
     found = nearest_neighbors(
         inline_table(spark, zip(queries.tolist()), "x array<double>"),
-        inline_table(spark, [(str(uid), 0, x) for uid, x in enumerate(points.tolist())], "uid string, label int, x array<double>"),
+        inline_table(
+            spark, [(str(uid), 0, x) for uid, x in enumerate(points.tolist())], "uid string, label int, x array<double>"
+        ),
         count=5,
     ).collect()
     assert len(found) == 202
@@ -217,7 +244,9 @@ def test_forest_is_about_as_good_as_the_attainable(spark, large_sample_data, att
     result = prediction.random_forest_importance(spark, large_sample_data).toPandas()
     for outcome in OUTCOMES:
         ranked = result[result.outcome == outcome].sort_values("rank_no")
-        assert len(ranked) == 15 and ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
+        assert len(
+            ranked
+        ) == 15 and ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
         assert ranked.test_auc.unique().item() == pytest.approx(attainable_auc[outcome], abs=0.04)
 
 
@@ -258,7 +287,9 @@ def test_cross_validation_rejects_a_penalty_that_removes_everything(spark, large
 def test_test_rows_play_no_part_in_cross_validation(spark, sample_data, tmp_path):
     split = dict(rows_of(study_train_test_split(spark, sample_data)))
     rows = stored_rows(sample_data, "study_cohort")
-    changed = write_tables(tmp_path, study_cohort=[row | {"age": 500.0} if split[row["uid"]] == "test" else row for row in rows])
+    changed = write_tables(
+        tmp_path, study_cohort=[row | {"age": 500.0} if split[row["uid"]] == "test" else row for row in rows]
+    )
     before, after = (
         prediction.elastic_net_cross_validation(spark, data, strengths=[0.01], l1_shares=[0.5], folds=2).first()
         for data in (sample_data, changed)
@@ -269,7 +300,9 @@ def test_test_rows_play_no_part_in_cross_validation(spark, sample_data, tmp_path
 def test_an_outcome_with_one_class_stops_no_job(spark, one_class_data):
     assert prediction.logistic_coefficient_ranking(spark, one_class_data).isEmpty()
     assert {row.estimate for row in prediction.logistic_inference(spark, one_class_data).collect()} == {None}
-    assert {(row.accuracy, row.auc) for row in prediction.model_comparison(spark, one_class_data).collect()} == {(1.0, None)}
+    assert {
+        (row.accuracy, row.auc) for row in prediction.model_comparison(spark, one_class_data).collect()
+    } == {(1.0, None)}
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wardline.operators.frames import inline_table
-from wardline.operators.reconcile import check_subsets, check_value_sets, row_differences, schema_differences
+from wardline.operators.reconcile import check_subsets, check_value_sets, column_differences, row_differences
 from wardline.plans.adverse_events import adverse_event_extract, adverse_event_extract_check
 from wardline.plans.bmi import bmi_cohort_check, contact_lists
 from wardline.sources.csv_tables import write_csv
@@ -50,9 +50,10 @@ def test_equality_ignores_order_but_not_repeats(spark):
     assert_same_rows(row_differences(table, inline_table(spark, [*ROWS, ROWS[1]], SCHEMA)), [("a", 2, None, 1, 2)])
 
 
-def test_schemas_are_compared_by_position(spark):
-    found = schema_differences(inline_table(spark, [], SCHEMA), inline_table(spark, [], "list string, id bigint"))
-    assert_same_rows(found, [(2, "id", "int", "id", "bigint"), (3, "phone", "string", None, None)])
+def test_columns_are_compared_by_position(spark):
+    expected = inline_table(spark, [], SCHEMA)
+    found = column_differences(expected, {"same": expected, "narrow": expected.drop("id"), "absent": None})
+    assert_same_rows(found, [("narrow", 2, "id", "phone"), ("narrow", 3, "phone", None)])
 
 
 def test_cohort_lists_delivered_as_files(spark, sample_data, tmp_path):

@@ -28,7 +28,9 @@ def test_small_tables_are_drawn_whole(spark):
 
 def test_every_copy_of_a_row_has_its_own_chance(spark):
     """Each of 2,000 groups has six copies of one row and four other rows, and three are drawn."""
-    rows = spark.range(20_000).select(F.floor(F.col("id") / 10).alias("group"), F.greatest(F.col("id") % 10, F.lit(5)).alias("x"))
+    rows = spark.range(20_000).select(
+        F.floor(F.col("id") / 10).alias("group"), F.greatest(F.col("id") % 10, F.lit(5)).alias("x")
+    )
     drawn = rows_of(sample_rows(rows, 3, by=["group"]))
     copies_drawn = Counter(Counter(group for group, x in drawn if x == 5).values())
     for copies in (1, 2, 3):
@@ -39,7 +41,13 @@ def test_every_copy_of_a_row_has_its_own_chance(spark):
 def test_prescription_sample_holds_raw_rows(spark, awkward_data):
     drawn = rx_review_sample(spark, awkward_data, size=15)
     available = Counter(
-        repr((feed, None if row["patient_id"] is None else str(row["patient_id"]), *(row[name] for name in drawn.columns[2:])))
+        repr(
+            (
+                feed,
+                None if row["patient_id"] is None else str(row["patient_id"]),
+                *(row[name] for name in drawn.columns[2:]),
+            )
+        )
         for feed in ("first", "second")
         for row in stored_rows(awkward_data, f"rx_{feed}")
     )

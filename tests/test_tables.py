@@ -10,6 +10,7 @@ import pytest
 from tests.made_files import lay_out
 from tests.support import assert_matches_sql, assert_same_rows, day, write_tables
 from wardline.plans import inventory, opioids, opioids_sql, registry, registry_sql, study, study_sql
+from wardline.plans.adverse_events import adverse_event_extract
 from wardline.plans.deliveries import contacts_csv_round_trip
 from wardline.sources.csv_tables import read_csv
 from wardline.sources.tables import read_table
@@ -35,11 +36,16 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "with index.csv": ",TransactionID,Machine,Day,Medication,Type,AmtRemaining\r\n"
         '0,Z,1,2020-01-01,"a,\r\nb",Withdrawal,2.0\r\n\r\n1,A,1,2020-01-01,"a,\r\nb",Refill,"9"\r\n',
-        "moved.csv": "\N{BYTE ORDER MARK}Type,TransactionID,Machine,Day,AmtRemaining,Medication\nRefill,C,2,2020-01-01,0,007\n",
+        "moved.csv": "\N{BYTE ORDER MARK}Type,TransactionID,Machine,Day,AmtRemaining,Medication\n"
+        "Refill,C,2,2020-01-01,0,007\n",
     }
     folder = lay_out(tmp_path, files)
-    assert_same_rows(inventory.stockout_counts(spark, "unused", log=folder), [(1, "a,\r\nb", 2, 1, 1, 0), (2, "007", 1, 0, 1, 1)])
-    assert_same_rows(inventory.early_refills(spark, "unused", log=folder), [("A", 1, "a,\r\nb", day("2020-01-01"), 2, 9)])
+    assert_same_rows(
+        inventory.stockout_counts(spark, "unused", log=folder), [(1, "a,\r\nb", 2, 1, 1, 0), (2, "007", 1, 0, 1, 1)]
+    )
+    assert_same_rows(
+        inventory.early_refills(spark, "unused", log=folder), [("A", 1, "a,\r\nb", day("2020-01-01"), 2, 9)]
+    )
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):
@@ -48,6 +54,13 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         read_table(spark, "unused", "diagnoses", folder)
 
 
+def test_extract_from_unpacked_drug_tables(spark, tmp_path):
+    table = "caseid$PROD_AI\r\n1$PHENYTOIN\r\n2$OTHER\r\n"
+    folder = lay_out(tmp_path, {"2020Q1/DRUG.txt": table, "2020Q4/DRUG.txt": table})
+    extract = adverse_event_extract(spark, "unused", unpacked=f"{folder}/*/DRUG*.txt")
+    assert_same_rows(extract.select("caseid", "prod_ai", "report_period"), [(1, "PHENYTOIN", "2020Q1")])
+
+
 def test_unquoted_text_with_another_separator(spark, tmp_path):
     folder = lay_out(tmp_path, {"a.txt": 'prod_ai$caseid\r\n"open$1\r\nA\\B$n/a\r\n'})
     table = read_csv(spark, folder, {"caseid": "bigint", "prod_ai": "string"}, separator="$", quoted=False)
@@ -71,8 +84,14 @@ def test_jobs_give_the_same_from_csv_and_catalog(spark, sample_data, tmp_path):
 
 def test_code_list_without_a_header_keeps_its_zeros(spark, tmp_path):
     lay_out(tmp_path, {"codes.csv": '001.10,"Stress, acute"\n001.1,Other\n'})
-    data = write_tables(tmp_path, diagnoses=[{"patient_id": 1, "icd_code": code} for code in ("001.10", "001.10", "1.1")])
+    data = write_tables(
+        tmp_path, diagnoses=[{"patient_id": 1, "icd_code": code} for code in ("001.10", "001.10", "1.1")]
+    )
     found = registry.diagnosis_code_search(
-        spark, data, keywords=["STRESS"], code_list=str(tmp_path / "codes.csv"), code_list_columns=["icd_code", "short_description"]
+        spark,
+        data,
+        keywords=["STRESS"],
+        code_list=str(tmp_path / "codes.csv"),
+        code_list_columns=["icd_code", "short_description"],
     )
     assert_same_rows(found, [("STRESS", "ICD-10", "001.10", "stress, acute", 2, 1)])

@@ -58,7 +58,11 @@ def files(clinics):
     }
 
 
-PROBLEMS = [("workbooks/cut.xlsx", "unreadable"), ("workbooks/half.xlsx", "missing_sheet"), ("workbooks/torn.xlsx", "unreadable")]
+PROBLEMS = [
+    ("workbooks/cut.xlsx", "unreadable"),
+    ("workbooks/half.xlsx", "missing_sheet"),
+    ("workbooks/torn.xlsx", "unreadable"),
+]
 
 
 def test_sheet_is_found_and_typed_by_its_headings(spark, clinics, files, tmp_path, monkeypatch):
@@ -82,17 +86,24 @@ def test_contacts_are_matched_within_each_workbook(spark, clinics, files, tmp_pa
             bmi, older = np.round(weight / (height / 100) ** 2, 2), (age or 0) >= 60
             expected |= {
                 (path, f"Criteria_{number}", patient, phone or None, address)
-                for number, member in enumerate([bmi >= 30, bmi >= 35, bmi >= 30 and older, bmi >= 35 and older], start=1)
+                for number, member in enumerate(
+                    [bmi >= 30, bmi >= 35, bmi >= 30 and older, bmi >= 35 and older], start=1
+                )
                 for contact, phone, address in contacts
                 if member and contact == patient
             }
-    pulled = bmi_workbook_contact_pull(spark, "unused", folder=lay_out(tmp_path / "in", files), output=str(tmp_path / "out"))
+    pulled = bmi_workbook_contact_pull(
+        spark, "unused", folder=lay_out(tmp_path / "in", files), output=str(tmp_path / "out")
+    )
     assert_same_rows(pulled, expected)
     assert_same_rows(Store(spark, tmp_path / "out").latest("problems").drop("detail"), PROBLEMS)
 
 
 def test_sheet_names_headings_and_cutoffs_are_parameters(spark, tmp_path):
-    sheets = {"Vitals": [["MRN", *MEASUREMENT_HEADINGS[1:]], [1, 50, 100, 26]], "Phones": [["MRN", "PhoneNo"], [1, 5550100]]}
+    sheets = {
+        "Vitals": [["MRN", *MEASUREMENT_HEADINGS[1:]], [1, 50, 100, 26]],
+        "Phones": [["MRN", "PhoneNo"], [1, 5550100]],
+    }
     pulled = bmi_workbook_contact_pull(
         spark,
         write_inbox(tmp_path, {"a.xlsx": workbook(sheets)}),
@@ -115,4 +126,6 @@ def test_first_sheet_with_formatted_text_formulas_and_dates(spark, tmp_path):
         <row><c r="ZZ10"><v>5</v></c></row>"""
     data = write_inbox(tmp_path, {"workbooks/a.xlsx": workbook({"Z": rows, "A": [["note"], ["other sheet"]]})})
     loaded = workbook_sheet_load(spark, data, sheet=None, schema={"note": "string", "size": "int", "seen": "date"})
-    assert_same_rows(loaded.drop("file_path"), [(2, "a\rb", 2, day("2020-01-01")), (9, None, None, None), (10, None, None, None)])
+    assert_same_rows(
+        loaded.drop("file_path"), [(2, "a\rb", 2, day("2020-01-01")), (9, None, None, None), (10, None, None, None)]
+    )

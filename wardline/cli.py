@@ -9,7 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardline.plans import adverse_events, archives, bmi, deliveries, inventory, opioids, prediction, prescriptions, registry, study
+from wardline.plans import (
+    adverse_events,
+    archives,
+    bmi,
+    deliveries,
+    inventory,
+    opioids,
+    prediction,
+    prescriptions,
+    registry,
+    study,
+)
 from wardline.session import build_session
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.store import Store
@@ -92,7 +103,8 @@ def _argument_settings(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:
-        settings = {"default": parameter.default, "help": f"default: {json.dumps(parameter.default)}".replace("%", "%%")}
+        shown = json.dumps(parameter.default).replace("%", "%%")
+        settings = {"default": parameter.default, "help": f"default: {shown}"}
     container, contents = typing.get_origin(parameter.annotation), typing.get_args(parameter.annotation)
     if container is Mapping:
         return settings | {"type": json.loads, "metavar": "JSON"}

@@ -7,7 +7,7 @@ anew. ``prod_ai`` holds a drug's active ingredients, separated by backslashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import fiscal_quarter, fiscal_year, period_start, periods_of_fiscal_year
+from wardline.functions.dates import fiscal_quarter, fiscal_year, is_period, period_start, periods_of_fiscal_year
 from wardline.functions.drugs import ingredients_of
 from wardline.functions.text import mentions, tidy
 from wardline.operators.joins import lookup
@@ -28,6 +28,14 @@ def ingredient_extract(lines: DataFrame, ingredient: str = INGREDIENT, year: int
     return lines.where(F.col("report_period").isin(periods_of_fiscal_year(year)) & names_ingredient(ingredient))
 
 
+def matching_products(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:
+    """Each distinct ``prod_ai`` that mentions an ingredient, with its use and whether it is a combination."""
+    counts = lines.where(names_ingredient(ingredient)).groupBy("prod_ai").agg(
+        F.count("*").alias("drug_lines"), F.count_distinct("caseid").alias("cases")
+    )
+    return counts.withColumn("is_combination", F.size(ingredients_of(F.col("prod_ai"))) > 1)
+
+
 def reported_names(lines: DataFrame) -> DataFrame:
     """Each line's free-text ``drug_name``, tidied. Blank ones are left out."""
     return lines.select(tidy(F.col("drugname")).alias("drug_name")).where(F.col("drug_name") != "")
@@ -42,9 +50,7 @@ def newest_versions(lines: DataFrame) -> DataFrame:
 
 def fiscal_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines and cases of every single ingredient by fiscal year and quarter."""
-    start = period_start(F.col("report_period"))
-    quarter = ["ingredient", "fiscal_year", "fiscal_quarter"]
-    mentioned = lines.where(start.isNotNull()).distinct().select(
+    mentioned = lines.distinct().select(
         "report_period", "caseid", "role_cod", F.explode(ingredients_of(F.col("prod_ai"))).alias("ingredient")
     )
     cases = mentioned.groupBy("ingredient", "report_period", "caseid").agg(
@@ -55,8 +61,15 @@ def fiscal_counts(lines: DataFrame) -> DataFrame:
         F.count("*").alias("cases"),
         F.count_if("suspected").alias("primary_suspect_cases"),
     )
-    dated = counts.withColumns({"fiscal_year": fiscal_year(start), "fiscal_quarter": fiscal_quarter(start)})
-    return dated.select(*quarter, "drug_lines", "cases", "primary_suspect_cases")
+    start = period_start(F.col("report_period"))
+    return counts.where(is_period(F.col("report_period"))).select(
+        "ingredient",
+        fiscal_year(start).alias("fiscal_year"),
+        fiscal_quarter(start).alias("fiscal_quarter"),
+        "drug_lines",
+        "cases",
+        "primary_suspect_cases",
+    )
 
 
 def co_reported(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:

@@ -102,9 +102,8 @@ def search_codes(codes: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """One row per keyword and code whose long or short description mentions it."""
     long, short = F.col("long_description"), F.col("short_description")
     found = names_where({keyword: mentions(long, keyword) | mentions(short, keyword) for keyword in keywords})
-    return codes.select(
-        F.explode(found).alias("keyword"), "code_system", "icd_code", F.lower(F.coalesce(long, short)).alias("description")
-    )
+    description = F.lower(F.coalesce(long, short)).alias("description")
+    return codes.select(F.explode(found).alias("keyword"), "code_system", "icd_code", description)
 
 
 def with_usage(codes: DataFrame, diagnoses: DataFrame) -> DataFrame:

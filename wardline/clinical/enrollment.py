@@ -13,6 +13,7 @@ from wardline.functions.numbers import flag
 from wardline.operators.frames import inline_table
 from wardline.operators.summaries import conditional_rates
 
+ENROLLMENTS = ("first_only", "second_only", "dual")
 EXPOSURES = ("dual", "opioid_both", "high_dose")
 
 
@@ -36,7 +37,7 @@ def link_patients(prescriptions: DataFrame) -> DataFrame:
 
 def opioid_rates(patients: DataFrame) -> DataFrame:
     """Each enrollment group's share of all patients, and the shares within groups that have an opioid."""
-    first_only, second_only, dual = (F.col("enrollment") == name for name in ("first_only", "second_only", "dual"))
+    first_only, second_only, dual = (F.col("enrollment") == name for name in ENROLLMENTS)
     from_first, from_second, everyone = F.col("opioid_first") == 1, F.col("opioid_second") == 1, F.lit(True)
     measures = {
         "first_only": (first_only, everyone),
@@ -58,6 +59,14 @@ def high_doses(patients: DataFrame, threshold: float = HIGH_DOSE_MME) -> DataFra
     return loads.where(first | second | total).withColumn("reached_in", reached_in)
 
 
+def high_dose_shares(patients: DataFrame, threshold: float = HIGH_DOSE_MME) -> DataFrame:
+    """The share of each enrollment group on a high dose, and of dual patients whom neither system sees as such."""
+    high, dual = F.col("mme_total") >= threshold, F.col("enrollment") == "dual"
+    measures = {name: (high, F.col("enrollment") == name) for name in ENROLLMENTS}
+    unseen = high & (F.greatest("mme_first", "mme_second") < threshold)
+    return conditional_rates(patients, measures | {"dual_total_only": (unseen, dual)})
+
+
 def loads_by_enrollment(patients: DataFrame) -> DataFrame:
     """Patients' MME as the ``value`` of three ``series``: first feed only, second feed, and dual totals."""
     series = patients.select(

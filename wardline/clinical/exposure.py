@@ -13,7 +13,7 @@ from wardline.functions.drugs import HIGH_DOSE_MME, STANDARD_RULES, DrugRules, r
 from wardline.functions.identifiers import LARGEST_ID, format_id
 from wardline.functions.numbers import flag
 from wardline.operators.intervals import active_levels, extent, number_runs
-from wardline.operators.joins import lookup
+from wardline.operators.joins import join_all, lookup
 
 ALERT_WINDOW_DAYS = 30
 # Loads are summed as decimals, so that an ended prescription leaves no residue. Entry errors too large for a
@@ -60,6 +60,17 @@ def shared_opioids(prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def review_list(prescriptions: DataFrame, threshold: float = HIGH_DOSE_MME) -> DataFrame:
+    """One row per patient with any of three warning signs: high-dose days, overlap days or a shared opioid."""
+    high_dose = dose_episodes(prescriptions, threshold).groupBy("patient_id").agg(
+        F.sum("day_count").alias("high_dose_days"), F.max("peak_mme").alias("peak_mme")
+    )
+    overlap = overlap_days(prescriptions).select("patient_id", F.col("day_count").alias("overlap_days"))
+    shared = shared_opioids(prescriptions).groupBy("patient_id").agg(F.count("*").alias("shared_opioids"))
+    signs = join_all([high_dose, overlap, shared], ["patient_id"])
+    return signs.fillna(0, ["high_dose_days", "overlap_days", "shared_opioids"])
+
+
 def dual_opioid_alerts(
     feeds: dict[str, DataFrame], window_days: int = ALERT_WINDOW_DAYS, rules: DrugRules = STANDARD_RULES
 ) -> DataFrame:

@@ -141,7 +141,8 @@ def advise(slots: DataFrame, frequent_share: float = ADVICE_SHARE, rare_share: f
 
     frequent = (F.col("refills") > 0) & (share_ahead(F.desc("refills")) < frequent_share)
     rare = share_ahead(F.asc("withdrawals")) < rare_share
-    return slots.withColumn("advice", F.when(frequent, "increase").when(rare & ~F.col("emergency"), "reduce").otherwise("keep"))
+    advice = F.when(frequent, "increase").when(rare & ~F.col("emergency"), "reduce").otherwise("keep")
+    return slots.withColumn("advice", advice)
 
 
 def stockouts_per_slot(log: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def stockouts_per_slot(log: DataFrame) -> DataFrame:
 
 def stockout_frequencies(log: DataFrame) -> DataFrame:
     """How many medications had each number of stock-outs: per machine and, under a null id, in all together."""
-    totals = stockouts_per_slot(log).groupingSets([list(SLOT), ["medication"]], *SLOT).agg(F.sum("stockouts").alias("stockouts"))
+    both_levels = stockouts_per_slot(log).groupingSets([list(SLOT), ["medication"]], *SLOT)
+    totals = both_levels.agg(F.sum("stockouts").alias("stockouts"))
     return totals.groupBy("machine_id", "stockouts").agg(F.count("*").alias("medication_count"))
 
 

@@ -140,7 +140,8 @@ def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every raw row of one feed beside every row of the same patient in the other; unmatched rows stand alone."""
 
     def side(feed: DataFrame, name: str) -> DataFrame:
-        return feed.select("patient_id", "visit_date", "medication").toDF(f"{name}_id", f"{name}_date", f"{name}_medication")
+        shown = feed.select("patient_id", "visit_date", "medication")
+        return shown.toDF(f"{name}_id", f"{name}_date", f"{name}_medication")
 
     numbered = side(second, "second").withColumn("second_number", normalize_id(F.col("second_id")))
     paired = full_outer_join(side(first, "first"), numbered, "first_id", "second_number")

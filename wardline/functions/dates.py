@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The last day that other systems can represent, in days since 1970-01-01.
 LAST_DAY_NUMBER = (datetime.date.max - datetime.date(1970, 1, 1)).days
 
-_PERIOD = r"\A[0-9]{4}Q[1-4]\z"
-
 
 def in_year(day: Column, year: int) -> Column:
     """Whether a date lies in a calendar year, as a range that file scans can use to skip data."""
@@ -32,10 +30,15 @@ def utc_text(moment: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(moment), epoch).cast("string")
 
 
+def is_period(text: Column) -> Column:
+    """Whether text is a calendar quarter written as in ``2020Q3``."""
+    return text.rlike(r"\A[0-9]{4}Q[1-4]\z")
+
+
 def period_start(period: Column) -> Column:
-    """The first day of a calendar quarter written as in ``2020Q3``; null for any other text."""
+    """The first day of a calendar quarter; null for any other text."""
     year, quarter = period.substr(1, 4).try_cast("int"), period.substr(6, 1).try_cast("int")
-    return F.when(period.rlike(_PERIOD), F.make_date(year, quarter * 3 - 2, F.lit(1)))
+    return F.when(is_period(period), F.make_date(year, quarter * 3 - 2, F.lit(1)))
 
 
 def fiscal_year(day: Column) -> Column:

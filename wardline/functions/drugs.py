@@ -74,4 +74,6 @@ def round_mme(mme: Column) -> Column:
 
 def ingredients_of(product: Column) -> Column:
     """The distinct, tidied active ingredients in a backslash-separated list; null for null."""
-    return F.array_distinct(F.array_remove(F.split(tidy(product), r" *\\ *"), ""))
+    several = F.array_distinct(F.split(tidy(product), r" *\\ *"))
+    # Most products have one ingredient and can skip the regular expression.
+    return F.array_remove(F.when(~product.contains("\\"), F.array(tidy(product))).otherwise(several), "")

@@ -1 +1 @@
-"""Binary classifiers and their evaluation. Fitting is left to Spark ML wherever it has the model."""
+"""Binary classifiers and their evaluation. Fitting is left to Spark ML unless a module says why not."""

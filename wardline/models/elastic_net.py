@@ -6,7 +6,7 @@ Newton steps for the whole grid at once: each pass sums every model's gradient a
 passes fit them all.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import flag, row_sum
 from wardline.models.evaluation import accuracy_and_auc
-from wardline.models.examples import Examples, as_matrix, with_features
+from wardline.models.examples import Examples, as_matrix, sum_over_rows, with_features
 from wardline.models.linear import LinearModel
 from wardline.operators.encoding import Design
 from wardline.operators.frames import inline_table
@@ -75,7 +75,8 @@ def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[tuple
 
         # A model whose last step overshot goes half of it back.
         improved = objective <= least_objective + TOLERANCE
-        accepted, least_objective = np.where(improved[:, None], weights, accepted), np.minimum(objective, least_objective)
+        accepted = np.where(improved[:, None], weights, accepted)
+        least_objective = np.minimum(objective, least_objective)
         step = np.where(improved[:, None], _newton_step(weights, gradient, curvature, l1, l2), (accepted - weights) / 2)
         weights = weights + step
         if improved.all() and np.einsum("mi,mij,mj->m", step, curvature, step).max() < TOLERANCE:
@@ -94,7 +95,10 @@ def cross_validate(
 
     models = inline_table(
         train.sparkSession,
-        [(number, trials[number][1], model.intercept, list(model.coefficients.values())) for number, model in enumerate(fitted)],
+        [
+            (number, trials[number][1], model.intercept, list(model.coefficients.values()))
+            for number, model in enumerate(fitted)
+        ],
         "trial_no int, fold int, intercept double, weights array<double>",
     )
     products = (F.col("x")[position] * F.col("weights")[position] for position in range(len(examples.design.names)))
@@ -113,21 +117,16 @@ def _mean_loss_and_derivatives(
     """Each model's mean log loss, gradient and curvature on its own rows, from one pass."""
     models, terms = weights.shape
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((models, 2 + terms + terms**2))
-        for batch in batches:
-            x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
-            observed, used = batch[label].to_numpy(), batch["fold"].to_numpy() != held_out[:, None]
-            margin = weights @ x.T
-            probability = (1 + np.tanh(margin / 2)) / 2
-            loss = (used * (np.logaddexp(0, margin) - observed * margin)).sum(axis=1)
-            curvature = [((x.T * variance) @ x).ravel() for variance in used * probability * (1 - probability)]
-            sums += np.column_stack([used.sum(axis=1), loss, (used * (probability - observed)) @ x, curvature])
-        yield pa.record_batch({"position": np.arange(sums.size), "partial": sums.ravel()})
-
-    partials = rows.select("x", label, "fold").mapInArrow(sum_partition, "position bigint, partial double")
-    totals = partials.groupBy("position").agg(F.sum("partial").alias("total")).toArrow().sort_by("position")
-    sums = totals["total"].to_numpy().reshape(models, -1)
+    def sums_of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
+        observed, used = batch[label].to_numpy(), batch["fold"].to_numpy() != held_out[:, None]
+        margin = weights @ x.T
+        probability = (1 + np.tanh(margin / 2)) / 2
+        loss = (used * (np.logaddexp(0, margin) - observed * margin)).sum(axis=1)
+        curvature = [((x.T * variance) @ x).ravel() for variance in used * probability * (1 - probability)]
+        return np.column_stack([used.sum(axis=1), loss, (used * (probability - observed)) @ x, curvature])
+
+    sums = sum_over_rows(rows.select("x", label, "fold"), sums_of_batch).reshape(models, -1)
     means = sums / sums[:, :1]
     return means[:, 1], means[:, 2 : 2 + terms], means[:, 2 + terms :].reshape(models, terms, terms)
 
@@ -139,7 +138,9 @@ def _without_intercept(curvature: np.ndarray) -> np.ndarray:
     return np.where(np.abs(centred) > 1e-10 * np.abs(raw), centred, 0.0)
 
 
-def _newton_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+def _newton_step(
+    weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> np.ndarray:
     """The step to the minimum of the penalized quadratic approximation, found by coordinate descent."""
     means, centred = curvature[:, 0, 1:] / curvature[:, 0, :1], _without_intercept(curvature)
     slope, coefficients = gradient[:, 1:] - means * gradient[:, :1], weights[:, 1:].copy()

@@ -30,7 +30,10 @@ def accuracy_and_auc(scored: DataFrame, label: str, by: Sequence[str] = ()) -> D
         won_pairs.alias("won_pairs"),
     )
     positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-    rates = {"accuracy": F.try_divide("correct", positives + negatives), "auc": F.try_divide("won_pairs", positives * negatives)}
+    rates = {
+        "accuracy": F.try_divide("correct", positives + negatives),
+        "auc": F.try_divide("won_pairs", positives * negatives),
+    }
     return totals.withColumns(rates).drop("won_pairs")
 
 
@@ -55,7 +58,7 @@ def permutation_importance(
     column without a global order. One shuffle and one scoring pass serve all predictors.
     """
     names = examples.design.names
-    blocks = 1 + (examples.row_count - examples.train_count) // PERMUTATION_BLOCK_ROWS
+    blocks = 1 + examples.test_count // PERMUTATION_BLOCK_ROWS
     draw = uniform_hash(seed, F.col("uid"), F.lit("permutation"))
     ring = Window.partitionBy(F.floor(draw * blocks)).orderBy(draw, "uid")
     x, donor, shuffled = F.col("x"), F.col("donor"), F.col("shuffled")

@@ -1,6 +1,6 @@
 """The rows that models learn from and are judged on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -31,6 +31,21 @@ def as_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(x), len(values) // max(len(x), 1))
 
 
+def sum_over_rows(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Add up an array of fixed size over all batches of rows, such as a gradient, and return it flattened.
+
+    Each task sums its own batches and an aggregation sums the tasks, so only the total is collected.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.ravel(sum(map(summand, batches), 0.0))
+        yield pa.record_batch({"position": np.arange(total.size), "part": total})
+
+    parts = rows.mapInArrow(sum_partition, "position bigint, part double")
+    totals = parts.groupBy("position").agg(F.sum("part").alias("total"))
+    return totals.toArrow().sort_by("position")["total"].to_numpy()
+
+
 @dataclass(frozen=True)
 class Examples:
     """Complete rows as ``uid``, ``split``, 0/1 labels and ``x``, stored once for the many passes of fitting."""
@@ -71,6 +86,10 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == "test")
 
+    @property
+    def test_count(self) -> int:
+        return self.row_count - self.train_count
+
     def has_both_classes(self, label: str) -> bool:
         """Whether there is anything to learn about a label from the training rows."""
         return 0 < self.train_positives[label] < self.train_count

@@ -1,11 +1,11 @@
-"""Linear classifiers: penalized logistic regression and the support vector machine."""
+"""Linear models as named coefficients, and penalized logistic regression."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import Self
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +29,14 @@ class LinearModel:
     gives_probability: bool = True
 
     @classmethod
-    def of(cls, fitted: LogisticRegressionModel | LinearSVCModel, design: Design) -> Self:
+    def of(cls, fitted: LogisticRegressionModel, design: Design) -> Self:
         """Name the coefficients of a fitted Spark ML model."""
-        coefficients = dict(zip(design.names, fitted.coefficients.toArray().tolist(), strict=True))
-        return cls(fitted.intercept, coefficients, isinstance(fitted, LogisticRegressionModel))
+        return cls(fitted.intercept, dict(zip(design.names, fitted.coefficients.toArray().tolist(), strict=True)))
+
+    @classmethod
+    def blank(cls, design: Design) -> Self:
+        """The model that has seen no rows."""
+        return cls(0.0, dict.fromkeys(design.names, 0.0))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of class 1 or else the margin, and the ``predicted`` class."""
@@ -62,36 +66,12 @@ def fit_logistic(rows: DataFrame, design: Design, label: str, row_count: int, we
     weights; Spark penalizes the mean loss, so the penalty is divided by it.
     """
     if not row_count:
-        return LinearModel(0.0, dict.fromkeys(design.names, 0.0))
+        return LinearModel.blank(design)
     estimator = LogisticRegression(labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-7, maxIter=500)
     fitted = (estimator.setWeightCol(weight) if weight else estimator).fit(with_features(rows))
     return _centre_indicators(LinearModel.of(fitted, design), design)
 
 
-def fit_svm(rows: DataFrame, design: Design, label: str, row_count: int) -> LinearModel:
-    """Minimize the summed hinge loss plus half the squared weights that standardized predictors would have.
-
-    The model applies to the predictors as they are.
-    """
-    if not row_count:
-        return LinearModel(0.0, dict.fromkeys(design.names, 0.0), gives_probability=False)
-    # Declaring two classes lets Spark fit rows that happen to hold only one.
-    binary = rows.withMetadata(label, {"ml_attr": {"type": "binary"}})
-    estimator = LinearSVC(labelCol=label, regParam=1 / row_count, tol=1e-3)
-    return LinearModel.of(estimator.fit(with_features(binary)), design)
-
-
-def standardize(rows: DataFrame, design: Design) -> DataFrame:
-    """Centre each predictor and divide it by its sample standard deviation. A constant one becomes 0."""
-    entries = [F.col("x")[position] for position in range(len(design.names))]
-    means, deviations = rows.agg(F.array(*map(F.avg, entries)), F.array(*map(F.stddev_samp, entries))).first()
-    scaled = (
-        (entry - mean) / deviation if deviation else F.lit(0.0)
-        for entry, mean, deviation in zip(entries, means, deviations, strict=True)
-    )
-    return rows.withColumn("x", F.array(*scaled))
-
-
 def _centre_indicators(model: LinearModel, design: Design) -> LinearModel:
     """Move the mean of each category's coefficients into the intercept.
 

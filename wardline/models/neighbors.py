@@ -37,7 +37,9 @@ def vote(examples: Examples, label: str, count: int = 5) -> DataFrame:
     found = nearest_neighbors(examples.test, examples.train.withColumnRenamed(label, "label"), count)
     votes = F.aggregate("found.label", F.lit(0), lambda total, one: total + one)
     verdicts = found.select(
-        "x", F.array_join("found.uid", ",").alias("neighbors"), F.try_divide(votes, F.size("found")).alias("probability")
+        "x",
+        F.array_join("found.uid", ",").alias("neighbors"),
+        F.try_divide(votes, F.size("found")).alias("probability"),
     )
     decided = verdicts.dropna(subset="probability").withColumn("predicted", flag(F.col("probability") > 0.5))
     return lookup(examples.test, decided, ["x"]).unionByName(examples.train, allowMissingColumns=True)
@@ -57,7 +59,8 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, count: int) -> Data
             lambda in_cell, candidates: _search_cell(in_cell, candidates, count), schema
         )
 
-    at_home = materialize(search(queries.select("x").distinct().withColumns({"cell": own_cell, "radius": F.lit(math.inf)})))
+    placed = queries.select("x").distinct().withColumns({"cell": own_cell, "radius": F.lit(math.inf)})
+    at_home = materialize(search(placed))
     other_cells = F.array_remove(cells_within(F.col("x"), F.col("radius")), F.col("cell"))
     nearby = search(at_home.select("x", "radius", F.explode(other_cells).alias("cell")))
     candidates = F.flatten(F.collect_list("found"))
@@ -110,7 +113,12 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     found = points.select(["uid", "label"]).take(nearest[filled]).add_column(0, "distance", pa.array(distances[filled]))
     entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
     return pa.table(
-        {"cell": queries["cell"], "x": queries["x"], "radius": distances.max(1), "found": _lists(filled.sum(1), entries)}
+        {
+            "cell": queries["cell"],
+            "x": queries["x"],
+            "radius": distances.max(1),
+            "found": _lists(filled.sum(1), entries),
+        }
     )
 
 
@@ -130,7 +138,9 @@ def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int, least: int, l
     return len(leaves) - 1
 
 
-def _visit(tree: _Tree, positions: np.ndarray, radius: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _visit(
+    tree: _Tree, positions: np.ndarray, radius: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf with the rows whose radius reaches it. With radius 0, a row reaches only its own leaf."""
     if not len(rows):
         return

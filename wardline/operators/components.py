@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardline.operators.joins import lookup
 from wardline.session import materialize
 
-# A task contracts this many Arrow batches of edges at a time, a million edges by default.
+# A task merges this many Arrow batches of edges at a time, a million edges by default.
 BATCHES_PER_CHUNK = 100
 
 

@@ -29,7 +29,9 @@ class Design:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def discover(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = False) -> Self:
+    def discover(
+        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = False
+    ) -> Self:
         """Find the levels in the data, in code point order. ``drop_first`` makes the first one the baseline."""
         levels = distinct_values(df, categorical, MAX_LEVELS) if categorical else {}
         return cls(tuple(numeric), {column: found[int(drop_first) :] for column, found in levels.items()})

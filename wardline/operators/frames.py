@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,15 @@ def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
 
 
+def computed_once(columns: Iterable[Column]) -> Column:
+    """Named columns for a ``select``, which later filters read instead of each repeating their expressions.
+
+    Parsing is costly and bulky: repeated in a filter, it makes generated code too large for the JVM to compile.
+    Spark pushes no filter through the output of a generator, here one of a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def columns_matching(df: DataFrame, pattern: str, negate: bool = False) -> list[str]:
     """The column names that contain a match of a regular expression, or those that do not."""
     return [name for name in df.columns if bool(re.search(pattern, name)) != negate]
@@ -47,7 +56,7 @@ def normalize_names(df: DataFrame, suffix: str = "") -> DataFrame:
 
 def has_index_column(df: DataFrame) -> bool:
     """Whether the first column is a leaked row index. Spark calls an unnamed first column ``_c0``."""
-    return df.columns[0] in (*INDEX_HEADERS, "_c0")
+    return safe_name(df.columns[0]) in map(safe_name, (*INDEX_HEADERS, "_c0"))
 
 
 def drop_index_column(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.names import named
@@ -80,10 +80,11 @@ def _lanes_of_heavy_keys(
     work = (F.col("left") + 1.0) * (F.col("right") + 1.0)
     heavy = sizes.where(F.greatest("left", "right") > rows_per_lane).orderBy(work.desc(), "_key")
     most_lanes = F.lit(4 * shuffle_partitions(left.sparkSession))
-    return heavy.limit(MAX_SPREAD_KEYS).select(
-        "_key",
-        *(F.least(F.ceil(F.col(side) / rows_per_lane), most_lanes).alias(f"_{side}_lanes") for side in ("left", "right")),
-    )
+
+    def lanes(side: str) -> Column:
+        return F.least(F.ceil(F.col(side) / rows_per_lane), most_lanes).alias(f"_{side}_lanes")
+
+    return heavy.limit(MAX_SPREAD_KEYS).select("_key", lanes("left"), lanes("right"))
 
 
 def _deal(rows: DataFrame, key: str, lanes: DataFrame, side: str, other_side: str) -> DataFrame:

@@ -1,59 +1,52 @@
 """Row numbers, running totals and previous values in groups of any size.
 
-A plain window sorts a whole group in one task. These operators cut the sorted table into slices of similar
-size, run the window inside each slice, and hand one summary row across each cut. A group that holds a third of
-the table then takes a third of the tasks. Any cuts give the same result; they only decide the balance.
+A plain window sorts a whole group in one task. These operators first draw a small sample to find the groups
+that are too large for that. They cut those into slices of similar size, run the window inside each slice, and
+hand one summary row across each cut. A group that holds a third of the table then takes a third of the tasks.
+Any cuts give the same result; they only decide the balance.
 
-``order`` is ascending with nulls first and must not tie within a group.
+``order`` is ascending with nulls first and must not tie within a group. The input is read more than once.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import flag, uniform_hash
 from wardline.operators.joins import lookup
 from wardline.session import shuffle_partitions
 
 SLICES_PER_TASK = 8
 # Bounds the list of cuts and the summaries that cross them, both of which go to every task.
 MAX_SLICES = 2**16
+# One row in this many may become a cut, which spares the sample from sorting the rest.
+ROWS_PER_CANDIDATE = 64
 
 Order = Sequence[Column | str]
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:
     """For each named value add ``name``, its sum up to and including the row, and ``name_total``, the group's."""
-    sliced = _with_slices(df, by, order)
-    slices_of_group = Window.partitionBy(*by)
-    earlier_slices = slices_of_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only groups that cross a cut are kept, which leaves at most two rows per cut.
-    carried = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(
-            *by,
-            "_slice",
-            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in sums)).alias("_before"),
-            F.struct(*(F.sum(name).over(slices_of_group).alias(name) for name in sums)).alias("_overall"),
-            F.count("*").over(slices_of_group).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-    )
-
+    sliced, is_cut = _slice_large_groups(df, by, order)
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local, overall = {}, {}
     for name, value in sums.items():
-        total = f"{name}_total"
-        local |= {name: F.sum(value).over(so_far), total: F.sum(value).over(whole_slice)}
+        total, summed = f"{name}_total", F.sum(F.zeroifnull(value))
+        local |= {name: summed.over(so_far), total: summed.over(whole_slice)}
         overall |= {
-            name: F.zeroifnull(name) + F.zeroifnull(F.col("_before")[name]),
-            total: F.coalesce(F.col("_overall")[name], total, F.lit(0)),
+            name: F.col(name) + F.zeroifnull(F.col("_before")[name]),
+            total: F.coalesce(F.col("_overall")[name], total),
         }
-    joined = lookup(sliced.withColumns(local), F.broadcast(carried), ["_slice", *by])
-    return joined.withColumns(overall).drop("_slice", "_slices", "_before", "_overall")
+    totals = sliced.withColumns(local)
+    if is_cut is not None:
+        carried = F.broadcast(_sums_across_cuts(sliced, by, sums))
+        totals = lookup(totals, carried, ["_slice", *by]).withColumns(overall)
+    return totals.drop("_slice", "_before", "_overall")
 
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Order, name: str, total: str | None = None) -> DataFrame:
@@ -64,20 +57,16 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Order, name: str, total
 
 def previous_values(df: DataFrame, by: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
     """Add the value that ``column`` has in the group's preceding row; null in its first row."""
-    sliced = _with_slices(df, by, order)
-    last_row = F.max_by(F.struct(*by, F.col(column).alias("_handed_over")), _sort_key(by, order))
-    handover = (
-        sliced.groupBy((F.col("_slice") + 1).alias("_slice"))
-        .agg(last_row.alias("_last"))
-        .select("_slice", "_last.*")
-    )
+    sliced, is_cut = _slice_large_groups(df, by, order)
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    local = sliced.withColumns({name: F.lag(column).over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
-    return (
-        lookup(local, F.broadcast(handover), ["_slice", *by])
-        .withColumn(name, F.when(F.col("_opens"), F.col("_handed_over")).otherwise(F.col(name)))
-        .drop("_slice", "_opens", "_handed_over")
-    )
+    lagged = sliced.withColumns({name: F.lag(column).over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
+    if is_cut is not None:
+        last_row = F.max_by(F.struct(*by, F.col(column).alias("_handed_over")), _sort_key(by, order))
+        to_next_slice = sliced.where(is_cut).groupBy((F.col("_slice") + 1).alias("_slice"))
+        handover = to_next_slice.agg(last_row.alias("_last")).select("_slice", "_last.*")
+        previous = F.when(F.col("_opens"), F.col("_handed_over")).otherwise(F.col(name))
+        lagged = lookup(lagged, F.broadcast(handover), ["_slice", *by]).withColumn(name, previous)
+    return lagged.drop("_slice", "_opens", "_handed_over")
 
 
 def top_rows(df: DataFrame, by: Sequence[str], order: Order, count: int, rank: str = "rank_no") -> DataFrame:
@@ -96,25 +85,49 @@ def _sort_key(by: Sequence[str], order: Order) -> Column:
     return F.struct(*(part.alias(f"part_{position}") for position, part in enumerate(parts)))
 
 
-def _with_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row.
+def _slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, Column | None]:
+    """The rows with their ``_slice``, and the condition that a row's group is cut; ``None`` if no group is.
 
-    The cuts are the sort keys with the least hash in each hash bucket. That is a uniform sample of fixed size
-    and, unlike the bounds of ``repartitionByRange``, it is the same each time the plan reads it, so the sliced
-    rows need not be stored. Each cut is a real row, so no slice after the first is empty.
+    In a group that is cut, the slice is the number of cuts at or before the row. Each cut is a real row, so the
+    group's slices follow one another without a gap. Any other group is a slice of its own.
     """
-    key = _sort_key(by, order)
-    cut_count = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES) - 1
-    cuts = (
-        df.select(key.alias("key"), F.xxhash64(key).alias("hash"))
-        .groupBy(F.pmod("hash", F.lit(cut_count)))
-        .agg(F.min(F.struct("hash", "key")).alias("drawn"))
-        .agg(F.sort_array(F.collect_list("drawn.key")))
+    key, group = _sort_key(by, order), F.xxhash64(F.lit(0), *by)
+    sample = _sample_keys(df, key, group)
+    sampled_groups = sample["group"].to_pylist()
+    large = {sampled for sampled, draws in Counter(sampled_groups).items() if draws >= SLICES_PER_TASK / 2}
+    if not large:
+        return df.withColumn("_slice", group), None
+
+    keys = sample["key"].filter([sampled in large for sampled in sampled_groups]).combine_chunks()
+    cuts = df.sparkSession.createDataFrame(pa.table({"cuts": pa.ListArray.from_arrays([0, len(keys)], keys)}))
+    is_cut, passed = group.isin(large), F.col("_slice")
+    searched = df.withColumns({"_key": key, "_slice": F.when(is_cut, 0)})
+    # A binary search, written out step by step so that it stays in generated code.
+    for step in (2**power for power in reversed(range(len(keys).bit_length()))):
+        next_cut = F.get(cuts.scalar(), passed + (step - 1))
+        searched = searched.withColumn("_slice", passed + step * flag(next_cut <= F.col("_key")))
+    return searched.withColumn("_slice", F.coalesce(passed, group)).drop("_key"), is_cut
+
+
+def _sample_keys(df: DataFrame, key: Column, group: Column) -> pa.Table:
+    """A uniform sample of sort keys in order, with their groups: one key from each of a fixed number of lots."""
+    lots = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+    ticket = (uniform_hash(0, key) * lots * ROWS_PER_CANDIDATE).alias("ticket")
+    candidates = df.select(ticket, key.alias("key"), group.alias("group")).where(F.col("ticket") < lots)
+    drawn = candidates.groupBy(F.floor("ticket")).agg(F.min(F.struct("ticket", "key", "group")).alias("drawn"))
+    return drawn.select("drawn.key", "drawn.group").orderBy("key").limit(lots).toArrow()
+
+
+def _sums_across_cuts(sliced: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Per slice of a group that is cut, the sums ``_before`` it and ``_overall``: at most two rows per cut."""
+    all_slices = Window.partitionBy(*by)
+    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy(*by, "_slice").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    summed = per_slice.select(
+        *by,
+        "_slice",
+        F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in sums)).alias("_before"),
+        F.struct(*(F.sum(name).over(all_slices).alias(name) for name in sums)).alias("_overall"),
+        F.count("*").over(all_slices).alias("_slices"),
     )
-    halving_steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    binary_search = F.aggregate(halving_steps, F.lit(0), advance)
-    return df.withColumn("_cuts", cuts.scalar()).withColumn("_slice", binary_search).drop("_cuts")
+    return summed.where(F.col("_slices") > 1).drop("_slices")

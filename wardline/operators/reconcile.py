@@ -28,14 +28,17 @@ def key_report(df: DataFrame, key: str) -> DataFrame:
     return report.withColumn("is_unique", F.col("distinct_keys") == F.col("row_count"))
 
 
-def schema_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """The positions at which two tables differ in column name or type; empty if they can be stacked as they are."""
-    pairs = zip_longest(expected.dtypes, found.dtypes, fillvalue=(None, None))
-    return inline_table(
-        expected.sparkSession,
-        [(number, *wanted, *got) for number, (wanted, got) in enumerate(pairs, start=1) if wanted != got],
-        "column_no int, expected_name string, expected_type string, found_name string, found_type string",
-    )
+def column_differences(expected: DataFrame, candidates: Mapping[str, DataFrame | None]) -> DataFrame:
+    """The positions at which each delivered table's column names are not the expected ones."""
+    rows = [
+        (candidate, number, wanted, found)
+        for candidate, table in candidates.items()
+        if table is not None
+        for number, (wanted, found) in enumerate(zip_longest(expected.columns, drop_index_column(table).columns), 1)
+        if wanted != found
+    ]
+    schema = "candidate string, column_no int, expected_name string, found_name string"
+    return inline_table(expected.sparkSession, rows, schema)
 
 
 def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from wardline.clinical.adverse_events import (
     estimate_cases,
     fiscal_counts,
     ingredient_extract,
+    matching_products,
     merge_quarters,
     newest_versions,
     reported_names,
@@ -22,6 +23,7 @@ from wardline.operators.reconcile import check_value_sets
 from wardline.operators.sketches import frequent_values
 from wardline.operators.spelling import spelling_groups
 from wardline.session import materialize
+from wardline.sources.archives import read_unpacked_tables
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
@@ -36,15 +38,18 @@ def adverse_event_extract(
     spark: SparkSession,
     data_dir: str,
     *,
+    unpacked: str | None = None,
     ingredient: str = INGREDIENT,
     fiscal_year: int = FISCAL_YEAR,
     output: str | None = None,
 ) -> DataFrame:
     """Extract a fiscal year's drug lines that mention an ingredient.
 
-    Writes ``extract`` as CSV, and ``rows_per_quarter``.
+    ``unpacked`` reads text files such as ``reports/*/DRUG*.txt`` instead of the loaded table. Writes ``extract``
+    as CSV, and ``rows_per_quarter``.
     """
-    extract = materialize(ingredient_extract(_lines(spark, data_dir), ingredient, fiscal_year))
+    lines = read_unpacked_tables(spark, unpacked) if unpacked else _lines(spark, data_dir)
+    extract = materialize(ingredient_extract(lines, ingredient, fiscal_year))
     with Store(spark, output).commit() as commit:
         write_csv(extract, commit.path("extract"))
         commit.write("rows_per_quarter", extract.groupBy("report_period").agg(F.count("*").alias("row_count")))
@@ -78,6 +83,11 @@ def drug_report_version_upsert(spark: SparkSession, data_dir: str, *, output: st
     return cases.read()
 
 
+def ingredient_name_matches(spark: SparkSession, data_dir: str, *, ingredient: str = INGREDIENT) -> DataFrame:
+    """List every way in which a search term occurs among the ingredients, to vet the term before extracting."""
+    return matching_products(_lines(spark, data_dir), ingredient)
+
+
 def ingredient_fiscal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count drug lines and cases for every active ingredient by fiscal year and quarter."""
     return fiscal_counts(_lines(spark, data_dir))

@@ -1,8 +1,8 @@
 """The results of the adverse-event jobs with their default parameters, in DuckDB SQL."""
 
-_INGREDIENTS = r"""unnest(list_distinct(
+_INGREDIENT_LIST = r"""list_distinct(
     [lower(trim(part, ' ')) FOR part IN string_split(prod_ai, '\') IF trim(part, ' ') <> '']
-))"""
+)"""
 
 ADVERSE_EVENT_EXTRACT = """
 SELECT * FROM drug_reports
@@ -16,7 +16,7 @@ QUALIFY rank() OVER (PARTITION BY caseid ORDER BY primaryid DESC, report_period
 
 INGREDIENT_FISCAL_COUNTS = f"""
 WITH mentioned AS (
-    SELECT caseid, role_cod, {_INGREDIENTS} AS ingredient,
+    SELECT caseid, role_cod, unnest({_INGREDIENT_LIST}) AS ingredient,
         try_cast(report_period[1:4] AS INTEGER) AS year_no, try_cast(report_period[6] AS INTEGER) AS quarter_no
     FROM (SELECT DISTINCT * FROM drug_reports)
     WHERE regexp_full_match(report_period, '[0-9]{{4}}Q[1-4]')
@@ -29,7 +29,9 @@ FROM mentioned GROUP BY 1, 2, 3
 """
 
 INGREDIENT_CO_REPORTS = f"""
-WITH mentioned AS (SELECT DISTINCT * FROM (SELECT primaryid, {_INGREDIENTS} AS ingredient FROM drug_reports)),
+WITH mentioned AS (
+    SELECT DISTINCT * FROM (SELECT primaryid, unnest({_INGREDIENT_LIST}) AS ingredient FROM drug_reports)
+),
 targets AS (SELECT DISTINCT primaryid FROM mentioned WHERE contains(ingredient, 'phenytoin')),
 counted AS (
     SELECT ingredient, count(*) FILTER (primaryid IN (FROM targets)) AS shared_reports, count(*) AS all_reports
@@ -40,3 +42,8 @@ SELECT *,
         / (all_reports / (SELECT count(DISTINCT primaryid) FROM drug_reports)) AS lift
 FROM counted WHERE shared_reports > 0
 """
+
+INGREDIENT_NAME_MATCHES = f"""
+SELECT prod_ai, count(*) AS drug_lines, count(DISTINCT caseid) AS cases, len({_INGREDIENT_LIST}) > 1 AS is_combination
+FROM drug_reports WHERE contains(lower(prod_ai), 'phenytoin') GROUP BY prod_ai
+"""

@@ -104,14 +104,14 @@ def loaded_lines(store: Store) -> DataFrame:
 def rejected_lines(store: Store) -> DataFrame:
     """The lines with a wrong number of fields, as they stood in their archive and member."""
     lines = store.history("lines", _STORED_LINES).where(F.col("outcome") == "rejected")
-    return lines.select("report_period", "file_path", "member", "line")
+    return lines.select(report_period().alias("report_period"), "file_path", "member", "line")
 
 
 def _sorted_out(archives: DataFrame) -> DataFrame:
     """Everything that a load stores, in one table so that a single pass writes it.
 
     A row's ``outcome`` is ``loaded`` or ``rejected`` for a line, and ``noted`` for the one extra row that stands
-    for each drug table and each archive with a problem.
+    for each drug table and each archive with a problem. Only loaded lines are many enough to divide by quarter.
     """
     no_line = F.lit(None).cast("string")
     with_note = (
@@ -119,19 +119,27 @@ def _sorted_out(archives: DataFrame) -> DataFrame:
         .when(F.col("opens_table"), F.array_append("lines", no_line))
         .otherwise(F.col("lines"))
     )
-    lines = drug_lines(drug_table_blocks(archives).withColumn("lines", with_note))
+    # A large archive's blocks go to many tasks, while small archives of a quarter join up into files of good size.
+    blocks = drug_table_blocks(archives).hint("rebalance", "report_period", "block_no")
+    lines = drug_lines(blocks.withColumn("lines", with_note))
     outcome = F.when(F.col("line").isNull(), "noted").when(F.col("accepted"), "loaded").otherwise("rejected")
-    return lines.withColumns({"outcome": outcome, "line": F.when(~F.col("accepted"), F.col("line"))}).select(*_STORED_LINES)
+    stored = {
+        "outcome": outcome,
+        "line": F.when(~F.col("accepted"), F.col("line")),
+        "report_period": F.when(F.col("accepted"), F.col("report_period")),
+    }
+    return lines.withColumns(stored).select(*_STORED_LINES)
 
 
 def _load_record(written: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
-    per_case = written.groupBy("file_path", "report_period", "problem", "caseid").agg(
+    per_case = written.groupBy("file_path", "problem", "caseid").agg(
         F.count_if((outcome == "noted") & F.col("member").isNotNull()).alias("tables"),
         F.count_if(outcome == "loaded").alias("loaded"),
         F.count_if(outcome == "rejected").alias("rejected"),
     )
-    return per_case.groupBy("file_path", "report_period", F.coalesce("problem", F.lit("loaded")).alias("status")).agg(
+    status = F.coalesce("problem", F.lit("loaded")).alias("status")
+    return per_case.groupBy("file_path", report_period().alias("report_period"), status).agg(
         F.sum("tables").cast("int").alias("drug_tables"),
         F.sum("loaded").alias("rows_loaded"),
         F.sum("rejected").alias("rows_rejected"),

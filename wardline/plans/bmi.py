@@ -21,7 +21,7 @@ from wardline.clinical.bmi_cohorts import (
 )
 from wardline.operators.frames import without_nans
 from wardline.operators.ordering import row_numbers, top_rows
-from wardline.operators.reconcile import changes_by_key, check_subsets, row_differences
+from wardline.operators.reconcile import changes_by_key, check_subsets, column_differences, row_differences
 from wardline.session import materialize
 from wardline.sources.inbox import file_problems, read_inbox
 from wardline.sources.store import Commit, Store
@@ -177,8 +177,9 @@ def contact_lists(spark: SparkSession, data_dir: str, snapshot: int, cutoffs: Cu
 def judge_contact_lists(
     expected: DataFrame, candidates: Mapping[str, DataFrame | None], output: str | None = None
 ) -> DataFrame:
-    """A verdict per candidate and cohort, written as ``verdicts`` with one folder per candidate."""
+    """A verdict per candidate and cohort. Writes ``verdicts``, one folder per candidate, and ``column_differences``."""
     with Store(expected.sparkSession, output).commit() as commit:
+        commit.write("column_differences", column_differences(expected, candidates))
         return commit.write("verdicts", check_subsets(expected, candidates, "cohort", COHORTS), ["candidate"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.clinical.enrollment import (
     EXPOSURES,
+    high_dose_shares,
     high_doses,
     link_patients,
     loads_by_enrollment,
@@ -15,9 +16,10 @@ from wardline.clinical.enrollment import (
     opioid_frequencies,
     opioid_rates,
 )
-from wardline.clinical.exposure import dose_episodes, overlap_days, shared_opioids
-from wardline.clinical.prescriptions import clean_prescriptions, unidentified_rows
+from wardline.clinical.exposure import dose_episodes, overlap_days, review_list, shared_opioids
+from wardline.clinical.prescriptions import clean_prescriptions, is_opioid, unidentified_rows
 from wardline.functions.drugs import HIGH_DOSE_MME, MME_FACTORS, DrugRules
+from wardline.functions.numbers import percent
 from wardline.models.examples import predictors
 from wardline.models.linear import fit_logistic
 from wardline.operators.distributions import density_curves, histogram
@@ -83,9 +85,20 @@ def high_dose_patients(spark: SparkSession, data_dir: str, *, threshold: float =
     return high_doses(_patients(spark, data_dir), threshold)
 
 
+def high_dose_rates(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
+    """Report how common high doses are in each enrollment group, and how many only the linked feeds reveal."""
+    return high_dose_shares(_patients(spark, data_dir), threshold)
+
+
 def high_dose_episodes(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
     """Find the stretches of days in which a patient's active prescriptions add up to a high dose."""
-    return dose_episodes(_prescriptions(spark, data_dir), threshold).withColumn("day_count", F.col("day_count").cast("int"))
+    episodes = dose_episodes(_prescriptions(spark, data_dir), threshold)
+    return episodes.withColumn("day_count", F.col("day_count").cast("int"))
+
+
+def opioid_review_list(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
+    """List the patients for a pharmacist to review, with their high-dose days, overlap days and shared opioids."""
+    return review_list(materialize(_prescriptions(spark, data_dir).where(is_opioid())), threshold)
 
 
 def mme_histogram(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
@@ -113,6 +126,12 @@ def approx_mme_quantiles(
     return estimates.withColumnsRenamed({"value_count": "patients", "mme_total": "mme"})
 
 
+def opioid_mortality_rates(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
+    """Give the crude death rate under each combination of the mortality model's exposures."""
+    cells = mortality_table(_patients(spark, data_dir), threshold)
+    return cells.withColumn("percent", percent(F.col("deaths"), F.col("patients")).cast("double"))
+
+
 def opioid_mortality_model(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
     """Model death from dual enrollment, opioids from both systems and a high dose, by penalized logistic regression.
 
@@ -121,9 +140,10 @@ def opioid_mortality_model(spark: SparkSession, data_dir: str, *, threshold: flo
     design = Design(EXPOSURES, {})
     cells = materialize(mortality_table(_patients(spark, data_dir), threshold))
     patients = cells.agg(F.zeroifnull(F.sum("patients"))).first()[0]
-    survivors_and_deaths = F.posexplode(F.array(F.col("patients") - F.col("deaths"), "deaths")).alias("deceased", "weight")
-    model = fit_logistic(cells.select(predictors(design), survivors_and_deaths), design, "deceased", patients, "weight")
-    return model.table(spark).withColumns({"odds_ratio": F.exp("coefficient"), "patients": F.lit(patients).cast("bigint")})
+    survivors_and_deaths = F.array(F.col("patients") - F.col("deaths"), "deaths")
+    weighted = cells.select(predictors(design), F.posexplode(survivors_and_deaths).alias("deceased", "weight"))
+    terms = fit_logistic(weighted, design, "deceased", patients, "weight").table(spark)
+    return terms.withColumns({"odds_ratio": F.exp("coefficient"), "patients": F.lit(patients).cast("bigint")})
 
 
 def _prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,32 @@ estimates AS (
 )
 SELECT series, curve, point_no, x, if(estimate < 1e-12, 0, estimate) AS density FROM estimates
 """
+
+HIGH_DOSE_RATES = f"""
+WITH {PATIENTS},
+groups AS (
+    SELECT unnest(['first_only', 'second_only', 'dual', 'dual_total_only']) AS measure,
+        unnest(['first_only', 'second_only', 'dual', 'dual']) AS enrollment
+)
+SELECT measure,
+    count(*) FILTER (mme_total >= 120 AND (measure = enrollment OR mme_first < 120 AND mme_second < 120)) AS numerator,
+    count(patient_id) AS denominator, round(10000 * numerator / nullif(denominator, 0)) / 100 AS "percent"
+FROM groups LEFT JOIN linked USING (enrollment) GROUP BY measure
+"""
+
+OPIOID_REVIEW_LIST = f"""
+SELECT patient_id, coalesce(sum(day_count), 0)::BIGINT AS high_dose_days, max(peak_mme) AS peak_mme,
+    coalesce(max(overlap_days), 0) AS overlap_days, count(drug) AS shared_opioids
+FROM (
+    ({HIGH_DOSE_EPISODES}) UNION ALL BY NAME ({OPIOID_OVERLAP_DAYS}) UNION ALL BY NAME ({SAME_OPIOID_BOTH_FEEDS})
+)
+GROUP BY patient_id
+"""
+
+OPIOID_MORTALITY_RATES = f"""
+WITH {PATIENTS}
+SELECT if(enrollment = 'dual', 1, 0) AS dual, if(opioid_first + opioid_second = 2, 1, 0) AS opioid_both,
+    if(mme_total >= 120, 1, 0) AS high_dose, count(*) AS patients, count(*) FILTER (deceased = 1) AS deaths,
+    round(10000 * deaths / patients) / 100 AS "percent"
+FROM linked WHERE deceased IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -3,20 +3,28 @@
 Rows that lack a predictor are left out. Neither the questionnaire items nor the other outcome are predictors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, OUTCOMES, with_outcomes
-from wardline.models.classifiers import FOREST_DEPTH, FOREST_TREES, fit_forest, fit_naive_bayes, forest_importances
+from wardline.models.classifiers import (
+    FOREST_DEPTH,
+    FOREST_TREES,
+    ProbabilityModel,
+    fit_forest,
+    fit_naive_bayes,
+    forest_importances,
+)
 from wardline.models.elastic_net import Penalty, cross_validate, fit_elastic_net
 from wardline.models.evaluation import accuracy_and_auc, permutation_importance, roc_curve
 from wardline.models.examples import Examples
 from wardline.models.inference import wald_tests
-from wardline.models.linear import LinearModel, fit_logistic, fit_svm, standardize
+from wardline.models.linear import LinearModel, fit_logistic
 from wardline.models.neighbors import vote
+from wardline.models.svm import Scaling, fit_svm
 from wardline.operators.distributions import density_curves
 from wardline.operators.frames import inline_table, stack, stack_tagged
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE
@@ -43,15 +51,15 @@ def ptsd_outcome_models(
     """
     examples = study_examples(spark, data_dir, test_share, seed)
     models = _logistic_models(examples)
-    scored = stack_tagged({name: model.score(_observing(examples.rows, name)) for name, model in models.items()}, "outcome")
     phat1 = F.round("score", 4)
-    columns = ("outcome", "uid", "split", "observed", F.round(1 - phat1, 4).alias("phat0"), phat1.alias("phat1"), "predicted")
+    scored = _score_outcomes(models, examples.rows).withColumns({"phat0": F.round(1 - phat1, 4), "phat1": phat1})
+    columns = ("outcome", "uid", "split", "observed", "phat0", "phat1", "predicted")
 
     with Store(spark, output).commit() as commit:
         predictions = commit.write("predictions", scored.select(*columns))
         tested = predictions.where(F.col("split") == "test").withColumnRenamed("phat1", "score")
         commit.write_all(
-            coefficients=stack_tagged({name: model.ranking(spark) for name, model in models.items()}, "outcome").coalesce(1),
+            coefficients=_rankings(spark, models).coalesce(1),
             metrics=accuracy_and_auc(tested, "observed", ["outcome"]),
             roc=roc_curve(tested, "observed", ["outcome"]),
             density=density_curves(tested.withColumnRenamed("score", "value"), ["outcome", "observed"]).drop("curve"),
@@ -65,7 +73,7 @@ def logistic_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFram
     An outcome with only one class has no model and gives no rows.
     """
     examples = study_examples(spark, data_dir, test_share=0.0)
-    rankings = stack_tagged({name: model.ranking(spark) for name, model in _logistic_models(examples).items()}, "outcome")
+    rankings = _rankings(spark, _logistic_models(examples))
     return rankings.where(F.col("outcome").isin(*filter(examples.has_both_classes, OUTCOMES)))
 
 
@@ -76,11 +84,11 @@ def logistic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = with_outcomes(read_table(spark, data_dir, "study_cohort"))
 
-    def test(outcome: str) -> tuple[str, DataFrame]:
+    def test(outcome: str) -> DataFrame:
         examples = Examples.prepare(study, [outcome], *INFERENCE_PREDICTORS[outcome], test_share=0.0, drop_first=True)
-        return outcome, wald_tests(examples, outcome)
+        return wald_tests(examples, outcome)
 
-    return stack_tagged(dict(concurrently(spark, test, INFERENCE_PREDICTORS)), "outcome")
+    return stack_tagged(_per_outcome(spark, test), "outcome")
 
 
 def elastic_net_cross_validation(
@@ -100,16 +108,19 @@ def elastic_net_cross_validation(
     The chosen model is refitted on all training rows and only then meets the test rows. Writes its ``coefficients``.
     """
     examples = study_examples(spark, data_dir, test_share, seed)
-    if not examples.train_count:
-        raise ValueError("there are no complete training rows to cross-validate on")
     cv_aucs = cross_validate(examples, outcome, [Penalty(*pair) for pair in product(strengths, l1_shares)], folds, seed)
     chosen = max(cv_aucs, key=lambda penalty: cv_aucs[penalty] or 0.0)
-    model = fit_elastic_net(examples.train, examples.design, outcome, chosen)
+    if examples.train_count:
+        model = fit_elastic_net(examples.train, examples.design, outcome, chosen)
+    else:
+        model = LinearModel.blank(examples.design)
     with Store(spark, output).commit() as commit:
         commit.write("coefficients", model.table(spark).coalesce(1))
 
     test_auc = accuracy_and_auc(model.score(examples.test), outcome).first().auc
-    rows = [(*penalty, auc, penalty == chosen, test_auc if penalty == chosen else None) for penalty, auc in cv_aucs.items()]
+    rows = [
+        (*penalty, auc, penalty == chosen, test_auc if penalty == chosen else None) for penalty, auc in cv_aucs.items()
+    ]
     return inline_table(spark, rows, "strength double, l1_share double, cv_auc double, chosen boolean, test_auc double")
 
 
@@ -124,13 +135,13 @@ def random_forest_importance(
 ) -> DataFrame:
     """Train a random forest for each outcome, and rank the predictors by how much impurity they remove."""
     examples = study_examples(spark, data_dir, test_share, seed)
-    forests = dict(concurrently(spark, lambda name: (name, fit_forest(examples, name, trees, depth, seed)), OUTCOMES))
+    forests = _per_outcome(spark, lambda outcome: fit_forest(examples, outcome, trees, depth, seed))
     rows = []
     for outcome, forest in forests.items():
         ranked = sorted(forest_importances(forest, examples).items(), key=lambda item: (-item[1], item[0]))
         rows += [(outcome, predictor, share, rank) for rank, (predictor, share) in enumerate(ranked, start=1)]
 
-    scored = stack_tagged({name: forest.score(_observing(examples.test, name)) for name, forest in forests.items()}, "outcome")
+    scored = _score_outcomes(forests, examples.test)
     aucs = accuracy_and_auc(scored, "observed", ["outcome"]).select("outcome", F.col("auc").alias("test_auc"))
     importances = inline_table(spark, rows, "outcome string, predictor string, importance double, rank_no int")
     return importances.join(aucs, "outcome", "left")
@@ -139,12 +150,9 @@ def random_forest_importance(
 def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear support vector classifier per outcome on standardized predictors, whose weights are comparable."""
     examples = study_examples(spark, data_dir, test_share=0.0)
-    rows = standardize(examples.rows, examples.design)
-
-    def weights(outcome: str) -> tuple[str, DataFrame]:
-        return outcome, fit_svm(rows, examples.design, outcome, examples.row_count).table(spark)
-
-    return stack_tagged(dict(concurrently(spark, weights, OUTCOMES)), "outcome").withColumnRenamed("coefficient", "weight")
+    scaling = Scaling.of(examples)
+    weights = _per_outcome(spark, lambda outcome: fit_svm(examples, outcome, scaling).table(spark))
+    return stack_tagged(weights, "outcome").withColumnRenamed("coefficient", "weight")
 
 
 def naive_bayes_predictions(
@@ -190,11 +198,11 @@ def model_comparison(
 ) -> DataFrame:
     """Compare logistic regression, random forest and linear SVM on one split, and name each outcome's best by AUC."""
     examples = study_examples(spark, data_dir, test_share, seed)
-    train, design, train_count = examples.train, examples.design, examples.train_count
+    scaling = Scaling.of(examples)
     fitters = {
-        "logistic": lambda outcome: fit_logistic(train, design, outcome, train_count),
+        "logistic": lambda outcome: fit_logistic(examples.train, examples.design, outcome, examples.train_count),
         "random_forest": lambda outcome: fit_forest(examples, outcome, seed=seed),
-        "linear_svm": lambda outcome: fit_svm(train, design, outcome, train_count),
+        "linear_svm": lambda outcome: scaling.undo(fit_svm(examples, outcome, scaling)),
     }
     entrants = list(product(OUTCOMES, fitters))
 
@@ -205,11 +213,12 @@ def model_comparison(
 
     results = accuracy_and_auc(stack(concurrently(spark, test_scores, entrants)), "observed", ["outcome", "model"])
     by_merit = Window.partitionBy("outcome").orderBy(F.desc("auc"), "model")
-    return inline_table(spark, entrants, "outcome string, model string").join(results, ["outcome", "model"], "left").select(
+    listed = inline_table(spark, entrants, "outcome string, model string")
+    return listed.join(results, ["outcome", "model"], "left").select(
         "outcome",
         "model",
         F.lit(examples.row_count).cast("bigint").alias("kept_rows"),
-        F.lit(examples.row_count - train_count).cast("bigint").alias("test_rows"),
+        F.lit(examples.test_count).cast("bigint").alias("test_rows"),
         "accuracy",
         "auc",
         (F.row_number().over(by_merit) == 1).alias("is_best"),
@@ -222,11 +231,24 @@ def study_examples(spark: SparkSession, data_dir: str, test_share: float, seed:
     return Examples.prepare(study, OUTCOMES, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, test_share, seed)
 
 
+def _per_outcome[Result](spark: SparkSession, action: Callable[[str], Result]) -> dict[str, Result]:
+    return dict(zip(OUTCOMES, concurrently(spark, action, OUTCOMES), strict=True))
+
+
 def _logistic_models(examples: Examples) -> dict[str, LinearModel]:
-    def fit(outcome: str) -> tuple[str, LinearModel]:
-        return outcome, fit_logistic(examples.train, examples.design, outcome, examples.train_count)
+    def fit(outcome: str) -> LinearModel:
+        return fit_logistic(examples.train, examples.design, outcome, examples.train_count)
+
+    return _per_outcome(examples.rows.sparkSession, fit)
+
+
+def _rankings(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
+    return stack_tagged({outcome: model.ranking(spark) for outcome, model in models.items()}, "outcome")
+
 
-    return dict(concurrently(examples.rows.sparkSession, fit, OUTCOMES))
+def _score_outcomes(models: Mapping[str, LinearModel | ProbabilityModel], rows: DataFrame) -> DataFrame:
+    scored = {outcome: model.score(_observing(rows, outcome)) for outcome, model in models.items()}
+    return stack_tagged(scored, "outcome")
 
 
 def _observing(rows: DataFrame, outcome: str) -> DataFrame:

@@ -79,7 +79,8 @@ def diagnosis_pattern_audit(
 
     The default pattern is the common mistake: the codes joined by ``|``, unanchored and with their dots unescaped.
     """
-    return audit_pattern(read_table(spark, data_dir, "diagnoses"), pattern or "|".join(codes), Eligibility(codes, min_age))
+    registry = read_table(spark, data_dir, "diagnoses")
+    return audit_pattern(registry, pattern or "|".join(codes), Eligibility(codes, min_age))
 
 
 def diagnosis_code_search(
@@ -98,7 +99,7 @@ def diagnosis_code_search(
     """
     if code_list:
         defaults = {"code_system": code_system, "long_description": None, "short_description": None}
-        absent = {name: F.lit(value).cast("string") for name, value in defaults.items() if name not in code_list_columns}
+        absent = {name: F.lit(defaults[name]).cast("string") for name in defaults if name not in code_list_columns}
         codes = read_headerless_csv(spark, code_list, code_list_columns).withColumns(absent)
     else:
         codes = read_table(spark, data_dir, "icd_codes")

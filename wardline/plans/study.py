@@ -21,8 +21,9 @@ from wardline.functions.questionnaires import (
     PUBLISHED_MINIMUMS,
     Questionnaire,
 )
-from wardline.operators.distributions import GRID_POINTS, box_stats, density_curves
+from wardline.operators.distributions import GRID_POINTS, box_stats, density_curves, histogram
 from wardline.operators.encoding import Design
+from wardline.operators.frames import columns_matching
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE, train_test_split
 from wardline.operators.summaries import grouped_stats, long_values, numeric_summary, tabulate, value_counts
 from wardline.sources.store import Store, publish_as
@@ -62,8 +63,16 @@ def questionnaire_scores(
     questionnaire = Questionnaire(item_pattern, clusters)
     screens = {"screen": questionnaire.screen(minimums), "screen_strict": questionnaire.screen(strict_minimums)}
     scores = (score.alias(name) for name, score in (questionnaire.scores() | screens).items())
-    # Read as stored, because another pattern may name items that the declared layout does not have.
-    return spark.read.parquet(table_path(data_dir, "study_cohort")).select("uid", *scores)
+    return _study_as_stored(spark, data_dir).select("uid", *scores)
+
+
+def questionnaire_item_counts(spark: SparkSession, data_dir: str, *, items: str = "^(ptsd|phq)_q[0-9]+_") -> DataFrame:
+    """Count the answers to each questionnaire item, which shows skipped items and values off the scale.
+
+    ``items`` is a regular expression for the item columns.
+    """
+    study = _study_as_stored(spark, data_dir)
+    return value_counts(study, columns_matching(study, items)).toDF("item", "answer", "frequency")
 
 
 def study_clip_ranges(
@@ -90,7 +99,8 @@ def study_category_counts(
 def study_outcome_counts(spark: SparkSession, data_dir: str, *, by: str = "income_cat") -> DataFrame:
     """Cross-tabulate the two outcomes, overall and within a category."""
     tabulations = [["ptsd"], ["srb"], ["ptsd", "srb"], [by, "ptsd"], [by, "ptsd", "srb"]]
-    return tabulate(with_outcomes(_study(spark, data_dir)), tabulations).select("tabulation", by, *OUTCOMES, "frequency")
+    counts = tabulate(with_outcomes(_study(spark, data_dir)), tabulations)
+    return counts.select("tabulation", by, *OUTCOMES, "frequency")
 
 
 def study_grouped_stats(
@@ -100,12 +110,22 @@ def study_grouped_stats(
     return grouped_stats(with_outcomes(_study(spark, data_dir)), variables, OUTCOMES)
 
 
-def study_box_stats(spark: SparkSession, data_dir: str, *, variables: Sequence[str] = CONTINUOUS_COVARIATES) -> DataFrame:
+def study_box_stats(
+    spark: SparkSession, data_dir: str, *, variables: Sequence[str] = CONTINUOUS_COVARIATES
+) -> DataFrame:
     """Give the quartiles, whiskers and outliers of each continuous covariate by outcome group."""
     values = long_values(with_outcomes(_study(spark, data_dir)), variables, OUTCOMES)
     return box_stats(values, ["variable", *OUTCOMES])
 
 
+def study_histograms(
+    spark: SparkSession, data_dir: str, *, variables: Sequence[str] = CONTINUOUS_COVARIATES, bins: int = 10
+) -> DataFrame:
+    """Give a histogram of each continuous covariate in each outcome group."""
+    values = long_values(with_outcomes(_study(spark, data_dir)), variables, OUTCOMES)
+    return histogram(values, ["variable", *OUTCOMES], bins)
+
+
 def study_density_curves(
     spark: SparkSession,
     data_dir: str,
@@ -120,7 +140,11 @@ def study_density_curves(
 
 
 def study_design_matrix(
-    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ("ptsd_rx", "income_cat"), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    categories: Sequence[str] = ("ptsd_rx", "income_cat"),
+    output: str | None = None,
 ) -> DataFrame:
     """Encode categories for regression: an intercept and an indicator for every level but the first.
 
@@ -142,3 +166,8 @@ def study_train_test_split(
 
 def _study(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_cohort")
+
+
+def _study_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With the items of any further questionnaire, which the declared layout would leave out."""
+    return spark.read.parquet(table_path(data_dir, "study_cohort"))

@@ -140,3 +140,22 @@ curves AS (
 )
 SELECT variable, point_no, x, if(estimate < 1e-12, 0, estimate) AS density, bandwidth FROM curves
 """
+
+QUESTIONNAIRE_ITEM_COUNTS = f"""
+SELECT item, if(isfinite(v), regexp_replace(v::VARCHAR, '[.]0$', ''), NULL) AS answer, count(*) AS frequency
+FROM (
+    SELECT unnest(string_split('{_ITEMS}, phq_q9_6mo', ', ')) AS item, unnest([{_ITEMS}, phq_q9_6mo]) AS v
+    FROM study_cohort
+)
+GROUP BY ALL
+"""
+
+STUDY_HISTOGRAMS = f"""
+WITH {_LONG},
+extremes AS (SELECT variable, ptsd, srb, min(v) AS lo, max(v) AS hi FROM long WHERE v IS NOT NULL GROUP BY ALL),
+bins AS (SELECT *, unnest(range(if(lo = hi, 1, 10)))::INTEGER AS bin_no FROM extremes)
+SELECT variable, ptsd, srb, bin_no,
+    lo + bin_no * (hi - lo) / 10 AS bin_low, lo + (bin_no + 1) * (hi - lo) / 10 AS bin_high,
+    count(v) FILTER (lo = hi OR least(9, floor((v - lo) * 10 / nullif(hi - lo, 0))) = bin_no) AS frequency
+FROM bins JOIN long USING (variable, ptsd, srb) GROUP BY variable, ptsd, srb, bin_no, lo, hi
+"""

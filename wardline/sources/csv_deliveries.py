@@ -15,6 +15,7 @@ from wardline.functions.names import INDEX_HEADERS, safe_name_of
 from wardline.functions.numbers import all_of, any_of
 from wardline.functions.parsing import DECIMAL, parse_as, parse_date, parse_integer
 from wardline.functions.text import blank_to_null
+from wardline.operators.frames import computed_once
 from wardline.sources.inbox import cell, decode_files, header_positions
 from wardline.sources.schemas import TABLES
 
@@ -56,8 +57,9 @@ def csv_records(
         F.when(F.col("well_shaped"), blank_to_null(cell("fields", number))).alias(name)
         for number, name in enumerate(headers)
     )
-    added = {"record_no": F.col("records_before") + F.col("position") + 1, "text": F.struct(*texts)}
-    return records.withColumns(added).drop("records", "records_before", "position", "positions", "problem", "detail")
+    record_no = (F.col("records_before") + F.col("position") + 1).alias("record_no")
+    numbered = records.select("*", record_no, computed_once([F.struct(*texts).alias("text")]))
+    return numbered.drop("block_no", "problem", "detail", "records", "records_before", "position", "positions")
 
 
 def claim_records(blocks: DataFrame, header_suffix: str = CLAIMS_HEADER_SUFFIX) -> DataFrame:
@@ -114,14 +116,14 @@ def infer_schemas(blocks: DataFrame) -> DataFrame:
         .groupBy("file_path", "position", F.get("header", "position").alias("heading"))
         .agg(F.count(value).alias("value_count"), *(F.count_if(test).alias(kind) for kind, test in fits.items()))
     )
-    narrowest = F.coalesce(*(F.when(F.col(kind) == F.nullifzero("value_count"), kind) for kind in fits), F.lit("string"))
+    fitting_types = (F.when(F.col(kind) == F.nullifzero("value_count"), kind) for kind in fits)
     return columns.select(
         "file_path",
         (F.col("position") + 1).alias("column_no"),
         safe_name_of(F.col("heading")).alias("column_name"),
         ((F.col("position") == 0) & F.col("heading").isin(*INDEX_HEADERS)).alias("is_index"),
         "value_count",
-        narrowest.alias("inferred_type"),
+        F.coalesce(*fitting_types, F.lit("string")).alias("inferred_type"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.frames import normalize_names
 from wardline.sources.csv_tables import read_csv, read_undeclared_csv
 from wardline.sources.filesystem import Location
 from wardline.sources.schemas import OPTIONAL_COLUMNS, POSITION_COLUMNS, TABLES, ddl
@@ -33,10 +34,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, source: str | None
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
-    """Somebody else's table, in Parquet or CSV, with whatever columns it has; ``None`` if it never arrived."""
+    """Somebody else's table, in Parquet or CSV, with its columns in snake case; ``None`` if it never arrived."""
     if not Location(spark, path).matches_anything():
         return None
-    return read_undeclared_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)
+    return normalize_names(read_undeclared_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path))
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:

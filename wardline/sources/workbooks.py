@@ -6,20 +6,23 @@ import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, starmap
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
+from wardline.operators.frames import computed_once
 from wardline.sources.inbox import cell, decode_files, header_positions
 from wardline.sources.schemas import Schema
 
 WORKBOOKS = "workbooks/*.xlsx"
 BLOCK_ROWS = 5_000
 
-_BLOCK = "sheet string, header array<string>, rows array<struct<sheet_row int, texts array<string>, numeric array<boolean>>>"
+_ROW = "struct<sheet_row int, texts array<string>, numeric array<boolean>>"
+_BLOCK = f"sheet string, header array<string>, rows array<{_ROW}>"
 # How a workbook writes a control character, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -40,21 +43,20 @@ def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sh
     ``headers`` gives the heading of each column that is not headed by its own name. Absent cells are null, and so
     is text in a column of numbers.
     """
+
+    def text(number: int, name: str) -> Column:
+        usable = F.lit(True) if schema[name] in ("string", "date") else cell("numeric", number)
+        return F.when(usable, cell("texts", number)).alias(name)
+
+    def typed(name: str) -> Column:
+        value = parse_as(named(name), schema[name])
+        return (F.coalesce(value, _from_serial_day(named(name))) if schema[name] == "date" else value).alias(name)
+
     chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
-    rows = chosen.select(
-        "file_path", header_positions(F.col("header"), (headers.get(name, name) for name in schema)), "rows"
-    ).select("file_path", "positions", F.inline("rows"))
-
-    def typed(number: int, data_type: str) -> Column:
-        text = cell("texts", number)
-        if data_type == "string":
-            return text
-        if data_type == "date":
-            return F.when(cell("numeric", number), _from_serial_day(text)).otherwise(parse_as(text, "date"))
-        return F.when(cell("numeric", number), parse_as(text, data_type))
-
-    columns = (typed(number, data_type).alias(name) for number, (name, data_type) in enumerate(schema.items()))
-    return rows.select("file_path", "sheet_row", *columns)
+    positions = header_positions(F.col("header"), (headers.get(name, name) for name in schema))
+    rows = chosen.select("file_path", positions, "rows").select("file_path", "positions", F.inline("rows"))
+    texts = rows.select("file_path", "sheet_row", *starmap(text, enumerate(schema)))
+    return texts.select("file_path", "sheet_row", computed_once(map(typed, schema)))
 
 
 def _from_serial_day(text: Column) -> Column:

@@ -31,8 +31,8 @@ def stream_current_stock(
     """Keep a live table of what each machine holds of each medication."""
     output = output or scratch_folder(spark)
     run_available(stock_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
-    is_empty = (F.col("amt_remaining") <= 0).alias("is_empty")
-    return stock(spark, output).read().select(*SLOT, "transaction_id", "txn_day", "amt_remaining", is_empty, "last_refill_day")
+    slots = stock(spark, output).read().withColumn("is_empty", F.col("amt_remaining") <= 0)
+    return slots.select(*SLOT, "transaction_id", "txn_day", "amt_remaining", "is_empty", "last_refill_day")
 
 
 def daily_counts(spark: SparkSession, output: str) -> AggregateTable:

@@ -12,7 +12,13 @@ from wardline.session import scratch_folder
 from wardline.sources.schemas import ddl
 from wardline.streaming.running import BATCHES, AggregateTable, run_available, stream_table
 
-_LOADS = {"patient_id": "bigint", "prescriptions": "bigint", "dual": "boolean", "mme_total": "double", "high_dose": "boolean"}
+_LOADS = {
+    "patient_id": "bigint",
+    "prescriptions": "bigint",
+    "dual": "boolean",
+    "mme_total": "double",
+    "high_dose": "boolean",
+}
 _ALERTS = {
     "patient_id": "bigint",
     "first_date": "date",
@@ -74,14 +80,17 @@ def quarantine_writer(first: DataFrame, second: DataFrame, output: str) -> DataS
     return _appending(unidentified_rows(first, second), output, "quarantine")
 
 
-def alerts_writer(first: DataFrame, second: DataFrame, output: str, window_days: int = ALERT_WINDOW_DAYS) -> DataStreamWriter:
+def alerts_writer(
+    first: DataFrame, second: DataFrame, output: str, window_days: int = ALERT_WINDOW_DAYS
+) -> DataStreamWriter:
     """Append each alert to ``alerts`` in the batch that brings the later of its two rows."""
     return _appending(dual_opioid_alerts(align_feeds(first, second), window_days), output, "alerts")
 
 
 def _appending(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     """Spark's file sink logs the files of each batch, so readers see every row exactly once."""
-    return rows.writeStream.format("parquet").options(path=f"{output}/{name}", checkpointLocation=f"{output}/{name}_checkpoint")
+    path = f"{output}/{name}"
+    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}_checkpoint")
 
 
 def _stream_feeds(spark: SparkSession, data_dir: str, output: str, batches: int) -> list[DataFrame]:

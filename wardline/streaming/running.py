@@ -30,7 +30,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, bat
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(commit.path(name))
         path = pieces.commits()[-1].path(name)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
+    files_per_batch = max(1, math.ceil(files / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_available(*writers: DataStreamWriter) -> None:
@@ -59,7 +60,8 @@ class AggregateTable:
         def upsert(changed: DataFrame, batch_id: int) -> None:
             self._table.upsert(f"batch-{batch_id}", changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-        return aggregated.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", self._checkpoint)
+        updates = aggregated.writeStream.outputMode("update")
+        return updates.foreachBatch(upsert).option("checkpointLocation", self._checkpoint)
 
     def read(self) -> DataFrame:
         """The current totals."""
