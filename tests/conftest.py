@@ -13,6 +13,9 @@ from wardline.session import build_session
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Commit
 
+# The tests run thousands of tiny queries, on which the optimizing compiler costs more than it saves.
+SHORT_QUERY_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,12 +24,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
     # Started outside the repository, Python workers cannot import the package, just as on a cluster.
-    with contextlib.chdir(home):
+    with contextlib.chdir(home), pytest.MonkeyPatch.context() as patch:
+        patch.setenv("SPARK_SUBMIT_OPTS", SHORT_QUERY_JVM_OPTIONS)
         session = build_session("local[4]", settings)
     yield session
     session.stop()

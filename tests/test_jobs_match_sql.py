@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from wardline.cli import jobs
+from wardline.session import concurrently
 
 
 def _statements() -> dict[str, str]:
@@ -18,26 +19,15 @@ def _statements() -> dict[str, str]:
 
 
 STATEMENTS = _statements()
-# Reports with a fixed set of rows, which must also appear when there is nothing to count.
-FIXED_REPORTS = [
-    "bmi_cohort_refresh",
-    "dispense_column_profile",
-    "dual_enrollment_opioid_rates",
-    "key_uniqueness_check",
-    "opioid_frequency_by_feed",
-    "ptsd_numeric_summary",
-    "ptsd_study_attrition",
-    "rx_completeness_check",
-]
-
-
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", FIXED_REPORTS)
-def test_report_keeps_its_rows_without_input(spark, empty_data, name):
-    assert_matches_sql(jobs()[name](spark, empty_data), STATEMENTS[name], empty_data)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, sample_data, awkward_data, empty_data, name):
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(jobs()[name](spark, data_dir), STATEMENTS[name], data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, compare, [sample_data, awkward_data, empty_data])

@@ -1,12 +1,14 @@
 """Committed outputs, upserts and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows, physical_plan
 from wardline.operators.frames import inline_table
-from wardline.session import materialize, scratch_folder
+from wardline.scratch import discarding_intermediates, materialize, scratch_folder
+from wardline.session import concurrently
 from wardline.sources.schemas import ddl
 from wardline.sources.store import Store
 from wardline.sources.upserts import UpsertTable, keep_newest
@@ -60,6 +62,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_blocks_own_intermediates_are_discarded(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with discarding_intermediates():
+        concurrently(spark, materialize, [earlier, earlier])
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

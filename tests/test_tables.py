@@ -81,6 +81,9 @@ def test_jobs_give_the_same_from_csv_and_catalog(spark, sample_data, tmp_path):
     linked = opioids.dual_enrollment_link(spark, "unused", first=as_csv("rx_first"), second="table:second_feed")
     assert_matches_sql(linked, opioids_sql.DUAL_ENROLLMENT_LINK, sample_data)
 
+    # The files written above also make a data folder of their own.
+    assert_matches_sql(study.questionnaire_scores(spark, str(tmp_path)), study_sql.QUESTIONNAIRE_SCORES, sample_data)
+
 
 def test_code_list_without_a_header_keeps_its_zeros(spark, tmp_path):
     lay_out(tmp_path, {"codes.csv": '001.10,"Stress, acute"\n001.1,Other\n'})

@@ -21,6 +21,7 @@ from wardline.plans import (
     registry,
     study,
 )
+from wardline.scratch import discarding_intermediates
 from wardline.session import build_session
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.store import Store
@@ -51,6 +52,7 @@ def jobs() -> dict[str, Job]:
     """The public functions of the job modules whose only positional parameters are a session and a data folder."""
 
     def is_job(function: object) -> bool:
+        function = inspect.unwrap(function)
         return inspect.isfunction(function) and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 
     members = (member for module in JOB_MODULES for member in vars(module).items())
@@ -75,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@discarding_intermediates()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result if asked to, and print its first rows."""
     arguments = build_parser().parse_args(argv)

@@ -13,8 +13,8 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._system.getFileStatus(self._path).isFile()
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it in file listings."""
@@ -32,3 +32,7 @@ class Location:
     def create_empty(self) -> None:
         """Create an empty file. It is an error if one is already there."""
         self._system.create(self._path, False).close()
+
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch tables that the running job wrote itself."""
+        self._system.delete(self._path, True)

@@ -6,7 +6,8 @@ Newton steps for the whole grid at once: each pass sums every model's gradient a
 passes fit them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -43,22 +44,44 @@ class Penalty(NamedTuple):
     l1_share: float
 
 
-def fit_elastic_net(rows: DataFrame, design: Design, label: str, penalty: Penalty) -> LinearModel:
-    """Fit a single model."""
-    estimator = LogisticRegression(
-        labelCol=label, regParam=penalty.strength, elasticNetParam=penalty.l1_share, tol=1e-3
-    )
-    return LinearModel.of(estimator.fit(with_features(rows)), design)
+# A penalty, and the fold that its model holds out.
+Trial = tuple[Penalty, int]
+NO_FOLD = -1
+
+
+class Candidate(NamedTuple):
+    """A penalty, its mean held-out AUC (``None`` if no fold has one), and its model of all training rows."""
+
+    penalty: Penalty
+    cv_auc: float | None
+    model: LinearModel
+
+
+def cross_validate(
+    examples: Examples, label: str, penalties: Sequence[Penalty], folds: int = 5, seed: int = DEFAULT_SEED
+) -> list[Candidate]:
+    """Judge each penalty on seeded folds of the training rows. The test rows are not read."""
+    design = examples.design
+    if not examples.train_count:
+        return [Candidate(penalty, None, LinearModel.blank(design)) for penalty in penalties]
 
+    train = examples.train.withColumn("fold", fold_number(F.col("uid"), folds, seed))
+    filled = sorted(fold for (fold,) in train.select("fold").distinct().collect())
+    trials = list(product(penalties, [NO_FOLD, *filled] if len(filled) > 1 else [NO_FOLD]))
+    models = dict(zip(trials, fit_grid(train, design, label, trials), strict=True))
+    aucs = _held_out_aucs(train, label, models)
 
-def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[tuple[Penalty, int]]) -> list[LinearModel]:
-    """One model per (penalty, fold), each fitted on the rows whose ``fold`` is another."""
-    if not trials or len(design.names) > MAX_TERMS_FITTED_TOGETHER:
+    def candidate(penalty: Penalty) -> Candidate:
+        own = [aucs[penalty, fold] for fold in filled if (penalty, fold) in aucs]
+        return Candidate(penalty, fmean(own) if own else None, models[penalty, NO_FOLD])
 
-        def fit_alone(trial: tuple[Penalty, int]) -> LinearModel:
-            return fit_elastic_net(rows.where(F.col("fold") != trial[1]), design, label, trial[0])
+    return [candidate(penalty) for penalty in penalties]
 
-        return concurrently(rows.sparkSession, fit_alone, trials)
+
+def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[Trial]) -> list[LinearModel]:
+    """One model per trial, each fitted on the rows whose ``fold`` it does not hold out."""
+    if len(design.names) > MAX_TERMS_FITTED_TOGETHER:
+        return concurrently(rows.sparkSession, partial(_fit_alone, rows, design, label), trials)
 
     # Every array has one row per model, and the intercept in its first column.
     strength, l1_share = np.array([penalty for penalty, _ in trials]).T[:, :, None]
@@ -84,31 +107,28 @@ def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[tuple
     return [LinearModel(first, dict(zip(design.names, rest, strict=True))) for first, *rest in weights.tolist()]
 
 
-def cross_validate(
-    examples: Examples, label: str, penalties: Sequence[Penalty], folds: int = 5, seed: int = DEFAULT_SEED
-) -> dict[Penalty, float | None]:
-    """Each penalty's mean held-out AUC over seeded folds of the training rows; ``None`` if no fold has one."""
-    train = examples.train.withColumn("fold", fold_number(F.col("uid"), folds, seed))
-    filled = sorted(fold for (fold,) in train.select("fold").distinct().collect())
-    trials = list(product(penalties, filled)) if len(filled) > 1 else []
-    fitted = fit_grid(train, examples.design, label, trials)
+def _fit_alone(rows: DataFrame, design: Design, label: str, trial: Trial) -> LinearModel:
+    (strength, l1_share), fold = trial
+    estimator = LogisticRegression(labelCol=label, regParam=strength, elasticNetParam=l1_share, tol=1e-3)
+    return LinearModel.of(estimator.fit(with_features(rows.where(F.col("fold") != fold))), design)
+
 
-    models = inline_table(
-        train.sparkSession,
+def _held_out_aucs(rows: DataFrame, label: str, models: Mapping[Trial, LinearModel]) -> dict[Trial, float]:
+    """Each model's AUC on the fold that it holds out, if that has both classes, from one scoring pass."""
+    trials = list(models)
+    table = inline_table(
+        rows.sparkSession,
         [
-            (number, trials[number][1], model.intercept, list(model.coefficients.values()))
-            for number, model in enumerate(fitted)
+            (number, fold, model.intercept, list(model.coefficients.values()))
+            for number, ((_, fold), model) in enumerate(models.items())
         ],
         "trial_no int, fold int, intercept double, weights array<double>",
     )
-    products = (F.col("x")[position] * F.col("weights")[position] for position in range(len(examples.design.names)))
-    margin = row_sum([F.col("intercept"), *products], skip_nulls=False)
-    held_out = train.join(F.broadcast(models), "fold").withColumns({"score": margin, "predicted": flag(margin > 0)})
-
-    aucs = {penalty: [] for penalty in penalties}
-    for result in accuracy_and_auc(held_out, label, ["trial_no"]).dropna(subset="auc").collect():
-        aucs[trials[result.trial_no][0]].append(result.auc)
-    return {penalty: fmean(values) if values else None for penalty, values in aucs.items()}
+    terms = range(len(models[trials[0]].coefficients))
+    margin = row_sum([F.col("intercept"), *(F.col("x")[at] * F.col("weights")[at] for at in terms)], skip_nulls=False)
+    scored = rows.join(F.broadcast(table), "fold").withColumns({"score": margin, "predicted": flag(margin > 0)})
+    results = accuracy_and_auc(scored, label, ["trial_no"]).dropna(subset="auc")
+    return {trials[result.trial_no]: result.auc for result in results.collect()}
 
 
 def _mean_loss_and_derivatives(

@@ -9,7 +9,7 @@ from wardline.functions.numbers import uniform_hash
 from wardline.models.examples import Examples
 from wardline.operators.ordering import running_totals
 from wardline.operators.sampling import DEFAULT_SEED
-from wardline.session import materialize
+from wardline.scratch import materialize
 
 # Permutation importance shuffles values within random blocks of about this many rows.
 PERMUTATION_BLOCK_ROWS = 1_000

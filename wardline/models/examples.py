@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.encoding import Design
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE, train_test_split
-from wardline.session import materialize
+from wardline.scratch import materialize
 
 
 def predictors(design: Design) -> Column:

@@ -18,7 +18,7 @@ from wardline.functions.numbers import flag
 from wardline.models.examples import Examples, as_matrix
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
-from wardline.session import materialize
+from wardline.scratch import materialize
 
 POINTS_PER_CELL = 50_000
 SAMPLE_PER_CELL = 32

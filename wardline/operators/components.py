@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup
-from wardline.session import materialize
+from wardline.scratch import materialize
 
 # A task merges this many Arrow batches of edges at a time, a million edges by default.
 BATCHES_PER_CHUNK = 100

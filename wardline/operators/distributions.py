@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import running_totals
-from wardline.session import materialize
+from wardline.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 GRID_POINTS = 200

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.components import connected_components
 from wardline.operators.joins import lookup
-from wardline.session import materialize, shuffle_partitions
+from wardline.scratch import materialize
+from wardline.session import shuffle_partitions
 
 _DIGEST_LENGTH = 64
 

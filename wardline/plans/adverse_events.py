@@ -22,7 +22,7 @@ from wardline.operators.frames import distinct_values
 from wardline.operators.reconcile import check_value_sets
 from wardline.operators.sketches import frequent_values
 from wardline.operators.spelling import spelling_groups
-from wardline.session import materialize
+from wardline.scratch import materialize
 from wardline.sources.archives import read_unpacked_tables
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.schemas import TABLES

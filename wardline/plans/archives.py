@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.clinical.adverse_events import FISCAL_YEAR, INGREDIENT, names_ingredient
 from wardline.functions.dates import periods_of_fiscal_year
-from wardline.session import materialize
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.sources.archives import (
     ARCHIVES,
     drug_lines,
@@ -72,6 +72,7 @@ def adverse_event_archive_extract(
     return extract
 
 
+@discarding_intermediates()
 def adverse_event_archive_load(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, pattern: str = ARCHIVES, output: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from wardline.clinical.bmi_cohorts import (
 from wardline.operators.frames import without_nans
 from wardline.operators.ordering import row_numbers, top_rows
 from wardline.operators.reconcile import changes_by_key, check_subsets, column_differences, row_differences
-from wardline.session import materialize
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.sources.inbox import file_problems, read_inbox
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import read_delivery, read_table
@@ -62,6 +62,7 @@ def bmi_cohort_contacts(
         return _write_lists(commit, lists)
 
 
+@discarding_intermediates()
 def bmi_workbook_contact_pull(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +94,7 @@ def bmi_workbook_contact_pull(
         return _write_lists(commit, lists)
 
 
+@discarding_intermediates()
 def workbook_sheet_load(
     spark: SparkSession,
     data_dir: str,
@@ -188,4 +190,5 @@ def _measured(spark: SparkSession, data_dir: str, snapshot: int) -> DataFrame:
 
 
 def _write_lists(commit: Commit, lists: DataFrame) -> DataFrame:
-    return commit.write("contacts", lists.orderBy("cohort", "patient_id"), partition_by=["cohort"])
+    """Sorted on the contact details too, so that a patient with very many of them can span tasks."""
+    return commit.write("contacts", lists.orderBy(*CONTACT_LIST), partition_by=["cohort"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardline.clinical.inventory import transactions
 from wardline.operators.frames import stack_tagged
 from wardline.operators.reconcile import key_report
-from wardline.session import concurrently, materialize
+from wardline.scratch import discarding_intermediates, materialize
+from wardline.session import concurrently
 from wardline.sources.csv_deliveries import (
     CLAIMS,
     EXPORT_HEADERS,
@@ -22,7 +23,7 @@ from wardline.sources.csv_tables import read_written_csv, write_csv
 from wardline.sources.inbox import FILE_LIST, file_problems, read_inbox, unseen_files
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
-from wardline.sources.tables import read_table, table_path
+from wardline.sources.tables import read_as_stored, read_table
 from wardline.sources.upserts import UpsertTable, keep_newest
 
 # The column by which each input table is meant to be joined.
@@ -43,6 +44,7 @@ _PROVENANCE = {"received_at": "timestamp", "source_file": "string", "record_no":
 _MERGED_LOG = {name: TABLES["dispense_log"][name] for name in EXPORT_HEADERS} | _PROVENANCE
 
 
+@discarding_intermediates()
 def claims_csv_ingest(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, pattern: str = CLAIMS, output: str | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def claims_csv_ingest(
     return store.history("records", _CLAIM_RECORDS)
 
 
+@discarding_intermediates()
 def machine_csv_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +114,7 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str, *, keys: Mapping[st
     """Report each table's shape as stored, and whether its identifier is really unique."""
 
     def report(name: str) -> tuple[str, DataFrame]:
-        return name, key_report(spark.read.parquet(table_path(data_dir, name)), keys[name])
+        return name, key_report(read_as_stored(spark, data_dir, name), keys[name])
 
     return stack_tagged(dict(concurrently(spark, report, keys)), "table_name")
 

@@ -8,7 +8,7 @@ from wardline.clinical.allotment import reallot, slot_usage
 from wardline.clinical.inventory import ADVICE_SHARE, REFILL, SLOT, WITHDRAWAL, transactions, with_medication, year_of
 from wardline.operators.ordering import row_numbers
 from wardline.operators.summaries import crosstab, profile_columns
-from wardline.session import materialize
+from wardline.scratch import materialize
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table
 

@@ -27,7 +27,7 @@ from wardline.operators.encoding import Design
 from wardline.operators.sketches import approximate_percentiles
 from wardline.operators.summaries import shares
 from wardline.plans.prescriptions import read_feeds
-from wardline.session import materialize
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.sources.store import Store
 
 
@@ -132,6 +132,7 @@ def opioid_mortality_rates(spark: SparkSession, data_dir: str, *, threshold: flo
     return cells.withColumn("percent", percent(F.col("deaths"), F.col("patients")).cast("double"))
 
 
+@discarding_intermediates()
 def opioid_mortality_model(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
     """Model death from dual enrollment, opioids from both systems and a high dose, by penalized logistic regression.
 

@@ -18,7 +18,7 @@ from wardline.models.classifiers import (
     fit_naive_bayes,
     forest_importances,
 )
-from wardline.models.elastic_net import Penalty, cross_validate, fit_elastic_net
+from wardline.models.elastic_net import Penalty, cross_validate
 from wardline.models.evaluation import accuracy_and_auc, permutation_importance, roc_curve
 from wardline.models.examples import Examples
 from wardline.models.inference import wald_tests
@@ -28,6 +28,7 @@ from wardline.models.svm import Scaling, fit_svm
 from wardline.operators.distributions import density_curves
 from wardline.operators.frames import inline_table, stack, stack_tagged
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE
+from wardline.scratch import discarding_intermediates
 from wardline.session import concurrently
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table
@@ -36,6 +37,7 @@ from wardline.sources.tables import read_table
 INFERENCE_PREDICTORS = {"srb": (("age",), ("income_cat",)), "ptsd": (NUMERIC_COVARIATES, CATEGORICAL_COVARIATES)}
 
 
+@discarding_intermediates()
 def ptsd_outcome_models(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +69,7 @@ def ptsd_outcome_models(
     return predictions
 
 
+@discarding_intermediates()
 def logistic_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the predictors of each outcome by their coefficient in a penalized logistic model of the whole study.
 
@@ -77,6 +80,7 @@ def logistic_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFram
     return rankings.where(F.col("outcome").isin(*filter(examples.has_both_classes, OUTCOMES)))
 
 
+@discarding_intermediates()
 def logistic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate unpenalized logistic models with standard errors, p-values and odds ratios.
 
@@ -91,6 +95,7 @@ def logistic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged(_per_outcome(spark, test), "outcome")
 
 
+@discarding_intermediates()
 def elastic_net_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -105,22 +110,17 @@ def elastic_net_cross_validation(
 ) -> DataFrame:
     """Choose a lasso or elastic-net penalty by cross-validation within the training rows.
 
-    The chosen model is refitted on all training rows and only then meets the test rows. Writes its ``coefficients``.
+    Only the chosen penalty's model of all training rows meets the test rows. Writes its ``coefficients``.
     """
     examples = study_examples(spark, data_dir, test_share, seed)
-    cv_aucs = cross_validate(examples, outcome, [Penalty(*pair) for pair in product(strengths, l1_shares)], folds, seed)
-    chosen = max(cv_aucs, key=lambda penalty: cv_aucs[penalty] or 0.0)
-    if examples.train_count:
-        model = fit_elastic_net(examples.train, examples.design, outcome, chosen)
-    else:
-        model = LinearModel.blank(examples.design)
+    penalties = [Penalty(strength, l1_share) for strength in strengths for l1_share in l1_shares]
+    candidates = cross_validate(examples, outcome, penalties, folds, seed)
+    best = max(candidates, key=lambda candidate: candidate.cv_auc or 0.0)
     with Store(spark, output).commit() as commit:
-        commit.write("coefficients", model.table(spark).coalesce(1))
+        commit.write("coefficients", best.model.table(spark).coalesce(1))
 
-    test_auc = accuracy_and_auc(model.score(examples.test), outcome).first().auc
-    rows = [
-        (*penalty, auc, penalty == chosen, test_auc if penalty == chosen else None) for penalty, auc in cv_aucs.items()
-    ]
+    test_auc = accuracy_and_auc(best.model.score(examples.test), outcome).first().auc
+    rows = [(*each.penalty, each.cv_auc, each is best, test_auc if each is best else None) for each in candidates]
     return inline_table(spark, rows, "strength double, l1_share double, cv_auc double, chosen boolean, test_auc double")
 
 
@@ -147,6 +147,7 @@ def random_forest_importance(
     return importances.join(aucs, "outcome", "left")
 
 
+@discarding_intermediates()
 def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear support vector classifier per outcome on standardized predictors, whose weights are comparable."""
     examples = study_examples(spark, data_dir, test_share=0.0)
@@ -155,6 +156,7 @@ def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged(weights, "outcome").withColumnRenamed("coefficient", "weight")
 
 
+@discarding_intermediates()
 def naive_bayes_predictions(
     spark: SparkSession,
     data_dir: str,

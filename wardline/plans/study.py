@@ -27,7 +27,7 @@ from wardline.operators.frames import columns_matching
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE, train_test_split
 from wardline.operators.summaries import grouped_stats, long_values, numeric_summary, tabulate, value_counts
 from wardline.sources.store import Store, publish_as
-from wardline.sources.tables import read_table, table_path
+from wardline.sources.tables import read_as_stored, read_table
 
 
 def ptsd_analytic_table(
@@ -63,7 +63,7 @@ def questionnaire_scores(
     questionnaire = Questionnaire(item_pattern, clusters)
     screens = {"screen": questionnaire.screen(minimums), "screen_strict": questionnaire.screen(strict_minimums)}
     scores = (score.alias(name) for name, score in (questionnaire.scores() | screens).items())
-    return _study_as_stored(spark, data_dir).select("uid", *scores)
+    return read_as_stored(spark, data_dir, "study_cohort").select("uid", *scores)
 
 
 def questionnaire_item_counts(spark: SparkSession, data_dir: str, *, items: str = "^(ptsd|phq)_q[0-9]+_") -> DataFrame:
@@ -71,7 +71,7 @@ def questionnaire_item_counts(spark: SparkSession, data_dir: str, *, items: str
 
     ``items`` is a regular expression for the item columns.
     """
-    study = _study_as_stored(spark, data_dir)
+    study = read_as_stored(spark, data_dir, "study_cohort")
     return value_counts(study, columns_matching(study, items)).toDF("item", "answer", "frequency")
 
 
@@ -166,8 +166,3 @@ def study_train_test_split(
 
 def _study(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_cohort")
-
-
-def _study_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With the items of any further questionnaire, which the declared layout would leave out."""
-    return spark.read.parquet(table_path(data_dir, "study_cohort"))

@@ -1,14 +1,12 @@
-"""Sessions, shared scratch space and the few things that jobs need from the cluster."""
+"""Starting a session, and using its cluster well."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 STARTUP_SETTINGS = {
@@ -31,48 +29,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("wardline").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in CLUSTER_SETTINGS.items():
-        if not _is_local(spark) and spark.conf.get(name, None) is None:
+        if not is_local(spark) and spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path in the folder that the cluster shares through ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not _is_local(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="wardline-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/wardline-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared scratch space and read it back.
-
-    The result outlives lost executors, has no lineage, and tells the planner its true size.
-    """
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run an action that starts Spark jobs on each item, several at a time, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

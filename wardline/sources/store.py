@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.filesystem import Location
 from wardline.functions.names import named
 from wardline.operators.frames import inline_table
-from wardline.session import concurrently, scratch_folder
-from wardline.sources.filesystem import Location
+from wardline.scratch import scratch_folder
+from wardline.session import concurrently
 from wardline.sources.schemas import Schema, ddl
 
 logger = logging.getLogger(__name__)

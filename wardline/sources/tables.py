@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.filesystem import Location
 from wardline.operators.frames import normalize_names
 from wardline.sources.csv_tables import read_csv, read_undeclared_csv
-from wardline.sources.filesystem import Location
 from wardline.sources.schemas import OPTIONAL_COLUMNS, POSITION_COLUMNS, TABLES, ddl
 
 CATALOG_PREFIX = "table:"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as a Parquet file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder."""
+    parquet, csv = (f"{str(data_dir).rstrip('/')}/{name}.{extension}" for extension in ("parquet", "csv"))
+    return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> DataFrame:
@@ -22,15 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, source: str | None
     It comes from the data folder unless ``source`` names another place: Parquet files, ``.csv`` files or a
     folder of them, or a catalog table as in ``table:clinic.contacts``.
     """
-    schema = TABLES[name]
-    if source and source.startswith(CATALOG_PREFIX):
+    schema, source = TABLES[name], source or table_path(spark, data_dir, name)
+    if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
         return table.select(*(F.col(column).cast(data_type) for column, data_type in schema.items()))
-    if source and _is_csv(spark, source):
+    if _is_csv(spark, source):
         defaults = dict.fromkeys(POSITION_COLUMNS, F.monotonically_increasing_id())
         defaults |= dict.fromkeys(OPTIONAL_COLUMNS.get(name, ()), F.lit(None))
         return read_csv(spark, source, schema, defaults)
-    return spark.read.schema(ddl(schema)).parquet(source or table_path(data_dir, name))
+    return spark.read.schema(ddl(schema)).parquet(source)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table with all of its columns, declared or not. CSV has no types of its own and is read as declared."""
+    path = table_path(spark, data_dir, name)
+    return read_table(spark, data_dir, name) if _is_csv(spark, path) else spark.read.parquet(path)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,5 +48,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
-    below = (Location(spark, f"{path}/{files}") for files in ("*.csv", "*=*/*.csv"))
-    return path.lower().endswith(".csv") or any(files.matches_anything() for files in below)
+    """Judged by the path's extension or, if it has neither, by the files in it."""
+    if path.lower().endswith((".csv", ".parquet")):
+        return path.lower().endswith(".csv")
+    return any(Location(spark, f"{path}/{files}").matches_anything() for files in ("*.csv", "*=*/*.csv"))

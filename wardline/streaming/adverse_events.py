@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.clinical.adverse_events import INGREDIENT
 from wardline.plans.archives import extract_from_archives
-from wardline.session import scratch_folder
+from wardline.scratch import discarding_intermediates, scratch_folder
 from wardline.sources.archives import ARCHIVES
 from wardline.sources.inbox import file_problems, path_matches, read_folder
 from wardline.sources.schemas import TABLES
@@ -49,6 +49,7 @@ def watch_writer(archives: DataFrame, output: str, ingredient: str = INGREDIENT)
     """Commit each batch once. A case may span archives, so the quarters that a batch touches are counted anew."""
     store = watch_store(archives.sparkSession, output)
 
+    @discarding_intermediates()
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if store.labelled(f"batch-{batch_id}"):
             return

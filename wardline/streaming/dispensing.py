@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.clinical.inventory import EVENT_ORDER, SLOT, activity, latest_readings, stock_readings
-from wardline.session import scratch_folder
+from wardline.scratch import scratch_folder
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
 from wardline.sources.upserts import UpsertTable

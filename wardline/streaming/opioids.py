@@ -8,7 +8,7 @@ from wardline.clinical.enrollment import link_patients
 from wardline.clinical.exposure import ALERT_WINDOW_DAYS, dual_opioid_alerts
 from wardline.clinical.prescriptions import align_feeds, clean_prescriptions, unidentified_rows
 from wardline.functions.drugs import HIGH_DOSE_MME
-from wardline.session import scratch_folder
+from wardline.scratch import scratch_folder
 from wardline.sources.schemas import ddl
 from wardline.streaming.running import BATCHES, AggregateTable, run_available, stream_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardline.sources.filesystem import Location
+from wardline.filesystem import Location
 from wardline.sources.schemas import TABLES, Schema, ddl
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table, table_path
@@ -18,11 +18,11 @@ BATCHES = 3
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, batches: int = BATCHES) -> DataFrame:
     """A declared table as a stream that delivers its present files in about ``batches`` batches.
 
-    A folder is read in place, and files added later are picked up. A table that is a single file is first cut
-    into several, once, below ``output``.
+    A Parquet folder is read in place, and files added later are picked up. A single file or a CSV table is first
+    cut into several Parquet files, once, below ``output``.
     """
-    path, schema = table_path(data_dir, name), ddl(TABLES[name])
-    if Location(spark, path).is_file():
+    path, schema = table_path(spark, data_dir, name), ddl(TABLES[name])
+    if not (path.endswith(".parquet") and Location(spark, path).is_folder()):
         pieces = Store(spark, f"{output}/input/{name}")
         if not pieces.commits():
             table = read_table(spark, data_dir, name)
