@@ -12,7 +12,6 @@ from wardline.sources.archives import (
     drug_table_blocks,
     header_differences,
     list_members,
-    narrow_blocks,
     report_period,
 )
 from wardline.sources.csv_tables import write_csv
@@ -92,7 +91,7 @@ def adverse_event_archive_load(
 
 def extract_from_archives(archives: DataFrame, ingredient: str) -> tuple[DataFrame, DataFrame]:
     """The accepted lines that name an ingredient, and their stored blocks, which also hold headers and problems."""
-    blocks = materialize(narrow_blocks(drug_table_blocks(archives), ingredient))
+    blocks = materialize(drug_table_blocks(archives, mentioning=ingredient))
     return drug_lines(blocks).where(names_ingredient(ingredient)).select(*TABLES["drug_reports"]), blocks
 
 
