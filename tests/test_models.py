@@ -14,7 +14,7 @@ from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES,
 from wardline.models import elastic_net
 from wardline.models.evaluation import accuracy_and_auc, roc_curve
 from wardline.models.examples import with_features
-from wardline.models.neighbors import nearest_neighbors
+from wardline.models.neighbors import with_neighbors
 from wardline.operators.frames import inline_table
 from wardline.operators.sampling import fold_number
 from wardline.plans import prediction
@@ -212,10 +212,10 @@ def test_neighbours_are_the_truly_nearest(spark, request, data):
     assert sorted(result.index) == sorted(x.index) and train[
         ["neighbors", "probability", "predicted"]
     ].isna().all(axis=None)
-    candidates = x.loc[train.index]
+    candidates = x.loc[sorted(train.index)]
     for row in result[result.split == "test"].itertuples():
         distances, listed = ((candidates - x.loc[row.Index]) ** 2).sum(axis=1), row.neighbors.split(",")
-        assert len(set(listed)) == 5 and list(distances[listed]) == pytest.approx(list(distances.nsmallest(5)))
+        assert listed == list(distances.sort_values(kind="stable").index[:5])
         assert (row.probability, row.predicted) == (y.ptsd[listed].mean(), y.ptsd[listed].mean() > 0.5)
 
 
@@ -226,14 +226,14 @@ def test_neighbours_among_copies_and_with_few_points(spark, size):
         [rng.normal(size=(200, 3)), np.zeros((50, 3)), [[1e6, 0, 0]]]
     )
     points[: size // 3] = 0
-    found = nearest_neighbors(
+    found = with_neighbors(
         inline_table(spark, zip(queries.tolist()), "x array<double>"),
         inline_table(
             spark, [(str(uid), 0, x) for uid, x in enumerate(points.tolist())], "uid string, label int, x array<double>"
         ),
         count=5,
     ).collect()
-    assert len(found) == 202
+    assert len(found) == len(queries)
     for query in found:
         nearest = np.sort(np.linalg.norm(points - query.x, axis=1))[:5]
         assert [neighbour.distance for neighbour in query.found] == pytest.approx(nearest)

@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the input tables")
         command.add_argument("--output", help="the folder to commit the results to")
         command.add_argument("--csv", metavar="FOLDER", help="also write the result as CSV to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")

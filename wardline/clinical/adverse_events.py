@@ -7,9 +7,17 @@ anew. ``prod_ai`` holds a drug's active ingredients, separated by backslashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import fiscal_quarter, fiscal_year, is_period, period_start, periods_of_fiscal_year
+from wardline.functions.dates import (
+    POSSIBLE_PERIODS,
+    fiscal_quarter,
+    fiscal_year,
+    is_period,
+    period_start,
+    periods_of_fiscal_year,
+)
 from wardline.functions.drugs import ingredients_of
 from wardline.functions.text import mentions, tidy
+from wardline.operators.frames import distinct_values
 from wardline.operators.joins import lookup
 from wardline.operators.sketches import distinct_estimate, distinct_sketch
 
@@ -28,6 +36,11 @@ def ingredient_extract(lines: DataFrame, ingredient: str = INGREDIENT, year: int
     return lines.where(F.col("report_period").isin(periods_of_fiscal_year(year)) & names_ingredient(ingredient))
 
 
+def report_periods(lines: DataFrame) -> list[str]:
+    """The quarters in which the lines were delivered, in order."""
+    return distinct_values(lines, ["report_period"], POSSIBLE_PERIODS)["report_period"]
+
+
 def matching_products(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:
     """Each distinct ``prod_ai`` that mentions an ingredient, with its use and whether it is a combination."""
     counts = lines.where(names_ingredient(ingredient)).groupBy("prod_ai").agg(

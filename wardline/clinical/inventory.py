@@ -26,10 +26,12 @@ ADVICE_SHARE = 0.2
 
 
 def is_refill() -> Column:
+    """Whether a transaction is a refill. Types are compared exactly."""
     return F.col("txn_type") == REFILL
 
 
 def is_withdrawal() -> Column:
+    """Whether a transaction is a withdrawal."""
     return F.col("txn_type") == WITHDRAWAL
 
 

@@ -16,6 +16,10 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it in file listings."""
         return self._system.makeQualified(self._path).toString()

@@ -2,19 +2,17 @@
 
 A k-d tree over a bounded sample cuts the space into cells with similar numbers of points. Queries are first
 shuffled to their own cell, which gives each a radius that holds enough neighbours, and then only to the other
-cells that this radius reaches.
+cells that this radius reaches. Ties go to the first uid, so the result does not depend on how the cells fall.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import flag
 from wardline.models.examples import Examples, as_matrix
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
@@ -28,43 +26,47 @@ MAX_CELLS = 2**16
 POINTS_PER_LEAF = 128
 QUERIES_PER_STEP = 1_024
 
+_NEIGHBOR = "struct<distance double, uid string, label int>"
+_SEARCHED = f"cell int, x array<double>, position string, radius double, found array<{_NEIGHBOR}>"
 # A leaf's number, or (axis, threshold, tree below the threshold, tree from it on).
 _Tree = int | tuple[int, float, "_Tree", "_Tree"]
 
 
 def vote(examples: Examples, label: str, count: int = 5) -> DataFrame:
     """All examples; each test row with the uids of its nearest training ``neighbors`` and their mean label."""
-    found = nearest_neighbors(examples.test, examples.train.withColumnRenamed(label, "label"), count)
-    votes = F.aggregate("found.label", F.lit(0), lambda total, one: total + one)
-    verdicts = found.select(
-        "x",
-        F.array_join("found.uid", ",").alias("neighbors"),
-        F.try_divide(votes, F.size("found")).alias("probability"),
-    )
-    decided = verdicts.dropna(subset="probability").withColumn("predicted", flag(F.col("probability") > 0.5))
-    return lookup(examples.test, decided, ["x"]).unionByName(examples.train, allowMissingColumns=True)
-
-
-def nearest_neighbors(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """Each distinct query ``x`` with ``found``, the ``(distance, uid, label)`` of its nearest points in order."""
+    tested = with_neighbors(examples.test, examples.train.withColumnRenamed(label, "label"), count)
+    voters = F.nullifzero(F.size("found"))
+    probability = F.aggregate("found.label", F.lit(0), lambda votes, vote: votes + vote) / voters
+    verdict = {
+        "neighbors": F.when(voters > 0, F.array_join("found.uid", ",")),
+        "probability": probability,
+        "predicted": (probability > 0.5).cast("int"),
+    }
+    return tested.withColumns(verdict).drop("found").unionByName(examples.train, allowMissingColumns=True)
+
+
+def with_neighbors(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """Add ``found`` to each query: the ``(distance, uid, label)`` of the points nearest to its ``x``, in order."""
+    # The coordinates as text are just as exact a key as the array, and far cheaper to sort.
+    position = F.col("x").cast("string").alias("position")
     # No query can use more than ``count`` copies of a point, and no cell could be cut between them.
-    points = materialize(top_rows(points.select("uid", "label", "x"), ["x"], ["uid"], count).drop("rank_no"))
+    usable = top_rows(points.select("uid", "label", "x", position), ["position"], ["uid"], count)
+    points = materialize(usable.select("uid", "label", "x"))
     cells_within = _cell_finder(points, count)
     own_cell = cells_within(F.col("x"), F.lit(0.0))[0]
     points_by_cell = points.withColumn("cell", own_cell).groupBy("cell")
 
     def search(placed_queries: DataFrame) -> DataFrame:
-        schema = "cell int, x array<double>, radius double, found array<struct<distance double, uid string, label int>>"
-        return placed_queries.groupBy("cell").cogroup(points_by_cell).applyInArrow(
-            lambda in_cell, candidates: _search_cell(in_cell, candidates, count), schema
-        )
+        cells = placed_queries.groupBy("cell").cogroup(points_by_cell)
+        return cells.applyInArrow(lambda visitors, residents: _search_cell(visitors, residents, count), _SEARCHED)
 
-    placed = queries.select("x").distinct().withColumns({"cell": own_cell, "radius": F.lit(math.inf)})
-    at_home = materialize(search(placed))
+    distinct = queries.select("x", position).dropDuplicates(["position"])
+    at_home = materialize(search(distinct.withColumns({"cell": own_cell, "radius": F.lit(math.inf)})))
     other_cells = F.array_remove(cells_within(F.col("x"), F.col("radius")), F.col("cell"))
-    nearby = search(at_home.select("x", "radius", F.explode(other_cells).alias("cell")))
-    candidates = F.flatten(F.collect_list("found"))
-    return at_home.unionByName(nearby).groupBy("x").agg(F.slice(F.sort_array(candidates), 1, count).alias("found"))
+    nearby = search(at_home.select("x", "position", "radius", F.explode(other_cells).alias("cell")))
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count).alias("found")
+    found = at_home.unionByName(nearby).groupBy("position").agg(nearest)
+    return lookup(queries.select("*", position), found, ["position"]).drop("position")
 
 
 def _cell_finder(points: DataFrame, count: int) -> Callable[[Column, Column], Column]:
@@ -97,8 +99,9 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
             gaps = positions[step, None, :] - coordinates[members]
             pooled = np.hstack([np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps)), distances[step]])
             pooled_points = np.hstack([np.tile(members, (len(step), 1)), nearest[step]])
-            keep = partial(np.take_along_axis, indices=np.argpartition(pooled, count - 1)[:, :count], axis=1)
-            distances[step], nearest[step] = keep(pooled), keep(pooled_points)
+            best = np.lexsort((pooled_points, pooled))[:, :count]
+            distances[step] = np.take_along_axis(pooled, best, axis=1)
+            nearest[step] = np.take_along_axis(pooled_points, best, axis=1)
 
     if len(queries) and len(points):
         leaves, own_leaf = [], np.empty(len(queries), int)
@@ -112,14 +115,8 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     filled = nearest >= 0
     found = points.select(["uid", "label"]).take(nearest[filled]).add_column(0, "distance", pa.array(distances[filled]))
     entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-    return pa.table(
-        {
-            "cell": queries["cell"],
-            "x": queries["x"],
-            "radius": distances.max(1),
-            "found": _lists(filled.sum(1), entries),
-        }
-    )
+    searched = {name: queries[name] for name in ("cell", "x", "position")}
+    return pa.table(searched | {"radius": distances.max(1), "found": _lists(filled.sum(1), entries)})
 
 
 def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int, least: int, leaves: list[np.ndarray]) -> _Tree:

@@ -1,8 +1,7 @@
 """The linear support vector machine: summed hinge loss plus half the squared weights, on standardized predictors.
 
-Spark ML's ``LinearSVC`` stalls at the hinge's kink when many rows are alike. With a third of the rows equal it
-took five hundred passes and stopped 1.5% above the optimum. Here the kink is rounded off, less and less, and
-Newton steps reach the optimum in about ten passes.
+When many rows are alike, Spark ML's ``LinearSVC`` stalls at the hinge's kink and stops short of the optimum after
+hundreds of passes. Here the kink is smoothed, less and less, and Newton steps get there in about ten.
 """
 
 from collections.abc import Callable

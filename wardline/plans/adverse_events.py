@@ -16,9 +16,9 @@ from wardline.clinical.adverse_events import (
     matching_products,
     merge_quarters,
     newest_versions,
+    report_periods,
     reported_names,
 )
-from wardline.operators.frames import distinct_values
 from wardline.operators.reconcile import check_value_sets
 from wardline.operators.sketches import frequent_values
 from wardline.operators.spelling import spelling_groups
@@ -30,9 +30,6 @@ from wardline.sources.store import Store
 from wardline.sources.tables import read_delivery, read_table
 from wardline.sources.upserts import UpsertTable
 
-# Four quarters in each four-digit year.
-_POSSIBLE_PERIODS = 40_000
-
 
 def adverse_event_extract(
     spark: SparkSession,
@@ -76,7 +73,7 @@ def drug_report_version_upsert(spark: SparkSession, data_dir: str, *, output: st
     Quarters are applied in order, one commit each, and those that an earlier run applied are skipped.
     """
     lines, cases = _lines(spark, data_dir), current_cases(Store(spark, output))
-    for period in distinct_values(lines, ["report_period"], _POSSIBLE_PERIODS)["report_period"]:
+    for period in report_periods(lines):
         if not cases.store.labelled(f"quarter-{period}"):
             cases.upsert(f"quarter-{period}", lines.where(F.col("report_period") == period))
     cases.compact()

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,7 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def concurrently[Item, Result](

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardline.clinical.adverse_events import INGREDIENT
+from wardline.clinical.adverse_events import INGREDIENT, report_periods
 from wardline.plans.archives import extract_from_archives
 from wardline.scratch import discarding_intermediates, scratch_folder
 from wardline.sources.archives import ARCHIVES
@@ -36,7 +36,7 @@ def stream_adverse_event_watch(
         archives = read_folder(spark, folder, pattern, archives_per_batch)
     else:
         archives = stream_table(spark, data_dir, "inbox_files", output, batches).where(path_matches(pattern))
-    run_available(watch_writer(archives, output, ingredient))
+    run_available(spark, watch_writer(archives, output, ingredient))
     return watch_store(spark, output).latest("counts", _COUNTS)
 
 
@@ -54,12 +54,12 @@ def watch_writer(archives: DataFrame, output: str, ingredient: str = INGREDIENT)
         if store.labelled(f"batch-{batch_id}"):
             return
         arrived, blocks = extract_from_archives(batch, ingredient)
-        touched = arrived.select("report_period").distinct()
-        earlier = store.history("extract", TABLES["drug_reports"]).join(touched, "report_period", "left_semi")
+        touched = F.col("report_period").isin(report_periods(arrived))
+        earlier = store.history("extract", TABLES["drug_reports"]).where(touched)
         recounted = earlier.unionByName(arrived).groupBy("report_period", F.lower("prod_ai").alias("ingredient")).agg(
             F.count("*").alias("drug_lines"), F.count_distinct("caseid").alias("cases")
         )
-        untouched = store.latest("counts", _COUNTS).join(touched, "report_period", "left_anti")
+        untouched = store.latest("counts", _COUNTS).where(~touched)
         with store.commit(f"batch-{batch_id}") as commit:
             commit.write_all(extract=arrived, problems=file_problems(blocks), counts=untouched.unionByName(recounted))
 

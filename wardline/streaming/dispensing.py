@@ -21,7 +21,7 @@ def stream_daily_stockouts(
 ) -> DataFrame:
     """Keep each machine's daily withdrawal and stock-out counts current as transactions stream in."""
     output = output or scratch_folder(spark)
-    run_available(daily_counts_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
+    run_available(spark, daily_counts_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
     return daily_counts(spark, output).read()
 
 
@@ -30,7 +30,7 @@ def stream_current_stock(
 ) -> DataFrame:
     """Keep a live table of what each machine holds of each medication."""
     output = output or scratch_folder(spark)
-    run_available(stock_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
+    run_available(spark, stock_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
     slots = stock(spark, output).read().withColumn("is_empty", F.col("amt_remaining") <= 0)
     return slots.select(*SLOT, "transaction_id", "txn_day", "amt_remaining", "is_empty", "last_refill_day")
 

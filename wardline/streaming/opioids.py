@@ -43,7 +43,7 @@ def stream_patient_opioid_load(
     """
     output = output or scratch_folder(spark)
     feeds = _stream_feeds(spark, data_dir, output, batches)
-    run_available(patient_loads_writer(*feeds, output, threshold), quarantine_writer(*feeds, output))
+    run_available(spark, patient_loads_writer(*feeds, output, threshold), quarantine_writer(*feeds, output))
     return patient_loads(spark, output).read()
 
 
@@ -57,7 +57,7 @@ def stream_dual_opioid_alerts(
 ) -> DataFrame:
     """Raise an alert when both health systems prescribe a patient an opioid within a few weeks of each other."""
     output = output or scratch_folder(spark)
-    run_available(alerts_writer(*_stream_feeds(spark, data_dir, output, batches), output, window_days))
+    run_available(spark, alerts_writer(*_stream_feeds(spark, data_dir, output, batches), output, window_days))
     return spark.read.schema(ddl(_ALERTS)).parquet(f"{output}/alerts")
 
 

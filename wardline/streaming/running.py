@@ -1,12 +1,15 @@
 """Reading stored tables as streams, and writing a stream's updates to a stored table."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.filesystem import Location
+from wardline.session import SHUFFLE_PARTITIONS_SETTING, is_local, shuffle_partitions
 from wardline.sources.schemas import TABLES, Schema, ddl
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table, table_path
@@ -34,11 +37,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, bat
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def run_available(*writers: DataStreamWriter) -> None:
+def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Start the streams, and wait until they have processed all that has arrived. If one fails, all stop."""
     queries = []
     try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        with _state_sized_for_the_machine(spark):
+            queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()
     finally:
@@ -66,3 +70,20 @@ class AggregateTable:
     def read(self) -> DataFrame:
         """The current totals."""
         return self._table.read().drop("batch_id")
+
+
+@contextmanager
+def _state_sized_for_the_machine(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start on a single machine no more state stores than it has cores.
+
+    Unlike a batch job's small partitions, Spark never merges them, and each writes files in every batch.
+    """
+    configured, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or configured <= cores:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
