@@ -58,3 +58,12 @@ def test_questionnaire_needs_no_shuffle(spark, sample_data):
 def test_feeds_are_linked_without_a_join(spark, sample_data):
     plan = physical_plan(opioids.high_dose_patients(spark, sample_data))
     assert "Join" not in plan and shuffles(plan) == 3
+
+
+def test_opioid_rates_read_only_ids_and_drug_names(spark, sample_data):
+    plan = physical_plan(opioids.dual_enrollment_opioid_rates(spark, sample_data))
+    assert shuffles(plan) == 2 and "visit_date" not in plan and "dose" not in plan
+
+
+def test_snapshots_are_shuffled_once_each(spark, sample_data):
+    assert shuffles(physical_plan(bmi.snapshot_reconcile_by_key(spark, sample_data))) == 2

@@ -55,12 +55,18 @@ def unidentified_rows(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def clean_prescriptions(first: DataFrame, second: DataFrame, rules: DrugRules = STANDARD_RULES) -> DataFrame:
-    """One row per distinct raw row with a valid id: main drug name, milligrams, days, opioid flag and MME.
+    """``standardize``, with identical raw rows counted once."""
+    return standardize(first.distinct(), second.distinct(), rules)
+
+
+def standardize(first: DataFrame, second: DataFrame, rules: DrugRules = STANDARD_RULES) -> DataFrame:
+    """One row per raw row with a valid id: main drug name, milligrams, days, opioid flag and MME.
 
     ``mme`` is 0 for other drugs and null for an opioid of unknown dose. It is left unrounded for adding up.
+    Repeated rows stay, which saves a shuffle for questions whose answer they cannot change.
     """
     standard = (
-        stack_feeds(first.distinct(), second.distinct())
+        stack_feeds(first, second)
         .where(F.col("patient_id").isNotNull())
         .select(
             "feed",

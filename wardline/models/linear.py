@@ -67,7 +67,9 @@ def fit_logistic(rows: DataFrame, design: Design, label: str, row_count: int, we
     """
     if not row_count:
         return LinearModel.blank(design)
-    estimator = LogisticRegression(labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-7, maxIter=500)
+    estimator = LogisticRegression(
+        labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-10, maxIter=500
+    )
     fitted = (estimator.setWeightCol(weight) if weight else estimator).fit(with_features(rows))
     return _centre_indicators(LinearModel.of(fitted, design), design)
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions.names import named
 from wardline.functions.numbers import uniform_hash
+from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
+from wardline.scratch import materialize
 
 DEFAULT_SEED = 5393
 TEST_SHARE = 0.2
+SAMPLE_LOTS = 1_024
 
 
 def train_test_split(key: Column, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
@@ -28,20 +31,36 @@ def fold_number(key: Column, folds: int, seed: int = DEFAULT_SEED) -> Column:
 def sample_rows(df: DataFrame, size: int, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows of each group, or all if it has fewer, drawn without replacement.
 
+    Rows fall into lots by a hash of their values. A first draw, which needs only the lots' sizes, decides how many
+    rows each lot gives. Only the few lots that give any are then shuffled for the second draw.
+    """
+    if size < 1:
+        raise ValueError(f"size must be positive, not {size}")
+    in_lots, lot = df.withColumn("_lot", F.floor(uniform_hash(seed, _identity(df)) * SAMPLE_LOTS)), [*by, "_lot"]
+    quotas = _draw(in_lots.select(*lot), size, by, seed).groupBy(*lot).agg(F.count("*").alias("_quota"))
+    drawn = _draw(lookup(in_lots, materialize(quotas), lot, "inner"), size, lot, seed)
+    return drawn.where(F.col("_draw_no") <= F.col("_quota")).select(*map(named, df.columns))
+
+
+def _draw(df: DataFrame, size: int, by: Sequence[str], seed: int) -> DataFrame:
+    """The first rows of each group in a random order, numbered by ``_draw_no``.
+
     Every row waits an exponentially distributed time and the earliest are drawn. Copies of a row cannot be told
     apart by a hash, yet each needs its own chance. So they are counted, and the first few waiting times among
     that many copies are generated directly: with n copies still waiting, the next comes n times as fast.
     """
-    if size < 1:
-        raise ValueError(f"size must be positive, not {size}")
     columns = [named(name) for name in df.columns]
-    # A hash skips nulls, so where they stand is hashed as well.
-    identity = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_identity", identity)
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_identity", _identity(df))
     earliest = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
 
     def wait_for_next(waited: Column, copy: Column) -> Column:
         return waited - F.log(uniform_hash(seed, F.col("_identity"), copy)) / (F.col("_copies") - copy + 1)
 
     timed = earliest.withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), wait_for_next))
-    return top_rows(timed, by, ["_time", *columns], size, rank="_rank").select(*columns)
+    return top_rows(timed, by, ["_time", *columns], size, rank="_draw_no")
+
+
+def _identity(df: DataFrame) -> Column:
+    """A hash of the whole row. A hash skips nulls, so where they stand is hashed as well."""
+    columns = [named(name) for name in df.columns]
+    return F.xxhash64(*columns, *(column.isNull() for column in columns))

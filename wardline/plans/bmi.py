@@ -153,15 +153,20 @@ def bmi_sorted_register(spark: SparkSession, data_dir: str, *, snapshot: int = 2
 
 def highest_bmi_patients(spark: SparkSession, data_dir: str, *, snapshot: int = 2, count: int = 100) -> DataFrame:
     """List the patients with the highest BMI, for first contact or to spot entry errors."""
-    patients = _measured(spark, data_dir, snapshot).where(F.col("bmi").isNotNull()).distinct()
-    highest = top_rows(patients, [], [F.desc("bmi"), "patient_id"], count)
+    measured = _measured(spark, data_dir, snapshot)
+    # BMI has few distinct values, and only rows with one of the highest need to be shuffled to drop their copies.
+    cutoff = measured.select("bmi").distinct().orderBy(F.desc("bmi")).limit(count).agg(F.min("bmi"))
+    contenders = measured.where(F.col("bmi") >= cutoff.scalar()).distinct()
+    highest = top_rows(contenders, [], [F.desc("bmi"), "patient_id"], count)
     return highest.select("patient_id", "rank_no", "bmi", "age", "height_cm", "weight_kg")
 
 
 def snapshot_reconcile_by_key(spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2) -> DataFrame:
     """Compare two deliveries of the measurement sheet cell by cell and list what changed for whom."""
-    sheet = without_nans(read_table(spark, data_dir, "height_weight"))
-    return changes_by_key(snapshot_of(sheet, old).distinct(), snapshot_of(sheet, new).distinct(), ["patient_id"])
+    sheet, key = without_nans(read_table(spark, data_dir, "height_weight")), ["patient_id"]
+    # A patient's rows in one delivery are copies. Dropping them by key lets the join reuse that shuffle.
+    before, after = (snapshot_of(sheet, number).dropDuplicates(key) for number in (old, new))
+    return changes_by_key(before, after, key)
 
 
 def contact_snapshots_equal(spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2) -> DataFrame:

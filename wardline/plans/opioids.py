@@ -17,7 +17,7 @@ from wardline.clinical.enrollment import (
     opioid_rates,
 )
 from wardline.clinical.exposure import dose_episodes, overlap_days, review_list, shared_opioids
-from wardline.clinical.prescriptions import clean_prescriptions, is_opioid, unidentified_rows
+from wardline.clinical.prescriptions import clean_prescriptions, is_opioid, standardize, unidentified_rows
 from wardline.functions.drugs import HIGH_DOSE_MME, MME_FACTORS, DrugRules
 from wardline.functions.numbers import percent
 from wardline.models.examples import predictors
@@ -53,13 +53,14 @@ def dual_enrollment_link(
 
 def dual_enrollment_opioid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many patients use one or both health systems, and what share were prescribed an opioid."""
-    return opioid_rates(_patients(spark, data_dir))
+    return opioid_rates(link_patients(_with_repeats(spark, data_dir)))
 
 
 def opioid_share_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each enrollment group's share of patients with and without any opioid, with chart labels."""
-    patients = _patients(spark, data_dir).withColumn("any_opioid", F.greatest("opioid_first", "opioid_second"))
-    return shares(patients, ["enrollment"], "any_opioid", count="patients")
+    patients = link_patients(_with_repeats(spark, data_dir))
+    flagged = patients.withColumn("any_opioid", F.greatest("opioid_first", "opioid_second"))
+    return shares(flagged, ["enrollment"], "any_opioid", count="patients")
 
 
 def opioid_frequency_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def same_opioid_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def opioid_overlap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days on which a patient held opioids from both health systems, and flag thirty or more."""
     days = F.col("day_count")
-    return overlap_days(_prescriptions(spark, data_dir)).select(
+    return overlap_days(_with_repeats(spark, data_dir)).select(
         "patient_id", days.alias("overlap_days"), "first_day", "last_day", (days >= 30).alias("at_least_30")
     )
 
@@ -151,5 +152,9 @@ def _prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prescriptions(*read_feeds(spark, data_dir))
 
 
+def _with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardize(*read_feeds(spark, data_dir))
+
+
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_patients(_prescriptions(spark, data_dir))

@@ -60,12 +60,13 @@ def ptsd_outcome_models(
     with Store(spark, output).commit() as commit:
         predictions = commit.write("predictions", scored.select(*columns))
         tested = predictions.where(F.col("split") == "test").withColumnRenamed("phat1", "score")
-        commit.write_all(
-            coefficients=_rankings(spark, models).coalesce(1),
-            metrics=accuracy_and_auc(tested, "observed", ["outcome"]),
-            roc=roc_curve(tested, "observed", ["outcome"]),
-            density=density_curves(tested.withColumnRenamed("score", "value"), ["outcome", "observed"]).drop("curve"),
-        )
+        reports = {
+            "coefficients": lambda: _rankings(spark, models).coalesce(1),
+            "metrics": lambda: accuracy_and_auc(tested, "observed", ["outcome"]),
+            "roc": lambda: roc_curve(tested, "observed", ["outcome"]),
+            "density": lambda: density_curves(tested.withColumnRenamed("score", "value"), ["outcome", "observed"]),
+        }
+        concurrently(spark, lambda name: commit.write(name, reports[name]()), reports)
     return predictions
 
 

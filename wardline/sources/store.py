@@ -48,7 +48,7 @@ class Commit:
         return df.sparkSession.read.schema(df.schema).parquet(self.path(name)).select(*map(named, df.columns))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """``write`` several independent tables side by side."""
+        """``write`` several independent tables side by side, and return them by name."""
         spark = next(iter(tables.values())).sparkSession
         return dict(concurrently(spark, lambda name: (name, self.write(name, tables[name])), tables))
 
