@@ -172,7 +172,7 @@ def test_load_takes_each_archive_once_across_runs_and_stops(spark, tmp_path, sto
 
 
 def test_archives_too_large_to_hold_are_still_all_or_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "BLOCK_LINES", 3)
+    monkeypatch.setattr(archives, "BLOCK_RECORDS", 3)
     monkeypatch.setattr(inbox, "BLOCKS_IN_MEMORY", 3)
     table = f"{HEADER}\r\n" + "".join(f"{number}${number}$1$C$é$X$$\r\n" for number in range(2_000))
     files = {

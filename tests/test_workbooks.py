@@ -66,7 +66,7 @@ PROBLEMS = [
 
 
 def test_sheet_is_found_and_typed_by_its_headings(spark, clinics, files, tmp_path, monkeypatch):
-    monkeypatch.setattr(workbooks, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(workbooks, "BLOCK_RECORDS", 25)
     expected = [
         (path, number, *numbers_only(row))
         for path, (measurements, _) in clinics.items()

@@ -14,6 +14,8 @@ DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
+_PLAIN_WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """Digits with an optional sign, within the range of the type."""
@@ -27,10 +29,9 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:
     """An integer, also where a spreadsheet wrote it as ``25.0`` or ``2.5E1``."""
-    number = parse_decimal(text)
-    return F.when(text.rlike(INTEGER), text.try_cast(data_type)).when(
-        number == F.rint(number), number.try_cast(data_type)
-    )
+    digits, number = F.substring_index(text, ".", 1), parse_decimal(text)
+    plain = F.when(text.rlike(_PLAIN_WHOLE_NUMBER), digits.try_cast(data_type))
+    return plain.when(number == F.rint(number), number.try_cast(data_type))
 
 
 def parse_date(text: Column) -> Column:

@@ -15,7 +15,7 @@ from wardline.sources.archives import (
     report_period,
 )
 from wardline.sources.csv_tables import write_csv
-from wardline.sources.inbox import FILE_LIST, file_problems, read_inbox, unseen_files
+from wardline.sources.inbox import FILE_LIST, file_problems, portion, read_inbox, unseen_files
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
 
@@ -119,9 +119,9 @@ def _sorted_out(archives: DataFrame) -> DataFrame:
         .when(F.col("opens_table"), F.array_append("lines", no_line))
         .otherwise(F.col("lines"))
     )
-    # A large archive's blocks go to many tasks, while small archives of a quarter join up into files of good size.
-    blocks = drug_table_blocks(archives).hint("rebalance", "report_period", "block_no")
-    lines = drug_lines(blocks.withColumn("lines", with_note))
+    # A large archive's portions go to many tasks, while small archives of a quarter join up into files of good size.
+    blocks = drug_table_blocks(archives).withColumn("portion", portion())
+    lines = drug_lines(blocks.hint("rebalance", "report_period", "portion").withColumn("lines", with_note))
     outcome = F.when(F.col("line").isNull(), "noted").when(F.col("accepted"), "loaded").otherwise("rejected")
     stored = {
         "outcome": outcome,

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
 from wardline.operators.frames import computed_once
-from wardline.sources.inbox import cell, decode_files, header_positions
+from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions
 from wardline.sources.schemas import Schema
 
 WORKBOOKS = "workbooks/*.xlsx"
-BLOCK_ROWS = 5_000
 
 _ROW = "struct<sheet_row int, texts array<string>, numeric array<boolean>>"
 _BLOCK = f"sheet string, header array<string>, rows array<{_ROW}>"
@@ -74,7 +73,7 @@ def _decode(wanted: list[str], content: bytes) -> Iterator[dict]:
         for name in wanted or list(parts)[:1]:
             rows = _rows(package, parts[name], strings)
             _, heading = next(rows, (0, {}))
-            for block in batched((row for row in rows if row[1]), BLOCK_ROWS):
+            for block in batched((row for row in rows if row[1]), BLOCK_RECORDS):
                 yield {
                     "sheet": name,
                     "header": [text for text, _ in heading.values()],
