@@ -60,10 +60,10 @@ def _merge_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         by_priority = np.argsort(priority)
         sources, targets = np.split(np.argsort(by_priority)[codes], 2)
         nodes = nodes.take(by_priority)
-        yield pa.record_batch({"node": nodes, "piece": nodes.take(_least_reachable(len(nodes), sources, targets))})
+        yield pa.record_batch({"node": nodes, "piece": nodes.take(least_reachable(len(nodes), sources, targets))})
 
 
-def _least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``size - 1``, the least node that the edges connect it to."""
     root = np.arange(size)
     while (root[sources] != root[targets]).any():
