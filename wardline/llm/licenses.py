@@ -35,7 +35,7 @@ DECISIVE_WORDS = NEGATIONS | frozenset("non lesser affero nc nd sa noncommercial
 NEGATION_REACH = 3
 MAX_DIFFERING_SHARE = 0.1
 # A winner saves at least this share of what it would save on its own text. A near miss has this share of its words.
-MIN_SAVING_SHARE = 0.35
+MIN_SAVING_SHARE = 0.3
 MIN_MATCHING_SHARE = 0.7
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:'t)?")
@@ -77,7 +77,10 @@ def license_notices(text: Column, templates: Sequence[Template] | None = None, c
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None) -> DataFrame:
-    """Per row of ``docs``, repeated or without an id too: ``doc_id``, its confirmed ``licenses`` and all ``notices``."""
+    """Per row of ``docs``: ``doc_id``, its confirmed ``licenses`` and all of its ``notices``.
+
+    Repeated rows and rows without an id get their row too, and other columns are ignored.
+    """
     scanned = docs.select("doc_id", license_notices(F.col("text"), templates).alias("notices"))
     confirmed = F.filter("notices", lambda notice: notice.is_confirmed)
     return scanned.select("doc_id", F.sort_array(F.array_distinct(confirmed["license"])).alias("licenses"), "notices")
@@ -202,4 +205,8 @@ def _as_bytes(words: list[str]) -> bytes:
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None = None) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=9, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+    """These settings store unmatched bytes as they are. Entropy coding would blur the saving of a short template."""
+    matches_only = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=14, window_log=17
+    )
+    return zstandard.ZstdCompressor(compression_params=matches_only, dict_data=dictionary)
