@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import any_of
 from wardline.llm.arrays import (
     columns,
     enumerated,
@@ -31,6 +32,7 @@ from wardline.llm.arrays import (
 from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
 from wardline.llm.spans import spans_by_document
 from wardline.llm.words import Words, run_hashes, word_codes
+from wardline.operators.frames import stack
 from wardline.operators.joins import lookup
 
 PLACE = (*KEY, "start", "end")
@@ -73,6 +75,11 @@ class PassageSearch:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared_share(self) -> float:
+        """The share of their tokens that two equally long passages need in common."""
+        return 2 * self.similarity / (1 + self.similarity)
+
 
 def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Pair passages (``PLACE``) with similar ones in earlier documents (``SOURCE_PLACE``), with their ``similarity``.
@@ -89,7 +96,8 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     by_pair = links.repartition(*DOCUMENT_PAIR).distinct().sortWithinPartitions(*DOCUMENT_PAIR)
     candidates = stored(by_pair.mapInArrow(lambda batches: _interval_join(batches, search), CANDIDATE_SCHEMA))
     with_words = _with_word_codes(candidates, texts)
-    return stored(with_words.mapInArrow(lambda rows: _verify(rows, search), f"{CANDIDATE_SCHEMA}, similarity double"))
+    verified = with_words.mapInArrow(lambda batches: _verify(batches, search), f"{CANDIDATE_SCHEMA}, similarity double")
+    return stored(verified.distinct())
 
 
 def near_repeated_spans(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -105,7 +113,7 @@ def cartesian_nodes(
     """Build the Cartesian trees of the sequences ``hashes[start:end]`` from their roots down, level by level.
 
     Returns the sequence, position, subtree start and subtree end of each node whose subtree has ``min_width``
-    values or more. Values are compared by their upper 32 bits. The first sequence must start at 0.
+    values or more, in order. Values are compared by their upper 32 bits. The first sequence must start at 0.
     """
     _, position = enumerated(np.diff(starts, append=len(hashes)))
     ranks = np.append(hashes >> 32 << 32 | position.view(np.uint64) * TIE_BREAKER & LOWER_HALF, np.uint64(0))
@@ -117,11 +125,15 @@ def cartesian_nodes(
         root = starts[sequence] + (least * pow(TIE_BREAKER, -1, 2**32) & LOWER_HALF).view(np.int64)
         levels.append(np.stack([sequence, root, start, end]))
         subtrees = np.column_stack([sequence, start, root, sequence, root + 1, end]).reshape(-1, 3)
-    return tuple(np.concatenate(levels, axis=1))
+    nodes = np.concatenate(levels, axis=1)
+    return tuple(nodes[:, np.argsort(nodes[1])])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The compact windows of the texts as spans of words. Flanks tell the tokens half a passage from the node."""
+    """The compact windows of the texts as spans of words. Flanks tell the tokens half a passage from the node.
+
+    Successive nodes with the same token make one window, so a text that repeats itself has few.
+    """
     half = (search.min_tokens - 1) // 2
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
@@ -131,6 +143,8 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         for salt in salts(search.hashes):
             hashes = scrambled(tokens + salt)
             text, node, start, end = cartesian_nodes(hashes, starts, ends, search.min_tokens)
+            opens = opens_run(text, hashes[node])
+            text, node, start, end = text[opens], node[opens], start[opens], end[np.roll(opens, -1)]
             trees.append(np.stack([text, node, start, end, hashes[node].view(np.int64)]))
         nodes = np.concatenate(trees, axis=1)
         text, node, start, end, signature = nodes[:, np.argsort(nodes[1])]
@@ -153,20 +167,18 @@ def _links(windows: DataFrame) -> DataFrame:
     so those links find its source, and a group of any size gives at most three links per window.
     """
 
-    def with_first_of_group(rows: DataFrame) -> DataFrame:
-        member = F.struct(*(name for name in (*PLACE, *FLANKS) if name in rows.columns))
-        firsts = rows.groupBy("signature").agg(F.min(member).alias("first"))
-        return lookup(rows, firsts, ["signature"], "inner")
+    def with_first_of_group(rows: DataFrame, by: list[str]) -> DataFrame:
+        member = F.struct(*(name for name in rows.columns if name not in by))
+        return lookup(rows, rows.groupBy(*by).agg(F.min(member).alias("first")), by, "inner")
 
     def with_other_flank(side: str) -> DataFrame:
-        narrower = F.xxhash64("signature", F.lit(side), side).alias("signature")
-        return grouped.where(differs[side]).select(*PLACE, narrower)
+        return grouped.where(differs[side]).select(*PLACE, "signature", F.hash(F.lit(side), side).alias("flank"))
 
     differs = {name: F.col(name) != F.col(f"first.{name}") for name in ("doc_digest", *FLANKS)}
-    grouped = stored(with_first_of_group(windows).where(F.greatest(*differs.values())))
-    regrouped = with_first_of_group(DataFrame.unionByName(*map(with_other_flank, FLANKS)))
-    link = [*PLACE, *(F.col(f"first.{name}").alias(f"source_{name}") for name in PLACE)]
-    return DataFrame.unionByName(*(rows.where(differs["doc_digest"]).select(*link) for rows in (grouped, regrouped)))
+    grouped = stored(with_first_of_group(windows, ["signature"]).where(any_of(differs.values())))
+    regrouped = with_first_of_group(stack(map(with_other_flank, FLANKS)), ["signature", "flank"])
+    link = ["signature", *PLACE, *(F.col(f"first.{name}").alias(f"source_{name}") for name in PLACE)]
+    return stack(rows.where(differs["doc_digest"]).select(*link) for rows in (grouped, regrouped))
 
 
 def _interval_join(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -239,8 +251,8 @@ def _similar_parts(
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """The parts of a candidate that match, as a range of tokens on either side and their exact similarity.
 
-    Both sides are trimmed to the tokens that they share. If they then fall short, or one has half a passage of its
-    own in the middle, it is split at its widest gap and the halves are tried again.
+    Both sides are trimmed to the tokens that they share. If they then fall short, the denser stretches of the later
+    one are tried, or else the halves of the side with the widest gap. A gap of half a passage is never bridged.
     """
     pending = [(np.arange(len(tokens)), np.arange(len(source_tokens)))]
     while pending:
@@ -255,14 +267,33 @@ def _similar_parts(
         union = _distinct_count(np.concatenate([passage, source_passage]))
         similarity = (_distinct_count(passage) + _distinct_count(source_passage) - union) / union
         gaps, source_gaps = (np.diff(side, prepend=side[0] - 1) - 1 for side in (own, source))
-        if similarity >= search.similarity and 2 * gaps.max() < search.min_tokens:
+        if len(wide_gaps := np.flatnonzero(2 * gaps >= search.min_tokens)):
+            pending += [(part, source) for part in np.split(own, wide_gaps)]
+        elif similarity >= search.similarity:
             yield own[0], own[-1] + 1, source[0], source[-1] + 1, similarity
-        elif similarity >= search.similarity or gaps.max() >= source_gaps.max():
+        elif len(own) < search.min_shared_share * len(passage):
+            pending += [(part, source) for part in _dense_stretches(own, search) if len(part) < len(own)]
+        elif gaps.max() >= source_gaps.max():
             pending += [(half, source) for half in np.split(own, [gaps.argmax()])]
         else:
             pending += [(own, half) for half in np.split(source, [source_gaps.argmax()])]
 
 
+def _dense_stretches(shared: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
+    """Few stretches of the shared positions that cover all those which are long and dense enough to match."""
+    density = search.min_shared_share
+    surplus = np.arange(len(shared)) - density * shared
+    best_onward = np.maximum.accumulate(surplus[::-1])[::-1]
+    farthest = np.searchsorted(-best_onward, 1 - density - surplus, "right") - 1
+    firsts = np.flatnonzero(shared[farthest] - shared + 1 >= search.min_tokens)
+    firsts = firsts[opens_run(np.maximum.accumulate(farthest[firsts]))]
+    at = 0
+    while at < len(firsts):
+        beyond = farthest[firsts[at]] + 1
+        yield shared[firsts[at] : beyond]
+        at = max(at + 1, firsts.searchsorted(beyond, "right") - 1)
+
+
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
     return others.take(others.searchsorted(values), mode="clip") == values
