@@ -83,13 +83,13 @@ class BlockLabeller:
 
 @discarding_intermediates()
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 2000, blocks_per_page: int = 100, prior_share: float = 0.5
+    pages: DataFrame, sample_pages: int = 2000, blocks_per_page: int = 100, trust: float = 0.5
 ) -> BlockLabeller:
     """Fit the classifier on about ``sample_pages`` distinct pages, with at most ``blocks_per_page`` marked blocks each.
 
-    It is a logistic regression that weighs both classes equally. Its log-odds are averaged with the prior's, which
-    keeps ``prior_share``, so that a corpus with a single layout does not unlearn all others. Pages that mark
-    nothing, or only one kind of block, leave the prior as it is.
+    It is a logistic regression that weighs both classes equally. Its log-odds, times ``trust``, are added to the
+    prior's, so that a corpus with a single layout does not unlearn all others. Pages that mark nothing, or only
+    one kind of block, leave the prior as it is.
     """
 
     def marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,8 @@ def fit_block_labeller(
             if marked := [block for block in page_blocks(page.as_py()) if block.mark]:
                 spread = marked[:: (len(marked) - 1) // blocks_per_page + 1]
                 values = [[float(getattr(block, name)) for name in PRIOR_WEIGHTS] for block in spread]
-                yield pa.record_batch({"label": [float(block.mark > 0) for block in spread], "values": values})
+                labels = [float(block.mark == Mark.CONTENT and not block.is_link_item) for block in spread]
+                yield pa.record_batch({"label": labels, "values": values})
 
     htmls = pages.select(or_empty(F.col("html")).alias("html"))
     sample = htmls.where(uniform_hash(0, F.col("html")) * htmls.count() < sample_pages).distinct()
@@ -116,7 +117,7 @@ def fit_block_labeller(
         raise ArithmeticError(f"the block classifier did not converge in {MAX_ITERATIONS} iterations")
 
     def pooled(prior: float, fitted: float) -> float:
-        return round(prior_share * prior + (1 - prior_share) * float(fitted), 2)
+        return round(prior + trust * float(fitted), 2)
 
     weights = map(pooled, PRIOR_WEIGHTS.values(), model.coefficients)
     return BlockLabeller(pooled(PRIOR_INTERCEPT, model.intercept), dict(zip(PRIOR_WEIGHTS, weights, strict=True)))

@@ -48,6 +48,8 @@ _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[
 _HIDING_ATTRIBUTE = re.compile(
     r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE
 )
+# Python refuses to read a number of thousands of digits. Any of eight is already beyond the last code point.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -91,13 +93,11 @@ class _Element:
     chars: int = 0
     density: float = 0.0
     in_densest_part: bool = False
+    part_of: Self | None = None
 
     def container(self) -> Self:
-        """The element whose content this one is a paragraph, heading or list of."""
-        element = self
-        while element.tag in PART_TAGS:
-            element = element.parent
-        return element
+        """The element whose content this one is a paragraph, heading or list of; otherwise itself."""
+        return self.part_of or self
 
 
 class _Run(NamedTuple):
@@ -142,7 +142,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
     parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "/", "html", ""]
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text and not current.is_unseen:
-            pieces.append(unescape(text))
+            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             linked += in_link * len(pieces[-1].strip())
         if not tag:
             continue
@@ -176,6 +176,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
         if opened:
             opened.parent, opened.depth = current, current.depth + 1
             opened.is_unseen |= current.is_unseen
+            opened.part_of = current.container() if tag in PART_TAGS else None
             open_tags[tag] += 1
             elements.append(current := opened)
     return elements, runs
