@@ -7,7 +7,9 @@ remain under any context limit, without reading a text again.
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +24,10 @@ from wardline.operators.ordering import previous_values, running_totals
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before merging. Rank files do not record it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
+# The pattern overflows on a very long run of white space, unless that ends the text. So a text is cut before the
+# last character of such a run, which is where the pattern would split it.
+_LONG_SPACING = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 
 def token_count(text: Column, vocabulary: str | None = None) -> Column:
@@ -113,7 +118,13 @@ def _rank_counter(content: bytes) -> Callable[[str], int]:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_to_numpy(text, disallowed_special=()))
+
+    def count(text: str) -> int:
+        cuts = [run.end() - 1 for run in _LONG_SPACING.finditer(text) if run.end() < len(text)]
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return sum(len(encoding.encode_to_numpy(part, disallowed_special=())) for part in parts)
+
+    return count
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:
