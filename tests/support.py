@@ -31,6 +31,27 @@ def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
+def prescription(patient, medication, dose, unit="mg", start="2019-01-01", days=10):
+    """A made-up row that fits either feed."""
+    return {
+        "patient_id": patient,
+        "medication": medication,
+        "medication_dose": dose,
+        "medication_dose_unit": unit,
+        "visit_date": day(start),
+        "medication_duration": days,
+        "medication_duration_value": days,
+        "duration_unit": "Day",
+        "medication_duration_unit": "Day",
+    }
+
+
+def transaction(number, kind, left, on="2020-01-01", medication="urgent", machine=1):
+    """A made-up row of the dispensing log."""
+    place = {"transaction_id": f"T{number}", "machine_id": machine, "line_no": number, "txn_day": day(on)}
+    return place | {"medication": medication, "txn_type": kind, "amt_remaining": left}
+
+
 def evaluate(spark: SparkSession, expression: Callable[..., Column], schema: str, rows: Iterable) -> list:
     """The value of an expression on each row. A row of a single column may be given bare."""
     table = inline_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)

@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system that the session can reach."""
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +10,7 @@ class Location:
     """A path on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -20,14 +24,27 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below this folder, without the marker that Spark leaves after writing."""
+        marker = self._jvm.org.apache.hadoop.fs.Path(self._path, "_SUCCESS")
+        return self._system.getContentSummary(self._path).getFileCount() - self._system.exists(marker)
+
+    def version(self) -> str:
+        """A digest that changes with the total size, or with the name, size or modification time of an entry."""
+        entries = sorted(self._joined(self._system.listStatus(self._path), "\n").splitlines())
+        state = [self.size(), *(re.sub(r"access_time=\d+", "", entry) for entry in entries)]
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it in file listings."""
         return self._system.makeQualified(self._path).toString()
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in self._joined(paths, "/\n").split("/\n") if path)
 
     def matches_anything(self) -> bool:
         """Whether this path, read as a glob pattern, finds a file or folder."""
@@ -40,3 +57,7 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Only for scratch tables that the running job wrote itself."""
         self._system.delete(self._path, True)
+
+    def _joined(self, java_array: object, separator: str) -> str:
+        """All entries as one text, which takes one call to the JVM instead of several for each."""
+        return self._jvm.scala.Predef.genericWrapArray(java_array).mkString(separator)

@@ -47,6 +47,11 @@ def row_sum(terms: Iterable[Column], skip_nulls: bool = True) -> Column:
     return reduce(operator.add, (F.coalesce(term, F.lit(0)) if skip_nulls else term for term in terms))
 
 
+def number_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles. It crosses to the JVM as one text, however long it is."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions; true for none."""
     return reduce(operator.and_, conditions, F.lit(True))

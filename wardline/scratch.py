@@ -1,12 +1,15 @@
 """Intermediate tables in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
+import atexit
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.filesystem import Location
 from wardline.session import is_local
@@ -17,29 +20,34 @@ _tables_to_discard: ContextVar[list[Location] | None] = ContextVar("tables_to_di
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path in the shared folder. Only a local session may lack one; it gets a temporary folder."""
+    """A new, unused path in the shared folder. Only a session on one machine may lack such a folder."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="wardline-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/wardline-{uuid.uuid4().hex}"
+    if not shared and not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"{(shared or _private_folder()).rstrip('/')}/wardline-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     The result outlives lost executors, has no lineage, and tells the planner its true size.
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     if (tables := _tables_to_discard.get()) is not None:
         tables.append(Location(spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_counting(df: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, and how many rows meet each condition, counted as they are written."""
+    counts, observation = {f"count_{at}": F.count_if(test) for at, test in enumerate(conditions)}, Observation()
+    table = materialize(df.observe(observation, *(count.alias(name) for name, count in counts.items())))
+    observed = observation.get
+    return table, [observed[name] for name in counts]
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """Remove, at the end of a block or decorated function, the tables that ``materialize`` made in it.
@@ -54,3 +62,11 @@ def discarding_intermediates() -> Iterator[None]:
         _tables_to_discard.reset(outer_scope)
         for table in tables:
             table.remove()
+
+
+@functools.cache
+def _private_folder() -> str:
+    """Stands in for the shared folder. Only its owner can read it, and it is removed when this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="wardline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
