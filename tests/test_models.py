@@ -6,23 +6,29 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql, stored_rows, write_tables
-from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, OUTCOMES
-from wardline.models import elastic_net
+from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, OUTCOMES, with_outcomes
+from wardline.models import elastic_net, neighbors
 from wardline.models.evaluation import accuracy_and_auc, roc_curve
-from wardline.models.examples import with_features
+from wardline.models.examples import Examples, with_features
+from wardline.models.inference import wald_tests
+from wardline.models.linear import NotConvergedError, fit_logistic
 from wardline.models.neighbors import with_neighbors
+from wardline.models.svm import Scaling, fit_svm
+from wardline.operators.encoding import Design
 from wardline.operators.frames import inline_table
 from wardline.operators.sampling import fold_number
 from wardline.plans import prediction
 from wardline.plans.opioids import opioid_mortality_model
 from wardline.plans.opioids_sql import PATIENTS
-from wardline.plans.study import study_train_test_split
+from wardline.plans.study import study_design_matrix, study_train_test_split
 from wardline.plans.study_sql import SCORED
 from wardline.sources.store import Store
+from wardline.sources.tables import read_table
 
 
 def study_matrix(data_dir, numeric=NUMERIC_COVARIATES, categorical=CATEGORICAL_COVARIATES, drop_first=False):
@@ -32,6 +38,13 @@ def study_matrix(data_dir, numeric=NUMERIC_COVARIATES, categorical=CATEGORICAL_C
     return pd.get_dummies(study[columns], prefix_sep="=", drop_first=drop_first).astype(float), study[list(OUTCOMES)]
 
 
+def with_levels(data_dir, folder, levels):
+    """Up to 4,600 complete rows, among which the medication has the given number of made-up values."""
+    complete = set(study_matrix(data_dir)[0].index)
+    rows = [row for row in stored_rows(data_dir, "study_cohort") if row["uid"] in complete][:4_600]
+    return write_tables(folder, study_cohort=[row | {"ptsd_rx": f"drug {at % levels}"} for at, row in enumerate(rows)])
+
+
 def probabilities(x, coefficients):
     return 1 / (1 + np.exp(-x.assign(intercept=1.0) @ coefficients))
 
@@ -182,6 +195,26 @@ def test_svm_weights_have_nearly_the_least_cost(spark, request, data):
         assert cost <= 1.005 * least_hinge_cost(x.to_numpy(), signs)
 
 
+def test_svm_reaches_the_least_cost_where_the_built_in_one_stops_short(spark):
+    rng, names = np.random.default_rng(1), list("abcdefgh")
+    x = rng.integers(3, size=(300, len(names))).astype(float)
+    x[:100] = x[0]
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = (x.sum(axis=1) + rng.normal(size=len(x)) > 1).astype(int)
+    rows = inline_table(spark, zip(x.tolist(), labels.tolist()), "x array<double>, label int").coalesce(1)
+
+    def excess(intercept, weights):
+        cost = np.maximum(0, 1 - (2 * labels - 1) * (x @ weights + intercept)).sum() + weights @ weights / 2
+        return cost / least_hinge_cost(x, 2 * labels - 1) - 1
+
+    estimator = LinearSVC(regParam=1 / len(x), standardization=False, maxIter=10_000, tol=1e-9)
+    built_in = estimator.fit(rows.withColumn("features", array_to_vector("x")))
+    examples = Examples(rows.withColumn("split", F.lit("train")), Design(names, {}), 300, 300, {"label": labels.sum()})
+    own = fit_svm(examples, "label", Scaling.of(examples))
+    assert excess(built_in.intercept, built_in.coefficients.toArray()) > 0.01
+    assert excess(own.intercept, np.array(list(own.coefficients.values()))) < 0.002
+
+
 def test_naive_bayes_gives_the_gaussian_posterior(spark, sample_data, tmp_path):
     x, y = study_matrix(sample_data)
     predictions = prediction.naive_bayes_predictions(spark, sample_data, output=str(tmp_path))
@@ -260,22 +293,107 @@ def test_comparison_names_the_model_with_the_best_auc(spark, large_sample_data,
         assert models[models.is_best].auc.item() == models.auc.max()
 
 
-@pytest.mark.parametrize(("most_terms", "allowed"), [(100, 1e-3), (0, 2e-2)], ids=["together", "one_by_one"])
-def test_grid_agrees_with_a_precise_single_fit(spark, awkward_data, monkeypatch, most_terms, allowed):
-    monkeypatch.setattr(elastic_net, "MAX_TERMS_FITTED_TOGETHER", most_terms)
+@pytest.mark.parametrize("levels", [3, 120])
+def test_elastic_net_meets_the_conditions_for_an_optimum_at_any_size(spark, sample_data, tmp_path, levels):
+    data = with_levels(sample_data, tmp_path, levels)
+    examples, (x, y) = prediction.study_examples(spark, data, test_share=0.0), study_matrix(data)
+    strength, l1_share = penalty = elastic_net.Penalty(0.02, 0.5)
+    model = elastic_net.fit_elastic_net(examples, "srb", penalty)
+
+    weights = pd.Series(model.coefficients | {"intercept": model.intercept})
+    errors, standardized = probabilities(x, weights) - y.srb, weights[x.columns] * x.std()
+    slopes = (x - x.mean()).T @ errors / len(x) / x.std() + strength * (1 - l1_share) * standardized
+    is_used = standardized != 0
+    assert is_used.any() and not is_used.all() and abs(errors.mean()) < 5e-4
+    np.testing.assert_allclose(slopes[is_used], -strength * l1_share * np.sign(standardized[is_used]), atol=5e-4)
+    assert (slopes[~is_used].abs() < strength * l1_share + 5e-4).all()
+
+
+def test_each_model_of_a_grid_holds_out_its_own_fold(spark, awkward_data):
     examples = prediction.study_examples(spark, awkward_data, test_share=0.0)
     rows = examples.rows.withColumn("fold", fold_number(F.col("uid"), 4))
     trials = [(elastic_net.Penalty(5.0, 1.0), 0), (elastic_net.Penalty(0.05, 0.5), 1)]
     crushed, mild = elastic_net.fit_grid(rows, examples.design, "srb", trials)
 
     estimator = LogisticRegression(labelCol="srb", regParam=0.05, elasticNetParam=0.5)
-    expected = estimator.fit(with_features(rows.where(F.col("fold") != 1)))
+    expected = estimator.fit(with_features(rows.where(F.col("fold") != 1), examples.design))
     assert not any(crushed.coefficients.values()) and any(mild.coefficients.values())
     assert [mild.intercept, *mild.coefficients.values()] == pytest.approx(
-        [expected.intercept, *expected.coefficients.toArray()], abs=allowed, rel=0.01
+        [expected.intercept, *expected.coefficients.toArray()], abs=1e-3, rel=0.01
     )
 
 
+def test_a_fit_that_is_stopped_early_says_so(spark, sample_data, caplog):
+    examples = prediction.study_examples(spark, sample_data, test_share=0.0)
+    rows, design = examples.rows.withColumn("fold", F.lit(0)), examples.design
+    fits = [
+        lambda: fit_logistic(rows, design, "ptsd", examples.row_count, max_iterations=2),
+        lambda: elastic_net.fit_grid(rows, design, "ptsd", [(elastic_net.Penalty(0.01, 1), 1)], max_iterations=2),
+        lambda: fit_svm(examples, "ptsd", Scaling.of(examples), max_passes=2),
+    ]
+    for fit in fits:
+        with pytest.raises(NotConvergedError, match="2 passes"):
+            fit()
+
+    study = with_outcomes(read_table(spark, sample_data, "study_cohort"))
+    tested = wald_tests(Examples.prepare(study, ["ptsd"], NUMERIC_COVARIATES, [], 0.0), "ptsd", max_iterations=1)
+    assert {row.estimate for row in tested.collect()} == {None} and "did not converge" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def many_levels_data(tmp_path_factory, large_sample_data):
+    return with_levels(large_sample_data, tmp_path_factory.mktemp("many_levels"), 4_500)
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (prediction.ptsd_outcome_models, {}),
+        (prediction.logistic_inference, {}),
+        (prediction.elastic_net_cross_validation, {"strengths": [0.1], "l1_shares": [1.0], "folds": 2}),
+        (prediction.naive_bayes_predictions, {"test_share": 0.02}),
+        (prediction.nearest_neighbor_predictions, {}),
+        (prediction.model_comparison, {}),
+    ],
+)
+def test_thousands_of_levels_stop_no_model(spark, many_levels_data, job, options):
+    assert job(spark, many_levels_data, **options).count() > 0
+
+
+def test_design_matrix_of_thousands_of_levels(spark, many_levels_data, tmp_path):
+    matrix = study_design_matrix(spark, many_levels_data, categories=["ptsd_rx"], output=str(tmp_path))
+    one = stored_rows(many_levels_data, "study_cohort")[4_321]
+    cells = dict(matrix.where(F.col("uid") == one["uid"]).drop("uid").collect())
+    assert len(cells) == 4_500 and {term for term in cells if cells[term]} == {"intercept", "ptsd_rx=drug 4321"}
+    wide = pd.read_parquet(next(tmp_path.glob("*/wide")), columns=["uid", "ptsd_rx_drug_4321"])
+    assert list(wide.uid[wide.ptsd_rx_drug_4321 == 1]) == [one["uid"]]
+
+
+def test_forest_does_not_depend_on_row_order(spark, sample_data, tmp_path):
+    backwards = write_tables(tmp_path, study_cohort=stored_rows(sample_data, "study_cohort")[::-1])
+    assert_same_rows(*(prediction.random_forest_importance(spark, data, trees=8) for data in (sample_data, backwards)))
+
+
+def test_no_task_holds_all_queries_of_a_crowded_cell(spark, monkeypatch):
+    search = neighbors._search_cell
+
+    def bounded_search(queries, points, *settings):
+        if max(len(queries), len(points)) > 100:
+            raise MemoryError("too many rows in one task")
+        return search(queries, points, *settings)
+
+    monkeypatch.setattr(neighbors, "ROWS_PER_LANE", 50)
+    monkeypatch.setattr(neighbors, "_search_cell", bounded_search)
+    rng = np.random.default_rng(4)
+    points, queries = rng.normal(size=(900, 2)), 5 + rng.random((400, 2))
+    rows = [(str(uid), 0, x) for uid, x in enumerate(points.tolist())]
+    table = inline_table(spark, rows, "uid string, label int, x array<double>")
+    found = with_neighbors(inline_table(spark, zip(queries.tolist()), "x array<double>"), table, count=5).collect()
+    assert len(found) == len(queries)
+    for query in found:
+        assert [int(one.uid) for one in query.found] == list(np.argsort(np.linalg.norm(points - query.x, axis=1))[:5])
+
+
 def test_cross_validation_rejects_a_penalty_that_removes_everything(spark, large_sample_data, attainable_auc, tmp_path):
     options = {"strengths": [10.0, 0.001], "l1_shares": [1.0], "folds": 3, "output": str(tmp_path)}
     crushing, mild = prediction.elastic_net_cross_validation(spark, large_sample_data, **options).collect()

@@ -1,26 +1,42 @@
 """Random forests and Gaussian naive Bayes, scored through the same interface as the linear models."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import flag
 from wardline.models.examples import Examples, with_features
+from wardline.models.linear import LinearModel
+from wardline.operators.encoding import Design
 from wardline.operators.sampling import DEFAULT_SEED
 
 FOREST_TREES = 40
 FOREST_DEPTH = 6
+FOREST_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
-class ProbabilityModel:
-    """A fitted Spark ML classifier or, where the training rows had a single class, that class."""
+class GaussianModel(LinearModel):
+    """Naive Bayes as log odds. An indicator has a coefficient, and a numeric term a mean and variance per class."""
 
-    fitted: Transformer | None
+    moments: list[tuple[list[float], list[float]]] = field(default_factory=list)
+
+    def effects(self, x: Column) -> list[Column]:
+        numeric = [_log_density_ratio(x[at], *moments) for at, moments in enumerate(self.moments)]
+        return numeric + super().effects(x)[len(numeric) :]
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted random forest or, where the training rows had a single class, that class."""
+
+    design: Design
+    fitted: RandomForestClassificationModel | None
     only_class: int = 0
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -29,31 +45,52 @@ class ProbabilityModel:
             scored = rows.withColumn("score", F.lit(float(self.only_class)))
         else:
             probability = vector_to_array(F.col("probability"))[1].alias("score")
-            scored = self.fitted.transform(with_features(rows)).select(*rows.columns, probability)
+            scored = self.fitted.transform(with_features(rows, self.design)).select(*rows.columns, probability)
         return scored.withColumn("predicted", flag(F.col("score") > 0.5))
 
+    def importances(self) -> dict[str, float]:
+        """Each predictor's share of the impurity reduction; equal shares if the forest never splits."""
+        names = self.design.names
+        shares = self.fitted.featureImportances.toArray().tolist() if self.fitted else []
+        return dict(zip(names, shares, strict=True)) if any(shares) else dict.fromkeys(names, 1 / len(names))
+
 
-def fit_naive_bayes(examples: Examples, label: str) -> ProbabilityModel:
+def fit_naive_bayes(examples: Examples, label: str) -> LinearModel:
     """Class shares as priors, and within each class an independent normal distribution per predictor."""
-    return _fit(NaiveBayes(modelType="gaussian", labelCol=label), examples, label)
+    design = examples.design
+    if not examples.has_both_classes(label):
+        return replace(LinearModel.blank(design), intercept=math.inf if examples.train_positives[label] else -math.inf)
+    fitted = NaiveBayes(modelType="gaussian", labelCol=label).fit(with_features(examples.train, design))
+    # A variance is 0 only if every predictor is constant, and then any other says just as little.
+    means, variances = fitted.theta.toArray().T, fitted.sigma.toArray().T
+    moments = list(zip(means.tolist(), np.where(variances > 0, variances, 1.0).tolist(), strict=True))
+
+    intercept, coefficients = float(fitted.pi[1] - fitted.pi[0]), dict.fromkeys(design.numeric, 0.0)
+    for name, own in list(zip(design.names, moments, strict=True))[len(design.numeric) :]:
+        intercept += _log_density_ratio(0.0, *own)
+        coefficients[name] = _log_density_ratio(1.0, *own) - _log_density_ratio(0.0, *own)
+    return GaussianModel(design, intercept, coefficients, moments=moments[: len(design.numeric)])
 
 
 def fit_forest(
     examples: Examples, label: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
-) -> ProbabilityModel:
-    """A seeded random forest. All trees grow together, one level per pass over the training rows."""
-    return _fit(RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed), examples, label)
-
-
-def forest_importances(forest: ProbabilityModel, examples: Examples) -> dict[str, float]:
-    """Each predictor's share of a forest's impurity reduction; equal shares if the forest never splits."""
-    names = examples.design.names
-    shares = forest.fitted.featureImportances.toArray().tolist() if forest.fitted else []
-    return dict(zip(names, shares, strict=True)) if any(shares) else dict.fromkeys(names, 1 / len(names))
-
-
-def _fit(estimator: NaiveBayes | RandomForestClassifier, examples: Examples, label: str) -> ProbabilityModel:
-    if examples.has_both_classes(label):
-        # The copy leaves out the training summary, which refers to the session and cannot always be sent to tasks.
-        return ProbabilityModel(estimator.fit(with_features(examples.train)).copy())
-    return ProbabilityModel(None, only_class=int(examples.train_positives[label] > 0))
+) -> Forest:
+    """A seeded random forest. All trees grow together, one level per pass over the training rows.
+
+    Bootstrap draws follow a row's partition and place, so both are first made to depend on its ``uid`` alone.
+    """
+    if not examples.has_both_classes(label):
+        return Forest(examples.design, None, only_class=int(examples.train_positives[label] > 0))
+    tasks = math.ceil(examples.train_count / FOREST_ROWS_PER_TASK)
+    rows = with_features(examples.train.repartition(tasks, "uid").sortWithinPartitions("uid"), examples.design)
+    estimator = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+    # The copy leaves out the training summary, which refers to the session and cannot always be sent to tasks.
+    return Forest(examples.design, estimator.fit(rows).copy())
+
+
+def _log_density_ratio[Value: (float, Column)](value: Value, means: list[float], variances: list[float]) -> Value:
+    """How much likelier a value is in class 1 than in class 0."""
+    negative, positive = (
+        (value - mean) ** 2 / variance + math.log(variance) for mean, variance in zip(means, variances, strict=True)
+    )
+    return (negative - positive) / 2

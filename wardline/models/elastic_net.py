@@ -1,38 +1,23 @@
-"""Lasso and elastic-net logistic regression, with the penalty chosen by cross-validation.
-
-Spark ML fits one model at a time, in some twenty passes over its own cached copy of the rows, so a grid of six
-penalties and five folds would read the data six hundred times. With few predictors it is far cheaper to take
-Newton steps for the whole grid at once: each pass sums every model's gradient and curvature, and about five
-passes fit them all.
-"""
+"""Lasso and elastic-net logistic regression by Spark ML, with the penalty chosen by cross-validation."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import flag, row_sum
+from wardline.functions.numbers import flag
 from wardline.models.evaluation import accuracy_and_auc
-from wardline.models.examples import Examples, as_matrix, sum_over_rows, with_features
-from wardline.models.linear import LinearModel
+from wardline.models.examples import Examples, with_features
+from wardline.models.linear import MAX_ITERATIONS, LinearModel, fit_to_convergence
 from wardline.operators.encoding import Design
-from wardline.operators.frames import inline_table
+from wardline.operators.frames import stack
 from wardline.operators.sampling import DEFAULT_SEED, fold_number
 from wardline.session import concurrently
 
-# Curvature grows with the square of the predictors. Beyond this many, each model is left to Spark ML.
-MAX_TERMS_FITTED_TOGETHER = 100
-MAX_PASSES = 30
-# Fitting ends when no model expects its objective to fall by more than this.
-TOLERANCE = 1e-6
-
 
 class Penalty(NamedTuple):
     """``strength * (l1_share * sum|b| + (1 - l1_share) * sum(b^2) / 2)``, added to the mean log loss.
@@ -49,131 +34,53 @@ Trial = tuple[Penalty, int]
 NO_FOLD = -1
 
 
-class Candidate(NamedTuple):
-    """A penalty, its mean held-out AUC (``None`` if no fold has one), and its model of all training rows."""
-
-    penalty: Penalty
-    cv_auc: float | None
-    model: LinearModel
-
-
 def cross_validate(
     examples: Examples, label: str, penalties: Sequence[Penalty], folds: int = 5, seed: int = DEFAULT_SEED
-) -> list[Candidate]:
-    """Judge each penalty on seeded folds of the training rows. The test rows are not read."""
-    design = examples.design
-    if not examples.train_count:
-        return [Candidate(penalty, None, LinearModel.blank(design)) for penalty in penalties]
-
+) -> dict[Penalty, float | None]:
+    """Each penalty's mean AUC over seeded folds of the training rows; ``None`` if no fold has one."""
     train = examples.train.withColumn("fold", fold_number(F.col("uid"), folds, seed))
     filled = sorted(fold for (fold,) in train.select("fold").distinct().collect())
-    trials = list(product(penalties, [NO_FOLD, *filled] if len(filled) > 1 else [NO_FOLD]))
-    models = dict(zip(trials, fit_grid(train, design, label, trials), strict=True))
-    aucs = _held_out_aucs(train, label, models)
-
-    def candidate(penalty: Penalty) -> Candidate:
-        own = [aucs[penalty, fold] for fold in filled if (penalty, fold) in aucs]
-        return Candidate(penalty, fmean(own) if own else None, models[penalty, NO_FOLD])
-
-    return [candidate(penalty) for penalty in penalties]
-
-
-def fit_grid(rows: DataFrame, design: Design, label: str, trials: Sequence[Trial]) -> list[LinearModel]:
-    """One model per trial, each fitted on the rows whose ``fold`` it does not hold out."""
-    if len(design.names) > MAX_TERMS_FITTED_TOGETHER:
-        return concurrently(rows.sparkSession, partial(_fit_alone, rows, design, label), trials)
-
-    # Every array has one row per model, and the intercept in its first column.
-    strength, l1_share = np.array([penalty for penalty, _ in trials]).T[:, :, None]
-    held_out = np.array([fold for _, fold in trials])
-    weights = accepted = np.zeros((len(trials), 1 + len(design.names)))
-    least_objective, deviations = np.full(len(trials), np.inf), None
-    for _ in range(MAX_PASSES):
-        loss, gradient, curvature = _mean_loss_and_derivatives(rows, label, weights, held_out)
-        if deviations is None:
-            # At zero weights, the curvature is a quarter of the predictors' second moments.
-            deviations = 2 * np.sqrt(_without_intercept(curvature).diagonal(axis1=1, axis2=2))
-        l1, l2 = strength * l1_share * deviations, strength * (1 - l1_share) * deviations**2
-        objective = loss + (l1 * np.abs(weights[:, 1:]) + l2 * weights[:, 1:] ** 2 / 2).sum(axis=1)
-
-        # A model whose last step overshot goes half of it back.
-        improved = objective <= least_objective + TOLERANCE
-        accepted = np.where(improved[:, None], weights, accepted)
-        least_objective = np.minimum(objective, least_objective)
-        step = np.where(improved[:, None], _newton_step(weights, gradient, curvature, l1, l2), (accepted - weights) / 2)
-        weights = weights + step
-        if improved.all() and np.einsum("mi,mij,mj->m", step, curvature, step).max() < TOLERANCE:
-            break
-    return [LinearModel(first, dict(zip(design.names, rest, strict=True))) for first, *rest in weights.tolist()]
-
-
-def _fit_alone(rows: DataFrame, design: Design, label: str, trial: Trial) -> LinearModel:
-    (strength, l1_share), fold = trial
-    estimator = LogisticRegression(labelCol=label, regParam=strength, elasticNetParam=l1_share, tol=1e-3)
-    return LinearModel.of(estimator.fit(with_features(rows.where(F.col("fold") != fold))), design)
+    if len(filled) < 2:
+        return dict.fromkeys(penalties)
+    trials = list(product(penalties, filled))
+    aucs = _held_out_aucs(train, label, dict(zip(trials, fit_grid(train, examples.design, label, trials), strict=True)))
+    own = {penalty: [aucs[penalty, fold] for fold in filled if (penalty, fold) in aucs] for penalty in penalties}
+    return {penalty: fmean(values) if values else None for penalty, values in own.items()}
+
+
+def fit_elastic_net(examples: Examples, label: str, penalty: Penalty) -> LinearModel:
+    """The model of all training rows under one penalty."""
+    if not examples.train_count:
+        return LinearModel.blank(examples.design)
+    return fit_grid(examples.train.withColumn("fold", F.lit(0)), examples.design, label, [(penalty, NO_FOLD)])[0]
+
+
+def fit_grid(
+    rows: DataFrame, design: Design, label: str, trials: Sequence[Trial], max_iterations: int = MAX_ITERATIONS
+) -> list[LinearModel]:
+    """One model per trial, each fitted on the rows whose ``fold`` it does not hold out, several at a time."""
+    featured = with_features(rows, design)
+
+    def fit(trial: Trial) -> LinearModel:
+        (strength, l1_share), fold = trial
+        estimator = LogisticRegression(labelCol=label, regParam=strength, elasticNetParam=l1_share)
+        return fit_to_convergence(estimator, featured.where(F.col("fold") != fold), design, max_iterations)
+
+    return concurrently(rows.sparkSession, fit, trials)
 
 
 def _held_out_aucs(rows: DataFrame, label: str, models: Mapping[Trial, LinearModel]) -> dict[Trial, float]:
-    """Each model's AUC on the fold that it holds out, if that has both classes, from one scoring pass."""
+    """Each model's AUC on the fold that it holds out, if that has both classes."""
     trials = list(models)
-    table = inline_table(
-        rows.sparkSession,
-        [
-            (number, fold, model.intercept, list(model.coefficients.values()))
-            for number, ((_, fold), model) in enumerate(models.items())
-        ],
-        "trial_no int, fold int, intercept double, weights array<double>",
-    )
-    terms = range(len(models[trials[0]].coefficients))
-    margin = row_sum([F.col("intercept"), *(F.col("x")[at] * F.col("weights")[at] for at in terms)], skip_nulls=False)
-    scored = rows.join(F.broadcast(table), "fold").withColumns({"score": margin, "predicted": flag(margin > 0)})
-    results = accuracy_and_auc(scored, label, ["trial_no"]).dropna(subset="auc")
-    return {trials[result.trial_no]: result.auc for result in results.collect()}
-
-
-def _mean_loss_and_derivatives(
-    rows: DataFrame, label: str, weights: np.ndarray, held_out: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each model's mean log loss, gradient and curvature on its own rows, from one pass."""
-    models, terms = weights.shape
-
-    def sums_of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
-        observed, used = batch[label].to_numpy(), batch["fold"].to_numpy() != held_out[:, None]
-        margin = weights @ x.T
-        probability = (1 + np.tanh(margin / 2)) / 2
-        loss = (used * (np.logaddexp(0, margin) - observed * margin)).sum(axis=1)
-        curvature = [((x.T * variance) @ x).ravel() for variance in used * probability * (1 - probability)]
-        return np.column_stack([used.sum(axis=1), loss, (used * (probability - observed)) @ x, curvature])
-
-    sums = sum_over_rows(rows.select("x", label, "fold"), sums_of_batch).reshape(models, -1)
-    means = sums / sums[:, :1]
-    return means[:, 1], means[:, 2 : 2 + terms], means[:, 2 + terms :].reshape(models, terms, terms)
-
-
-def _without_intercept(curvature: np.ndarray) -> np.ndarray:
-    """The coefficients' curvature when the intercept adjusts to them; zero for a constant predictor."""
-    raw = curvature[:, 1:, 1:]
-    centred = raw - curvature[:, 1:, :1] * curvature[:, :1, 1:] / curvature[:, :1, :1]
-    return np.where(np.abs(centred) > 1e-10 * np.abs(raw), centred, 0.0)
-
-
-def _newton_step(
-    weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray
-) -> np.ndarray:
-    """The step to the minimum of the penalized quadratic approximation, found by coordinate descent."""
-    means, centred = curvature[:, 0, 1:] / curvature[:, 0, :1], _without_intercept(curvature)
-    slope, coefficients = gradient[:, 1:] - means * gradient[:, :1], weights[:, 1:].copy()
-    own = centred.diagonal(axis1=1, axis2=2)
-    stiffness = np.where(own > 0, own + l2, np.inf)
-    for _ in range(500):
-        before = coefficients.copy()
-        for term in range(coefficients.shape[1]):
-            pull = own[:, term] * coefficients[:, term] - slope[:, term]
-            best = np.sign(pull) * np.maximum(np.abs(pull) - l1[:, term], 0) / stiffness[:, term]
-            slope += centred[:, term] * (best - coefficients[:, term])[:, None]
-            coefficients[:, term] = best
-        if (own * (coefficients - before) ** 2).max() < TOLERANCE**2:
-            break
-    change = coefficients - weights[:, 1:]
-    return np.column_stack([-gradient[:, 0] / curvature[:, 0, 0] - (means * change).sum(axis=1), change])
+
+    def scores_of(fold: int) -> DataFrame:
+        scores = (
+            F.struct(F.lit(number).alias("trial_no"), models[trial].margin(F.col("x")).alias("score"))
+            for number, trial in enumerate(trials)
+            if trial[1] == fold
+        )
+        return rows.where(F.col("fold") == fold).select(label, F.inline(F.array(*scores)))
+
+    scored = stack(map(scores_of, sorted({fold for _, fold in trials})))
+    results = accuracy_and_auc(scored.withColumn("predicted", flag(F.col("score") > 0)), label, ["trial_no"])
+    return {trials[result.trial_no]: result.auc for result in results.dropna(subset="auc").collect()}

@@ -1,12 +1,13 @@
 """Exact accuracy, concordance and ROC curves of rows that have a ``score``, a ``predicted`` class and a label."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import uniform_hash
 from wardline.models.examples import Examples
+from wardline.models.linear import LinearModel
 from wardline.operators.ordering import running_totals
 from wardline.operators.sampling import DEFAULT_SEED
 from wardline.scratch import materialize
@@ -15,16 +16,40 @@ from wardline.scratch import materialize
 PERMUTATION_BLOCK_ROWS = 1_000
 
 
+def score_counts(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and distinct score: ``positives``, ``negatives`` and ``correct`` predictions.
+
+    That is all that any measure here needs. It is stored, since they read it several times and scoring may be costly.
+    """
+    outcomes = {"positives": F.lit(1), "negatives": F.lit(0), "correct": F.col("predicted")}
+    counts = (F.count_if(F.col(label) == value).alias(name) for name, value in outcomes.items())
+    return materialize(scored.dropna(subset="score").groupBy(*by, "score").agg(*counts))
+
+
 def accuracy_and_auc(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: class counts, ``correct`` predictions, ``accuracy`` and ``auc``.
+    """Per group: class counts, ``correct`` predictions, ``accuracy`` and ``auc``."""
+    return metrics_of(ranked_scores(score_counts(scored, label, by), by), by)
+
+
+def roc_curve(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """True and false positives, and their rates, with each distinct score as the ``threshold``."""
+    return roc_points(ranked_scores(score_counts(scored, label, by), by), by)
+
+
+def ranked_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to ``score_counts`` the ``true_positives`` and ``false_positives`` at or above each score."""
+    sums = {"true_positives": F.col("positives"), "false_positives": F.col("negatives")}
+    return running_totals(counts, by, [-F.col("score")], sums)
+
+
+def metrics_of(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``accuracy_and_auc`` from ``ranked_scores``.
 
     The AUC is the share of (positive, negative) pairs in which the positive scores higher, ties counting half.
     It comes from a running count of negatives over the distinct scores, so no pair is ever formed.
     """
-    correct = F.count_if(F.col("predicted") == F.col(label)).alias("correct")
-    counts = _classes_per_score(scored, label, by, correct)
-    ranked = running_totals(counts, by, ["score"], {"not_above": F.col("negatives")})
-    won_pairs = F.sum(F.col("positives") * (F.col("not_above") - F.col("negatives") / 2))
+    negatives_below = F.col("false_positives_total") - F.col("false_positives")
+    won_pairs = F.sum(F.col("positives") * (negatives_below + F.col("negatives") / 2))
     totals = ranked.groupBy(*by).agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("positives", "negatives", "correct")),
         won_pairs.alias("won_pairs"),
@@ -37,46 +62,40 @@ def accuracy_and_auc(scored: DataFrame, label: str, by: Sequence[str] = ()) -> D
     return totals.withColumns(rates).drop("won_pairs")
 
 
-def roc_curve(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """True and false positives, and their rates, with each distinct score as the ``threshold``."""
-    sums = {"true_positives": F.col("positives"), "false_positives": F.col("negatives")}
-    return running_totals(_classes_per_score(scored, label, by), by, [-F.col("score")], sums).select(
+def roc_points(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_curve`` from ``ranked_scores``."""
+    return ranked.select(
         *by,
         F.col("score").alias("threshold"),
-        *sums,
+        "true_positives",
+        "false_positives",
         F.try_divide("true_positives", "true_positives_total").alias("tpr"),
         F.try_divide("false_positives", "false_positives_total").alias("fpr"),
     )
 
 
-def permutation_importance(
-    score: Callable[[DataFrame], DataFrame], examples: Examples, label: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def permutation_importance(model: LinearModel, examples: Examples, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How much test accuracy and AUC each predictor's shuffling costs, as ``accuracy_drop`` and ``auc_drop``.
 
     Test rows are dealt into random blocks and each takes the value of its neighbour there, which permutes a
     column without a global order. One shuffle and one scoring pass serve all predictors.
     """
-    names = examples.design.names
     blocks = 1 + examples.test_count // PERMUTATION_BLOCK_ROWS
     draw = uniform_hash(seed, F.col("uid"), F.lit("permutation"))
     ring = Window.partitionBy(F.floor(draw * blocks)).orderBy(draw, "uid")
-    x, donor, shuffled = F.col("x"), F.col("donor"), F.col("shuffled")
-    variants = (
-        examples.test.select(label, x, F.coalesce(F.lead(x).over(ring), F.first(x).over(ring)).alias("donor"))
-        .withColumn("shuffled", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
-        .withColumn("x", F.array(*(F.when(shuffled == at, donor[at]).otherwise(x[at]) for at in range(len(names)))))
+    x, entry, level_no = F.col("x"), F.col("entry"), F.col("level_no")
+    own = F.struct(x, F.array(*model.effects(x)).alias("effects"))
+    donor = F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
+    rows = examples.test.select(label, model.margin(x).alias("margin"), own.alias("own"), donor.alias("donor"))
+    lost, gained = (
+        F.zeroifnull(F.when(level_no.isNull() | (row["x"][entry] == level_no), row["effects"][entry]))
+        for row in map(F.col, ("own", "donor"))
     )
-    # One row per predictor, and the row -1 for the unshuffled test rows.
-    results = accuracy_and_auc(score(variants), label, ["shuffled"])
+    # One row per predictor, and one with a null term for the unshuffled test rows.
+    variants = model.score(examples.design.per_term(rows), F.col("margin") + (gained - lost))
+    results, term = accuracy_and_auc(variants, label, ["term"]), F.col("term")
     drops = (
-        (F.max(F.when(shuffled < 0, F.col(metric))).over(Window.partitionBy()) - F.col(metric)).alias(f"{metric}_drop")
+        (F.max(F.when(term.isNull(), F.col(metric))).over(Window.partitionBy()) - F.col(metric)).alias(f"{metric}_drop")
         for metric in ("accuracy", "auc")
     )
-    return results.select(F.get(F.lit(names), shuffled).alias("predictor"), *drops).dropna(subset="predictor")
-
-
-def _classes_per_score(scored: DataFrame, label: str, by: Sequence[str], *more: Column) -> DataFrame:
-    """Stored, because ranking reads it several times and scoring may be costly."""
-    classes = (F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
-    return materialize(scored.dropna(subset="score").groupBy(*by, "score").agg(*classes, *more))
+    return results.select(term.alias("predictor"), *drops).dropna(subset="predictor")

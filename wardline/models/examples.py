@@ -1,28 +1,36 @@
 """The rows that models learn from and are judged on."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.encoding import Design
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE, train_test_split
-from wardline.scratch import materialize
-
-
-def predictors(design: Design) -> Column:
-    """The design's terms as the array ``x``, the form in which every model here takes them."""
-    return F.array(*design.terms().values()).cast("array<double>").alias("x")
-
-
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add ``x`` as the vector column that Spark ML reads."""
-    return rows.withColumn("features", array_to_vector(F.col("x")))
+from wardline.scratch import materialize_counting
+
+
+def with_features(rows: DataFrame, design: Design) -> DataFrame:
+    """Add the terms of the encoded ``x`` as the vector column that Spark ML reads, sparse where that is smaller."""
+    x = F.col("x")
+    numbers = {f"_number_{at}": x[at] for at in range(len(design.numeric))}
+    # The encoder takes the number of levels from this description. It drops the last, which stands for no level.
+    levels = {}
+    for column, level_no in design.level_numbers(x).items():
+        if listed := len(design.levels[column]):
+            name = f"_level_{len(levels)}"
+            levels[name] = level_no.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": listed + 1}})
+    indicators = [f"{name}_indicators" for name in levels]
+    parts = rows.withColumns(numbers).select("*", *levels.values())
+    if levels:
+        parts = OneHotEncoder(inputCols=list(levels), outputCols=indicators).fit(parts).transform(parts)
+    assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features").transform(parts)
+    return assembled.drop(*numbers, *levels, *indicators)
 
 
 def as_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -31,24 +39,9 @@ def as_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(x), len(values) // max(len(x), 1))
 
 
-def sum_over_rows(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up an array of fixed size over all batches of rows, such as a gradient, and return it flattened.
-
-    Each task sums its own batches and an aggregation sums the tasks, so only the total is collected.
-    """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum(map(summand, batches), 0.0))
-        yield pa.record_batch({"position": np.arange(total.size), "part": total})
-
-    parts = rows.mapInArrow(sum_partition, "position bigint, part double")
-    totals = parts.groupBy("position").agg(F.sum("part").alias("total"))
-    return totals.toArrow().sort_by("position")["total"].to_numpy()
-
-
 @dataclass(frozen=True)
 class Examples:
-    """Complete rows as ``uid``, ``split``, 0/1 labels and ``x``, stored once for the many passes of fitting."""
+    """Complete rows as ``uid``, ``split``, 0/1 labels and the encoded ``x``, stored once for many passes."""
 
     rows: DataFrame
     design: Design
@@ -71,11 +64,10 @@ class Examples:
         complete = table.dropna(subset=[*numeric, *categorical])
         design = Design.discover(complete, numeric, categorical, drop_first)
         split = train_test_split(F.col("uid"), test_share, seed).alias("split")
-        rows = materialize(complete.select("uid", split, *labels, predictors(design)))
+        rows = design.encode(complete).select("uid", split, *labels, "x")
         in_train = F.col("split") == "train"
-        row_count, train_count, *positives = rows.agg(
-            F.count("*"), F.count_if(in_train), *(F.count_if(in_train & (F.col(label) == 1)) for label in labels)
-        ).first()
+        conditions = [F.lit(True), in_train, *(in_train & (F.col(label) == 1) for label in labels)]
+        rows, (row_count, train_count, *positives) = materialize_counting(rows, *conditions)
         return cls(rows, design, row_count, train_count, dict(zip(labels, positives, strict=True)))
 
     @property

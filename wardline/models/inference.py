@@ -1,34 +1,56 @@
 """Unpenalized logistic regression, for weighing the evidence for each term."""
 
+import logging
+
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.models.examples import Examples, with_features
+from wardline.models.linear import NotConvergedError
 from wardline.operators.encoding import INTERCEPT
 from wardline.operators.frames import inline_table
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 50
 _TESTS = "term string, estimate double, std_error double, z_value double, p_value double"
 
 
-def wald_tests(examples: Examples, label: str) -> DataFrame:
+def wald_tests(examples: Examples, label: str, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each term's maximum-likelihood estimate with standard error, z, two-sided p-value and odds ratio.
 
-    The design must leave out one level of each category. What the training rows do not determine, because they
-    have one class or collinear terms, is null.
+    The design must leave out one level of each category. If the training rows determine no single finite optimum,
+    or the fit does not reach it, all values are null and a warning says why. Spark ML inverts the information
+    matrix, and refuses that for more than 4,096 terms.
     """
     terms = [*examples.design.names, INTERCEPT]
-    unknown = [None] * len(terms)
-    estimates, tests = unknown, (unknown, unknown, unknown)
-    if examples.has_both_classes(label):
-        estimator = GeneralizedLinearRegression(family="binomial", labelCol=label, tol=1e-8, maxIter=50)
-        fitted = estimator.fit(with_features(examples.train))
-        estimates, summary = [*fitted.coefficients.toArray().tolist(), fitted.intercept], fitted.summary
-        try:
-            tests = (summary.coefficientStandardErrors, summary.tValues, summary.pValues)
-        except UnsupportedOperationException:
-            # The information matrix is singular, so these estimates are only one optimum among many.
-            estimates = unknown
-    table = inline_table(examples.rows.sparkSession, zip(terms, estimates, *tests, strict=True), _TESTS)
+    try:
+        columns = _fit(examples, label, max_iterations)
+    except NotConvergedError as error:
+        logger.warning("no estimates for %s: %s", label, error)
+        columns = [[None] * len(terms)] * 4
+    table = inline_table(examples.rows.sparkSession, zip(terms, *columns, strict=True), _TESTS)
     return table.withColumn("odds_ratio", F.exp("estimate"))
+
+
+def _fit(examples: Examples, label: str, max_iterations: int) -> list[list[float]]:
+    if not examples.has_both_classes(label) or _has_level_with_one_class(examples, label):
+        raise NotConvergedError("all rows, or all with some level, have the same class")
+    estimator = GeneralizedLinearRegression(family="binomial", labelCol=label, tol=1e-8, maxIter=max_iterations)
+    fitted = estimator.fit(with_features(examples.train, examples.design))
+    summary = fitted.summary
+    if summary.numIterations >= max_iterations:
+        raise NotConvergedError(f"the fit did not converge in {max_iterations} passes")
+    try:
+        tests = [summary.coefficientStandardErrors, summary.tValues, summary.pValues]
+    except UnsupportedOperationException as error:
+        raise NotConvergedError("some terms are collinear") from error
+    return [[*fitted.coefficients.toArray().tolist(), fitted.intercept], *tests]
+
+
+def _has_level_with_one_class(examples: Examples, label: str) -> bool:
+    level_numbers = F.array(*examples.design.level_numbers(F.col("x")).values()).cast("array<int>")
+    levels = examples.train.select(label, F.posexplode(level_numbers)).groupBy("pos", "col")
+    return not levels.agg((F.min(label) == F.max(label)).alias("is_pure")).where("is_pure").isEmpty()

@@ -5,15 +5,22 @@ from dataclasses import dataclass, replace
 from statistics import fmean
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import flag, row_sum
+from wardline.functions.numbers import flag, number_array, row_sum
 from wardline.models.examples import with_features
 from wardline.operators.encoding import INTERCEPT, Design
 from wardline.operators.frames import inline_table
 
+# A fit that has not converged by then is an error.
+MAX_ITERATIONS = 10_000
+
+
+class NotConvergedError(ArithmeticError):
+    """A fit used up its passes before it reached the optimum."""
+
 
 def logistic(margin: Column) -> Column:
     """The probability that belongs to log odds."""
@@ -22,27 +29,32 @@ def logistic(margin: Column) -> Column:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one named coefficient per entry of ``x``. Scoring is a plain column expression."""
+    """An intercept and a coefficient for each term of a design. Scoring is a plain column expression."""
 
+    design: Design
     intercept: float
     coefficients: Mapping[str, float]
     gives_probability: bool = True
 
-    @classmethod
-    def of(cls, fitted: LogisticRegressionModel, design: Design) -> Self:
-        """Name the coefficients of a fitted Spark ML model."""
-        return cls(fitted.intercept, dict(zip(design.names, fitted.coefficients.toArray().tolist(), strict=True)))
-
     @classmethod
     def blank(cls, design: Design) -> Self:
         """The model that has seen no rows."""
-        return cls(0.0, dict.fromkeys(design.names, 0.0))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of class 1 or else the margin, and the ``predicted`` class."""
-        x = F.col("x")
-        products = (x[position] * weight for position, weight in enumerate(self.coefficients.values()))
-        margin = row_sum([F.lit(self.intercept), *products], skip_nulls=False)
+        return cls(design, 0.0, dict.fromkeys(design.names, 0.0))
+
+    def effects(self, x: Column) -> list[Column]:
+        """What each entry of an encoded array adds to the margin."""
+        effects = [x[at] * self.coefficients[name] for at, name in enumerate(self.design.numeric)]
+        for column, level_no in self.design.level_numbers(x).items():
+            effects.append(number_array([*map(self.coefficients.get, self.design.indicator_names(column)), 0])[level_no])
+        return effects
+
+    def margin(self, x: Column) -> Column:
+        """The intercept plus all effects."""
+        return row_sum([F.lit(self.intercept), *self.effects(x)], skip_nulls=False)
+
+    def score(self, rows: DataFrame, margin: Column | None = None) -> DataFrame:
+        """Add ``score``, the probability of class 1 or else the margin of ``x``, and the ``predicted`` class."""
+        margin = self.margin(F.col("x")) if margin is None else margin
         score = logistic(margin) if self.gives_probability else margin
         return rows.withColumns({"score": score, "predicted": flag(margin > 0)})
 
@@ -59,7 +71,14 @@ class LinearModel:
         return ranked.select("predictor", "coefficient", F.exp("coefficient").alias("odds_ratio"), "rank_no")
 
 
-def fit_logistic(rows: DataFrame, design: Design, label: str, row_count: int, weight: str | None = None) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame,
+    design: Design,
+    label: str,
+    row_count: int,
+    weight: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> LinearModel:
     """Minimize the summed log loss plus half the squared coefficients, on unscaled predictors.
 
     ``design`` must have an indicator for every level. ``row_count`` is the number of rows, or the sum of their
@@ -67,22 +86,31 @@ def fit_logistic(rows: DataFrame, design: Design, label: str, row_count: int, we
     """
     if not row_count:
         return LinearModel.blank(design)
-    estimator = LogisticRegression(
-        labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-10, maxIter=500
-    )
-    fitted = (estimator.setWeightCol(weight) if weight else estimator).fit(with_features(rows))
-    return _centre_indicators(LinearModel.of(fitted, design), design)
+    estimator = LogisticRegression(labelCol=label, regParam=1 / row_count, standardization=False, tol=1e-10)
+    estimator = estimator.setWeightCol(weight) if weight else estimator
+    return _centre_indicators(fit_to_convergence(estimator, with_features(rows, design), design, max_iterations))
+
+
+def fit_to_convergence(
+    estimator: LogisticRegression, featured: DataFrame, design: Design, max_iterations: int
+) -> LinearModel:
+    """Fit a Spark ML estimator and name its coefficients. An unfinished fit raises ``NotConvergedError``."""
+    fitted = estimator.setMaxIter(max_iterations).fit(featured)
+    if fitted.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"the model of {estimator.getLabelCol()} did not converge in {max_iterations} passes")
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(design, fitted.intercept, dict(zip(design.names, weights, strict=True)))
 
 
-def _centre_indicators(model: LinearModel, design: Design) -> LinearModel:
+def _centre_indicators(model: LinearModel) -> LinearModel:
     """Move the mean of each category's coefficients into the intercept.
 
     That changes no prediction and minimizes the penalty. The loss is flat in this direction, so the optimizer
     would need very many passes to find it. Levels absent from the fitted rows have no coefficient and keep none.
     """
     intercept, coefficients = model.intercept, dict(model.coefficients)
-    for column in design.levels:
-        if fitted := [name for name in design.indicator_names(column) if coefficients[name] != 0]:
+    for column in model.design.levels:
+        if fitted := [name for name in model.design.indicator_names(column) if coefficients[name] != 0]:
             mean = fmean(coefficients[name] for name in fitted)
             intercept += mean
             coefficients |= {name: coefficients[name] - mean for name in fitted}

@@ -3,6 +3,9 @@
 A k-d tree over a bounded sample cuts the space into cells with similar numbers of points. Queries are first
 shuffled to their own cell, which gives each a radius that holds enough neighbours, and then only to the other
 cells that this radius reaches. Ties go to the first uid, so the result does not depend on how the cells fall.
+A cell with too many queries or points is searched in lanes, so that a task holds a bounded number of either.
+
+Two different levels of a category lie the square root of 2 apart, as their indicators would.
 """
 
 import math
@@ -10,31 +13,37 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import uniform_hash
 from wardline.models.examples import Examples, as_matrix
-from wardline.operators.joins import lookup
+from wardline.operators.joins import join_all, lookup
 from wardline.operators.ordering import top_rows
 from wardline.scratch import materialize
 
 POINTS_PER_CELL = 50_000
+ROWS_PER_LANE = 100_000
 SAMPLE_PER_CELL = 32
-# Together with the sample per cell, this bounds the sample at about two million points.
-MAX_CELLS = 2**16
+# Together with the sample per cell, this bounds the sample at about half a million points. Lanes take over beyond.
+MAX_CELLS = 2**14
 # Inside a task, a cell is cut further into leaves of this size, compared with this many queries at a time.
 POINTS_PER_LEAF = 128
 QUERIES_PER_STEP = 1_024
 
+# No two levels are closer than this, however far apart their numbers are.
+LEVEL_GAP = 1.414
+
 _NEIGHBOR = "struct<distance double, uid string, label int>"
 _SEARCHED = f"cell int, x array<double>, position string, radius double, found array<{_NEIGHBOR}>"
-# A leaf's number, or (axis, threshold, tree below the threshold, tree from it on).
-_Tree = int | tuple[int, float, "_Tree", "_Tree"]
+# A leaf's number, or (axis, its greatest gap, threshold, tree below the threshold, tree from it on).
+_Tree = int | tuple[int, float, float, "_Tree", "_Tree"]
 
 
 def vote(examples: Examples, label: str, count: int = 5) -> DataFrame:
     """All examples; each test row with the uids of its nearest training ``neighbors`` and their mean label."""
-    tested = with_neighbors(examples.test, examples.train.withColumnRenamed(label, "label"), count)
+    points = examples.train.withColumnRenamed(label, "label")
+    tested = with_neighbors(examples.test, points, count, categories=len(examples.design.levels))
     voters = F.nullifzero(F.size("found"))
     probability = F.aggregate("found.label", F.lit(0), lambda votes, vote: votes + vote) / voters
     verdict = {
@@ -45,37 +54,63 @@ def vote(examples: Examples, label: str, count: int = 5) -> DataFrame:
     return tested.withColumns(verdict).drop("found").unionByName(examples.train, allowMissingColumns=True)
 
 
-def with_neighbors(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """Add ``found`` to each query: the ``(distance, uid, label)`` of the points nearest to its ``x``, in order."""
+def with_neighbors(queries: DataFrame, points: DataFrame, count: int, categories: int = 0) -> DataFrame:
+    """Add ``found`` to each query: the ``(distance, uid, label)`` of the points nearest to its ``x``, in order.
+
+    The last ``categories`` entries of ``x`` are level numbers.
+    """
     # The coordinates as text are just as exact a key as the array, and far cheaper to sort.
     position = F.col("x").cast("string").alias("position")
     # No query can use more than ``count`` copies of a point, and no cell could be cut between them.
     usable = top_rows(points.select("uid", "label", "x", position), ["position"], ["uid"], count)
     points = materialize(usable.select("uid", "label", "x"))
-    cells_within = _cell_finder(points, count)
+    cells_within = _cell_finder(points, count, categories)
     own_cell = cells_within(F.col("x"), F.lit(0.0))[0]
-    points_by_cell = points.withColumn("cell", own_cell).groupBy("cell")
+    placed_points = materialize(points.withColumn("cell", own_cell))
 
     def search(placed_queries: DataFrame) -> DataFrame:
-        cells = placed_queries.groupBy("cell").cogroup(points_by_cell)
-        return cells.applyInArrow(lambda visitors, residents: _search_cell(visitors, residents, count), _SEARCHED)
+        return _in_lanes(materialize(placed_queries), placed_points).applyInArrow(
+            lambda visitors, residents: _search_cell(visitors, residents, count, categories), _SEARCHED
+        )
 
     distinct = queries.select("x", position).dropDuplicates(["position"])
     at_home = materialize(search(distinct.withColumns({"cell": own_cell, "radius": F.lit(math.inf)})))
     other_cells = F.array_remove(cells_within(F.col("x"), F.col("radius")), F.col("cell"))
-    nearby = search(at_home.select("x", "position", "radius", F.explode(other_cells).alias("cell")))
+    reach = at_home.groupBy("position", "cell").agg(F.first("x").alias("x"), F.min("radius").alias("radius"))
+    nearby = search(reach.select("x", "position", "radius", F.explode(other_cells).alias("cell")))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count).alias("found")
     found = at_home.unionByName(nearby).groupBy("position").agg(nearest)
     return lookup(queries.select("*", position), found, ["position"]).drop("position")
 
 
-def _cell_finder(points: DataFrame, count: int) -> Callable[[Column, Column], Column]:
+def _in_lanes(queries: DataFrame, points: DataFrame) -> PandasCogroupedOps:
+    """Pair every lane of a cell's queries with every lane of its points."""
+    sides = {"query": (queries, "position"), "point": (points, "uid")}
+    sizes = [
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias(f"{side}_lanes"))
+        for side, (rows, _) in sides.items()
+    ]
+
+    def dealt(side: str, other: str) -> GroupedData:
+        rows, key = sides[side]
+        lanes = {
+            f"{side}_lane": F.pmod(F.xxhash64(key), f"{side}_lanes"),
+            f"{other}_lane": F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)),
+        }
+        in_lanes = lookup(rows, join_all(sizes, ["cell"]).fillna(1), ["cell"]).withColumns(lanes)
+        return in_lanes.groupBy("cell", "query_lane", "point_lane")
+
+    return dealt("query", "point").cogroup(dealt("point", "query"))
+
+
+def _cell_finder(points: DataFrame, count: int, categories: int) -> Callable[[Column, Column], Column]:
     """A function that lists the cells within a radius of a position. Every cell holds ``count`` points or all."""
     size = points.count()
     cells = min(max(size // POINTS_PER_CELL, points.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
     wanted = cells * SAMPLE_PER_CELL
-    sample = points.select("x").sample(min(1.0, wanted / max(size, 1)), seed=0).limit(wanted).toArrow()
-    tree = _grow(as_matrix(sample["x"]), np.arange(len(sample)), SAMPLE_PER_CELL, count, [])
+    ticket = uniform_hash(0, F.col("uid"))
+    sample = points.where(ticket * size < 2 * wanted).orderBy(ticket).limit(wanted).select("x").toArrow()
+    tree = _grow(as_matrix(sample["x"]), categories, SAMPLE_PER_CELL, count, [])
 
     @F.arrow_udf("array<int>")
     def cells_within(x: pa.Array, radius: pa.Array) -> pa.Array:
@@ -87,7 +122,7 @@ def _cell_finder(points: DataFrame, count: int) -> Callable[[Column, Column], Co
     return cells_within
 
 
-def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
+def _search_cell(queries: pa.Table, points: pa.Table, count: int, categories: int) -> pa.Table:
     """Each query's nearest points of one cell, leaving out what lies beyond the radius that it came with."""
     points = points.sort_by("uid")
     positions, coordinates, everyone = as_matrix(queries["x"]), as_matrix(points["x"]), np.arange(len(queries))
@@ -96,8 +131,9 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     def compare(members: np.ndarray, visitors: np.ndarray) -> None:
         for start in range(0, len(visitors), QUERIES_PER_STEP):
             step = visitors[start : start + QUERIES_PER_STEP]
-            gaps = positions[step, None, :] - coordinates[members]
-            pooled = np.hstack([np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps)), distances[step]])
+            gaps, levels = np.dsplit(positions[step, None, :] - coordinates[members], [positions.shape[1] - categories])
+            squares = np.einsum("qpd,qpd->qp", gaps, gaps) + 2 * np.count_nonzero(levels, axis=2)
+            pooled = np.hstack([np.sqrt(squares), distances[step]])
             pooled_points = np.hstack([np.tile(members, (len(step), 1)), nearest[step]])
             best = np.lexsort((pooled_points, pooled))[:, :count]
             distances[step] = np.take_along_axis(pooled, best, axis=1)
@@ -105,7 +141,7 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
 
     if len(queries) and len(points):
         leaves, own_leaf = [], np.empty(len(queries), int)
-        tree = _grow(coordinates, np.arange(len(points)), POINTS_PER_LEAF, count, leaves)
+        tree = _grow(coordinates, categories, POINTS_PER_LEAF, count, leaves)
         for leaf, visitors in _visit(tree, positions, np.zeros(len(queries)), everyone):
             own_leaf[visitors] = leaf
             compare(leaves[leaf], visitors)
@@ -119,10 +155,13 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     return pa.table(searched | {"radius": distances.max(1), "found": _lists(filled.sum(1), entries)})
 
 
-def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int, least: int, leaves: list[np.ndarray]) -> _Tree:
-    """Halve the members along their widest axis that leaves ``least`` on each side, collecting the leaves."""
-    if len(members) > leaf_size:
-        for axis in np.argsort(-points[members].std(axis=0)):
+def _grow(points: np.ndarray, categories: int, leaf_size: int, least: int, leaves: list[np.ndarray]) -> _Tree:
+    """Halve the points along their widest axis that leaves ``least`` on each side, collecting the leaves."""
+    greatest_gap = np.where(np.arange(points.shape[1]) < points.shape[1] - categories, np.inf, LEVEL_GAP)
+
+    def split(members: np.ndarray) -> _Tree:
+        spread = np.minimum(points[members].std(axis=0), greatest_gap / 2) if len(members) > leaf_size else np.empty(0)
+        for axis in np.argsort(-spread):
             values = points[members, axis]
             ordered = np.sort(values)
             steps = np.flatnonzero(ordered[1:] > ordered[:-1]) + 1
@@ -130,9 +169,11 @@ def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int, least: int, l
             if len(steps):
                 threshold = ordered[steps[np.argmin(np.abs(steps - len(members) / 2))]]
                 sides = (members[values < threshold], members[values >= threshold])
-                return (int(axis), float(threshold), *(_grow(points, side, leaf_size, least, leaves) for side in sides))
-    leaves.append(members)
-    return len(leaves) - 1
+                return (int(axis), float(greatest_gap[axis]), float(threshold), *map(split, sides))
+        leaves.append(members)
+        return len(leaves) - 1
+
+    return split(np.arange(len(points)))
 
 
 def _visit(
@@ -144,8 +185,8 @@ def _visit(
     if isinstance(tree, int):
         yield tree, rows
         return
-    axis, threshold, below, above = tree
-    offset = positions[rows, axis] - threshold
+    axis, greatest_gap, threshold, below, above = tree
+    offset = np.clip(positions[rows, axis] - threshold, -greatest_gap, greatest_gap)
     yield from _visit(below, positions, radius, rows[offset < radius[rows]])
     yield from _visit(above, positions, radius, rows[offset >= -radius[rows]])
 

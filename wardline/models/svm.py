@@ -1,22 +1,23 @@
 """The linear support vector machine: summed hinge loss plus half the squared weights, on standardized predictors.
 
-When many rows are alike, Spark ML's ``LinearSVC`` stalls at the hinge's kink and stops short of the optimum after
-hundreds of passes. Here the kink is smoothed, less and less, and Newton steps get there in about ten.
+When many rows are alike, Spark ML's ``LinearSVC`` stalls at the hinge's kink and can stop over a percent above
+the least cost, as a test shows. Here the kink is smoothed, less and less, and Newton steps get there in about ten
+passes. A row adds only to the sums of the terms that it has, so a pass costs the same for any number of levels.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
-from wardline.models.examples import Examples, as_matrix, sum_over_rows
-from wardline.models.linear import LinearModel
+from wardline.models.examples import Examples, as_matrix, with_features
+from wardline.models.linear import LinearModel, NotConvergedError
 
-MAX_PASSES = 60
+MAX_PASSES = 500
 # Fitting ends when the duality gap puts the cost within about this share of the least possible.
 TOLERANCE = 1e-3
 # Each pass tries the Newton step at all of these lengths, which saves the passes of a line search.
@@ -35,62 +36,93 @@ class Scaling:
 
     @classmethod
     def of(cls, examples: Examples) -> Self:
-        entries = [F.col("x")[position] for position in range(len(examples.design.names))]
-        moments = examples.train.agg(F.array(*map(F.avg, entries)), F.array(*map(F.stddev_samp, entries))).first()
-        means, deviations = np.nan_to_num(np.array(moments, float))
-        return cls(means, 1 / np.where(deviations > 0, deviations, np.inf))
+        if not examples.train_count:
+            return cls(*np.zeros((2, len(examples.design.names))))
+        moments = Summarizer.metrics("mean", "std").summary(F.col("features"))
+        ((means, deviations),) = with_features(examples.train, examples.design).select(moments).first()
+        return cls(means.toArray(), 1 / np.where(deviations.toArray() > 0, deviations.toArray(), np.inf))
 
     def undo(self, model: LinearModel) -> LinearModel:
         """The model that gives the same margins on the predictors as they are."""
-        weights = np.array(list(model.coefficients.values())) * self.factors
-        coefficients = dict(zip(model.coefficients, weights.tolist(), strict=True))
-        return LinearModel(model.intercept - float(weights @ self.means), coefficients, model.gives_probability)
+        intercept, *weights = self.raw_weights(np.array([[model.intercept, *model.coefficients.values()]]))[0].tolist()
+        return replace(model, intercept=intercept, coefficients=dict(zip(model.coefficients, weights, strict=True)))
 
+    def raw_weights(self, weights: np.ndarray) -> np.ndarray:
+        """``undo`` for rows of weights, each with the intercept first."""
+        scaled = weights[:, 1:] * self.factors
+        return np.column_stack([weights[:, 0] - scaled @ self.means, scaled])
 
-def fit_svm(examples: Examples, label: str, scaling: Scaling) -> LinearModel:
-    """The weights of the standardized predictors, fitted on the training rows."""
-    names = examples.design.names
+    def standardized_sums(self, sums: np.ndarray) -> np.ndarray:
+        """Turn sums of raw terms along the last axis, the constant first, into sums of standardized terms."""
+        constant = sums[..., :1]
+        return np.concatenate([constant, (sums[..., 1:] - constant * self.means) * self.factors], axis=-1)
 
-    def sum_over_training_rows(candidates: np.ndarray, softness: float) -> np.ndarray:
-        summand = partial(_sums_of_batch, label, scaling.means, scaling.factors, candidates, softness)
-        return sum_over_rows(examples.train.select("x", label), summand).reshape(len(candidates), -1)
 
+def fit_svm(examples: Examples, label: str, scaling: Scaling, max_passes: int = MAX_PASSES) -> LinearModel:
+    """The weights of the standardized predictors, fitted on the training rows. An unfinished fit is an error."""
+    design = examples.design
     if examples.has_both_classes(label):
-        intercept, *weights = _minimize(sum_over_training_rows, 1 + len(names)).tolist()
+        intercept, *weights = _minimize(examples, label, scaling, max_passes).tolist()
     else:
-        intercept, weights = (1.0 if examples.train_positives[label] else -1.0), [0.0] * len(names)
-    return LinearModel(intercept, dict(zip(names, weights, strict=True)), gives_probability=False)
+        intercept, weights = (1.0 if examples.train_positives[label] else -1.0), [0.0] * len(design.names)
+    return LinearModel(design, intercept, dict(zip(design.names, weights, strict=True)), gives_probability=False)
 
 
-def _minimize(sums_at: Callable[[np.ndarray, float], np.ndarray], terms: int) -> np.ndarray:
+def _minimize(examples: Examples, label: str, scaling: Scaling, max_passes: int) -> np.ndarray:
     """The best weights, the unpenalized intercept first."""
+    terms = 1 + len(scaling.means)
     penalized = np.arange(terms) > 0
     candidates, softness = np.zeros((1, terms)), 1.0
-    for _ in range(MAX_PASSES):
-        sums, penalties = sums_at(candidates, softness), (penalized * candidates**2).sum(axis=1) / 2
-        best = np.argmin(sums[:, 0] + penalties)
-        weights, (_, hinge, gap), derivatives = candidates[best], sums[best, :3], sums[best, 3:]
-        gradient = derivatives[:terms] + penalized * weights
-        step = -np.linalg.solve(derivatives[terms:].reshape(terms, terms) + np.diag(penalized), gradient)
+    for _ in range(max_passes):
+        cells, totals = _sums(examples, label, scaling.raw_weights(candidates), softness)
+        penalties = (penalized * candidates**2).sum(axis=1) / 2
+        best = np.argmin(totals[:, 0] + penalties)
+        sums = np.bincount(cells, totals[best], 3 + terms + terms**2)
+        weights, (_, hinge, gap), derivatives = candidates[best], sums[:3], sums[3:].reshape(-1, terms)
+        derivatives = scaling.standardized_sums(derivatives)
+        gradient = derivatives[0] + penalized * weights
+        step = -np.linalg.solve(scaling.standardized_sums(derivatives[1:].T) + np.diag(penalized), gradient)
 
         still_to_gain = -gradient @ step
         if gap + still_to_gain <= TOLERANCE * (hinge + penalties[best]):
-            break
+            return weights
         if still_to_gain < gap:
             softness /= 4
         candidates = weights + np.outer(STEP_LENGTHS, step)
-    return weights
-
-
-def _sums_of_batch(
-    label: str, means: np.ndarray, factors: np.ndarray, candidates: np.ndarray, softness: float, batch: pa.RecordBatch
-) -> np.ndarray:
-    """Per candidate: smoothed loss, hinge loss, the duality gap due to smoothing, gradient and curvature."""
-    standardized = np.column_stack([np.ones(len(batch)), (as_matrix(batch["x"]) - means) * factors])
-    signed = standardized * (2 * batch[label].to_numpy() - 1)[:, None]
-    shortfall = 1 - candidates @ signed.T
-    rounded = np.hypot(shortfall, softness)
-    hinge, slope = np.maximum(shortfall, 0), (1 + shortfall / rounded) / 2
-    losses = [(shortfall + rounded) / 2, hinge, hinge - slope * shortfall]
-    curvature = [((signed.T * bend) @ signed).ravel() for bend in softness**2 / (2 * rounded**3)]
-    return np.column_stack([*(loss.sum(axis=1) for loss in losses), -slope @ signed, curvature])
+    raise NotConvergedError(f"the support vector machine of {label} did not converge in {max_passes} passes")
+
+
+def _sums(examples: Examples, label: str, candidates: np.ndarray, softness: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that training rows add to, in order, and each candidate's totals in them.
+
+    Cells hold the smoothed loss, the hinge loss, the duality gap due to smoothing, the gradient and the curvature.
+    """
+    numeric, terms = len(examples.design.numeric), candidates.shape[1]
+    level_counts = np.array([len(levels) for levels in examples.design.levels.values()], int)
+    names = [f"candidate_{number}" for number in range(len(candidates))]
+
+    def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, levels = np.hsplit(as_matrix(batch["x"]), [numeric])
+            indicators = terms - np.cumsum(level_counts[::-1])[::-1] + np.minimum(levels.astype(int), level_counts - 1)
+            term = np.column_stack([np.tile(np.arange(1 + numeric), (len(batch), 1)), indicators])
+            sign = 2 * batch[label].to_numpy()[:, None] - 1
+            value = sign * np.column_stack([np.ones(len(batch)), numbers, levels < level_counts])
+            pair = (terms * (1 + term[:, :, None]) + term[:, None]).reshape(len(batch), -1)
+            product = (value[:, :, None] * value[:, None]).reshape(len(batch), -1)
+            cells, cell_no = np.unique(np.hstack([term, pair]), return_inverse=True)
+
+            sums = {"cell": np.concatenate([range(3), 3 + cells])}
+            for name, weights in zip(names, candidates, strict=True):
+                shortfall = 1 - (weights[term] * value).sum(axis=1, keepdims=True)
+                rounded = np.hypot(shortfall, softness)
+                hinge, slope = np.maximum(shortfall, 0), (1 + shortfall / rounded) / 2
+                losses = [((shortfall + rounded) / 2).sum(), hinge.sum(), (hinge - slope * shortfall).sum()]
+                derivatives = np.hstack([-slope * value, softness**2 / (2 * rounded**3) * product])
+                sums[name] = np.concatenate([losses, np.bincount(cell_no.ravel(), derivatives.ravel())])
+            yield pa.record_batch(sums)
+
+    schema = ", ".join(["cell bigint", *(f"{name} double" for name in names)])
+    parts = examples.train.select("x", label).mapInArrow(summands, schema)
+    cells, *totals = parts.groupBy("cell").sum(*names).toArrow().sort_by("cell").columns
+    return cells.to_numpy(), np.array([total.to_numpy() for total in totals])

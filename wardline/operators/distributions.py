@@ -75,11 +75,13 @@ def density_curves(
     bandwidth: Bandwidth = "scott",
     points: int = GRID_POINTS,
     tail_from: float | None = None,
+    is_counted: bool = False,
 ) -> DataFrame:
     """Each series' Gaussian kernel ``density`` at evenly spaced ``x``; no rows for a constant series.
 
     ``bandwidth`` names a rule of thumb or is a number of standard deviations. The ``curve`` called ``full`` runs
     from minimum to maximum. With ``tail_from``, a series that reaches it also gets a ``tail`` from there on.
+    ``is_counted`` says that the rows are already distinct values with a positive ``frequency``.
     """
     if points < 2:
         raise ValueError(f"a curve needs at least two points, not {points}")
@@ -88,8 +90,9 @@ def density_curves(
     start, high = F.col("start"), F.col("high")
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
     density = F.col("mass") / (F.col("value_count") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    counts = values if is_counted else _count_values(values, by)
     return (
-        lookup(_count_values(values, by), _kernel_settings(values, by, bandwidth), by, "inner")
+        lookup(counts, _kernel_settings(counts, by, bandwidth), by, "inner")
         .select("*", F.inline(curves))
         .where(start <= high)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -123,11 +126,14 @@ def _quantiles_of_counts(counts: DataFrame, by: Sequence[str], probabilities: Ma
     )
 
 
-def _kernel_settings(values: DataFrame, by: Sequence[str], bandwidth: Bandwidth) -> DataFrame:
+def _kernel_settings(counts: DataFrame, by: Sequence[str], bandwidth: Bandwidth) -> DataFrame:
     """Size, extremes and bandwidth of each series that varies."""
-    stats = values.dropna(subset="value").groupBy(*by).agg(
-        F.count("*").alias("value_count"),
-        F.stddev_samp("value").alias("sd"),
+    value, frequency = F.col("value"), F.col("frequency")
+    means = counts.groupBy(*by).agg((F.sum(frequency * value) / F.sum(frequency)).alias("mean"))
+    squares = F.sum(frequency * (value - F.col("mean")) ** 2)
+    stats = lookup(counts, means, by).groupBy(*by).agg(
+        F.sum(frequency).alias("value_count"),
+        F.sqrt(F.try_divide(squares, F.sum(frequency) - 1)).alias("sd"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
@@ -135,7 +141,7 @@ def _kernel_settings(values: DataFrame, by: Sequence[str], bandwidth: Bandwidth)
     if bandwidth == "scott":
         width = F.col("sd") * shrink
     elif bandwidth == "silverman":
-        stats = lookup(stats, quantiles(values, by, QUARTILES).drop("value_count"), by)
+        stats = lookup(stats, _quantiles_of_counts(counts, by, QUARTILES).drop("value_count"), by)
         box_length = F.nullifzero(F.col("q3") - F.col("q1"))
         width = 0.9 * F.least("sd", box_length / 1.34) * shrink
     elif isinstance(bandwidth, int | float) and bandwidth > 0:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.names import named, unique_safe_names
 from wardline.functions.numbers import flag
-from wardline.operators.frames import distinct_values
+from wardline.operators.frames import distinct_values, inline_table
+from wardline.operators.joins import lookup
 
 INTERCEPT = "intercept"
-# Every level becomes a column, so a column with more levels than this is not a category.
-MAX_LEVELS = 4_000
 
 
 def one_hot(value: Column, names: Mapping[str, str]) -> list[Column]:
@@ -23,7 +22,10 @@ def one_hot(value: Column, names: Mapping[str, str]) -> list[Column]:
 
 @dataclass(frozen=True)
 class Design:
-    """The terms of a regression: numeric columns as they are, and an indicator ``column=level`` per listed level."""
+    """The terms of a regression: numeric columns as they are, and an indicator ``column=level`` per listed level.
+
+    There may be any number of levels. Rows carry a number per category rather than its indicators.
+    """
 
     numeric: Sequence[str]
     levels: Mapping[str, Sequence[str]]
@@ -33,7 +35,7 @@ class Design:
         cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = False
     ) -> Self:
         """Find the levels in the data, in code point order. ``drop_first`` makes the first one the baseline."""
-        levels = distinct_values(df, categorical, MAX_LEVELS) if categorical else {}
+        levels = distinct_values(df, categorical) if categorical else {}
         return cls(tuple(numeric), {column: found[int(drop_first) :] for column, found in levels.items()})
 
     def indicator_names(self, column: str) -> list[str]:
@@ -45,19 +47,48 @@ class Design:
         """The names of all terms, without the intercept."""
         return [*self.numeric, *(name for column in self.levels for name in self.indicator_names(column))]
 
-    def terms(self, intercept: bool = False) -> dict[str, Column]:
-        """The expression of each term, by name."""
-        indicators = [flag(named(column) == level) for column, levels in self.levels.items() for level in levels]
-        terms = dict(zip(self.names, [*map(named, self.numeric), *indicators], strict=True))
-        return {INTERCEPT: F.lit(1)} | terms if intercept else terms
+    def encode(self, df: DataFrame, name: str = "x") -> DataFrame:
+        """Add an array of the numeric values, followed by the number of each category's level.
+
+        Levels count from 0, and a value that is not listed, such as the baseline, comes after the last.
+        """
+        numbers = {}
+        for column, levels in self.levels.items():
+            number = f"_level_no_{len(numbers)}"
+            table = inline_table(df.sparkSession, enumerate(levels), "number int, level string").toDF(number, column)
+            df, numbers[number] = lookup(df, table, [column]), F.coalesce(number, F.lit(len(levels)))
+        entries = F.array(*map(named, self.numeric), *numbers.values()).cast("array<double>")
+        return df.withColumn(name, entries).drop(*numbers)
+
+    def level_numbers(self, x: Column) -> dict[str, Column]:
+        """Each category's entry in an encoded array."""
+        return {column: x[at].cast("int") for at, column in enumerate(self.levels, len(self.numeric))}
+
+    def per_term(self, df: DataFrame) -> DataFrame:
+        """Each row once per ``term``, with its ``entry`` in the encoded array and ``level_no``, and once with nulls."""
+        places = [(at, None) for at in range(len(self.numeric))]
+        for at, levels in enumerate(self.levels.values(), len(self.numeric)):
+            places += [(at, level_no) for level_no in range(len(levels))]
+        rows = [(number, name, *place) for number, (name, place) in enumerate(zip(self.names, places, strict=True), 1)]
+        terms = inline_table(df.sparkSession, rows, "term_no int, term string, entry int, level_no int")
+        repeated = df.withColumn("term_no", F.explode(F.sequence(F.lit(0), F.lit(len(rows)))))
+        return lookup(repeated, terms, ["term_no"]).drop("term_no")
 
     def wide(self, df: DataFrame) -> DataFrame:
         """The table with one more, safely named column for the intercept and for each indicator."""
-        added = {name: term for name, term in self.terms(intercept=True).items() if name not in self.numeric}
-        return df.withColumns(dict(zip(unique_safe_names(added, df.columns), added.values(), strict=True)))
+        values = ["1"]
+        for at, levels in enumerate(self.levels.values(), len(self.numeric)):
+            values += [f"int(_encoded[{at}] = {level_no})" for level_no in range(len(levels))]
+        names = unique_safe_names([INTERCEPT, *self.names[len(self.numeric) :]], df.columns)
+        added = (f"{value} AS `{name}`" for value, name in zip(values, names, strict=True))
+        return self.encode(df, "_encoded").selectExpr("*", *added).drop("_encoded")
 
     def long(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """The design matrix with its intercept as one row per key and ``term``, zeros included."""
-        terms = self.terms(intercept=True).items()
-        cells = (F.struct(F.lit(name).alias("term"), term.alias("term_value")) for name, term in terms)
-        return df.select(*key, F.inline(F.array(*cells)))
+        entry, level_no = F.col("_encoded")[F.col("entry")], F.col("level_no")
+        value = F.when(F.col("term").isNull(), 1).when(level_no.isNotNull(), flag(entry == level_no))
+        return self.per_term(self.encode(df, "_encoded").select(*key, "_encoded")).select(
+            *key,
+            F.coalesce("term", F.lit(INTERCEPT)).alias("term"),
+            (value.otherwise(entry) if self.numeric else value).alias("term_value"),
+        )

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardline.functions.names import INDEX_HEADERS, named, safe_name
-from wardline.functions.numbers import nan_to_null
+from wardline.functions.numbers import flag, nan_to_null, row_sum
+from wardline.functions.text import look_up
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -22,14 +23,14 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def stack(tables: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of tables that have the same columns, repeats kept."""
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing_columns), tables)
 
 
-def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def stack_tagged(tables: Mapping[str, DataFrame], tag: str, allow_missing_columns: bool = False) -> DataFrame:
     """Stack named tables, with each row's table name in a leading column."""
-    return stack(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
+    return stack((table.select(F.lit(name).alias(tag), "*") for name, table in tables.items()), allow_missing_columns)
 
 
 def computed_once(columns: Iterable[Column]) -> Column:
@@ -71,12 +72,20 @@ def without_nans(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_values(df: DataFrame, columns: Sequence[str], at_most: int) -> dict[str, list[str]]:
-    """The sorted non-null values of each text column, for values that become columns or separate steps.
+def replace_values(df: DataFrame, changes: Mapping[str, str | None], count: str) -> DataFrame:
+    """Replace whole cells of every text column, each once, and add to each row the ``count`` of those that changed."""
+    changes = {old: new for old, new in changes.items() if old != new}
+    is_listed = {name: named(name).isin(list(changes)) for name, kind in df.dtypes if kind == "string"}
+    replaced = {
+        name: F.when(listed, look_up(named(name), changes)).otherwise(named(name)) for name, listed in is_listed.items()
+    }
+    return df.withColumns(replaced | {count: row_sum([F.lit(0), *map(flag, is_listed.values())])})
 
-    One scan serves all columns. More than ``at_most`` values in all is an error, never a shortened list.
+
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted non-null values of each text column, from one scan.
+
+    Only for values that each become a column, a coefficient or a folder, and so have to be listed anyway.
     """
-    pairs = df.unpivot([], list(columns), "column", "value").dropna().distinct().limit(at_most + 1).collect()
-    if len(pairs) > at_most:
-        raise ValueError(f"{', '.join(columns)}: more than {at_most} distinct values")
+    pairs = df.unpivot([], list(columns), "column", "value").dropna().distinct().collect()
     return {name: sorted(value for column, value in pairs if column == name) for name in columns}

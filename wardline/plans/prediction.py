@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, OUTCOMES, with_outcomes
-from wardline.models.classifiers import (
-    FOREST_DEPTH,
-    FOREST_TREES,
-    ProbabilityModel,
-    fit_forest,
-    fit_naive_bayes,
-    forest_importances,
+from wardline.models.classifiers import FOREST_DEPTH, FOREST_TREES, Forest, fit_forest, fit_naive_bayes
+from wardline.models.elastic_net import Penalty, cross_validate, fit_elastic_net
+from wardline.models.evaluation import (
+    accuracy_and_auc,
+    metrics_of,
+    permutation_importance,
+    ranked_scores,
+    roc_points,
+    score_counts,
 )
-from wardline.models.elastic_net import Penalty, cross_validate
-from wardline.models.evaluation import accuracy_and_auc, permutation_importance, roc_curve
 from wardline.models.examples import Examples
 from wardline.models.inference import wald_tests
 from wardline.models.linear import LinearModel, fit_logistic
@@ -57,17 +57,19 @@ def ptsd_outcome_models(
     scored = _score_outcomes(models, examples.rows).withColumns({"phat0": F.round(1 - phat1, 4), "phat1": phat1})
     columns = ("outcome", "uid", "split", "observed", "phat0", "phat1", "predicted")
 
+    tested = scored.where(F.col("split") == "test").withColumn("score", F.col("phat1"))
+    counts = score_counts(tested, "observed", ["outcome"])
+    ranked = ranked_scores(counts, ["outcome"])
+    per_class = F.posexplode(F.array("negatives", "positives")).alias("observed", "frequency")
+    by_class = counts.select("outcome", F.col("score").alias("value"), per_class).where(F.col("frequency") > 0)
     with Store(spark, output).commit() as commit:
-        predictions = commit.write("predictions", scored.select(*columns))
-        tested = predictions.where(F.col("split") == "test").withColumnRenamed("phat1", "score")
-        reports = {
-            "coefficients": lambda: _rankings(spark, models).coalesce(1),
-            "metrics": lambda: accuracy_and_auc(tested, "observed", ["outcome"]),
-            "roc": lambda: roc_curve(tested, "observed", ["outcome"]),
-            "density": lambda: density_curves(tested.withColumnRenamed("score", "value"), ["outcome", "observed"]),
-        }
-        concurrently(spark, lambda name: commit.write(name, reports[name]()), reports)
-    return predictions
+        return commit.write_all(
+            predictions=scored.select(*columns),
+            coefficients=_rankings(spark, models).coalesce(1),
+            metrics=metrics_of(ranked, ["outcome"]),
+            roc=roc_points(ranked, ["outcome"]),
+            density=density_curves(by_class, ["outcome", "observed"], is_counted=True),
+        )["predictions"]
 
 
 @discarding_intermediates()
@@ -115,16 +117,18 @@ def elastic_net_cross_validation(
     """
     examples = study_examples(spark, data_dir, test_share, seed)
     penalties = [Penalty(strength, l1_share) for strength in strengths for l1_share in l1_shares]
-    candidates = cross_validate(examples, outcome, penalties, folds, seed)
-    best = max(candidates, key=lambda candidate: candidate.cv_auc or 0.0)
+    aucs = cross_validate(examples, outcome, penalties, folds, seed)
+    best = max(aucs, key=lambda penalty: aucs[penalty] or 0.0)
+    model = fit_elastic_net(examples, outcome, best)
     with Store(spark, output).commit() as commit:
-        commit.write("coefficients", best.model.table(spark).coalesce(1))
+        commit.write("coefficients", model.table(spark).coalesce(1))
 
-    test_auc = accuracy_and_auc(best.model.score(examples.test), outcome).first().auc
-    rows = [(*each.penalty, each.cv_auc, each is best, test_auc if each is best else None) for each in candidates]
+    test_auc = accuracy_and_auc(model.score(examples.test), outcome).first().auc
+    rows = [(*penalty, auc, penalty == best, test_auc if penalty == best else None) for penalty, auc in aucs.items()]
     return inline_table(spark, rows, "strength double, l1_share double, cv_auc double, chosen boolean, test_auc double")
 
 
+@discarding_intermediates()
 def random_forest_importance(
     spark: SparkSession,
     data_dir: str,
@@ -133,19 +137,24 @@ def random_forest_importance(
     depth: int = FOREST_DEPTH,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
+    output: str | None = None,
 ) -> DataFrame:
-    """Train a random forest for each outcome, and rank the predictors by how much impurity they remove."""
+    """Train a random forest for each outcome, and rank the predictors by how much impurity they remove.
+
+    Writes ``importances``.
+    """
     examples = study_examples(spark, data_dir, test_share, seed)
     forests = _per_outcome(spark, lambda outcome: fit_forest(examples, outcome, trees, depth, seed))
     rows = []
     for outcome, forest in forests.items():
-        ranked = sorted(forest_importances(forest, examples).items(), key=lambda item: (-item[1], item[0]))
+        ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
         rows += [(outcome, predictor, share, rank) for rank, (predictor, share) in enumerate(ranked, start=1)]
 
     scored = _score_outcomes(forests, examples.test)
     aucs = accuracy_and_auc(scored, "observed", ["outcome"]).select("outcome", F.col("auc").alias("test_auc"))
     importances = inline_table(spark, rows, "outcome string, predictor string, importance double, rank_no int")
-    return importances.join(aucs, "outcome", "left")
+    with Store(spark, output).commit() as commit:
+        return commit.write("importances", importances.join(aucs, "outcome", "left"))
 
 
 @discarding_intermediates()
@@ -178,7 +187,7 @@ def naive_bayes_predictions(
         return commit.write_all(
             predictions=scored.select("uid", "split", "observed", F.col("score").alias("probability"), "predicted"),
             metrics=accuracy_and_auc(model.score(examples.test), outcome),
-            importance=permutation_importance(model.score, examples, outcome, seed),
+            importance=permutation_importance(model, examples, outcome, seed),
         )["predictions"]
 
 
@@ -196,10 +205,19 @@ def nearest_neighbor_predictions(
     return voted.select("uid", "split", "observed", "neighbors", "probability", "predicted")
 
 
+@discarding_intermediates()
 def model_comparison(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, test_share: float = TEST_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    test_share: float = TEST_SHARE,
+    output: str | None = None,
 ) -> DataFrame:
-    """Compare logistic regression, random forest and linear SVM on one split, and name each outcome's best by AUC."""
+    """Compare logistic regression, random forest and linear SVM on one split, and name each outcome's best by AUC.
+
+    Writes ``comparison``.
+    """
     examples = study_examples(spark, data_dir, test_share, seed)
     scaling = Scaling.of(examples)
     fitters = {
@@ -217,7 +235,7 @@ def model_comparison(
     results = accuracy_and_auc(stack(concurrently(spark, test_scores, entrants)), "observed", ["outcome", "model"])
     by_merit = Window.partitionBy("outcome").orderBy(F.desc("auc"), "model")
     listed = inline_table(spark, entrants, "outcome string, model string")
-    return listed.join(results, ["outcome", "model"], "left").select(
+    comparison = listed.join(results, ["outcome", "model"], "left").select(
         "outcome",
         "model",
         F.lit(examples.row_count).cast("bigint").alias("kept_rows"),
@@ -226,6 +244,8 @@ def model_comparison(
         "auc",
         (F.row_number().over(by_merit) == 1).alias("is_best"),
     )
+    with Store(spark, output).commit() as commit:
+        return commit.write("comparison", comparison)
 
 
 def study_examples(spark: SparkSession, data_dir: str, test_share: float, seed: int = DEFAULT_SEED) -> Examples:
@@ -249,7 +269,7 @@ def _rankings(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFra
     return stack_tagged({outcome: model.ranking(spark) for outcome, model in models.items()}, "outcome")
 
 
-def _score_outcomes(models: Mapping[str, LinearModel | ProbabilityModel], rows: DataFrame) -> DataFrame:
+def _score_outcomes(models: Mapping[str, LinearModel | Forest], rows: DataFrame) -> DataFrame:
     scored = {outcome: model.score(_observing(rows, outcome)) for outcome, model in models.items()}
     return stack_tagged(scored, "outcome")
 
