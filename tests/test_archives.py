@@ -9,9 +9,10 @@ from itertools import zip_longest
 import pytest
 
 from tests.made_files import lay_out, write_inbox, zipped
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, stored_rows, write_tables
 from wardline.plans import archives as jobs
-from wardline.sources import archives, inbox
+from wardline.plans.adverse_events import adverse_event_case_series, adverse_event_extract
+from wardline.sources import archives
 from wardline.sources.schemas import DRUG_LINE
 from wardline.sources.store import Store
 from wardline.streaming.adverse_events import stream_adverse_event_watch, watch_store
@@ -171,18 +172,41 @@ def test_load_takes_each_archive_once_across_runs_and_stops(spark, tmp_path, sto
     assert len(store.commits()) == 2
 
 
-def test_archives_too_large_to_hold_are_still_all_or_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "BLOCK_RECORDS", 3)
-    monkeypatch.setattr(inbox, "BLOCKS_IN_MEMORY", 3)
-    table = f"{HEADER}\r\n" + "".join(f"{number}${number}$1$C$é$X$$\r\n" for number in range(2_000))
+def test_large_archives_are_decoded_once_and_are_all_or_nothing(spark, tmp_path, monkeypatch):
+    decode, decodings = archives._drug_table_text, spark.sparkContext.accumulator(0)
+
+    def counted(term, content):
+        decodings.add(1)
+        return decode(term, content)
+
+    monkeypatch.setattr(archives, "_drug_table_text", counted)
+    table = f"{HEADER}\r\n" + "".join(f"{number}${number}$1$C$é$X$$\r\n" for number in range(120_000))
     files = {
         "reports/2020Q1/a.zip": zipped({"drug.txt": table}),
         "reports/2020Q1/b.zip": zipped({"drug.txt": table.encode() + b"\xff"}),
     }
     record = jobs.adverse_event_archive_load(spark, write_inbox(tmp_path, files))
     assert_same_rows(
-        record.drop("file_path", "report_period"), [("loaded", 1, 2_000, 0, 2_000), ("unreadable", 0, 0, 0, 0)]
+        record.drop("file_path", "report_period"), [("loaded", 1, 120_000, 0, 120_000), ("unreadable", 0, 0, 0, 0)]
     )
+    assert decodings.value == len(files)
+
+
+def test_later_jobs_read_what_was_loaded(spark, tmp_path):
+    data, loaded = write_inbox(tmp_path, ODD_FILES), str(tmp_path / "loaded")
+    write_tables(tmp_path, drug_reports=[{"caseid": 1, "primaryid": 10, "report_period": "2018Q1"}])
+    cases = adverse_event_case_series(spark, data, loaded=loaded, output=str(tmp_path / "out"))
+    assert_same_rows(cases, [(1, 11, 2, "2018Q1", True, None)])
+    assert "1,11,2,2018Q1,true,\n" in "".join(part.read_text() for part in tmp_path.glob("out/*/cases_csv/*.csv"))
+    assert not Store(spark, loaded).history("header_differences").isEmpty()
+    assert_same_rows(adverse_event_extract(spark, "unused", loaded=loaded), jobs.adverse_event_archive_extract(spark, data))
+
+
+def test_watch_takes_in_what_was_added_to_its_table(spark, tmp_path):
+    for count in (3, len(ODD_FILES)):
+        data = write_inbox(tmp_path, dict(list(ODD_FILES.items())[:count]))
+        counts = stream_adverse_event_watch(spark, data, batches=1, output=str(tmp_path / "out"))
+        assert_same_rows(counts, watch_counts(plain_archives(data)))
 
 
 def test_watch_counts_cases_across_batches(spark, data_dir):

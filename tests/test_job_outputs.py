@@ -1,9 +1,11 @@
 """What jobs write besides their result, their parameters, and what a rerun or a stop does."""
 
+import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, day, run_sql, stored_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, day, prescription, run_sql, stored_rows, write_tables
 from wardline.clinical.bmi_cohorts import COHORTS, CONTACT_LIST
 from wardline.plans import (
     adverse_events,
@@ -19,21 +21,6 @@ from wardline.plans import (
 from wardline.sources.store import Store
 
 
-def prescription(patient, medication, dose, unit="mg", start="2019-01-01", days=10):
-    """A made-up row that fits either feed."""
-    return {
-        "patient_id": patient,
-        "medication": medication,
-        "medication_dose": dose,
-        "medication_dose_unit": unit,
-        "visit_date": day(start),
-        "medication_duration": days,
-        "medication_duration_value": days,
-        "duration_unit": "Day",
-        "medication_duration_unit": "Day",
-    }
-
-
 def test_each_cohort_gets_a_sorted_list_that_a_rerun_replaces(spark, sample_data, tmp_path):
     standard = bmi.bmi_cohort_contacts(spark, sample_data, output=str(tmp_path))
     for cohort in COHORTS:
@@ -148,3 +135,66 @@ def test_advice_never_reduces_emergency_drugs_and_reports_lookup_gaps(spark, awk
     assert_same_rows(advice.select("emergency", "advice").distinct(), [(True, "keep"), (False, "reduce")])
     unlisted = Store(spark, tmp_path).latest("unlisted").where(F.col("value").isin("0", "alpha", "Alpha"))
     assert_same_rows(unlisted, [("machines", "0"), ("medications", "Alpha")])
+
+
+def test_late_lines_of_an_applied_quarter_are_taken_in(spark, sample_data, tmp_path):
+    lines, store = stored_rows(sample_data, "drug_reports"), Store(spark, tmp_path / "out")
+    late = [lines[0] | {"primaryid": 2**40}, lines[0] | {"caseid": -1}]
+    adverse_events.drug_report_version_upsert(spark, sample_data, output=store.path)
+    earlier_commits = store.commits()
+
+    grown = write_tables(tmp_path, drug_reports=[*reversed(lines), *late])
+    cases = adverse_events.drug_report_version_upsert(spark, grown, output=store.path)
+    assert_matches_sql(cases, adverse_events_sql.DRUG_REPORT_VERSION_UPSERT, grown)
+    new_labels = [commit.label for commit in store.commits() if commit not in earlier_commits]
+    assert new_labels == [f"quarter-{lines[0]['report_period']}"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        bmi.bmi_cohort_contacts,
+        bmi.bmi_workbook_contact_pull,
+        registry.ptsd_eligible_patients,
+        opioids.dual_enrollment_link,
+        inventory.restock_advice,
+    ],
+)
+def test_a_name_in_the_catalog_shows_only_the_newest_run(spark, sample_data, empty_data, tmp_path, job):
+    for data in (sample_data, sample_data, empty_data):
+        result = job(spark, data, table_name="newest_run", output=str(tmp_path))
+        assert spark.table("newest_run").dtypes == result.dtypes
+        assert_same_rows(spark.table("newest_run"), result)
+
+
+def test_lists_are_checked_as_they_are_delivered(spark, sample_data, tmp_path):
+    lists, store = bmi.contact_lists(spark, sample_data, 2).toPandas(), Store(spark, tmp_path / "out")
+    for cohort, rows in lists.groupby("cohort"):
+        rows.drop(columns="cohort").rename(columns=bmi.HEADINGS).to_csv(tmp_path / f"{cohort}.csv")
+
+    def corrections():
+        found = bmi.delivered_list_corrections(spark, sample_data, folder=str(tmp_path), output=store.path)
+        return found, [row.verdict for row in store.latest("verdicts").orderBy("cohort").collect()]
+
+    checked = bmi.bmi_cohort_check(spark, sample_data, deliveries={"clinic": str(tmp_path)})
+    found, verdicts = corrections()
+    assert found.isEmpty() and verdicts == [row.verdict for row in checked.collect()] == ["match"] * 4
+
+    first, *rest = lists[lists.cohort == COHORTS[0]].replace("", None).itertuples(index=False)
+    changed = [first._replace(phone_no="wrong"), *rest, (COHORTS[0], -5, None, None), (COHORTS[0], None, "no id", None)]
+    pd.DataFrame(changed, columns=["Cohort", "ID", "PhoneNo", "Address"]).to_csv(tmp_path / f"{COHORTS[0]}.csv")
+    (tmp_path / f"{COHORTS[1]}.csv").unlink()
+    (tmp_path / f"{COHORTS[2]}.csv").write_bytes(b"\x00\xff not a list")
+    found, verdicts = corrections()
+    assert verdicts == ["differs", "missing", "unreadable", "match"]
+    assert_same_rows(
+        found.where(F.col("cohort") == COHORTS[0]),
+        [(*first, "add", "contact"), (*changed[0], "remove", "contact"), (*changed[-2], "remove", "membership")],
+    )
+
+
+def test_cohorts_from_catalog_tables(spark, sample_data):
+    for name in ("height_weight", "contacts"):
+        spark.read.parquet(f"{sample_data}/{name}.parquet").createOrReplaceTempView(f"clinic_{name}")
+    sources = {"measurements": "table:clinic_height_weight", "contacts": "table:clinic_contacts"}
+    assert_matches_sql(bmi.bmi_cohort_contacts(spark, "unused", **sources), bmi_sql.BMI_COHORT_CONTACTS, sample_data)

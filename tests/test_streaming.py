@@ -1,11 +1,14 @@
 """Streams give the batch answer when rows arrive over several runs, repeat, and a batch is replayed."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, stored_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_rows, write_tables
 from wardline.clinical.prescriptions import unidentified_rows
+from wardline.operators.frames import inline_table
 from wardline.plans.prescriptions import read_feeds
 from wardline.streaming import dispensing, dispensing_sql, opioids, opioids_sql
+from wardline.streaming.running import RowHistory
 
 LOG, FEEDS = ["dispense_log"], ["rx_first", "rx_second"]
 STREAMS = [
@@ -34,3 +37,21 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_data, tmp_path
     if job is opioids.stream_patient_opioid_load:
         rejected = unidentified_rows(*read_feeds(spark, str(data)))
         assert spark.read.parquet(str(output / "quarantine")).count() == rejected.count() > 0
+
+
+@pytest.mark.parametrize(("job", "tables", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+def test_stream_takes_in_what_was_added_to_a_single_file(spark, awkward_data, tmp_path, job, tables, sql):
+    for rows in (slice(50, 150), slice(None)):
+        data = write_tables(tmp_path, **{table: stored_rows(awkward_data, table)[rows] for table in tables})
+        result = job(spark, data, batches=1, output=str(tmp_path / "out"))
+    assert_matches_sql(result, sql, awkward_data)
+
+
+def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    history, schema = RowHistory(str(tmp_path), ["key"], F.col("key") % 2), "key int, value string"
+    history.add(inline_table(spark, [(1, "a"), (2, "a"), (2, None), (4, "a")], schema), 0)
+    (untouched,) = tmp_path.glob("history/part=1/*.parquet")
+    untouched.write_text("deliberately unreadable")
+    for _ in range(2):
+        rows = history.add(inline_table(spark, [(2, None), (2, "b"), (2, "b")], schema), 1)
+        assert_same_rows(rows, [(2, "a", False), (2, None, False), (2, "b", True)])

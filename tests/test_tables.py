@@ -8,13 +8,16 @@ import pandas as pd
 import pytest
 
 from tests.made_files import lay_out
-from tests.support import assert_matches_sql, assert_same_rows, day, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, day, transaction, write_tables
 from wardline.plans import inventory, opioids, opioids_sql, registry, registry_sql, study, study_sql
 from wardline.plans.adverse_events import adverse_event_extract
 from wardline.plans.deliveries import contacts_csv_round_trip
-from wardline.sources.csv_tables import read_csv
+from wardline.sources.csv_tables import QUARANTINE_SETTING, read_csv
+from wardline.sources.store import Store
 from wardline.sources.tables import read_table
 
+LOG_HEADER = "TransactionID,Machine,Day,Medication,Type,AmtRemaining"
+
 
 def test_any_text_survives_csv(spark, tmp_path):
     rng = random.Random(6)
@@ -63,7 +66,7 @@ def test_extract_from_unpacked_drug_tables(spark, tmp_path):
 
 def test_unquoted_text_with_another_separator(spark, tmp_path):
     folder = lay_out(tmp_path, {"a.txt": 'prod_ai$caseid\r\n"open$1\r\nA\\B$n/a\r\n'})
-    table = read_csv(spark, folder, {"caseid": "bigint", "prod_ai": "string"}, separator="$", quoted=False)
+    table = read_csv(spark, folder, {"caseid": "bigint", "prod_ai": "string"}, separator="$", quoted=False, lenient=True)
     assert_same_rows(table, [(1, '"open'), (None, "A\\B")])
 
 
@@ -98,3 +101,50 @@ def test_code_list_without_a_header_keeps_its_zeros(spark, tmp_path):
         code_list_columns=["icd_code", "short_description"],
     )
     assert_same_rows(found, [("STRESS", "ICD-10", "001.10", "stress, acute", 2, 1)])
+
+
+def log_file(*rows):
+    columns = ("transaction_id", "machine_id", "txn_day", "medication", "txn_type", "amt_remaining")
+    return "\n".join([LOG_HEADER, *(",".join(str(row[name]) for name in columns) for row in rows)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        inventory.early_refills,
+        inventory.dispense_sequence_numbers,
+        inventory.emergency_empty_spells,
+        inventory.machine_space_reallotment,
+    ],
+)
+def test_a_resent_transaction_counts_once_in_csv_as_in_parquet(spark, tmp_path, job):
+    moves = [("Withdrawal", 0), ("Refill", 10), ("Withdrawal", 4), ("Refill", 9)]
+    one, two, three, four = (transaction(number, *move) for number, move in enumerate(moves, start=8))
+    lookups = {"machines": [], "medications": [{"med_name": "urgent", "emergency_status": "Yes"}]}
+    lay_out(tmp_path / "dispense_log.csv", {"1.csv": log_file(one, two, two), "2.csv": log_file(two, three, one, four)})
+    as_parquet = write_tables(tmp_path / "parquet", dispense_log=[one, two, three, four], **lookups)
+    assert_same_rows(job(spark, write_tables(tmp_path, **lookups)), job(spark, as_parquet))
+
+
+def test_every_bad_record_is_reported(spark, tmp_path):
+    bad = {
+        "B,1,2020-01-02 00:00:00,x,Refill,5": "txn_day is no date",
+        "C,1,2020-01-03,x, y,Refill,5": "wrong number of fields",
+        "D,1,2020-01-03": "wrong number of fields",
+    }
+    folder = lay_out(tmp_path / "log", {"a.csv": "\n".join([LOG_HEADER, "A,1,2020-01-01,x,Refill,NA", *bad, ""])})
+    with pytest.raises(ValueError, match="3 bad records"):
+        inventory.stockout_counts(spark, "unused", log=folder)
+
+    tolerant = spark.newSession()
+    tolerant.conf.set(QUARANTINE_SETTING, str(tmp_path / "bad"))
+    assert_same_rows(inventory.stockout_counts(tolerant, "unused", log=folder), [(1, "x", 1, 0, 1, 0)])
+    reported = Store(spark, tmp_path / "bad").latest("bad_records").collect()
+    assert {row.record.strip(): row.problem for row in reported} == bad
+
+
+def test_each_file_can_be_given_its_own_machine(spark, tmp_path):
+    same_log = log_file(transaction(1, "Refill", 5))
+    folder = lay_out(tmp_path, {"first.csv": same_log, "second one.csv": same_log, "third.csv": same_log})
+    counts = inventory.stockout_counts(spark, "unused", log=folder, machine_of_file={"second one.csv": 2, "third.csv": 3})
+    assert_same_rows(counts.select("machine_id", "refills"), [(1, 1), (2, 1), (3, 1)])

@@ -129,3 +129,13 @@ def test_first_sheet_with_formatted_text_formulas_and_dates(spark, tmp_path):
     assert_same_rows(
         loaded.drop("file_path"), [(2, "a\rb", 2, day("2020-01-01")), (9, None, None, None), (10, None, None, None)]
     )
+
+
+def test_further_contact_columns_can_be_kept(spark, tmp_path):
+    sheets = {
+        "HeightWeight": [["ID", "Age", "Height (cm)", "Weight (kg)"], [1, 40, 100, 31]],
+        "Contact Info": [["ID", "PhoneNo", "Address", "Best Time", "Age"], [1, "555", "Main St", "noon", "forty"]],
+    }
+    data = write_inbox(tmp_path, {"workbooks/a.xlsx": workbook(sheets)})
+    (row,) = bmi_workbook_contact_pull(spark, data, extra_headings=["Best Time", "Age"]).collect()
+    assert (row.address, row.best_time, row.age_2) == ("Main St", "noon", "forty")

@@ -6,6 +6,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,7 @@ from wardline.plans import (
 )
 from wardline.scratch import discarding_intermediates
 from wardline.session import build_session
-from wardline.sources.csv_tables import write_csv
+from wardline.sources.csv_tables import QUARANTINE_SETTING, write_csv
 from wardline.sources.store import Store
 from wardline.streaming import adverse_events as adverse_event_streams
 from wardline.streaming import dispensing as dispensing_streams
@@ -48,27 +49,28 @@ JOB_MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules whose only positional parameters are a session and a data folder."""
 
     def is_job(function: object) -> bool:
         function = inspect.unwrap(function)
         return inspect.isfunction(function) and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 
-    members = (member for module in JOB_MODULES for member in vars(module).items())
+    members = (member for module in modules for member in vars(module).items())
     return {name: function for name, function in members if is_job(function) and not name.startswith("_")}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, documented by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="wardline", description="Clinical and pharmacy analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="wardline", description="Run one of these jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the input tables")
         command.add_argument("--output", help="the folder to commit the results to")
         command.add_argument("--csv", metavar="FOLDER", help="also write the result as CSV to this new folder")
+        command.add_argument("--quarantine", metavar="FOLDER", help="set bad CSV records aside here instead of failing")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         for parameter in _options(job).values():
@@ -78,13 +80,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 @discarding_intermediates()
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result if asked to, and print its first rows."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of the modules, store its result if asked to, and print its first rows."""
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
 
-    job, spark = jobs()[arguments.job], build_session(arguments.master)
+    job, spark = jobs(modules)[arguments.job], build_session(arguments.master)
+    if arguments.quarantine:
+        spark.conf.set(QUARANTINE_SETTING, arguments.quarantine)
     options = {name: getattr(arguments, name) for name in _options(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.output and "output" not in options:

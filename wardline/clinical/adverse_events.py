@@ -7,23 +7,17 @@ anew. ``prod_ai`` holds a drug's active ingredients, separated by backslashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import (
-    POSSIBLE_PERIODS,
-    fiscal_quarter,
-    fiscal_year,
-    is_period,
-    period_start,
-    periods_of_fiscal_year,
-)
+from wardline.functions.dates import fiscal_quarter, fiscal_year, is_period, period_start, periods_of_fiscal_year
 from wardline.functions.drugs import ingredients_of
-from wardline.functions.text import mentions, tidy
-from wardline.operators.frames import distinct_values
+from wardline.functions.text import blank_to_null, mentions, tidy
 from wardline.operators.joins import lookup
 from wardline.operators.sketches import distinct_estimate, distinct_sketch
+from wardline.scratch import materialize
 
 INGREDIENT = "phenytoin"
 FISCAL_YEAR = 2020
 PRIMARY_SUSPECT = "PS"
+SECONDARY_SUSPECT = "SS"
 
 
 def names_ingredient(ingredient: str) -> Column:
@@ -36,9 +30,10 @@ def ingredient_extract(lines: DataFrame, ingredient: str = INGREDIENT, year: int
     return lines.where(F.col("report_period").isin(periods_of_fiscal_year(year)) & names_ingredient(ingredient))
 
 
-def report_periods(lines: DataFrame) -> list[str]:
-    """The quarters in which the lines were delivered, in order."""
-    return distinct_values(lines, ["report_period"], POSSIBLE_PERIODS)["report_period"]
+def quarter_digests(lines: DataFrame) -> DataFrame:
+    """Each quarter's ``digest``: its number of lines and a sum of their hashes, which ignores their order."""
+    line_hash = F.xxhash64(*lines.columns, *map(F.isnull, lines.columns)).cast("decimal(28,0)")
+    return lines.groupBy("report_period").agg(F.concat_ws(":", F.count("*"), F.sum(line_hash)).alias("digest"))
 
 
 def matching_products(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:
@@ -61,6 +56,28 @@ def newest_versions(lines: DataFrame) -> DataFrame:
     return lookup(lines, newest, ["caseid", *version], "left_semi").distinct()
 
 
+def case_series(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:
+    """One row per case whose newest version mentions an ingredient, with the other products in that version."""
+    matches = F.coalesce(names_ingredient(ingredient), F.lit(False))
+    known = lines.dropna(subset=["caseid", "primaryid"])
+    # Few cases ever mention the ingredient, so the lines of the others need not be shuffled.
+    of_cases = lookup(known, materialize(known.where(matches).select("caseid").distinct()), ["caseid"], "left_semi")
+    versions = of_cases.groupBy("caseid", "primaryid").agg(
+        F.min("report_period").alias("first_period"),
+        F.bool_or(matches).alias("matches"),
+        (F.count_if(matches & F.col("role_cod").isin(PRIMARY_SUSPECT, SECONDARY_SUSPECT)) > 0).alias("suspect"),
+        F.sort_array(F.collect_set(F.when(~matches, blank_to_null(F.col("prod_ai"))))).alias("others"),
+    )
+    cases = versions.groupBy("caseid").agg(
+        F.max_by(F.struct("primaryid", "matches", "suspect", "others"), "primaryid").alias("newest"),
+        F.count("*").alias("versions"),
+        F.min("first_period").alias("first_period"),
+    )
+    other_products = blank_to_null(F.array_join("newest.others", "; ")).alias("other_products")
+    columns = ("caseid", "newest.primaryid", "versions", "first_period", "newest.suspect", other_products)
+    return cases.where("newest.matches").select(*columns)
+
+
 def fiscal_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines and cases of every single ingredient by fiscal year and quarter."""
     mentioned = lines.distinct().select(

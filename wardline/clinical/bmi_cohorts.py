@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.names import named
 from wardline.functions.numbers import any_of
 from wardline.functions.text import names_where
 from wardline.functions.vitals import body_mass_index
-from wardline.operators.frames import inline_table
+from wardline.operators.frames import inline_table, stack_tagged
 from wardline.operators.joins import lookup
 from wardline.operators.reconcile import count_both
+from wardline.scratch import materialize
 
 # The four cohorts and the cut-offs that define them.
 COHORTS = ("Criteria_1", "Criteria_2", "Criteria_3", "Criteria_4")
@@ -49,10 +51,10 @@ def with_bmi(measurements: DataFrame) -> DataFrame:
     return measurements.withColumn("bmi", body_mass_index(F.col("weight_kg"), F.col("height_cm")))
 
 
-def cohort_contacts(
+def reachable_members(
     measurements: DataFrame, contacts: DataFrame, cutoffs: Cutoffs = STANDARD_CUTOFFS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per cohort and distinct contact row of each of its members. Members without one drop out.
+    """Each distinct contact row of a cohort member, with all of its columns and their ``cohorts``.
 
     ``scope`` names columns within which patient ids are matched, such as the workbook that both came from.
     All four cohorts share one join, to which each patient brings one row however often they were measured.
@@ -64,19 +66,41 @@ def cohort_contacts(
         .groupBy(*key)
         .agg(names_where({name: F.bool_or(rule) for name, rule in rules.items()}).alias("cohorts"))
     )
-    reachable = lookup(contacts.select(*key, "phone_no", "address"), members, key, "inner").distinct()
-    return reachable.select(*scope, F.explode("cohorts").alias("cohort"), "patient_id", "phone_no", "address")
+    return lookup(contacts, members, key, "inner").distinct()
+
+
+def by_cohort(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The contact lists: each row of ``reachable_members`` once for each ``cohort``."""
+    details = (named(name) for name in members.columns if name not in (*scope, "cohorts"))
+    return members.select(*scope, F.explode("cohorts").alias("cohort"), *details)
 
 
 def list_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
-    """Per cohort and patient, the ``change`` between two contact lists: added, removed, updated or unchanged."""
-    change = (
-        F.when(F.sum("old_count") == 0, "added")
-        .when(F.sum("new_count") == 0, "removed")
-        .when(F.bool_or(F.col("old_count") != F.col("new_count")), "updated")
-        .otherwise("unchanged")
+    """Per cohort and patient, the ``change`` between two contact lists: added, removed, updated or unchanged.
+
+    A patient's distinct contact rows are compared by their combined hashes, so that no text is shuffled.
+    """
+    details = [named(name) for name in old_lists.columns]
+    digest = F.xxhash64(*details, *map(F.isnull, details))
+    old, new = (F.bit_xor(F.when(F.col("side") == side, digest)) for side in ("old", "new"))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "updated")
+    both = stack_tagged({"old": old_lists, "new": new_lists}, "side")
+    return both.groupBy("cohort", "patient_id").agg(change.otherwise("unchanged").alias("change"))
+
+
+def list_corrections(delivered: DataFrame, expected: DataFrame) -> DataFrame:
+    """The distinct rows to ``add`` to a delivered list or ``remove`` from it, as their ``action``.
+
+    The ``reason`` is ``contact`` if the other list has the patient in that cohort, and otherwise ``membership``.
+    """
+    member, is_expected, is_delivered = ["cohort", "patient_id"], F.col("new_count") > 0, F.col("old_count") > 0
+    rows = materialize(count_both(delivered, expected))
+    sides = rows.groupBy(*member).agg((F.bool_or(is_expected) & F.bool_or(is_delivered)).alias("is_on_both"))
+    return lookup(rows.where(is_expected != is_delivered), sides, member).select(
+        *CONTACT_LIST,
+        F.when(is_expected, "add").otherwise("remove").alias("action"),
+        F.when(F.col("is_on_both"), "contact").otherwise("membership").alias("reason"),
     )
-    return count_both(old_lists, new_lists).groupBy("cohort", "patient_id").agg(change.alias("change"))
 
 
 def turnover(changes: DataFrame) -> DataFrame:

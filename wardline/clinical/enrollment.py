@@ -4,17 +4,19 @@ The input is ``prescriptions.clean_prescriptions``. Both feeds are linked by one
 patient with very many rows is reduced where those rows lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.clinical.prescriptions import FEEDS, from_feed, is_opioid
+from wardline.clinical.prescriptions import FEEDS, MEASUREMENTS, from_feed, is_opioid
 from wardline.functions.drugs import HIGH_DOSE_MME, STANDARD_RULES, DrugRules, round_mme
-from wardline.functions.numbers import flag
+from wardline.functions.numbers import finite, flag
 from wardline.operators.frames import inline_table
+from wardline.operators.joins import lookup
 from wardline.operators.summaries import conditional_rates
 
 ENROLLMENTS = ("first_only", "second_only", "dual")
 EXPOSURES = ("dual", "opioid_both", "high_dose")
+OPIOID_OVERLAPS = ("same_opioid", "different_opioids", "other_dual", "first_only")
 
 
 def link_patients(prescriptions: DataFrame) -> DataFrame:
@@ -24,14 +26,13 @@ def link_patients(prescriptions: DataFrame) -> DataFrame:
     the greatest valid label on any of the patient's rows.
     """
     mme = F.zeroifnull("mme")
-    in_first, in_second = (F.bool_or(from_feed(feed)) for feed in FEEDS)
     return prescriptions.groupBy("patient_id").agg(
-        F.when(in_first & in_second, "dual").when(in_first, "first_only").otherwise("second_only").alias("enrollment"),
+        _enrollment(),
         *(F.max(F.when(from_feed(feed), F.col("opioid"))).alias(f"opioid_{feed}") for feed in FEEDS),
         *(round_mme(F.sum(F.when(from_feed(feed), mme))).alias(f"mme_{feed}") for feed in FEEDS),
         round_mme(F.sum(mme)).alias("mme_total"),
         F.count("*").alias("prescriptions"),
-        F.max(F.when(F.col("deceased").isin(0, 1), F.col("deceased"))).alias("deceased"),
+        _deceased(),
     )
 
 
@@ -105,3 +106,73 @@ def mortality_table(patients: DataFrame, threshold: float = HIGH_DOSE_MME) -> Da
         .groupBy(*(flag(exposed).alias(name) for name, exposed in zip(EXPOSURES, exposures, strict=True)))
         .agg(F.count("*").alias("patients"), F.sum("deceased").alias("deaths"))
     )
+
+
+def measured_patients(rows: DataFrame) -> DataFrame:
+    """From ``stack_feeds``, each patient's ``enrollment`` and their latest finite age, height and weight.
+
+    Each is chosen on its own. Undated rows are the earliest, and among those of one day the greatest value wins.
+    """
+
+    def latest(name: str) -> Column:
+        dated = F.when(finite(F.col(name)).isNotNull(), F.struct("visit_date", name))
+        return F.max(dated)[name].alias(name)
+
+    return rows.dropna(subset="patient_id").groupBy("patient_id").agg(_enrollment(), *map(latest, MEASUREMENTS))
+
+
+def measurement_profile(patients: DataFrame) -> DataFrame:
+    """Describe each measurement of ``measured_patients`` in each enrollment group, empty groups included."""
+    values = patients.unpivot("enrollment", list(MEASUREMENTS), "variable", "value")
+    described = values.groupBy("enrollment", "variable").agg(
+        F.count("*").alias("patients"),
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    cells = [(enrollment, variable) for enrollment in ENROLLMENTS for variable in MEASUREMENTS]
+    listed = inline_table(patients.sparkSession, cells, "enrollment string, variable string")
+    return listed.join(described, ["enrollment", "variable"], "left").fillna(0, ["patients", "value_count"])
+
+
+def mortality_by_overlap(rows: DataFrame, rules: DrugRules = STANDARD_RULES) -> DataFrame:
+    """From ``stack_feeds``, deaths by how the two feeds' opioids overlap, against those expected at that age.
+
+    A patient is expected to die at the rate of all patients with a known outcome in their ten-year age band.
+    """
+    drug = rules.clean_name(F.col("medication"))
+    opioids = (F.collect_set(F.when(from_feed(feed) & drug.isin(*rules.factors), drug)).alias(feed) for feed in FEEDS)
+    decades = F.max(finite(F.col("age"))) / 10
+    band = (decades - F.pmod(decades, F.lit(1.0))).alias("band")
+    patients = rows.dropna(subset="patient_id").groupBy("patient_id").agg(_enrollment(), _deceased(), band, *opioids)
+    overlaps = (F.arrays_overlap(*FEEDS), F.least(*map(F.size, FEEDS)) > 0, F.col("enrollment") == "dual", F.lit(True))
+    exposure = F.coalesce(*map(F.when, overlaps, OPIOID_OVERLAPS)).alias("exposure")
+    cells = patients.dropna(subset="deceased").groupBy(exposure, "band").agg(
+        F.count("*").alias("patients"), F.sum("deceased").alias("deaths")
+    )
+
+    same_band = Window.partitionBy("band")
+    expected = F.col("patients") * (F.sum("deaths").over(same_band) / F.sum("patients").over(same_band))
+    sums = (F.sum(name).alias(name) for name in ("patients", "deaths", "expected_deaths"))
+    totals = cells.withColumn("expected_deaths", expected).groupBy("exposure").agg(*sums)
+    listed = inline_table(rows.sparkSession, zip(OPIOID_OVERLAPS), "exposure string")
+    return listed.join(totals, "exposure", "left").fillna(0).select(
+        "exposure",
+        "patients",
+        "deaths",
+        F.try_divide("deaths", "patients").alias("death_rate"),
+        "expected_deaths",
+        F.try_divide("deaths", "expected_deaths").alias("mortality_ratio"),
+    )
+
+
+def _enrollment() -> Column:
+    in_first, in_second = (F.bool_or(from_feed(feed)) for feed in FEEDS)
+    enrollment = F.when(in_first & in_second, "dual").when(in_first, "first_only").otherwise("second_only")
+    return enrollment.alias("enrollment")
+
+
+def _deceased() -> Column:
+    return F.max(F.when(F.col("deceased").isin(0, 1), F.col("deceased"))).alias("deceased")

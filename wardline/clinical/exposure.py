@@ -12,13 +12,10 @@ from wardline.functions.dates import day_number, from_day_number
 from wardline.functions.drugs import HIGH_DOSE_MME, STANDARD_RULES, DrugRules, round_mme
 from wardline.functions.identifiers import LARGEST_ID, format_id
 from wardline.functions.numbers import flag
-from wardline.operators.intervals import active_levels, extent, number_runs
+from wardline.operators.intervals import active_levels, active_total, extent, number_runs
 from wardline.operators.joins import join_all, lookup
 
 ALERT_WINDOW_DAYS = 30
-# Loads are summed as decimals, so that an ended prescription leaves no residue. Entry errors too large for a
-# decimal are summed on their own, where they cannot swallow the real doses.
-_OVERSIZED_MME = 1e12
 
 
 def overlap_days(prescriptions: DataFrame) -> DataFrame:
@@ -31,15 +28,9 @@ def overlap_days(prescriptions: DataFrame) -> DataFrame:
 def dose_episodes(prescriptions: DataFrame, threshold: float = HIGH_DOSE_MME) -> DataFrame:
     """Each unbroken run of days on which a patient's active prescriptions reach a threshold, with its peak."""
     mme = F.col("mme")
-    oversized = mme >= _OVERSIZED_MME
-    amounts = {
-        "ordinary_mme": F.when(oversized, 0.0).otherwise(mme).cast("decimal(26,14)"),
-        "oversized_mme": F.when(oversized, mme).otherwise(0.0),
-        "oversized_rows": flag(oversized),
-    }
-    load = F.col("ordinary_mme") + F.when(F.col("oversized_rows") > 0, F.col("oversized_mme")).otherwise(0.0)
-    stretches = active_levels(prescriptions.where(mme > 0), ["patient_id"], "visit_date", "duration_days", amounts)
-    high = number_runs(stretches.withColumn("load", round_mme(load)), ["patient_id"], F.col("load") >= threshold)
+    stretches = active_total(prescriptions.where(mme > 0), ["patient_id"], "visit_date", "duration_days", mme)
+    loads = stretches.withColumn("load", round_mme(F.col("total")))
+    high = number_runs(loads, ["patient_id"], F.col("load") >= threshold)
     return high.groupBy("patient_id", "run_no").agg(*extent(), F.max("load").alias("peak_mme")).drop("run_no")
 
 
@@ -71,28 +62,32 @@ def review_list(prescriptions: DataFrame, threshold: float = HIGH_DOSE_MME) -> D
     return signs.fillna(0, ["high_dose_days", "overlap_days", "shared_opioids"])
 
 
-def dual_opioid_alerts(
-    feeds: dict[str, DataFrame], window_days: int = ALERT_WINDOW_DAYS, rules: DrugRules = STANDARD_RULES
-) -> DataFrame:
-    """The distinct pairs of a patient's opioid visits, one from each feed, at most ``window_days`` apart.
+def opioid_visits(rows: DataFrame, rules: DrugRules = STANDARD_RULES) -> DataFrame:
+    """The ``feed``, patient, date and ``drug`` of each dated opioid row of ``stack_feeds`` with a valid id."""
+    named = rows.select("feed", "patient_id", "visit_date", rules.clean_name(F.col("medication")).alias("drug"))
+    return named.where(F.col("drug").isin(*rules.factors)).dropna()
 
-    ``feeds`` is ``prescriptions.align_feeds`` of two tables or two streams. Visits meet within blocks of
+
+def dual_opioid_alerts(visits: DataFrame, window_days: int = ALERT_WINDOW_DAYS) -> DataFrame:
+    """The pairs of a patient's visits, one from each feed, at most ``window_days`` apart and not both known before.
+
+    ``visits`` are distinct ``opioid_visits`` with the flag ``is_new``. They meet within blocks of
     ``window_days + 1`` days, so a join key never has more rows than there are days and opioids in three blocks.
     """
 
-    def visits(feed: str) -> DataFrame:
-        named = feeds[feed].select("patient_id", "visit_date", rules.clean_name(F.col("medication")).alias("drug"))
-        opioids = named.where(F.col("drug").isin(*rules.factors)).dropna().distinct()
+    def of(feed: str) -> DataFrame:
         block = F.floor(day_number(F.col("visit_date")) / (window_days + 1))
-        return opioids.withColumn("block", block).toDF("patient_id", f"{feed}_date", f"{feed}_drug", "block")
+        own = visits.where(from_feed(feed)).select("patient_id", block, "visit_date", "drug", "is_new")
+        return own.toDF("patient_id", "block", f"{feed}_date", f"{feed}_drug", f"{feed}_is_new")
 
-    within_reach = visits("second").withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
+    within_reach = of("second").withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
     return (
-        visits("first")
+        of("first")
         .join(within_reach, ["patient_id", "block"])
         .where(F.abs(F.datediff("first_date", "second_date")) <= window_days)
+        .where(F.col("first_is_new") | F.col("second_is_new"))
         .withColumn("same_drug", F.col("first_drug") == F.col("second_drug"))
-        .drop("block")
+        .drop("block", "first_is_new", "second_is_new")
     )
 
 

@@ -51,7 +51,7 @@ def with_medication(log: DataFrame) -> DataFrame:
 
 
 def activity(log: DataFrame, *by: str) -> DataFrame:
-    """Transactions, withdrawals and stock-outs under both definitions, per group. Also works on a stream."""
+    """Transactions, withdrawals and stock-outs under both definitions, per group."""
     return transactions(log, *by, "txn_type", "amt_remaining").groupBy(*by).agg(
         F.count("*").alias("transaction_count"),
         F.count_if(is_withdrawal()).alias("withdrawals"),

@@ -1,6 +1,6 @@
 """Two health systems' prescription feeds: one layout, standard units, and checks of their raw values.
 
-``stack_feeds``, ``clean_prescriptions`` and ``unidentified_rows`` work on streams as well as on tables.
+``stack_feeds`` and ``unidentified_rows`` work on streams as well as on tables.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from wardline.operators.frames import stack_tagged
 from wardline.operators.joins import full_outer_join
 
 FEEDS = ("first", "second")
+# Only the first feed has these, and ``deceased``.
+MEASUREMENTS = ("age", "height", "weight")
 
 # The common name of each column that a feed calls something else.
 _COMMON_NAMES = {
@@ -30,15 +32,13 @@ def align_feeds(first: DataFrame, second: DataFrame) -> dict[str, DataFrame]:
     """Each feed's raw rows under common names. ``raw_id`` is the id as text, ``patient_id`` its number or null."""
     raw_id = F.col("patient_id")
 
-    def aligned(feed: DataFrame, number: Column, deceased: Column) -> DataFrame:
+    def aligned(feed: DataFrame, number: Column) -> DataFrame:
         return feed.withColumnsRenamed(_COMMON_NAMES).select(
-            raw_id.cast("string").alias("raw_id"), number.alias("patient_id"), *_FIELDS, deceased.alias("deceased")
+            raw_id.cast("string").alias("raw_id"), number.alias("patient_id"), *_FIELDS, *MEASUREMENTS, "deceased"
         )
 
-    return {
-        "first": aligned(first, raw_id, F.col("deceased")),
-        "second": aligned(second, normalize_id(raw_id), F.lit(None).cast("int")),
-    }
+    absent = dict.fromkeys(MEASUREMENTS, F.lit(None).cast("double")) | {"deceased": F.lit(None).cast("int")}
+    return {"first": aligned(first, raw_id), "second": aligned(second.withColumns(absent), normalize_id(raw_id))}
 
 
 def stack_feeds(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -65,9 +65,13 @@ def standardize(first: DataFrame, second: DataFrame, rules: DrugRules = STANDARD
     ``mme`` is 0 for other drugs and null for an opioid of unknown dose. It is left unrounded for adding up.
     Repeated rows stay, which saves a shuffle for questions whose answer they cannot change.
     """
+    return standardize_stacked(stack_feeds(first, second), rules)
+
+
+def standardize_stacked(rows: DataFrame, rules: DrugRules = STANDARD_RULES) -> DataFrame:
+    """``standardize`` for rows in the layout of ``stack_feeds``."""
     standard = (
-        stack_feeds(first, second)
-        .where(F.col("patient_id").isNotNull())
+        rows.where(F.col("patient_id").isNotNull())
         .select(
             "feed",
             "patient_id",

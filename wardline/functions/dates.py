@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # The last day that other systems can represent, in days since 1970-01-01.
 LAST_DAY_NUMBER = (datetime.date.max - datetime.date(1970, 1, 1)).days
-# Four quarters in each four-digit year.
-POSSIBLE_PERIODS = 40_000
 
 
 def in_year(day: Column, year: int) -> Column:

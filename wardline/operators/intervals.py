@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import LAST_DAY_NUMBER, day_number, from_day_number
 
+# A band spans this many powers of ten. A decimal then holds every digit of ten billion of its amounts.
+BAND_DIGITS = 11
+
 
 def active_levels(
     spans: DataFrame, by: Sequence[str], start: str, days: str, amounts: Mapping[str, Column]
@@ -20,16 +23,7 @@ def active_levels(
     Changes are summed per day before the window, so a group brings at most one row per calendar day to it,
     however many spans it has.
     """
-    first = day_number(F.col(start))
-    after_last = F.least(first + F.col(days), F.lit(LAST_DAY_NUMBER + 1))
-    opens = F.struct(first.alias("from_day"), *(amount.alias(name) for name, amount in amounts.items()))
-    closes = F.struct(after_last.alias("from_day"), *((-amount).alias(name) for name, amount in amounts.items()))
-    changes = (
-        spans.where((F.col(days) > 0) & (first <= LAST_DAY_NUMBER))
-        .select(*by, F.inline(F.array(opens, closes)))
-        .groupBy(*by, "from_day")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-    )
+    changes = _changes(spans, by, start, days, amounts)
     timeline = Window.partitionBy(*by).orderBy("from_day")
     return changes.select(
         *by,
@@ -39,6 +33,28 @@ def active_levels(
     ).where(F.col("until_day").isNotNull())
 
 
+def active_total(spans: DataFrame, by: Sequence[str], start: str, days: str, amount: Column) -> DataFrame:
+    """``active_levels`` for one positive double of any magnitude, whose sum becomes ``total``.
+
+    A running sum of doubles would lose a small amount to a large one for good. So amounts are summed as exact
+    decimals within bands of magnitude, and a stretch's bands are added up only at the end.
+    """
+    band = F.floor((F.least(F.greatest(F.log10(amount), F.lit(-100)), F.lit(400)) + 5) / BAND_DIGITS)
+    unit = F.pow(10.0, F.col("band") * BAND_DIGITS)
+    units = F.nanvl(amount / unit, F.lit(1.0)).cast("decimal(28,21)")
+    changes = _changes(spans.withColumn("band", band), [*by, "band"], start, days, {"units": units})
+
+    # Every band of a group gets a row for each of the group's days.
+    bands = F.collect_set("band").over(Window.partitionBy(*by))
+    spread = changes.withColumn("bands", bands).withColumn("each_band", F.explode("bands"))
+    own_units = F.sum(F.when(F.col("band") == F.col("each_band"), F.col("units"))).alias("units")
+    daily = spread.groupBy(*by, "each_band", "from_day").agg(own_units).withColumnRenamed("each_band", "band")
+    timeline, level = Window.partitionBy(*by, "band").orderBy("from_day"), F.col("level")
+    levels = daily.withColumns({"until_day": F.lead("from_day").over(timeline), "level": F.sum("units").over(timeline)})
+    total = F.sum(F.when(level > 0, level * unit).otherwise(0.0)).alias("total")
+    return levels.dropna(subset="until_day").groupBy(*by, "from_day", "until_day").agg(total)
+
+
 def number_runs(stretches: DataFrame, by: Sequence[str], condition: Column) -> DataFrame:
     """The stretches that meet a condition, those that follow one another directly sharing a ``run_no``."""
     breaks_so_far = F.count_if(~condition).over(Window.partitionBy(*by).orderBy("from_day"))
@@ -52,3 +68,17 @@ def extent() -> list[Column]:
         from_day_number(F.max("until_day") - 1).alias("last_day"),
         F.sum(F.col("until_day") - F.col("from_day")).alias("day_count"),
     ]
+
+
+def _changes(spans: DataFrame, by: Sequence[str], start: str, days: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """By how much each amount's sum changes on each ``from_day`` on which a span opens or closes."""
+    first = day_number(F.col(start))
+    after_last = F.least(first + F.col(days), F.lit(LAST_DAY_NUMBER + 1))
+    opens = F.struct(first.alias("from_day"), *(amount.alias(name) for name, amount in amounts.items()))
+    closes = F.struct(after_last.alias("from_day"), *((-amount).alias(name) for name, amount in amounts.items()))
+    return (
+        spans.where((F.col(days) > 0) & (first <= LAST_DAY_NUMBER))
+        .select(*by, F.inline(F.array(opens, closes)))
+        .groupBy(*by, "from_day")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )

@@ -1,13 +1,17 @@
-"""Jobs on the loaded table of adverse-event drug lines."""
+"""Jobs on adverse-event drug lines.
+
+They read the table ``drug_reports`` or, given as ``loaded``, the output of ``adverse_event_archive_load``.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.clinical.adverse_events import (
     FISCAL_YEAR,
     INGREDIENT,
+    case_series,
     case_sketches,
     co_reported,
     estimate_cases,
@@ -16,25 +20,31 @@ from wardline.clinical.adverse_events import (
     matching_products,
     merge_quarters,
     newest_versions,
-    report_periods,
+    quarter_digests,
     reported_names,
 )
+from wardline.functions.dates import periods_of_fiscal_year
+from wardline.operators.frames import inline_table
 from wardline.operators.reconcile import check_value_sets
 from wardline.operators.sketches import frequent_values
 from wardline.operators.spelling import spelling_groups
-from wardline.scratch import materialize
-from wardline.sources.archives import read_unpacked_tables
+from wardline.plans.archives import adverse_event_archive_load, loaded_lines
+from wardline.scratch import discarding_intermediates, materialize
+from wardline.sources.archives import ARCHIVES, read_unpacked_tables
 from wardline.sources.csv_tables import write_csv
-from wardline.sources.schemas import TABLES
+from wardline.sources.schemas import TABLES, ddl
 from wardline.sources.store import Store
 from wardline.sources.tables import read_delivery, read_table
 from wardline.sources.upserts import UpsertTable
 
+_DIGESTS = {"report_period": "string", "digest": "string"}
+
 
 def adverse_event_extract(
     spark: SparkSession,
     data_dir: str,
     *,
+    loaded: str | None = None,
     unpacked: str | None = None,
     ingredient: str = INGREDIENT,
     fiscal_year: int = FISCAL_YEAR,
@@ -42,17 +52,45 @@ def adverse_event_extract(
 ) -> DataFrame:
     """Extract a fiscal year's drug lines that mention an ingredient.
 
-    ``unpacked`` reads text files such as ``reports/*/DRUG*.txt`` instead of the loaded table. Writes ``extract``
+    ``unpacked`` reads text files such as ``reports/*/DRUG*.txt`` instead of a table. Writes ``extract``
     as CSV, and ``rows_per_quarter``.
     """
-    lines = read_unpacked_tables(spark, unpacked) if unpacked else _lines(spark, data_dir)
-    extract = materialize(ingredient_extract(lines, ingredient, fiscal_year))
+    lines = read_unpacked_tables(spark, unpacked) if unpacked else _lines(spark, data_dir, loaded)
+    extract, written = ingredient_extract(lines, ingredient, fiscal_year), Observation()
+    counts = (F.count_if(F.col("report_period") == name).alias(name) for name in periods_of_fiscal_year(fiscal_year))
     with Store(spark, output).commit() as commit:
-        write_csv(extract, commit.path("extract"))
-        commit.write("rows_per_quarter", extract.groupBy("report_period").agg(F.count("*").alias("row_count")))
+        write_csv(extract.observe(written, *counts), commit.path("extract"))
+        filled = [(period, count) for period, count in written.get.items() if count]
+        per_quarter = inline_table(spark, filled, "report_period string, row_count bigint")
+        commit.write("rows_per_quarter", per_quarter.coalesce(1))
     return extract
 
 
+@discarding_intermediates()
+def adverse_event_case_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    pattern: str = ARCHIVES,
+    loaded: str | None = None,
+    ingredient: str = INGREDIENT,
+    output: str | None = None,
+) -> DataFrame:
+    """Load new archives, then list from all reports each case whose newest version mentions an ingredient.
+
+    The archives are loaded into ``loaded``, which also records the unreadable ones and unexpected headers, and are
+    pooled with ``drug_reports``. Writes ``cases``, and the same as CSV in ``cases_csv``.
+    """
+    loaded = Store(spark, loaded).path
+    adverse_event_archive_load(spark, data_dir, folder=folder, pattern=pattern, output=loaded)
+    lines = _lines(spark, data_dir).unionByName(_lines(spark, data_dir, loaded))
+    with Store(spark, output).commit() as commit:
+        cases = commit.write("cases", case_series(lines, ingredient))
+        write_csv(cases, commit.path("cases_csv"))
+    return cases
+
+
 def adverse_event_extract_check(
     spark: SparkSession,
     data_dir: str,
@@ -67,52 +105,69 @@ def adverse_event_extract_check(
     return judge_extracts(ingredient_extract(_lines(spark, data_dir), ingredient, fiscal_year), candidates, output)
 
 
-def drug_report_version_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+@discarding_intermediates()
+def drug_report_version_upsert(
+    spark: SparkSession, data_dir: str, *, loaded: str | None = None, output: str | None = None
+) -> DataFrame:
     """Keep a table of each case's newest version as quarters arrive, so that no case counts twice.
 
-    Quarters are applied in order, one commit each, and those that an earlier run applied are skipped.
+    Quarters are applied in order, one commit each. One that an earlier run applied is skipped unless its lines have
+    changed since. The input is read twice, however many quarters it has.
     """
-    lines, cases = _lines(spark, data_dir), current_cases(Store(spark, output))
-    for period in report_periods(lines):
-        if not cases.store.labelled(f"quarter-{period}"):
-            cases.upsert(f"quarter-{period}", lines.where(F.col("report_period") == period))
-    cases.compact()
+    lines, cases, period = _lines(spark, data_dir, loaded), current_cases(Store(spark, output)), F.col("report_period")
+    pending = quarter_digests(lines).subtract(cases.attached("digests", _DIGESTS)).orderBy(period).collect()
+    if pending:
+        is_pending = period.isin([quarter.report_period for quarter in pending]) | period.isNull()
+        by_quarter = materialize(lines.where(is_pending).withColumn("part", F.xxhash64(period)), partition_by=["part"])
+        for quarter in pending:
+            digest = inline_table(spark, [quarter], ddl(_DIGESTS))
+            own_lines = by_quarter.where(F.col("part") == F.xxhash64(F.lit(quarter.report_period)))
+            cases.upsert(f"quarter-{quarter.report_period}", own_lines, digests=digest)
+    cases.compact_if_outgrown()
     return cases.read()
 
 
-def ingredient_name_matches(spark: SparkSession, data_dir: str, *, ingredient: str = INGREDIENT) -> DataFrame:
+def ingredient_name_matches(
+    spark: SparkSession, data_dir: str, *, loaded: str | None = None, ingredient: str = INGREDIENT
+) -> DataFrame:
     """List every way in which a search term occurs among the ingredients, to vet the term before extracting."""
-    return matching_products(_lines(spark, data_dir), ingredient)
+    return matching_products(_lines(spark, data_dir, loaded), ingredient)
 
 
-def ingredient_fiscal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_fiscal_counts(spark: SparkSession, data_dir: str, *, loaded: str | None = None) -> DataFrame:
     """Count drug lines and cases for every active ingredient by fiscal year and quarter."""
-    return fiscal_counts(_lines(spark, data_dir))
+    return fiscal_counts(_lines(spark, data_dir, loaded))
 
 
-def ingredient_co_reports(spark: SparkSession, data_dir: str, *, ingredient: str = INGREDIENT) -> DataFrame:
+def ingredient_co_reports(
+    spark: SparkSession, data_dir: str, *, loaded: str | None = None, ingredient: str = INGREDIENT
+) -> DataFrame:
     """Find the ingredients reported together with a given one, and how much more often than overall."""
-    return co_reported(_lines(spark, data_dir), ingredient)
+    return co_reported(_lines(spark, data_dir, loaded), ingredient)
 
 
-def approx_cases_per_ingredient(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def approx_cases_per_ingredient(
+    spark: SparkSession, data_dir: str, *, loaded: str | None = None, output: str | None = None
+) -> DataFrame:
     """Estimate each ingredient's distinct cases per quarter and, under a null period, over all quarters.
 
     Writes ``sketches``, from which ``merge_quarters`` and ``estimate_cases`` answer for any range of quarters.
     """
     with Store(spark, output).commit() as commit:
-        quarters = commit.write("sketches", case_sketches(_lines(spark, data_dir)))
+        quarters = commit.write("sketches", case_sketches(_lines(spark, data_dir, loaded)))
     return estimate_cases(quarters.unionByName(merge_quarters(quarters), allowMissingColumns=True))
 
 
-def approx_frequent_drug_names(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
+def approx_frequent_drug_names(
+    spark: SparkSession, data_dir: str, *, loaded: str | None = None, min_share: float = 0.002
+) -> DataFrame:
     """Find the drug names on at least a given share of all lines, with approximate counts."""
-    return frequent_values(reported_names(_lines(spark, data_dir)), "drug_name", min_share)
+    return frequent_values(reported_names(_lines(spark, data_dir, loaded)), "drug_name", min_share)
 
 
-def drug_name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_name_spelling_groups(spark: SparkSession, data_dir: str, *, loaded: str | None = None) -> DataFrame:
     """Group misspelt and variant drug names, and propose each group's most frequent spelling for all of it."""
-    return spelling_groups(reported_names(_lines(spark, data_dir)), "drug_name")
+    return spelling_groups(reported_names(_lines(spark, data_dir, loaded)), "drug_name")
 
 
 def current_cases(store: Store) -> UpsertTable:
@@ -129,5 +184,7 @@ def judge_extracts(
         return commit.write_all(verdicts=verdicts, expected_names=expected.select("prod_ai").distinct())["verdicts"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
+    if loaded:
+        return loaded_lines(Store(spark, loaded)).drop("file_path")
     return read_table(spark, data_dir, "drug_reports")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.clinical.adverse_events import FISCAL_YEAR, INGREDIENT, names_ingredient
 from wardline.functions.dates import periods_of_fiscal_year
-from wardline.scratch import discarding_intermediates, materialize
+from wardline.scratch import discarding_intermediates
 from wardline.sources.archives import (
     ARCHIVES,
     drug_lines,
@@ -45,7 +45,7 @@ def archive_header_check(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, pattern: str = ARCHIVES
 ) -> DataFrame:
     """Find drug tables whose columns differ in name or order from the declared ones, before quarters are stacked."""
-    return header_differences(drug_table_blocks(read_inbox(spark, data_dir, pattern, folder)))
+    return header_differences(drug_table_blocks(read_inbox(spark, data_dir, pattern, folder), mentioning=None))
 
 
 def adverse_event_archive_extract(
@@ -78,20 +78,22 @@ def adverse_event_archive_load(
     """Load the archives that no earlier run loaded into a table divided by quarter, and return the load record.
 
     Lines and record are committed together, so a stopped run neither loses nor doubles rows. Read the result with
-    ``loaded_lines`` and the quarantine with ``rejected_lines``.
+    ``loaded_lines`` and the quarantine with ``rejected_lines``, or give ``output`` to another job as ``loaded``.
+    Each load also adds to ``header_differences``.
     """
     store = Store(spark, output)
     archives = unseen_files(read_inbox(spark, data_dir, pattern, folder), store.history("archives", FILE_LIST))
     if archives is not None:
+        blocks = drug_table_blocks(archives)
         with store.commit("load") as commit:
-            written = commit.write("lines", _sorted_out(archives), partition_by=["outcome", "report_period"])
-            commit.write("archives", _load_record(written))
+            written = commit.write("lines", _sorted_out(blocks), partition_by=["outcome", "report_period"])
+            commit.write_all(archives=_load_record(written), header_differences=header_differences(blocks))
     return store.history("archives", LOAD_RECORD)
 
 
 def extract_from_archives(archives: DataFrame, ingredient: str) -> tuple[DataFrame, DataFrame]:
     """The accepted lines that name an ingredient, and their stored blocks, which also hold headers and problems."""
-    blocks = materialize(drug_table_blocks(archives, mentioning=ingredient))
+    blocks = drug_table_blocks(archives, mentioning=ingredient)
     return drug_lines(blocks).where(names_ingredient(ingredient)).select(*TABLES["drug_reports"]), blocks
 
 
@@ -107,7 +109,7 @@ def rejected_lines(store: Store) -> DataFrame:
     return lines.select(report_period().alias("report_period"), "file_path", "member", "line")
 
 
-def _sorted_out(archives: DataFrame) -> DataFrame:
+def _sorted_out(blocks: DataFrame) -> DataFrame:
     """Everything that a load stores, in one table so that a single pass writes it.
 
     A row's ``outcome`` is ``loaded`` or ``rejected`` for a line, and ``noted`` for the one extra row that stands
@@ -120,8 +122,8 @@ def _sorted_out(archives: DataFrame) -> DataFrame:
         .otherwise(F.col("lines"))
     )
     # A large archive's portions go to many tasks, while small archives of a quarter join up into files of good size.
-    blocks = drug_table_blocks(archives).withColumn("portion", portion())
-    lines = drug_lines(blocks.hint("rebalance", "report_period", "portion").withColumn("lines", with_note))
+    spread = blocks.withColumn("portion", portion()).hint("rebalance", "report_period", "portion")
+    lines = drug_lines(spread.withColumn("lines", with_note))
     outcome = F.when(F.col("line").isNull(), "noted").when(F.col("accepted"), "loaded").otherwise("rejected")
     stored = {
         "outcome": outcome,

@@ -1,6 +1,7 @@
 """Jobs on a clinic's measurement and contact sheets."""
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,25 @@ from wardline.clinical.bmi_cohorts import (
     HIGH_BMI_CUTOFF,
     STANDARD_CUTOFFS,
     Cutoffs,
-    cohort_contacts,
+    by_cohort,
     list_changes,
+    list_corrections,
+    reachable_members,
     snapshot_of,
     turnover,
     with_bmi,
 )
-from wardline.operators.frames import without_nans
+from wardline.filesystem import Location
+from wardline.functions.names import safe_name, unique_safe_names
+from wardline.operators.frames import drop_index_column, inline_table, stack_tagged, without_nans
 from wardline.operators.ordering import row_numbers, top_rows
 from wardline.operators.reconcile import changes_by_key, check_subsets, column_differences, row_differences
-from wardline.scratch import discarding_intermediates, materialize
+from wardline.scratch import discarding_intermediates
+from wardline.session import concurrently
+from wardline.sources.csv_tables import read_csv
 from wardline.sources.inbox import file_problems, read_inbox
-from wardline.sources.store import Commit, Store
+from wardline.sources.schemas import ddl
+from wardline.sources.store import Commit, Store, publish_as
 from wardline.sources.tables import read_delivery, read_table
 from wardline.sources.workbooks import WORKBOOKS, sheet_blocks, sheet_rows
 
@@ -47,19 +55,25 @@ def bmi_cohort_contacts(
     spark: SparkSession,
     data_dir: str,
     *,
+    measurements: str | None = None,
+    contacts: str | None = None,
     snapshot: int = 1,
     bmi_cutoff: float = BMI_CUTOFF,
     high_bmi_cutoff: float = HIGH_BMI_CUTOFF,
     age_cutoff: int = AGE_CUTOFF,
+    table_name: str = "cohort_contacts",
     output: str | None = None,
 ) -> DataFrame:
     """List phone and address of the patients in four overlapping BMI and age cohorts.
 
-    Writes ``contacts``, with one folder per cohort, sorted by patient.
+    ``measurements`` and ``contacts`` may name other sources, such as catalog tables. Writes ``contacts``, with one
+    folder per cohort, sorted by patient, and points ``table_name`` in the catalog at it.
     """
-    lists = contact_lists(spark, data_dir, snapshot, Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff))
+    cutoffs = Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff)
     with Store(spark, output).commit() as commit:
-        return _write_lists(commit, lists)
+        lists = _write_lists(commit, _members(spark, data_dir, snapshot, cutoffs, measurements, contacts))
+    publish_as(lists, table_name, commit.path("contacts"))
+    return lists
 
 
 @discarding_intermediates()
@@ -72,26 +86,34 @@ def bmi_workbook_contact_pull(
     measurement_sheet: str = MEASUREMENT_SHEET,
     contact_sheet: str = CONTACT_SHEET,
     headings: Mapping[str, str] = HEADINGS,
+    extra_headings: Sequence[str] = (),
     bmi_cutoff: float = BMI_CUTOFF,
     high_bmi_cutoff: float = HIGH_BMI_CUTOFF,
     age_cutoff: int = AGE_CUTOFF,
+    table_name: str = "workbook_cohort_contacts",
     output: str | None = None,
 ) -> DataFrame:
     """Turn clinic workbooks into the four cohort contact lists, matching patients within each workbook.
 
-    Writes ``contacts``, with one folder per cohort, and ``problems``, the unreadable workbooks and missing sheets.
+    ``extra_headings`` names further columns of the contact sheet to keep, as text under safe names. Writes
+    ``contacts``, with one folder per cohort, and ``problems``, the unreadable workbooks and missing sheets, and points
+    ``table_name`` in the catalog at the former.
     """
-    headings = {**HEADINGS, **headings}
-    blocks = materialize(sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [measurement_sheet, contact_sheet]))
-    lists = cohort_contacts(
+    extra_names = unique_safe_names(extra_headings, [*HEADINGS, "file_path", "sheet_row", "cohort", "cohorts"])
+    headings = {**HEADINGS, **headings, **dict(zip(extra_names, extra_headings, strict=True))}
+    contact_columns = CONTACT_COLUMNS | dict.fromkeys(extra_names, "string")
+    blocks = sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [measurement_sheet, contact_sheet])
+    members = reachable_members(
         sheet_rows(blocks, {**MEASUREMENT_COLUMNS, "age": "double"}, headings, measurement_sheet),
-        sheet_rows(blocks, CONTACT_COLUMNS, headings, contact_sheet),
+        sheet_rows(blocks, contact_columns, headings, contact_sheet).drop("sheet_row"),
         Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff),
         scope=["file_path"],
     )
     with Store(spark, output).commit() as commit:
         commit.write("problems", file_problems(blocks))
-        return _write_lists(commit, lists)
+        lists = _write_lists(commit, members, scope=["file_path"])
+    publish_as(lists, table_name, commit.path("contacts"))
+    return lists
 
 
 @discarding_intermediates()
@@ -110,7 +132,7 @@ def workbook_sheet_load(
 
     Writes ``rows`` and ``problems``, the unreadable workbooks and missing sheets.
     """
-    blocks = materialize(sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [sheet] if sheet else []))
+    blocks = sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [sheet] if sheet else [])
     with Store(spark, output).commit() as commit:
         return commit.write_all(rows=sheet_rows(blocks, schema, headings), problems=file_problems(blocks))["rows"]
 
@@ -126,10 +148,10 @@ def bmi_cohort_refresh(
     store = Store(spark, output)
     if not store.labelled(f"snapshot-{previous}"):
         with store.commit(f"snapshot-{previous}") as commit:
-            _write_lists(commit, contact_lists(spark, data_dir, previous))
+            _write_lists(commit, _members(spark, data_dir, previous))
     stored = store.read("contacts", store.labelled(f"snapshot-{previous}")[-1:], CONTACT_LIST)
     with store.commit(f"snapshot-{snapshot}") as commit:
-        refreshed = _write_lists(commit, contact_lists(spark, data_dir, snapshot))
+        refreshed = _write_lists(commit, _members(spark, data_dir, snapshot))
         return turnover(commit.write("changes", list_changes(stored, refreshed)))
 
 
@@ -138,13 +160,47 @@ def bmi_cohort_check(
 ) -> DataFrame:
     """Check delivered cohort lists, given as paths by name, against recomputed ones.
 
-    CSV cannot tell empty text from null, so the two count as equal.
+    A delivery is one table with a ``cohort`` column, or a folder with a list per cohort such as ``Criteria_1.csv``.
+    Columns may have their sheet headings. CSV cannot tell empty text from null, so the two count as equal.
     """
-    delivered = {name: read_delivery(spark, path) for name, path in deliveries.items()}
+    delivered = {name: _read_lists_as_they_are(spark, path) for name, path in deliveries.items()}
     candidates = {name: None if lists is None else lists.replace("", None) for name, lists in delivered.items()}
     return judge_contact_lists(contact_lists(spark, data_dir, snapshot).replace("", None), candidates, output)
 
 
+@discarding_intermediates()
+def delivered_list_corrections(
+    spark: SparkSession, data_dir: str, *, folder: str, snapshot: int = 2, output: str | None = None
+) -> DataFrame:
+    """Name each row that must be added to or removed from delivered contact lists.
+
+    ``folder`` has a CSV list per cohort, such as ``Criteria_1.csv``, headed ID, PhoneNo and Address. Rows without an
+    ID are left out. Writes ``corrections``, and ``verdicts``, in which each cohort's list is a ``match``, ``differs``,
+    or is ``missing`` or ``unreadable`` and then counts as empty.
+    """
+    no_rows = inline_table(spark, [], ddl(CONTACT_COLUMNS))
+
+    def read(cohort: str) -> tuple[DataFrame, str | None, str | None]:
+        if not Location(spark, _list_path(folder, cohort)).exists():
+            return no_rows, "missing", None
+        try:
+            return read_csv(spark, _list_path(folder, cohort), CONTACT_COLUMNS), None, None
+        except (ValueError, csv.Error) as error:
+            return no_rows, "unreadable", str(error)
+
+    lists, problems, details = zip(*concurrently(spark, read, COHORTS), strict=True)
+    delivered = stack_tagged(dict(zip(COHORTS, lists, strict=True)), "cohort").dropna(subset="patient_id")
+    expected = contact_lists(spark, data_dir, snapshot).replace("", None)
+    read_as = inline_table(spark, zip(COHORTS, problems, details), "cohort string, problem string, detail string")
+    with Store(spark, output).commit() as commit:
+        corrections = commit.write("corrections", list_corrections(delivered, expected))
+        counts = corrections.groupBy("cohort").agg(F.count("*").alias("corrections"))
+        verdict = F.coalesce("problem", F.when(F.col("corrections") > 0, "differs"), F.lit("match")).alias("verdict")
+        judged = read_as.join(counts, "cohort", "left").fillna(0)
+        commit.write("verdicts", judged.select("cohort", verdict, "corrections", "detail"))
+    return corrections
+
+
 def bmi_sorted_register(spark: SparkSession, data_dir: str, *, snapshot: int = 2) -> DataFrame:
     """Give every patient's BMI with their position in ascending order, missing values last."""
     register = _measured(spark, data_dir, snapshot).select("patient_id", "age", "bmi").distinct()
@@ -177,8 +233,7 @@ def contact_snapshots_equal(spark: SparkSession, data_dir: str, *, old: int = 1,
 
 def contact_lists(spark: SparkSession, data_dir: str, snapshot: int, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> DataFrame:
     """The cohort contact lists of one snapshot of the loaded sheets."""
-    sheets = (snapshot_of(read_table(spark, data_dir, name), snapshot) for name in ("height_weight", "contacts"))
-    return cohort_contacts(*sheets, cutoffs)
+    return by_cohort(_members(spark, data_dir, snapshot, cutoffs))
 
 
 def judge_contact_lists(
@@ -194,6 +249,37 @@ def _measured(spark: SparkSession, data_dir: str, snapshot: int) -> DataFrame:
     return with_bmi(snapshot_of(read_table(spark, data_dir, "height_weight"), snapshot))
 
 
-def _write_lists(commit: Commit, lists: DataFrame) -> DataFrame:
-    """Sorted on the contact details too, so that a patient with very many of them can span tasks."""
-    return commit.write("contacts", lists.orderBy(*CONTACT_LIST), partition_by=["cohort"])
+def _members(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: int,
+    cutoffs: Cutoffs = STANDARD_CUTOFFS,
+    measurements: str | None = None,
+    contacts: str | None = None,
+) -> DataFrame:
+    sources = {"height_weight": measurements, "contacts": contacts}
+    sheets = (snapshot_of(read_table(spark, data_dir, name, source), snapshot) for name, source in sources.items())
+    return reachable_members(*sheets, cutoffs)
+
+
+def _write_lists(commit: Commit, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Contact rows are dealt out in ranges before they are repeated per cohort, so each is shuffled only once.
+
+    The ranges go by the contact details too, so that a patient with very many of them can span tasks.
+    """
+    ranged = members.repartitionByRange(*CONTACT_COLUMNS)
+    lists = by_cohort(ranged, scope).sortWithinPartitions(*CONTACT_LIST)
+    return commit.write("contacts", lists, partition_by=["cohort"])
+
+
+def _list_path(folder: str, cohort: str) -> str:
+    return f"{folder}/{cohort}.csv"
+
+
+def _read_lists_as_they_are(spark: SparkSession, path: str) -> DataFrame | None:
+    """A delivery with whatever columns it has, so that a check can object to them."""
+    lists = {cohort: read_delivery(spark, _list_path(path, cohort)) for cohort in COHORTS}
+    found = {cohort: drop_index_column(rows) for cohort, rows in lists.items() if rows is not None}
+    table = stack_tagged(found, "cohort", allow_missing_columns=True) if found else read_delivery(spark, path)
+    column_names = {safe_name(heading): name for name, heading in HEADINGS.items()}
+    return None if table is None else table.withColumnsRenamed(column_names)

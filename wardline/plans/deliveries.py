@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.clinical.inventory import transactions
 from wardline.operators.frames import stack_tagged
 from wardline.operators.reconcile import key_report
-from wardline.scratch import discarding_intermediates, materialize
+from wardline.scratch import discarding_intermediates
 from wardline.session import concurrently
 from wardline.sources.csv_deliveries import (
     CLAIMS,
@@ -56,7 +56,7 @@ def claims_csv_ingest(
     store = Store(spark, output)
     files = unseen_files(read_inbox(spark, data_dir, pattern, folder), store.history("files", FILE_LIST))
     if files is not None:
-        blocks, is_good = materialize(csv_blocks(files.drop("received_at"))), F.col("status") == "ok"
+        blocks, is_good = csv_blocks(files.drop("received_at")), F.col("status") == "ok"
         with store.commit("load") as commit:
             originals = {name: F.when(~is_good, F.col(name)) for name in ("header", "fields")}
             records = commit.write("records", claim_records(blocks).withColumns(originals))
@@ -91,7 +91,7 @@ def machine_csv_upsert(
 
     files = unseen_files(read_inbox(spark, data_dir, pattern, folder), table.attached("files", FILE_LIST))
     if files is not None:
-        blocks = materialize(csv_blocks(files))
+        blocks = csv_blocks(files)
         records = export_records(blocks)
         table.upsert(
             "exports",
@@ -103,11 +103,17 @@ def machine_csv_upsert(
     return table.read().select(*EXPORT_HEADERS, "source_file")
 
 
+@discarding_intermediates()
 def csv_schema_inference(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, pattern: str = "**.csv"
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, pattern: str = "**.csv", output: str | None = None
 ) -> DataFrame:
-    """Infer column names and types of each delivered CSV file, which shows where files disagree."""
-    return infer_schemas(csv_blocks(read_inbox(spark, data_dir, pattern, folder).drop("received_at")))
+    """Infer column names and types of each delivered CSV file, which shows where files disagree.
+
+    Writes ``columns`` and ``problems``, the files that could not be read.
+    """
+    blocks = csv_blocks(read_inbox(spark, data_dir, pattern, folder).drop("received_at"))
+    with Store(spark, output).commit() as commit:
+        return commit.write_all(columns=infer_schemas(blocks), problems=file_problems(blocks))["columns"]
 
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str, *, keys: Mapping[str, str] = TABLE_KEYS) -> DataFrame:

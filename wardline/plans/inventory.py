@@ -1,28 +1,40 @@
 """Jobs on the transaction log of automated dispensing machines."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.clinical import inventory
 from wardline.clinical.allotment import reallot, slot_usage
 from wardline.clinical.inventory import ADVICE_SHARE, REFILL, SLOT, WITHDRAWAL, transactions, with_medication, year_of
+from wardline.clinical.replay import replay
+from wardline.functions.text import look_up
 from wardline.operators.ordering import row_numbers
 from wardline.operators.summaries import crosstab, profile_columns
 from wardline.scratch import materialize
-from wardline.sources.store import Store
+from wardline.sources.store import Store, publish_as
 from wardline.sources.tables import read_table
 
 YEAR = 2020
+AS_STATED: Mapping[str, int] = {}
 
 
 def stockout_counts(
-    spark: SparkSession, data_dir: str, *, log: str | None = None, year: int = YEAR, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log: str | None = None,
+    machine_of_file: Mapping[str, int] = AS_STATED,
+    year: int = YEAR,
+    output: str | None = None,
 ) -> DataFrame:
     """Count a calendar year's stock-outs per machine and medication, both as refills and as zero balances.
 
-    ``log`` may name another source, such as CSV files. Writes ``counts`` and the year's ``totals``.
+    ``log`` may name another source, such as CSV files. ``machine_of_file`` gives the true machine of such a file by
+    its name, for exports that all state the same one. Writes ``counts`` and the year's ``totals``.
     """
-    slots = inventory.activity(year_of(read_table(spark, data_dir, "dispense_log", log), year), *SLOT)
+    slots = inventory.activity(year_of(_log(spark, data_dir, log, machine_of_file), year), *SLOT)
     with Store(spark, output).commit() as commit:
         counts = commit.write("counts", slots)
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("refills", "zero_balances"))
@@ -30,9 +42,11 @@ def stockout_counts(
     return counts
 
 
-def early_refills(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
+def early_refills(
+    spark: SparkSession, data_dir: str, *, log: str | None = None, machine_of_file: Mapping[str, int] = AS_STATED
+) -> DataFrame:
     """Find the refills made while the machine still held some of the medication."""
-    return inventory.refills_with_stock_left(read_table(spark, data_dir, "dispense_log", log))
+    return inventory.refills_with_stock_left(_log(spark, data_dir, log, machine_of_file))
 
 
 def stockout_distribution(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
@@ -65,11 +79,13 @@ def restock_advice(
     year: int = YEAR,
     frequent_share: float = ADVICE_SHARE,
     rare_share: float = ADVICE_SHARE,
+    table_name: str = "restock_advice",
     output: str | None = None,
 ) -> DataFrame:
     """Advise for each machine which medications to stock more or less of, protecting emergency drugs.
 
-    Writes ``advice``, and ``unlisted``, the machines and medications that the lookup tables lack.
+    Writes ``advice``, and ``unlisted``, the machines and medications that the lookup tables lack, and points
+    ``table_name`` in the catalog at the former.
     """
     machines, medications = _lookups(spark, data_dir)
     slots = inventory.activity(with_medication(year_of(_log(spark, data_dir), year)), *SLOT)
@@ -78,9 +94,17 @@ def restock_advice(
     with Store(spark, output).commit() as commit:
         advice = commit.write("advice", inventory.with_departments(advised, machines).select(*columns))
         commit.write("unlisted", inventory.unlisted(advice, machines, medications))
+    publish_as(advice, table_name, commit.path("advice"))
     return advice
 
 
+def stockout_replay(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, space_percents: Sequence[int] = (50, 100, 150, 200)
+) -> DataFrame:
+    """Replay a year's withdrawals with less and more space per medication, and count stock-outs and unmet demand."""
+    return replay(year_of(_log(spark, data_dir), year), space_percents)
+
+
 def machine_space_reallotment(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Divide each machine's space anew so that a year's demand causes the fewest stock-outs.
 
@@ -120,8 +144,12 @@ def dispense_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("transaction_id", "medication", "transaction_no", "medication_total")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dispense_log")
+def _log(
+    spark: SparkSession, data_dir: str, source: str | None = None, machine_of_file: Mapping[str, int] = AS_STATED
+) -> DataFrame:
+    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    per_file = {"machine_id": F.coalesce(look_up(file_name, machine_of_file), "machine_id")}
+    return read_table(spark, data_dir, "dispense_log", source, per_file if machine_of_file else None)
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -12,15 +12,17 @@ from wardline.clinical.enrollment import (
     link_patients,
     loads_by_enrollment,
     loads_by_feed,
+    measured_patients,
+    measurement_profile,
+    mortality_by_overlap,
     mortality_table,
     opioid_frequencies,
     opioid_rates,
 )
 from wardline.clinical.exposure import dose_episodes, overlap_days, review_list, shared_opioids
-from wardline.clinical.prescriptions import clean_prescriptions, is_opioid, standardize, unidentified_rows
+from wardline.clinical.prescriptions import clean_prescriptions, is_opioid, stack_feeds, standardize, unidentified_rows
 from wardline.functions.drugs import HIGH_DOSE_MME, MME_FACTORS, DrugRules
 from wardline.functions.numbers import percent
-from wardline.models.examples import predictors
 from wardline.models.linear import fit_logistic
 from wardline.operators.distributions import density_curves, histogram
 from wardline.operators.encoding import Design
@@ -28,7 +30,7 @@ from wardline.operators.sketches import approximate_percentiles
 from wardline.operators.summaries import shares
 from wardline.plans.prescriptions import read_feeds
 from wardline.scratch import discarding_intermediates, materialize
-from wardline.sources.store import Store
+from wardline.sources.store import Store, publish_as
 
 
 def dual_enrollment_link(
@@ -38,17 +40,30 @@ def dual_enrollment_link(
     first: str | None = None,
     second: str | None = None,
     factors: Mapping[str, float] = MME_FACTORS,
+    table_name: str = "linked_patients",
     output: str | None = None,
 ) -> DataFrame:
     """Clean and link both feeds into one row per patient, with enrollment, opioid flags and MME.
 
     ``first`` and ``second`` may name other sources, such as CSV files or catalog tables. Writes ``patients``, and
-    ``quarantine``, the rows without a valid id.
+    ``quarantine``, the rows without a valid id, and points ``table_name`` in the catalog at the former.
     """
     feeds = read_feeds(spark, data_dir, first, second)
     patients = link_patients(clean_prescriptions(*feeds, DrugRules(factors=factors))).drop("prescriptions", "deceased")
     with Store(spark, output).commit() as commit:
-        return commit.write_all(patients=patients, quarantine=unidentified_rows(*feeds))["patients"]
+        patients = commit.write_all(patients=patients, quarantine=unidentified_rows(*feeds))["patients"]
+    publish_as(patients, table_name, commit.path("patients"))
+    return patients
+
+
+def enrollment_patient_profile(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Compare age, height and weight of the patients who use one health system with those who use both.
+
+    Writes ``patients``, one row each, with their enrollment and latest measurements.
+    """
+    with Store(spark, output).commit() as commit:
+        patients = commit.write("patients", measured_patients(stack_feeds(*read_feeds(spark, data_dir))))
+    return measurement_profile(patients)
 
 
 def dual_enrollment_opioid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +148,11 @@ def opioid_mortality_rates(spark: SparkSession, data_dir: str, *, threshold: flo
     return cells.withColumn("percent", percent(F.col("deaths"), F.col("patients")).cast("double"))
 
 
+def same_opioid_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether patients given the same opioid by both systems die more often than others of their age."""
+    return mortality_by_overlap(stack_feeds(*read_feeds(spark, data_dir)))
+
+
 @discarding_intermediates()
 def opioid_mortality_model(spark: SparkSession, data_dir: str, *, threshold: float = HIGH_DOSE_MME) -> DataFrame:
     """Model death from dual enrollment, opioids from both systems and a high dose, by penalized logistic regression.
@@ -143,7 +163,7 @@ def opioid_mortality_model(spark: SparkSession, data_dir: str, *, threshold: flo
     cells = materialize(mortality_table(_patients(spark, data_dir), threshold))
     patients = cells.agg(F.zeroifnull(F.sum("patients"))).first()[0]
     survivors_and_deaths = F.array(F.col("patients") - F.col("deaths"), "deaths")
-    weighted = cells.select(predictors(design), F.posexplode(survivors_and_deaths).alias("deceased", "weight"))
+    weighted = design.encode(cells).select("x", F.posexplode(survivors_and_deaths).alias("deceased", "weight"))
     terms = fit_logistic(weighted, design, "deceased", patients, "weight").table(spark)
     return terms.withColumns({"odds_ratio": F.exp("coefficient"), "patients": F.lit(patients).cast("bigint")})
 

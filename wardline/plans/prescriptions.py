@@ -16,11 +16,30 @@ from wardline.clinical.prescriptions import (
     vocabulary,
 )
 from wardline.functions.drugs import DAYS_PER_UNIT, MME_FACTORS, SPELLINGS, UNITS_PER_MG, DrugRules, round_mme
+from wardline.operators.frames import replace_values, stack_tagged
 from wardline.operators.reconcile import compare_value_sets
 from wardline.operators.sampling import DEFAULT_SEED, sample_rows
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table
 
+# Cell values that the feeds are known to use, and what each should read. The last two stand for no value.
+REPLACEMENTS = {
+    "BUPERNORPHINE": "buprenorphine",
+    "BUPRENORPHINE TABLET": "buprenorphine",
+    "dihydrocodeine-acetaminophin-caff": "dihydrocodeine",
+    "tramadol HCL": "tramadol",
+    "BUPRENORPHINE": "buprenorphine",
+    "BUTORPHANOL": "butorphanol",
+    "DIHYDROCODEINE": "dihydrocodeine",
+    "GABAPENTIN": "gabapentin",
+    "IBUPROFEN": "ibuprofen",
+    "TRAMADOL": "tramadol",
+    "MG": "mg",
+    "day": "Day",
+    "None": None,
+    "": None,
+}
+
 
 def rx_clean_feeds(
     spark: SparkSession,
@@ -49,6 +68,32 @@ def rx_clean_feeds(
     return prescriptions
 
 
+def rx_replace_values(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: str | None = None,
+    second: str | None = None,
+    replacements: Mapping[str, str | None] = REPLACEMENTS,
+) -> DataFrame:
+    """Apply one list of old and new values to every text column of both feeds, under the second feed's names."""
+    first_rows, second_rows = (
+        replace_values(feed, replacements, "replaced_cells") for feed in read_feeds(spark, data_dir, first, second)
+    )
+    renamed = {"medication_duration_value": "medication_duration", "medication_duration_unit": "duration_unit"}
+    aligned = first_rows.withColumnsRenamed(renamed).withColumn("patient_id", F.col("patient_id").cast("string"))
+    return stack_tagged({"first": aligned.select(*second_rows.columns), "second": second_rows}, "feed").select(
+        "feed",
+        "patient_id",
+        "visit_date",
+        "medication",
+        "medication_dose",
+        "medication_dose_unit",
+        *renamed.values(),
+        "replaced_cells",
+    )
+
+
 def rx_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per feed and field, the raw values that are missing or cannot be standardized."""
     return completeness(*read_feeds(spark, data_dir))

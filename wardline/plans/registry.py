@@ -19,7 +19,7 @@ from wardline.clinical.diagnoses import (
 )
 from wardline.sources.csv_tables import read_headerless_csv
 from wardline.sources.schemas import TABLES
-from wardline.sources.store import Store
+from wardline.sources.store import Store, publish_as
 from wardline.sources.tables import read_table
 
 
@@ -30,15 +30,19 @@ def ptsd_eligible_patients(
     diagnoses: str | None = None,
     codes: Sequence[str] = PTSD_CODES,
     min_age: int = ADULT_AGE,
+    table_name: str = "ptsd_eligible",
     output: str | None = None,
 ) -> DataFrame:
     """Find the adults with a PTSD diagnosis, who are eligible for the study.
 
-    ``diagnoses`` may name another source, such as CSV files. Writes ``eligible_patients``.
+    ``diagnoses`` may name another source, such as CSV files. Writes ``eligible_patients``, and points
+    ``table_name`` in the catalog at it.
     """
     eligible = eligible_patients(read_table(spark, data_dir, "diagnoses", diagnoses), Eligibility(codes, min_age))
     with Store(spark, output).commit() as commit:
-        return commit.write("eligible_patients", eligible)
+        eligible = commit.write("eligible_patients", eligible)
+    publish_as(eligible, table_name, commit.path("eligible_patients"))
+    return eligible
 
 
 def ptsd_study_attrition(

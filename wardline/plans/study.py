@@ -46,7 +46,7 @@ def ptsd_analytic_table(
     with Store(spark, output).commit() as commit:
         table = commit.write("analytic", analytic_table(read_table(spark, data_dir, "study_cohort", study)))
         commit.write("outcome_counts", tabulate(table, [[outcome] for outcome in OUTCOMES]))
-    publish_as(spark, table_name, commit.path("analytic"))
+    publish_as(table, table_name, commit.path("analytic"))
     return table
 
 

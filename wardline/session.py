@@ -14,30 +14,19 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-# These pay off on a cluster, and apply there unless it or the caller says otherwise.
-CLUSTER_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("wardline").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in CLUSTER_SETTINGS.items():
-        if not is_local(spark) and spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

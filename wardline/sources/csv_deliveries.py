@@ -16,7 +16,7 @@ from wardline.functions.numbers import all_of, any_of
 from wardline.functions.parsing import DECIMAL, parse_as, parse_date, parse_integer
 from wardline.functions.text import blank_to_null
 from wardline.operators.frames import computed_once
-from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions, portion
+from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions, intact, portion
 from wardline.sources.schemas import TABLES
 
 CLAIMS = "claims/*.csv"
@@ -37,7 +37,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     """Each file's ``header`` with blocks of its ``records``. Empty lines and empty files give nothing."""
     blocks = decode_files(files, _decode, "header array<string>, records_before bigint, records array<array<string>>")
     # Validation costs several times as much as this shuffle, and must not stay in the one task of a large file.
-    return blocks.repartition("file_path", portion())
+    return intact(blocks).repartition("file_path", portion())
 
 
 def csv_records(

@@ -1,19 +1,34 @@
 """Tables stored as delimited text, read and written by Spark's own CSV source."""
 
 import csv
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.names import safe_name
+from wardline.functions.names import named, safe_name
 from wardline.functions.parsing import parse_as
-from wardline.operators.frames import inline_table, stack
+from wardline.operators.frames import computed_once, inline_table, stack
+from wardline.operators.joins import lookup
+from wardline.operators.ordering import running_totals
+from wardline.scratch import materialize, materialize_counting
 from wardline.sources.schemas import HEADER_ALIASES, Schema, ddl
+from wardline.sources.store import Store
+
+logger = logging.getLogger(__name__)
+
+# If this names a folder, bad records are committed there and the job goes on without them.
+QUARANTINE_SETTING = "spark.wardline.csv.quarantine"
+# What other tools write, in any case, for a number or date that is missing or not finite.
+MISSING_MARKERS = ("", "na", "nan", "nat", "null", "inf", "-inf", "infinity", "-infinity")
+# As a default, this stands for a record's place among all records, with the files in order of their paths.
+POSITION = "_position"
 
 # RFC 4180: inner quotes are doubled, and spaces are data.
-_STANDARD = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_STANDARD = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _QUOTED = {**_STANDARD, "multiLine": True}
 _UNQUOTED = {"quote": ""}
 
@@ -43,50 +58,93 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: Schema,
-    defaults: Mapping[str, Column] | None = None,
+    defaults: Mapping[str, Column | str] | None = None,
     separator: str = ",",
     quoted: bool = True,
+    lenient: bool = False,
+    overrides: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Read a file, folder or glob of delimited text with headers into a declared schema.
 
     Columns are found by each file's own header, regardless of order, case and punctuation, so a leading index or
     any other undeclared column is left out. A declared column that a file lacks takes its entry in ``defaults``
-    and is otherwise an error. Values that do not fit their type are null. Files without quoting can be split
-    among tasks; quoted ones cannot, because a field may span lines.
+    and is otherwise an error. ``overrides`` replace what was read. Both may refer to a record's ``file_path``.
+
+    A record with a wrong number of fields, or a value that does not fit its type, is bad. All bad records are
+    written out with their text, and are an error unless ``QUARANTINE_SETTING`` is set. If ``lenient``, unfit values
+    are null and misshapen records are set aside.
+
+    The text is parsed once, into scratch space. A quoted file is one task there, because a field may span lines.
     """
     options = {**(_QUOTED if quoted else _UNQUOTED), "header": True, "sep": separator}
-    quoting = csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE
+    quoting, defaults, numbered = csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE, defaults or {}, set()
 
     def read_layout(header_line: str, files: list[str]) -> DataFrame:
         (headings,) = csv.reader([header_line], delimiter=separator, quoting=quoting)
         header = [_comparable(heading) for heading in headings]
         raw = _read_fields(spark, files, len(header), options, crlf=header_line.endswith("\r"))
-
-        def column(name: str) -> Column:
-            for spelling in map(_comparable, (name, HEADER_ALIASES.get(name, name))):
-                if spelling in header:
-                    return parse_as(raw[header.index(spelling)], schema[name])
-            if defaults and name in defaults:
-                return defaults[name].cast(schema[name])
-            raise ValueError(f"{files[0]} has no column {name!r}")
-
-        return raw.select(*(column(name).alias(name) for name in schema))
-
-    layouts = [read_layout(line, files) for line, files in _files_by_header(spark, path).items()]
-    return stack(layouts) if layouts else inline_table(spark, [], ddl(schema))
+        values, problems = [], [F.when(F.col("_misshapen").isNotNull(), "wrong number of fields")]
+        for name, data_type in schema.items():
+            if found := [one for one in map(_comparable, (name, HEADER_ALIASES.get(name, name))) if one in header]:
+                text = F.col(raw.columns[header.index(found[0])])
+                values.append(parse_as(text, data_type).alias(name))
+                is_unfit = named(name).isNull() & ~F.lower(text).isin(*MISSING_MARKERS)
+                problems += [] if lenient else [F.when(is_unfit, f"{name} is no {data_type}")]
+            elif name not in defaults:
+                raise ValueError(f"{files[0]} has no column {name!r}")
+            elif defaults[name] is POSITION:
+                numbered.add(name)
+                values.append(F.lit(None).cast(data_type).alias(name))
+            else:
+                values.append(defaults[name].cast(data_type).alias(name))
+        fields = F.to_csv(F.struct(*raw.columns[: len(header)]), {"sep": separator, **_STANDARD})
+        record = F.when(F.col("_problem").isNotNull(), F.coalesce("_misshapen", fields)).alias("_record")
+        judged = raw.select("*", computed_once(values)).withColumn("_problem", F.coalesce(*problems))
+        return judged.select(*map(named, schema), "file_path", "_order", "_problem", record)
+
+    if not (layouts := [read_layout(line, files) for line, files in _files_by_header(spark, path).items()]):
+        return inline_table(spark, [], ddl(schema))
+    is_bad = F.col("_problem").isNotNull()
+    records, (bad_records,) = materialize_counting(stack(layouts), is_bad)
+    if bad_records:
+        _report(records.where(is_bad), f"{path} has {bad_records} bad records", is_error=not lenient)
+    if numbered:
+        records = _with_position(records).withColumns({name: F.coalesce(named(name), POSITION) for name in numbered})
+    return records.where(~is_bad).withColumns(dict(overrides or {})).select(*map(named, schema))
+
+
+def _report(bad: DataFrame, summary: str, is_error: bool) -> None:
+    folder = bad.sparkSession.conf.get(QUARANTINE_SETTING, None)
+    listed = bad.select("file_path", F.col("_problem").alias("problem"), F.col("_record").alias("record"))
+    with Store(bad.sparkSession, folder).commit() as commit:
+        example = commit.write("bad_records", listed).first()
+    message = f"{summary} ({example.problem}, for one); they are listed in {commit.path('bad_records')}"
+    if is_error and not folder:
+        raise ValueError(f"{message}. Set {QUARANTINE_SETTING} to a folder to keep them there and go on without them")
+    logger.warning(message)
+
+
+def _with_position(records: DataFrame) -> DataFrame:
+    """A file's records are read in one go, so their ``_order`` counts up from wherever its task had got to."""
+    files = records.groupBy("file_path").agg(F.min("_order").alias("_first"), F.count("*").alias("_records"))
+    counted = running_totals(materialize(files), [], ["file_path"], {"_so_far": F.col("_records")})
+    position = F.col("_so_far") - F.col("_records") + F.col("_order") - F.col("_first")
+    return lookup(records, counted, ["file_path"]).withColumn(POSITION, position)
 
 
 def _read_fields(spark: SparkSession, files: list[str], width: int, options: dict, crlf: bool) -> DataFrame:
-    """Records as text columns.
+    """Records as text columns, then the text of a ``_misshapen`` one, its ``file_path`` and its ``_order``.
 
     Left to detect CRLF, Spark would also rewrite it inside quoted fields, so the CR is taken off here instead.
     """
     names = [f"field_{position}" for position in range(width)]
-    raw = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**options, lineSep="\n").csv(files)
-    if not crlf:
-        return raw
-    records = raw.where(~F.col(names[0]).eqNullSafe("\r"))
-    return records.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    counting_fields = {"columnNameOfCorruptRecord": "_misshapen", "columnPruning": False}
+    reader = spark.read.schema(ddl(dict.fromkeys([*names, "_misshapen"], "string")))
+    raw = reader.options(**options, **counting_fields, lineSep="\n").csv(files)
+    if crlf:
+        raw = raw.where(~F.col(names[0]).eqNullSafe("\r"))
+        raw = raw.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    return raw.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("_order"))
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -98,8 +156,10 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
     )
-    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
-    return {header: sorted(map(unquote, files)) for header, files in sorted(layouts)}
+    layouts = defaultdict(list)
+    for file, header in headers.orderBy("file_path").toLocalIterator():
+        layouts[header].append(unquote(file))
+    return layouts
 
 
 def _comparable(header: str) -> str:

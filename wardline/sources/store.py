@@ -99,11 +99,19 @@ class Store:
         return reader.schema(ddl(schema)).parquet(*paths).select(*schema) if schema else reader.parquet(*paths)
 
 
-def publish_as(spark: SparkSession, table_name: str, path: str) -> None:
-    """Make Parquet files the content of a name in the catalog, in place of whatever a previous run published."""
-    files = Location(spark, path).qualified().replace("`", "``")
-    name = ".".join("`" + part.replace("`", "``") + "`" for part in table_name.split("."))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
+def publish_as(table: DataFrame, table_name: str, path: str) -> None:
+    """Give the table that was written to ``path`` a name in the catalog, in place of what a previous run published."""
+
+    def quoted(identifier: str) -> str:
+        return "`" + identifier.replace("`", "``") + "`"
+
+    spark, types = table.sparkSession, {quoted(name): data_type for name, data_type in table.dtypes}
+    # An empty table that is divided into folders has no file from which a view could take its columns.
+    has_files = Location(spark, f"{path}/[^_.]*").matches_anything()
+    columns = (f"CAST({name if has_files else 'NULL'} AS {data_type}) AS {name}" for name, data_type in types.items())
+    rows = f"FROM parquet.{quoted(Location(spark, path).qualified())}" if has_files else "WHERE false"
+    view = ".".join(map(quoted, table_name.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {rows}")
 
 
 def _file_safe(label: str) -> str:

@@ -1,11 +1,14 @@
 """Finding and reading the declared input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.filesystem import Location
 from wardline.operators.frames import normalize_names
-from wardline.sources.csv_tables import read_csv, read_undeclared_csv
+from wardline.operators.joins import lookup
+from wardline.sources.csv_tables import POSITION, read_csv, read_undeclared_csv
 from wardline.sources.schemas import OPTIONAL_COLUMNS, POSITION_COLUMNS, TABLES, ddl
 
 CATALOG_PREFIX = "table:"
@@ -17,20 +20,30 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    source: str | None = None,
+    per_file: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """A declared table, with exactly its declared columns and types.
 
     It comes from the data folder unless ``source`` names another place: Parquet files, ``.csv`` files or a
-    folder of them, or a catalog table as in ``table:clinic.contacts``.
+    folder of them, or a catalog table as in ``table:clinic.contacts``. ``per_file`` replaces columns of CSV files
+    by expressions of their ``file_path``.
     """
     schema, source = TABLES[name], source or table_path(spark, data_dir, name)
+    if per_file and (source.startswith(CATALOG_PREFIX) or not _is_csv(spark, source)):
+        raise ValueError(f"only CSV files can have their {', '.join(per_file)} replaced, and {source} is none")
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
         return table.select(*(F.col(column).cast(data_type) for column, data_type in schema.items()))
     if _is_csv(spark, source):
-        defaults = dict.fromkeys(POSITION_COLUMNS, F.monotonically_increasing_id())
+        defaults = dict.fromkeys(POSITION_COLUMNS, POSITION)
         defaults |= dict.fromkeys(OPTIONAL_COLUMNS.get(name, ()), F.lit(None))
-        return read_csv(spark, source, schema, defaults)
+        table = read_csv(spark, source, schema, defaults, overrides=per_file)
+        return _with_first_line_no(table) if name == "dispense_log" else table
     return spark.read.schema(ddl(schema)).parquet(source)
 
 
@@ -47,6 +60,13 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
     return normalize_names(read_undeclared_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path))
 
 
+def _with_first_line_no(log: DataFrame) -> DataFrame:
+    """A re-sent transaction keeps the place that it first had, which makes it the exact copy that it is elsewhere."""
+    first = log.dropna(subset="transaction_id").groupBy("machine_id", "transaction_id").agg(F.min("line_no"))
+    placed = lookup(log, first, ["machine_id", "transaction_id"])
+    return placed.withColumn("line_no", F.coalesce("min(line_no)", "line_no")).select(*log.columns)
+
+
 def _is_csv(spark: SparkSession, path: str) -> bool:
     """Judged by the path's extension or, if it has neither, by the files in it."""
     if path.lower().endswith((".csv", ".parquet")):

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.filesystem import Location
 from wardline.operators.joins import lookup
 from wardline.sources.schemas import Schema
 from wardline.sources.store import Commit, Store
@@ -76,6 +77,15 @@ class UpsertTable:
         if self._live_commits()[1]:
             self.replace(self.read())
 
+    def compact_if_outgrown(self) -> None:
+        """Compact once the changes are larger than the whole copy, so a small change never rewrites the table."""
+        whole, later = (
+            sum(Location(self.store.spark, commit.path(ROWS)).size() for commit in commits)
+            for commits in self._live_commits()
+        )
+        if later > whole:
+            self.compact()
+
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The newest whole copy, if there is one, and the commits after it."""
         commits = self.store.commits()

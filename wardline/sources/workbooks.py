@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
 from wardline.operators.frames import computed_once
-from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions
+from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions, intact, portion
 from wardline.sources.schemas import Schema
 
 WORKBOOKS = "workbooks/*.xlsx"
@@ -33,7 +33,7 @@ def sheet_blocks(workbooks: DataFrame, sheets: Sequence[str] = ()) -> DataFrame:
 
     A workbook that is unreadable or lacks any of the sheets gives rows with that ``problem`` instead.
     """
-    return decode_files(workbooks.select("file_path", "content"), partial(_decode, list(sheets)), _BLOCK)
+    return intact(decode_files(workbooks.select("file_path", "content"), partial(_decode, list(sheets)), _BLOCK))
 
 
 def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sheet: str | None = None) -> DataFrame:
@@ -53,7 +53,9 @@ def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sh
 
     chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
     positions = header_positions(F.col("header"), (headers.get(name, name) for name in schema))
-    rows = chosen.select("file_path", positions, "rows").select("file_path", "positions", F.inline("rows"))
+    # Typing must not stay in the one task that unpacked a large workbook.
+    spread = chosen.repartition("file_path", portion())
+    rows = spread.select("file_path", positions, "rows").select("file_path", "positions", F.inline("rows"))
     texts = rows.select("file_path", "sheet_row", *starmap(text, enumerate(schema)))
     return texts.select("file_path", "sheet_row", computed_once(map(typed, schema)))
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardline.clinical.adverse_events import INGREDIENT, report_periods
+from wardline.clinical.adverse_events import INGREDIENT
 from wardline.plans.archives import extract_from_archives
-from wardline.scratch import discarding_intermediates, scratch_folder
+from wardline.scratch import scratch_folder
 from wardline.sources.archives import ARCHIVES
 from wardline.sources.inbox import file_problems, path_matches, read_folder
-from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
-from wardline.streaming.running import BATCHES, run_available, stream_table
+from wardline.streaming.running import BATCHES, RowHistory, each_batch, run_available, stream_table
 
 _COUNTS = {"report_period": "string", "ingredient": "string", "drug_lines": "bigint", "cases": "bigint"}
 
@@ -36,7 +35,7 @@ def stream_adverse_event_watch(
         archives = read_folder(spark, folder, pattern, archives_per_batch)
     else:
         archives = stream_table(spark, data_dir, "inbox_files", output, batches).where(path_matches(pattern))
-    run_available(spark, watch_writer(archives, output, ingredient))
+    run_available(watch_writer(archives, output, ingredient))
     return watch_store(spark, output).latest("counts", _COUNTS)
 
 
@@ -46,21 +45,19 @@ def watch_store(spark: SparkSession, output: str) -> Store:
 
 
 def watch_writer(archives: DataFrame, output: str, ingredient: str = INGREDIENT) -> DataStreamWriter:
-    """Commit each batch once. A case may span archives, so the quarters that a batch touches are counted anew."""
-    store = watch_store(archives.sparkSession, output)
+    """Commit each batch once, adding to the counts its lines and those of its cases that are new to their quarter."""
+    store, group = watch_store(archives.sparkSession, output), ["report_period", "ingredient"]
+    seen_cases = RowHistory(output, [*group, "caseid"], F.crc32(F.col("report_period").cast("binary")))
 
-    @discarding_intermediates()
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if store.labelled(f"batch-{batch_id}"):
             return
         arrived, blocks = extract_from_archives(batch, ingredient)
-        touched = F.col("report_period").isin(report_periods(arrived))
-        earlier = store.history("extract", TABLES["drug_reports"]).where(touched)
-        recounted = earlier.unionByName(arrived).groupBy("report_period", F.lower("prod_ai").alias("ingredient")).agg(
-            F.count("*").alias("drug_lines"), F.count_distinct("caseid").alias("cases")
-        )
-        untouched = store.latest("counts", _COUNTS).where(~touched)
+        lines = arrived.select("report_period", F.lower("prod_ai").alias("ingredient"), "caseid")
+        new_cases = seen_cases.add(lines.dropna(subset="caseid"), batch_id).where("is_new")
+        added = lines.select(*group, F.lit(1), F.lit(0)).union(new_cases.select(*group, F.lit(0), F.lit(1)))
+        counts = store.latest("counts", _COUNTS).union(added).groupBy(*group).sum("drug_lines", "cases").toDF(*_COUNTS)
         with store.commit(f"batch-{batch_id}") as commit:
-            commit.write_all(extract=arrived, problems=file_problems(blocks), counts=untouched.unionByName(recounted))
+            commit.write_all(extract=arrived, problems=file_problems(blocks), counts=counts)
 
-    return archives.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{output}/checkpoint")
+    return each_batch(archives, output, add_batch)

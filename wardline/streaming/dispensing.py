@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.clinical.inventory import EVENT_ORDER, SLOT, activity, latest_readings, stock_readings
+from wardline.functions.dates import day_number
 from wardline.scratch import scratch_folder
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
 from wardline.sources.upserts import UpsertTable
-from wardline.streaming.running import BATCHES, AggregateTable, run_available, stream_table
+from wardline.streaming.running import BATCHES, RowHistory, TotalsTable, each_batch, run_available, stream_table
+
+# Transactions are remembered in one folder per this many days.
+DAYS_PER_PART = 7
 
 _DAY = {"machine_id": "bigint", "txn_day": "date"}
 _DAILY_COUNTS = _DAY | dict.fromkeys(("transaction_count", "withdrawals", "refills", "zero_balances"), "bigint")
@@ -21,7 +25,7 @@ def stream_daily_stockouts(
 ) -> DataFrame:
     """Keep each machine's daily withdrawal and stock-out counts current as transactions stream in."""
     output = output or scratch_folder(spark)
-    run_available(spark, daily_counts_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
+    run_available(daily_counts_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
     return daily_counts(spark, output).read()
 
 
@@ -30,19 +34,25 @@ def stream_current_stock(
 ) -> DataFrame:
     """Keep a live table of what each machine holds of each medication."""
     output = output or scratch_folder(spark)
-    run_available(spark, stock_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
+    run_available(stock_writer(stream_table(spark, data_dir, "dispense_log", output, batches), output))
     slots = stock(spark, output).read().withColumn("is_empty", F.col("amt_remaining") <= 0)
     return slots.select(*SLOT, "transaction_id", "txn_day", "amt_remaining", "is_empty", "last_refill_day")
 
 
-def daily_counts(spark: SparkSession, output: str) -> AggregateTable:
+def daily_counts(spark: SparkSession, output: str) -> TotalsTable:
     """The stored counts per machine and day."""
-    return AggregateTable(spark, output, _DAILY_COUNTS, list(_DAY))
+    return TotalsTable(spark, output, _DAILY_COUNTS, list(_DAY))
 
 
 def daily_counts_writer(log: DataFrame, output: str) -> DataStreamWriter:
     """Count each transaction once, on its own day, in whichever batches it and its copies arrive."""
-    return daily_counts(log.sparkSession, output).writer(activity(log, *_DAY))
+    counts = daily_counts(log.sparkSession, output)
+    history = RowHistory(output, list(_DAY), F.floor(day_number(F.col("txn_day")) / DAYS_PER_PART))
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        counts.update(activity(history.add(batch, batch_id), *_DAY), batch_id)
+
+    return each_batch(log.select("transaction_id", *_DAY, "txn_type", "amt_remaining"), output, recount)
 
 
 def stock(spark: SparkSession, output: str) -> UpsertTable:
@@ -51,10 +61,10 @@ def stock(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def stock_writer(log: DataFrame, output: str) -> DataStreamWriter:
-    """Upsert each batch's latest readings. The merge goes by event order, so the stream needs no state."""
+    """Upsert each batch's latest readings. The merge goes by event order, so the stream needs no history."""
     table = stock(log.sparkSession, output)
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
         table.upsert(f"batch-{batch_id}", latest_readings(readings))
 
-    return stock_readings(log).writeStream.foreachBatch(upsert).option("checkpointLocation", f"{output}/checkpoint")
+    return each_batch(stock_readings(log), output, upsert)

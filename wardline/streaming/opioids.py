@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.clinical.enrollment import link_patients
-from wardline.clinical.exposure import ALERT_WINDOW_DAYS, dual_opioid_alerts
-from wardline.clinical.prescriptions import align_feeds, clean_prescriptions, unidentified_rows
+from wardline.clinical.exposure import ALERT_WINDOW_DAYS, dual_opioid_alerts, opioid_visits
+from wardline.clinical.prescriptions import stack_feeds, standardize_stacked, unidentified_rows
 from wardline.functions.drugs import HIGH_DOSE_MME
 from wardline.scratch import scratch_folder
-from wardline.sources.schemas import ddl
-from wardline.streaming.running import BATCHES, AggregateTable, run_available, stream_table
+from wardline.sources.store import Store
+from wardline.streaming.running import BATCHES, RowHistory, TotalsTable, each_batch, run_available, stream_table
+
+# Prescriptions are remembered in this many folders, by a hash of the patient. An output must keep its number.
+PATIENT_BUCKETS = 64
 
 _LOADS = {
     "patient_id": "bigint",
@@ -43,7 +46,7 @@ def stream_patient_opioid_load(
     """
     output = output or scratch_folder(spark)
     feeds = _stream_feeds(spark, data_dir, output, batches)
-    run_available(spark, patient_loads_writer(*feeds, output, threshold), quarantine_writer(*feeds, output))
+    run_available(patient_loads_writer(*feeds, output, threshold), quarantine_writer(*feeds, output))
     return patient_loads(spark, output).read()
 
 
@@ -57,13 +60,13 @@ def stream_dual_opioid_alerts(
 ) -> DataFrame:
     """Raise an alert when both health systems prescribe a patient an opioid within a few weeks of each other."""
     output = output or scratch_folder(spark)
-    run_available(spark, alerts_writer(*_stream_feeds(spark, data_dir, output, batches), output, window_days))
-    return spark.read.schema(ddl(_ALERTS)).parquet(f"{output}/alerts")
+    run_available(alerts_writer(*_stream_feeds(spark, data_dir, output, batches), output, window_days))
+    return Store(spark, f"{output}/table").history("alerts", _ALERTS)
 
 
-def patient_loads(spark: SparkSession, output: str) -> AggregateTable:
+def patient_loads(spark: SparkSession, output: str) -> TotalsTable:
     """The stored load of each patient."""
-    return AggregateTable(spark, output, _LOADS, ["patient_id"])
+    return TotalsTable(spark, output, _LOADS, ["patient_id"])
 
 
 def patient_loads_writer(
@@ -71,26 +74,37 @@ def patient_loads_writer(
 ) -> DataStreamWriter:
     """Upsert the patients whose totals a batch changed. A row repeated in a later batch counts once."""
     flags = {"dual": F.col("enrollment") == "dual", "high_dose": F.col("mme_total") >= threshold}
-    loads = link_patients(clean_prescriptions(first, second)).withColumns(flags).select(*_LOADS)
-    return patient_loads(first.sparkSession, output).writer(loads)
+    table, history = patient_loads(first.sparkSession, output), _patient_history(output)
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        patients = link_patients(standardize_stacked(history.add(batch, batch_id)))
+        table.update(patients.withColumns(flags).select(*_LOADS), batch_id)
+
+    return each_batch(stack_feeds(first, second).dropna(subset="patient_id"), output, recount)
 
 
 def quarantine_writer(first: DataFrame, second: DataFrame, output: str) -> DataStreamWriter:
-    """Append the rows without a valid id to ``quarantine``."""
-    return _appending(unidentified_rows(first, second), output, "quarantine")
+    """Append the rows without a valid id to ``quarantine``. Spark's file sink shows each to readers exactly once."""
+    sink = {"path": f"{output}/quarantine", "checkpointLocation": f"{output}/quarantine_checkpoint"}
+    return unidentified_rows(first, second).writeStream.format("parquet").options(**sink)
 
 
 def alerts_writer(
     first: DataFrame, second: DataFrame, output: str, window_days: int = ALERT_WINDOW_DAYS
 ) -> DataStreamWriter:
     """Append each alert to ``alerts`` in the batch that brings the later of its two rows."""
-    return _appending(dual_opioid_alerts(align_feeds(first, second), window_days), output, "alerts")
+    store, history = Store(first.sparkSession, f"{output}/table"), _patient_history(output)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        if not store.labelled(f"batch-{batch_id}"):
+            with store.commit(f"batch-{batch_id}") as commit:
+                commit.write("alerts", dual_opioid_alerts(history.add(batch, batch_id), window_days))
+
+    return each_batch(opioid_visits(stack_feeds(first, second)), output, raise_alerts)
 
 
-def _appending(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """Spark's file sink logs the files of each batch, so readers see every row exactly once."""
-    path = f"{output}/{name}"
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}_checkpoint")
+def _patient_history(output: str) -> RowHistory:
+    return RowHistory(output, ["patient_id"], F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_BUCKETS)))
 
 
 def _stream_feeds(spark: SparkSession, data_dir: str, output: str, batches: int) -> list[DataFrame]:

@@ -1,15 +1,19 @@
-"""Reading stored tables as streams, and writing a stream's updates to a stored table."""
+"""Reading stored tables as streams, and remembering what a stream has seen.
+
+Rows may come however late, so nothing can be forgotten. What has been seen therefore lives in a partitioned table
+rather than in Spark's state store, and a batch reads only the parts that it touches.
+"""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.filesystem import Location
-from wardline.session import SHUFFLE_PARTITIONS_SETTING, is_local, shuffle_partitions
+from wardline.operators.joins import lookup
+from wardline.scratch import discarding_intermediates, materialize, materialize_counting
 from wardline.sources.schemas import TABLES, Schema, ddl
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table, table_path
@@ -21,28 +25,27 @@ BATCHES = 3
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, batches: int = BATCHES) -> DataFrame:
     """A declared table as a stream that delivers its present files in about ``batches`` batches.
 
-    A Parquet folder is read in place, and files added later are picked up. A single file or a CSV table is first
-    cut into several Parquet files, once, below ``output``.
+    A Parquet folder is read in place, and files added later are picked up. A single file or a CSV table is copied
+    into Parquet files below ``output``, and whenever it has changed, the rows that the copy lacks are added.
     """
-    path, schema = table_path(spark, data_dir, name), ddl(TABLES[name])
+    path = table_path(spark, data_dir, name)
     if not (path.endswith(".parquet") and Location(spark, path).is_folder()):
-        pieces = Store(spark, f"{output}/input/{name}")
-        if not pieces.commits():
-            table = read_table(spark, data_dir, name)
-            with pieces.commit() as commit:
-                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(commit.path(name))
-        path = pieces.commits()[-1].path(name)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
+        path = _stage_new_rows(spark, data_dir, name, Store(spark, f"{output}/input/{name}"), batches)
+    files_per_batch = max(1, math.ceil(Location(spark, path).file_count() / batches))
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands over every batch with its id. After a stop, the last one may be handed over again."""
+    tidy = discarding_intermediates()(process)
+    return stream.writeStream.foreachBatch(tidy).option("checkpointLocation", f"{output}/checkpoint")
+
+
+def run_available(*writers: DataStreamWriter) -> None:
     """Start the streams, and wait until they have processed all that has arrived. If one fails, all stop."""
     queries = []
     try:
-        with _state_sized_for_the_machine(spark):
-            queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()
     finally:
@@ -50,40 +53,62 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
-class AggregateTable:
-    """The stored result of a streaming aggregation. Each batch upserts the keys whose totals it changed."""
+class RowHistory:
+    """The distinct rows of a stream's batches, in a folder per value of ``part``, an integer that follows ``key``."""
+
+    def __init__(self, output: str, key: Sequence[str], part: Column):
+        self.path = f"{output}/history"
+        self.key = list(key)
+        self.part = F.coalesce(part.cast("bigint"), F.lit(0))
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch, and return all distinct rows so far of the keys in it. ``is_new`` marks its own.
+
+        Only what earlier batches recorded counts as known, so a batch that is replayed gets the same answer.
+        """
+        spark, columns = batch.sparkSession, batch.columns
+        arrived = materialize(batch.distinct())
+        touched = {f"part={part}" for (part,) in arrived.select(self.part).distinct().collect()}
+        folders = [f"{self.path}/{name}" for name in Location(spark, self.path).children() if name in touched]
+        stamped = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if folders:
+            recorded = spark.read.schema(stamped.schema).option("basePath", self.path).parquet(*folders).drop("part")
+            keys = arrived.select(*self.key).distinct()
+            earlier = lookup(recorded.where(F.col("batch_id") < batch_id), keys, self.key, "left_semi")
+            is_new = (F.min("batch_id") == batch_id).alias("is_new")
+            rows = materialize(earlier.unionByName(stamped).groupBy(*columns).agg(is_new))
+        new = rows.where("is_new").select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        new.withColumn("part", self.part).hint("rebalance", "part").write.parquet(self.path, "append", "part")
+        return rows
+
+
+class TotalsTable:
+    """Stored totals per key, of which each batch replaces those that it counted anew."""
 
     def __init__(self, spark: SparkSession, output: str, schema: Schema, key: list[str]):
-        self._checkpoint = f"{output}/checkpoint"
         versioned = {**schema, "batch_id": "bigint"}
         self._table = UpsertTable(Store(spark, f"{output}/table"), versioned, key, keep_newest(key, ["batch_id"]))
 
-    def writer(self, aggregated: DataFrame) -> DataStreamWriter:
+    def update(self, totals: DataFrame, batch_id: int) -> None:
         """A batch that is replayed after a stop writes the same totals again, which changes nothing."""
-
-        def upsert(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert(f"batch-{batch_id}", changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-        updates = aggregated.writeStream.outputMode("update")
-        return updates.foreachBatch(upsert).option("checkpointLocation", self._checkpoint)
+        self._table.upsert(f"batch-{batch_id}", totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self._table.read().drop("batch_id")
 
 
-@contextmanager
-def _state_sized_for_the_machine(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start on a single machine no more state stores than it has cores.
-
-    Unlike a batch job's small partitions, Spark never merges them, and each writes files in every batch.
-    """
-    configured, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or configured <= cores:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+@discarding_intermediates()
+def _stage_new_rows(spark: SparkSession, data_dir: str, name: str, versions: Store, batches: int) -> str:
+    """Bring the copy of a table up to date. It is compared row by row, so an update that stopped is completed."""
+    copy, schema = f"{versions.path}/rows", ddl(TABLES[name])
+    version = Location(spark, table_path(spark, data_dir, name)).version()
+    if [commit.label for commit in versions.commits()[-1:]] != [version]:
+        new = read_table(spark, data_dir, name)
+        if Location(spark, copy).exists():
+            new = new.exceptAll(spark.read.schema(schema).parquet(copy))
+        new, (count,) = materialize_counting(new, F.lit(True))
+        with versions.commit(version):
+            new.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(copy, "append")
+    return copy
