@@ -199,7 +199,8 @@ def test_later_jobs_read_what_was_loaded(spark, tmp_path):
     assert_same_rows(cases, [(1, 11, 2, "2018Q1", True, None)])
     assert "1,11,2,2018Q1,true,\n" in "".join(part.read_text() for part in tmp_path.glob("out/*/cases_csv/*.csv"))
     assert not Store(spark, loaded).history("header_differences").isEmpty()
-    assert_same_rows(adverse_event_extract(spark, "unused", loaded=loaded), jobs.adverse_event_archive_extract(spark, data))
+    extract = adverse_event_extract(spark, "unused", loaded=loaded)
+    assert_same_rows(extract, jobs.adverse_event_archive_extract(spark, data))
 
 
 def test_watch_takes_in_what_was_added_to_its_table(spark, tmp_path):

@@ -66,7 +66,8 @@ def test_extract_from_unpacked_drug_tables(spark, tmp_path):
 
 def test_unquoted_text_with_another_separator(spark, tmp_path):
     folder = lay_out(tmp_path, {"a.txt": 'prod_ai$caseid\r\n"open$1\r\nA\\B$n/a\r\n'})
-    table = read_csv(spark, folder, {"caseid": "bigint", "prod_ai": "string"}, separator="$", quoted=False, lenient=True)
+    schema = {"caseid": "bigint", "prod_ai": "string"}
+    table = read_csv(spark, folder, schema, separator="$", quoted=False, lenient=True)
     assert_same_rows(table, [(1, '"open'), (None, "A\\B")])
 
 
@@ -146,5 +147,6 @@ def test_every_bad_record_is_reported(spark, tmp_path):
 def test_each_file_can_be_given_its_own_machine(spark, tmp_path):
     same_log = log_file(transaction(1, "Refill", 5))
     folder = lay_out(tmp_path, {"first.csv": same_log, "second one.csv": same_log, "third.csv": same_log})
-    counts = inventory.stockout_counts(spark, "unused", log=folder, machine_of_file={"second one.csv": 2, "third.csv": 3})
+    machines = {"second one.csv": 2, "third.csv": 3}
+    counts = inventory.stockout_counts(spark, "unused", log=folder, machine_of_file=machines)
     assert_same_rows(counts.select("machine_id", "refills"), [(1, 1), (2, 1), (3, 1)])

@@ -11,7 +11,6 @@ from wardline.clinical.prescriptions import FEEDS, MEASUREMENTS, from_feed, is_o
 from wardline.functions.drugs import HIGH_DOSE_MME, STANDARD_RULES, DrugRules, round_mme
 from wardline.functions.numbers import finite, flag
 from wardline.operators.frames import inline_table
-from wardline.operators.joins import lookup
 from wardline.operators.summaries import conditional_rates
 
 ENROLLMENTS = ("first_only", "second_only", "dual")

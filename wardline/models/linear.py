@@ -45,7 +45,8 @@ class LinearModel:
         """What each entry of an encoded array adds to the margin."""
         effects = [x[at] * self.coefficients[name] for at, name in enumerate(self.design.numeric)]
         for column, level_no in self.design.level_numbers(x).items():
-            effects.append(number_array([*map(self.coefficients.get, self.design.indicator_names(column)), 0])[level_no])
+            weights = [self.coefficients[name] for name in self.design.indicator_names(column)]
+            effects.append(number_array([*weights, 0])[level_no])
         return effects
 
     def margin(self, x: Column) -> Column:
