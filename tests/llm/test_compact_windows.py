@@ -58,9 +58,7 @@ def test_edited_passages_are_found_and_heavily_edited_ones_are_not(spark):
 def test_a_passage_in_a_third_of_the_rows_pairs_each_with_the_first_and_not_with_all(spark):
     texts = {n: joined(prose(n, 30), prose("hot" if n % 3 == 0 else -n, 60), prose(n + 0.5, 30)) for n in range(300)}
     pairs = similar_passages(texts_table(spark, texts)).select("doc_order", "source_doc_order", "start", "end")
-    assert sorted(pairs.where("source_doc_order = 0").collect()) == [(n, 0, 30, 90) for n in range(3, 300, 3)]
-    # Texts 45 and 90 also share, by chance, the word after the passage.
-    assert pairs.where("source_doc_order > 0").collect() == [(90, 45, 30, 91)]
+    assert sorted(pairs.collect()) == [(n, 0, 30, 90) for n in range(3, 300, 3)]
 
 
 def test_earlier_documents_with_only_pieces_of_a_passage_do_not_hide_it(spark):
@@ -73,6 +71,19 @@ def test_earlier_documents_with_only_pieces_of_a_passage_do_not_hide_it(spark):
     assert removed == {10 * case + 5: [(20, 80)] for case in range(30)}
 
 
+def test_a_passage_that_drifts_from_copy_to_copy_is_followed(spark):
+    rng, versions, expected = random.Random(2), {}, set()
+    for case in range(12):
+        passage, ids = prose(case, 60), rng.sample(range(100 * case, 100 * case + 100), 20)
+        for step, doc_id in enumerate(ids):
+            passage[6 + 6 * (step % 8)] = f"changed{doc_id}"
+            versions[doc_id] = joined(prose((doc_id, "before"), 30), passage, prose((doc_id, "after"), 30))
+        # One change leaves a similarity of 51 / 61, so the later of two successive versions is a near repeat.
+        expected |= set(map(max, ids, ids[1:]))
+    found = {doc_id for doc_id, spans in removed_by_id(texts_table(spark, versions)).items() if spans}
+    assert len(found & expected) >= 0.98 * len(expected)
+
+
 def test_recall_against_comparing_all_aligned_windows(spark):
     rng, texts, wanted = random.Random(1), {}, {}
     for case in range(150):

@@ -40,7 +40,8 @@ def test_unrelated_single_words_never_look_alike(spark):
 
 def test_odd_texts(spark):
     long = joined(prose("long", 200_000))
-    pairs = [(None, ""), (" \n", ""), ("Two  Words", "two\nwords"), (long, long), (None, "word"), (long, long[:-700_000])]
+    pairs = [(None, ""), (" \n", ""), ("Two  Words", "two\nwords"), (long, long)]
+    pairs += [(None, "word"), (long, long[:-700_000])]
     *equal, unrelated, half = likenesses(spark, pairs)
     assert equal == [1.0] * 4 and unrelated < 0.1 and 0.45 < half < 0.7
 

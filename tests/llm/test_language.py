@@ -85,7 +85,8 @@ def test_calibrated_scores_match_the_accuracy_when_labels_are_noisy(spark):
 
 def test_texts_in_no_learned_language_are_rejected(spark, model):
     known = text_in("aa", "new")
-    docs = with_clashing_columns(texts_table(spark, [(1, known), (1, known), (None, known), (2, None), (3, "漢字" * 9)]))
+    rows = [(1, known), (1, known), (None, known), (2, None), (3, "漢字" * 9)]
+    docs = with_clashing_columns(texts_table(spark, rows))
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes and [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 1]
 

@@ -38,7 +38,7 @@ def test_harmless_differences(spark):
     cases = {
         "# LICENCED UNDER THE TERMS OF THE\n# MIT LICENCE": ["MIT"],
         "under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
-        "(c) 2001 Nobody. All rights\n * reserved. Licensed under CC-BY-SA 4.0": ["all-rights-reserved", "CC-BY-SA-4.0"],
+        "(c) Nobody. All rights\n * reserved. Licensed under CC-BY-SA 4.0": ["all-rights-reserved", "CC-BY-SA-4.0"],
         QUOTED["MIT"].replace("associated", "related"): ["MIT"],
         "Do not sell. Licensed under the Apache License 2.0.": ["Apache-2.0"],
     }

@@ -18,8 +18,9 @@ from wardline.operators.frames import inline_table
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 LAYOUTS = [
-    "<header><h1>{junk}</h1>{menu}</header><main><article><header><h1>{title}</h1></header>{body}<footer>{junk}</footer>"
-    "</article><section id='comments'><article><p>{rant}</p></article></section></main><aside><p>{rant}</p></aside>",
+    "<header><h1>{junk}</h1>{menu}</header><main><article><header><h1>{title}</h1></header>{body}"
+    "<footer>{junk}</footer></article><section id='comments'><article><p>{rant}</p></article></section></main>"
+    "<aside><p>{rant}</p></aside>",
     "<div id=cookieBar>{junk}</div><div class='content-sidebar-wrap'><div class='post tag-social'><h1>{title}</h1>"
     "<div class='ad-slot'>{junk}</div><div>{body}</div></div><div class=sidebar><p>{junk}</div></div>",
     "<div class=x1>{menu}</div><div class=x2><h1>{title}</h1>{body}</div><div class=x3><div><a href=/u>{junk}</a>"
@@ -116,8 +117,10 @@ def test_sample_pages(spark, sample_data):
 
 
 def test_odd_rows_and_empty_table(spark):
-    rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "plain 😀"), (3, "u", "<p>two words</p>" * 30_000)]
+    rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "plain 😀")]
+    rows.append((3, "u", "<p>two words</p>" * 30_000))
     pages = with_clashing_columns(inline_table(spark, rows, PAGE_SCHEMA))
     result = extract_main_text(pages, fit_block_labeller(pages)).orderBy("page_id")
-    assert [(row.text[:7], row.n_chars) for row in result.collect()] == [("", 0)] * 3 + [("plain 😀", 7), ("two wor", 299_999)]
+    expected = [("", 0)] * 3 + [("plain 😀", 7), ("two wor", 299_999)]
+    assert [(row.text[:7], row.n_chars) for row in result.collect()] == expected
     assert extract_main_text(pages.limit(0), fit_block_labeller(pages.limit(0))).collect() == []

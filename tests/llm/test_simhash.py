@@ -45,8 +45,8 @@ def test_sample_documents(spark, sample_data):
 
 def test_odd_texts(spark):
     long = joined(prose("long", 70_000))
-    odd = [None, "", " \n", "ONE", "one", "É", "é", "a b\tc", "a\xa0b c", "a b c d e", "x " * 300, long, long + " end"]
-    texts = dict(enumerate(odd))
+    odd = [None, "", " \n", "ONE", "one", "É", "é", "a b\tc", "a\xa0b c", "a b c d e", "x " * 300]
+    texts = dict(enumerate([*odd, long, long + " end"]))
     assert sorted(near_duplicate_groups(texts_table(spark, texts)).collect()) == brute_force(texts)
 
 
@@ -74,7 +74,8 @@ def test_no_link_is_lost_between_tiles_cells_or_lanes(spark, simhash):
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other, third = (joined(prose(seed, 400)) for seed in range(3))
     rows = [(5, text, "en", "a", 1), (2, text.upper(), "en", "b", 2), (None, text, None, None, None)]
-    rows += [(7, other, "en", "a", 3), (7, other, "en", "a", 3), (7, other, "de", None, 3), (7, "same id", "en", "a", 4)]
+    rows += [(7, other, "en", "a", 3), (7, other, "en", "a", 3), (7, other, "de", None, 3)]
+    rows += [(7, "same id", "en", "a", 4)]
     rows += [(None, third, "en", "a", 5), (None, third, "en", "a", 5), (8, None, "en", "a", 6), (9, "", "en", "a", 7)]
     docs = with_clashing_columns(inline_table(spark, rows, DOCUMENT_SCHEMA))
     kept = drop_near_duplicates(docs)

@@ -57,7 +57,8 @@ def test_sample_documents(spark, sample_data):
 
 def test_fifty_words_go_and_forty_nine_stay_also_at_the_end_of_a_very_long_text(spark):
     passage = prose("passage", 50)
-    texts = {1: joined(prose(1, 9), passage), 2: joined(passage[:49], prose(2, 9)), 3: joined(prose(3, 300_000), passage)}
+    texts = {1: joined(prose(1, 9), passage), 2: joined(passage[:49], prose(2, 9))}
+    texts[3] = joined(prose(3, 300_000), passage)
     docs = texts_table(spark, texts)
     report = removal_report(docs, repeated_spans(docs)).select("doc_id", "removed_spans")
     assert dict(report.collect()) == {1: [], 2: [], 3: [(300_000, 300_050)]}

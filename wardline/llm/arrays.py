@@ -14,9 +14,14 @@ CHUNK_ROWS = 2**12
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch of texts into chunks. No text is cut, so a task's memory follows its longest text."""
-    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES // CHUNK_ROWS)
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy())
+
+
+def slices_by_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows with the given numbers of bytes into chunks."""
+    sizes = np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)
     chunk_no = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
-    return (slice(start, stop) for start, stop in pairwise([*np.flatnonzero(opens_run(chunk_no)), len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([*np.flatnonzero(opens_run(chunk_no)), len(sizes)]))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

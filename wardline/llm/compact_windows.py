@@ -7,17 +7,22 @@ at once, and a text has only about two windows per shortest passage length.
 
 Windows are grouped by min-hash. Two passages are a candidate where their windows overlap under enough hash
 functions, and a candidate counts only if its exact Jaccard similarity is high enough.
+
+A group may hold a third of the corpus, so its members are not all paired. Each is first linked to the group's
+earliest window, which settles most. The rest are then linked to every earlier window of their group. A crowded group
+is first divided by the tokens half a passage to the left, and to the right: a stock phrase reaches neither of these
+*flanks*, and a shared passage reaches one. Only a part that is crowded still is represented by its earliest window.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import any_of
 from wardline.llm.arrays import (
     columns,
     enumerated,
@@ -25,26 +30,28 @@ from wardline.llm.arrays import (
     opens_run,
     salts,
     scrambled,
+    slices_by_size,
     taken,
     text_chunks,
     whole_groups,
 )
 from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
-from wardline.llm.spans import spans_by_document
+from wardline.llm.spans import merged, spans_by_document
 from wardline.llm.words import Words, run_hashes, word_codes
-from wardline.operators.frames import stack
 from wardline.operators.joins import lookup
+from wardline.operators.ordering import top_rows
 
 PLACE = (*KEY, "start", "end")
 SOURCE_PLACE = tuple(f"source_{name}" for name in PLACE)
 DOCUMENT_PAIR = (*PLACE[:2], *SOURCE_PLACE[:2])
 FLANKS = ("left_flank", "right_flank")
 
-WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, end int, signature bigint, left_flank smallint, right_flank smallint"
+WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, node int, end int, signature bigint, left_flank int, right_flank int"
 CANDIDATE_SCHEMA = (
     f"{KEY_SCHEMA}, source_doc_order bigint, source_doc_digest bigint, "
     "start int, end int, source_start int, source_end int"
 )
+MATCH_SCHEMA = f"{CANDIDATE_SCHEMA}, similarity double"
 
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
@@ -58,7 +65,7 @@ class PassageSearch:
     Two passages of at least ``min_words`` words match if they begin and end on shingles that both have, and their
     sets of shingles have at least the given Jaccard ``similarity``. They are examined if they agree under
     ``min_agreeing`` of ``hashes`` hash functions. By default that misses 0.2% of the shortest passages at the least
-    similarity, and fewer of the longer or closer ones.
+    similarity, and fewer of the longer or closer ones. A group of more than ``crowd`` windows is crowded.
     """
 
     min_words: int = 50
@@ -66,6 +73,7 @@ class PassageSearch:
     similarity: float = 0.8
     hashes: int = 6
     min_agreeing: int = 2
+    crowd: int = 24
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.hashes):
@@ -89,15 +97,15 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     is repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole.
     """
     texts = keyed_texts(docs)
-    windows = texts.mapInArrow(lambda batches: _windows(batches, search), WINDOW_SCHEMA)
-    repeated = windows.groupBy("signature").count().where(F.col("count") > 1).select("signature")
-    links = _links(stored(lookup(windows, repeated, ["signature"], "inner")))
+    all_windows = texts.mapInArrow(lambda batches: _windows(batches, search), WINDOW_SCHEMA)
+    repeated = stored(all_windows.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
+    windows = stored(all_windows.join(repeated, "signature"))
 
-    by_pair = links.repartition(*DOCUMENT_PAIR).distinct().sortWithinPartitions(*DOCUMENT_PAIR)
-    candidates = stored(by_pair.mapInArrow(lambda batches: _interval_join(batches, search), CANDIDATE_SCHEMA))
-    with_words = _with_word_codes(candidates, texts)
-    verified = with_words.mapInArrow(lambda batches: _verify(batches, search), f"{CANDIDATE_SCHEMA}, similarity double")
-    return stored(verified.distinct())
+    earliest = windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source"))
+    links = stored(lookup(windows, earliest, ["signature"], "inner").where(_has_earlier_source()))
+    settled = _verified(links, texts, search)
+    further_links = _further_links(stored(_outside(links, settled)), windows, search.crowd)
+    return settled.union(_verified(further_links, texts, search)).distinct()
 
 
 def near_repeated_spans(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -152,37 +160,57 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
             taken(chunk, KEY, text)
             | {
                 "start": (start - starts[text]).astype(np.int32),
+                "node": (node - starts[text]).astype(np.int32),
                 "end": (end - starts[text] + search.shingle_words - 1).astype(np.int32),
                 "signature": signature,
-                "left_flank": tokens[np.maximum(node - half, starts[text])].astype(np.int16),
-                "right_flank": tokens[np.minimum(node + half, ends[text] - 1)].astype(np.int16),
+                "left_flank": tokens[np.maximum(node - half, starts[text])].astype(np.int32),
+                "right_flank": tokens[np.minimum(node + half, ends[text] - 1)].astype(np.int32),
             }
         )
 
 
-def _links(windows: DataFrame) -> DataFrame:
-    """Link each window to the first with its min-hash, and to the first that also has the same flank on one side.
+def _has_earlier_source() -> Column:
+    return F.struct(*(F.col(f"source.{name}") for name in KEY)) < F.struct(*KEY)
 
-    The first with a min-hash may share just a stock phrase. A shared passage also reaches one of the two flanks,
-    so those links find its source, and a group of any size gives at most three links per window.
-    """
 
-    def with_first_of_group(rows: DataFrame, by: list[str]) -> DataFrame:
-        member = F.struct(*(name for name in rows.columns if name not in by))
-        return lookup(rows, rows.groupBy(*by).agg(F.min(member).alias("first")), by, "inner")
+def _outside(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """The linked windows whose node lies in none of the passages."""
+    spans = passages.groupBy(*KEY).agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    is_inside = F.exists("spans", lambda span: F.col("node").between(span["start"], span["end"] - 1))
+    return links.drop("source").join(spans, list(KEY), "left").where(~is_inside.eqNullSafe(True)).drop("spans")
 
-    def with_other_flank(side: str) -> DataFrame:
-        return grouped.where(differs[side]).select(*PLACE, "signature", F.hash(F.lit(side), side).alias("flank"))
 
-    differs = {name: F.col(name) != F.col(f"first.{name}") for name in ("doc_digest", *FLANKS)}
-    grouped = stored(with_first_of_group(windows, ["signature"]).where(any_of(differs.values())))
-    regrouped = with_first_of_group(stack(map(with_other_flank, FLANKS)), ["signature", "flank"])
-    link = ["signature", *PLACE, *(F.col(f"first.{name}").alias(f"source_{name}") for name in PLACE)]
-    return stack(rows.where(differs["doc_digest"]).select(*link) for rows in (grouped, regrouped))
+def _further_links(unsettled: DataFrame, windows: DataFrame, crowd: int) -> DataFrame:
+    """Link windows to the earlier ones with their min-hash, and with their min-hash and either flank."""
+
+    def in_groups(rows: DataFrame) -> DataFrame:
+        groups = F.array("signature", *(F.xxhash64("signature", F.lit(side), side) for side in FLANKS))
+        return rows.select("signature", *PLACE, F.explode(groups).alias("group"))
+
+    members = in_groups(lookup(windows, unsettled.select("signature").distinct(), ["signature"], "left_semi"))
+    leading = top_rows(members.drop("signature"), ["group"], PLACE, crowd + 1)
+    groups = leading.groupBy("group").agg(F.sort_array(F.collect_list(F.struct(*PLACE))).alias("sources"))
+    partners = F.slice("sources", 1, F.when(F.size("sources") > crowd, 1).otherwise(crowd))
+    shared = groups.where(F.size("sources") > 1).withColumn("sources", partners)
+    links = lookup(in_groups(unsettled), shared, ["group"], "inner").withColumn("source", F.explode("sources"))
+    return links.where(_has_earlier_source())
+
+
+def _verified(links: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The similar passages that links from windows to their ``source`` windows lead to."""
+    flat = links.select("signature", *PLACE, "source.*").toDF("signature", *PLACE, *SOURCE_PLACE)
+    by_pair = flat.repartition(*DOCUMENT_PAIR).distinct().sortWithinPartitions(*DOCUMENT_PAIR)
+    candidates = stored(by_pair.mapInArrow(lambda batches: _interval_join(batches, search), CANDIDATE_SCHEMA))
+    with_words = _with_word_codes(candidates, texts)
+    return stored(with_words.mapInArrow(lambda batches: _verify(batches, search), MATCH_SCHEMA))
 
 
 def _interval_join(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Join the links of each pair of documents wherever enough of them overlap, in the one and then in the other."""
+    """Join the links of each pair of documents wherever enough of them overlap, in the one and then in the other.
+
+    A candidate spans its links and a margin, since a match may go on where the min-hashes point elsewhere.
+    """
+    margin = search.min_words // 2
     for links in whole_groups(batches, DOCUMENT_PAIR):
         group, link = np.cumsum(opens_run(*columns(links, *DOCUMENT_PAIR))), np.arange(len(links))
         for place in (PLACE, SOURCE_PLACE):
@@ -191,9 +219,10 @@ def _interval_join(batches: Iterator[pa.RecordBatch], search: PassageSearch) ->
             group, member = _crowded_stretches(group, start[link], too_late_to_begin, search.min_agreeing)
             link = link[member]
         if len(link):
-            opens = np.flatnonzero(opens_run(group))
-            outermost = {"start": np.minimum, "end": np.maximum, "source_start": np.minimum, "source_end": np.maximum}
-            extent = {name: pick.reduceat(links[name].to_numpy()[link], opens) for name, pick in outermost.items()}
+            opens, extent = np.flatnonzero(opens_run(group)), {}
+            for start, end in (PLACE[2:], SOURCE_PLACE[2:]):
+                extent[start] = np.maximum(np.minimum.reduceat(links[start].to_numpy()[link], opens) - margin, 0)
+                extent[end] = np.maximum.reduceat(links[end].to_numpy()[link], opens) + margin
             yield pa.record_batch(taken(links, DOCUMENT_PAIR, link[opens]) | extent)
 
 
@@ -229,7 +258,11 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
         hashes = run_hashes(codes, search.shingle_words)
         return (hashes[end - length : end - overhang] for length, end in zip(lengths, np.cumsum(lengths), strict=True))
 
-    for batch in batches:
+    def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = flattened(batch["codes"])[1] + flattened(batch["source_codes"])[1]
+        return (batch[rows] for rows in slices_by_size(4 * words.astype(np.int64)))
+
+    for batch in chain.from_iterable(map(chunks, batches)):
         pairs = enumerate(zip(tokens(batch["codes"]), tokens(batch["source_codes"]), strict=True))
         if found := [(row, *match) for row, pair in pairs for match in _similar_parts(*pair, search)]:
             row, start, end, source_start, source_end, similarity = map(np.array, zip(*found, strict=True))
