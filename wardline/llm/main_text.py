@@ -85,7 +85,7 @@ class BlockLabeller:
 def fit_block_labeller(
     pages: DataFrame, sample_pages: int = 2000, blocks_per_page: int = 100, trust: float = 0.5
 ) -> BlockLabeller:
-    """Fit the classifier on about ``sample_pages`` distinct pages, with at most ``blocks_per_page`` marked blocks each.
+    """Fit the classifier on at most ``sample_pages`` distinct pages, and ``blocks_per_page`` marked blocks each.
 
     It is a logistic regression that weighs both classes equally. Its log-odds, times ``trust``, are added to the
     prior's, so that a corpus with a single layout does not unlearn all others. Pages that mark nothing, or only
@@ -101,7 +101,8 @@ def fit_block_labeller(
                 yield pa.record_batch({"label": labels, "values": values})
 
     htmls = pages.select(or_empty(F.col("html")).alias("html"))
-    sample = htmls.where(uniform_hash(0, F.col("html")) * htmls.count() < sample_pages).distinct()
+    ticket = uniform_hash(0, F.col("html"))
+    sample = htmls.where(ticket * htmls.count() < sample_pages).distinct().orderBy(ticket).limit(sample_pages)
     blocks = sample.mapInArrow(marked_blocks, "label double, values array<double>")
     examples = stored(blocks.groupBy("label", "values").count().repartition(FITTING_TASKS))
     class_sizes = dict(examples.groupBy("label").sum("count").collect())
