@@ -107,18 +107,23 @@ def co_reported(lines: DataFrame, ingredient: str = INGREDIENT) -> DataFrame:
 
     Reports are only flagged, so ingredients are never paired with each other.
     """
-    targets = lines.where(names_ingredient(ingredient)).select("primaryid", F.lit(True).alias("is_target")).distinct()
-    others = (
-        lines.select("primaryid", F.explode(ingredients_of(F.col("prod_ai"))).alias("ingredient"))
-        .where(~mentions(F.col("ingredient"), ingredient))
-        .distinct()
+    single = F.col("ingredient")
+    listed = lines.withColumn("ingredient", F.explode_outer(ingredients_of(F.col("prod_ai"))))
+    reports = listed.groupBy("primaryid").agg(
+        F.bool_or(names_ingredient(ingredient)).alias("is_target"),
+        F.collect_set(F.when(~mentions(single, ingredient), single)).alias("others"),
     )
-    counts = lookup(others, targets, ["primaryid"]).groupBy("ingredient").agg(
-        F.count("is_target").alias("shared_reports"), F.count("*").alias("all_reports")
+    # Every report also counts under a null ingredient, which gives the totals from the same pass.
+    no_name = F.lit(None).cast("string")
+    counted = reports.select("is_target", F.explode(F.array_append("others", no_name)).alias("ingredient"))
+    counts = materialize(
+        counted.groupBy(single).agg(F.count_if("is_target").alias("shared_reports"), F.count("*").alias("all_reports"))
     )
-    among_targets = F.try_divide("shared_reports", targets.agg(F.count("*")).scalar())
-    among_all = F.try_divide("all_reports", lines.agg(F.count_distinct("primaryid")).scalar())
-    return counts.where(F.col("shared_reports") > 0).withColumn("lift", among_targets / among_all)
+    among_targets, among_all = (
+        F.try_divide(name, counts.where(single.isNull()).agg(F.sum(name)).scalar()) for name in counts.columns[1:]
+    )
+    shared = counts.where(single.isNotNull() & (F.col("shared_reports") > 0))
+    return shared.withColumn("lift", among_targets / among_all)
 
 
 def case_sketches(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ readers keep seeing the previous result and the next run simply starts over. A f
 import hashlib
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from wardline.sources.schemas import Schema, ddl
 logger = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"(\d+)-(.+)-[0-9a-f]{8}")
+# Spark replaces a view by dropping and creating it, which two threads must not do at once.
+_catalog_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,8 @@ def publish_as(table: DataFrame, table_name: str, path: str) -> None:
     columns = (f"CAST({name if has_files else 'NULL'} AS {data_type}) AS {name}" for name, data_type in types.items())
     rows = f"FROM parquet.{quoted(Location(spark, path).qualified())}" if has_files else "WHERE false"
     view = ".".join(map(quoted, table_name.split(".")))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {rows}")
+    with _catalog_lock:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {rows}")
 
 
 def _file_safe(label: str) -> str:
