@@ -29,6 +29,9 @@ LAYOUTS = [
     "<form id=page>{menu}<div><h1>{title}</h1>{lines}</div><div role=contentinfo>{junk}</div></form>",
     "<nav>{menu}</nav><article><h1>{title}</h1>{body}<ul><li><a href=/1>{junk}</a><li><a href=/2>{junk}</a></ul>"
     "<form><label>{junk}</label><button>Send</button></form></article><div><p>{rant}</p></div>",
+    "{menu}<h1>{title}</h1><div class=x1>{opening}</div><div class=ad>{junk}</div><div class=x1>{rest}</div>"
+    "<div class=x2>{junk}</div><div class=x3>{junk}</div>",
+    "<article class='post comments-open'><h1>{title}</h1>{body}</article><div id=comments><p>{rant}<p>{rant}</div>",
 ]
 
 
@@ -37,6 +40,8 @@ def made_page(seed):
     parts = {
         "title": title,
         "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        "opening": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[:3]),
+        "rest": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[3:]),
         "lines": "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         "menu": "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(-seed, 6)) + "</ul>",
         "junk": joined(prose(("junk", seed), 12)) + ".",

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 # Elements by their part in a page's layout.
@@ -84,6 +85,7 @@ class Block(NamedTuple):
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
+    names: tuple[str, ...] = ()
     parent: Self | None = None
     depth: int = 0
     mark: Mark = Mark.NONE
@@ -184,18 +186,15 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
 
 def _open(tag: str, attributes: str) -> _Element:
     """A new element, with what its own tag and attributes say about it."""
-    words = {
-        part.lower()
-        for value in _NAMING_ATTRIBUTE.findall(attributes)
-        for name in value.lstrip("\"'").split()
-        if not name.startswith(DESCRIBING_PREFIXES)
-        for part in _NAME_PART.findall(name)
-    }
+    names = tuple(name for value in _NAMING_ATTRIBUTE.findall(attributes) for name in value.lstrip("\"'").split())
+    telling = (name for name in names if not name.startswith(DESCRIBING_PREFIXES))
+    words = {part.lower() for name in telling for part in _NAME_PART.findall(name)}
     is_boilerplate = tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS)
     is_content = tag in CONTENT_TAGS or not words.isdisjoint(CONTENT_WORDS)
     may_hide = "hidden" in attributes or "none" in attributes
     return _Element(
         tag,
+        names,
         mark=Mark.BOILERPLATE if is_boilerplate else Mark.CONTENT if is_content else Mark.NONE,
         is_header=tag == "header" or not words.isdisjoint(HEADER_WORDS),
         is_unseen=tag in UNSEEN_TAGS or may_hide and bool(_HIDING_ATTRIBUTE.search(attributes)),
@@ -206,8 +205,8 @@ def _open(tag: str, attributes: str) -> _Element:
 def _resolve_marks(elements: list[_Element], runs: list[_Run]) -> None:
     """Hand marks down the tree, where boilerplate prevails.
 
-    A wrapper around the title and most of the text is no boilerplate, whatever it is called. A header is
-    boilerplate, but for the headings of an article's own.
+    An article with the title, or a wrapper around the title and most of the text, is no boilerplate, whatever it is
+    called. A header is boilerplate, but for the headings of an article's own.
     """
     for text, link_share, element, _ in runs:
         element.chars += len(text) * (1 - link_share)
@@ -215,7 +214,9 @@ def _resolve_marks(elements: list[_Element], runs: list[_Run]) -> None:
         element.parent.chars += element.chars
         element.parent.has_title |= element.has_title
     for element in elements[1:]:
-        if element.has_title and element.tag != "header" and 2 * element.chars > elements[0].chars:
+        if element.has_title and element.tag in CONTENT_TAGS:
+            element.mark, element.is_header = Mark.CONTENT, False
+        elif element.has_title and element.tag != "header" and 2 * element.chars > elements[0].chars:
             element.mark, element.is_header = max(element.mark, Mark.NONE), False
         element.mark = Mark.BOILERPLATE if element.parent.mark < 0 else element.mark or element.parent.mark
         if element.is_header and not element.mark:
@@ -227,16 +228,28 @@ def _resolve_marks(elements: list[_Element], runs: list[_Run]) -> None:
 
 
 def _find_densest_part(elements: list[_Element], runs: list[_Run]) -> None:
-    """Flag the subtree with the most plain text near its top, which favours an article over many nested comments."""
-    titled = set()
+    """Flag the subtree with the most plain text near its top, which favours an article over many nested comments.
+
+    Paragraphs beside a title and marked content count several times. The part's twins, such as the other sections
+    of an article, are flagged with it, and so is a title just before it.
+    """
+    titled = {run.element.container() for run in runs if run.element.tag == "h1"}
+    with_paragraphs = {run.element.container() for run in runs if run.element.tag in PARAGRAPH_TAGS}
     for text, link_share, element, _ in runs:
         if element.mark >= 0:
-            container, chars = element.container(), len(text) * (1 - link_share) * (1 + 4 * element.mark)
-            container.density += chars
+            container, chars = element.container(), len(text) * (1 - link_share) * (5 if element.mark else 1)
+            container.density += chars * (3 if container in titled and element.tag in PARAGRAPH_TAGS else 1)
             if container.parent:
                 container.parent.density += chars * (0.6 if container is element else 0.4)
-            if element.tag == "h1":
-                titled.add(container)
-    max(reversed(elements), key=lambda part: part.density * (3 if part in titled else 1)).in_densest_part = True
+
+    densest = max(reversed(elements), key=lambda element: element.density)
+    if densest not in with_paragraphs and densest.parent in titled and densest.parent.parent:
+        densest = densest.parent
+    densest.in_densest_part = True
+    twin = (densest.parent, densest.tag, densest.names) if densest.names or densest.tag == "section" else None
     for element in elements[1:]:
-        element.in_densest_part |= element.parent.in_densest_part
+        is_twin = (element.parent, element.tag, element.names) == twin
+        element.in_densest_part |= is_twin or element.parent.in_densest_part
+    for run, following in pairwise(runs):
+        if run.element.tag == "h1" and following.element.in_densest_part and not densest.has_title:
+            run.element.in_densest_part = True
