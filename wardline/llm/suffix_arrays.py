@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import (
@@ -81,11 +81,19 @@ def _with_shared_seed(suffixes: DataFrame, lane_size: int) -> DataFrame:
 
 
 def _across_lanes(firsts: DataFrame) -> DataFrame:
-    """Of the windows that are first in their lane, those that another lane has too."""
-    document = F.struct(*KEY)
-    windows = firsts.groupBy("window").agg(F.min(document).alias("earliest"), F.max(document).alias("latest"))
-    shared = lookup(firsts, windows.where(F.col("earliest") < F.col("latest")), ["window"], "inner")
-    return shared.select(*KEY, "start", "end", (document > F.col("earliest")).alias("is_repeat"))
+    """Of the windows that are first in their lane, those that another lane has too.
+
+    Each window is reduced to one message for its earliest document, and a document that gets none repeats it. The
+    lanes of a frequent window thus never meet in a join.
+    """
+    document, is_shared = F.struct(*KEY), F.col("is_shared")
+    messages = firsts.groupBy("window").agg(
+        F.min(document).alias("earliest"), (F.min(document) < F.max(document)).alias("is_shared")
+    )
+    together = firsts.unionByName(messages.select("earliest.*", "window", is_shared), allowMissingColumns=True)
+    told = together.withColumn("is_shared", F.max(is_shared).over(Window.partitionBy(*KEY, "window")))
+    shared = told.where(F.col("start").isNotNull() & (is_shared.isNull() | is_shared))
+    return shared.select(*KEY, "start", "end", is_shared.isNull().alias("is_repeat"))
 
 
 @dataclass(frozen=True)
