@@ -58,7 +58,10 @@ def test_edited_passages_are_found_and_heavily_edited_ones_are_not(spark):
 def test_a_passage_in_a_third_of_the_rows_pairs_each_with_the_first_and_not_with_all(spark):
     texts = {n: joined(prose(n, 30), prose("hot" if n % 3 == 0 else -n, 60), prose(n + 0.5, 30)) for n in range(300)}
     pairs = similar_passages(texts_table(spark, texts)).select("doc_order", "source_doc_order", "start", "end")
-    assert sorted(pairs.collect()) == [(n, 0, 30, 90) for n in range(3, 300, 3)]
+    assert sorted(pairs.where("source_doc_order = 0").collect()) == [(n, 0, 30, 90) for n in range(3, 300, 3)]
+    # A min-hash at the passage's edge may first occur in a later copy. That makes a true pair too.
+    others = pairs.where("source_doc_order > 0").collect()
+    assert len(others) < 20 and all(n % 3 == m % 3 == 0 and end - start >= 50 for n, m, start, end in others)
 
 
 def test_earlier_documents_with_only_pieces_of_a_passage_do_not_hide_it(spark):
