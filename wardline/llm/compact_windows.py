@@ -16,11 +16,11 @@ is first divided by the tokens half a passage to the left, and to the right: a s
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import (
@@ -53,6 +53,8 @@ CANDIDATE_SCHEMA = (
 )
 MATCH_SCHEMA = f"{CANDIDATE_SCHEMA}, similarity double"
 
+# A task looks for repeats among the windows of this many chunks of text, some 600,000 windows, before the shuffle.
+CHUNKS_COMPARED_IN_TASK = 32
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
@@ -92,14 +94,12 @@ class PassageSearch:
 def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Pair passages (``PLACE``) with similar ones in earlier documents (``SOURCE_PLACE``), with their ``similarity``.
 
-    A passage that many documents have is paired with its first occurrence rather than with all the others.
+    A passage that many documents have is paired with its first occurrence, and with few others if any.
     Null, empty and short texts have no passages. A document is never paired with itself, so neither is a row that
     is repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole.
     """
     texts = keyed_texts(docs)
-    all_windows = texts.mapInArrow(lambda batches: _windows(batches, search), WINDOW_SCHEMA)
-    repeated = stored(all_windows.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
-    windows = stored(all_windows.join(repeated, "signature"))
+    windows = stored(_repeated_windows(texts, search))
 
     earliest = windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source"))
     links = stored(lookup(windows, earliest, ["signature"], "inner").where(_has_earlier_source()))
@@ -137,6 +137,27 @@ def cartesian_nodes(
     return tuple(nodes[:, np.argsort(nodes[1])])
 
 
+def _repeated_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash another has too, from one shuffle.
+
+    Of the windows that a task already sees repeated, only one has to meet the others. The rest stay in a ``lane``
+    of their own, so a frequent min-hash does not gather in one place.
+    """
+
+    def in_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in map(pa.concat_batches, batched(_windows(batches, search), CHUNKS_COMPARED_IN_TASK)):
+            _, first, counts = np.unique(windows["signature"].to_numpy(), return_index=True, return_counts=True)
+            is_spare, is_repeated = np.ones((2, len(windows)), bool)
+            is_spare[first], is_repeated[first] = False, counts > 1
+            flags = {"is_spare": is_spare, "is_repeated": is_repeated}
+            yield pa.record_batch(dict(zip(windows.column_names, windows.columns, strict=True)) | flags)
+
+    lane = F.when(F.col("is_spare"), F.xxhash64(*PLACE)).otherwise(0).alias("lane")
+    dealt = texts.mapInArrow(in_lanes, f"{WINDOW_SCHEMA}, is_spare boolean, is_repeated boolean").select("*", lane)
+    counted = dealt.drop("is_spare").withColumn("copies", F.count("*").over(Window.partitionBy("signature", "lane")))
+    return counted.where(F.col("is_repeated") | (F.col("copies") > 1)).drop("lane", "is_repeated", "copies")
+
+
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """The compact windows of the texts as spans of words. Flanks tell the tokens half a passage from the node.
 
