@@ -144,7 +144,7 @@ def mortality_by_overlap(rows: DataFrame, rules: DrugRules = STANDARD_RULES) ->
     drug = rules.clean_name(F.col("medication"))
     opioids = (F.collect_set(F.when(from_feed(feed) & drug.isin(*rules.factors), drug)).alias(feed) for feed in FEEDS)
     decades = F.max(finite(F.col("age"))) / 10
-    band = (decades - F.pmod(decades, F.lit(1.0))).alias("band")
+    band = (F.rint(decades) - flag(F.rint(decades) > decades)).alias("band")
     patients = rows.dropna(subset="patient_id").groupBy("patient_id").agg(_enrollment(), _deceased(), band, *opioids)
     overlaps = (F.arrays_overlap(*FEEDS), F.least(*map(F.size, FEEDS)) > 0, F.col("enrollment") == "dual", F.lit(True))
     exposure = F.coalesce(*map(F.when, overlaps, OPIOID_OVERLAPS)).alias("exposure")

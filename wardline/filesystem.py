@@ -25,9 +25,10 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def file_count(self) -> int:
-        """The number of files below this folder, without the marker that Spark leaves after writing."""
-        marker = self._jvm.org.apache.hadoop.fs.Path(self._path, "_SUCCESS")
-        return self._system.getContentSummary(self._path).getFileCount() - self._system.exists(marker)
+        """The number of files below this folder, without the markers that Spark leaves here or one level down."""
+        patterns = (self._jvm.org.apache.hadoop.fs.Path(self._path, name) for name in ("_SUCCESS", "*/_SUCCESS"))
+        markers = sum(len(self._system.globStatus(pattern) or ()) for pattern in patterns)
+        return self._system.getContentSummary(self._path).getFileCount() - markers
 
     def version(self) -> str:
         """A digest that changes with the total size, or with the name, size or modification time of an entry."""

@@ -5,6 +5,7 @@ rather than in Spark's state store, and a batch reads only the parts that it tou
 """
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, bat
     if not (path.endswith(".parquet") and Location(spark, path).is_folder()):
         path = _stage_new_rows(spark, data_dir, name, Store(spark, f"{output}/input/{name}"), batches)
     files_per_batch = max(1, math.ceil(Location(spark, path).file_count() / batches))
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*TABLES[name])
 
 
 def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -107,8 +109,8 @@ def _stage_new_rows(spark: SparkSession, data_dir: str, name: str, versions: Sto
     if [commit.label for commit in versions.commits()[-1:]] != [version]:
         new = read_table(spark, data_dir, name)
         if Location(spark, copy).exists():
-            new = new.exceptAll(spark.read.schema(schema).parquet(copy))
+            new = new.exceptAll(spark.read.schema(schema).parquet(copy).select(*new.columns))
         new, (count,) = materialize_counting(new, F.lit(True))
         with versions.commit(version):
-            new.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(copy, "append")
+            new.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(f"{copy}/update={uuid.uuid4()}")
     return copy
