@@ -52,7 +52,8 @@ def test_names_that_all_link_to_each_other_give_a_star(spark):
     assert one_edit_links(names).count() == 499
 
 
-def test_components_across_many_tasks(spark):
+def test_components_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("wardline.operators.components.EDGES_PER_TASK", 20)
     """Two long chains and a star, dealt out so that no task sees a whole component."""
     edges = [(node, node + 1) for node in range(600) if node != 299] + [(1000, node) for node in range(1001, 1200)]
     scattered = inline_table(spark, edges, "source bigint, target bigint").repartition(4, F.hash("target"))

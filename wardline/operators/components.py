@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup
-from wardline.scratch import materialize
+from wardline.scratch import materialize, materialize_counting
 
+# Edges that lie thinly over many tasks hardly merge, so a task gets about this many.
+EDGES_PER_TASK = 250_000
 # A task merges this many Arrow batches of edges at a time, a million edges by default.
 BATCHES_PER_CHUNK = 100
 
@@ -26,6 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["source"].dataType.simpleString()
     passes = []
     for pass_no in count():
+        edges, (edge_count,) = materialize_counting(edges, F.lit(True))
+        if passes and not edge_count:
+            break
+        edges = edges.coalesce(1 + edge_count // EDGES_PER_TASK)
         priorities = {f"{end}_priority": F.xxhash64(F.lit(pass_no), end) for end in ("source", "target")}
         pieces = materialize(
             edges.withColumns(priorities).mapInArrow(_merge_into_pieces, f"node {node_type}, piece {node_type}")
@@ -33,8 +39,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         chosen = pieces.groupBy("node").agg(F.min("piece").alias("component"), F.max("piece").alias("other"))
         passes.append(chosen.drop("other"))
         shared = chosen.where(F.col("component") != F.col("other"))
-        if shared.isEmpty():
-            break
         edges = (
             lookup(pieces, shared, ["node"], "inner")
             .where(F.col("piece") != F.col("component"))
