@@ -132,7 +132,7 @@ def _with_first_of_group(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """Each row's ``doc_id``, ``KEY`` and ``fingerprint``, with the key and id of its group's ``first`` document."""
     rows = stored(docs.select("doc_id", *document_key(), simhash.fingerprint(F.col("text")).alias("fingerprint")))
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-    components = connected_components(stored(spanning_links(distinct, simhash))).toDF("fingerprint", "component")
+    components = connected_components(spanning_links(distinct, simhash)).toDF("fingerprint", "component")
     labelled = distinct.join(components, "fingerprint", "left")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
