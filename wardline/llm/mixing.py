@@ -63,7 +63,7 @@ class Mix:
         return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """Each piece with its ``doc_id``, ``source`` and ``text``, cut from the ``docs`` that the mix was planned on."""
+        """Each piece with its ``doc_id``, ``source`` and ``text``, cut from the ``docs`` behind the plan."""
         pieces = self.pieces.groupBy(*KEY, *ROW).agg(F.collect_list(F.struct(*PIECE)).alias("pieces"))
         documents = docs.select("doc_id", *document_key(), "text").dropDuplicates(list(KEY))
 
@@ -109,7 +109,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     pieces = _pieces_of_all_blocks(lookup(rows, wanted, ["source"], "left_semi"), block_words, recipe.max_repeats)
     blocks = stored(pieces.where(F.col("position") == 0).select("source", "block", "repeat"))
     quotas = stored(_apportion(blocks, wanted, round((total or 0) / block_words), recipe.blocks_per_shard))
-    chosen = lookup(pieces, _select_blocks(blocks, quotas, recipe.seed), ["source", "block"], "inner")
+    chosen = lookup(pieces, _select_blocks(blocks, quotas, recipe.seed).hint("merge"), ["source", "block"], "inner")
     return Mix(block_words, rows, targets.drop("documents"), quotas, stored(chosen.select(*KEY, *ROW, *PIECE)))
 
 
@@ -161,6 +161,8 @@ def _select_blocks(blocks: DataFrame, quotas: DataFrame, seed: int) -> DataFrame
     ticket = F.xxhash64(F.lit(seed), "source", "block")
     drawn = row_numbers(blocks, ["source"], ["repeat", ticket, "block"], "draw")
     draws = F.sequence(F.col("first_seat") + 1, F.col("first_seat") + F.col("blocks"))
-    seated = lookup(drawn, quotas.select("source", "shard", F.explode(draws).alias("draw")), ["source", "draw"], "inner")
+    # The planner would judge the seats by the few quotas that they come from, and broadcast them.
+    seats = quotas.select("source", "shard", F.explode(draws).alias("draw")).hint("merge")
+    seated = lookup(drawn, seats, ["source", "draw"], "inner")
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(ticket), "source", "block")
     return seated.select("source", "block", "shard", (F.row_number().over(in_shard) - 1).alias("slot"))
