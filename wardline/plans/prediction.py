@@ -3,6 +3,7 @@
 Rows that lack a predictor are left out. Neither the questionnaire items nor the other outcome are predictors.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
@@ -30,7 +31,7 @@ from wardline.operators.frames import inline_table, stack, stack_tagged
 from wardline.operators.sampling import DEFAULT_SEED, TEST_SHARE
 from wardline.scratch import discarding_intermediates
 from wardline.session import concurrently
-from wardline.sources.store import Store
+from wardline.sources.store import Commit, Store
 from wardline.sources.tables import read_table
 
 # The numeric and the categorical predictors with which each outcome's hypotheses are tested.
@@ -58,18 +59,13 @@ def ptsd_outcome_models(
     columns = ("outcome", "uid", "split", "observed", "phat0", "phat1", "predicted")
 
     tested = scored.where(F.col("split") == "test").withColumn("score", F.col("phat1"))
-    counts = score_counts(tested, "observed", ["outcome"])
-    ranked = ranked_scores(counts, ["outcome"])
-    per_class = F.posexplode(F.array("negatives", "positives")).alias("observed", "frequency")
-    by_class = counts.select("outcome", F.col("score").alias("value"), per_class).where(F.col("frequency") > 0)
     with Store(spark, output).commit() as commit:
-        return commit.write_all(
-            predictions=scored.select(*columns),
-            coefficients=_rankings(spark, models).coalesce(1),
-            metrics=metrics_of(ranked, ["outcome"]),
-            roc=roc_points(ranked, ["outcome"]),
-            density=density_curves(by_class, ["outcome", "observed"], is_counted=True),
-        )["predictions"]
+        steps = (
+            lambda: commit.write("predictions", scored.select(*columns)),
+            lambda: commit.write("coefficients", _rankings(spark, models).coalesce(1)),
+            lambda: _write_evaluation(commit, score_counts(tested, "observed", ["outcome"])),
+        )
+        return concurrently(spark, operator.call, steps)[0]
 
 
 @discarding_intermediates()
@@ -265,6 +261,19 @@ def _logistic_models(examples: Examples) -> dict[str, LinearModel]:
     return _per_outcome(examples.rows.sparkSession, fit)
 
 
+def _write_evaluation(commit: Commit, counts: DataFrame) -> None:
+    """Probabilities of four places have at most 10,001 values, so one task makes each report from their counts."""
+    counts = counts.coalesce(1)
+    ranked = ranked_scores(counts, ["outcome"])
+    per_class = F.posexplode(F.array("negatives", "positives")).alias("observed", "frequency")
+    by_class = counts.select("outcome", F.col("score").alias("value"), per_class).where(F.col("frequency") > 0)
+    commit.write_all(
+        metrics=metrics_of(ranked, ["outcome"]),
+        roc=roc_points(ranked, ["outcome"]),
+        density=density_curves(by_class, ["outcome", "observed"], is_counted=True),
+    )
+
+
 def _rankings(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
     return stack_tagged({outcome: model.ranking(spark) for outcome, model in models.items()}, "outcome")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
 from wardline.operators.frames import computed_once
+from wardline.session import shuffle_partitions
 from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions, intact, portion
 from wardline.sources.schemas import Schema
 
@@ -54,7 +55,7 @@ def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sh
     chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
     positions = header_positions(F.col("header"), (headers.get(name, name) for name in schema))
     # Typing must not stay in the one task that unpacked a large workbook.
-    spread = chosen.repartition("file_path", portion())
+    spread = chosen.repartition(shuffle_partitions(blocks.sparkSession), "file_path", portion())
     rows = spread.select("file_path", positions, "rows").select("file_path", "positions", F.inline("rows"))
     texts = rows.select("file_path", "sheet_row", *starmap(text, enumerate(schema)))
     return texts.select("file_path", "sheet_row", computed_once(map(typed, schema)))
