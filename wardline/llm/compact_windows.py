@@ -16,17 +16,17 @@ is first divided by the tokens half a passage to the left, and to the right: a s
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import (
     columns,
     enumerated,
-    flattened,
     opens_run,
     salts,
     scrambled,
@@ -37,7 +37,7 @@ from wardline.llm.arrays import (
 )
 from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
 from wardline.llm.spans import merged, spans_by_document
-from wardline.llm.words import Words, run_hashes, word_codes
+from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
 
@@ -101,8 +101,8 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     texts = keyed_texts(docs)
     windows = stored(_repeated_windows(texts, search))
 
-    earliest = windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source"))
-    links = stored(lookup(windows, earliest, ["signature"], "inner").where(_has_earlier_source()))
+    earliest = stored(windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source")))
+    links = stored(windows.join(earliest, "signature").where(_has_earlier_source()))
     settled = _verified(links, texts, search)
     further_links = _further_links(stored(_outside(links, settled)), windows, search.crowd)
     return settled.union(_verified(further_links, texts, search)).distinct()
@@ -140,11 +140,12 @@ def cartesian_nodes(
 def _repeated_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose min-hash another has too, from one shuffle.
 
-    Of the windows that a task already sees repeated, only one has to meet the others. The rest stay in a ``lane``
-    of their own, so a frequent min-hash does not gather in one place.
+    Of the windows that a task already sees repeated, only one has to meet the others. The rest get a ``lane``
+    of their own, so a frequent min-hash does not gather in one place. Here and below, rows meet on a single integer,
+    which Spark sorts several times faster than any other key.
     """
 
-    def in_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in map(pa.concat_batches, batched(_windows(batches, search), CHUNKS_COMPARED_IN_TASK)):
             _, first, counts = np.unique(windows["signature"].to_numpy(), return_index=True, return_counts=True)
             is_spare, is_repeated = np.ones((2, len(windows)), bool)
@@ -152,10 +153,10 @@ def _repeated_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
             flags = {"is_spare": is_spare, "is_repeated": is_repeated}
             yield pa.record_batch(dict(zip(windows.column_names, windows.columns, strict=True)) | flags)
 
-    lane = F.when(F.col("is_spare"), F.xxhash64(*PLACE)).otherwise(0).alias("lane")
-    dealt = texts.mapInArrow(in_lanes, f"{WINDOW_SCHEMA}, is_spare boolean, is_repeated boolean").select("*", lane)
-    counted = dealt.drop("is_spare").withColumn("copies", F.count("*").over(Window.partitionBy("signature", "lane")))
-    return counted.where(F.col("is_repeated") | (F.col("copies") > 1)).drop("lane", "is_repeated", "copies")
+    flagged = texts.mapInArrow(with_flags, f"{WINDOW_SCHEMA}, is_spare boolean, is_repeated boolean")
+    lane = F.when(F.col("is_spare"), F.xxhash64("signature", *PLACE)).otherwise(F.col("signature"))
+    counted = flagged.withColumn("copies", F.count("*").over(Window.partitionBy(lane)))
+    return counted.where(F.col("is_repeated") | (F.col("copies") > 1)).drop("is_spare", "is_repeated", "copies")
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -196,9 +197,9 @@ def _has_earlier_source() -> Column:
 
 def _outside(links: DataFrame, passages: DataFrame) -> DataFrame:
     """The linked windows whose node lies in none of the passages."""
-    spans = passages.groupBy(*KEY).agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = passages.groupBy("doc_digest").agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     is_inside = F.exists("spans", lambda span: F.col("node").between(span["start"], span["end"] - 1))
-    return links.drop("source").join(spans, list(KEY), "left").where(~is_inside.eqNullSafe(True)).drop("spans")
+    return links.drop("source").join(spans, "doc_digest", "left").where(~is_inside.eqNullSafe(True)).drop("spans")
 
 
 def _further_links(unsettled: DataFrame, windows: DataFrame, crowd: int) -> DataFrame:
@@ -208,19 +209,19 @@ def _further_links(unsettled: DataFrame, windows: DataFrame, crowd: int) -> Data
         groups = F.array("signature", *(F.xxhash64("signature", F.lit(side), side) for side in FLANKS))
         return rows.select("signature", *PLACE, F.explode(groups).alias("group"))
 
-    members = in_groups(lookup(windows, unsettled.select("signature").distinct(), ["signature"], "left_semi"))
+    members = in_groups(windows.join(stored(unsettled.select("signature").distinct()), "signature", "left_semi"))
     leading = top_rows(members.drop("signature"), ["group"], PLACE, crowd + 1)
     groups = leading.groupBy("group").agg(F.sort_array(F.collect_list(F.struct(*PLACE))).alias("sources"))
     partners = F.slice("sources", 1, F.when(F.size("sources") > crowd, 1).otherwise(crowd))
     shared = groups.where(F.size("sources") > 1).withColumn("sources", partners)
     links = lookup(in_groups(unsettled), shared, ["group"], "inner").withColumn("source", F.explode("sources"))
-    return links.where(_has_earlier_source())
+    return links.where(_has_earlier_source()).select("signature", *PLACE, "source").distinct()
 
 
 def _verified(links: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The similar passages that links from windows to their ``source`` windows lead to."""
-    flat = links.select("signature", *PLACE, "source.*").toDF("signature", *PLACE, *SOURCE_PLACE)
-    by_pair = flat.repartition(*DOCUMENT_PAIR).distinct().sortWithinPartitions(*DOCUMENT_PAIR)
+    flat = links.select(*PLACE, "source.*").toDF(*PLACE, *SOURCE_PLACE)
+    by_pair = flat.repartition(*DOCUMENT_PAIR).sortWithinPartitions(F.xxhash64(*DOCUMENT_PAIR))
     candidates = stored(by_pair.mapInArrow(lambda batches: _interval_join(batches, search), CANDIDATE_SCHEMA))
     with_words = _with_word_codes(candidates, texts)
     return stored(with_words.mapInArrow(lambda batches: _verify(batches, search), MATCH_SCHEMA))
@@ -264,9 +265,19 @@ def _crowded_stretches(
 
 def _with_word_codes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``codes`` and ``source_codes`` of both passages. A passage is cut out once, however many need it."""
-    places = candidates.select(*PLACE).union(candidates.select(*SOURCE_PLACE)).distinct()
-    codes = F.slice("codes", F.col("start") + 1, F.col("end") - F.col("start"))
-    excerpts = stored(places.join(word_codes(texts), list(KEY)).select(*PLACE, codes.alias("codes")))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words, spans = Words.of(chunk["text"]), chunk["spans"].flatten()
+            codes, text = np.split(words.codes(), words.bounds[1:-1]), chunk["spans"].value_parent_indices().to_numpy()
+            bounds = {name: spans.field(name).to_numpy() for name in ("start", "end")}
+            excerpts = [codes[row][start:end].tobytes() for row, start, end in zip(text, *bounds.values(), strict=True)]
+            yield pa.record_batch(taken(chunk, KEY, text) | bounds | {"codes": excerpts})
+
+    places = candidates.select(*PLACE).union(candidates.select(*SOURCE_PLACE))
+    wanted = texts.join(places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), list(KEY))
+    cut = wanted.mapInArrow(cut_out, f"{KEY_SCHEMA}, start int, end int, codes binary")
+    excerpts = stored(cut.dropDuplicates(list(PLACE)))
     with_own = lookup(candidates, excerpts, PLACE, "inner")
     return lookup(with_own, excerpts.toDF(*SOURCE_PLACE, "source_codes"), SOURCE_PLACE, "inner")
 
@@ -274,14 +285,14 @@ def _with_word_codes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     overhang = search.shingle_words - 1
 
-    def tokens(lists: pa.Array) -> Iterator[np.ndarray]:
-        codes, lengths = flattened(lists)
-        hashes = run_hashes(codes, search.shingle_words)
-        return (hashes[end - length : end - overhang] for length, end in zip(lengths, np.cumsum(lengths), strict=True))
+    def tokens(excerpts: pa.Array) -> Iterator[np.ndarray]:
+        hashes = run_hashes(np.frombuffer(b"".join(excerpts.to_pylist()), np.uint32), search.shingle_words)
+        bounds = [0, *np.cumsum(pc.binary_length(excerpts).to_numpy() // 4)]
+        return (hashes[start : end - overhang] for start, end in pairwise(bounds))
 
     def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = flattened(batch["codes"])[1] + flattened(batch["source_codes"])[1]
-        return (batch[rows] for rows in slices_by_size(4 * words.astype(np.int64)))
+        sizes = sum(pc.binary_length(batch[side]).to_numpy() for side in ("codes", "source_codes"))
+        return (batch[rows] for rows in slices_by_size(sizes))
 
     for batch in chain.from_iterable(map(chunks, batches)):
         pairs = enumerate(zip(tokens(batch["codes"]), tokens(batch["source_codes"]), strict=True))
@@ -308,29 +319,39 @@ def _similar_parts(
     Both sides are trimmed to the tokens that they share. If they then fall short, the denser stretches of the later
     one are tried, or else the halves of the side with the widest gap. A gap of half a passage is never bridged.
     """
+    both = np.concatenate([tokens, source_tokens])
+    order, numbers = both.argsort(), np.empty(len(both), np.int64)
+    numbers[order] = opens_run(both[order]).cumsum()
+    tokens, source_tokens = numbers[: len(tokens)], numbers[len(tokens) :]
+
+    def as_set(members: np.ndarray) -> np.ndarray:
+        has = np.zeros(len(both) + 1, bool)
+        has[members] = True
+        return has
+
     pending = [(np.arange(len(tokens)), np.arange(len(source_tokens)))]
     while pending:
         own, source = pending.pop()
-        own = own[_is_among(tokens[own], source_tokens[source])]
+        own = own[as_set(source_tokens[source])[tokens[own]]]
         if len(own) < search.similarity * search.min_tokens:
             continue
-        source = source[_is_among(source_tokens[source], tokens[own])]
+        source = source[as_set(tokens[own])[source_tokens[source]]]
         passage, source_passage = tokens[own[0] : own[-1] + 1], source_tokens[source[0] : source[-1] + 1]
         if min(len(passage), len(source_passage)) < search.min_tokens:
             continue
-        union = _distinct_count(np.concatenate([passage, source_passage]))
-        similarity = (_distinct_count(passage) + _distinct_count(source_passage) - union) / union
-        gaps, source_gaps = (np.diff(side, prepend=side[0] - 1) - 1 for side in (own, source))
-        if len(wide_gaps := np.flatnonzero(2 * gaps >= search.min_tokens)):
-            pending += [(part, source) for part in np.split(own, wide_gaps)]
+        one, other = as_set(passage), as_set(source_passage)
+        similarity = np.count_nonzero(one & other) / np.count_nonzero(one | other)
+        gaps = _gaps_before(own)
+        if 2 * gaps.max() >= search.min_tokens:
+            pending += [(part, source) for part in np.split(own, np.flatnonzero(2 * gaps >= search.min_tokens))]
         elif similarity >= search.similarity:
             yield own[0], own[-1] + 1, source[0], source[-1] + 1, similarity
         elif len(own) < search.min_shared_share * len(passage):
             pending += [(part, source) for part in _dense_stretches(own, search) if len(part) < len(own)]
-        elif gaps.max() >= source_gaps.max():
-            pending += [(half, source) for half in np.split(own, [gaps.argmax()])]
+        elif gaps.max() >= (source_gaps := _gaps_before(source)).max():
+            pending += [(own[: gaps.argmax()], source), (own[gaps.argmax() :], source)]
         else:
-            pending += [(own, half) for half in np.split(source, [source_gaps.argmax()])]
+            pending += [(own, source[: source_gaps.argmax()]), (own, source[source_gaps.argmax() :])]
 
 
 def _dense_stretches(shared: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
@@ -348,10 +369,5 @@ def _dense_stretches(shared: np.ndarray, search: PassageSearch) -> Iterator[np.n
         at = max(at + 1, firsts.searchsorted(beyond, "right") - 1)
 
 
-def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    others = np.sort(others)
-    return others.take(others.searchsorted(values), mode="clip") == values
-
-
-def _distinct_count(values: np.ndarray) -> int:
-    return np.count_nonzero(opens_run(np.sort(values)))
+def _gaps_before(positions: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], positions[1:] - positions[:-1] - 1])
