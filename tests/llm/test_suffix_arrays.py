@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from wardline.llm.jobs import repeated_passages
 from wardline.llm.spans import removal_report, remove_spans
 from wardline.llm.suffix_arrays import repeated_spans
 from wardline.operators.frames import inline_table
+from wardline.scratch import discarding_intermediates
 
 
 def assert_like_brute_force(report, texts, size):
@@ -89,3 +91,12 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_a_passage(spark):
 def test_empty_table(spark):
     docs = texts_table(spark, {})
     assert removal_report(docs, repeated_spans(docs)).collect() == []
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with discarding_intermediates():
+        spans = repeated_spans(texts_table(spark, dict.fromkeys((1, 2), joined(prose(0, 50)))))
+        assert spans.count() == 2 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before

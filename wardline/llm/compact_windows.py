@@ -35,7 +35,7 @@ from wardline.llm.arrays import (
     text_chunks,
     whole_groups,
 )
-from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
+from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored, storing_only_result
 from wardline.llm.spans import merged, spans_by_document
 from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
@@ -108,6 +108,7 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     return settled.union(_verified(further_links, texts, search)).distinct()
 
 
+@storing_only_result
 def near_repeated_spans(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """``similar_passages`` by document, for ``spans.remove_spans`` or ``spans.removal_report``."""
     pairs = similar_passages(docs, search)

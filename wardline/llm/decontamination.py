@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import KEY, attach, document_key, keyed_texts, stored
+from wardline.llm.documents import KEY, attach, document_key, keyed_texts, stored, storing_only_result
 from wardline.llm.expressions import let, shingle_hashes, words
 from wardline.operators.joins import lookup
 
@@ -30,6 +30,7 @@ SURPLUS_HASHES = 3
 MAX_BROADCAST_SHINGLES = 2_000_000
 
 
+@storing_only_result
 def contained_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -73,7 +74,7 @@ def contained_items(
     containment = F.size(F.array_intersect("present", "shingles")) / F.size("shingles")
     verified = pairs.select(*KEY, "item_id", containment.alias("containment"))
     found = verified.where(F.col("containment") >= min_containment).groupBy(*KEY)
-    return stored(found.agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("items")))
+    return found.agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("items"))
 
 
 def contamination_report(docs: DataFrame, contained: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ Ids may be null or repeated, so a document is known by its id together with its
 one document and share every finding. Documents are ordered by id, null last, and equal ids by a hash of the text.
 """
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup
-from wardline.scratch import materialize
+from wardline.scratch import discarding_intermediates, materialize
 
 KEY = ("doc_order", "doc_digest")
 KEY_SCHEMA = "doc_order bigint, doc_digest bigint"
@@ -50,3 +54,15 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
     finally:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def storing_only_result[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function return its result ``stored``, and remove the other tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with discarding_intermediates():
+            return callers_scope.run(stored, step(*arguments, **options))
+
+    return run

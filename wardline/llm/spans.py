@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import KEY, attach, stored
+from wardline.llm.documents import KEY, attach
 from wardline.llm.expressions import excerpt, let, spaced_words
 from wardline.operators.frames import computed_once
 
@@ -16,11 +16,9 @@ def spans_by_document(passages: DataFrame) -> DataFrame:
     Shared spans cover all of its passages, and removed spans those that repeat an earlier one.
     """
     span = F.struct("start", "end")
-    return stored(
-        passages.groupBy(*KEY).agg(
-            merged(F.collect_set(span)).alias("shared_spans"),
-            merged(F.collect_set(F.when(F.col("is_repeat"), span))).alias("removed_spans"),
-        )
+    return passages.groupBy(*KEY).agg(
+        merged(F.collect_set(span)).alias("shared_spans"),
+        merged(F.collect_set(F.when(F.col("is_repeat"), span))).alias("removed_spans"),
     )
 
 

@@ -28,7 +28,7 @@ from wardline.llm.arrays import (
     text_chunks,
     whole_groups,
 )
-from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
+from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored, storing_only_result
 from wardline.llm.spans import spans_by_document
 from wardline.llm.words import Words, run_hashes, word_codes
 from wardline.operators.joins import lookup
@@ -38,6 +38,7 @@ SUFFIX_SCHEMA = f"{KEY_SCHEMA}, seed bigint, position int, first_window int, las
 MATCH_SCHEMA = f"{KEY_SCHEMA}, start int, end int, is_repeat boolean, window bigint"
 
 
+@storing_only_result
 def repeated_spans(docs: DataFrame, min_words: int = 50, seed_words: int = 20, lane_size: int = 500) -> DataFrame:
     """Find the passages of at least ``min_words`` words that occur word for word in several documents.
 
