@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.decontamination import contained_items, drop_contaminated
-from wardline.llm.documents import read_corpus, stored
+from wardline.llm.documents import read_corpus, storing_only_result
 from wardline.llm.language import fit_language_model, keep_identified
 from wardline.llm.mixing import cycling_weights, plan_mix
 from wardline.llm.simhash import drop_near_duplicates
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = storing_only_result(stage)(spark, docs, sf_dir)
     return docs
 
 
