@@ -16,14 +16,14 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import stored_rows
-from wardline.llm.compact_windows import cartesian_nodes, near_repeated_spans, similar_passages
+from wardline.llm.compact_windows import PassageSearch, cartesian_nodes, near_repeated_spans, similar_passages
 from wardline.llm.documents import read_corpus
 from wardline.llm.jobs import near_repeated_passages, repeated_passages
 from wardline.llm.spans import removal_report
 
 
-def removed_by_id(docs):
-    return {row.doc_id: row.removed_spans for row in removal_report(docs, near_repeated_spans(docs)).collect()}
+def removed_by_id(docs, search=PassageSearch()):
+    return {row.doc_id: row.removed_spans for row in removal_report(docs, near_repeated_spans(docs, search)).collect()}
 
 
 @pytest.mark.parametrize("distinct_values", [1, 3, 10**6])
@@ -74,6 +74,23 @@ def test_earlier_documents_with_only_pieces_of_a_passage_do_not_hide_it(spark):
     assert removed == {10 * case + 5: [(20, 80)] for case in range(30)}
 
 
+MISSES_SOME = pytest.mark.xfail(reason="a crowded group is compared only with its earliest window", strict=True)
+
+
+@pytest.mark.parametrize(
+    ("stock_words", "search"), [pytest.param(45, PassageSearch(), marks=MISSES_SOME), (49, PassageSearch(crowd=32))]
+)
+def test_a_passage_that_continues_a_stock_phrase_of_thirty_earlier_documents(spark, stock_words, search):
+    texts = {}
+    for case in range(20):
+        passage = prose(("passage", case), 52)
+        for n in range(32):
+            shared = passage[:stock_words] if n < 30 else passage
+            texts[100 * case + n] = joined((f"a{case}-{n}-{at}" for at in range(30)), shared, [f"b{case}-{n}"])
+    removed = {doc_id: spans for doc_id, spans in removed_by_id(texts_table(spark, texts), search).items() if spans}
+    assert removed == {100 * case + 31: [(30, 82)] for case in range(20)}
+
+
 def test_a_passage_that_drifts_from_copy_to_copy_is_followed(spark):
     rng, versions, expected = random.Random(2), {}, set()
     for case in range(12):

@@ -67,7 +67,11 @@ class PassageSearch:
     Two passages of at least ``min_words`` words match if they begin and end on shingles that both have, and their
     sets of shingles have at least the given Jaccard ``similarity``. They are examined if they agree under
     ``min_agreeing`` of ``hashes`` hash functions. By default that misses 0.2% of the shortest passages at the least
-    similarity, and fewer of the longer or closer ones. A group of more than ``crowd`` windows is crowded.
+    similarity, and fewer of the longer or closer ones.
+
+    A group of more than ``crowd`` windows is crowded. A passage is missed more often if most of it is a phrase that
+    so many documents have, since its flanks then lie in that phrase too. A ``crowd`` above their number mends that, at
+    a cost that grows with its square. ``suffix_arrays.repeated_spans`` misses none that is repeated word for word.
     """
 
     min_words: int = 50
