@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -16,6 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import stored_rows
+from wardline.llm import compact_windows
 from wardline.llm.compact_windows import PassageSearch, cartesian_nodes, near_repeated_spans, similar_passages
 from wardline.llm.documents import read_corpus
 from wardline.llm.jobs import near_repeated_passages, repeated_passages
@@ -74,11 +76,8 @@ def test_earlier_documents_with_only_pieces_of_a_passage_do_not_hide_it(spark):
     assert removed == {10 * case + 5: [(20, 80)] for case in range(30)}
 
 
-MISSES_SOME = pytest.mark.xfail(reason="a crowded group is compared only with its earliest window", strict=True)
-
-
 @pytest.mark.parametrize(
-    ("stock_words", "search"), [pytest.param(45, PassageSearch(), marks=MISSES_SOME), (49, PassageSearch(crowd=32))]
+    ("stock_words", "search"), [(45, PassageSearch()), (49, PassageSearch()), (49, PassageSearch(crowd=32))]
 )
 def test_a_passage_that_continues_a_stock_phrase_of_thirty_earlier_documents(spark, stock_words, search):
     texts = {}
@@ -91,6 +90,49 @@ def test_a_passage_that_continues_a_stock_phrase_of_thirty_earlier_documents(spa
     assert removed == {100 * case + 31: [(30, 82)] for case in range(20)}
 
 
+@pytest.mark.parametrize("windows_per_lane", [50, 1000])
+def test_sources_are_found_anywhere_in_a_large_crowd(spark, monkeypatch, windows_per_lane):
+    monkeypatch.setattr(compact_windows, "WINDOWS_PER_LANE", windows_per_lane, raising=False)
+    stock, texts = prose("stock", 49), {}
+    for n in range(300):
+        # From 200 on, a text has the words around the phrase of one before it, and every other has an edit too.
+        case = n - 100 if n >= 200 else n
+        around = [f"own{case}-{at}" for at in range(6)]
+        phrase = [*stock[:20], f"changed{n}", *stock[21:]] if n >= 200 and n % 2 else stock
+        texts[n] = joined([f"a{n}"], around[: case % 7], phrase, around[case % 7 :], [f"b{n}"])
+    assert removed_by_id(texts_table(spark, texts)) == {n: [(1, 56)] if n >= 200 else [] for n in texts}
+
+
+@pytest.mark.parametrize("runs_in_memory", [0, 2**20])
+@pytest.mark.parametrize("vocabulary", [2, 4, 10**6])
+def test_the_index_of_a_crowd_finds_what_comparing_all_pairs_finds(monkeypatch, vocabulary, runs_in_memory):
+    monkeypatch.setattr(compact_windows, "RUNS_IN_MEMORY", runs_in_memory)
+    rng, rows = np.random.default_rng(vocabulary), []
+    original = rng.integers(vocabulary, size=165)
+
+    def edited(words):
+        words = np.where(rng.random(len(words)) < 0.02, rng.integers(10**6, size=len(words)), words)
+        words = np.repeat(words, rng.choice(3, len(words), p=[0.01, 0.98, 0.01]))
+        return np.roll(words, rng.choice([0, 0, 0, 30]))
+
+    for n in range(40):
+        before = edited(original[:80])
+        codes = np.concatenate([before, original[80:85], edited(original[85:])]).astype(np.uint32).tobytes()
+        place = {"doc_order": n, "doc_digest": 0, "start": 0, "node": len(before)}
+        rows.append(place | {"codes": codes, "settled": None, "is_source": True, "is_unsettled": True})
+    tile = compact_windows._Tile(pa.RecordBatch.from_pylist(rows), PassageSearch())
+    found = {(n, at) for n, _, _, _, start, end, *_ in tile.matches() for at in range(start, end)}
+    tokens = np.split(tile.tokens, tile.bounds[1:-1])
+    parts = [
+        (n, start, end)
+        for n in range(40)
+        for source in tokens[:n]
+        for start, end, *_ in compact_windows._similar_parts(tokens[n], source, PassageSearch())
+    ]
+    at_node = {(n, at) for n, start, end in parts if start <= rows[n]["node"] < end for at in range(start, end + 4)}
+    assert set() < at_node <= found <= {(n, at) for n, start, end in parts for at in range(start, end + 4)}
+
+
 def test_a_passage_that_drifts_from_copy_to_copy_is_followed(spark):
     rng, versions, expected = random.Random(2), {}, set()
     for case in range(12):

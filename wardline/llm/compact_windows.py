@@ -9,12 +9,13 @@ Windows are grouped by min-hash. Two passages are a candidate where their window
 functions, and a candidate counts only if its exact Jaccard similarity is high enough.
 
 A group may hold a third of the corpus, so its members are not all paired. Each is first linked to the group's
-earliest window, which settles most. The rest are then linked to every earlier window of their group. A crowded group
-is first divided by the tokens half a passage to the left, and to the right: a stock phrase reaches neither of these
-*flanks*, and a shared passage reaches one. Only a part that is crowded still is represented by its earliest window.
+earliest window, which settles most. The rest are then linked to every earlier window of their group. In a crowded
+group they are instead looked up in an index of the group's tokens, which passes over only those earlier windows
+that cannot add a repeated word.
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from itertools import batched, chain, pairwise
 
@@ -39,14 +40,14 @@ from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored, storing
 from wardline.llm.spans import merged, spans_by_document
 from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
-from wardline.operators.ordering import top_rows
+from wardline.scratch import discarding_intermediates
 
 PLACE = (*KEY, "start", "end")
 SOURCE_PLACE = tuple(f"source_{name}" for name in PLACE)
 DOCUMENT_PAIR = (*PLACE[:2], *SOURCE_PLACE[:2])
-FLANKS = ("left_flank", "right_flank")
+TILE = ("signature", "tile")
 
-WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, node int, end int, signature bigint, left_flank int, right_flank int"
+WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, node int, end int, signature bigint"
 CANDIDATE_SCHEMA = (
     f"{KEY_SCHEMA}, source_doc_order bigint, source_doc_digest bigint, "
     "start int, end int, source_start int, source_end int"
@@ -58,6 +59,10 @@ CHUNKS_COMPARED_IN_TASK = 32
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
+# A crowded group is dealt into lanes of about this many windows, and a task holds two lanes at a time.
+WINDOWS_PER_LANE = 8192
+# A window that shares more runs of tokens with a lane is compared with all of it, one by one, which needs no memory.
+RUNS_IN_MEMORY = 2**20
 
 
 @dataclass(frozen=True)
@@ -69,9 +74,8 @@ class PassageSearch:
     ``min_agreeing`` of ``hashes`` hash functions. By default that misses 0.2% of the shortest passages at the least
     similarity, and fewer of the longer or closer ones.
 
-    A group of more than ``crowd`` windows is crowded. A passage is missed more often if most of it is a phrase that
-    so many documents have, since its flanks then lie in that phrase too. A ``crowd`` above their number mends that, at
-    a cost that grows with its square. ``suffix_arrays.repeated_spans`` misses none that is repeated word for word.
+    A group of more than ``crowd`` windows is crowded. It is searched through an index instead of pair by pair, and
+    there one agreeing hash function is enough. No window is left out, however large its group.
     """
 
     min_words: int = 50
@@ -89,6 +93,11 @@ class PassageSearch:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """How many words beyond its windows a match is followed."""
+        return self.min_words // 2
+
     @property
     def min_shared_share(self) -> float:
         """The share of their tokens that two equally long passages need in common."""
@@ -102,14 +111,19 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     Null, empty and short texts have no passages. A document is never paired with itself, so neither is a row that
     is repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole.
     """
-    texts = keyed_texts(docs)
-    windows = stored(_repeated_windows(texts, search))
+    texts, callers_scope = keyed_texts(docs), copy_context()
+    with discarding_intermediates():
+        windows = stored(_repeated_windows(texts, search))
+        earliest = F.min(F.struct(*PLACE)).alias("source")
+        groups = stored(windows.groupBy("signature").agg(earliest, F.count("*").alias("group_size")))
+        links = stored(windows.join(groups, "signature").where(_has_earlier_source()))
+        settled = _verified(links, texts, search)
 
-    earliest = stored(windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source")))
-    links = stored(windows.join(earliest, "signature").where(_has_earlier_source()))
-    settled = _verified(links, texts, search)
-    further_links = _further_links(stored(_outside(links, settled)), windows, search.crowd)
-    return settled.union(_verified(further_links, texts, search)).distinct()
+        unsettled, is_crowded = stored(_outside(links, settled, search.margin)), F.col("group_size") > search.crowd
+        in_small_groups = _verified(_further_links(unsettled.where(~is_crowded), windows), texts, search)
+        linked = callers_scope.run(stored, settled.union(in_small_groups))
+        crowds = callers_scope.run(stored, _crowds(unsettled.where(is_crowded), windows))
+    return linked.union(_found_in_crowds(crowds, texts, search)).distinct()
 
 
 @storing_only_result
@@ -165,11 +179,10 @@ def _repeated_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The compact windows of the texts as spans of words. Flanks tell the tokens half a passage from the node.
+    """The compact windows of the texts as spans of words.
 
     Successive nodes with the same token make one window, so a text that repeats itself has few.
     """
-    half = (search.min_tokens - 1) // 2
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         tokens = run_hashes(words.codes(), search.shingle_words)
@@ -190,8 +203,6 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
                 "node": (node - starts[text]).astype(np.int32),
                 "end": (end - starts[text] + search.shingle_words - 1).astype(np.int32),
                 "signature": signature,
-                "left_flank": tokens[np.maximum(node - half, starts[text])].astype(np.int32),
-                "right_flank": tokens[np.minimum(node + half, ends[text] - 1)].astype(np.int32),
             }
         )
 
@@ -200,27 +211,212 @@ def _has_earlier_source() -> Column:
     return F.struct(*(F.col(f"source.{name}") for name in KEY)) < F.struct(*KEY)
 
 
-def _outside(links: DataFrame, passages: DataFrame) -> DataFrame:
-    """The linked windows whose node lies in none of the passages."""
+def _outside(links: DataFrame, passages: DataFrame, margin: int) -> DataFrame:
+    """The linked windows whose node lies in none of the passages, and the ``settled`` spans within their margin."""
     spans = passages.groupBy("doc_digest").agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     is_inside = F.exists("spans", lambda span: F.col("node").between(span["start"], span["end"] - 1))
-    return links.drop("source").join(spans, "doc_digest", "left").where(~is_inside.eqNullSafe(True)).drop("spans")
+    outside = links.drop("source").join(spans, "doc_digest", "left").where(~is_inside.eqNullSafe(True))
+    start, end = F.col("start") - margin, F.col("end") + margin
+    nearby = F.filter("spans", lambda span: (span["start"] < end) & (span["end"] > start))
+    return outside.withColumn("settled", nearby).drop("spans")
+
+
+def _further_links(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
+    """Link windows to all earlier ones with their min-hash."""
+    members = windows.join(stored(unsettled.select("signature").distinct()), "signature", "left_semi")
+    sources = members.select("signature", F.struct(*PLACE).alias("source"))
+    return unsettled.select("signature", *PLACE).join(sources, "signature").where(_has_earlier_source()).distinct()
 
 
-def _further_links(unsettled: DataFrame, windows: DataFrame, crowd: int) -> DataFrame:
-    """Link windows to the earlier ones with their min-hash, and with their min-hash and either flank."""
+def _crowds(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
+    """All windows of the unsettled ones' groups, with the ``lanes`` that the unsettled need and that all need."""
+    lane_counts = unsettled.groupBy("signature").agg(
+        F.ceil(F.count("*") / WINDOWS_PER_LANE).alias("lanes"),
+        F.ceil(F.max("group_size") / WINDOWS_PER_LANE).alias("source_lanes"),
+    )
+    marks = unsettled.select(*windows.columns, "settled", F.lit(True).alias("is_unsettled")).distinct()
+    return windows.join(stored(lane_counts), "signature").join(marks, windows.columns, "left")
 
-    def in_groups(rows: DataFrame) -> DataFrame:
-        groups = F.array("signature", *(F.xxhash64("signature", F.lit(side), side) for side in FLANKS))
-        return rows.select("signature", *PLACE, F.explode(groups).alias("group"))
 
-    members = in_groups(windows.join(stored(unsettled.select("signature").distinct()), "signature", "left_semi"))
-    leading = top_rows(members.drop("signature"), ["group"], PLACE, crowd + 1)
-    groups = leading.groupBy("group").agg(F.sort_array(F.collect_list(F.struct(*PLACE))).alias("sources"))
-    partners = F.slice("sources", 1, F.when(F.size("sources") > crowd, 1).otherwise(crowd))
-    shared = groups.where(F.size("sources") > 1).withColumn("sources", partners)
-    links = lookup(in_groups(unsettled), shared, ["group"], "inner").withColumn("source", F.explode("sources"))
-    return links.where(_has_earlier_source()).select("signature", *PLACE, "source").distinct()
+def _found_in_crowds(crowds: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The similar passages between unsettled windows and all earlier ones with their min-hash.
+
+    Every lane of a group's unsettled windows meets every lane of the whole group in a ``tile`` of its own.
+    """
+    widened = {"start": F.greatest(F.col("start") - search.margin, F.lit(0)), "end": F.col("end") + search.margin}
+
+    lane, source_lane = (F.pmod(F.xxhash64(*PLACE), count) for count in ("lanes", "source_lanes"))
+    lanes, source_lanes = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("lanes", "source_lanes"))
+    as_source = F.transform(lanes, lambda other: other * F.col("source_lanes") + source_lane)
+    as_unsettled = F.transform(source_lanes, lambda other: lane * F.col("source_lanes") + other)
+    tiles = F.when(F.col("is_unsettled"), F.array_union(as_source, as_unsettled)).otherwise(as_source)
+    roles = {
+        "is_source": F.col("tile") % F.col("source_lanes") == source_lane,
+        "is_unsettled": F.col("is_unsettled").isNotNull() & (F.floor(F.col("tile") / F.col("source_lanes")) == lane),
+    }
+    dealt = _excerpts(crowds.withColumns(widened), texts).withColumn("tile", F.explode(tiles)).withColumns(roles)
+    by_tile = dealt.drop("lanes", "source_lanes").repartition(*TILE).sortWithinPartitions(*TILE, *PLACE)
+    return stored(by_tile.mapInArrow(lambda batches: _search_tiles(batches, search), MATCH_SCHEMA))
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    types = dict.fromkeys(DOCUMENT_PAIR, pa.int64()) | dict.fromkeys((*PLACE[2:], *SOURCE_PLACE[2:]), pa.int32())
+    schema = pa.schema(types | {"similarity": pa.float64()})
+    for tiles in whole_groups(batches, TILE):
+        for first, beyond in pairwise([*np.flatnonzero(opens_run(*columns(tiles, *TILE))), len(tiles)]):
+            if found := list(_Tile(tiles[first:beyond], search).matches()):
+                yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
+
+
+class _Tile:
+    """Windows with one min-hash, in the order of their documents, and an index of the tokens of the sources."""
+
+    def __init__(self, windows: pa.RecordBatch, search: PassageSearch) -> None:
+        self.search, self.settled = search, windows["settled"]
+        self.keys = np.column_stack(columns(windows, *KEY))
+        self.starts, self.nodes = columns(windows, "start", "node")
+        self.is_source, is_unsettled = columns(windows, "is_source", "is_unsettled")
+        self.earlier_windows = np.maximum.accumulate(np.arange(len(windows)) * opens_run(*self.keys.T))
+
+        word_counts = pc.binary_length(windows["codes"]).to_numpy() // 4
+        window, position = enumerated(word_counts)
+        is_token = position <= word_counts[window] - search.shingle_words
+        hashes = run_hashes(np.frombuffer(b"".join(windows["codes"].to_pylist()), np.uint32), search.shingle_words)
+        self.window, self.tokens = window[is_token], np.unique(hashes[is_token], return_inverse=True)[1]
+        self.bounds = np.searchsorted(self.window, np.arange(len(windows) + 1))
+
+        first_source, in_source = np.full(len(self.tokens), len(windows)), self.is_source[self.window]
+        np.minimum.at(first_source, self.tokens[in_source], self.window[in_source])
+        self.is_known = first_source[self.tokens] < self.earlier_windows[self.window]
+        has_enough = np.add.reduceat(self.is_known, self.bounds[:-1]) >= search.similarity * search.min_tokens
+        self.may_match = is_unsettled & has_enough
+
+    def matches(self) -> Iterator[tuple]:
+        """The similar passages of the unsettled windows, as rows of ``MATCH_SCHEMA``."""
+        overhang = self.search.shingle_words - 1
+        if self.may_match.any():
+            self._build_index()
+        for window in np.flatnonzero(self.may_match):
+            for source, *bounds, similarity in self._matches_of(window):
+                words = self.starts[[window, window, source, source]] + bounds + [0, overhang, 0, overhang]
+                yield *self.keys[window], *self.keys[source], *words, similarity
+
+    def _build_index(self) -> None:
+        """Sort the sources' tokens by their neighbour on either side, so that only the ends of shared runs are read.
+
+        A token that a window has twice is listed once, without neighbours, and is a run of its own.
+        """
+        tokens, size = self.tokens, len(self.tokens)
+        order = np.sort(tokens * size + np.arange(size)) % size
+        opens = opens_run(tokens[order], self.window[order])
+        is_first, is_last, is_wanted = np.zeros((3, size), bool)
+        is_first[order], is_last[order] = opens, np.roll(opens, -1)
+        is_wanted[tokens[self.is_known & self.may_match[self.window]]] = True
+        is_single, is_listed = is_first & is_last, is_wanted[tokens] & self.is_source[self.window]
+        self.distinct_before, self.index = np.append(0, np.cumsum(is_first)), {}
+        for side, is_innermost in ((-1, is_last), (1, is_first)):
+            at = np.flatnonzero(is_listed & is_innermost)
+            beside = np.clip(at + side, 0, size - 1)
+            is_joined = (beside != at) & (self.window[beside] == self.window[at]) & is_single[at] & is_single[beside]
+            entries = tokens[at] * (size + 2) + np.where(is_joined, tokens[beside], size)
+            order = np.argsort(entries)
+            self.index[side] = entries[order], at[order]
+
+    def _of(self, window: int) -> slice:
+        return slice(self.bounds[window], self.bounds[window + 1])
+
+    def _matches_of(self, window: int) -> Iterator[tuple]:
+        """Compare a window with every earlier one that could add to its repeated words, the most promising first."""
+        sources, starts, ends = self._candidates(window)
+        if not len(sources):
+            return
+        tokens, overhang = self.tokens[self._of(window)], self.search.shingle_words - 1
+        is_open = np.ones(len(tokens) + overhang, bool)
+        for span in self.settled[window].as_py() or ():
+            is_open[max(span["start"] - self.starts[window], 0) : span["end"] - self.starts[window]] = False
+
+        def open_words() -> np.ndarray:
+            open_before = np.append(0, np.cumsum(is_open))
+            return open_before[ends + overhang] - open_before[starts]
+
+        gains = open_words()
+        while gains[best := gains.argmax()]:
+            gains[best] = 0
+            for start, end, *rest in _similar_parts(tokens, self.tokens[self._of(sources[best])], self.search):
+                if is_open[start : end + overhang].any():
+                    is_open[start : end + overhang] = False
+                    gains = np.minimum(gains, open_words())
+                    yield sources[best], start, end, *rest
+
+    def _candidates(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The earlier windows that may match around a window's node, and the tokens that each may match at most."""
+        own = self._of(window)
+        tokens, distinct_before = self.tokens[own], self.distinct_before[own.start : own.stop + 1]
+        nodes = np.flatnonzero(tokens == tokens[self.nodes[window] - self.starts[window]])
+
+        # No source can match more than one that had all the known tokens and nothing else.
+        starts, ends = np.flatnonzero(np.diff(self.is_known[own], prepend=False, append=False)).reshape(-1, 2).T
+        known = np.append(0, np.cumsum(ends - starts))
+        runs = np.zeros_like(starts), starts, ends, known[:-1], known[1:]
+        _, start, end = at_best = _reaches(runs, distinct_before, nodes, self.search)
+        if not len(start):
+            return at_best
+
+        reach, earlier = tokens[start[0] : end[0]], self.earlier_windows[window]
+        if (openings := self._run_ends(reach, -1, earlier)) is None:
+            sources = np.flatnonzero(self.is_source[:earlier])
+            return sources, start.repeat(len(sources)), end.repeat(len(sources))
+        (firsts, source_firsts), (lasts, source_lasts) = openings, self._run_ends(reach, 1, earlier)
+        in_source = self.distinct_before[source_firsts], self.distinct_before[source_lasts + 1]
+        runs = self.window[source_firsts], start + firsts, start + lasts + 1, *in_source
+        return _reaches(runs, distinct_before, nodes, self.search)
+
+    def _run_ends(self, tokens: np.ndarray, side: int, earlier: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """Where the runs shared with earlier sources end on one side, here and in the tile; ``None`` if too many."""
+        (entries, places), size = self.index[side], len(self.tokens)
+        beside = np.roll(np.append(tokens, size + 1), -side)[:-1]
+        lowest = tokens * (size + 2)
+        limits = np.column_stack([lowest, lowest + beside, lowest + beside + 1, lowest + size + 2])
+        firsts, beyond = np.searchsorted(entries, limits).reshape(-1, 2).T
+        if (beyond - firsts).sum() > RUNS_IN_MEMORY:
+            return None
+        part, step = enumerated(beyond - firsts)
+        there = places[firsts[part] + step]
+        is_earlier = there < self.bounds[earlier]
+        here, there = part[is_earlier] // 2, there[is_earlier]
+        order = np.argsort(self.window[there] * len(tokens) + here)
+        return here[order], there[order]
+
+
+def _reaches(
+    runs: tuple[np.ndarray, ...], distinct_before: np.ndarray, nodes: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sources that may match around a window's node, and how far to the left and right.
+
+    ``runs`` are the stretches of shared tokens, in order: their source, their start and end in the window, and the
+    source's distinct tokens before either. From one run to another the shared tokens are never counted too low, nor
+    all tokens too high, so no match is ruled out.
+    """
+    source, starts, ends, source_before, source_through = runs
+    shared = np.append(0, np.cumsum(ends - starts))
+    twice_counted = np.append(0, np.cumsum(distinct_before[ends] - distinct_before[starts]))
+    opening = shared[:-1] - search.similarity * (distinct_before[starts] + source_before - twice_counted[:-1])
+    closing = shared[1:] - search.similarity * (distinct_before[ends] + source_through - twice_counted[1:])
+
+    # In hundredths of a token, rounded in favour of a match. Each source is set below all that come before it.
+    opening, closing = np.floor(100 * opening).astype(np.int64), np.ceil(100 * closing).astype(np.int64) + 1
+    drop = source * max(closing.max() - opening.min() + 1, 0)
+    opening, closing, never = opening - drop, closing - drop, np.iinfo(np.int64).max
+    best_closing = np.append(np.maximum.accumulate(closing[::-1])[::-1], -never)
+    best_opening = np.append(never, np.minimum.accumulate(opening))
+
+    apart = source << 32
+    first_end = np.searchsorted(apart + ends, apart + np.maximum(starts + search.min_tokens, nodes[0] + 1))
+    last_start = np.searchsorted(apart + starts, apart + np.minimum(ends - search.min_tokens, nodes[-1]), "right")
+    opens = np.flatnonzero((starts <= nodes[-1]) & (best_closing[first_end] >= opening))
+    closes = np.flatnonzero((ends > nodes[0]) & (best_opening[last_start] <= closing))
+    first, last = opens[opens_run(source[opens])], closes[np.roll(opens_run(source[closes]), -1)]
+    return source[first], starts[first], ends[last]
 
 
 def _verified(links: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -237,7 +433,7 @@ def _interval_join(batches: Iterator[pa.RecordBatch], search: PassageSearch) ->
 
     A candidate spans its links and a margin, since a match may go on where the min-hashes point elsewhere.
     """
-    margin = search.min_words // 2
+    margin = search.margin
     for links in whole_groups(batches, DOCUMENT_PAIR):
         group, link = np.cumsum(opens_run(*columns(links, *DOCUMENT_PAIR))), np.arange(len(links))
         for place in (PLACE, SOURCE_PLACE):
@@ -270,21 +466,29 @@ def _crowded_stretches(
 
 def _with_word_codes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``codes`` and ``source_codes`` of both passages. A passage is cut out once, however many need it."""
+    places = candidates.select(*PLACE).union(candidates.select(*SOURCE_PLACE))
+    excerpts = stored(_excerpts(places, texts))
+    with_own = lookup(candidates, excerpts, PLACE, "inner")
+    return lookup(with_own, excerpts.toDF(*SOURCE_PLACE, "source_codes"), SOURCE_PLACE, "inner")
+
+
+def _excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of ``places``, each with the ``codes`` of the words at its ``PLACE``."""
+    details = places.drop(*KEY)
+    names = details.columns
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words, spans = Words.of(chunk["text"]), chunk["spans"].flatten()
             codes, text = np.split(words.codes(), words.bounds[1:-1]), chunk["spans"].value_parent_indices().to_numpy()
-            bounds = {name: spans.field(name).to_numpy() for name in ("start", "end")}
-            excerpts = [codes[row][start:end].tobytes() for row, start, end in zip(text, *bounds.values(), strict=True)]
-            yield pa.record_batch(taken(chunk, KEY, text) | bounds | {"codes": excerpts})
-
-    places = candidates.select(*PLACE).union(candidates.select(*SOURCE_PLACE))
-    wanted = texts.join(places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), list(KEY))
-    cut = wanted.mapInArrow(cut_out, f"{KEY_SCHEMA}, start int, end int, codes binary")
-    excerpts = stored(cut.dropDuplicates(list(PLACE)))
-    with_own = lookup(candidates, excerpts, PLACE, "inner")
-    return lookup(with_own, excerpts.toDF(*SOURCE_PLACE, "source_codes"), SOURCE_PLACE, "inner")
+            bounds = (spans.field(name).to_numpy() for name in ("start", "end"))
+            excerpts = [codes[row][start:end].tobytes() for row, start, end in zip(text, *bounds, strict=True)]
+            fields = {name: spans.field(name) for name in names}
+            yield pa.record_batch(taken(chunk, KEY, text) | fields | {"codes": excerpts})
+
+    spans = places.groupBy(*KEY).agg(F.collect_set(F.struct(*names)).alias("spans"))
+    wanted = texts.join(spans, list(KEY)).dropDuplicates(list(KEY))
+    return wanted.mapInArrow(cut_out, ", ".join([KEY_SCHEMA, *map(" ".join, details.dtypes), "codes binary"]))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
