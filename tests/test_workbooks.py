@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.made_files import lay_out, workbook, write_inbox
-from tests.support import assert_same_rows, day
+from tests.made_files import inbox_rows, lay_out, workbook, write_inbox
+from tests.support import assert_same_rows, day, write_tables
 from wardline.plans.bmi import bmi_workbook_contact_pull, workbook_sheet_load
 from wardline.sources import workbooks
 from wardline.sources.store import Store
@@ -139,3 +139,25 @@ def test_further_contact_columns_can_be_kept(spark, tmp_path):
     data = write_inbox(tmp_path, {"workbooks/a.xlsx": workbook(sheets)})
     (row,) = bmi_workbook_contact_pull(spark, data, extra_headings=["Best Time", "Age"]).collect()
     assert (row.address, row.best_time, row.age_2) == ("Main St", "noon", "forty")
+
+
+def test_shared_strings_leave_the_decoder_once_and_in_blocks():
+    notes = [f"note {number}" for number in range(250)]
+    blocks = list(workbooks._decode([], workbook({"A": [[note] for note in notes]}, shared_strings=True)))
+    strings = [block["strings"] for block in blocks if "strings" in block]
+    assert [text for block in strings for _, text in block] == notes
+    assert max(map(len, strings)) <= workbooks.BLOCK_RECORDS
+    assert "note" not in str([block.get("rows") for block in blocks])
+
+
+def test_each_delivery_of_a_path_has_its_own_strings_and_headings(spark, tmp_path):
+    first = workbook({"A": [["note", "size"], ["one", 1], [""]]}, shared_strings=True)
+    second = workbook({"A": [["size", "note"], [2, "two"]]}, shared_strings=True)
+    # Made up for the test: a cell that points to a shared string which is not there.
+    broken = workbook({"A": '<row><c t="s"><v>3</v></c></row>'})
+    rows = [row for content in (first, first, second) for row in inbox_rows({"workbooks/a.xlsx": content})]
+    data = write_tables(tmp_path, inbox_files=rows + inbox_rows({"workbooks/b.xlsx": broken}))
+    schema, output = {"note": "string", "size": "int"}, str(tmp_path / "out")
+    loaded = workbook_sheet_load(spark, data, sheet=None, schema=schema, output=output)
+    assert_same_rows(loaded.drop("file_path"), [(2, "one", 1), (2, "one", 1), (2, "two", 2)])
+    assert_same_rows(Store(spark, output).latest("problems").drop("detail"), [("workbooks/b.xlsx", "unreadable")])

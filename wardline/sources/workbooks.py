@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
@@ -15,26 +16,29 @@ from pyspark.sql import functions as F
 from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
 from wardline.operators.frames import computed_once
+from wardline.operators.joins import lookup
 from wardline.session import shuffle_partitions
-from wardline.sources.inbox import BLOCK_RECORDS, cell, decode_files, header_positions, intact, portion
+from wardline.sources.inbox import BLOCK_RECORDS, decode_files, intact, portion
 from wardline.sources.schemas import Schema
 
 WORKBOOKS = "workbooks/*.xlsx"
 
-_ROW = "struct<sheet_row int, texts array<string>, numeric array<boolean>>"
-_BLOCK = f"sheet string, header array<string>, rows array<{_ROW}>"
+_CELL = "struct<column_no bigint, text string, string_no bigint, numeric boolean>"
+_ROW = f"struct<row_no int, sheet_row int, cells array<{_CELL}>>"
+_BLOCK = f"workbook string, sheet string, rows array<{_ROW}>, strings array<struct<string_no bigint, text string>>"
 # How a workbook writes a control character, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
-_Cells = dict[int, tuple[str, bool]]
+_Cell = tuple[int, str | None, int | None, bool]
 
 
 def sheet_blocks(workbooks: DataFrame, sheets: Sequence[str] = ()) -> DataFrame:
-    """The named sheets of each workbook, or else its first, in blocks of non-empty rows.
+    """The named sheets of each workbook, or else its first, in blocks of raw ``rows`` and shared ``strings``.
 
     A workbook that is unreadable or lacks any of the sheets gives rows with that ``problem`` instead.
     """
-    return intact(decode_files(workbooks.select("file_path", "content"), partial(_decode, list(sheets)), _BLOCK))
+    decode = partial(_decode, list(dict.fromkeys(sheets)))
+    return intact(decode_files(workbooks.select("file_path", "content"), decode, _BLOCK))
 
 
 def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sheet: str | None = None) -> DataFrame:
@@ -45,22 +49,35 @@ def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sh
     """
 
     def text(number: int, name: str) -> Column:
-        usable = F.lit(True) if schema[name] in ("string", "date") else cell("numeric", number)
-        return F.when(usable, cell("texts", number)).alias(name)
+        cell = F.try_element_at("cells", F.col("positions")[number])
+        usable = F.lit(True) if schema[name] in ("string", "date") else cell["numeric"]
+        return F.when(usable, cell["text"]).alias(name)
 
     def typed(name: str) -> Column:
         value = parse_as(named(name), schema[name])
         return (F.coalesce(value, _from_serial_day(named(name))) if schema[name] == "date" else value).alias(name)
 
-    chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
-    positions = header_positions(F.col("header"), (headers.get(name, name) for name in schema))
-    # Typing must not stay in the one task that unpacked a large workbook.
-    spread = chosen.repartition(shuffle_partitions(blocks.sparkSession), "file_path", portion())
-    rows = spread.select("file_path", positions, "rows").select("file_path", "positions", F.inline("rows"))
+    cells, is_heading = _filled_cells(blocks, sheet), F.col("row_no") == 0
+    positions = (F.min(F.when(F.col("text") == headers.get(name, name), F.col("column_no"))) for name in schema)
+    headings = cells.where(is_heading).groupBy("workbook", "sheet").agg(F.array(*positions).alias("positions"))
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", F.struct("text", "numeric"))))
+    by_row = cells.where(~is_heading).groupBy("file_path", "workbook", "sheet", "row_no", "sheet_row")
+    rows = lookup(by_row.agg(by_column.alias("cells")), headings, ["workbook", "sheet"])
     texts = rows.select("file_path", "sheet_row", *starmap(text, enumerate(schema)))
     return texts.select("file_path", "sheet_row", computed_once(map(typed, schema)))
 
 
+def _filled_cells(blocks: DataFrame, sheet: str | None) -> DataFrame:
+    """One row per cell that has a ``text``, be it its own or a shared string."""
+    # The work must not stay in the one task that unpacked a large workbook.
+    chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
+    spread = chosen.repartition(shuffle_partitions(blocks.sparkSession), "file_path", portion())
+    rows = spread.select("file_path", "workbook", "sheet", F.inline("rows"))
+    cells, strings = rows.select("*", F.inline("cells")).drop("cells"), blocks.select("workbook", F.inline("strings"))
+    shared = cells.drop("text").join(strings, ["workbook", "string_no"])
+    return cells.unionByName(shared).where(F.col("text") != "")
+
+
 def _from_serial_day(text: Column) -> Column:
     """Workbooks store a date as the number of days since 1899-12-30."""
     return F.date_add(F.lit("1899-12-30").cast("date"), parse_as(text, "double").try_cast("int"))
@@ -72,21 +89,14 @@ def _decode(wanted: list[str], content: bytes) -> Iterator[dict]:
         if missing := [name for name in wanted if name not in parts]:
             yield from ({"problem": "missing_sheet", "detail": name} for name in missing)
             return
-        strings = _shared_strings(package)
+        # A path may be delivered twice, so it cannot tell which strings and headings belong to a cell.
+        workbook, string_count = {"workbook": uuid.uuid4().hex}, 0
+        for block in batched(enumerate(_shared_strings(package)), BLOCK_RECORDS):
+            string_count += len(block)
+            yield workbook | {"strings": block}
         for name in wanted or list(parts)[:1]:
-            rows = _rows(package, parts[name], strings)
-            _, heading = next(rows, (0, {}))
-            for block in batched((row for row in rows if row[1]), BLOCK_RECORDS):
-                yield {
-                    "sheet": name,
-                    "header": [text for text, _ in heading.values()],
-                    "rows": [_under_heading(number, cells, heading) for number, cells in block],
-                }
-
-
-def _under_heading(number: int, cells: _Cells, heading: _Cells) -> dict:
-    aligned = [cells.get(column, (None, False)) for column in heading]
-    return {"sheet_row": number, "texts": [text for text, _ in aligned], "numeric": [numeric for _, numeric in aligned]}
+            for block in batched(_rows(package, parts[name], string_count), BLOCK_RECORDS):
+                yield workbook | {"sheet": name, "rows": block}
 
 
 def _sheet_parts(package: zipfile.ZipFile) -> dict[str, str]:
@@ -102,15 +112,16 @@ def _sheet_parts(package: zipfile.ZipFile) -> dict[str, str]:
     }
 
 
-def _shared_strings(package: zipfile.ZipFile) -> list[str]:
+def _shared_strings(package: zipfile.ZipFile) -> Iterator[str]:
     member = "xl/sharedStrings.xml"
-    return [_text_of(item) for item in _elements(package, member, "si")] if member in package.namelist() else []
+    if member in package.namelist():
+        yield from map(_text_of, _elements(package, member, "si"))
 
 
-def _rows(package: zipfile.ZipFile, member: str, strings: list[str]) -> Iterator[tuple[int, _Cells]]:
-    """Each row's number and its non-empty cells by column, as their text and whether that is a number."""
+def _rows(package: zipfile.ZipFile, member: str, string_count: int) -> Iterator[tuple[int, int, list[_Cell]]]:
+    """The rows that have values, each with its place among all rows, its number and its cells."""
     number = 0
-    for row in _elements(package, member, "row"):
+    for row_no, row in enumerate(_elements(package, member, "row")):
         number = int(row.get("r", number + 1))
         namespace = row.tag.removesuffix("row")
         cells, column = {}, 0
@@ -119,11 +130,14 @@ def _rows(package: zipfile.ZipFile, member: str, strings: list[str]) -> Iterator
             kind, text = element.get("t", "n"), element.findtext(namespace + "v")
             if kind == "inlineStr":
                 text = "".join(map(_text_of, element.iter(namespace + "is")))
-            elif kind == "s" and text:
-                text = strings[int(text)]
-            if text:
-                cells[column] = (text, kind == "n")
-        yield number, cells
+            if kind == "s" and text:
+                if not 0 <= int(text) < string_count:
+                    raise IndexError(f"there is no shared string {text}")
+                cells[column] = (column, None, int(text), False)
+            elif text:
+                cells[column] = (column, text, None, kind == "n")
+        if cells:
+            yield row_no, number, list(cells.values())
 
 
 def _elements(package: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
