@@ -228,3 +228,11 @@ def test_watch_of_a_folder_resumes_after_a_stop(spark, tmp_path, stopping_after)
     assert_same_rows(watch(), watch_counts(plain))
     assert_same_rows(store.history("extract"), [line for archive in plain for line in archive.matches()])
     assert store.history("problems").where("problem = 'unreadable'").count() == 2
+
+
+def test_listing_tells_drug_tables_by_a_column_expression(spark, tmp_path):
+    archive = zipped({"DRUG1.TXT": "ab", "drug.pdf": "", "drug.txt/": ""})
+    files = {"reports/q/a.zip": archive, "reports/q/b.zip": zipped({})}
+    listing = jobs.archive_member_listing(spark, write_inbox(tmp_path, files))
+    assert_same_rows(listing.drop("file_path"), [("DRUG1.TXT", 2, True), ("drug.pdf", 0, False), (None, None, None)])
+    assert [set(member) for member in archives._members(archive)] == [{"member", "size_bytes"}] * 2
