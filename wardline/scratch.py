@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from wardline.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _tables_to_discard: ContextVar[list[Location] | None] = ContextVar("tables_to_discard", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -35,9 +37,16 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folder_of_table[table] = Location(spark, path)
     if (tables := _tables_to_discard.get()) is not None:
-        tables.append(Location(spark, path))
-    return spark.read.schema(df.schema).parquet(path)
+        tables.append(_folder_of_table[table])
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, and that nothing will read again."""
+    _folder_of_table.pop(table).remove()
 
 
 def materialize_counting(df: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
