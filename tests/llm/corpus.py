@@ -4,16 +4,19 @@ import random
 import re
 from collections.abc import Iterable, Mapping
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import ARROW_TYPES, assert_same_rows
 from wardline.operators.frames import inline_table
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "doc doc_order doc_digest fingerprint component first items item_id size offset target taken weight rank "
-    "start end seed position window signature codes removed_spans rest is_cut score label ticket draw length a.b"
+    "start end seed position window signature codes removed_spans rest is_cut score label ticket draw length a.b "
+    "vector dots cluster distance left parts part scope spans units form digest pattern own next place slice"
 ).split()
 
 
@@ -51,3 +54,12 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 def covered(spans: Iterable[tuple[int, int]]) -> set[int]:
     return {position for start, end in spans for position in range(start, end)}
+
+
+def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str, table: str) -> None:
+    """The same columns, types and rows as DuckDB gives on one table of a data folder."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        expected = connection.sql(sql).to_arrow_table()
+    assert [(name, ARROW_TYPES[kind]) for name, kind in result.dtypes] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(result, expected)

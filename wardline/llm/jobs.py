@@ -1,14 +1,17 @@
-"""The corpus operators as jobs over a data folder with the tables ``documents``, ``pages`` and ``benchmark``."""
+"""The corpus operators as jobs over a data folder with ``documents``, ``pages``, ``benchmark`` and ``embeddings``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.clustering import KMeans, cluster_vectors
 from wardline.llm.compact_windows import PassageSearch, near_repeated_spans
+from wardline.llm.credentials import REACH, STRONG_KINDS, scan_secrets
 from wardline.llm.decontamination import contained_items, contamination_report
 from wardline.llm.documents import read_corpus
 from wardline.llm.fingerprints import MinHasher, as_hex
+from wardline.llm.infilling import Infilling, infilling_examples
 from wardline.llm.language import Training, fit_language_model
 from wardline.llm.licenses import scan_licenses
 from wardline.llm.main_text import extract_main_text, fit_block_labeller
@@ -90,6 +93,77 @@ def token_lengths(spark: SparkSession, data_dir: str, *, vocabulary: str | None
     return length_histogram(read_corpus(spark, data_dir), vocabulary)
 
 
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clusters: int = 16,
+    rounds: int = 3,
+    dimensions: int = 64,
+    scale: int = 64,
+    seed: int = 1,
+) -> DataFrame:
+    """Cluster the embeddings, and give each its cluster and distance, the inertia and a digest of its centroid."""
+    kmeans = KMeans(clusters, rounds, dimensions, scale, seed)
+    clustering = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), kmeans)
+    one_row_per_cluster = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clustering.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = clustering.assignments.join(F.broadcast(one_row_per_cluster), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def secret_scan(spark: SparkSession, data_dir: str, *, reach: int = REACH) -> DataFrame:
+    """Locate the secrets of every document, and the user names, passwords and hosts that belong with them.
+
+    Spans are written ``kind:start:end``. The counts and the digest cover those that need no partner to be reported.
+    """
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    strong = [kind.name for kind in STRONG_KINDS]
+    return scan_secrets(read_corpus(spark, data_dir), reach=reach).findings.select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in strong),
+        F.sha2(written(of_kinds(*strong)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def fill_in_middle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    unit: str = "word",
+    percent: int = 50,
+    suffix_first_percent: int = 80,
+    seed: int = 42,
+    with_texts: bool = False,
+) -> DataFrame:
+    """Turn a share of the documents into fill-in-the-middle examples, and prove that each can be read back.
+
+    Gives each example's cuts and digest, the digest of the text restored from it and, ``with_texts``, the example.
+    """
+    infilling, example, form = Infilling(unit, percent, suffix_first_percent, seed), F.col("text"), F.col("form")
+    lengths = {name: F.length(infilling.part(name, example, form)).cast("bigint") for name in ("prefix", "middle")}
+    return infilling_examples(read_corpus(spark, data_dir), infilling).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        form,
+        *(length.alias(f"{name}_chars") for name, length in lengths.items()),
+        F.sha2(example, 256).alias("output_sha256"),
+        F.sha2(infilling.restore(example, form), 256).alias("restored_sha256"),
+        *([example] if with_texts else []),
+    )
+
+
 def _is_held_out(folds: int) -> Column:
     """A row without an id belongs to no fold. It is not learned from, and so counts as held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
