@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.clinical.inventory import transactions
 from wardline.operators.frames import stack_tagged
 from wardline.operators.reconcile import key_report
-from wardline.scratch import discarding_intermediates
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.session import concurrently
 from wardline.sources.csv_deliveries import (
     CLAIMS,
@@ -19,7 +19,8 @@ from wardline.sources.csv_deliveries import (
     export_records,
     infer_schemas,
 )
-from wardline.sources.csv_tables import read_written_csv, write_csv
+from wardline.sources.csv_records import Dialect, RecordScan
+from wardline.sources.csv_tables import GOOD, PLACE, read_written_csv, typed_records, write_csv
 from wardline.sources.inbox import FILE_LIST, file_problems, read_inbox, unseen_files
 from wardline.sources.schemas import TABLES
 from wardline.sources.store import Store
@@ -69,6 +70,32 @@ def claims_csv_ingest(
     return store.history("records", _CLAIM_RECORDS)
 
 
+@discarding_intermediates()
+def large_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file: str,
+    schema: Mapping[str, str] = TABLES["contacts"],
+    separator: str = ",",
+    output: str | None = None,
+) -> DataFrame:
+    """Load one CSV file of any size, whose quoted fields may span lines, and return every record with its status.
+
+    Many tasks read the file at once. Records are numbered in file order and carry the line that they start on, so
+    that a bad one can be found in the file. Writes ``rows``, the good records, and ``quarantine``, the bad ones with
+    their problem and original text.
+    """
+    records = materialize(typed_records(RecordScan(spark, file, Dialect(separator)), schema))
+    is_good, located = F.col("status") == GOOD, ("record_no", "first_line", "status")
+    with Store(spark, output).commit() as commit:
+        written = commit.write_all(
+            rows=records.where(is_good).select(*located, "values.*"),
+            quarantine=records.where(~is_good).select(*PLACE, "status", "problem", "record"),
+        )
+    return written["rows"].unionByName(written["quarantine"].select(*located), allowMissingColumns=True)
+
+
 @discarding_intermediates()
 def machine_csv_upsert(
     spark: SparkSession,

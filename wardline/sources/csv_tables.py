@@ -1,20 +1,19 @@
-"""Tables stored as delimited text, read and written by Spark's own CSV source."""
+"""Tables stored as delimited text."""
 
-import csv
 import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.names import named, safe_name
+from wardline.functions.names import named, safe_name_of
 from wardline.functions.parsing import parse_as
-from wardline.operators.frames import computed_once, inline_table, stack
+from wardline.functions.text import names_where
+from wardline.operators.frames import computed_once
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import running_totals
 from wardline.scratch import materialize, materialize_counting
+from wardline.sources.csv_records import Dialect, RecordScan
 from wardline.sources.schemas import HEADER_ALIASES, Schema, ddl
 from wardline.sources.store import Store
 
@@ -26,11 +25,13 @@ QUARANTINE_SETTING = "spark.wardline.csv.quarantine"
 MISSING_MARKERS = ("", "na", "nan", "nat", "null", "inf", "-inf", "infinity", "-infinity")
 # As a default, this stands for a record's place among all records, with the files in order of their paths.
 POSITION = "_position"
+# The status of a record: good, with a wrong number of fields, or with a value that does not fit its type.
+GOOD, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
+PLACE = ("file_path", "record_no", "first_line")
 
 # RFC 4180: inner quotes are doubled, and spaces are data.
 _STANDARD = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _QUOTED = {**_STANDARD, "multiLine": True}
-_UNQUOTED = {"quote": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -74,93 +75,90 @@ def read_csv(
     written out with their text, and are an error unless ``QUARANTINE_SETTING`` is set. If ``lenient``, unfit values
     are null and misshapen records are set aside.
 
-    The text is parsed once, into scratch space. A quoted file is one task there, because a field may span lines.
+    Every file is read by many tasks, and parsed once, into scratch space.
     """
-    options = {**(_QUOTED if quoted else _UNQUOTED), "header": True, "sep": separator}
-    quoting, defaults, numbered = csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE, defaults or {}, set()
-
-    def read_layout(header_line: str, files: list[str]) -> DataFrame:
-        (headings,) = csv.reader([header_line], delimiter=separator, quoting=quoting)
-        header = [_comparable(heading) for heading in headings]
-        raw = _read_fields(spark, files, len(header), options, crlf=header_line.endswith("\r"))
-        values, problems = [], [F.when(F.col("_misshapen").isNotNull(), "wrong number of fields")]
-        for name, data_type in schema.items():
-            if found := [one for one in map(_comparable, (name, HEADER_ALIASES.get(name, name))) if one in header]:
-                text = F.col(raw.columns[header.index(found[0])])
-                values.append(parse_as(text, data_type).alias(name))
-                is_unfit = named(name).isNull() & ~F.lower(text).isin(*MISSING_MARKERS)
-                problems += [] if lenient else [F.when(is_unfit, f"{name} is no {data_type}")]
-            elif name not in defaults:
-                raise ValueError(f"{files[0]} has no column {name!r}")
-            elif defaults[name] is POSITION:
-                numbered.add(name)
-                values.append(F.lit(None).cast(data_type).alias(name))
-            else:
-                values.append(defaults[name].cast(data_type).alias(name))
-        fields = F.to_csv(F.struct(*raw.columns[: len(header)]), {"sep": separator, **_STANDARD})
-        record = F.when(F.col("_problem").isNotNull(), F.coalesce("_misshapen", fields)).alias("_record")
-        judged = raw.select("*", computed_once(values)).withColumn("_problem", F.coalesce(*problems))
-        return judged.select(*map(named, schema), "file_path", "_order", "_problem", record)
-
-    if not (layouts := [read_layout(line, files) for line, files in _files_by_header(spark, path).items()]):
-        return inline_table(spark, [], ddl(schema))
-    is_bad = F.col("_problem").isNotNull()
-    records, (bad_records,) = materialize_counting(stack(layouts), is_bad)
+    scan, defaults = RecordScan(spark, path, Dialect(separator, quoted)), defaults or {}
+    is_bad = F.col("status") != GOOD
+    records, (bad_records,) = materialize_counting(typed_records(scan, schema, defaults, lenient), is_bad)
     if bad_records:
         _report(records.where(is_bad), f"{path} has {bad_records} bad records", is_error=not lenient)
-    if numbered:
-        records = _with_position(records).withColumns({name: F.coalesce(named(name), POSITION) for name in numbered})
-    return records.where(~is_bad).withColumns(dict(overrides or {})).select(*map(named, schema))
+    if any(defaults.get(name) is POSITION for name in schema):
+        records = _with_position(records, scan.pieces)
+
+    def value(name: str) -> Column:
+        default = F.col(POSITION) if defaults.get(name) is POSITION else defaults.get(name, F.lit(None))
+        read = F.when(F.array_contains("absent", name), default.cast(schema[name])).otherwise(F.col("values")[name])
+        return read.alias(name)
+
+    table = records.where(~is_bad).select("file_path", *map(value, schema))
+    return table.withColumns(dict(overrides or {})).select(*map(named, schema))
+
+
+def typed_records(scan: RecordScan, schema: Schema, optional: Collection[str] = (), lenient: bool = False) -> DataFrame:
+    """Each record after a header with its ``PLACE``, its ``status``, and a struct of the declared ``values``.
+
+    A bad record has null values, and instead its ``problem`` in words and its original text as ``record``. A file
+    that lacks a declared column is an error unless that is ``optional``, and then ``absent`` names it.
+    """
+    records = lookup(scan.rows(), _layouts(scan, schema, optional), ["file_path"], "inner")
+    split = records.select("*", computed_once([scan.dialect.fields(F.col("text")).alias("fields")]))
+    texts = {name: F.get("fields", F.col("positions")[at]) for at, name in enumerate(schema)}
+    values = F.struct(*(parse_as(texts[name], data_type).alias(name) for name, data_type in schema.items()))
+
+    misshapen = F.when(~F.col("is_closed"), "unclosed quote")
+    misshapen = misshapen.when(F.size("fields") != F.col("width"), "wrong number of fields")
+    unfit = (
+        F.when(F.col("values")[name].isNull() & ~F.lower(text).isin(*MISSING_MARKERS), f"{name} is no {schema[name]}")
+        for name, text in texts.items()
+        if not lenient
+    )
+    typed = split.select("*", computed_once([values.alias("values")]))
+    judged, is_good = typed.withColumn("problem", F.coalesce(misshapen, *unfit)), F.col("problem").isNull()
+    return judged.select(
+        *PLACE,
+        F.when(is_good, GOOD).when(misshapen.isNull(), BAD_VALUE).otherwise(BAD_SHAPE).alias("status"),
+        F.when(is_good, F.col("values")).alias("values"),
+        "absent",
+        "problem",
+        F.when(~is_good, F.col("text")).alias("record"),
+    )
+
+
+def _layouts(scan: RecordScan, schema: Schema, optional: Collection[str]) -> DataFrame:
+    """Per file, the ``width`` of its header, the ``positions`` of the declared columns, and the ``absent`` ones."""
+
+    def comparable(heading: Column) -> Column:
+        return F.replace(safe_name_of(heading), F.lit("_"))
+
+    def position(name: str) -> Column:
+        places = (F.array_position("header", comparable(F.lit(one))) for one in (name, HEADER_ALIASES.get(name, name)))
+        return (F.coalesce(*map(F.nullifzero, places)) - 1).cast("int")
+
+    layouts = scan.headers().withColumn("header", F.transform(scan.dialect.fields(F.col("text")), comparable)).select(
+        "file_path", F.size("header").alias("width"), F.array(*map(position, schema)).alias("positions")
+    )
+    absent = names_where({name: F.col("positions")[at].isNull() for at, name in enumerate(schema)})
+    missing = F.get(F.filter("absent", lambda name: ~name.isin(*optional)), 0)
+    layouts, (unusable_files,) = materialize_counting(layouts.withColumn("absent", absent), missing.isNotNull())
+    if unusable_files:
+        file, name = layouts.select("file_path", missing).dropna().first()
+        raise ValueError(f"{file} has no column {name!r}")
+    return layouts
 
 
 def _report(bad: DataFrame, summary: str, is_error: bool) -> None:
     folder = bad.sparkSession.conf.get(QUARANTINE_SETTING, None)
-    listed = bad.select("file_path", F.col("_problem").alias("problem"), F.col("_record").alias("record"))
     with Store(bad.sparkSession, folder).commit() as commit:
-        example = commit.write("bad_records", listed).first()
+        example = commit.write("bad_records", bad.select(*PLACE, "problem", "record")).first()
     message = f"{summary} ({example.problem}, for one); they are listed in {commit.path('bad_records')}"
     if is_error and not folder:
         raise ValueError(f"{message}. Set {QUARANTINE_SETTING} to a folder to keep them there and go on without them")
     logger.warning(message)
 
 
-def _with_position(records: DataFrame) -> DataFrame:
-    """A file's records are read in one go, so their ``_order`` counts up from wherever its task had got to."""
-    files = records.groupBy("file_path").agg(F.min("_order").alias("_first"), F.count("*").alias("_records"))
-    counted = running_totals(materialize(files), [], ["file_path"], {"_so_far": F.col("_records")})
-    position = F.col("_so_far") - F.col("_records") + F.col("_order") - F.col("_first")
+def _with_position(records: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add the ``POSITION``, from 0. Headers do not count."""
+    files = pieces.groupBy("file_path").agg(F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"))
+    counted = running_totals(materialize(files), [], ["file_path"], {"so_far": F.col("records")})
+    position = F.col("so_far") - F.col("records") + F.col("record_no") - 1
     return lookup(records, counted, ["file_path"]).withColumn(POSITION, position)
-
-
-def _read_fields(spark: SparkSession, files: list[str], width: int, options: dict, crlf: bool) -> DataFrame:
-    """Records as text columns, then the text of a ``_misshapen`` one, its ``file_path`` and its ``_order``.
-
-    Left to detect CRLF, Spark would also rewrite it inside quoted fields, so the CR is taken off here instead.
-    """
-    names = [f"field_{position}" for position in range(width)]
-    counting_fields = {"columnNameOfCorruptRecord": "_misshapen", "columnPruning": False}
-    reader = spark.read.schema(ddl(dict.fromkeys([*names, "_misshapen"], "string")))
-    raw = reader.options(**options, **counting_fields, lineSep="\n").csv(files)
-    if crlf:
-        raw = raw.where(~F.col(names[0]).eqNullSafe("\r"))
-        raw = raw.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
-    return raw.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("_order"))
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Each distinct first line with its files: no more than the listing that Spark keeps for any file scan."""
-    headers = (
-        spark.read.text(path, lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-    )
-    layouts = defaultdict(list)
-    for file, header in headers.orderBy("file_path").toLocalIterator():
-        layouts[header].append(unquote(file))
-    return layouts
-
-
-def _comparable(header: str) -> str:
-    return safe_name(header).replace("_", "")
