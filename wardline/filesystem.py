@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,16 @@ class Location:
         """Create an empty file. It is an error if one is already there."""
         self._system.create(self._path, False).close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file, such as a script."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file. It is an error if one is already there."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def remove(self) -> None:
         """Delete this folder. Only for scratch tables that the running job wrote itself."""
         self._system.delete(self._path, True)

@@ -12,9 +12,19 @@ INDEX_HEADERS = ("", "Unnamed: 0")
 _UNSAFE_RUN = "[^a-z0-9]+"
 
 
+def quoted(name: str) -> str:
+    """Any name as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def catalog_name(name: str) -> str:
+    """A table's name, which may have its database before a dot, as it is written in SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def safe_name(header: str) -> str:

@@ -11,6 +11,13 @@ from wardline.functions.numbers import percent, plain_decimal
 Scalar = str | int | float
 
 
+def sql_literal(value: Scalar) -> str:
+    """A text, integer or double as it is written in Spark SQL, for statements that take no parameters."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
 def tidy(text: Column) -> Column:
     """Lower-case and drop outer spaces."""
     return F.lower(F.trim(text))

@@ -36,7 +36,7 @@ def sample_rows(df: DataFrame, size: int, by: Sequence[str] = (), seed: int = DE
     """
     if size < 1:
         raise ValueError(f"size must be positive, not {size}")
-    in_lots, lot = df.withColumn("_lot", F.floor(uniform_hash(seed, _identity(df)) * SAMPLE_LOTS)), [*by, "_lot"]
+    in_lots, lot = df.withColumn("_lot", F.floor(uniform_hash(seed, row_identity(df)) * SAMPLE_LOTS)), [*by, "_lot"]
     quotas = _draw(in_lots.select(*lot), size, by, seed).groupBy(*lot).agg(F.count("*").alias("_quota"))
     drawn = _draw(lookup(in_lots, materialize(quotas), lot, "inner"), size, lot, seed)
     return drawn.where(F.col("_draw_no") <= F.col("_quota")).select(*map(named, df.columns))
@@ -50,7 +50,7 @@ def _draw(df: DataFrame, size: int, by: Sequence[str], seed: int) -> DataFrame:
     that many copies are generated directly: with n copies still waiting, the next comes n times as fast.
     """
     columns = [named(name) for name in df.columns]
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_identity", _identity(df))
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_identity", row_identity(df))
     earliest = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
 
     def wait_for_next(waited: Column, copy: Column) -> Column:
@@ -60,7 +60,7 @@ def _draw(df: DataFrame, size: int, by: Sequence[str], seed: int) -> DataFrame:
     return top_rows(timed, by, ["_time", *columns], size, rank="_draw_no")
 
 
-def _identity(df: DataFrame) -> Column:
+def row_identity(df: DataFrame) -> Column:
     """A hash of the whole row. A hash skips nulls, so where they stand is hashed as well."""
     columns = [named(name) for name in df.columns]
     return F.xxhash64(*columns, *(column.isNull() for column in columns))

@@ -8,7 +8,7 @@ _FINITE = ", ".join(
 
 SCORED = f"""
 scored AS (
-    SELECT uid, income_cat, ptsd_rx, {_FINITE},
+    SELECT uid, patient_id, income_cat, ptsd_rx, {_FINITE},
         coalesce(list_max(items[1:5]) >= 2 AND list_max(items[6:7]) >= 2
             AND list_max(items[8:14]) >= 2 AND list_max(items[15:20]) >= 2, false)::INTEGER AS ptsd,
         coalesce(isfinite(phq_q9_6mo) AND phq_q9_6mo >= 1, false)::INTEGER AS srb

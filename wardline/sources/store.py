@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.filesystem import Location
-from wardline.functions.names import named
+from wardline.functions.names import catalog_name, named, quoted
 from wardline.operators.frames import inline_table
 from wardline.scratch import scratch_folder
 from wardline.session import concurrently
@@ -30,8 +30,8 @@ from wardline.sources.schemas import Schema, ddl
 logger = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"(\d+)-(.+)-[0-9a-f]{8}")
-# Spark replaces a view by dropping and creating it, which two threads must not do at once.
-_catalog_lock = threading.Lock()
+# Spark replaces a view or table by dropping and creating it, which two threads must not do at once.
+catalog_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,12 @@ class Store:
         commits = (Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
         return sorted(commits, key=lambda commit: commit.number)
 
+    def newest(self) -> Commit:
+        """The last finished commit. It is an error if there is none."""
+        if not (commits := self.commits()):
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return commits[-1]
+
     def labelled(self, label: str) -> list[Commit]:
         """The finished commits with this label, oldest first."""
         return [commit for commit in self.commits() if commit.label == _file_safe(label)]
@@ -104,18 +110,13 @@ class Store:
 
 def publish_as(table: DataFrame, table_name: str, path: str) -> None:
     """Give the table that was written to ``path`` a name in the catalog, in place of what a previous run published."""
-
-    def quoted(identifier: str) -> str:
-        return "`" + identifier.replace("`", "``") + "`"
-
     spark, types = table.sparkSession, {quoted(name): data_type for name, data_type in table.dtypes}
     # An empty table that is divided into folders has no file from which a view could take its columns.
     has_files = Location(spark, f"{path}/[^_.]*").matches_anything()
     columns = (f"CAST({name if has_files else 'NULL'} AS {data_type}) AS {name}" for name, data_type in types.items())
     rows = f"FROM parquet.{quoted(Location(spark, path).qualified())}" if has_files else "WHERE false"
-    view = ".".join(map(quoted, table_name.split(".")))
-    with _catalog_lock:
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {rows}")
+    with catalog_lock:
+        spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(table_name)} AS SELECT {', '.join(columns)} {rows}")
 
 
 def _file_safe(label: str) -> str:
