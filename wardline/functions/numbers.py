@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.functions.names import quoted
+
 # A double has at most 340 decimal places.
 _PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 
@@ -52,6 +54,12 @@ def number_array(values: Iterable[float]) -> Column:
     return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
 
 
+def is_among(column: str, integers: Iterable[int]) -> Column:
+    """Whether a column has one of the values. Unlike with ``isin``, they cross to the JVM as one text."""
+    listed = ", ".join(map(str, map(int, integers)))
+    return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions; true for none."""
     return reduce(operator.and_, conditions, F.lit(True))

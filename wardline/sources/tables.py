@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.filesystem import Location
+from wardline.functions.names import named
 from wardline.operators.frames import normalize_names
 from wardline.operators.joins import lookup
 from wardline.sources.csv_tables import POSITION, read_csv, read_undeclared_csv
-from wardline.sources.schemas import OPTIONAL_COLUMNS, POSITION_COLUMNS, TABLES, ddl
+from wardline.sources.replicas import with_repairs
+from wardline.sources.schemas import OPTIONAL_COLUMNS, POSITION_COLUMNS, TABLES, Schema, ddl
 
 CATALOG_PREFIX = "table:"
 
@@ -37,14 +39,13 @@ def read_table(
     if per_file and (source.startswith(CATALOG_PREFIX) or not _is_csv(spark, source)):
         raise ValueError(f"only CSV files can have their {', '.join(per_file)} replaced, and {source} is none")
     if source.startswith(CATALOG_PREFIX):
-        table = spark.table(source.removeprefix(CATALOG_PREFIX))
-        return table.select(*(F.col(column).cast(data_type) for column, data_type in schema.items()))
+        return read_source(spark, source, schema)
     if _is_csv(spark, source):
         defaults = dict.fromkeys(POSITION_COLUMNS, POSITION)
         defaults |= dict.fromkeys(OPTIONAL_COLUMNS.get(name, ()), F.lit(None))
         table = read_csv(spark, source, schema, defaults, overrides=per_file)
         return _with_first_line_no(table) if name == "dispense_log" else table
-    return spark.read.schema(ddl(schema)).parquet(source)
+    return with_repairs(spark.read.schema(ddl(schema)).parquet(source), source)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,22 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name) if _is_csv(spark, path) else spark.read.parquet(path)
 
 
+def read_source(spark: SparkSession, source: str, schema: Schema | None = None) -> DataFrame:
+    """Any table in Parquet, in CSV or in the catalog: the columns of ``schema``, or else all that it has.
+
+    Without a schema, CSV takes its names from its header, in snake case, and its types from an extra pass.
+    """
+    if source.startswith(CATALOG_PREFIX):
+        table = spark.table(source.removeprefix(CATALOG_PREFIX))
+    elif not _is_csv(spark, source):
+        table = with_repairs(spark.read.parquet(source), source)
+    elif schema:
+        table = read_csv(spark, source, schema)
+    else:
+        table = normalize_names(read_undeclared_csv(spark, source, infer_types=True))
+    return table.select(*(named(column).cast(data_type) for column, data_type in schema.items())) if schema else table
+
+
 def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
     """Somebody else's table, in Parquet or CSV, with its columns in snake case; ``None`` if it never arrived."""
     if not Location(spark, path).matches_anything():
