@@ -154,7 +154,8 @@ def test_outcome_models_learn_from_training_rows_and_report_on_test_rows(spark,
 
 def test_inference_matches_maximum_likelihood(spark, sample_data):
     result = prediction.logistic_inference(spark, sample_data).toPandas()
-    for outcome, (numeric, categorical) in prediction.INFERENCE_PREDICTORS.items():
+    predictors = {"srb": (("age",), ("income_cat",)), "ptsd": (NUMERIC_COVARIATES, CATEGORICAL_COVARIATES)}
+    for outcome, (numeric, categorical) in predictors.items():
         x, y = study_matrix(sample_data, numeric, categorical, drop_first=True)
         estimates, errors = newton_fit(x, y[outcome], penalty=0.0)
         terms = result[result.outcome == outcome].set_index("term")

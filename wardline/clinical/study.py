@@ -17,6 +17,10 @@ OUTCOMES = ("ptsd", "srb")
 NUMERIC_COVARIATES = ("age", "time_first_diagnosis_months", "alc_abuse", "beck_anxiety_bl", "social_support")
 CONTINUOUS_COVARIATES = ("age", "social_support", "time_first_diagnosis_months", "beck_anxiety_bl")
 CATEGORICAL_COVARIATES = ("income_cat", "ptsd_rx")
+COVARIATES = (*NUMERIC_COVARIATES, *CATEGORICAL_COVARIATES)
+# The predictors with which each outcome's hypotheses are tested.
+OUTCOME_PREDICTORS = {"ptsd": COVARIATES, "srb": ("age", "income_cat")}
+IDEATION_ITEM = "phq_q9_6mo"
 
 # Income relative to the federal poverty level with each level's indicator, and the medications under study.
 INCOME_INDICATORS = {
@@ -32,8 +36,14 @@ SCALE_RANGES = {"social_support": (0, 84), "beck_anxiety_bl": (0, 63), "phq_q9_6
 
 def with_outcomes(study: DataFrame) -> DataFrame:
     """Add both 0/1 outcomes, a missing answer counting as a no, and make non-finite covariates null."""
-    outcomes = {"ptsd": PTSD_CHECKLIST.screen(LENIENT_MINIMUMS), "srb": flag(finite(F.col("phq_q9_6mo")) >= 1)}
-    return study.withColumns(outcomes | {name: finite(F.col(name)) for name in NUMERIC_COVARIATES})
+    return study.withColumns(_outcomes() | {name: finite(F.col(name)) for name in NUMERIC_COVARIATES})
+
+
+def with_known_outcomes(table: DataFrame) -> DataFrame:
+    """Add to any table the outcomes that it lacks but has the questionnaire columns for."""
+    items, present = {"ptsd": PTSD_CHECKLIST.item_names(), "srb": [IDEATION_ITEM]}, set(table.columns)
+    known = {name: value for name, value in _outcomes().items() if name not in present and present >= {*items[name]}}
+    return table.withColumns(known)
 
 
 def outcome_group() -> Column:
@@ -59,3 +69,7 @@ def clip_scales(study: DataFrame, ranges: Mapping[str, Sequence[float]] = SCALE_
     moved = row_sum(flag(~nan_to_null(F.col(name)).between(*limits)) for name, limits in ranges.items())
     clipped = {name: clip(F.col(name), *limits) for name, limits in ranges.items()}
     return study.withColumn("clipped_values", moved).withColumns(clipped)
+
+
+def _outcomes() -> dict[str, Column]:
+    return {"ptsd": PTSD_CHECKLIST.screen(LENIENT_MINIMUMS), "srb": flag(finite(F.col(IDEATION_ITEM)) >= 1)}

@@ -30,10 +30,14 @@ class Questionnaire:
     clusters: Mapping[str, Sequence[int]]
     endorsed_from: int = ENDORSED_FROM
 
+    def item_names(self, *clusters: str) -> list[str]:
+        """The names of the items of some clusters, or else of all."""
+        ranges = (self.clusters[cluster] for cluster in clusters or self.clusters)
+        return [self.item_pattern.format(number) for first, last in ranges for number in range(first, last + 1)]
+
     def items(self, cluster: str) -> list[Column]:
         """The item columns of one cluster."""
-        first, last = self.clusters[cluster]
-        return [named(self.item_pattern.format(number)) for number in range(first, last + 1)]
+        return list(map(named, self.item_names(cluster)))
 
     def endorsed(self, cluster: str) -> Column:
         """How many items of a cluster are endorsed."""

@@ -1,6 +1,7 @@
 """Jobs that model the study's outcomes from its covariates and medications.
 
-Rows that lack a predictor are left out. Neither the questionnaire items nor the other outcome are predictors.
+``predictors`` chooses among the study's columns, of which text ones are categories. Rows that lack a predictor are
+left out. By default, neither the questionnaire items nor the other outcome are predictors.
 """
 
 import operator
@@ -10,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.clinical.study import CATEGORICAL_COVARIATES, NUMERIC_COVARIATES, OUTCOMES, with_outcomes
+from wardline.clinical.study import COVARIATES, OUTCOME_PREDICTORS, OUTCOMES, with_outcomes
 from wardline.models.classifiers import FOREST_DEPTH, FOREST_TREES, Forest, fit_forest, fit_naive_bayes
 from wardline.models.elastic_net import Penalty, cross_validate, fit_elastic_net
 from wardline.models.evaluation import (
@@ -34,15 +35,13 @@ from wardline.session import concurrently
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import read_table
 
-# The numeric and the categorical predictors with which each outcome's hypotheses are tested.
-INFERENCE_PREDICTORS = {"srb": (("age",), ("income_cat",)), "ptsd": (NUMERIC_COVARIATES, CATEGORICAL_COVARIATES)}
-
 
 @discarding_intermediates()
 def ptsd_outcome_models(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
     output: str | None = None,
@@ -52,7 +51,7 @@ def ptsd_outcome_models(
     Writes ``predictions``, ``coefficients`` in ascending order and, for the test rows, ``metrics`` (accuracy and
     AUC), ``roc`` points and the ``density`` of the probabilities by observed class.
     """
-    examples = study_examples(spark, data_dir, test_share, seed)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
     models = _logistic_models(examples)
     phat1 = F.round("score", 4)
     scored = _score_outcomes(models, examples.rows).withColumns({"phat0": F.round(1 - phat1, 4), "phat1": phat1})
@@ -69,29 +68,34 @@ def ptsd_outcome_models(
 
 
 @discarding_intermediates()
-def logistic_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficient_ranking(
+    spark: SparkSession, data_dir: str, *, predictors: Sequence[str] = COVARIATES
+) -> DataFrame:
     """Rank the predictors of each outcome by their coefficient in a penalized logistic model of the whole study.
 
     An outcome with only one class has no model and gives no rows.
     """
-    examples = study_examples(spark, data_dir, test_share=0.0)
+    examples = study_examples(spark, data_dir, test_share=0.0, predictors=predictors)
     rankings = _rankings(spark, _logistic_models(examples))
     return rankings.where(F.col("outcome").isin(*filter(examples.has_both_classes, OUTCOMES)))
 
 
 @discarding_intermediates()
-def logistic_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_inference(
+    spark: SparkSession, data_dir: str, *, predictors: Mapping[str, Sequence[str]] = OUTCOME_PREDICTORS
+) -> DataFrame:
     """Estimate unpenalized logistic models with standard errors, p-values and odds ratios.
 
     Each category is measured against its first level, and each model uses all rows that have its own predictors.
     """
     study = with_outcomes(read_table(spark, data_dir, "study_cohort"))
 
-    def test(outcome: str) -> DataFrame:
-        examples = Examples.prepare(study, [outcome], *INFERENCE_PREDICTORS[outcome], test_share=0.0, drop_first=True)
-        return wald_tests(examples, outcome)
+    def test(outcome: str) -> tuple[str, DataFrame]:
+        columns = _by_kind(study, predictors[outcome])
+        examples = Examples.prepare(study, [outcome], *columns, test_share=0.0, drop_first=True)
+        return outcome, wald_tests(examples, outcome)
 
-    return stack_tagged(_per_outcome(spark, test), "outcome")
+    return stack_tagged(dict(concurrently(spark, test, predictors)), "outcome")
 
 
 @discarding_intermediates()
@@ -99,6 +103,7 @@ def elastic_net_cross_validation(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     outcome: str = "ptsd",
     strengths: Sequence[float] = (0.001, 0.01, 0.1),
     l1_shares: Sequence[float] = (0.5, 1.0),
@@ -111,7 +116,7 @@ def elastic_net_cross_validation(
 
     Only the chosen penalty's model of all training rows meets the test rows. Writes its ``coefficients``.
     """
-    examples = study_examples(spark, data_dir, test_share, seed)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
     penalties = [Penalty(strength, l1_share) for strength in strengths for l1_share in l1_shares]
     aucs = cross_validate(examples, outcome, penalties, folds, seed)
     best = max(aucs, key=lambda penalty: aucs[penalty] or 0.0)
@@ -129,6 +134,7 @@ def random_forest_importance(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
     seed: int = DEFAULT_SEED,
@@ -139,7 +145,7 @@ def random_forest_importance(
 
     Writes ``importances``.
     """
-    examples = study_examples(spark, data_dir, test_share, seed)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
     forests = _per_outcome(spark, lambda outcome: fit_forest(examples, outcome, trees, depth, seed))
     rows = []
     for outcome, forest in forests.items():
@@ -154,9 +160,9 @@ def random_forest_importance(
 
 
 @discarding_intermediates()
-def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_svm_weights(spark: SparkSession, data_dir: str, *, predictors: Sequence[str] = COVARIATES) -> DataFrame:
     """Fit a linear support vector classifier per outcome on standardized predictors, whose weights are comparable."""
-    examples = study_examples(spark, data_dir, test_share=0.0)
+    examples = study_examples(spark, data_dir, test_share=0.0, predictors=predictors)
     scaling = Scaling.of(examples)
     weights = _per_outcome(spark, lambda outcome: fit_svm(examples, outcome, scaling).table(spark))
     return stack_tagged(weights, "outcome").withColumnRenamed("coefficient", "weight")
@@ -167,6 +173,7 @@ def naive_bayes_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     outcome: str = "ptsd",
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
@@ -176,7 +183,7 @@ def naive_bayes_predictions(
 
     Writes ``predictions`` and, for the test rows, ``metrics`` and each predictor's permutation ``importance``.
     """
-    examples = study_examples(spark, data_dir, test_share, seed)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
     model = fit_naive_bayes(examples, outcome)
     scored = model.score(_observing(examples.rows, outcome))
     with Store(spark, output).commit() as commit:
@@ -191,13 +198,15 @@ def nearest_neighbor_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     outcome: str = "ptsd",
     neighbors: int = 5,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Predict an outcome for each test participant from the most similar training participants."""
-    voted = _observing(vote(study_examples(spark, data_dir, test_share, seed), outcome, neighbors), outcome)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
+    voted = _observing(vote(examples, outcome, neighbors), outcome)
     return voted.select("uid", "split", "observed", "neighbors", "probability", "predicted")
 
 
@@ -206,6 +215,7 @@ def model_comparison(
     spark: SparkSession,
     data_dir: str,
     *,
+    predictors: Sequence[str] = COVARIATES,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
     output: str | None = None,
@@ -214,7 +224,7 @@ def model_comparison(
 
     Writes ``comparison``.
     """
-    examples = study_examples(spark, data_dir, test_share, seed)
+    examples = study_examples(spark, data_dir, test_share, seed, predictors)
     scaling = Scaling.of(examples)
     fitters = {
         "logistic": lambda outcome: fit_logistic(examples.train, examples.design, outcome, examples.train_count),
@@ -244,10 +254,22 @@ def model_comparison(
         return commit.write("comparison", comparison)
 
 
-def study_examples(spark: SparkSession, data_dir: str, test_share: float, seed: int = DEFAULT_SEED) -> Examples:
+def study_examples(
+    spark: SparkSession,
+    data_dir: str,
+    test_share: float,
+    seed: int = DEFAULT_SEED,
+    predictors: Sequence[str] = COVARIATES,
+) -> Examples:
     """The study's complete rows, with both outcomes and an indicator for every level of each category."""
     study = with_outcomes(read_table(spark, data_dir, "study_cohort"))
-    return Examples.prepare(study, OUTCOMES, NUMERIC_COVARIATES, CATEGORICAL_COVARIATES, test_share, seed)
+    return Examples.prepare(study, OUTCOMES, *_by_kind(study, predictors), test_share, seed)
+
+
+def _by_kind(study: DataFrame, predictors: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The numeric and the categorical predictors."""
+    categorical = [name for name, data_type in study.select(*predictors).dtypes if data_type == "string"]
+    return [name for name in predictors if name not in categorical], categorical
 
 
 def _per_outcome[Result](spark: SparkSession, action: Callable[[str], Result]) -> dict[str, Result]:
