@@ -2,13 +2,13 @@
 
 _DIGITS = "replace(replace(patient_id, '-', ''), ' ', '')"
 _NUMBER = f"CASE WHEN regexp_full_match({_DIGITS}, '[0-9]{{9}}') THEN try_cast({_DIGITS} AS BIGINT) END"
-_DRUG = """CASE lower(trim(medication, ' '))
+DRUG = """CASE lower(trim(medication, ' '))
     WHEN 'bupernorphine' THEN 'buprenorphine'
     WHEN 'buprenorphine tablet' THEN 'buprenorphine'
     WHEN 'dihydrocodeine-acetaminophin-caff' THEN 'dihydrocodeine'
     WHEN 'tramadol hcl' THEN 'tramadol'
     ELSE lower(trim(medication, ' ')) END"""
-_FACTOR = """CASE drug WHEN 'buprenorphine' THEN 30 WHEN 'butorphanol' THEN 7
+FACTOR = """CASE drug WHEN 'buprenorphine' THEN 30 WHEN 'butorphanol' THEN 7
     WHEN 'dihydrocodeine' THEN 0.25 WHEN 'tramadol' THEN 0.1 END::DOUBLE"""
 
 CLEAN = f"""
@@ -22,7 +22,7 @@ stacked(feed, patient_id, visit_date, medication, dose, dose_unit, duration, dur
     FROM (SELECT DISTINCT * FROM rx_second)
 ),
 converted AS (
-    SELECT feed, patient_id, visit_date, {_DRUG} AS drug,
+    SELECT feed, patient_id, visit_date, {DRUG} AS drug,
         CASE WHEN isfinite(dose) THEN dose / CASE dose_unit WHEN 'mg' THEN 1 WHEN 'mcg' THEN 1000 END END
             AS dose_mg,
         duration::BIGINT * CASE duration_unit WHEN 'Day' THEN 1 WHEN 'Week' THEN 7 WHEN 'Month' THEN 30 END
@@ -33,13 +33,13 @@ converted AS (
 clean AS (
     SELECT * EXCLUDE (factor), (factor IS NOT NULL)::INTEGER AS opioid,
         if(factor IS NULL, 0, dose_mg * factor) AS mme
-    FROM (SELECT *, {_FACTOR} AS factor FROM converted)
+    FROM (SELECT *, {FACTOR} AS factor FROM converted)
 )"""
 
 _NAMES = f"""
 names AS (
-    SELECT 'first' AS feed, medication, {_DRUG} AS drug FROM rx_first
-    UNION ALL SELECT 'second', medication, {_DRUG} FROM rx_second
+    SELECT 'first' AS feed, medication, {DRUG} AS drug FROM rx_first
+    UNION ALL SELECT 'second', medication, {DRUG} FROM rx_second
 )"""
 
 RX_CLEAN_FEEDS = f"""
@@ -80,7 +80,7 @@ GROUP BY feed, field
 DRUG_RECODE_AUDIT = f"""
 WITH {_NAMES}
 SELECT feed, medication AS raw_name, drug AS clean_name, row_count,
-    coalesce({_FACTOR}, 0) AS dictionary_factor,
+    coalesce({FACTOR}, 0) AS dictionary_factor,
     CASE WHEN medication ILIKE '%buprenorphine%' OR medication ILIKE '%bupernorphine%' THEN 30
          WHEN medication ILIKE '%butorphanol%' THEN 7
          WHEN medication ILIKE '%dihydrocodeine%' THEN 0.25

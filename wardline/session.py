@@ -24,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, with its settings and views. What is defined in the copy does not reach the original."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
