@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import fiscal_quarter, fiscal_year, is_period, period_start, periods_of_fiscal_year
 from wardline.functions.drugs import ingredients_of
+from wardline.functions.names import named
 from wardline.functions.text import blank_to_null, mentions, tidy
 from wardline.operators.joins import lookup
 from wardline.operators.sketches import distinct_estimate, distinct_sketch
+from wardline.operators.text_search import first_matching_rules
 from wardline.scratch import materialize
 
 INGREDIENT = "phenytoin"
@@ -49,6 +51,16 @@ def reported_names(lines: DataFrame) -> DataFrame:
     return lines.select(tidy(F.col("drugname")).alias("drug_name")).where(F.col("drug_name") != "")
 
 
+def classify_names(lines: DataFrame, rules: DataFrame, text_column: str, label_column: str | None) -> DataFrame:
+    """Each tidied ``drug_name`` with its lines, those without a label, and the first rule that it fits in any case."""
+    name = blank_to_null(tidy(named(text_column)))
+    label = blank_to_null(F.trim(named(label_column))) if label_column else F.lit(None)
+    counts = F.count("*").alias("drug_lines"), F.count_if(label.isNull()).alias("unlabeled_lines")
+    names = materialize(lines.groupBy(name.alias("drug_name")).agg(*counts).dropna(subset="drug_name"))
+    matched = first_matching_rules(names, "drug_name", rules.withColumn("pattern", F.lower("pattern")))
+    return names.join(matched, "drug_name", "left")
+
+
 def newest_versions(lines: DataFrame) -> DataFrame:
     """The distinct lines of each case's newest version, as last delivered."""
     version = ["primaryid", "report_period"]

@@ -3,7 +3,7 @@
 They read the table ``drug_reports`` or, given as ``loaded``, the output of ``adverse_event_archive_load``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from wardline.clinical.adverse_events import (
     INGREDIENT,
     case_series,
     case_sketches,
+    classify_names,
     co_reported,
     estimate_cases,
     fiscal_counts,
@@ -23,20 +24,25 @@ from wardline.clinical.adverse_events import (
     quarter_digests,
     reported_names,
 )
+from wardline.clinical.watchlist import SearchableLines
 from wardline.functions.dates import periods_of_fiscal_year
 from wardline.operators.frames import inline_table
 from wardline.operators.reconcile import check_value_sets
 from wardline.operators.sketches import frequent_values
 from wardline.operators.spelling import spelling_groups
+from wardline.operators.text_search import RULES
 from wardline.plans.archives import adverse_event_archive_load, loaded_lines
 from wardline.scratch import discarding_intermediates, materialize
 from wardline.sources.archives import ARCHIVES, read_unpacked_tables
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.schemas import TABLES, ddl
 from wardline.sources.store import Store
-from wardline.sources.tables import read_delivery, read_table
+from wardline.sources.tables import read_delivery, read_source, read_table
 from wardline.sources.upserts import UpsertTable
 
+# Terms of every sort: whole names, a piece across two words, very short ones, and one with a would-be wildcard.
+WATCHED_TERMS = ("phenytoin", "veltramunab", "n velorate", "ph", "y", "pheny_oin")
+
 _DIGESTS = {"report_period": "string", "digest": "string"}
 
 
@@ -127,6 +133,58 @@ def drug_report_version_upsert(
     return cases.read()
 
 
+@discarding_intermediates()
+def adverse_event_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    load: bool = True,
+    loaded: str | None = None,
+    terms: Sequence[str] = WATCHED_TERMS,
+    extract_terms: Sequence[str] = (INGREDIENT,),
+    first_period: str = "0000Q1",
+    last_period: str = "9999Q4",
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a searchable store of drug lines, and count a watch list's lines, names and cases over any quarters.
+
+    New and changed quarters of the input are added to ``store`` first, unless ``load`` is off. Writes ``counts``, exact
+    for every range within the given periods and taken from stored summaries, and the ``lines`` of ``extract_terms``.
+    """
+    searchable = SearchableLines(Store(spark, store))
+    if load:
+        searchable.add(_lines(spark, data_dir, loaded))
+    found, term, period = searchable.search([*terms, *extract_terms]), F.col("term"), F.col("report_period")
+    counts = searchable.counts(found.where(term.isin(*terms) & (period <= last_period)), terms)
+    with Store(spark, output).commit() as commit:
+        return commit.write_all(
+            counts=counts.where((F.col("from_period") >= first_period) & (F.col("to_period") <= last_period)),
+            lines=searchable.lines(found.where(term.isin(*extract_terms) & period.between(first_period, last_period))),
+        )["counts"]
+
+
+@discarding_intermediates()
+def drug_rule_classification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: str,
+    table: str | None = None,
+    text_column: str = "drugname",
+    label_column: str | None = "prod_ai",
+    output: str | None = None,
+) -> DataFrame:
+    """Classify reported drug names by the first match in a table of ordered wildcard rules, of any length.
+
+    ``rules`` has ``rule_no``, ``pattern`` and ``label``. ``table`` classifies a text column of any other table, such as
+    the descriptions of diagnosis codes. An empty ``label_column`` means that it has no labels yet. Writes ``names``.
+    """
+    lines = read_source(spark, table) if table else _lines(spark, data_dir)
+    with Store(spark, output).commit() as commit:
+        return commit.write("names", classify_names(lines, read_source(spark, rules, RULES), text_column, label_column))
+
+
 def ingredient_name_matches(
     spark: SparkSession, data_dir: str, *, loaded: str | None = None, ingredient: str = INGREDIENT
 ) -> DataFrame:

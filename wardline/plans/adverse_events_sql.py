@@ -47,3 +47,21 @@ INGREDIENT_NAME_MATCHES = f"""
 SELECT prod_ai, count(*) AS drug_lines, count(DISTINCT caseid) AS cases, len({_INGREDIENT_LIST}) > 1 AS is_combination
 FROM drug_reports WHERE contains(lower(prod_ai), 'phenytoin') GROUP BY prod_ai
 """
+
+ADVERSE_EVENT_WATCHLIST = """
+WITH lines AS (FROM drug_reports WHERE regexp_full_match(report_period, '[0-9]{4}Q[1-4]')),
+quarters AS (SELECT DISTINCT report_period FROM lines),
+terms AS (SELECT unnest(['phenytoin', 'veltramunab', 'n velorate', 'ph', 'y', 'pheny_oin']) AS term),
+ranges AS (
+    SELECT term, one.report_period AS from_period, other.report_period AS to_period
+    FROM terms, quarters one, quarters other WHERE from_period <= to_period
+),
+matches AS (
+    SELECT term AS matched, report_period, prod_ai, caseid, min(report_period) OVER (PARTITION BY term, caseid) AS since
+    FROM lines JOIN terms ON contains(lower(prod_ai), term)
+)
+SELECT term, from_period, to_period, count(matched) AS drug_lines, count(DISTINCT prod_ai) AS product_names,
+    count(DISTINCT caseid) AS cases, count(DISTINCT caseid) FILTER (since >= from_period) AS new_cases
+FROM ranges LEFT JOIN matches ON matched = term AND report_period BETWEEN from_period AND to_period
+GROUP BY ALL
+"""
