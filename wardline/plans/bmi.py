@@ -25,16 +25,17 @@ from wardline.clinical.bmi_cohorts import (
 from wardline.filesystem import Location
 from wardline.functions.names import safe_name, unique_safe_names
 from wardline.operators.frames import drop_index_column, inline_table, stack_tagged, without_nans
+from wardline.operators.hash_trees import narrowed
 from wardline.operators.ordering import row_numbers, top_rows
 from wardline.operators.reconcile import changes_by_key, check_subsets, column_differences, row_differences
-from wardline.scratch import discarding_intermediates
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.session import concurrently
 from wardline.sources.csv_tables import read_csv
 from wardline.sources.inbox import file_problems, read_inbox
 from wardline.sources.schemas import ddl
 from wardline.sources.store import Commit, Store, publish_as
 from wardline.sources.tables import read_delivery, read_table
-from wardline.sources.workbooks import WORKBOOKS, sheet_blocks, sheet_rows
+from wardline.sources.workbooks import WORKBOOKS, Sheets, sheet_blocks
 
 # The two sheets of a clinic workbook: their names, their columns, and the heading of each column.
 MEASUREMENT_SHEET = "HeightWeight"
@@ -71,7 +72,7 @@ def bmi_cohort_contacts(
     """
     cutoffs = Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff)
     with Store(spark, output).commit() as commit:
-        lists = _write_lists(commit, _members(spark, data_dir, snapshot, cutoffs, measurements, contacts))
+        lists = _write_lists(commit, snapshot_members(spark, data_dir, snapshot, cutoffs, measurements, contacts))
     publish_as(lists, table_name, commit.path("contacts"))
     return lists
 
@@ -102,13 +103,10 @@ def bmi_workbook_contact_pull(
     extra_names = unique_safe_names(extra_headings, [*HEADINGS, "file_path", "sheet_row", "cohort", "cohorts"])
     headings = {**HEADINGS, **headings, **dict(zip(extra_names, extra_headings, strict=True))}
     contact_columns = CONTACT_COLUMNS | dict.fromkeys(extra_names, "string")
-    blocks = sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [measurement_sheet, contact_sheet])
-    members = reachable_members(
-        sheet_rows(blocks, {**MEASUREMENT_COLUMNS, "age": "double"}, headings, measurement_sheet),
-        sheet_rows(blocks, contact_columns, headings, contact_sheet).drop("sheet_row"),
-        Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff),
-        scope=["file_path"],
-    )
+    sheets, cutoffs = (measurement_sheet, contact_sheet), Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff)
+    blocks = sheet_blocks(read_inbox(spark, data_dir, pattern, folder), sheets)
+    # Finding the ranges of the lists takes a pass of its own, which must not resolve the sheets again.
+    members = materialize(workbook_members(blocks, cutoffs, sheets, headings, contact_columns))
     with Store(spark, output).commit() as commit:
         commit.write("problems", file_problems(blocks))
         lists = _write_lists(commit, members, scope=["file_path"])
@@ -134,24 +132,34 @@ def workbook_sheet_load(
     """
     blocks = sheet_blocks(read_inbox(spark, data_dir, pattern, folder), [sheet] if sheet else [])
     with Store(spark, output).commit() as commit:
-        return commit.write_all(rows=sheet_rows(blocks, schema, headings), problems=file_problems(blocks))["rows"]
+        return commit.write_all(rows=Sheets(blocks).rows(schema, headings), problems=file_problems(blocks))["rows"]
 
 
 def bmi_cohort_refresh(
-    spark: SparkSession, data_dir: str, *, previous: int = 1, snapshot: int = 2, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measurements: str | None = None,
+    contacts: str | None = None,
+    previous: int = 1,
+    snapshot: int = 2,
+    bmi_cutoff: float = BMI_CUTOFF,
+    high_bmi_cutoff: float = HIGH_BMI_CUTOFF,
+    age_cutoff: int = AGE_CUTOFF,
+    output: str | None = None,
 ) -> DataFrame:
     """Bring stored cohort lists up to date with a new, complete snapshot, and count who joined and left.
 
     The lists of the previous snapshot are stored first unless they already are. Writes the refreshed
     ``contacts``, and ``changes``: who was added, removed, updated or unchanged in each cohort.
     """
-    store = Store(spark, output)
+    store, cutoffs = Store(spark, output), Cutoffs(bmi_cutoff, high_bmi_cutoff, age_cutoff)
     if not store.labelled(f"snapshot-{previous}"):
         with store.commit(f"snapshot-{previous}") as commit:
-            _write_lists(commit, _members(spark, data_dir, previous))
+            _write_lists(commit, snapshot_members(spark, data_dir, previous, cutoffs, measurements, contacts))
     stored = store.read("contacts", store.labelled(f"snapshot-{previous}")[-1:], CONTACT_LIST)
     with store.commit(f"snapshot-{snapshot}") as commit:
-        refreshed = _write_lists(commit, _members(spark, data_dir, snapshot))
+        refreshed = _write_lists(commit, snapshot_members(spark, data_dir, snapshot, cutoffs, measurements, contacts))
         return turnover(commit.write("changes", list_changes(stored, refreshed)))
 
 
@@ -217,23 +225,61 @@ def highest_bmi_patients(spark: SparkSession, data_dir: str, *, snapshot: int =
     return highest.select("patient_id", "rank_no", "bmi", "age", "height_cm", "weight_kg")
 
 
-def snapshot_reconcile_by_key(spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2) -> DataFrame:
-    """Compare two deliveries of the measurement sheet cell by cell and list what changed for whom."""
+def snapshot_reconcile_by_key(
+    spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2, few_changes: bool = False
+) -> DataFrame:
+    """Compare two deliveries of the measurement sheet cell by cell and list what changed for whom.
+
+    With ``few_changes``, a hash tree first rules out the patients who agree, so that their rows are not shuffled.
+    """
     sheet, key = without_nans(read_table(spark, data_dir, "height_weight")), ["patient_id"]
     # A patient's rows in one delivery are copies. Dropping them by key lets the join reuse that shuffle.
-    before, after = (snapshot_of(sheet, number).dropDuplicates(key) for number in (old, new))
+    before, after = (side.dropDuplicates(key) for side in _to_compare(sheet, old, new, few_changes))
     return changes_by_key(before, after, key)
 
 
-def contact_snapshots_equal(spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2) -> DataFrame:
-    """List the rows that two deliveries of the contact sheet hold a different number of times."""
-    sheet = read_table(spark, data_dir, "contacts")
-    return row_differences(snapshot_of(sheet, old), snapshot_of(sheet, new))
+def contact_snapshots_equal(
+    spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2, few_changes: bool = False
+) -> DataFrame:
+    """List the rows that two deliveries of the contact sheet hold a different number of times.
+
+    With ``few_changes``, a hash tree first rules out the patients who agree, so that their rows are not shuffled.
+    """
+    return row_differences(*_to_compare(read_table(spark, data_dir, "contacts"), old, new, few_changes))
 
 
 def contact_lists(spark: SparkSession, data_dir: str, snapshot: int, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> DataFrame:
     """The cohort contact lists of one snapshot of the loaded sheets."""
-    return by_cohort(_members(spark, data_dir, snapshot, cutoffs))
+    return by_cohort(snapshot_members(spark, data_dir, snapshot, cutoffs))
+
+
+def snapshot_members(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: int,
+    cutoffs: Cutoffs = STANDARD_CUTOFFS,
+    measurements: str | None = None,
+    contacts: str | None = None,
+) -> DataFrame:
+    """The reachable cohort members in one snapshot of the two sheets, which may come from other sources."""
+    sources = {"height_weight": measurements, "contacts": contacts}
+    sheets = (snapshot_of(read_table(spark, data_dir, name, source), snapshot) for name, source in sources.items())
+    return reachable_members(*sheets, cutoffs)
+
+
+def workbook_members(
+    blocks: DataFrame,
+    cutoffs: Cutoffs,
+    sheets: Sequence[str] = (MEASUREMENT_SHEET, CONTACT_SHEET),
+    headings: Mapping[str, str] = HEADINGS,
+    contact_columns: Mapping[str, str] = CONTACT_COLUMNS,
+) -> DataFrame:
+    """The reachable cohort members of each workbook in ``sheet_blocks``, with its ``file_path``."""
+    measurement_sheet, contact_sheet = sheets
+    workbooks = Sheets(blocks)
+    measurements = workbooks.rows({**MEASUREMENT_COLUMNS, "age": "double"}, headings, measurement_sheet)
+    contacts = workbooks.rows(contact_columns, headings, contact_sheet).drop("sheet_row")
+    return reachable_members(measurements, contacts, cutoffs, scope=["file_path"])
 
 
 def judge_contact_lists(
@@ -249,17 +295,9 @@ def _measured(spark: SparkSession, data_dir: str, snapshot: int) -> DataFrame:
     return with_bmi(snapshot_of(read_table(spark, data_dir, "height_weight"), snapshot))
 
 
-def _members(
-    spark: SparkSession,
-    data_dir: str,
-    snapshot: int,
-    cutoffs: Cutoffs = STANDARD_CUTOFFS,
-    measurements: str | None = None,
-    contacts: str | None = None,
-) -> DataFrame:
-    sources = {"height_weight": measurements, "contacts": contacts}
-    sheets = (snapshot_of(read_table(spark, data_dir, name, source), snapshot) for name, source in sources.items())
-    return reachable_members(*sheets, cutoffs)
+def _to_compare(sheet: DataFrame, old: int, new: int, few_changes: bool) -> list[DataFrame]:
+    sides = [snapshot_of(sheet, old), snapshot_of(sheet, new)]
+    return narrowed(*sides, ["patient_id"]) if few_changes else sides
 
 
 def _write_lists(commit: Commit, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -7,16 +7,16 @@ import uuid
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import batched, starmap
+from itertools import batched, islice
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.names import named
 from wardline.functions.parsing import parse_as
 from wardline.operators.frames import computed_once
 from wardline.operators.joins import lookup
+from wardline.scratch import materialize
 from wardline.session import shuffle_partitions
 from wardline.sources.inbox import BLOCK_RECORDS, decode_files, intact, portion
 from wardline.sources.schemas import Schema
@@ -24,8 +24,12 @@ from wardline.sources.schemas import Schema
 WORKBOOKS = "workbooks/*.xlsx"
 
 _CELL = "struct<column_no bigint, text string, string_no bigint, numeric boolean>"
-_ROW = f"struct<row_no int, sheet_row int, cells array<{_CELL}>>"
-_BLOCK = f"workbook string, sheet string, rows array<{_ROW}>, strings array<struct<string_no bigint, text string>>"
+_BLOCK = (
+    f"workbook string, sheet string, headings array<{_CELL}>, rows array<struct<sheet_row int, cells array<{_CELL}>>>, "
+    "strings array<struct<string_no bigint, text string>>"
+)
+_SHEET = ("workbook", "sheet")
+_TEXT_TYPES = ("string", "date")
 # How a workbook writes a control character, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -41,41 +45,60 @@ def sheet_blocks(workbooks: DataFrame, sheets: Sequence[str] = ()) -> DataFrame:
     return intact(decode_files(workbooks.select("file_path", "content"), decode, _BLOCK))
 
 
-def sheet_rows(blocks: DataFrame, schema: Schema, headers: Mapping[str, str], sheet: str | None = None) -> DataFrame:
-    """One typed row per sheet row, with its ``file_path`` and its number ``sheet_row``.
+class Sheets:
+    """The sheets in ``sheet_blocks``. Their headings are resolved first, so that rows can drop unwanted cells."""
 
-    ``headers`` gives the heading of each column that is not headed by its own name. Absent cells are null, and so
-    is text in a column of numbers.
-    """
+    def __init__(self, blocks: DataFrame):
+        self._blocks, self._strings = blocks, blocks.select("workbook", F.inline("strings"))
+        cells = blocks.select(*_SHEET, F.explode("headings").alias("cell"))
+        named_cells = self._with_shared_text(cells, "cell").groupBy(*_SHEET)
+        headings = F.sort_array(F.collect_list(F.struct("cell.column_no", "cell.text")))
+        self._headings = materialize(named_cells.agg(headings.alias("headings")))
+
+    def rows(self, schema: Schema, headers: Mapping[str, str], sheet: str | None = None) -> DataFrame:
+        """One typed row per sheet row, with its ``file_path`` and its number ``sheet_row``.
+
+        ``headers`` gives the heading of each column that is not headed by its own name. Absent cells are null, and so
+        is text in a column of numbers. Only the wanted cells are shuffled, and only text columns meet shared strings.
+        """
+        chosen = self._blocks.where(F.col("sheet") == sheet) if sheet else self._blocks
+        found = (_first_with(F.col("headings"), "text", F.lit(headers.get(name, name))) for name in schema)
+        layouts = self._headings.select(*_SHEET, F.array(*found)["column_no"].alias("positions"))
+        cell_names = [f"cell_{at}" for at in range(len(schema))]
+
+        def wanted_cells(row: Column) -> Column:
+            positions = {cell: F.col("positions")[at] for at, cell in enumerate(cell_names)}
+            cells = (_first_with(row["cells"], "column_no", place).alias(cell) for cell, place in positions.items())
+            return F.struct(row["sheet_row"].alias("sheet_row"), *cells)
+
+        laid_out = lookup(chosen.dropna(subset="rows"), layouts, _SHEET)
+        narrowed = laid_out.withColumn("rows", F.transform("rows", wanted_cells))
+        # The work must not stay in the one task that unpacked a large workbook.
+        spread = narrowed.repartition(shuffle_partitions(chosen.sparkSession), "file_path", portion())
+        rows, values = spread.select("file_path", "workbook", F.inline("rows")), []
+        for cell, (name, data_type) in zip(cell_names, schema.items(), strict=True):
+            if data_type in _TEXT_TYPES:
+                rows = self._with_shared_text(rows, cell)
+            values.append(_typed(F.col(cell), data_type).alias(name))
+        return rows.select("file_path", "sheet_row", computed_once(values))
 
-    def text(number: int, name: str) -> Column:
-        cell = F.try_element_at("cells", F.col("positions")[number])
-        usable = F.lit(True) if schema[name] in ("string", "date") else cell["numeric"]
-        return F.when(usable, cell["text"]).alias(name)
+    def _with_shared_text(self, rows: DataFrame, cell: str) -> DataFrame:
+        """Give a column of cells the text of the shared strings that they point to."""
+        pointing = rows.withColumn("string_no", F.col(cell)["string_no"])
+        joined = lookup(pointing, self._strings, ["workbook", "string_no"])
+        filled = F.col(cell).withField("text", F.coalesce(F.col(cell)["text"], "text"))
+        return joined.withColumn(cell, filled).drop("string_no", "text")
 
-    def typed(name: str) -> Column:
-        value = parse_as(named(name), schema[name])
-        return (F.coalesce(value, _from_serial_day(named(name))) if schema[name] == "date" else value).alias(name)
 
-    cells, is_heading = _filled_cells(blocks, sheet), F.col("row_no") == 0
-    positions = (F.min(F.when(F.col("text") == headers.get(name, name), F.col("column_no"))) for name in schema)
-    headings = cells.where(is_heading).groupBy("workbook", "sheet").agg(F.array(*positions).alias("positions"))
-    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", F.struct("text", "numeric"))))
-    by_row = cells.where(~is_heading).groupBy("file_path", "workbook", "sheet", "row_no", "sheet_row")
-    rows = lookup(by_row.agg(by_column.alias("cells")), headings, ["workbook", "sheet"])
-    texts = rows.select("file_path", "sheet_row", *starmap(text, enumerate(schema)))
-    return texts.select("file_path", "sheet_row", computed_once(map(typed, schema)))
+def _first_with(structs: Column, field: str, value: Column) -> Column:
+    """The first struct of an array that has this value in a field, or null."""
+    return F.get(structs, (F.array_position(structs[field], value) - 1).cast("int"))
 
 
-def _filled_cells(blocks: DataFrame, sheet: str | None) -> DataFrame:
-    """One row per cell that has a ``text``, be it its own or a shared string."""
-    # The work must not stay in the one task that unpacked a large workbook.
-    chosen = blocks.where(F.col("sheet") == sheet) if sheet else blocks
-    spread = chosen.repartition(shuffle_partitions(blocks.sparkSession), "file_path", portion())
-    rows = spread.select("file_path", "workbook", "sheet", F.inline("rows"))
-    cells, strings = rows.select("*", F.inline("cells")).drop("cells"), blocks.select("workbook", F.inline("strings"))
-    shared = cells.drop("text").join(strings, ["workbook", "string_no"])
-    return cells.unionByName(shared).where(F.col("text") != "")
+def _typed(cell: Column, data_type: str) -> Column:
+    text = cell["text"] if data_type in _TEXT_TYPES else F.when(cell["numeric"], cell["text"])
+    value = parse_as(text, data_type)
+    return F.coalesce(value, _from_serial_day(text)) if data_type == "date" else value
 
 
 def _from_serial_day(text: Column) -> Column:
@@ -90,12 +113,14 @@ def _decode(wanted: list[str], content: bytes) -> Iterator[dict]:
             yield from ({"problem": "missing_sheet", "detail": name} for name in missing)
             return
         # A path may be delivered twice, so it cannot tell which strings and headings belong to a cell.
-        workbook, string_count = {"workbook": uuid.uuid4().hex}, 0
+        workbook, is_filled = {"workbook": uuid.uuid4().hex}, bytearray()
         for block in batched(enumerate(_shared_strings(package)), BLOCK_RECORDS):
-            string_count += len(block)
+            is_filled.extend(text != "" for _, text in block)
             yield workbook | {"strings": block}
         for name in wanted or list(parts)[:1]:
-            for block in batched(_rows(package, parts[name], string_count), BLOCK_RECORDS):
+            rows = _rows(package, parts[name], is_filled)
+            yield from (workbook | {"sheet": name, "headings": cells} for _, cells in islice(rows, 1))
+            for block in batched((row for row in rows if row[1]), BLOCK_RECORDS):
                 yield workbook | {"sheet": name, "rows": block}
 
 
@@ -118,10 +143,10 @@ def _shared_strings(package: zipfile.ZipFile) -> Iterator[str]:
         yield from map(_text_of, _elements(package, member, "si"))
 
 
-def _rows(package: zipfile.ZipFile, member: str, string_count: int) -> Iterator[tuple[int, int, list[_Cell]]]:
-    """The rows that have values, each with its place among all rows, its number and its cells."""
+def _rows(package: zipfile.ZipFile, member: str, is_filled: Sequence[int]) -> Iterator[tuple[int, list[_Cell]]]:
+    """Each row's number, and its cells that have a value. ``is_filled`` says which shared strings have one."""
     number = 0
-    for row_no, row in enumerate(_elements(package, member, "row")):
+    for row in _elements(package, member, "row"):
         number = int(row.get("r", number + 1))
         namespace = row.tag.removesuffix("row")
         cells, column = {}, 0
@@ -131,13 +156,13 @@ def _rows(package: zipfile.ZipFile, member: str, string_count: int) -> Iterator[
             if kind == "inlineStr":
                 text = "".join(map(_text_of, element.iter(namespace + "is")))
             if kind == "s" and text:
-                if not 0 <= int(text) < string_count:
+                if not 0 <= int(text) < len(is_filled):
                     raise IndexError(f"there is no shared string {text}")
-                cells[column] = (column, None, int(text), False)
+                if is_filled[int(text)]:
+                    cells[column] = (column, None, int(text), False)
             elif text:
                 cells[column] = (column, text, None, kind == "n")
-        if cells:
-            yield row_no, number, list(cells.values())
+        yield number, list(cells.values())
 
 
 def _elements(package: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
