@@ -1,5 +1,6 @@
 """Jobs on the transaction log of automated dispensing machines."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from wardline.clinical import inventory
 from wardline.clinical.allotment import reallot, slot_usage
 from wardline.clinical.inventory import ADVICE_SHARE, REFILL, SLOT, WITHDRAWAL, transactions, with_medication, year_of
+from wardline.clinical.refill_risk import Forecast, fit_refill_chance, slot_states
 from wardline.clinical.replay import replay
+from wardline.functions.numbers import flag
 from wardline.functions.text import look_up
+from wardline.models.evaluation import accuracy_and_auc
 from wardline.operators.ordering import row_numbers
 from wardline.operators.summaries import crosstab, profile_columns
-from wardline.scratch import materialize
+from wardline.scratch import discarding_intermediates, materialize
 from wardline.sources.store import Store, publish_as
 from wardline.sources.tables import read_table
 
@@ -144,6 +148,34 @@ def dispense_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("transaction_id", "medication", "transaction_no", "medication_total")
 
 
+@discarding_intermediates()
+def stockout_risk_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log: str | None = None,
+    last_day: str = f"{YEAR}-12-31",
+    days_ahead: int = Forecast.days_ahead,
+    recent_days: int = Forecast.recent_days,
+    past_forecasts: int = Forecast.past_forecasts,
+    output: str | None = None,
+) -> DataFrame:
+    """Learn from the log which medications each machine will need refilled in the coming days.
+
+    The model knows only the transactions up to ``last_day``. Later ones tell whether a refill was ``observed``.
+    Writes ``forecast``, and ``metrics`` with its AUC on the days ahead, which is null until refills are logged there.
+    """
+    forecast = Forecast(datetime.date.fromisoformat(last_day), days_ahead, recent_days, past_forecasts)
+    states, is_past = materialize(slot_states(_log(spark, data_dir, log), forecast)), F.col("cutoff") < 0
+    chance = fit_refill_chance(states.where(is_past)).alias("probability")
+    with Store(spark, output).commit() as commit:
+        risks = states.where(~is_past).select(*SLOT, "balance", "recent_withdrawals", "observed", chance)
+        risks = commit.write("forecast", risks)
+        judged = risks.withColumns({"score": F.col("probability"), "predicted": flag(F.col("probability") > 0.5)})
+        commit.write("metrics", accuracy_and_auc(judged, "observed"))
+    return risks
+
+
 def _log(
     spark: SparkSession, data_dir: str, source: str | None = None, machine_of_file: Mapping[str, int] = AS_STATED
 ) -> DataFrame:
