@@ -2,11 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 from wardline.operators.frames import inline_table
 from wardline.operators.reconcile import check_subsets, check_value_sets, column_differences, row_differences
 from wardline.plans.adverse_events import adverse_event_extract, adverse_event_extract_check
 from wardline.plans.bmi import bmi_cohort_check, contact_lists
+from wardline.plans.deliveries import key_uniqueness_check
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.store import Store
 
@@ -73,3 +74,23 @@ def test_extract_delivered_with_an_index_column(spark, sample_data, tmp_path):
     report = adverse_event_extract_check(spark, sample_data, deliveries=deliveries, output=str(tmp_path / "out"))
     assert_same_rows(report, [("indexed", len(extract), 9, True, 0, 0, "equal"), ("absent", *[None] * 5, "missing")])
     assert_same_rows(Store(spark, tmp_path / "out").latest("expected_names"), zip(set(extract.prod_ai)))
+
+
+def test_key_uniqueness_with_null_keys_repeats_and_an_empty_table(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        contacts=[{"patient_id": patient} for patient in (1, 1, 1, 2, 2, 3, None, None, None, None)],
+        machines=[{"machine_id": 1}, {"machine_id": 2}],
+        medications=[{"med_name": "a"}, {"med_name": None}],
+        diagnoses=[],
+    )
+    keys = {"contacts": "patient_id", "machines": "machine_id", "medications": "med_name", "diagnoses": "row_no"}
+    assert_same_rows(
+        key_uniqueness_check(spark, data, keys=keys),
+        [
+            ("contacts", "patient_id", 10, 4, 4, 3, 2, 3, False),
+            ("machines", "machine_id", 2, 2, 0, 2, 0, 1, True),
+            ("medications", "med_name", 2, 3, 1, 1, 0, 1, False),
+            ("diagnoses", "row_no", 0, 4, 0, 0, 0, 0, True),
+        ],
+    )

@@ -14,12 +14,17 @@ from wardline.plans import (
     adverse_events,
     archives,
     bmi,
+    cohort_history,
+    copies,
     deliveries,
     inventory,
     opioids,
+    patients,
     prediction,
     prescriptions,
     registry,
+    scoring,
+    scripts,
     study,
 )
 from wardline.scratch import discarding_intermediates
@@ -32,15 +37,20 @@ from wardline.streaming import opioids as opioid_streams
 
 JOB_MODULES = (
     bmi,
+    cohort_history,
     archives,
     adverse_events,
     registry,
     study,
+    patients,
     prediction,
+    scoring,
     prescriptions,
     opioids,
     inventory,
     deliveries,
+    copies,
+    scripts,
     dispensing_streams,
     opioid_streams,
     adverse_event_streams,
@@ -110,13 +120,13 @@ def _argument_settings(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:
-        shown = json.dumps(parameter.default).replace("%", "%%")
+        shown = json.dumps(parameter.default, default=dict).replace("%", "%%")
         settings = {"default": parameter.default, "help": f"default: {shown}"}
     container, contents = typing.get_origin(parameter.annotation), typing.get_args(parameter.annotation)
     if container is Mapping:
         return settings | {"type": json.loads, "metavar": "JSON"}
     if container is Sequence:
-        return settings | {"type": contents[0], "nargs": "+"}
+        return settings | {"type": json.loads if typing.get_origin(contents[0]) else contents[0], "nargs": "*"}
     if parameter.annotation is bool:
         return settings | {"action": argparse.BooleanOptionalAction}
     return settings | {"type": contents[0] if contents else parameter.annotation}
