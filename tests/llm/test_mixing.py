@@ -1,5 +1,6 @@
 """Targets and quotas equal those of seat-by-seat loops, and the mix's texts are what its plan says."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -59,23 +60,34 @@ def mix(docs):
 
 
 def test_odd_rows_and_sources_at_their_limit(mix):
-    assert_near_targets(mix.usage().collect(), made_rows(), {"abs": 2 * mix.block_words})
+    assert_near_targets(mix.usage().collect(), made_rows(), {"abs": 1})
 
 
 def test_sample_documents(spark, sample_data):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(sample_data, "documents")]
-    assert_near_targets(source_mix(spark, sample_data).collect(), rows, {"rel": 0.005})
+    assert_near_targets(source_mix(spark, sample_data).collect(), rows, {"abs": 2})
+
+
+def test_tiny_sources_beside_a_large_one_meet_their_targets(spark):
+    rows = [(n, "word " * 4000, "large") for n in range(200)] + [(200, "a " * 80, "small"), (201, "b " * 150, "tiny")]
+    docs = inline_table(spark, rows := [*rows, (202, "c", "trace")], SCHEMA)
+    mix = plan_mix(docs, cycling_weights(docs))
+    assert_near_targets(mix.usage().collect(), rows, {"abs": 0.5})
+    blocks = dict(mix.quotas.groupBy("block_words").sum("blocks").collect())
+    assert blocks[1024] == 780 and blocks[32] + blocks[1] < 4 * 64
 
 
 def test_quotas_are_those_of_awarding_seat_after_seat(mix):
-    sources = mix.targets.orderBy("source").collect()
-    seats, quotas = Counter(), Counter()
-    for seat in range(round(sum(row.target for row in sources) / mix.block_words)):
-        able = [row for row in sources if seats[row.source] < 3 * row.source_size // mix.block_words]
-        winner = max(able, key=lambda row: row.target / (2 * seats[row.source] + 1)).source
-        seats[winner] += 1
-        quotas[seat // RECIPE.blocks_per_shard, winner] += 1
-    assert {(row.shard, row.source): row.blocks for row in mix.quotas.collect()} == quotas
+    lacking, quotas = {row.source: row.target for row in mix.targets.orderBy("source").collect()}, Counter()
+    for size, rounded in ((4, math.floor), (1, math.ceil)):
+        seats, first_shard = Counter(), len({shard for shard, _, _ in quotas})
+        for seat in range(round(sum(lacking.values()) / size)):
+            if able := [source for source, words in lacking.items() if seats[source] < rounded(words / size)]:
+                winner = max(able, key={source: lacking[source] / (2 * seats[source] + 1) for source in able}.get)
+                seats[winner] += 1
+                quotas[first_shard + seat // RECIPE.blocks_per_shard, winner, size] += 1
+        lacking = {source: words - size * seats[source] for source, words in lacking.items()}
+    assert {(row.shard, row.source, row.block_words): row.blocks for row in mix.quotas.collect()} == quotas
 
 
 def test_every_slot_holds_one_full_block_of_the_planned_words(mix, docs):
@@ -84,8 +96,9 @@ def test_every_slot_holds_one_full_block_of_the_planned_words(mix, docs):
     for piece in mix.texts(docs).collect():
         assert split_words(piece.text) == words[piece.doc_id, piece.source][piece.start : piece.start + piece.words]
         slots[piece.shard, piece.slot] += range(piece.position, piece.position + piece.words)
-    assert all(sorted(positions) == list(range(mix.block_words)) for positions in slots.values())
-    assert sorted(slots) == [divmod(seat, RECIPE.blocks_per_shard) for seat in range(len(slots))]
+    shards = mix.quotas.groupBy("shard", "block_words").sum("blocks").collect()
+    planned = {(shard, slot): list(range(size)) for shard, size, blocks in shards for slot in range(blocks)}
+    assert {slot: sorted(positions) for slot, positions in slots.items()} == planned
 
 
 def test_only_the_seed_changes_the_selection(spark, mix, docs):

@@ -6,24 +6,29 @@ blocks of equally many words. The blocks of the mix are seats. A source's claim
 consecutive runs make shards with integer quotas. Each source then fills its seats with blocks in a seeded order,
 using all of its text before it uses any again.
 
+A source claims no more full blocks than fit into its target. What it then lacks is apportioned in the same way in
+tiers of ever smaller blocks, down to single words, so that even the smallest source meets its target. These are cut
+from the next full block that it draws, and have shards of their own at the end of the mix.
+
 Neither the number of sources nor the size of one is bounded: all ranks and running totals are computed in slices.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.text import look_up
 from wardline.llm.documents import KEY, document_key, stored
 from wardline.llm.expressions import excerpt, let, spaced_words, word_count
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import row_numbers, running_totals
 
-# Blocks are as large as still gives the smallest target this many, which keeps rounding below half a percent.
-BLOCKS_OF_SMALLEST_TARGET = 256
-# They are never so small that an average document makes more than this many, which bounds the work.
-MAX_BLOCKS_PER_DOCUMENT = 16
+# Each tier's blocks are this many times smaller than those of the one before.
+TIER_RATIO = 32
 
 ROW = ("source", "offset", "size")
 PIECE = ("shard", "slot", "position", "start", "words")
@@ -39,6 +44,14 @@ class Recipe:
     blocks_per_shard: int = 4096
     seed: int = 0
 
+    @property
+    def tiers(self) -> list[int]:
+        """The words in a block of each tier."""
+        sizes = [self.max_block_words]
+        while sizes[-1] > 1:
+            sizes.append(ceil(sizes[-1] / TIER_RATIO))
+        return sizes
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -46,11 +59,10 @@ class Mix:
 
     - ``rows``: each input row's ``doc_id``, ``source`` and ``size``, and its ``offset`` within its source.
     - ``targets``: each ``source`` with its ``source_size`` and ``target`` in words.
-    - ``quotas``: the ``blocks`` that each ``source`` gives to each ``shard``.
+    - ``quotas``: the ``blocks`` that each ``source`` gives to each ``shard``, whose blocks all have ``block_words``.
     - ``pieces``: the ``words`` from word ``start`` of a row that lie at a ``position`` in a ``slot`` of a ``shard``.
     """
 
-    block_words: int
     rows: DataFrame
     targets: DataFrame
     quotas: DataFrame
@@ -102,15 +114,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     targets = stored(_targets(sized, weights, recipe))
     wanted = targets.where(F.col("target") > 0)
-    total, least, documents = wanted.agg(F.sum("target"), F.min("target"), F.sum("documents")).first()
-    finest = max(least / BLOCKS_OF_SMALLEST_TARGET, total / documents / MAX_BLOCKS_PER_DOCUMENT) if total else 1
-    block_words = max(1, min(int(finest), recipe.max_block_words))
-
-    pieces = _pieces_of_all_blocks(lookup(rows, wanted, ["source"], "left_semi"), block_words, recipe.max_repeats)
-    blocks = stored(pieces.where(F.col("position") == 0).select("source", "block", "repeat"))
-    quotas = stored(_apportion(blocks, wanted, round((total or 0) / block_words), recipe.blocks_per_shard))
-    chosen = lookup(pieces, _select_blocks(blocks, quotas, recipe.seed).hint("merge"), ["source", "block"], "inner")
-    return Mix(block_words, rows, targets.drop("documents"), quotas, stored(chosen.select(*KEY, *ROW, *PIECE)))
+    pieces = _pieces_of_all_blocks(lookup(rows, wanted, ["source"], "left_semi"), recipe)
+    blocks = stored(pieces.where(F.col("position") == 0).select("source", "block", "repeat", "is_short"))
+    quotas = stored(_apportion(blocks, wanted, recipe))
+    seated = lookup(pieces, _select_blocks(blocks, quotas, recipe).hint("merge"), ["source", "block"], "inner")
+    return Mix(rows, targets, quotas, stored(_cut_to_seats(seated).select(*KEY, *ROW, *PIECE)))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -119,7 +127,7 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     Take the sources in the order in which they reach their limits. Supposing that those before one have reached
     theirs gives a rate for the rest. No such rate is above the true one, and the right guess equals it.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     positive = weights.select("source", F.col("weight").cast("double")).where(F.nanvl("weight", F.lit(0.0)) > 0)
     sources = stored(lookup(sizes, positive, ["source"]))
     words = recipe.share * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -130,39 +138,87 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     rate = (words - (F.col("limits") - limit)) / (F.col("weights_total") - F.col("weights") + weight)
     words_per_weight = so_far.agg(F.max(rate)).first()[0] or 0.0
     target = F.least(F.zeroifnull(weight) * words_per_weight, limit.cast("double"))
-    return sources.select("source", "source_size", "documents", target.alias("target"))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
-def _pieces_of_all_blocks(rows: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
-    """Where each repeat of each row falls among its source's full blocks."""
-    repeated = rows.where(F.col("size") > 0).withColumn("repeat", F.explode(F.lit(list(range(max_repeats)))))
+def _pieces_of_all_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Where each repeat of each row falls among its source's blocks, of which only the last may be short."""
+    block_words = recipe.max_block_words
+    repeated = rows.where(F.col("size") > 0).withColumn("repeat", F.explode(F.lit(list(range(recipe.max_repeats)))))
     begins = F.col("repeat") * F.col("source_size") + F.col("offset")
     ends = begins + F.col("size")
     touched = F.sequence(F.floor(begins / block_words), F.floor((ends - 1) / block_words))
     block_begins = F.col("block") * block_words
     piece_begins, piece_ends = F.greatest(begins, block_begins), F.least(ends, block_begins + block_words)
-    in_blocks = repeated.withColumn("block", F.explode(touched))
-    return in_blocks.where(block_begins + block_words <= F.col("source_size") * max_repeats).withColumns(
-        {"position": piece_begins - block_begins, "start": piece_begins - begins, "words": piece_ends - piece_begins}
+    return repeated.withColumn("block", F.explode(touched)).withColumns(
+        {
+            "position": piece_begins - block_begins,
+            "start": piece_begins - begins,
+            "words": piece_ends - piece_begins,
+            "is_short": block_begins + block_words > F.col("source_size") * recipe.max_repeats,
+        }
     )
 
 
-def _apportion(blocks: DataFrame, targets: DataFrame, seats: int, blocks_per_shard: int) -> DataFrame:
-    """Award the seats by highest quotients. A source claims as many seats, numbered from 0, as it has blocks."""
-    claims = lookup(blocks.select("source", F.col("block").alias("seat")), targets, ["source"])
-    quotient = F.col("target") / (2 * F.col("seat") + 1)
-    won = row_numbers(claims, [], [-quotient, "source", "seat"], "rank").where(F.col("rank") <= seats)
-    shard = F.floor((F.col("rank") - 1) / blocks_per_shard).alias("shard")
-    return won.groupBy(shard, "source").agg(F.count("*").alias("blocks"), F.min("seat").alias("first_seat"))
+def _apportion(blocks: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Award each tier's seats by highest quotients. ``first_word`` counts what a source gave before a quota."""
+    size, seat, lacking = F.col("block_words"), F.col("seat"), F.col("lacking")
+    needs = targets.select("source", F.inline(_needs_by_tier(F.col("target"), recipe.tiers)))
+    totals = needs.groupBy(size).agg(F.least(F.sum("claims"), F.round(F.sum(lacking / size)).cast("bigint")))
+    seats = dict.fromkeys(recipe.tiers, 0) | dict(totals.collect())
+    first_shards = accumulate((ceil(count / recipe.blocks_per_shard) for count in seats.values()), initial=0)
+
+    # A large source has too many claims to list in one row, so those to full blocks are numbered by its blocks.
+    is_full = size == recipe.max_block_words
+    full = lookup(blocks.select("source", F.col("block").alias("seat")), needs.where(is_full), ["source"], "inner")
+    small = needs.where(~is_full).withColumn("seat", F.explode(F.sequence(F.lit(0), "claims")))
+    claims = full.unionByName(small).where(seat < F.col("claims"))
+    ranked = row_numbers(stored(claims), ["block_words"], [-lacking / (2 * seat + 1), "source", "seat"], "rank")
+    first_shard = look_up(size, dict(zip(seats, first_shards, strict=False)))
+    shard = first_shard + F.floor((F.col("rank") - 1) / recipe.blocks_per_shard)
+    won = ranked.where(F.col("rank") <= look_up(size, seats)).groupBy(shard.alias("shard"), "source", size)
+    return won.agg(F.count("*").alias("blocks"), F.min(F.col("given") + seat * size).alias("first_word"))
+
+
+def _needs_by_tier(target: Column, tiers: Sequence[int]) -> Column:
+    """Per tier, the words already ``given``, those still ``lacking``, and the number of ``claims`` to them."""
+    needs, lacking = [], target
+    for size in tiers:
+        fields = {
+            "block_words": F.lit(size),
+            "given": F.round(target - lacking).cast("bigint"),
+            "lacking": lacking,
+            "claims": F.ceil(lacking) if size == 1 else F.floor(F.floor(lacking) / size),
+        }
+        needs.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        lacking %= size
+    return F.array(*needs)
+
+
+def _select_blocks(blocks: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each seat's ``shard`` and ``slot``, and the drawn block in which it begins after ``skipped`` words.
+
+    A shard's blocks are shuffled among its slots.
+    """
+    ticket, word = F.xxhash64(F.lit(recipe.seed), "source", "block"), F.col("word")
+    drawn = row_numbers(blocks, ["source"], ["is_short", "repeat", ticket, "block"], "draw")
+    last_word = F.col("first_word") + (F.col("blocks") - 1) * F.col("block_words")
+    seats = quotas.withColumn("word", F.explode(F.sequence("first_word", last_word, "block_words"))).select(
+        "source",
+        "shard",
+        "block_words",
+        (F.floor(word / recipe.max_block_words) + 1).alias("draw"),
+        (word % recipe.max_block_words).alias("skipped"),
+    )
+    # The planner would judge the seats by the few quotas that they come from, and broadcast them.
+    seated = lookup(drawn.select("source", "block", "draw"), seats.hint("merge"), ["source", "draw"], "inner")
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(ticket), "source", "block", "skipped")
+    return seated.withColumn("slot", F.row_number().over(in_shard) - 1)
 
 
-def _select_blocks(blocks: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """The ``shard`` and ``slot`` of each block that is drawn. A shard's blocks are shuffled among its slots."""
-    ticket = F.xxhash64(F.lit(seed), "source", "block")
-    drawn = row_numbers(blocks, ["source"], ["repeat", ticket, "block"], "draw")
-    draws = F.sequence(F.col("first_seat") + 1, F.col("first_seat") + F.col("blocks"))
-    # The planner would judge the seats by the few quotas that they come from, and broadcast them.
-    seats = quotas.select("source", "shard", F.explode(draws).alias("draw")).hint("merge")
-    seated = lookup(drawn, seats, ["source", "draw"], "inner")
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(ticket), "source", "block")
-    return seated.select("source", "block", "shard", (F.row_number().over(in_shard) - 1).alias("slot"))
+def _cut_to_seats(seated: DataFrame) -> DataFrame:
+    """The part of each piece that lies within its seat, which for a full block is all of it."""
+    position, skipped = F.col("position"), F.col("skipped")
+    begins, ends = F.greatest(position, skipped), F.least(position + F.col("words"), skipped + F.col("block_words"))
+    part = {"position": begins - skipped, "start": F.col("start") + begins - position, "words": ends - begins}
+    return seated.where(begins < ends).withColumns(part)
