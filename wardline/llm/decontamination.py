@@ -22,8 +22,14 @@ from wardline.llm.documents import KEY, attach, document_key, keyed_texts, store
 from wardline.llm.expressions import let, shingle_hashes, words
 from wardline.operators.joins import lookup
 
-# Leaked items are often recased or punctuated anew, so words here are lower-cased runs of letters and digits.
-TERM = r"[\p{L}\p{N}\p{M}]+"
+# The Unicode blocks of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{323AF}"
+)
+# Leaked items are often recased or punctuated anew, so words here are lower-cased runs of letters and digits. In an
+# unspaced script every character is a word. Plain ASCII is tried first only because that is faster.
+TERM = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 # A signature has this many min-hashes beyond those that a containing document may lack.
 SURPLUS_HASHES = 3
 # A benchmark with at most this many shingles (16 MB of hashes) is broadcast. A larger one is joined by shuffle.
@@ -37,43 +43,30 @@ def contained_items(
     min_containment: float = 0.8,
     shingle_words: int = 5,
     max_broadcast_shingles: int = MAX_BROADCAST_SHINGLES,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """Find the documents that have at least ``min_containment`` of the distinct shingles of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. The result has a row per such document, with its ``KEY`` and its
     ``items`` as ``(item_id, containment)`` in order, for ``contamination_report`` or ``drop_contaminated``.
 
+    Cutting passages out of a document can leave most of an item behind, yet too little to be found. If ``uncut`` gives
+    the texts from before, a document also has the items that it had then, as long as any of their shingles remains.
+
     An item with fewer words than a shingle is looked for as one phrase. Null texts and texts without words, on
-    either side, match nothing. Null ids are ids like any other, repeated rows count once, and other columns are
-    ignored. Texts are read whole.
+    either side, match nothing, and so does an empty table. Null ids are ids like any other, repeated rows count once,
+    and other columns are ignored. Texts are read whole.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    items = stored(_signed_items(benchmark, min_containment, shingle_words))
-    partitions = _size_partitions(items)
-    is_small = sum(partition.shingles for partition in partitions) <= max_broadcast_shingles
-    to_every_task = F.broadcast if is_small else lambda table: table
+    index = _ItemIndex(stored(_signed_items(benchmark, min_containment, shingle_words)), max_broadcast_shingles)
     texts = keyed_texts(docs)
-
-    index = items.select("item", "min_agreeing", F.explode("signature").alias("min_hash"))
-    probes = texts.select(*KEY, F.explode(_document_hashes(partitions, signature_only=True)).alias("min_hash"))
-    agreeing = (
-        probes.join(to_every_task(index), "min_hash")
-        .groupBy(*KEY, "item", "min_agreeing")
-        .agg(F.count_distinct("min_hash").alias("agreeing"))
-        .where(F.col("agreeing") >= F.col("min_agreeing"))
-    )
-    candidates = stored(agreeing.groupBy(*KEY).agg(F.collect_list("item").alias("items")))
-
-    pairs = (
-        texts.join(candidates, list(KEY))
-        .select(*KEY, "items", _document_hashes(partitions, signature_only=False).alias("present"))
-        .select(*KEY, "present", F.explode("items").alias("item"))
-        .join(to_every_task(items.select("item", "item_id", "shingles")), "item")
-    )
-    containment = F.size(F.array_intersect("present", "shingles")) / F.size("shingles")
-    verified = pairs.select(*KEY, "item_id", containment.alias("containment"))
-    found = verified.where(F.col("containment") >= min_containment).groupBy(*KEY)
+    suspects = index.candidates(texts, min_containment)
+    if uncut is not None:
+        before = _earlier_versions(keyed_texts(uncut), keys := stored(texts.select(*KEY).distinct()))
+        had = index.verified(before, index.candidates(before, min_containment)).select("doc_order", "item").distinct()
+        suspects = suspects.unionByName(keys.join(had, "doc_order").withColumn("needed", F.lit(0.0)))
+    found = index.verified(texts, suspects).groupBy(*KEY)
     return found.agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("items"))
 
 
@@ -92,6 +85,51 @@ def drop_contaminated(docs: DataFrame, contained: DataFrame) -> DataFrame:
     return attach(docs, contained.select(*KEY), "left_anti").select("doc.*")
 
 
+class _ItemIndex:
+    """The signed items of a benchmark, in which texts are looked up."""
+
+    def __init__(self, items: DataFrame, max_broadcast_shingles: int):
+        self.items, self.partitions = items, _size_partitions(items)
+        is_small = sum(partition.shingles for partition in self.partitions) <= max_broadcast_shingles
+        self.join_hint = "broadcast" if is_small else "merge"
+
+    def candidates(self, texts: DataFrame, min_containment: float) -> DataFrame:
+        """Each document and ``item`` that agree in enough min-hashes, with the containment that is ``needed``."""
+        signatures = self.items.select("item", "min_agreeing", F.explode("signature").alias("min_hash"))
+        probes = texts.select(*KEY, F.explode(_document_hashes(self.partitions, signature_only=True)).alias("min_hash"))
+        return (
+            probes.join(signatures.hint(self.join_hint), "min_hash")
+            .groupBy(*KEY, "item", "min_agreeing")
+            .agg(F.count_distinct("min_hash").alias("agreeing"))
+            .where(F.col("agreeing") >= F.col("min_agreeing"))
+            .select(*KEY, "item", F.lit(float(min_containment)).alias("needed"))
+        )
+
+    def verified(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The candidates that share a shingle and have the needed ``containment``, which is counted exactly.
+
+        Both sides are taken apart into shingles, so a document is hashed once however many items it may hold, and
+        those are verified by many tasks.
+        """
+        candidates, shingle = stored(candidates), F.explode("shingles").alias("shingle")
+        items = self.items.select("item", "item_id", "shingles", F.size("shingles").alias("size"))
+        wanted = candidates.join(items.hint(self.join_hint), "item").select("*", shingle).drop("shingles")
+        suspected = texts.join(candidates, list(KEY), "left_semi")
+        hashed = suspected.select(*KEY, _document_hashes(self.partitions, signature_only=False).alias("shingles"))
+        in_any_item = items.select(shingle).distinct().hint(self.join_hint)
+        present = hashed.select(*KEY, shingle).join(in_any_item, "shingle", "left_semi").distinct()
+        shared = wanted.join(present.hint("merge"), [*KEY, "shingle"]).groupBy(*candidates.columns, "item_id", "size")
+        measured = shared.agg((F.count("*") / F.col("size")).alias("containment"))
+        return measured.where(F.col("containment") >= F.col("needed"))
+
+
+def _earlier_versions(uncut: DataFrame, present_keys: DataFrame) -> DataFrame:
+    """The uncut texts that are gone although their id is still present. Only keys are compared to find them."""
+    gone = uncut.select(*KEY).distinct().join(present_keys, list(KEY), "left_anti")
+    changed = gone.join(present_keys.select("doc_order").distinct(), "doc_order", "left_semi")
+    return stored(uncut.join(stored(changed), list(KEY), "left_semi"))
+
+
 def _signed_items(benchmark: DataFrame, min_containment: float, shingle_words: int) -> DataFrame:
     """Each distinct item with its shingles, its size partition and its signature."""
     items = benchmark.select("item_id", words(F.lower("text"), TERM).alias("terms")).where(F.size("terms") > 0)
