@@ -26,22 +26,35 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates. Repeated rows are such a group."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Repeated rows are such a group, and so are all null, empty and blank texts. A null id counts as the greatest.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document has. Only a row that loses every word goes."""
+    """Cut the passages of 50 words or more that an earlier document has. Only a row that loses every word goes.
+
+    Null and empty texts stay as they are, and a row with a null id comes after all others.
+    """
     return remove_spans(docs, repeated_spans(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain a benchmark item. Null and empty texts contain none."""
-    return drop_contaminated(docs, contained_items(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Drop the rows that contain a benchmark item, or what is left of one that they held before they were cut.
+
+    Null and empty texts contain none. Repeated rows are judged alike, and a null id is an id like any other.
+    """
+    benchmark, uncut = read_corpus(spark, sf_dir, "benchmark"), read_corpus(spark, sf_dir)
+    return drop_contaminated(docs, contained_items(docs, benchmark, uncut=uncut))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3, repeating, and return each piece of text with its place in the shards of the mix."""
+    """Weigh the sources 1, 2, 3, repeating, and return each piece of text with its place in the shards of the mix.
+
+    Null and empty texts give no piece. Null is a source like any other, and repeated rows are separate documents.
+    """
     return plan_mix(docs, cycling_weights(docs)).texts(docs)
 
 
