@@ -1,11 +1,15 @@
 """Every template is recognized among other text, and a changed notice is not confirmed. All notices are made up."""
 
+import random
+import re
+
 import pytest
 
 from tests.llm.corpus import joined, prose, texts_table, with_clashing_columns
 from tests.support import evaluate, stored_rows
+from wardline.llm import licenses
 from wardline.llm.jobs import license_scan
-from wardline.llm.license_templates import QUOTED, standard_templates
+from wardline.llm.license_templates import CUES, QUOTED, standard_templates
 from wardline.llm.licenses import license_notices, scan_licenses
 
 SAMPLE_LINES = {
@@ -25,21 +29,73 @@ def confirmed(spark, texts):
     return [[notice.license for notice in notices if notice.is_confirmed] for notices in notices_of(spark, texts)]
 
 
+def filled(wording):
+    slots = {"<holder>": "the Made-Up Works, Inc.", "<number>": "\n 2.", "<expression>": "Zlib"}
+    return re.sub("<[a-z]+>", lambda slot: slots[slot[0]], wording)
+
+
 def test_every_template_is_told_from_all_others(spark):
     cases = [
-        (f"{joined(prose(wording, around))}\nReleased {wording}.\n{joined(prose(name, around))}", [name])
+        (filled(f"{joined(prose(wording, around))}\nReleased {wording}.\n{joined(prose(0, around))}"), [filled(name)])
         for name, wording in standard_templates()
         for around in (0, 4, 300)
     ]
     assert confirmed(spark, [text for text, _ in cases]) == [names for _, names in cases]
 
 
+def test_compression_loses_no_notice_that_trying_every_template_confirms():
+    class TryingAll(licenses._Scanner):
+        def _winners(self, words, at):
+            return [(template, 0) for template in self.templates]
+
+    rng, templates = random.Random(0), standard_templates()
+    scanners, total = [scanner(templates, CUES) for scanner in (licenses._Scanner, TryingAll)], 0
+    for case in range(1000):
+        words = []
+        for _, wording in rng.sample(templates, rng.randint(1, 3)):
+            words += [*prose((case, wording), rng.choice([0, 0, 2, 200])), *filled(wording).split()]
+        text = rng.choice([" ", "\n# "]).join(word for word in words if rng.random() > 0.01)
+        filtered, complete = ([one[:4] for one in scanner.scan(text) if one.is_confirmed] for scanner in scanners)
+        assert filtered == complete
+        total += len(complete)
+    assert total > 1500
+
+
+def test_a_changed_grant_is_never_confirmed(spark):
+    disclaimer = 'THE SOFTWARE IS PROVIDED "AS IS"'
+    texts = [
+        QUOTED["MIT"].replace("without restriction", "for personal use only"),
+        QUOTED["MIT"].replace("and/or sell", ""),
+        QUOTED["MIT"].replace("associated", "related"),
+        f"{QUOTED['MIT']} It shall be used for good only.\n\n{disclaimer}",
+        f"{filled(QUOTED['BSD-2-Clause'])}\n3. Military use is forbidden.",
+        "This isn’t licensed under the MIT License.",
+        "It cannot be used, copied or distributed under the MIT License.",
+        "This is not\nlicensed under the MIT License.",
+        "License: MIT-0",
+    ]
+    verdicts = [[notice.is_confirmed for notice in notices] for notices in notices_of(spark, texts)]
+    assert verdicts == [[False]] * len(texts)
+    whole = {f"{filled(QUOTED[name])}\n *\n * {disclaimer}": [name] for name in ("MIT", "BSD-2-Clause", "BSD-4-Clause")}
+    assert confirmed(spark, list(whole)) == list(whole.values())
+
+
+def test_spdx_expressions_are_read_whole(spark):
+    expression = "MIT AND (GPL-3.0-only OR GPL-2.0+ WITH Classpath-exception-2.0)"
+    row = scan_licenses(texts_table(spark, {1: f"/* SPDX-License-Identifier: {expression} */"})).first()
+    assert row.licenses == ["GPL-2.0+ WITH Classpath-exception-2.0", "GPL-3.0-only", "MIT"]
+    assert [notice.license for notice in row.notices] == [expression]
+
+
 def test_harmless_differences(spark):
     cases = {
         "# LICENCED UNDER THE TERMS OF THE\n# MIT LICENCE": ["MIT"],
         "under the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
         "(c) Nobody. All rights\n * reserved. Licensed under CC-BY-SA 4.0": ["all-rights-reserved", "CC-BY-SA-4.0"],
-        QUOTED["MIT"].replace("associated", "related"): ["MIT"],
+        "      GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "   Apache License\n  Version 2.0, January 2004\n": ["Apache-2.0"],
+        "Private: no\nLicense: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "No part may be copied, all rights reserved": ["all-rights-reserved"],
         "Do not sell. Licensed under the Apache License 2.0.": ["Apache-2.0"],
     }
     assert confirmed(spark, list(cases)) == list(cases.values())
@@ -74,9 +130,10 @@ def test_sample_documents(spark, sample_data):
     }
 
 
-def test_own_templates(spark):
+def test_own_templates_of_which_the_first_wins_a_tie(spark):
     docs = texts_table(spark, {1: "Shared under the Teapot Licence of 1999"})
-    assert scan_licenses(docs, [("teapot", "under the Teapot License of 1999")]).first().licenses == ["teapot"]
+    tied = [(name, "under the Teapot License of 1999") for name in ("teapot", "kettle", "urn")]
+    assert scan_licenses(docs, tied).first().licenses == ["teapot"]
     with pytest.raises(ValueError, match="cue"):
         scan_licenses(docs, [("silent", "do as you like")])
 

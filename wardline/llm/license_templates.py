@@ -1,7 +1,13 @@
-"""The standard wording of common license notices, under SPDX identifiers where there is one."""
+"""The standard wording of common license notices, under SPDX identifiers where there is one.
+
+A wording may have slots: ``<holder>`` for a name, ``<number>`` for the optional number of a clause, and a final
+``<expression>`` for the SPDX expression that then is the notice's license.
+"""
 
 Template = tuple[str, str]
 
+EXPRESSION = "<expression>"
+
 # A text without any of these, in lower case, has no notice. Every template has one.
 CUES = ("licen", "rights reserved", "cc by", "cc-by", "cc0", "creative commons", "public domain", "copyright notice")
 
@@ -18,12 +24,21 @@ NAMES = {
     "CC0-1.0": ["CC0 1.0"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
 }
+# The kind, version and date of each GNU license, and the title lines of other licenses' full texts.
 GNU_LICENSES = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0, 1. Definitions",
+    "EPL-2.0": "Eclipse Public License - v 2.0. The accompanying program is provided",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
 }
 CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
@@ -38,10 +53,18 @@ CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
 # The granting paragraphs of licenses that are quoted rather than named.
 BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
-    "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
-    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
-    "materials provided with the distribution."
+    "the following conditions are met: <number> Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer. <number> Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = (
+    "<number> All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by <holder>."
+)
+BSD_ENDORSEMENT = (
+    "<number> Neither the name of <holder> nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
 )
 QUOTED = {
     "all-rights-reserved": "All rights reserved.",
@@ -59,23 +82,24 @@ QUOTED = {
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "BSD-2-Clause": BSD_GRANT,
-    "BSD-3-Clause": (
-        f"{BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written permission."
-    ),
+    "BSD-3-Clause": f"{BSD_GRANT} {BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{BSD_GRANT} {BSD_ADVERTISING} {BSD_ENDORSEMENT}",
 }
 
 
 def standard_templates() -> list[Template]:
     """Pairs of a license and one wording of its notice."""
-    templates = [(license_id, f"under {name}") for license_id, names in NAMES.items() for name in names]
-    for license_id, (kind, version) in GNU_LICENSES.items():
+    names, titles = [(license_id, name) for license_id in NAMES for name in NAMES[license_id]], list(TITLES.items())
+    for license_id, (kind, version, date) in GNU_LICENSES.items():
         name = f"the GNU {kind} Public License"
         published = f"as published by the Free Software Foundation, either version {version} of the License"
-        templates += [(license_id, f"under {name}, version {version}"), (license_id, f"under {name} {published}")]
+        names += [(license_id, f"{name}, version {version}"), (license_id, f"{name} {published}")]
+        titles.append((license_id, f"{name}, version {version}, {date}"))
     for terms, spelled_out in CREATIVE_COMMONS_TERMS.items():
         for version in CREATIVE_COMMONS_VERSIONS:
-            names = (f"CC {terms}", f"a Creative Commons {spelled_out}")
-            templates += [(f"CC-{terms}-{version}", f"under {name} {version}") for name in names]
-    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in dict(templates)]
-    return [*templates, *tags, *QUOTED.items()]
+            both = (f"CC {terms}", f"a Creative Commons {spelled_out}")
+            names += [(f"CC-{terms}-{version}", f"{name} {version}") for name in both]
+    sentences = [(license_id, f"under {name}") for license_id, name in names]
+    fields = [(license_id, f"License: {name}") for license_id, name in names if not name.startswith("CC")]
+    fields += [(license_id, f"License: {license_id}") for license_id in dict(names)]
+    return [*sentences, *titles, *fields, (EXPRESSION, f"SPDX-License-Identifier: {EXPRESSION}"), *QUOTED.items()]

@@ -2,8 +2,8 @@
 
 The words around a cue such as "license" are a candidate block. It is compressed on its own, and then with each
 template as a raw Zstandard dictionary. The bytes that a template saves measure how much of it the block holds, and
-rank the templates. The winners are compared with the block word by word, since a single "not" or version number
-changes the license but hardly the compressed size. Only texts with a cue leave the JVM, and nothing is shuffled.
+rank the templates. A winner is confirmed only if the block has its very words, since a single one changes the license
+but hardly the compressed size. Only texts with a cue leave the JVM, and nothing is shuffled.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import any_of
 from wardline.llm.expressions import let
-from wardline.llm.license_templates import CUES, Template, standard_templates
+from wardline.llm.license_templates import CUES, EXPRESSION, Template, standard_templates
 
 NOTICES_TYPE = (
     "array<struct<license: string, is_confirmed: boolean, start: bigint, end: bigint, bytes_saved: bigint, "
@@ -28,17 +28,27 @@ NOTICES_TYPE = (
 
 # Words that may be missing or added without changing a notice.
 FILLER_WORDS = frozenset("a an the terms of version v".split())
-# Words that change which license is meant, or whether it applies. Numbers in a template do so too.
-NEGATIONS = frozenset("not no never neither nor isn't aren't wasn't".split())
-DECISIVE_WORDS = NEGATIONS | frozenset("non lesser affero nc nd sa noncommercial noderivatives sharealike".split())
-# A negation this many words before a notice still belongs to it, as in "is not currently licensed under".
-NEGATION_REACH = 3
-MAX_DIFFERING_SHARE = 0.1
+NEGATIONS = frozenset("not no never neither nor cannot can't isn't aren't wasn't weren't won't don't doesn't".split())
+# A negation this many words before a notice still belongs to it, if it is in the same sentence.
+NEGATION_REACH = 12
+MAX_HOLDER_WORDS = 12
+# A template of this many words quotes a grant. Its warranty disclaimer is looked for this many characters further on.
+GRANT_WORDS = 25
+DISCLAIMER_REACH = 1000
 # A winner saves at least this share of what it would save on its own text. A near miss has this share of its words.
 MIN_SAVING_SHARE = 0.3
 MIN_MATCHING_SHARE = 0.7
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:'t)?")
+_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:['’]t)?")
+_SLOTS = {"<holder>": rf"(?:\S+ ){{1,{MAX_HOLDER_WORDS}}}?", "<number>": r"(?:(?:\d+|[b-d]) )?", EXPRESSION: ""}
+_SLOT_OR_WORD = re.compile("|".join([*_SLOTS, _WORD.pattern]))
+_SENTENCE_BREAK = re.compile(r"[.!?;:]|\n\W*\n|(?<!not)\n\W*(?=[A-Z][a-z])|,\W*\w+\Z")
+_IDENTIFIER = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*"
+_SPDX_EXPRESSION = re.compile(rf"\s*:[ \t]*({_IDENTIFIER}(?:[ \t]+(?i:AND|OR|WITH)[ \t]+{_IDENTIFIER})*)")
+_LONGER_NAME = re.compile(rf"(-{_IDENTIFIER}|[ \t]+(?:AND|WITH)[ \t]+{_IDENTIFIER})")
+_FURTHER_CLAUSE = re.compile(
+    rf"(?is)(.{{0,{DISCLAIMER_REACH}}}?)\b(?:this|the)\W+software\W+is\W+provided|\W{{1,20}}(\d[.)]\s[^.]{{1,200}})"
+)
 
 
 class Notice(NamedTuple):
@@ -56,9 +66,9 @@ class Notice(NamedTuple):
 def license_notices(text: Column, templates: Sequence[Template] | None = None, cues: Sequence[str] = CUES) -> Column:
     """The ``Notice`` structs of a whole text of any length, in order; none for a null or empty text.
 
-    Case, punctuation and line breaks do not matter. A notice is confirmed if at most a tenth of its words differ
-    from the template and none of those is decisive. A near miss is returned unconfirmed, for a person to read.
-    Among equally good templates, the one listed first wins.
+    Case, punctuation and line breaks do not matter. A notice is confirmed if it differs from its template only in
+    filler words and slots, is not negated, and has no further clause. Any other near miss is returned unconfirmed,
+    for a person to read. The longest confirmed notice wins, and among equally good templates the one listed first.
     """
     templates = list(standard_templates() if templates is None else templates)
     if uncued := [name for name, wording in templates if not any(cue in wording.lower() for cue in cues)]:
@@ -79,11 +89,13 @@ def license_notices(text: Column, templates: Sequence[Template] | None = None, c
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its confirmed ``licenses`` and all of its ``notices``.
 
-    Repeated rows and rows without an id get their row too, and other columns are ignored.
+    An SPDX expression stands whole in its notice, and each license in it is listed. Repeated rows and rows without an
+    id get their row too, other columns are ignored, and an empty table gives no rows.
     """
     scanned = docs.select("doc_id", license_notices(F.col("text"), templates).alias("notices"))
-    confirmed = F.filter("notices", lambda notice: notice.is_confirmed)
-    return scanned.select("doc_id", F.sort_array(F.array_distinct(confirmed["license"])).alias("licenses"), "notices")
+    confirmed = F.filter("notices", lambda notice: notice.is_confirmed)["license"]
+    single = F.flatten(F.transform(confirmed, lambda one: F.split(F.translate(one, "()", ""), " (?i:AND|OR) ")))
+    return scanned.select("doc_id", F.sort_array(F.array_distinct(single)).alias("licenses"), "notices")
 
 
 def _cue_pattern(cue: str) -> str:
@@ -96,21 +108,28 @@ def _mentions_cue(lowered: Column, cue: str) -> Column:
 
 
 def _normalized(word: str) -> str:
-    return word.lower().replace("licenc", "licens")
+    return word.lower().replace("licenc", "licens").replace("dgement", "dgment").replace("’", "'")
+
+
+def _tokens(text: str, pattern: re.Pattern = _WORD) -> tuple[list[re.Match], list[str]]:
+    """The words of a text that are no filler: where each stands, and how it is compared."""
+    tokens = [token for token in pattern.finditer(text) if token[0].lower() not in FILLER_WORDS]
+    return tokens, [_normalized(token[0]) for token in tokens]
 
 
 class _Template:
-    """A wording, with a compressor that has it as its dictionary."""
+    """A wording, with a pattern of its exact words and a compressor that has them as its dictionary."""
 
     def __init__(self, license_id: str, wording: str):
-        self.license = license_id
-        self.words = [_normalized(word) for word in _WORD.findall(wording)]
-        self.size = sum(word not in FILLER_WORDS for word in self.words)
+        parts = _tokens(wording, _SLOT_OR_WORD)[1]
+        self.license, self.words = license_id, [part for part in parts if part not in _SLOTS]
+        self.exact = re.compile("(?<= )" + "".join(_SLOTS.get(part, f"{re.escape(part)} ") for part in parts))
+        self.is_grant = len(self.words) >= GRANT_WORDS
+        self.is_field = ":" in wording and not self.is_grant
         # A block reaches this many words to either side of its cue. Templates of similar length share their blocks.
-        self.reach = 1 << (len(self.words) + 4).bit_length()
-        dictionary = zstandard.ZstdCompressionDict(_as_bytes(self.words), zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = _compressor(dictionary)
-        own = _as_bytes(self.words)
+        self.reach = 1 << (len(parts) + MAX_HOLDER_WORDS * parts.count("<holder>") + 4).bit_length()
+        own = _spaced(self.words).encode()
+        self.compressor = _compressor(zstandard.ZstdCompressionDict(own, zstandard.DICT_TYPE_RAWCONTENT))
         self.best_saving = len(_compressor().compress(own)) - len(self.compressor.compress(own))
 
 
@@ -123,26 +142,27 @@ class _Scanner:
         self.plain = _compressor()
 
     def scan(self, text: str) -> list[Notice]:
-        tokens = list(_WORD.finditer(text))
-        notices = []
+        (tokens, words), notices = _tokens(text), []
         for cue in self.cues.finditer(text):
             previous = notices[-1] if notices and cue.start() < notices[-1].end else None
             if previous and previous.is_confirmed:
                 continue
             at = bisect_right(tokens, cue.start(), key=re.Match.start) - 1
-            compared = filter(None, (_compare(*winner, tokens, at) for winner in self._winners(tokens, at)))
-            best = max(compared, key=lambda notice: notice.is_confirmed * (notice.end - notice.start), default=None)
+            winners = self._winners(words, at)
+            exact = filter(None, (_exact_notice(*winner, tokens, words, at) for winner in winners))
+            near = filter(None, (_near_miss(*winner, tokens, words, at) for winner in winners))
+            best = max(exact, key=lambda one: (one.is_confirmed, one.end - one.start), default=None) or next(near, None)
             if best and not previous:
                 notices.append(best)
             elif best and best.is_confirmed:
                 notices[-1] = best
         return notices
 
-    def _winners(self, tokens: list[re.Match], at: int) -> list[tuple[_Template, int]]:
+    def _winners(self, words: list[str], at: int) -> list[tuple[_Template, int]]:
         """The templates that help to compress the block around a cue, by descending bytes saved."""
         blocks = {}
         for reach in {template.reach for template in self.templates}:
-            block = _as_bytes([_normalized(token[0]) for token in tokens[max(at - reach, 0) : at + reach]])
+            block = _spaced(words[max(at - reach, 0) : at + reach]).encode()
             blocks[reach] = block, len(self.plain.compress(block))
         savings = []
         for template in self.templates:
@@ -153,10 +173,30 @@ class _Scanner:
         return sorted(savings, key=lambda saving: -saving[1])
 
 
-def _compare(template: _Template, saved: int, tokens: list[re.Match], at: int) -> Notice | None:
-    """Align a template with the words around a cue, outward from the cue, and judge what differs."""
-    before = [_normalized(token[0]) for token in reversed(tokens[max(at - template.reach, 0) : at])]
-    after = [_normalized(token[0]) for token in tokens[at : at + template.reach]]
+def _exact_notice(template: _Template, saved: int, tokens: list[re.Match], words: list[str], at: int) -> Notice | None:
+    """The notice that has a template's very words around a cue. What stands before or after may still change it."""
+    offset = max(at - template.reach, 0)
+    block = _spaced(words[offset : at + template.reach])
+    spans = ([offset + block.count(" ", 1, bound) for bound in one.span()] for one in template.exact.finditer(block))
+    first, beyond = next((span for span in spans if span[0] <= at < span[1]), (None, None))
+    if first is None:
+        return None
+    text, start, end, name = tokens[at].string, tokens[first].start(), tokens[beyond - 1].end(), template.license
+    if name == EXPRESSION and (expression := _SPDX_EXPRESSION.match(text, end)):
+        name, end = " ".join(expression[1].split()), expression.end()
+    if template.is_field and ":" not in text[start:end]:
+        return None
+
+    lead_in = _SENTENCE_BREAK.split(text[tokens[max(first - NEGATION_REACH, 0)].start() : tokens[first].end()])[-1]
+    added = [word for word in _tokens(lead_in)[1][:-1] if word in NEGATIONS]
+    if sequel := (_FURTHER_CLAUSE if template.is_grant else _LONGER_NAME).match(text, end):
+        added += _tokens(sequel[sequel.lastindex])[1]
+    return Notice(name, not added, start, end, saved, "", " ".join(added))
+
+
+def _near_miss(template: _Template, saved: int, tokens: list[re.Match], words: list[str], at: int) -> Notice | None:
+    """Align a template with the words around a cue, outward from the cue, and name what differs."""
+    before, after = words[max(at - template.reach, 0) : at][::-1], words[at : at + template.reach]
     alignments = [
         (_align(template.words[:anchor][::-1], before), _align(template.words[anchor:], after))
         for anchor, word in enumerate(template.words)
@@ -166,17 +206,11 @@ def _compare(template: _Template, saved: int, tokens: list[re.Match], at: int) -
         return None
     left, right = min(alignments, key=lambda sides: sum(len(side.missing + side.added) for side in sides))
     missing, added = left.missing[::-1] + right.missing, left.added[::-1] + right.added
-    lacking, surplus = ([word for word in words if word not in FILLER_WORDS] for words in (missing, added))
-    if len(lacking) > (1 - MIN_MATCHING_SHARE) * template.size:
+    start, end = tokens[at - left.used].start(), tokens[at + right.used - 1].end()
+    lacks_colon = template.is_field and ":" not in tokens[at].string[start:end]
+    if lacks_colon or len(missing) > (1 - MIN_MATCHING_SHARE) * len(template.words):
         return None
-
-    first = tokens[at - left.used]
-    lead_in = first.string[tokens[max(at - left.used - NEGATION_REACH, 0)].start() : first.start()]
-    negations = [word for word in _WORD.findall(re.split(r"[.!?;:\n]", lead_in)[-1].lower()) if word in NEGATIONS]
-    is_changed = negations or DECISIVE_WORDS.intersection(lacking + surplus) or any(w[0].isdigit() for w in lacking)
-    is_confirmed = not is_changed and len(lacking + surplus) <= MAX_DIFFERING_SHARE * template.size
-    span = first.start(), tokens[at + right.used - 1].end()
-    return Notice(template.license, is_confirmed, *span, saved, " ".join(missing), " ".join(negations + added))
+    return Notice(template.license, False, start, end, saved, " ".join(missing), " ".join(added))
 
 
 class _Alignment(NamedTuple):
@@ -199,9 +233,8 @@ def _align(wanted: list[str], found: list[str]) -> _Alignment:
     return _Alignment(used, missing, added)
 
 
-def _as_bytes(words: list[str]) -> bytes:
-    """Filler words are left out, so that they do not break a short template's few matches."""
-    return f" {' '.join(word for word in words if word not in FILLER_WORDS)} ".encode()
+def _spaced(words: list[str]) -> str:
+    return f" {' '.join(words)} "
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None = None) -> zstandard.ZstdCompressor:
