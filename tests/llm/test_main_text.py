@@ -32,10 +32,27 @@ LAYOUTS = [
     "{menu}<h1>{title}</h1><div class=x1>{opening}</div><div class=ad>{junk}</div><div class=x1>{rest}</div>"
     "<div class=x2>{junk}</div><div class=x3>{junk}</div>",
     "<article class='post comments-open'><h1>{title}</h1>{body}</article><div id=comments><p>{rant}<p>{rant}</div>",
+    "<h1>{title}</h1><div class=content-sidebar-wrap><article>{body}</article><div class=sidebar><p>{rant}</div></div>",
+    "<form>{menu}<div><h2>{title}</h2>{body}</div></form><div>{junk}</div>",
+    "<div class='widget Blog'><h3>{title}</h3><div>{body}</div></div><div class='widget Text'><h2>Us</h2>{junk}</div>",
+    "<article><h1>{title}</h1>{body}<div><h3>3 Comments</h3><div><p>{rant}</div><div><p>{junk}</div></div></article>",
+    "<div><h2>{title}</h2>{body}</div><div><div><h2>Comments (2)</h2></div><p>{rant}<p>{rant}</div>",
+    "<article><h1>{title}</h1><section id=discussion>{opening}</section><section id=related-work>{rest}</section>"
+    "<section id=related><h2>More</h2>{menu}</section><section id=comments><p>{rant}</section></article>",
+    "<article><h1>{title}</h1><div class='js-share-text'>{body}</div><div class=share><p>{junk}</div></article>",
+]
+# No classifier is fitted on these, and their names mean nothing.
+UNNAMED_LAYOUTS = [
+    "<div class=k>{menu}</div><div class=q><div class=r><h2>{title}</h2>{body}</div><div class=s><h4>Also</h4>{menu}"
+    "<p>{junk}</div></div><div class=t><span>{junk}</span></div>",
+    "<div id=a1><div id=a2>{junk}</div>{menu}</div><section class=zz><header><h1>{title}</h1></header>{body}</section>"
+    "<section class=zy><div><b>{junk}</b></div></section>",
+    "<center>{menu}</center><div class=w><h3>{title}</h3><div class=v>{lines}</div></div><div class=u>{junk}</div>",
+    "<div><div><div><h1>{title}</h1></div><div>{body}</div></div><div><div><a href=/u>x</a><p>{junk}</div></div></div>",
 ]
 
 
-def made_page(seed):
+def made_page(seed, layouts=LAYOUTS):
     title, paragraphs = joined(prose(seed, 6)), [joined(prose((seed, size), size)) + "." for size in (60, 1, 25, 40, 2)]
     parts = {
         "title": title,
@@ -47,7 +64,7 @@ def made_page(seed):
         "junk": joined(prose(("junk", seed), 12)) + ".",
         "rant": joined(prose(("rant", seed), 150)) + ".",
     }
-    return f"<html><body>{LAYOUTS[seed % len(LAYOUTS)].format(**parts)}</body></html>", " ".join([title, *paragraphs])
+    return f"<html><body>{layouts[seed % len(layouts)].format(**parts)}</body></html>", " ".join([title, *paragraphs])
 
 
 def untrained_text(page):
@@ -73,6 +90,16 @@ def test_neighbours_keep_a_doubtful_block():
     assert "source" in BlockLabeller().content(blocks) and "source" not in BlockLabeller(smoothness=0).content(blocks)
 
 
+def test_markup_is_evidence_that_the_cut_can_overrule():
+    paragraph = f"<p>{joined(prose(0, 60))}.</p>"
+    blocks = page_blocks(f"<article>{paragraph}<p class=notice>Mind the gap.</p>{paragraph}</article>")
+    assert [len(BlockLabeller(smoothness=smoothness).content(blocks)) for smoothness in (3, 6)] == [2, 3]
+
+
+def test_a_page_of_boilerplate_has_no_main_text():
+    assert untrained_text("<nav><p>Home</nav><div class=cookie><p>We use some.</div><footer><p>A.<p>B.</footer>") == ""
+
+
 @pytest.mark.parametrize("seed", range(len(LAYOUTS)))
 def test_layouts_without_training(seed):
     page, article = made_page(seed)
@@ -80,12 +107,12 @@ def test_layouts_without_training(seed):
 
 
 def test_layouts_of_pages_held_out_from_training(spark):
-    made = {seed: made_page(seed) for seed in range(90)}
+    made = {seed: made_page(seed, LAYOUTS if seed < 90 else UNNAMED_LAYOUTS) for seed in range(110)}
     pages = inline_table(spark, [(seed, None, page) for seed, (page, _) in made.items()], PAGE_SCHEMA)
     labeller = fit_block_labeller(pages.where("page_id < 60"))
     assert labeller != BlockLabeller()
     texts = extract_main_text(pages.where("page_id >= 60"), labeller).select("page_id", "text")
-    assert dict(texts.collect()) == {seed: made[seed][1] for seed in range(60, 90)}
+    assert dict(texts.collect()) == {seed: made[seed][1] for seed in range(60, 110)}
 
 
 @pytest.mark.parametrize(
@@ -97,6 +124,9 @@ def test_layouts_of_pages_held_out_from_training(spark):
         ("<p>seen</p><p hidden>no</p><div style='display: none'><p>no</div><svg><text>no</text></svg>", "seen"),
         ("<p title='not hidden here'>seen</p><pre><span class=comment># code</span></pre>", "seen # code"),
         ("<ul><li>one<li>two</ul></div></span><table><tr><td>three<td>four</table><p class=", "one two three four"),
+        ("<h2 id=binary-search>Binary search</h2><p>halves", "Binary search halves"),
+        ("<table><thead class=table-header><tr><th>name<tbody><tr><td>value</table>", "name value"),
+        ("<p>text<h2>2 Replies</h2><p>no<h2>Appendix</h2><p>more", "text Appendix more"),
     ],
 )
 def test_markup_details(inside, expected):

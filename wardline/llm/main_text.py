@@ -4,8 +4,9 @@ A classifier gives each block its log-odds of being content, which become capaci
 Blocks that follow one another, or share a container, are tied by edges that are the stronger the closer they are in
 the document tree. The minimum cut then keeps a short line among paragraphs, and drops a long one among menus.
 
-The classifier needs no labelled pages. It learns from the blocks whose markup says what they are, and so carries
-what a corpus's well-marked pages teach over to the rest.
+The classifier needs no labelled pages. It learns from the blocks whose markup suggests what they are, and sees each
+of them with and without that markup, so that what well-marked pages teach carries over to the rest. Markup is a
+feature like any other: no tag or name settles a block by itself.
 """
 
 from collections.abc import Iterator, Mapping
@@ -21,11 +22,18 @@ from wardline.functions.numbers import uniform_hash
 from wardline.llm.documents import stored
 from wardline.llm.expressions import or_empty
 from wardline.llm.min_cut import source_side
-from wardline.llm.page_blocks import Block, Mark, page_blocks
+from wardline.llm.page_blocks import Block, page_blocks
 from wardline.scratch import discarding_intermediates
 
 # Log-odds per unit of each feature before any page has been seen.
 PRIOR_INTERCEPT = -3.0
+MARKUP_WEIGHTS = {
+    "in_marked_content": 4.0,
+    "beside_marked_content": -3.0,
+    "in_furniture": -9.0,
+    "in_thread": -9.0,
+    "has_boilerplate_name": -8.0,
+}
 PRIOR_WEIGHTS = {
     "log_words": 0.4,
     "link_share": -3.5,
@@ -34,9 +42,8 @@ PRIOR_WEIGHTS = {
     "is_paragraph": 0.5,
     "is_title": 2.0,
     "in_densest_part": 4.5,
+    **MARKUP_WEIGHTS,
 }
-# The log-odds that markup adds. Unmarked text counts against itself only on a page that marks its content.
-MARK_EVIDENCE = {Mark.CONTENT: 4.0, Mark.NONE: -3.0, Mark.BOILERPLATE: -25.0}
 # Capacities are whole numbers of this part of a log-odds unit, so that flows are exact.
 CAPACITY_UNIT = 0.001
 RIDGE_PENALTY = 0.01
@@ -68,15 +75,12 @@ class BlockLabeller:
 
     def content(self, blocks: list[Block]) -> list[str]:
         """The texts of the blocks on the content side of the minimum cut."""
-        marks_content = any(block.mark == Mark.CONTENT for block in blocks)
-        evidence = MARK_EVIDENCE if marks_content else MARK_EVIDENCE | {Mark.NONE: 0.0}
         gains, edges = [], []
         for number, block in enumerate(blocks):
             score = sum([weight * getattr(block, name) for name, weight in self.weights.items()], self.intercept)
-            gains.append(round((score + evidence[block.mark]) / CAPACITY_UNIT))
+            gains.append(round(score / CAPACITY_UNIT))
             for other, distance in ((number - 1, block.distance), (block.sibling, 2)):
-                # What the markup calls boilerplate says nothing about its neighbours.
-                if other >= 0 and min(block.mark, blocks[other].mark) >= 0:
+                if other >= 0:
                     edges.append((other, number, round(self.smoothness / (1 + distance) / CAPACITY_UNIT)))
         return [block.text for block, is_content in zip(blocks, source_side(gains, edges), strict=True) if is_content]
 
@@ -94,11 +98,12 @@ def fit_block_labeller(
 
     def marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch["html"]):
-            if marked := [block for block in page_blocks(page.as_py()) if block.mark]:
+            if marked := list(filter(_is_marked, page_blocks(page.as_py()))):
                 spread = marked[:: (len(marked) - 1) // blocks_per_page + 1]
-                values = [[float(getattr(block, name)) for name in PRIOR_WEIGHTS] for block in spread]
-                labels = [float(block.mark == Mark.CONTENT and not block.is_link_item) for block in spread]
-                yield pa.record_batch({"label": labels, "values": values})
+                bare = [block._replace(**dict.fromkeys(MARKUP_WEIGHTS, False)) for block in spread]
+                values = [[float(getattr(block, name)) for name in PRIOR_WEIGHTS] for block in spread + bare]
+                labels = [float(block.in_marked_content and not block.is_link_item) for block in spread]
+                yield pa.record_batch({"label": 2 * labels, "values": values})
 
     htmls = pages.select(or_empty(F.col("html")).alias("html"))
     ticket = uniform_hash(0, F.col("html"))
@@ -125,6 +130,13 @@ def fit_block_labeller(
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
-    """Per row of ``pages``, repeated or with nulls too: ``page_id``, ``url``, its main ``text`` and ``n_chars``."""
+    """Per row of ``pages``, repeated or with nulls too: ``page_id``, ``url``, its main ``text`` and ``n_chars``.
+
+    Other columns are ignored, and an empty table gives no rows.
+    """
     texts = pages.select("page_id", "url", labeller.main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _is_marked(block: Block) -> bool:
+    return any((block.in_marked_content, block.in_furniture, block.in_thread, block.has_boilerplate_name))

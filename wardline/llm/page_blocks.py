@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import Enum, auto
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -19,6 +19,7 @@ UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template
 PAGE_TAGS = frozenset("html head body".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPH_TAGS = frozenset("p pre blockquote".split())
+TABLE_HEAD_TAGS = frozenset("caption thead tr th".split())
 PART_TAGS = HEADING_TAGS | PARAGRAPH_TAGS | frozenset("ul ol li dl dt dd figure figcaption header hgroup".split())
 # The open elements that a start tag closes, beside an open paragraph.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "tr": {"tr", "td", "th"}}
@@ -26,17 +27,19 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 # Tags, and words of classes, ids and roles, that say what an element is.
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article articlebody main post entry story".split())
-BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+THREAD_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
-    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup skip social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related search "
+    "share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset("head header".split())
 # Classes that begin like this describe a state or a topic, as in "has-sidebar" and "tag-social".
 DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+# A single block without a heading reads like an article from this length on.
+MIN_UNTITLED_CHARS = 500
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -45,21 +48,33 @@ _MARKUP = re.compile(
            | [!?/][^>]*+(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S+)""", re.IGNORECASE)
+_NAMING_ATTRIBUTE = re.compile(r"""\s(class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S+)""", re.IGNORECASE)
 _HIDING_ATTRIBUTE = re.compile(
     r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE
 )
 # Python refuses to read a number of thousands of digits. Any of eight is already beyond the last code point.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_THREAD_HEADING = re.compile(
+    r"(?:\d[\d,.]*|no|one) (?:comments?|responses?|repl(?:y|ies))(?: (?:on|to) .*)?|leave a (?:comment|reply)"
+    r"|(?:\d+ |reader |user )?(?:comments|kommentare|commentaires|comentarios)\W*\d*\W*",
+    re.IGNORECASE,
+)
+
 
+class Mark(Enum):
+    """What the markup suggests about a part of a page. It is evidence for a classifier, and may be wrong."""
 
-class Mark(IntEnum):
-    """What the markup says about a part of a page."""
+    NONE = auto()
+    CONTENT = auto()
+    # A tag for what surrounds an article, readers' comments, and a form or a name such as boilerplate has.
+    FURNITURE = auto()
+    THREAD = auto()
+    NAMED = auto()
 
-    BOILERPLATE = -1
-    NONE = 0
-    CONTENT = 1
+    @property
+    def is_against(self) -> bool:
+        return self not in (Mark.NONE, Mark.CONTENT)
 
 
 class Block(NamedTuple):
@@ -70,7 +85,6 @@ class Block(NamedTuple):
     """
 
     text: str
-    mark: int
     distance: int
     sibling: int
     log_words: float
@@ -80,6 +94,11 @@ class Block(NamedTuple):
     is_paragraph: float
     is_title: float
     in_densest_part: float
+    in_marked_content: float
+    beside_marked_content: float
+    in_furniture: float
+    in_thread: float
+    has_boilerplate_name: float
 
 
 @dataclass(slots=True, eq=False)
@@ -89,10 +108,14 @@ class _Element:
     parent: Self | None = None
     depth: int = 0
     mark: Mark = Mark.NONE
+    is_marked_by_id: bool = False
     is_header: bool = False
     is_unseen: bool = False
     has_title: bool = False
-    chars: int = 0
+    has_heading: bool = False
+    has_form: bool = False
+    chars: float = 0.0
+    paragraphs: int = 0
     density: float = 0.0
     in_densest_part: bool = False
     part_of: Self | None = None
@@ -112,15 +135,17 @@ class _Run(NamedTuple):
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, without scripts, styles and whatever else a reader does not see."""
     elements, runs = _parse(html or "")
-    _resolve_marks(elements, runs)
-    _find_densest_part(elements, runs)
-    blocks, last_in = [], {}
-    for text, link_share, element, distance in runs:
-        container = element.container()
+    _measure(elements, runs)
+    in_threads = _runs_under_thread_headings(runs)
+    prose = [run for number, run in enumerate(runs) if number not in in_threads]
+    _excuse_misnamed(elements, _find_densest_part(elements, prose))
+    _hand_marks_down(elements)
+    blocks, last_in, marks_content = [], {}, any(run.element.mark is Mark.CONTENT for run in prose)
+    for number, (text, link_share, element, distance) in enumerate(runs):
+        container, mark = element.container(), Mark.THREAD if number in in_threads else element.mark
         blocks.append(
             Block(
                 text,
-                element.mark,
                 distance,
                 last_in.get(container, -1),
                 log_words=math.log(text.count(" ") + 1),
@@ -130,6 +155,11 @@ def page_blocks(html: str | None) -> list[Block]:
                 is_paragraph=element.tag in PARAGRAPH_TAGS,
                 is_title=element.tag == "h1",
                 in_densest_part=element.in_densest_part,
+                in_marked_content=mark is Mark.CONTENT,
+                beside_marked_content=mark is Mark.NONE and marks_content,
+                in_furniture=mark is Mark.FURNITURE,
+                in_thread=mark is Mark.THREAD,
+                has_boilerplate_name=mark is Mark.NAMED,
             )
         )
         last_in[container] = len(blocks) - 1
@@ -158,7 +188,8 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
             opened = _open(tag, attributes)
         if tag in INLINE_TAGS:
             # Only an inline element that is hidden, or marked as boilerplate between sentences, makes a block.
-            stands_apart = opened and (opened.is_unseen or opened.mark < 0 and current.tag not in PARAGRAPH_TAGS)
+            in_sentence = current.tag in PARAGRAPH_TAGS or current.tag in HEADING_TAGS
+            stands_apart = opened and (opened.is_unseen or opened.mark.is_against and not in_sentence)
             if not (stands_apart or open_tags[tag]):
                 continue
 
@@ -185,71 +216,146 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
 
 
 def _open(tag: str, attributes: str) -> _Element:
-    """A new element, with what its own tag and attributes say about it."""
-    names = tuple(name for value in _NAMING_ATTRIBUTE.findall(attributes) for name in value.lstrip("\"'").split())
-    telling = (name for name in names if not name.startswith(DESCRIBING_PREFIXES))
-    words = {part.lower() for name in telling for part in _NAME_PART.findall(name)}
-    is_boilerplate = tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS)
-    is_content = tag in CONTENT_TAGS or not words.isdisjoint(CONTENT_WORDS)
+    """A new element, with what its own tag and attributes suggest. A heading's id is an anchor and suggests nothing."""
+    element, words, id_words = _Element(tag), set(), set()
+    for attribute, value in _NAMING_ATTRIBUTE.findall(attributes):
+        element.names += (names := tuple(value.lstrip("\"'").split()))
+        telling = " ".join(name for name in names if not name.startswith(DESCRIBING_PREFIXES))
+        (id_words if attribute.lower() == "id" else words).update(map(str.lower, _NAME_PART.findall(telling)))
+    element.is_marked_by_id = words.isdisjoint(BOILERPLATE_WORDS)
+    if tag not in HEADING_TAGS:
+        words |= id_words
+    if tag in FURNITURE_TAGS:
+        element.mark = Mark.FURNITURE
+    elif words & THREAD_WORDS:
+        element.mark = Mark.THREAD
+    elif tag == "form" or words & BOILERPLATE_WORDS:
+        element.mark = Mark.NAMED
+    elif tag in CONTENT_TAGS or words & CONTENT_WORDS:
+        element.mark = Mark.CONTENT
+    element.is_header = tag == "header" or tag not in TABLE_HEAD_TAGS and not words.isdisjoint(HEADER_WORDS)
     may_hide = "hidden" in attributes or "none" in attributes
-    return _Element(
-        tag,
-        names,
-        mark=Mark.BOILERPLATE if is_boilerplate else Mark.CONTENT if is_content else Mark.NONE,
-        is_header=tag == "header" or not words.isdisjoint(HEADER_WORDS),
-        is_unseen=tag in UNSEEN_TAGS or may_hide and bool(_HIDING_ATTRIBUTE.search(attributes)),
-        has_title=tag in ("h1", "main"),
-    )
+    element.is_unseen = tag in UNSEEN_TAGS or may_hide and bool(_HIDING_ATTRIBUTE.search(attributes))
+    element.has_title, element.has_heading, element.has_form = tag in ("h1", "main"), tag in HEADING_TAGS, tag == "form"
+    return element
 
 
-def _resolve_marks(elements: list[_Element], runs: list[_Run]) -> None:
-    """Hand marks down the tree, where boilerplate prevails.
+def _measure(elements: list[_Element], runs: list[_Run]) -> None:
+    """Sum up what each element holds.
 
-    An article with the title, or a wrapper around the title and most of the text, is no boilerplate, whatever it is
-    called. A header is boilerplate, but for the headings of an article's own.
+    An article with the title, or a wrapper around the title and most of the text, is no boilerplate by any name.
     """
     for text, link_share, element, _ in runs:
         element.chars += len(text) * (1 - link_share)
+        element.paragraphs += element.tag in PARAGRAPH_TAGS and link_share < 0.5
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.has_title |= element.has_title
+        parent = element.parent
+        parent.chars += element.chars
+        parent.paragraphs += element.paragraphs
+        parent.has_title |= element.has_title
+        parent.has_heading |= element.has_heading
+        parent.has_form |= element.has_form
     for element in elements[1:]:
         if element.has_title and element.tag in CONTENT_TAGS:
             element.mark, element.is_header = Mark.CONTENT, False
         elif element.has_title and element.tag != "header" and 2 * element.chars > elements[0].chars:
-            element.mark, element.is_header = max(element.mark, Mark.NONE), False
-        element.mark = Mark.BOILERPLATE if element.parent.mark < 0 else element.mark or element.parent.mark
-        if element.is_header and not element.mark:
-            element.mark = Mark.BOILERPLATE
-        element.is_header |= element.parent.is_header
-    for element in elements:
-        if element.is_header and element.tag not in HEADING_TAGS:
-            element.mark = Mark.BOILERPLATE
+            element.mark, element.is_header = Mark.NONE if element.mark.is_against else element.mark, False
+
+
+def _runs_under_thread_headings(runs: list[_Run]) -> set[int]:
+    """The numbers of the runs from a heading such as "3 Comments" to the end of its container or its section."""
+    numbers, heading, depth = set(), None, 0
+    for number, (before, run) in enumerate(pairwise(runs), start=1):
+        element, shared_depth = run.element, (before.element.depth + run.element.depth - run.distance) // 2
+        if heading and before.element is heading:
+            depth = shared_depth
+        is_next_section = heading and element.parent is heading.parent and "h1" <= element.tag <= heading.tag
+        if is_next_section or shared_depth < depth:
+            heading = None
+        if element.tag in HEADING_TAGS - {"h1"} and run.link_share < 0.5 and _THREAD_HEADING.fullmatch(run.text):
+            heading = heading or element
+        if heading:
+            numbers.add(number)
+    return numbers
 
 
-def _find_densest_part(elements: list[_Element], runs: list[_Run]) -> None:
+def _find_densest_part(elements: list[_Element], runs: list[_Run]) -> _Element:
     """Flag the subtree with the most plain text near its top, which favours an article over many nested comments.
 
-    Paragraphs beside a title and marked content count several times. The part's twins, such as the other sections
-    of an article, are flagged with it, and so is a title just before it.
+    Paragraphs beside a heading count for more, and text counts by its ``_credit``. The part's twins, such as the other
+    sections of an article, are flagged with it, and so is a title just before it.
     """
-    titled = {run.element.container() for run in runs if run.element.tag == "h1"}
-    with_paragraphs = {run.element.container() for run in runs if run.element.tag in PARAGRAPH_TAGS}
+    credit, emphasis = _credit(elements), {}
+    for element in (run.element for run in runs if run.element.tag in HEADING_TAGS):
+        emphasis[element.container()] = max(emphasis.get(element.container(), 1), 3 if element.tag == "h1" else 2)
     for text, link_share, element, _ in runs:
-        if element.mark >= 0:
-            container, chars = element.container(), len(text) * (1 - link_share) * (5 if element.mark else 1)
-            container.density += chars * (3 if container in titled and element.tag in PARAGRAPH_TAGS else 1)
-            if container.parent:
-                container.parent.density += chars * (0.6 if container is element else 0.4)
+        container, chars = element.container(), len(text) * (1 - link_share) * credit[element]
+        container.density += chars * (emphasis.get(container, 1) if element.tag in PARAGRAPH_TAGS else 1)
+        if container.parent:
+            container.parent.density += chars * (0.6 if container is element else 0.4)
 
     densest = max(reversed(elements), key=lambda element: element.density)
-    if densest not in with_paragraphs and densest.parent in titled and densest.parent.parent:
-        densest = densest.parent
-    densest.in_densest_part = True
+    parent, is_chapter = densest.parent, densest.tag == "section" and not densest.has_title
+    if parent in emphasis and parent.parent and (is_chapter or not densest.paragraphs):
+        densest = parent
+    densest.in_densest_part = densest.density > 0
     twin = (densest.parent, densest.tag, densest.names) if densest.names or densest.tag == "section" else None
     for element in elements[1:]:
-        is_twin = (element.parent, element.tag, element.names) == twin
+        is_twin = densest.in_densest_part and (element.parent, element.tag, element.names) == twin
         element.in_densest_part |= is_twin or element.parent.in_densest_part
-    for run, following in pairwise(runs):
-        if run.element.tag == "h1" and following.element.in_densest_part and not densest.has_title:
-            run.element.in_densest_part = True
+    for (_, _, element, _), (_, _, following, distance) in pairwise(runs):
+        heads_it = element.tag in HEADING_TAGS and following.tag not in HEADING_TAGS and distance <= 4
+        if (element.tag == "h1" or heads_it) and following.in_densest_part and not densest.has_title:
+            element.in_densest_part = True
+    return densest
+
+
+def _credit(elements: list[_Element]) -> dict[_Element, float]:
+    """How much each element's text counts in the search for the article.
+
+    Marked content counts more, and what has a boilerplate name less. Furniture and comments do not count, nor does
+    anything with such a name outside an article that has the title.
+    """
+    is_obvious = any(element.tag == "article" and element.has_title for element in elements)
+    above, credit = {None: frozenset()}, {}
+    for element in elements:
+        marks = above[element.parent]
+        marks = above[element] = marks if element.mark in marks else marks | {element.mark}
+        is_content, is_named = Mark.CONTENT in marks, Mark.NAMED in marks
+        is_ruled_out = Mark.FURNITURE in marks or Mark.THREAD in marks or is_named and is_obvious and not is_content
+        credit[element] = 0 if is_ruled_out else (5 if is_content else 1) * (0.25 if is_named else 1)
+    return credit
+
+
+def _excuse_misnamed(elements: list[_Element], densest: _Element) -> None:
+    """Forget the boilerplate names that the structure of the page contradicts.
+
+    Those are the names of wrappers around something that reads like an article, of whatever holds most of its text,
+    and the ids of its sections, which are anchors that tell their topic.
+    """
+    reads_like_article = densest.paragraphs > 1 or densest.has_heading or densest.mark is Mark.CONTENT
+    if not densest.in_densest_part or not (reads_like_article or densest.chars >= MIN_UNTITLED_CHARS):
+        return
+    wrapper = densest
+    while wrapper:
+        wrapper.mark = Mark.NONE if wrapper.mark is Mark.NAMED else wrapper.mark
+        wrapper = wrapper.parent
+    for element in elements:
+        if element.in_densest_part and element.mark is Mark.NAMED and element.paragraphs and not element.has_form:
+            is_section = element.tag == "section" or element.has_heading and densest.tag == "article"
+            is_body = element.paragraphs > 1 and 3 * element.chars > 2 * densest.chars
+            element.mark = Mark.NONE if is_body or is_section and element.is_marked_by_id else Mark.NAMED
+
+
+def _hand_marks_down(elements: list[_Element]) -> None:
+    """A mark against an element holds for all in it. A header is furniture, but for an article's own headings."""
+    for element in elements[1:]:
+        parent = element.parent
+        if parent.mark.is_against or element.mark is Mark.NONE:
+            element.mark = parent.mark
+        if element.is_header and element.mark is Mark.NONE and not (parent.in_densest_part and parent.parent):
+            element.mark = Mark.FURNITURE
+        element.is_header |= parent.is_header
+    for element in elements:
+        if element.is_header and element.tag not in HEADING_TAGS:
+            element.mark = Mark.FURNITURE
