@@ -1,7 +1,10 @@
 """The language model is accurate on texts it never saw, sparse, calibrated and repeatable."""
 
+import math
 import zlib
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENT_SCHEMA, joined, prose, texts_table, with_clashing_columns
 from tests.support import evaluate, stored_rows
+from wardline.functions.numbers import uniform_hash
 from wardline.llm.jobs import language_predictions
-from wardline.llm.language import Training, fit_language_model, keep_identified
+from wardline.llm.language import FEATURES, Training, fit_language_model, keep_identified
 from wardline.operators.frames import inline_table
 
 # Made-up languages.
@@ -42,6 +46,68 @@ def test_held_out_accuracy_on_the_sample(spark, sample_data):
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
+def plain_ngram_counts(text):
+    padded, counts = f" {' '.join(text.lower().split())} ", Counter()
+    for start in range(len(padded)):
+        code = 0
+        for character in padded[start : start + 4]:
+            code = (code ^ code >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[code >> 14] += 1
+    return counts
+
+
+def plain_ftrl(shards, languages, training):
+    """The weights by feature and language, from shards of (TF-IDF values, language) in their order of learning."""
+
+    def weight(z, n):
+        beyond_l1 = math.copysign(max(abs(z) - training.l1, 0), z)
+        return -beyond_l1 / ((training.beta + n**0.5) / training.alpha + training.l2)
+
+    shared = {}
+    for _ in range(training.epochs):
+        states = [defaultdict(lambda: (0.0, 0.0), shared) for _ in shards]
+        for state, shard in zip(states, shards, strict=True):
+            for values, label in shard:
+                logits = {one: sum(weight(*state[key, one]) * x for key, x in values.items()) for one in languages}
+                odds = {one: math.exp(logit) for one, logit in logits.items()}
+                for key, one in product(values, languages):
+                    (z, n), gradient = state[key, one], values[key] * (odds[one] / sum(odds.values()) - (one == label))
+                    step = ((n + gradient**2) ** 0.5 - n**0.5) / training.alpha
+                    state[key, one] = z + gradient - step * weight(z, n), n + gradient**2
+        shared = {key: tuple(np.mean([state[key] for state in states], axis=0)) for key in set().union(*states)}
+    return {key: weight(*both) for key, both in shared.items()}
+
+
+def test_weights_are_those_of_a_plain_tf_idf_and_ftrl(spark):
+    rows = [(text_in(lang, n, 6).title(), lang) for lang in SYLLABLES for n in range(5)]
+    table = inline_table(spark, rows, "text string, lang string")
+    ticket = dict(table.select("text", uniform_hash(QUICK.seed, F.col("text"))).collect())
+    frequency = Counter(key for text, _ in rows for key in plain_ngram_counts(text))
+
+    def tf_idf(text):
+        counts = plain_ngram_counts(text)
+        rarity = {key: 1 + math.log((1 + len(rows)) / (1 + frequency[key])) for key in counts}
+        raw = {key: (1 + math.log(count)) * rarity[key] for key, count in counts.items()}
+        return {key: value / math.hypot(*raw.values()) for key, value in raw.items()} | {FEATURES: 0.1}
+
+    draw = {text: sum(ticket[other] <= ticket[text] for other, same in rows if same == lang) for text, lang in rows}
+    in_order = sorted(rows, key=lambda row: (draw[row[0]], ticket[row[0]]))
+    shards = [[(tf_idf(text), lang) for text, lang in in_order if draw[text] % 2 == shard] for shard in range(2)]
+    expected, model = plain_ftrl(shards, list(SYLLABLES), QUICK), fit_language_model(table, QUICK)
+    fitted = dict(zip(product(model.features, model.languages), model.weights.T.ravel(), strict=True))
+    assert dict.fromkeys(expected, 0.0) | fitted == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert evaluate(spark, undecided.predict, "text string", [text_in("cc", 0)]) == [("aa", pytest.approx(1 / 3))]
+
+
+def test_too_many_labels_are_refused(labelled):
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(labelled, replace(QUICK, max_languages=2))
+
+
 def test_held_out_labels_are_never_learned(spark, labelled, tmp_path):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     relabelled = labelled.withColumn("lang", F.when(is_held_out, "secret").otherwise(F.col("lang")))

@@ -2,11 +2,11 @@
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded sample by
 follow-the-regularised-leader with an elastic-net penalty (FTRL-Proximal; McMahan and others, 2013): shards of the
-sample learn side by side in Spark tasks, and their states are averaged after each epoch. A part of the sample that
-the weights never saw then sets the temperature that turns scores into probabilities.
+sample learn side by side in Spark tasks, and other tasks average their states after each epoch. A part of the sample
+that the weights never saw then sets the temperature that turns scores into probabilities.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardline.functions.numbers import uniform_hash
 from wardline.llm.arrays import chunk_slices, opens_run, text_chunks
 from wardline.llm.documents import stored
+from wardline.operators.frames import inline_table
 from wardline.operators.joins import lookup
 from wardline.operators.ordering import top_rows
 from wardline.scratch import discarding_intermediates
@@ -33,6 +34,9 @@ FEATURES = 2**FEATURE_BITS
 INTERCEPT_VALUE = 0.1
 # 2**32 divided by the golden ratio, made odd.
 MULTIPLIER = 0x9E3779B1
+# The state of a fit is a table with a row for each block of this many features.
+FEATURES_PER_BLOCK = 2**13
+STATE_SCHEMA = "shard int, block int, state binary"
 TEMPERATURES = np.geomspace(0.02, 20, 301)
 
 
@@ -42,7 +46,8 @@ class Training:
 
     At most ``examples_per_language`` distinct whole texts of each language are drawn, and one in
     ``calibration_every`` of them is kept back for the temperature. ``alpha`` and ``beta`` set FTRL's learning
-    rates, and ``l1`` and ``l2`` its penalties.
+    rates, and ``l1`` and ``l2`` its penalties. The finished model goes to every task and takes up to 1 MB per
+    language, so more than ``max_languages`` distinct labels are an error.
     """
 
     examples_per_language: int = 3000
@@ -54,6 +59,7 @@ class Training:
     l1: float = 0.005
     l2: float = 0.01
     seed: int = 0
+    max_languages: int = 256
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,7 +119,9 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """
     rows = labelled.select("text", F.col("lang").cast("string")).dropna().where(has_letter(F.col("text")))
     sample = stored(_sample(rows, training))
-    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().take(training.max_languages + 1)))
+    if len(languages) > training.max_languages:
+        raise ValueError(f"the labels name more than max_languages, {training.max_languages}, languages")
     if not languages:
         return LanguageModel((), np.ones(0), np.ones(0, np.int64), np.ones((0, 0)))
 
@@ -165,34 +173,46 @@ def _fit_weights(
     examples: DataFrame, languages: int, idf: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features with a weight, and their weights. A feature's state is its ``z`` and ``n`` for each language."""
-    seen, state = np.zeros(0, np.int64), np.zeros((0, 2, languages), np.float32)
-    shard = F.col("draw") % training.shards
+    by_shard = examples.withColumn("shard", F.col("draw") % training.shards)
+    shards = [shard for (shard,) in by_shard.select("shard").distinct().collect()]
+    shape = (-1, FEATURES_PER_BLOCK, 2, languages)
 
-    def learn(table: pa.Table) -> pa.Table:
+    def unpacked(rows: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(rows["state"].to_pylist()), np.float32).reshape(shape)
+
+    def packed(shard: int, blocks: Sequence[int], states: Iterable[np.ndarray]) -> pa.Table:
+        keys = {"shard": np.full(len(blocks), shard, np.int32), "block": np.array(blocks, np.int32)}
+        return pa.table(keys | {"state": pa.array([state.tobytes() for state in states], pa.binary())})
+
+    def learn(table: pa.Table, shared: pa.Table) -> pa.Table:
         table = table.sort_by([("draw", "ascending"), ("ticket", "ascending"), ("label", "ascending")])
-        own = np.zeros((FEATURES + 1, 2, languages), np.float32)
-        own[seen] = state
+        blocks = np.zeros((FEATURES // FEATURES_PER_BLOCK + 1, *shape[1:]), np.float32)
+        blocks[shared["block"].to_numpy()] = unpacked(shared)
+        own = blocks.reshape(-1, 2, languages)
         for chunk in text_chunks(table.to_batches()):
             bounds, features, values = _tf_idf(chunk["text"], idf)
             for (start, end), label in zip(pairwise(bounds), chunk["label"].to_pylist(), strict=True):
                 used = features[start:end]
                 own[used] = _ftrl_step(own[used], values[start:end], label, training)
-        touched = np.flatnonzero(own.any(axis=(1, 2)))
-        return pa.table({"shard": table["shard"][:1], "seen": [touched.tobytes()], "state": [own[touched].tobytes()]})
+        return packed(table["shard"][0].as_py(), range(len(blocks)), blocks)
 
-    for _ in range(training.epochs):
-        by_shard = examples.withColumn("shard", shard).groupBy("shard")
-        learned = sorted(by_shard.applyInArrow(learn, "shard int, seen binary, state binary").collect())
-        shards_seen = [np.frombuffer(row.seen, np.int64) for row in learned]
-        seen = np.unique(np.concatenate(shards_seen))
-        state = np.zeros((len(seen), 2, languages), np.float32)
-        for features, row in zip(shards_seen, learned, strict=True):
-            state[seen.searchsorted(features)] += np.frombuffer(row.state, np.float32).reshape(-1, 2, languages)
-        state /= len(learned)
+    def average(rows: pa.Table) -> pa.Table:
+        return packed(0, [rows["block"][0].as_py()], [unpacked(rows.sort_by("shard")).mean(axis=0)])
 
-    weights = _ftrl_weights(state, training)
-    is_used = weights.any(axis=1)
-    return seen[is_used], np.ascontiguousarray(weights[is_used].T)
+    def weights_in_use(row: pa.Table) -> pa.Table:
+        weights = _ftrl_weights(unpacked(row)[0], training)
+        used = np.flatnonzero(weights.any(axis=1))
+        per_language = pa.ListArray.from_arrays(np.arange(len(used) + 1) * languages, weights[used].ravel())
+        return pa.table({"feature": row["block"][0].as_py() * FEATURES_PER_BLOCK + used, "weights": per_language})
+
+    state = inline_table(examples.sparkSession, [], STATE_SCHEMA)
+    for _ in range(training.epochs):
+        for_each_shard = state.withColumn("shard", F.explode(F.lit(shards))).groupBy("shard")
+        learned = by_shard.groupBy("shard").cogroup(for_each_shard).applyInArrow(learn, STATE_SCHEMA)
+        state = stored(learned.groupBy("block").applyInArrow(average, STATE_SCHEMA))
+    model = state.groupBy("block").applyInArrow(weights_in_use, "feature bigint, weights array<float>").toArrow()
+    features, weights = (column.combine_chunks() for column in model.sort_by("feature").columns)
+    return features.to_numpy(), np.ascontiguousarray(weights.flatten().to_numpy().reshape(-1, languages).T)
 
 
 def _ftrl_weights(state: np.ndarray, training: Training) -> np.ndarray:
@@ -251,6 +271,7 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     rows, features, counts = _ngram_counts(texts)
     bounds, features = np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.uint32)), features.astype(np.int64)
     values = (1 + np.log(counts.astype(np.float32))) * idf[features]
+    values[bounds[1:] - 1] = 0
     values /= np.repeat(np.sqrt(np.add.reduceat(values**2, bounds[:-1])), np.diff(bounds))
     values[bounds[1:] - 1] = INTERCEPT_VALUE
     return bounds, features, values
