@@ -90,9 +90,19 @@ def test_a_passage_that_continues_a_stock_phrase_of_thirty_earlier_documents(spa
     assert removed == {100 * case + 31: [(30, 82)] for case in range(20)}
 
 
-@pytest.mark.parametrize("windows_per_lane", [50, 1000])
-def test_sources_are_found_anywhere_in_a_large_crowd(spark, monkeypatch, windows_per_lane):
-    monkeypatch.setattr(compact_windows, "WINDOWS_PER_LANE", windows_per_lane, raising=False)
+def test_the_size_of_a_crowd_changes_only_the_cost(spark):
+    texts, expected = {}, {}
+    for case in range(4000):
+        # One change in 50 words leaves a similarity of 41 / 51, just above the threshold.
+        passage = prose(case, 50)
+        texts |= {case: joined(passage), 4000 + case: joined(passage[:25], ["changed"], passage[26:])}
+        expected |= {case: [], 4000 + case: [(0, 50)]}
+    for crowd in (1, 24, 10_000):
+        assert removed_by_id(texts_table(spark, texts), PassageSearch(crowd=crowd)) == expected
+
+
+@pytest.mark.parametrize("crowd", [24, 10_000])
+def test_sources_are_found_anywhere_in_a_large_crowd(spark, crowd):
     stock, texts = prose("stock", 49), {}
     for n in range(300):
         # From 200 on, a text has the words around the phrase of one before it, and every other has an edit too.
@@ -100,7 +110,8 @@ def test_sources_are_found_anywhere_in_a_large_crowd(spark, monkeypatch, windows
         around = [f"own{case}-{at}" for at in range(6)]
         phrase = [*stock[:20], f"changed{n}", *stock[21:]] if n >= 200 and n % 2 else stock
         texts[n] = joined([f"a{n}"], around[: case % 7], phrase, around[case % 7 :], [f"b{n}"])
-    assert removed_by_id(texts_table(spark, texts)) == {n: [(1, 56)] if n >= 200 else [] for n in texts}
+    removed = removed_by_id(texts_table(spark, texts), PassageSearch(crowd=crowd))
+    assert removed == {n: [(1, 56)] if n >= 200 else [] for n in texts}
 
 
 @pytest.mark.parametrize("runs_in_memory", [0, 2**20])
@@ -118,9 +129,9 @@ def test_the_index_of_a_crowd_finds_what_comparing_all_pairs_finds(monkeypatch,
     for n in range(40):
         before = edited(original[:80])
         codes = np.concatenate([before, original[80:85], edited(original[85:])]).astype(np.uint32).tobytes()
-        place = {"doc_order": n, "doc_digest": 0, "start": 0, "node": len(before)}
+        place = {"signature": 0, "tile": 0, "doc_order": n, "doc_digest": 0, "start": 0, "node": len(before)}
         rows.append(place | {"codes": codes, "settled": None, "is_source": True, "is_unsettled": True})
-    tile = compact_windows._Tile(pa.RecordBatch.from_pylist(rows), PassageSearch())
+    tile = compact_windows._Tiles(pa.RecordBatch.from_pylist(rows), PassageSearch())
     found = {(n, at) for n, _, _, _, start, end, *_ in tile.matches() for at in range(start, end)}
     tokens = np.split(tile.tokens, tile.bounds[1:-1])
     parts = [

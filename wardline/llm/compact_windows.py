@@ -9,9 +9,9 @@ Windows are grouped by min-hash. Two passages are a candidate where their window
 functions, and a candidate counts only if its exact Jaccard similarity is high enough.
 
 A group may hold a third of the corpus, so its members are not all paired. Each is first linked to the group's
-earliest window, which settles most. The rest are then linked to every earlier window of their group. In a crowded
-group they are instead looked up in an index of the group's tokens, which passes over only those earlier windows
-that cannot add a repeated word.
+earliest window, and the interval join of those links settles most. The rest, in groups of every size alike, are then
+compared with all earlier windows of their group through an index of its tokens, which passes over only those that
+cannot add a repeated word.
 """
 
 from collections.abc import Iterator
@@ -40,7 +40,7 @@ from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored, storing
 from wardline.llm.spans import merged, spans_by_document
 from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
-from wardline.scratch import discarding_intermediates
+from wardline.scratch import discard, discarding_intermediates
 
 PLACE = (*KEY, "start", "end")
 SOURCE_PLACE = tuple(f"source_{name}" for name in PLACE)
@@ -59,8 +59,6 @@ CHUNKS_COMPARED_IN_TASK = 32
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
-# A crowded group is dealt into lanes of about this many windows, and a task holds two lanes at a time.
-WINDOWS_PER_LANE = 8192
 # A window that shares more runs of tokens with a lane is compared with all of it, one by one, which needs no memory.
 RUNS_IN_MEMORY = 2**20
 
@@ -70,12 +68,13 @@ class PassageSearch:
     """What counts as a near repeat, and how hard to look for it.
 
     Two passages of at least ``min_words`` words match if they begin and end on shingles that both have, and their
-    sets of shingles have at least the given Jaccard ``similarity``. They are examined if they agree under
-    ``min_agreeing`` of ``hashes`` hash functions. By default that misses 0.2% of the shortest passages at the least
-    similarity, and fewer of the longer or closer ones.
+    sets of shingles have at least the given Jaccard ``similarity``. A passage is examined whole against a first
+    occurrence with which it agrees under ``min_agreeing`` of ``hashes`` hash functions. What that leaves unsettled is
+    examined within ``reach`` of each min-hash that any earlier text shares. By default this misses fewer than one in
+    ten thousand of the shortest passages at the least similarity.
 
-    A group of more than ``crowd`` windows is crowded. It is searched through an index instead of pair by pair, and
-    there one agreeing hash function is enough. No window is left out, however large its group.
+    A group of more than ``crowd`` windows is dealt into lanes of about that many, and a task holds two lanes at a time.
+    That decides only the cost. No window is left out, however large its group.
     """
 
     min_words: int = 50
@@ -83,7 +82,7 @@ class PassageSearch:
     similarity: float = 0.8
     hashes: int = 6
     min_agreeing: int = 2
-    crowd: int = 24
+    crowd: int = 4096
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.hashes):
@@ -98,6 +97,11 @@ class PassageSearch:
         """How many words beyond its windows a match is followed."""
         return self.min_words // 2
 
+    @property
+    def reach(self) -> int:
+        """How many words to either side of its node an unsettled window is compared."""
+        return self.min_words + self.margin
+
     @property
     def min_shared_share(self) -> float:
         """The share of their tokens that two equally long passages need in common."""
@@ -109,21 +113,19 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
     A passage that many documents have is paired with its first occurrence, and with few others if any.
     Null, empty and short texts have no passages. A document is never paired with itself, so neither is a row that
-    is repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole.
+    is repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole, and an
+    empty table gives no rows.
     """
     texts, callers_scope = keyed_texts(docs), copy_context()
     with discarding_intermediates():
         windows = stored(_repeated_windows(texts, search))
-        earliest = F.min(F.struct(*PLACE)).alias("source")
-        groups = stored(windows.groupBy("signature").agg(earliest, F.count("*").alias("group_size")))
-        links = stored(windows.join(groups, "signature").where(_has_earlier_source()))
-        settled = _verified(links, texts, search)
-
-        unsettled, is_crowded = stored(_outside(links, settled, search.margin)), F.col("group_size") > search.crowd
-        in_small_groups = _verified(_further_links(unsettled.where(~is_crowded), windows), texts, search)
-        linked = callers_scope.run(stored, settled.union(in_small_groups))
-        crowds = callers_scope.run(stored, _crowds(unsettled.where(is_crowded), windows))
-    return linked.union(_found_in_crowds(crowds, texts, search)).distinct()
+        groups = stored(windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source")))
+        linked = stored(windows.join(groups, "signature"))
+        for table in (windows, groups):
+            discard(table)
+        settled = callers_scope.run(_verified, linked.where(_has_earlier_source()), texts, search)
+        remaining = callers_scope.run(stored, _open_groups(linked, settled, search))
+    return settled.union(_found_in_groups(remaining, texts, search)).distinct()
 
 
 @storing_only_result
@@ -211,40 +213,40 @@ def _has_earlier_source() -> Column:
     return F.struct(*(F.col(f"source.{name}") for name in KEY)) < F.struct(*KEY)
 
 
-def _outside(links: DataFrame, passages: DataFrame, margin: int) -> DataFrame:
-    """The linked windows whose node lies in none of the passages, and the ``settled`` spans within their margin."""
-    spans = passages.groupBy("doc_digest").agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    is_inside = F.exists("spans", lambda span: F.col("node").between(span["start"], span["end"] - 1))
-    outside = links.drop("source").join(spans, "doc_digest", "left").where(~is_inside.eqNullSafe(True))
-    start, end = F.col("start") - margin, F.col("end") + margin
-    nearby = F.filter("spans", lambda span: (span["start"] < end) & (span["end"] > start))
-    return outside.withColumn("settled", nearby).drop("spans")
-
+def _open_groups(linked: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows of all groups that have an unsettled one, each as the span around its node that is compared.
 
-def _further_links(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
-    """Link windows to all earlier ones with their min-hash."""
-    members = windows.join(stored(unsettled.select("signature").distinct()), "signature", "left_semi")
-    sources = members.select("signature", F.struct(*PLACE).alias("source"))
-    return unsettled.select("signature", *PLACE).join(sources, "signature").where(_has_earlier_source()).distinct()
-
-
-def _crowds(unsettled: DataFrame, windows: DataFrame) -> DataFrame:
-    """All windows of the unsettled ones' groups, with the ``lanes`` that the unsettled need and that all need."""
-    lane_counts = unsettled.groupBy("signature").agg(
-        F.ceil(F.count("*") / WINDOWS_PER_LANE).alias("lanes"),
-        F.ceil(F.max("group_size") / WINDOWS_PER_LANE).alias("source_lanes"),
+    A window ``is_unsettled`` if it is not its group's earliest and its node lies in none of the passages. One that
+    lies wholly in an exact repeat is left out, since the window that it repeats stands for it. The others carry the
+    ``settled`` spans nearby, and the ``lanes`` that their group's unsettled windows need and that all of them need.
+    """
+    start, node, end, span = F.col("start"), F.col("node"), F.col("end"), F.struct("start", "end")
+    by_document = passages.groupBy("doc_digest").agg(
+        merged(F.collect_set(span)).alias("settled"),
+        F.collect_set(F.when(F.col("similarity") == 1, span)).alias("exact"),
     )
-    marks = unsettled.select(*windows.columns, "settled", F.lit(True).alias("is_unsettled")).distinct()
-    return windows.join(stored(lane_counts), "signature").join(marks, windows.columns, "left")
+    is_settled = F.exists("settled", lambda one: node.between(one["start"], one["end"] - 1)).eqNullSafe(True)
+    is_copy = F.exists("exact", lambda one: (one["start"] <= start) & (end <= one["end"])).eqNullSafe(True)
+    compared = {
+        "start": F.greatest(start - search.margin, node - search.reach, F.lit(0)),
+        "end": F.least(end + search.margin, node + search.shingle_words + search.reach),
+        "is_unsettled": _has_earlier_source() & ~is_settled,
+    }
+    nearby = F.when(F.col("is_unsettled"), F.filter("settled", lambda one: (one["start"] < end) & (one["end"] > start)))
+    windows = linked.join(by_document, "doc_digest", "left").where(~is_copy).withColumns(compared)
+    windows = stored(windows.select("signature", *PLACE, "node", "is_unsettled", nearby.alias("settled")))
+    lane_counts = windows.groupBy("signature").agg(
+        F.ceil(F.count_if("is_unsettled") / search.crowd).alias("lanes"),
+        F.ceil(F.count("*") / search.crowd).alias("source_lanes"),
+    )
+    return windows.join(stored(lane_counts.where(F.col("lanes") > 0)), "signature")
 
 
-def _found_in_crowds(crowds: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _found_in_groups(windows: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The similar passages between unsettled windows and all earlier ones with their min-hash.
 
     Every lane of a group's unsettled windows meets every lane of the whole group in a ``tile`` of its own.
     """
-    widened = {"start": F.greatest(F.col("start") - search.margin, F.lit(0)), "end": F.col("end") + search.margin}
-
     lane, source_lane = (F.pmod(F.xxhash64(*PLACE), count) for count in ("lanes", "source_lanes"))
     lanes, source_lanes = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("lanes", "source_lanes"))
     as_source = F.transform(lanes, lambda other: other * F.col("source_lanes") + source_lane)
@@ -252,9 +254,9 @@ def _found_in_crowds(crowds: DataFrame, texts: DataFrame, search: PassageSearch)
     tiles = F.when(F.col("is_unsettled"), F.array_union(as_source, as_unsettled)).otherwise(as_source)
     roles = {
         "is_source": F.col("tile") % F.col("source_lanes") == source_lane,
-        "is_unsettled": F.col("is_unsettled").isNotNull() & (F.floor(F.col("tile") / F.col("source_lanes")) == lane),
+        "is_unsettled": F.col("is_unsettled") & (F.floor(F.col("tile") / F.col("source_lanes")) == lane),
     }
-    dealt = _excerpts(crowds.withColumns(widened), texts).withColumn("tile", F.explode(tiles)).withColumns(roles)
+    dealt = _excerpts(windows, texts).withColumn("tile", F.explode(tiles)).withColumns(roles)
     by_tile = dealt.drop("lanes", "source_lanes").repartition(*TILE).sortWithinPartitions(*TILE, *PLACE)
     return stored(by_tile.mapInArrow(lambda batches: _search_tiles(batches, search), MATCH_SCHEMA))
 
@@ -263,26 +265,31 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> I
     types = dict.fromkeys(DOCUMENT_PAIR, pa.int64()) | dict.fromkeys((*PLACE[2:], *SOURCE_PLACE[2:]), pa.int32())
     schema = pa.schema(types | {"similarity": pa.float64()})
     for tiles in whole_groups(batches, TILE):
-        for first, beyond in pairwise([*np.flatnonzero(opens_run(*columns(tiles, *TILE))), len(tiles)]):
-            if found := list(_Tile(tiles[first:beyond], search).matches()):
-                yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
+        if found := list(_Tiles(tiles, search).matches()):
+            yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
 
 
-class _Tile:
-    """Windows with one min-hash, in the order of their documents, and an index of the tokens of the sources."""
+class _Tiles:
+    """Whole tiles, each with its windows in the order of their documents, and an index of the tokens of the sources.
+
+    Every tile has token numbers of its own, so one index serves thousands of small tiles without mixing them.
+    """
 
     def __init__(self, windows: pa.RecordBatch, search: PassageSearch) -> None:
         self.search, self.settled = search, windows["settled"]
         self.keys = np.column_stack(columns(windows, *KEY))
         self.starts, self.nodes = columns(windows, "start", "node")
         self.is_source, is_unsettled = columns(windows, "is_source", "is_unsettled")
-        self.earlier_windows = np.maximum.accumulate(np.arange(len(windows)) * opens_run(*self.keys.T))
+        numbers, tile = np.arange(len(windows)), columns(windows, *TILE)
+        self.tile_start = np.maximum.accumulate(numbers * opens_run(*tile))
+        self.earlier_windows = np.maximum.accumulate(numbers * opens_run(*tile, *self.keys.T))
 
         word_counts = pc.binary_length(windows["codes"]).to_numpy() // 4
         window, position = enumerated(word_counts)
         is_token = position <= word_counts[window] - search.shingle_words
         hashes = run_hashes(np.frombuffer(b"".join(windows["codes"].to_pylist()), np.uint32), search.shingle_words)
-        self.window, self.tokens = window[is_token], np.unique(hashes[is_token], return_inverse=True)[1]
+        self.window = window[is_token]
+        self.tokens = np.unique(hashes[is_token].view(np.int64) + self.tile_start[self.window], return_inverse=True)[1]
         self.bounds = np.searchsorted(self.window, np.arange(len(windows) + 1))
 
         first_source, in_source = np.full(len(self.tokens), len(windows)), self.is_source[self.window]
@@ -364,7 +371,7 @@ class _Tile:
 
         reach, earlier = tokens[start[0] : end[0]], self.earlier_windows[window]
         if (openings := self._run_ends(reach, -1, earlier)) is None:
-            sources = np.flatnonzero(self.is_source[:earlier])
+            sources = self.tile_start[window] + np.flatnonzero(self.is_source[self.tile_start[window] : earlier])
             return sources, start.repeat(len(sources)), end.repeat(len(sources))
         (firsts, source_firsts), (lasts, source_lasts) = openings, self._run_ends(reach, 1, earlier)
         in_source = self.distinct_before[source_firsts], self.distinct_before[source_lasts + 1]
@@ -419,13 +426,14 @@ def _reaches(
     return source[first], starts[first], ends[last]
 
 
+@storing_only_result
 def _verified(links: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The similar passages that links from windows to their ``source`` windows lead to."""
     flat = links.select(*PLACE, "source.*").toDF(*PLACE, *SOURCE_PLACE)
     by_pair = flat.repartition(*DOCUMENT_PAIR).sortWithinPartitions(F.xxhash64(*DOCUMENT_PAIR))
     candidates = stored(by_pair.mapInArrow(lambda batches: _interval_join(batches, search), CANDIDATE_SCHEMA))
     with_words = _with_word_codes(candidates, texts)
-    return stored(with_words.mapInArrow(lambda batches: _verify(batches, search), MATCH_SCHEMA))
+    return with_words.mapInArrow(lambda batches: _verify(batches, search), MATCH_SCHEMA)
 
 
 def _interval_join(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
