@@ -1,14 +1,17 @@
 """Fingerprints estimate exact Jaccard similarities without bias, for long and for short texts."""
 
 import statistics
+import struct
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import jaccard, joined, prose, shingle_set, texts_table, with_clashing_columns
 from tests.support import evaluate, physical_plan
 from wardline.llm.expressions import shingle_hashes, words
-from wardline.llm.fingerprints import MinHasher, as_hex
+from wardline.llm.fingerprints import DIRECT_PROBES, MinHasher, as_hex
 from wardline.llm.jobs import document_fingerprints
 
 
@@ -34,6 +37,27 @@ def test_filled_bins_hold_the_low_bits_of_their_least_hash(spark):
     assert all(int(digits[bin_no], 16) == value % 16 for bin_no, value in least.items())
 
 
+@pytest.mark.parametrize("length", [1, 12, 400])
+def test_empty_bins_borrow_from_the_first_filled_one_in_their_own_probe_order(spark, length):
+    def both(text):
+        return F.struct(shingle_hashes(words(text), 5), as_hex(MinHasher().fingerprint(text)))
+
+    def direct_probes(bin_no):
+        return F.array(*(F.pmod(F.hash(bin_no, F.lit(attempt)), F.lit(256)) for attempt in range(DIRECT_PROBES)))
+
+    def chained_hash(layout, *values):
+        parts = map(struct.pack, (f"<{code}" for code in layout), values)
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+    ((hashes, digits),) = evaluate(spark, both, "text string", [joined(prose(0, length))])
+    least, expected = {(value >> 56) + 128: value for value in sorted(hashes, reverse=True)}, []
+    for bin_no, probes in enumerate(evaluate(spark, direct_probes, "bin_no int", range(256))):
+        turns = {other: (chained_hash("ii", bin_no, other) + 2**31) % 2**32 for other in range(256)}
+        lender = next(other for other in [bin_no, *probes, *sorted(turns, key=turns.get)] if other in least)
+        expected.append(least[lender] if lender == bin_no else chained_hash("qi", least[lender], bin_no))
+    assert digits == "".join(f"{value % 16:x}" for value in expected)
+
+
 def test_unrelated_single_words_never_look_alike(spark):
     assert max(likenesses(spark, [(f"left{n}", f"right{n}") for n in range(100)])) < 0.1
 

@@ -30,7 +30,8 @@ def plain_example(doc_id, text, infilling):
         return doc_id, len(units), "plain", text, text
     first, second = sorted(draw % (len(units) + 1) for draw in draws[:2])
     prefix, suffix = before_prefix + "".join(units[:first]), before_suffix + "".join(units[second:])
-    form, context = ("spm", suffix + prefix) if draws[3] % 100 < infilling.suffix_first_percent else ("psm", prefix + suffix)
+    is_suffix_first = draws[3] % 100 < infilling.suffix_first_percent
+    form, context = ("spm", suffix + prefix) if is_suffix_first else ("psm", prefix + suffix)
     return doc_id, len(units), form, context + before_middle + "".join(units[first:second]), text
 
 

@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENT_SCHEMA, joined, prose, with_clashing_columns
-from wardline.llm.documents import stored
+from wardline.llm.documents import read_corpus, stored
 from wardline.operators.frames import inline_table
 
 CLEAN = {n: joined(prose(n, 300)) for n in range(12)}
@@ -18,9 +18,9 @@ PLANTED = {
 }
 
 
-def data_folder(spark, folder, rows):
+def data_folder(spark, folder, rows, item=ITEM):
     inline_table(spark, rows, DOCUMENT_SCHEMA).write.parquet(str(folder / "documents.parquet"))
-    benchmark = inline_table(spark, [(1, joined(ITEM))], "item_id bigint, text string")
+    benchmark = inline_table(spark, [(1, joined(item))], "item_id bigint, text string")
     benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
@@ -47,5 +47,22 @@ def test_every_stage_does_its_part(spark, tmp_path):
     assert all(piece.text in kept[piece.doc_id] for piece in pieces)
 
 
+def test_an_item_does_not_get_through_by_losing_its_beginning(spark, tmp_path):
+    item = prose("long item", 200)
+    texts = {1: joined(prose(1, 300), item[:60]), 2: joined(prose(2, 300), item), 3: CLEAN[3]}
+    folder = data_folder(spark, tmp_path, [(n, text, "aa", "web", len(text)) for n, text in texts.items()], item)
+    cut = stored(corpus_pipeline.cut_repeated_passages(spark, read_corpus(spark, folder), folder))
+    assert joined(item[60:]) in (rest := cut.where("doc_id = 2").first().text) and joined(item) not in rest
+    assert sorted(row.doc_id for row in corpus_pipeline.decontaminate(spark, cut, folder).collect()) == [1, 3]
+
+
+def test_later_stages_on_null_and_empty_texts(spark, tmp_path):
+    rows = [(1, None, None, None, None), (2, "", None, None, 0), (3, " ", "aa", "web", 1), (None, "a", None, None, 1)]
+    folder = data_folder(spark, tmp_path, rows)
+    results = (stage(spark, read_corpus(spark, folder), folder) for _, stage in corpus_pipeline.STAGES[1:])
+    kept = [[row.doc_id for row in result.orderBy("doc_id").collect()] for result in results]
+    assert kept == [[None, 1], [None, 1, 2, 3], [None, 1, 2, 3], [None]]
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []

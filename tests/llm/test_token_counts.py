@@ -69,3 +69,9 @@ def test_quantiles_and_limits_between_and_beyond_the_lengths(spark):
 
 def test_empty_table(spark):
     assert truncated_totals(length_histogram(texts_table(spark, {})), [8]).collect() == []
+
+
+def test_without_a_vocabulary_the_error_says_what_to_set(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        length_histogram(texts_table(spark, {}))

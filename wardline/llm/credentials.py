@@ -15,6 +15,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,7 +82,8 @@ WEAK_KINDS = (
         "user",
         IDENTIFIER,
         (SECRET,),
-        rf"(?i)(?:user_?(?:name|\x20?id)?|login|\buid|(?:client|key|app)_?id|account_?(?:name|s?id)){_IS_SET_TO}{_VALUE}",
+        r"(?i)(?:user_?(?:name|\x20?id)?|login|\buid|(?:client|key|app)_?id|account_?(?:name|s?id))"
+        f"{_IS_SET_TO}{_VALUE}",
         unless=_PLACEHOLDER,
     ),
     Kind("url_user", IDENTIFIER, (SECRET,), r"://(?P<part>(?P<value>[^\s:/@]+)):[^\s/@]+@", unless=_PLACEHOLDER),
@@ -89,7 +91,8 @@ WEAK_KINDS = (
         "password",
         SECRET,
         (IDENTIFIER, ENDPOINT),
-        rf"(?i)(?:pass(?:word|wd|phrase)|(?:\b|_)pass|pwd|secret|token|(?:api|access|account)_?key){_IS_SET_TO}{_VALUE}",
+        r"(?i)(?:pass(?:word|wd|phrase)|(?:\b|_)pass|pwd|secret|token|(?:api|access|account)_?key)"
+        f"{_IS_SET_TO}{_VALUE}",
         min_length=4,
         unless=_PLACEHOLDER,
     ),
@@ -170,7 +173,7 @@ def _nearest_partners(parts: DataFrame, kinds: Sequence[Kind], reach: int) -> Da
     pairs = stretches.join(starts, [*KEY, "scope", "bin"]).where(
         gap.between(0, reach) & F.lit(complements)[first["kind_no"]][second["kind_no"]]
     )
-    both_ways = (F.struct(one.alias("part"), other.alias("partner")) for one, other in [(first, second), (second, first)])
+    both_ways = (F.struct(one.alias("part"), other.alias("partner")) for one, other in permutations([first, second]))
     directed = pairs.select("doc_id", *KEY, gap.alias("gap"), F.inline(F.array(*both_ways)))
     role = F.lit([kind.role for kind in kinds])[F.col("partner.kind_no")].alias("role")
     nearest = F.min_by("partner", F.struct("gap", "partner")).alias("partner")
@@ -178,7 +181,7 @@ def _nearest_partners(parts: DataFrame, kinds: Sequence[Kind], reach: int) -> Da
 
 
 def _parts(text: Column, kinds: Sequence[Kind]) -> Column:
-    """The candidate parts of a text. RE2 first tells for a whole batch, in linear time, which texts have which kinds."""
+    """The candidate parts of a text. RE2 first tells for a whole batch which texts have which kinds."""
 
     @F.arrow_udf("array<struct<start: int, kind_no: int, end: int, scope: int>>")
     def credential_parts(texts: pa.Array) -> pa.Array:

@@ -34,7 +34,8 @@ class MinHasher:
         """The fingerprint of a whole text of any length, packed into an array of 64-bit integers.
 
         It depends on the text alone and is never null. A text with fewer words than a shingle is one shingle.
-        Null, empty and blank texts share one fingerprint, which is unlike any other.
+        Null, empty and blank texts share one fingerprint, which is unlike any other. As a column expression, it treats
+        repeated rows alike, cannot clash with other columns, and leaves an empty table empty.
         """
         minima = self._bin_minima(shingle_hashes(words(F.lower(text)), self.shingle_words))
         return let(let(minima, self._densified), self._packed)

@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     That is the smallest id that links lead to, the row's own included. Texts without words, null ones too, have the
     fingerprint 0 and link like any other. A row without an id links too, and a group without any id has a null
-    ``component_id``. Repeated rows each get their row, and other columns are ignored.
+    ``component_id``. Repeated rows each get their row, other columns are ignored, and an empty table gives no rows.
     """
     return _with_first_of_group(docs, simhash).select(
         "doc_id",

@@ -46,7 +46,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, seed_words: int = 20, l
     document that has a passage keeps it. Case and punctuation count; the kind of white space does not.
 
     Null, empty and shorter texts have no spans. Neither has a text that only repeats itself, or a row that is
-    only repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole.
+    only repeated under the same id. Null ids come last, and other columns are ignored. Texts are read whole, and an
+    empty table gives no rows.
 
     A seed with more than ``lane_size`` suffixes is dealt into lanes, which are compared apart and then through
     their first occurrences. The result depends on neither ``lane_size`` nor ``seed_words``.

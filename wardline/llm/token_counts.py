@@ -36,6 +36,8 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     ``vocabulary`` is a ``.tiktoken`` rank file, a ``.json`` tokenizer or a SentencePiece ``.model`` on the submitting
     machine; by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. It travels with the tasks.
     """
+    if not (vocabulary or os.environ.get(FOLDER_VARIABLE)):
+        raise ValueError(f"name a vocabulary file, or set {FOLDER_VARIABLE} to the folder of {DEFAULT_VOCABULARY}")
     path = Path(vocabulary or Path(os.environ[FOLDER_VARIABLE], DEFAULT_VOCABULARY))
     loaders = {".tiktoken": _rank_counter, ".json": _json_counter, ".model": _piece_counter}
     if path.suffix not in loaders:
