@@ -7,8 +7,8 @@ from tests.support import assert_matches_sql, assert_same_rows, stored_rows, wri
 from wardline.clinical.prescriptions import unidentified_rows
 from wardline.operators.frames import inline_table
 from wardline.plans.prescriptions import read_feeds
-from wardline.streaming import dispensing, dispensing_sql, opioids, opioids_sql
-from wardline.streaming.running import RowHistory
+from wardline.streaming import dispensing, dispensing_sql, opioids, opioids_sql, running
+from wardline.streaming.running import RowHistory, SortedRowHistory
 
 LOG, FEEDS = ["dispense_log"], ["rx_first", "rx_second"]
 STREAMS = [
@@ -55,3 +55,21 @@ def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path):
     for _ in range(2):
         rows = history.add(inline_table(spark, [(2, None), (2, "b"), (2, "b")], schema), 1)
         assert_same_rows(rows, [(2, "a", False), (2, None, False), (2, "b", True)])
+
+
+def test_a_thousand_patients_leave_most_of_a_sorted_history_unread(spark, tmp_path):
+    history = SortedRowHistory(str(tmp_path), ["id"], rows_per_file=50)
+    history.add(spark.range(80_000).withColumn("visit", F.lit(1)), 0)
+    batch = spark.range(0, 80_000, 80).withColumn("visit", F.explode(F.lit([0, 1])))
+    assert len(history._recorded_near(batch).inputFiles()) < len(list(tmp_path.glob("history/*/rows/*.parquet"))) / 2
+    assert_same_rows(history.add(batch, 1), batch.withColumn("is_new", F.col("visit") == 0))
+
+
+def test_merging_runs_and_replaying_batches_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "RUNS_PER_MERGE", 2)
+    history = SortedRowHistory(str(tmp_path), ["key"], rows_per_file=2)
+    for batch_id in (0, 1, 1, 2):
+        rows = history.add(inline_table(spark, [(None, batch_id), (batch_id, 0)], "key int, value int"), batch_id)
+        earlier = [(None, value, False) for value in range(batch_id)]
+        assert_same_rows(rows, [*earlier, (None, batch_id, True), (batch_id, 0, True)])
+    assert len(history._runs(spark)) == 1

@@ -10,10 +10,7 @@ from wardline.clinical.prescriptions import stack_feeds, standardize_stacked, un
 from wardline.functions.drugs import HIGH_DOSE_MME
 from wardline.scratch import scratch_folder
 from wardline.sources.store import Store
-from wardline.streaming.running import BATCHES, RowHistory, TotalsTable, each_batch, run_available, stream_table
-
-# Prescriptions are remembered in this many folders, by a hash of the patient. An output must keep its number.
-PATIENT_BUCKETS = 64
+from wardline.streaming.running import BATCHES, SortedRowHistory, TotalsTable, each_batch, run_available, stream_table
 
 _LOADS = {
     "patient_id": "bigint",
@@ -74,7 +71,7 @@ def patient_loads_writer(
 ) -> DataStreamWriter:
     """Upsert the patients whose totals a batch changed. A row repeated in a later batch counts once."""
     flags = {"dual": F.col("enrollment") == "dual", "high_dose": F.col("mme_total") >= threshold}
-    table, history = patient_loads(first.sparkSession, output), _patient_history(output)
+    table, history = patient_loads(first.sparkSession, output), SortedRowHistory(output, ["patient_id"])
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         patients = link_patients(standardize_stacked(history.add(batch, batch_id)))
@@ -93,7 +90,7 @@ def alerts_writer(
     first: DataFrame, second: DataFrame, output: str, window_days: int = ALERT_WINDOW_DAYS
 ) -> DataStreamWriter:
     """Append each alert to ``alerts`` in the batch that brings the later of its two rows."""
-    store, history = Store(first.sparkSession, f"{output}/table"), _patient_history(output)
+    store, history = Store(first.sparkSession, f"{output}/table"), SortedRowHistory(output, ["patient_id"])
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         if not store.labelled(f"batch-{batch_id}"):
@@ -103,9 +100,5 @@ def alerts_writer(
     return each_batch(opioid_visits(stack_feeds(first, second)), output, raise_alerts)
 
 
-def _patient_history(output: str) -> RowHistory:
-    return RowHistory(output, ["patient_id"], F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_BUCKETS)))
-
-
 def _stream_feeds(spark: SparkSession, data_dir: str, output: str, batches: int) -> list[DataFrame]:
     return [stream_table(spark, data_dir, name, output, batches) for name in ("rx_first", "rx_second")]

@@ -4,9 +4,13 @@ Rows may come however late, so nothing can be forgotten. What has been seen ther
 rather than in Spark's state store, and a batch reads only the parts that it touches.
 """
 
+import json
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardline.filesystem import Location
 from wardline.operators.joins import lookup
+from wardline.operators.sampling import row_identity
 from wardline.scratch import discarding_intermediates, materialize, materialize_counting
 from wardline.sources.schemas import TABLES, Schema, ddl
 from wardline.sources.store import Store
@@ -21,6 +26,17 @@ from wardline.sources.tables import read_table, table_path
 from wardline.sources.upserts import UpsertTable, keep_newest
 
 BATCHES = 3
+# A sorted history tells this many parts of the key space apart, which bounds the list of those that a batch touches.
+HASH_PARTS = 2**22
+ROWS_PER_HISTORY_FILE = 100_000
+RUNS_PER_MERGE = 8
+
+
+class _HistoryFile(NamedTuple):
+    name: str
+    lowest: int
+    highest: int
+    rows: int
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, batches: int = BATCHES) -> DataFrame:
@@ -68,22 +84,78 @@ class RowHistory:
 
         Only what earlier batches recorded counts as known, so a batch that is replayed gets the same answer.
         """
-        spark, columns = batch.sparkSession, batch.columns
-        arrived = materialize(batch.distinct())
-        touched = {f"part={part}" for (part,) in arrived.select(self.part).distinct().collect()}
-        folders = [f"{self.path}/{name}" for name in Location(spark, self.path).children() if name in touched]
+        columns, arrived = batch.columns, materialize(batch.distinct())
         stamped = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rows = arrived.withColumn("is_new", F.lit(True))
-        if folders:
-            recorded = spark.read.schema(stamped.schema).option("basePath", self.path).parquet(*folders).drop("part")
+        if (recorded := self._recorded_near(stamped)) is not None:
             keys = arrived.select(*self.key).distinct()
             earlier = lookup(recorded.where(F.col("batch_id") < batch_id), keys, self.key, "left_semi")
             is_new = (F.min("batch_id") == batch_id).alias("is_new")
             rows = materialize(earlier.unionByName(stamped).groupBy(*columns).agg(is_new))
         new = rows.where("is_new").select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        new.withColumn("part", self.part).hint("rebalance", "part").write.parquet(self.path, "append", "part")
+        self._record(new.withColumn("part", self.part))
         return rows
 
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return sorted(rows.select(self.part).distinct().toArrow()[0].to_pylist())
+
+    def _recorded_near(self, rows: DataFrame) -> DataFrame | None:
+        """At least the recorded rows of the parts that these rows touch; ``None`` if there are none."""
+        spark, touched = rows.sparkSession, {f"part={part}" for part in self._parts_of(rows)}
+        folders = [f"{self.path}/{name}" for name in Location(spark, self.path).children() if name in touched]
+        reader = spark.read.schema(rows.schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("part") if folders else None
+
+    def _record(self, new: DataFrame) -> None:
+        new.hint("rebalance", "part").write.parquet(self.path, "append", "part")
+
+
+class SortedRowHistory(RowHistory):
+    """A history for keys such as patients, which come in no order, so that a batch would touch every folder.
+
+    Rows are kept in runs of files that are sorted by a hash of the key, and an index tells each file's range. A key
+    opens about one file per run, however long the history is. Runs of similar size are merged, so there are few.
+    """
+
+    def __init__(self, output: str, key: Sequence[str], rows_per_file: int = ROWS_PER_HISTORY_FILE):
+        super().__init__(output, key, F.pmod(F.xxhash64(*key), F.lit(HASH_PARTS)))
+        self.rows_per_file = rows_per_file
+
+    def _recorded_near(self, rows: DataFrame) -> DataFrame | None:
+        files, parts = chain.from_iterable(self._runs(rows.sparkSession)), self._parts_of(rows)
+        touched = (file for file in files if bisect_left(parts, file.lowest) < bisect_right(parts, file.highest))
+        return self._read(touched, like=rows)
+
+    def _record(self, new: DataFrame) -> None:
+        spark, runs, merging, size = new.sparkSession, self._runs(new.sparkSession), [], new.count()
+        if not size:
+            return
+        while len(peers := [run for run in runs if _tier(_size(run)) == _tier(size)]) + 1 >= RUNS_PER_MERGE:
+            runs = [run for run in runs if run not in peers]
+            merging += chain.from_iterable(peers)
+            size += sum(map(_size, peers))
+        rows = new.unionByName(self._read(merging, like=new)) if merging else new
+        with Store(spark, self.path).commit() as commit:
+            # The second sort key shares the rows of a very frequent key among tasks.
+            ordered, folder = rows.orderBy("part", row_identity(rows)), commit.path("rows")
+            ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(folder)
+            name = F.concat(F.lit(f"{folder.removeprefix(self.path)}/"), "_metadata.file_name")
+            by_file = spark.read.schema(rows.schema).parquet(folder).groupBy(name)
+            run = by_file.agg(F.min("part"), F.max("part"), F.count("*")).collect()
+            Location(spark, commit.path("runs.json")).write_text(json.dumps([*runs, run]))
+
+    def _runs(self, spark: SparkSession) -> list[list[_HistoryFile]]:
+        """The index: no more than the listing that Spark would keep for a scan of the history."""
+        if Location(spark, f"{self.path}/part=*").matches_anything():
+            raise ValueError(f"{self.path} is divided into folders rather than sorted; start a new output")
+        newest = Store(spark, self.path).commits()[-1:]
+        runs = json.loads(Location(spark, newest[0].path("runs.json")).read_text()) if newest else []
+        return [list(map(_HistoryFile._make, run)) for run in runs]
+
+    def _read(self, files: Iterable[_HistoryFile], like: DataFrame) -> DataFrame | None:
+        paths = [self.path + file.name for file in files]
+        return like.sparkSession.read.schema(like.schema).parquet(*paths) if paths else None
+
 
 class TotalsTable:
     """Stored totals per key, of which each batch replaces those that it counted anew."""
@@ -101,6 +173,14 @@ class TotalsTable:
         return self._table.read().drop("batch_id")
 
 
+def _size(run: Iterable[_HistoryFile]) -> int:
+    return sum(file.rows for file in run)
+
+
+def _tier(rows: int) -> int:
+    return int(math.log(rows, RUNS_PER_MERGE))
+
+
 @discarding_intermediates()
 def _stage_new_rows(spark: SparkSession, data_dir: str, name: str, versions: Store, batches: int) -> str:
     """Bring the copy of a table up to date. It is compared row by row, so an update that stopped is completed."""
