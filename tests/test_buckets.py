@@ -44,13 +44,14 @@ def test_heavy_keys_are_written_and_reduced_by_many_tasks(spark, tmp_path, bucke
     tables = {"events": spark.range(3000).withColumn("key", key), "keys": spark.range(50).toDF("key")}
     for name, table in tables.items():
         write_buckets(table, f"{tmp_path}/{name}", "key", buckets, min_heavy_rows=100)
-    events, keys = (BucketedTable.attach(spark, f"{tmp_path}/{name}", f"bucketed_{name}") for name in tables)
+    events, keys = (BucketedTable(spark, f"{tmp_path}/{name}") for name in tables)
     ordinary_files, heavy_files = (len(list(tmp_path.glob(f"events/*={heavy}/*.parquet"))) for heavy in (0, 1))
     assert ordinary_files == buckets <= heavy_files
-    assert_same_rows(events.rows(), tables["events"])
+    assert_same_rows(events.attach("bucketed_events"), tables["events"])
 
     with settings(spark, NO_BROADCAST):
-        joined = join_parts(events.reduce_by_key(lambda rows: rows.groupBy("key").sum("id")), [keys.rows()], "key")
+        sums = events.reduce_by_key(lambda rows: rows.groupBy("key").sum("id"))
+        joined = join_parts(sums, [keys.attach("bucketed_keys")], "key")
         _, ordinary, heavy = physical_plan(joined).split("SortMergeJoin")
         assert "Exchange" not in ordinary and "partial_sum" in heavy.rpartition("Exchange")[2]
         assert_same_rows(joined, tables["events"].groupBy("key").sum("id").dropna())
@@ -60,5 +61,5 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     write_buckets(spark.range(1), str(tmp_path / "rows"), "id", 2)
     with pytest.raises(ValueError, match="would delete"):
-        BucketedTable.attach(spark, str(tmp_path / "rows"), "precious")
+        BucketedTable(spark, str(tmp_path / "rows")).attach("precious")
     assert spark.table("precious").count() == 3

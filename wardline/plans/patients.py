@@ -58,4 +58,7 @@ def store_patient_tables(store: Store, diagnoses: DataFrame, study: DataFrame, b
 def attach_patient_tables(store: Store, table_prefix: str = TABLE_PREFIX) -> list[BucketedTable]:
     """Enter a store's newest registry and study in this session's catalog, and return them."""
     newest = store.newest()
-    return [BucketedTable.attach(store.spark, newest.path(name), table_prefix + name) for name in PATIENT_TABLES]
+    tables = [BucketedTable(store.spark, newest.path(name)) for name in PATIENT_TABLES]
+    for name, table in zip(PATIENT_TABLES, tables, strict=True):
+        table.attach(table_prefix + name)
+    return tables

@@ -8,10 +8,10 @@ The layout is stored beside the rows. Any later session can therefore attach the
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import product
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,55 +48,50 @@ def write_buckets(df: DataFrame, path: str, key: str, buckets: int, min_heavy_ro
     # Sending each row to the task with its bucket's number gives one file per bucket.
     task = F.pmod(F.when(is_heavy, row_identity(df)).otherwise(F.hash(named(key))), F.lit(buckets)).cast("int")
     dealt = df.repartitionById(buckets, task).withColumn(HEAVY, flag(is_heavy))
-
-    # Spark writes buckets only through the catalog. Dropping a table that was given a path leaves its files.
-    passing_name = f"wardline_{uuid.uuid4().hex}"
     writer = dealt.write.format("parquet").partitionBy(HEAVY).bucketBy(buckets, key).sortBy(key)
-    try:
-        writer.option("path", Location(spark, path).qualified()).saveAsTable(passing_name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {passing_name}")
+    with _passing_name(spark) as name:
+        writer.option("path", Location(spark, path).qualified()).saveAsTable(name)
     layout = Layout(dict(df.dtypes), key, buckets, bool(heavy))
     Location(spark, f"{path}/{LAYOUT_FILE}").write_text(json.dumps(asdict(layout)))
 
 
-@dataclass(frozen=True)
 class BucketedTable:
     """A table that ``write_buckets`` stored."""
 
-    path: str
-    layout: Layout
-    _table: DataFrame
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, Location(spark, path).qualified()
+        self.layout = Layout(**json.loads(Location(spark, f"{path}/{LAYOUT_FILE}").read_text()))
 
-    @classmethod
-    def attach(cls, spark: SparkSession, path: str, table_name: str) -> Self:
-        """Enter the table in the catalog, in place of one that was attached under this name before."""
-        layout = Layout(**json.loads(Location(spark, f"{path}/{LAYOUT_FILE}").read_text()))
-        name, key, folder = catalog_name(table_name), quoted(layout.key), sql_literal(Location(spark, path).qualified())
+    def attach(self, table_name: str) -> DataFrame:
+        """Enter the table in the catalog, in place of one that was attached under this name before, and return it."""
+        catalog, name = self.spark.catalog, catalog_name(table_name)
         with catalog_lock:
-            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{table_name} is a view, or a table whose data replacing it would delete")
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(
-                f"CREATE TABLE {name} ({ddl(layout.columns)}, {HEAVY} int) USING parquet PARTITIONED BY ({HEAVY}) "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS LOCATION {folder}"
-            )
-            spark.catalog.recoverPartitions(name)
-            return cls(path, layout, spark.table(name))
-
-    def rows(self) -> DataFrame:
-        """All rows, already divided by the key."""
-        return self._table.drop(HEAVY)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._declare(name, self.path, f"PARTITIONED BY ({HEAVY} int)")
+            catalog.recoverPartitions(name)
+            return self.spark.table(name).drop(HEAVY)
 
     def reduce_by_key(self, reduce: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
         """Apply an aggregation that groups by the key, among other columns, and return the result in parts.
 
         Ordinary rows are reduced in their buckets. Heavy ones, if any, are reduced by all tasks into a second part.
         """
-        if not self.layout.has_heavy_keys:
-            return [reduce(self.rows())]
-        heavy = self._table.sparkSession.read.schema(ddl(self.layout.columns)).parquet(f"{self.path}/{HEAVY}=1")
-        return [reduce(self._table.where(F.col(HEAVY) == 0).drop(HEAVY)), reduce(heavy)]
+        # These are read from their files, as a name in the catalog may meanwhile be given to a newer table.
+        with _passing_name(self.spark) as name:
+            self._declare(name, f"{self.path}/{HEAVY}=0")
+            parts = [self.spark.table(name)]
+        if self.layout.has_heavy_keys:
+            parts.append(self.spark.read.schema(ddl(self.layout.columns)).parquet(f"{self.path}/{HEAVY}=1"))
+        return list(map(reduce, parts))
+
+    def _declare(self, name: str, folder: str, partitioning: str = "") -> None:
+        key = quoted(self.layout.key)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({ddl(self.layout.columns)}) USING parquet {partitioning} "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.layout.buckets} BUCKETS LOCATION {sql_literal(folder)}"
+        )
 
 
 def join_parts(left: Sequence[DataFrame], right: Sequence[DataFrame], key: str) -> DataFrame:
@@ -104,6 +99,16 @@ def join_parts(left: Sequence[DataFrame], right: Sequence[DataFrame], key: str)
     return stack(one.join(other, key) for one, other in product(left, right))
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through the catalog. Dropping a table that was given a path leaves its files."""
+    name = f"wardline_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _heavy_key_hashes(df: DataFrame, key: str, buckets: int, min_rows: int) -> list[int]:
     """Fewer than ``buckets`` keys can each have more rows than an average bucket."""
     limit = max((total := df.count()) / buckets, min_rows)
