@@ -59,6 +59,8 @@ CHUNKS_COMPARED_IN_TASK = 32
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
+# Small tiles are searched together, in portions of about this many windows, whose arrays fit the processor's cache.
+WINDOWS_AT_ONCE = 256
 # A window that shares more runs of tokens with a lane is compared with all of it, one by one, which needs no memory.
 RUNS_IN_MEMORY = 2**20
 
@@ -264,7 +266,8 @@ def _found_in_groups(windows: DataFrame, texts: DataFrame, search: PassageSearch
 def _search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     types = dict.fromkeys(DOCUMENT_PAIR, pa.int64()) | dict.fromkeys((*PLACE[2:], *SOURCE_PLACE[2:]), pa.int32())
     schema = pa.schema(types | {"similarity": pa.float64()})
-    for tiles in whole_groups(batches, TILE):
+    portions = (batch[at : at + WINDOWS_AT_ONCE] for batch in batches for at in range(0, len(batch), WINDOWS_AT_ONCE))
+    for tiles in whole_groups(portions, TILE):
         if found := list(_Tiles(tiles, search).matches()):
             yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
 
@@ -296,7 +299,9 @@ class _Tiles:
         np.minimum.at(first_source, self.tokens[in_source], self.window[in_source])
         self.is_known = first_source[self.tokens] < self.earlier_windows[self.window]
         has_enough = np.add.reduceat(self.is_known, self.bounds[:-1]) >= search.similarity * search.min_tokens
-        self.may_match = is_unsettled & has_enough
+        places = np.where(self.is_known, position[is_token], np.nan)
+        extent = np.fmax.reduceat(places, self.bounds[:-1]) - np.fmin.reduceat(places, self.bounds[:-1]) + 1
+        self.may_match = is_unsettled & has_enough & (extent >= search.min_tokens)
 
     def matches(self) -> Iterator[tuple]:
         """The similar passages of the unsettled windows, as rows of ``MATCH_SCHEMA``."""
