@@ -437,3 +437,10 @@ def test_mortality_model_equals_a_fit_on_single_patients(spark, request, data):
     result = opioid_mortality_model(spark, data_dir).toPandas().set_index("term")
     np.testing.assert_allclose(result.coefficient[expected.index], expected, atol=1e-3)
     assert list(result.patients) == [len(patients)] * 4
+
+
+def test_predictors_can_be_chosen(spark, sample_data):
+    ranking = prediction.logistic_coefficient_ranking(spark, sample_data, predictors=["income_cat", "age"])
+    assert {row.predictor.partition("=")[0] for row in ranking.collect()} == {"income_cat", "age"}
+    tested = prediction.logistic_inference(spark, sample_data, predictors={"srb": ["social_support"]})
+    assert_same_rows(tested.select("outcome", "term"), [("srb", "intercept"), ("srb", "social_support")])

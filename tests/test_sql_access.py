@@ -70,8 +70,9 @@ def test_semicolons_in_quotes_and_comments_end_no_statement():
 
 def test_a_kept_result_serves_later_statements_and_a_rerun_replaces_it(spark, tmp_path):
     script = """
+        CREATE TABLE heavy AS SELECT * FROM height_weight;
         create or replace table Heavy as
-        SELECT patient_id FROM height_weight WHERE bmi(weight_kg, height_cm) >= :cutoff;
+        SELECT patient_id FROM heavy WHERE bmi(weight_kg, height_cm) >= :cutoff;
         SELECT count(*) FROM heavy;
         SELECT ward FROM heavy JOIN wards USING (patient_id)"""
     # Made up for the test.
@@ -86,7 +87,7 @@ def test_a_kept_result_serves_later_statements_and_a_rerun_replaces_it(spark, tm
 
     assert_same_rows(run("good.sql", 30), [("A",), ("B",)])
     assert_same_rows(run("good.sql", 35), [("B",)])
-    with pytest.raises(AnalysisException, match="in statement 4"):
+    with pytest.raises(AnalysisException, match="in statement 5"):
         run("bad.sql", 0)
-    assert store.latest("heavy").collect() == [(2,)] and store.latest("result_2").collect() == [(1,)]
+    assert store.latest("heavy").collect() == [(2,)] and store.latest("result_3").collect() == [(1,)]
     assert not spark.catalog.tableExists("heavy") and not spark.catalog.functionExists("bmi")

@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.made_files import lay_out
+from tests.support import assert_same_rows, physical_plan, settings, write_tables
 from wardline.operators import text_search
 from wardline.operators.frames import inline_table
 from wardline.operators.text_search import RULES, candidate_pairs, first_matching_rules, rows_mentioning, trigram_index
+from wardline.plans.adverse_events import drug_rule_classification
 from wardline.sources.schemas import ddl
 
 
@@ -72,3 +74,19 @@ def test_the_index_finds_what_a_scan_finds(spark):
     table = names_table(spark, [*names, None])
     expected = [(name, term) for name in names for term in set(terms) if term.lower() in name.lower()]
     assert_same_rows(rows_mentioning(table, "name", trigram_index(table, "name"), terms), expected)
+
+
+def test_rules_from_a_file_classify_any_text_column(spark, tmp_path):
+    reported = [(" Tramadol HCL", "TRAMADOL"), ("tramadol hcl", " "), ("TRAMODOL", None), ("aspirin", "A"), ("", "B")]
+    codes = [{"long_description": text} for text in ("Poisoning by tramadol", "Other", None)]
+    data = write_tables(tmp_path, drug_reports=[{"drugname": n, "prod_ai": ai} for n, ai in reported], icd_codes=codes)
+    rules = lay_out(tmp_path / "rules", {"a.csv": "Label,Rule No,Pattern\nopioid,10,%TRAM_DOL%\nsalt,9,%hcl\n"})
+    assert_same_rows(
+        drug_rule_classification(spark, data, rules=rules),
+        [("tramadol hcl", 2, 1, 9, "salt"), ("tramodol", 1, 1, 10, "opioid"), ("aspirin", 1, 0, None, None)],
+    )
+    described = {"table": f"{data}/icd_codes.parquet", "text_column": "long_description", "label_column": None}
+    assert_same_rows(
+        drug_rule_classification(spark, "unused", rules=rules, **described),
+        [("poisoning by tramadol", 1, 1, 10, "opioid"), ("other", 1, 1, None, None)],
+    )

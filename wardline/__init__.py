@@ -2,7 +2,8 @@
 
 The package is layered. ``functions`` holds column expressions, ``operators`` general table operators,
 ``clinical`` and ``models`` the domain logic on DataFrames, and ``sources`` all reading and writing.
-``plans`` and ``streaming`` put these together into jobs that take a session and a data folder.
+``plans`` and ``streaming`` put these together into jobs that take a session and a data folder, and ``sql``
+offers the tables and measures to SQL scripts.
 """
 
 import sys

@@ -98,15 +98,16 @@ class ModelStore(Store):
         with self.commit(f"model-{outcome}") as commit:
             return commit.write("terms", terms.coalesce(1))
 
-    def has(self, outcome: str) -> bool:
-        """Whether a model of this outcome was saved."""
-        return bool(self.labelled(f"model-{outcome}"))
+    def has(self, outcome: str, predictors: Sequence[str]) -> bool:
+        """Whether there is a model of this outcome, and its newest has exactly these predictors."""
+        used = self.read("terms", self.labelled(f"model-{outcome}")[-1:], TERMS).select("predictor").distinct()
+        return {predictor for (predictor,) in used.collect()} == {None, *predictors}
 
     def load(self, outcome: str) -> DataFrame:
         """The terms of an outcome's newest model."""
-        if not self.has(outcome):
+        if not (saved := self.labelled(f"model-{outcome}")):
             raise FileNotFoundError(f"{self.path} holds no model of {outcome}")
-        return self.read("terms", self.labelled(f"model-{outcome}")[-1:], TERMS)
+        return self.read("terms", saved[-1:], TERMS)
 
     def outcomes(self) -> list[str]:
         """The outcomes that have a model, in order."""

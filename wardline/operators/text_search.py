@@ -91,7 +91,8 @@ def candidate_pairs(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     dealt = lookup(postings, anchors.select("gram", "lanes").distinct(), ["gram"], "inner")
     in_lanes = dealt.select("text_hash", "gram", F.pmod("text_hash", "lanes").alias("lane"))
     in_all_lanes = anchors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    pairs = in_lanes.join(in_all_lanes, ["gram", "lane"])
+    # The planner would judge the lanes by the anchors that they come from, and broadcast them.
+    pairs = in_lanes.join(in_all_lanes.hint("merge"), ["gram", "lane"])
     return lookup(pairs, hashed, ["text_hash"], "inner").select("text", *patterns.columns)
 
 

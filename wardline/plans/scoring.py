@@ -72,13 +72,13 @@ def stored_model_scoring(
 ) -> DataFrame:
     """Fit and store each outcome's model on part of the study, then score everyone from the stored models alone.
 
-    A random share of the participants, and all on a held-out drug, are ``new``. An outcome that already has a model
-    in ``models`` is not fitted again. Writes ``scores`` and, for the new rows, ``metrics`` and ``roc`` points.
+    A random share of the participants, and all on a held-out drug, are ``new``. A model that ``models`` already has,
+    on the same predictors, is not fitted again. Writes ``scores`` and, for the new rows, ``metrics`` and ``roc``.
     """
     is_new = F.col("ptsd_rx").isin(*held_out_drugs) | (train_test_split(F.col("uid"), new_share, seed) == "test")
     rows = _participants(spark, data_dir, study).withColumn("split", F.when(is_new, "new").otherwise("train"))
     store, train = ModelStore(spark, models), rows.where(F.col("split") == "train")
-    unfitted = [outcome for outcome in predictors if not store.has(outcome)]
+    unfitted = [outcome for outcome in predictors if not store.has(outcome, predictors[outcome])]
     for outcome, terms in concurrently(spark, lambda name: (name, fit_terms(train, name, predictors[name])), unfitted):
         store.save(outcome, terms)
     return _write_scores(_scores(store, list(predictors), rows, ["uid", "split"]), F.col("split") == "new", output)

@@ -47,20 +47,22 @@ def run_script(
 ) -> list[str]:
     """Run the statements in order, and return the names of the tables that they wrote to the commit.
 
-    A kept result has its own name, and the rows of any other statement are ``result_<statement number>``.
-    ``parameters`` gives the values of markers such as ``:cutoff``.
+    A kept result has its own name, unless a later statement replaces it. That, and the rows of any other statement,
+    are ``result_<statement number>``. ``parameters`` gives the values of markers such as ``:cutoff``.
     """
-    written = []
-    for number, statement in enumerate(statements(script), start=1):
-        kept = _KEPT_RESULT.fullmatch(statement)
-        name, query = (kept[1].lower(), kept[2]) if kept else (f"result_{number}", statement)
-        if name in written:
-            raise ValueError(f"statement {number} keeps a second result under the name {name}")
+    steps, written = list(map(_name_and_query, statements(script))), []
+    for number, (name, query) in enumerate(steps, start=1):
+        is_final = name and name not in dict(steps[number:])
         try:
             if (result := spark.sql(query, dict(parameters or {}))).columns:
-                commit.write(name, result).createOrReplaceTempView(name)
-                written.append(name)
+                written.append(name if is_final else f"result_{number}")
+                commit.write(written[-1], result).createOrReplaceTempView(name or written[-1])
         except PySparkException as error:
             error.add_note(f"in statement {number} of the script")
             raise
     return written
+
+
+def _name_and_query(statement: str) -> tuple[str | None, str]:
+    kept = _KEPT_RESULT.fullmatch(statement)
+    return (kept[1].lower(), kept[2]) if kept else (None, statement)
