@@ -115,9 +115,10 @@ class _ItemIndex:
         items = self.items.select("item", "item_id", "shingles", F.size("shingles").alias("size"))
         wanted = candidates.join(items.hint(self.join_hint), "item").select("*", shingle).drop("shingles")
         suspected = texts.join(candidates, list(KEY), "left_semi")
-        hashed = suspected.select(*KEY, _document_hashes(self.partitions, signature_only=False).alias("shingles"))
+        # Were the hashes a column of their own, Spark would test them for emptiness in every text, before the join.
+        own_shingle = F.explode(_document_hashes(self.partitions, signature_only=False)).alias("shingle")
         in_any_item = items.select(shingle).distinct().hint(self.join_hint)
-        present = hashed.select(*KEY, shingle).join(in_any_item, "shingle", "left_semi").distinct()
+        present = suspected.select(*KEY, own_shingle).join(in_any_item, "shingle", "left_semi").distinct()
         shared = wanted.join(present.hint("merge"), [*KEY, "shingle"]).groupBy(*candidates.columns, "item_id", "size")
         measured = shared.agg((F.count("*") / F.col("size")).alias("containment"))
         return measured.where(F.col("containment") >= F.col("needed"))
