@@ -17,10 +17,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import stored_rows
-from wardline.llm import compact_windows
-from wardline.llm.compact_windows import PassageSearch, cartesian_nodes, near_repeated_spans, similar_passages
+from wardline.llm import window_tiles
+from wardline.llm.compact_windows import cartesian_nodes, near_repeated_spans, similar_passages
 from wardline.llm.documents import read_corpus
 from wardline.llm.jobs import near_repeated_passages, repeated_passages
+from wardline.llm.passages import PassageSearch, similar_parts
 from wardline.llm.spans import removal_report
 
 
@@ -117,7 +118,7 @@ def test_sources_are_found_anywhere_in_a_large_crowd(spark, crowd):
 @pytest.mark.parametrize("runs_in_memory", [0, 2**20])
 @pytest.mark.parametrize("vocabulary", [2, 4, 10**6])
 def test_the_index_of_a_crowd_finds_what_comparing_all_pairs_finds(monkeypatch, vocabulary, runs_in_memory):
-    monkeypatch.setattr(compact_windows, "RUNS_IN_MEMORY", runs_in_memory)
+    monkeypatch.setattr(window_tiles, "RUNS_IN_MEMORY", runs_in_memory)
     rng, rows = np.random.default_rng(vocabulary), []
     original = rng.integers(vocabulary, size=165)
 
@@ -131,14 +132,14 @@ def test_the_index_of_a_crowd_finds_what_comparing_all_pairs_finds(monkeypatch,
         codes = np.concatenate([before, original[80:85], edited(original[85:])]).astype(np.uint32).tobytes()
         place = {"signature": 0, "tile": 0, "doc_order": n, "doc_digest": 0, "start": 0, "node": len(before)}
         rows.append(place | {"codes": codes, "settled": None, "is_source": True, "is_unsettled": True})
-    tile = compact_windows._Tiles(pa.RecordBatch.from_pylist(rows), PassageSearch())
+    tile = window_tiles.Tiles(pa.RecordBatch.from_pylist(rows), PassageSearch())
     found = {(n, at) for n, _, _, _, start, end, *_ in tile.matches() for at in range(start, end)}
     tokens = np.split(tile.tokens, tile.bounds[1:-1])
     parts = [
         (n, start, end)
         for n in range(40)
         for source in tokens[:n]
-        for start, end, *_ in compact_windows._similar_parts(tokens[n], source, PassageSearch())
+        for start, end, *_ in similar_parts(tokens[n], source, PassageSearch())
     ]
     at_node = {(n, at) for n, start, end in parts if start <= rows[n]["node"] < end for at in range(start, end + 4)}
     assert set() < at_node <= found <= {(n, at) for n, start, end in parts for at in range(start, end + 4)}

@@ -16,7 +16,6 @@ cannot add a repeated word.
 
 from collections.abc import Iterator
 from contextvars import copy_context
-from dataclasses import dataclass
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -37,77 +36,28 @@ from wardline.llm.arrays import (
     whole_groups,
 )
 from wardline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored, storing_only_result
+from wardline.llm.passages import (
+    CANDIDATE_SCHEMA,
+    DOCUMENT_PAIR,
+    MATCH_SCHEMA,
+    PLACE,
+    SOURCE_PLACE,
+    PassageSearch,
+    similar_parts,
+)
 from wardline.llm.spans import merged, spans_by_document
+from wardline.llm.window_tiles import TILE, search_tiles
 from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
 from wardline.scratch import discard, discarding_intermediates
 
-PLACE = (*KEY, "start", "end")
-SOURCE_PLACE = tuple(f"source_{name}" for name in PLACE)
-DOCUMENT_PAIR = (*PLACE[:2], *SOURCE_PLACE[:2])
-TILE = ("signature", "tile")
-
 WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, node int, end int, signature bigint"
-CANDIDATE_SCHEMA = (
-    f"{KEY_SCHEMA}, source_doc_order bigint, source_doc_digest bigint, "
-    "start int, end int, source_start int, source_end int"
-)
-MATCH_SCHEMA = f"{CANDIDATE_SCHEMA}, similarity double"
 
 # A task looks for repeats among the windows of this many chunks of text, some 600,000 windows, before the shuffle.
 CHUNKS_COMPARED_IN_TASK = 32
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
-# Small tiles are searched together, in portions of about this many windows, whose arrays fit the processor's cache.
-WINDOWS_AT_ONCE = 256
-# A window that shares more runs of tokens with a lane is compared with all of it, one by one, which needs no memory.
-RUNS_IN_MEMORY = 2**20
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a near repeat, and how hard to look for it.
-
-    Two passages of at least ``min_words`` words match if they begin and end on shingles that both have, and their
-    sets of shingles have at least the given Jaccard ``similarity``. A passage is examined whole against a first
-    occurrence with which it agrees under ``min_agreeing`` of ``hashes`` hash functions. What that leaves unsettled is
-    examined within ``reach`` of each min-hash that any earlier text shares. By default this misses fewer than one in
-    ten thousand of the shortest passages at the least similarity.
-
-    A group of more than ``crowd`` windows is dealt into lanes of about that many, and a task holds two lanes at a time.
-    That decides only the cost. No window is left out, however large its group.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    min_agreeing: int = 2
-    crowd: int = 4096
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.hashes):
-            raise ValueError("shingle_words must be from 1 to min_words, and min_agreeing from 1 to hashes")
-
-    @property
-    def min_tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def margin(self) -> int:
-        """How many words beyond its windows a match is followed."""
-        return self.min_words // 2
-
-    @property
-    def reach(self) -> int:
-        """How many words to either side of its node an unsettled window is compared."""
-        return self.min_words + self.margin
-
-    @property
-    def min_shared_share(self) -> float:
-        """The share of their tokens that two equally long passages need in common."""
-        return 2 * self.similarity / (1 + self.similarity)
 
 
 def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -260,175 +210,7 @@ def _found_in_groups(windows: DataFrame, texts: DataFrame, search: PassageSearch
     }
     dealt = _excerpts(windows, texts).withColumn("tile", F.explode(tiles)).withColumns(roles)
     by_tile = dealt.drop("lanes", "source_lanes").repartition(*TILE).sortWithinPartitions(*TILE, *PLACE)
-    return stored(by_tile.mapInArrow(lambda batches: _search_tiles(batches, search), MATCH_SCHEMA))
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    types = dict.fromkeys(DOCUMENT_PAIR, pa.int64()) | dict.fromkeys((*PLACE[2:], *SOURCE_PLACE[2:]), pa.int32())
-    schema = pa.schema(types | {"similarity": pa.float64()})
-    portions = (batch[at : at + WINDOWS_AT_ONCE] for batch in batches for at in range(0, len(batch), WINDOWS_AT_ONCE))
-    for tiles in whole_groups(portions, TILE):
-        if found := list(_Tiles(tiles, search).matches()):
-            yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
-
-
-class _Tiles:
-    """Whole tiles, each with its windows in the order of their documents, and an index of the tokens of the sources.
-
-    Every tile has token numbers of its own, so one index serves thousands of small tiles without mixing them.
-    """
-
-    def __init__(self, windows: pa.RecordBatch, search: PassageSearch) -> None:
-        self.search, self.settled = search, windows["settled"]
-        self.keys = np.column_stack(columns(windows, *KEY))
-        self.starts, self.nodes = columns(windows, "start", "node")
-        self.is_source, is_unsettled = columns(windows, "is_source", "is_unsettled")
-        numbers, tile = np.arange(len(windows)), columns(windows, *TILE)
-        self.tile_start = np.maximum.accumulate(numbers * opens_run(*tile))
-        self.earlier_windows = np.maximum.accumulate(numbers * opens_run(*tile, *self.keys.T))
-
-        word_counts = pc.binary_length(windows["codes"]).to_numpy() // 4
-        window, position = enumerated(word_counts)
-        is_token = position <= word_counts[window] - search.shingle_words
-        hashes = run_hashes(np.frombuffer(b"".join(windows["codes"].to_pylist()), np.uint32), search.shingle_words)
-        self.window = window[is_token]
-        self.tokens = np.unique(hashes[is_token].view(np.int64) + self.tile_start[self.window], return_inverse=True)[1]
-        self.bounds = np.searchsorted(self.window, np.arange(len(windows) + 1))
-
-        first_source, in_source = np.full(len(self.tokens), len(windows)), self.is_source[self.window]
-        np.minimum.at(first_source, self.tokens[in_source], self.window[in_source])
-        self.is_known = first_source[self.tokens] < self.earlier_windows[self.window]
-        has_enough = np.add.reduceat(self.is_known, self.bounds[:-1]) >= search.similarity * search.min_tokens
-        places = np.where(self.is_known, position[is_token], np.nan)
-        extent = np.fmax.reduceat(places, self.bounds[:-1]) - np.fmin.reduceat(places, self.bounds[:-1]) + 1
-        self.may_match = is_unsettled & has_enough & (extent >= search.min_tokens)
-
-    def matches(self) -> Iterator[tuple]:
-        """The similar passages of the unsettled windows, as rows of ``MATCH_SCHEMA``."""
-        overhang = self.search.shingle_words - 1
-        if self.may_match.any():
-            self._build_index()
-        for window in np.flatnonzero(self.may_match):
-            for source, *bounds, similarity in self._matches_of(window):
-                words = self.starts[[window, window, source, source]] + bounds + [0, overhang, 0, overhang]
-                yield *self.keys[window], *self.keys[source], *words, similarity
-
-    def _build_index(self) -> None:
-        """Sort the sources' tokens by their neighbour on either side, so that only the ends of shared runs are read.
-
-        A token that a window has twice is listed once, without neighbours, and is a run of its own.
-        """
-        tokens, size = self.tokens, len(self.tokens)
-        order = np.sort(tokens * size + np.arange(size)) % size
-        opens = opens_run(tokens[order], self.window[order])
-        is_first, is_last, is_wanted = np.zeros((3, size), bool)
-        is_first[order], is_last[order] = opens, np.roll(opens, -1)
-        is_wanted[tokens[self.is_known & self.may_match[self.window]]] = True
-        is_single, is_listed = is_first & is_last, is_wanted[tokens] & self.is_source[self.window]
-        self.distinct_before, self.index = np.append(0, np.cumsum(is_first)), {}
-        for side, is_innermost in ((-1, is_last), (1, is_first)):
-            at = np.flatnonzero(is_listed & is_innermost)
-            beside = np.clip(at + side, 0, size - 1)
-            is_joined = (beside != at) & (self.window[beside] == self.window[at]) & is_single[at] & is_single[beside]
-            entries = tokens[at] * (size + 2) + np.where(is_joined, tokens[beside], size)
-            order = np.argsort(entries)
-            self.index[side] = entries[order], at[order]
-
-    def _of(self, window: int) -> slice:
-        return slice(self.bounds[window], self.bounds[window + 1])
-
-    def _matches_of(self, window: int) -> Iterator[tuple]:
-        """Compare a window with every earlier one that could add to its repeated words, the most promising first."""
-        sources, starts, ends = self._candidates(window)
-        if not len(sources):
-            return
-        tokens, overhang = self.tokens[self._of(window)], self.search.shingle_words - 1
-        is_open = np.ones(len(tokens) + overhang, bool)
-        for span in self.settled[window].as_py() or ():
-            is_open[max(span["start"] - self.starts[window], 0) : span["end"] - self.starts[window]] = False
-
-        def open_words() -> np.ndarray:
-            open_before = np.append(0, np.cumsum(is_open))
-            return open_before[ends + overhang] - open_before[starts]
-
-        gains = open_words()
-        while gains[best := gains.argmax()]:
-            gains[best] = 0
-            for start, end, *rest in _similar_parts(tokens, self.tokens[self._of(sources[best])], self.search):
-                if is_open[start : end + overhang].any():
-                    is_open[start : end + overhang] = False
-                    gains = np.minimum(gains, open_words())
-                    yield sources[best], start, end, *rest
-
-    def _candidates(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The earlier windows that may match around a window's node, and the tokens that each may match at most."""
-        own = self._of(window)
-        tokens, distinct_before = self.tokens[own], self.distinct_before[own.start : own.stop + 1]
-        nodes = np.flatnonzero(tokens == tokens[self.nodes[window] - self.starts[window]])
-
-        # No source can match more than one that had all the known tokens and nothing else.
-        starts, ends = np.flatnonzero(np.diff(self.is_known[own], prepend=False, append=False)).reshape(-1, 2).T
-        known = np.append(0, np.cumsum(ends - starts))
-        runs = np.zeros_like(starts), starts, ends, known[:-1], known[1:]
-        _, start, end = at_best = _reaches(runs, distinct_before, nodes, self.search)
-        if not len(start):
-            return at_best
-
-        reach, earlier = tokens[start[0] : end[0]], self.earlier_windows[window]
-        if (openings := self._run_ends(reach, -1, earlier)) is None:
-            sources = self.tile_start[window] + np.flatnonzero(self.is_source[self.tile_start[window] : earlier])
-            return sources, start.repeat(len(sources)), end.repeat(len(sources))
-        (firsts, source_firsts), (lasts, source_lasts) = openings, self._run_ends(reach, 1, earlier)
-        in_source = self.distinct_before[source_firsts], self.distinct_before[source_lasts + 1]
-        runs = self.window[source_firsts], start + firsts, start + lasts + 1, *in_source
-        return _reaches(runs, distinct_before, nodes, self.search)
-
-    def _run_ends(self, tokens: np.ndarray, side: int, earlier: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Where the runs shared with earlier sources end on one side, here and in the tile; ``None`` if too many."""
-        (entries, places), size = self.index[side], len(self.tokens)
-        beside = np.roll(np.append(tokens, size + 1), -side)[:-1]
-        lowest = tokens * (size + 2)
-        limits = np.column_stack([lowest, lowest + beside, lowest + beside + 1, lowest + size + 2])
-        firsts, beyond = np.searchsorted(entries, limits).reshape(-1, 2).T
-        if (beyond - firsts).sum() > RUNS_IN_MEMORY:
-            return None
-        part, step = enumerated(beyond - firsts)
-        there = places[firsts[part] + step]
-        is_earlier = there < self.bounds[earlier]
-        here, there = part[is_earlier] // 2, there[is_earlier]
-        order = np.argsort(self.window[there] * len(tokens) + here)
-        return here[order], there[order]
-
-
-def _reaches(
-    runs: tuple[np.ndarray, ...], distinct_before: np.ndarray, nodes: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sources that may match around a window's node, and how far to the left and right.
-
-    ``runs`` are the stretches of shared tokens, in order: their source, their start and end in the window, and the
-    source's distinct tokens before either. From one run to another the shared tokens are never counted too low, nor
-    all tokens too high, so no match is ruled out.
-    """
-    source, starts, ends, source_before, source_through = runs
-    shared = np.append(0, np.cumsum(ends - starts))
-    twice_counted = np.append(0, np.cumsum(distinct_before[ends] - distinct_before[starts]))
-    opening = shared[:-1] - search.similarity * (distinct_before[starts] + source_before - twice_counted[:-1])
-    closing = shared[1:] - search.similarity * (distinct_before[ends] + source_through - twice_counted[1:])
-
-    # In hundredths of a token, rounded in favour of a match. Each source is set below all that come before it.
-    opening, closing = np.floor(100 * opening).astype(np.int64), np.ceil(100 * closing).astype(np.int64) + 1
-    drop = source * max(closing.max() - opening.min() + 1, 0)
-    opening, closing, never = opening - drop, closing - drop, np.iinfo(np.int64).max
-    best_closing = np.append(np.maximum.accumulate(closing[::-1])[::-1], -never)
-    best_opening = np.append(never, np.minimum.accumulate(opening))
-
-    apart = source << 32
-    first_end = np.searchsorted(apart + ends, apart + np.maximum(starts + search.min_tokens, nodes[0] + 1))
-    last_start = np.searchsorted(apart + starts, apart + np.minimum(ends - search.min_tokens, nodes[-1]), "right")
-    opens = np.flatnonzero((starts <= nodes[-1]) & (best_closing[first_end] >= opening))
-    closes = np.flatnonzero((ends > nodes[0]) & (best_opening[last_start] <= closing))
-    first, last = opens[opens_run(source[opens])], closes[np.roll(opens_run(source[closes]), -1)]
-    return source[first], starts[first], ends[last]
+    return stored(by_tile.mapInArrow(lambda batches: search_tiles(batches, search), MATCH_SCHEMA))
 
 
 @storing_only_result
@@ -518,7 +300,7 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
 
     for batch in chain.from_iterable(map(chunks, batches)):
         pairs = enumerate(zip(tokens(batch["codes"]), tokens(batch["source_codes"]), strict=True))
-        if found := [(row, *match) for row, pair in pairs for match in _similar_parts(*pair, search)]:
+        if found := [(row, *match) for row, pair in pairs for match in similar_parts(*pair, search)]:
             row, start, end, source_start, source_end, similarity = map(np.array, zip(*found, strict=True))
             offset, source_offset = (values[row] for values in columns(batch, "start", "source_start"))
             yield pa.record_batch(
@@ -531,65 +313,3 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
                     "similarity": similarity,
                 }
             )
-
-
-def _similar_parts(
-    tokens: np.ndarray, source_tokens: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """The parts of a candidate that match, as a range of tokens on either side and their exact similarity.
-
-    Both sides are trimmed to the tokens that they share. If they then fall short, the denser stretches of the later
-    one are tried, or else the halves of the side with the widest gap. A gap of half a passage is never bridged.
-    """
-    both = np.concatenate([tokens, source_tokens])
-    order, numbers = both.argsort(), np.empty(len(both), np.int64)
-    numbers[order] = opens_run(both[order]).cumsum()
-    tokens, source_tokens = numbers[: len(tokens)], numbers[len(tokens) :]
-
-    def as_set(members: np.ndarray) -> np.ndarray:
-        has = np.zeros(len(both) + 1, bool)
-        has[members] = True
-        return has
-
-    pending = [(np.arange(len(tokens)), np.arange(len(source_tokens)))]
-    while pending:
-        own, source = pending.pop()
-        own = own[as_set(source_tokens[source])[tokens[own]]]
-        if len(own) < search.similarity * search.min_tokens:
-            continue
-        source = source[as_set(tokens[own])[source_tokens[source]]]
-        passage, source_passage = tokens[own[0] : own[-1] + 1], source_tokens[source[0] : source[-1] + 1]
-        if min(len(passage), len(source_passage)) < search.min_tokens:
-            continue
-        one, other = as_set(passage), as_set(source_passage)
-        similarity = np.count_nonzero(one & other) / np.count_nonzero(one | other)
-        gaps = _gaps_before(own)
-        if 2 * gaps.max() >= search.min_tokens:
-            pending += [(part, source) for part in np.split(own, np.flatnonzero(2 * gaps >= search.min_tokens))]
-        elif similarity >= search.similarity:
-            yield own[0], own[-1] + 1, source[0], source[-1] + 1, similarity
-        elif len(own) < search.min_shared_share * len(passage):
-            pending += [(part, source) for part in _dense_stretches(own, search) if len(part) < len(own)]
-        elif gaps.max() >= (source_gaps := _gaps_before(source)).max():
-            pending += [(own[: gaps.argmax()], source), (own[gaps.argmax() :], source)]
-        else:
-            pending += [(own, source[: source_gaps.argmax()]), (own, source[source_gaps.argmax() :])]
-
-
-def _dense_stretches(shared: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
-    """Few stretches of the shared positions that cover all those which are long and dense enough to match."""
-    density = search.min_shared_share
-    surplus = np.arange(len(shared)) - density * shared
-    best_onward = np.maximum.accumulate(surplus[::-1])[::-1]
-    farthest = np.searchsorted(-best_onward, 1 - density - surplus, "right") - 1
-    firsts = np.flatnonzero(shared[farthest] - shared + 1 >= search.min_tokens)
-    firsts = firsts[opens_run(np.maximum.accumulate(farthest[firsts]))]
-    at = 0
-    while at < len(firsts):
-        beyond = farthest[firsts[at]] + 1
-        yield shared[firsts[at] : beyond]
-        at = max(at + 1, firsts.searchsorted(beyond, "right") - 1)
-
-
-def _gaps_before(positions: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], positions[1:] - positions[:-1] - 1])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.clustering import KMeans, cluster_vectors
-from wardline.llm.compact_windows import PassageSearch, near_repeated_spans
+from wardline.llm.compact_windows import near_repeated_spans
 from wardline.llm.credentials import REACH, STRONG_KINDS, scan_secrets
 from wardline.llm.decontamination import contained_items, contamination_report
 from wardline.llm.documents import read_corpus
@@ -16,6 +16,7 @@ from wardline.llm.language import Training, fit_language_model
 from wardline.llm.licenses import scan_licenses
 from wardline.llm.main_text import extract_main_text, fit_block_labeller
 from wardline.llm.mixing import Recipe, cycling_weights, plan_mix
+from wardline.llm.passages import PassageSearch
 from wardline.llm.simhash import SimHash, near_duplicate_groups
 from wardline.llm.spans import removal_report
 from wardline.llm.suffix_arrays import repeated_spans
