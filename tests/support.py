@@ -74,6 +74,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def cut_every(spark: SparkSession, piece_bytes: int, batch_lines: int = 10_000) -> contextlib.AbstractContextManager:
+    """Read text files in small pieces. Many share a task, so that a test can afford thousands of them."""
+    return settings(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": piece_bytes,
+            "spark.sql.files.maxPartitionNum": 6,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+        },
+    )
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after ``collect``, with the choices that were made while it ran."""
     return df._jdf.queryExecution().executedPlan().toString()

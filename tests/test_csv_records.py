@@ -9,25 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_files import lay_out
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, cut_every
 from wardline.plans.deliveries import large_csv_load
 from wardline.sources import csv_records
 from wardline.sources.csv_records import Dialect, RecordScan
 from wardline.sources.store import Store
 
 
-def cut_every(spark, piece_bytes, batch_lines=10_000):
-    """Many pieces share a task, so that a test can afford thousands of them."""
-    return settings(
-        spark,
-        {
-            "spark.sql.files.maxPartitionBytes": piece_bytes,
-            "spark.sql.files.maxPartitionNum": 6,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
-        },
-    )
-
-
 def awkward_file(seed, separator):
     rng = random.Random(seed)
     inner = ['""', separator, "\n", "\n", "\n\n", "\r\n", "\r", " ", "\\", "é😀", "￿", "\x00", "text"]

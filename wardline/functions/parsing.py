@@ -14,7 +14,13 @@ DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
+# What other tools write, in any case, for a number or date that is missing or not finite.
+MISSING_MARKERS = ("", "na", "nan", "nat", "null", "inf", "-inf", "infinity", "-infinity")
+
 _PLAIN_WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+_CODE = r"\A(?:\+|-?0[0-9])"
+_TOO_LONG_FOR_DOUBLE = r"\A-?[0-9]{16,}\z"
+_ISO_DAY_OR_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\z|[ T][0-9]{2}:)"
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -50,3 +56,23 @@ def parse_as(text: Column, data_type: str) -> Column:
     if data_type == "date":
         return parse_date(text)
     return text.try_cast(data_type)
+
+
+def is_missing_marker(text: Column) -> Column:
+    """Whether a text is one of the ``MISSING_MARKERS``."""
+    return F.lower(text).isin(*MISSING_MARKERS)
+
+
+def fitting_types(text: Column) -> dict[str, Column]:
+    """Whether a text can be read as each type, narrowest first, without losing what it says.
+
+    A leading zero or plus sign marks a code or a phone number, and a double would round a long id. Those stay text.
+    """
+    is_number = ~text.rlike(_CODE)
+    return {
+        "bigint": is_number & parse_integer(text).isNotNull(),
+        "double": is_number & ~text.rlike(_TOO_LONG_FOR_DOUBLE) & parse_decimal(text).isNotNull(),
+        "boolean": F.lower(text).isin("true", "false"),
+        "date": parse_date(text).isNotNull(),
+        "timestamp": text.rlike(_ISO_DAY_OR_TIME) & text.try_cast("timestamp").isNotNull(),
+    }

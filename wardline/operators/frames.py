@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.names import INDEX_HEADERS, named, safe_name
 from wardline.functions.numbers import flag, nan_to_null, row_sum
+from wardline.functions.parsing import fitting_types, is_missing_marker, parse_as
 from wardline.functions.text import look_up
 
 
@@ -72,6 +73,22 @@ def without_nans(df: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Give each text column the narrowest of the ``fitting_types`` that suits all of its values, found in one scan.
+
+    Markers such as ``NA`` have no say, and become null in a column that is converted. One without values stays text.
+    """
+    if not (texts := [name for name, kind in df.dtypes if kind == "string"]):
+        return df
+    value = F.col("value")
+    cells = df.select(F.posexplode(F.array(*map(named, texts))).alias("position", "value"))
+    tests = (F.bool_and(fits).alias(kind) for kind, fits in fitting_types(value).items())
+    verdicts = cells.where(~is_missing_marker(value)).groupBy("position").agg(*tests)
+    narrowest = F.coalesce(*(F.when(F.col(kind), kind) for kind in verdicts.columns[1:]))
+    types = verdicts.select("position", narrowest.alias("kind")).dropna().collect()
+    return df.withColumns({texts[position]: parse_as(named(texts[position]), kind) for position, kind in types})
+
+
 def replace_values(df: DataFrame, changes: Mapping[str, str | None], count: str) -> DataFrame:
     """Replace whole cells of every text column, each once, and add to each row the ``count`` of those that changed."""
     changes = {old: new for old, new in changes.items() if old != new}

@@ -103,13 +103,17 @@ class RecordScan:
             file, records = self.pieces.where(is_runaway).select("file_path", "records_before").first()
             raise ValueError(f"record {records - 1} of {file} opens a quote of over {MAX_RECORD_BYTES} bytes")
 
+    def records(self) -> DataFrame:
+        """All records, numbered from 0 in each file."""
+        return self._records(self._stretches)
+
     def headers(self) -> DataFrame:
         """Each file's first record, which has the number 0."""
         return self._records(self._stretches.where(self._may_hold_header)).where(F.col("record_no") == 0)
 
     def rows(self) -> DataFrame:
         """All other records, numbered from 1."""
-        return self._records(self._stretches).where(F.col("record_no") > 0)
+        return self.records().where(F.col("record_no") > 0)
 
     def _records(self, stretches: DataFrame) -> DataFrame:
         opened, opens, closes = (F.col(name)[F.col("start")] for name in ("opened", "opens", "closes"))

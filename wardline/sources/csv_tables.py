@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.names import named, safe_name_of
-from wardline.functions.parsing import parse_as
+from wardline.functions.names import named, safe_name, safe_name_of
+from wardline.functions.parsing import is_missing_marker, parse_as
 from wardline.functions.text import names_where
 from wardline.operators.frames import computed_once
 from wardline.operators.joins import lookup
@@ -21,8 +22,6 @@ logger = logging.getLogger(__name__)
 
 # If this names a folder, bad records are committed there and the job goes on without them.
 QUARANTINE_SETTING = "spark.wardline.csv.quarantine"
-# What other tools write, in any case, for a number or date that is missing or not finite.
-MISSING_MARKERS = ("", "na", "nan", "nat", "null", "inf", "-inf", "infinity", "-infinity")
 # As a default, this stands for a record's place among all records, with the files in order of their paths.
 POSITION = "_position"
 # The status of a record: good, with a wrong number of fields, or with a value that does not fit its type.
@@ -40,19 +39,49 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read back what ``write_csv`` wrote. A record that does not fit the schema is an error."""
+    """Read back what ``write_csv`` wrote. A record that does not fit the schema is an error.
+
+    One task wrote each of these files, so one task can read it.
+    """
     options = {**_QUOTED, "header": True, "lineSep": "\n", "mode": "FAILFAST"}
     return spark.read.schema(ddl(schema)).options(**options).csv(path)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read CSV without a header under the given names. All columns are text, so codes keep their zeros."""
-    return spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_QUOTED).csv(path)
+    """Read CSV without a header under the given names. All columns are text, so codes keep their zeros.
+
+    Files are cut into pieces, and records with a wrong number of fields are reported, as by ``read_csv``.
+    """
+    scan = RecordScan(spark, path)
+    records = scan.records().select("*", *_layout(F.lit(list(names)), names))
+    typed = _typed(records, scan.dialect, dict.fromkeys(names, "string"))
+    return _checked(typed, path).where(F.col("status") == GOOD).select("values.*")
 
 
-def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read CSV under the names in its header, as text unless an extra pass is to infer the types."""
-    return spark.read.options(**_QUOTED, header=True, inferSchema=infer_types).csv(path)
+def read_undeclared_csv(spark: SparkSession, path: str, keep_bad: bool = False) -> DataFrame:
+    """Read a file, folder or glob of CSV as text, under the headings of its files in snake case.
+
+    Each file is read by its own header. The columns are those of all files, in the order in which they first appear,
+    and then those that folders such as ``cohort=a`` name. A column is null in the rows of a file that lacks it. A
+    heading that is blank or repeated is told apart by its position, as in ``c0`` and ``dose_3``. Empty files have
+    no columns.
+
+    Files are cut into pieces, and records with a wrong number of fields are reported, as by ``read_csv``. With
+    ``keep_bad`` they are no error, and each gives a row without values.
+    """
+    scan = RecordScan(spark, path)
+    headers = materialize(_column_names(scan))
+    listed = headers.select("file_path", F.posexplode("header").alias("position", "name"))
+    first_places = listed.groupBy("name").agg(F.min(F.struct("file_path", "position")).alias("place"))
+    if not (names := [column.name for column in sorted(first_places.collect(), key=attrgetter("place"))]):
+        return spark.range(0).drop("id")
+
+    layouts = headers.select("file_path", *_layout(F.col("header"), names))
+    typed = _typed(lookup(scan.rows(), layouts, ["file_path"], "inner"), scan.dialect, dict.fromkeys(names, "string"))
+    records = _checked(typed, path, is_error=not keep_bad).where((F.col("status") == GOOD) | keep_bad)
+    folders = _Folders(spark, path)
+    from_folders = (value.alias(name) for name, value in folders.values.items() if name not in names)
+    return folders.attach(records).select("values.*", *from_folders)
 
 
 def read_csv(
@@ -68,8 +97,9 @@ def read_csv(
     """Read a file, folder or glob of delimited text with headers into a declared schema.
 
     Columns are found by each file's own header, regardless of order, case and punctuation, so a leading index or
-    any other undeclared column is left out. A declared column that a file lacks takes its entry in ``defaults``
-    and is otherwise an error. ``overrides`` replace what was read. Both may refer to a record's ``file_path``.
+    any other undeclared column is left out. A declared column that a file lacks takes its value from a folder such as
+    ``snapshot_no=2``, or else its entry in ``defaults``, and is otherwise an error. ``overrides`` replace what was
+    read. Both may refer to a record's ``file_path``.
 
     A record with a wrong number of fields, or a value that does not fit its type, is bad. All bad records are
     written out with their text, and are an error unless ``QUARANTINE_SETTING`` is set. If ``lenient``, unfit values
@@ -77,11 +107,9 @@ def read_csv(
 
     Every file is read by many tasks, and parsed once, into scratch space.
     """
-    scan, defaults = RecordScan(spark, path, Dialect(separator, quoted)), defaults or {}
-    is_bad = F.col("status") != GOOD
-    records, (bad_records,) = materialize_counting(typed_records(scan, schema, defaults, lenient), is_bad)
-    if bad_records:
-        _report(records.where(is_bad), f"{path} has {bad_records} bad records", is_error=not lenient)
+    scan, folders = RecordScan(spark, path, Dialect(separator, quoted)), _Folders(spark, path)
+    defaults = {**(defaults or {}), **folders.values}
+    records = _checked(typed_records(scan, schema, defaults, lenient), path, is_error=not lenient)
     if any(defaults.get(name) is POSITION for name in schema):
         records = _with_position(records, scan.pieces)
 
@@ -90,7 +118,7 @@ def read_csv(
         read = F.when(F.array_contains("absent", name), default.cast(schema[name])).otherwise(F.col("values")[name])
         return read.alias(name)
 
-    table = records.where(~is_bad).select("file_path", *map(value, schema))
+    table = folders.attach(records.where(F.col("status") == GOOD)).select("file_path", *map(value, schema))
     return table.withColumns(dict(overrides or {})).select(*map(named, schema))
 
 
@@ -101,14 +129,34 @@ def typed_records(scan: RecordScan, schema: Schema, optional: Collection[str] =
     that lacks a declared column is an error unless that is ``optional``, and then ``absent`` names it.
     """
     records = lookup(scan.rows(), _layouts(scan, schema, optional), ["file_path"], "inner")
-    split = records.select("*", computed_once([scan.dialect.fields(F.col("text")).alias("fields")]))
+    return _typed(records, scan.dialect, schema, lenient)
+
+
+class _Folders:
+    """The columns that folders such as ``year=2020`` give to the files below a path. No file is opened for them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        files = spark.read.format("binaryFile").load(path)
+        names = files.drop("path", "modificationTime", "length", "content").columns
+        self.values = {safe_name(name): F.col("folders")[name] for name in names}
+        self._files = files.select("_metadata.file_path", F.struct(*map(named, names)).alias("folders"))
+
+    def attach(self, records: DataFrame) -> DataFrame:
+        """The records with what the ``values`` need."""
+        # Unless it is stored, the planner takes the list of files for as large as their contents.
+        return lookup(records, materialize(self._files), ["file_path"]) if self.values else records
+
+
+def _typed(records: DataFrame, dialect: Dialect, schema: Schema, lenient: bool = False) -> DataFrame:
+    """``typed_records`` of records that have their file's ``width``, ``positions`` and ``absent`` beside them."""
+    split = records.select("*", computed_once([dialect.fields(F.col("text")).alias("fields")]))
     texts = {name: F.get("fields", F.col("positions")[at]) for at, name in enumerate(schema)}
     values = F.struct(*(parse_as(texts[name], data_type).alias(name) for name, data_type in schema.items()))
 
     misshapen = F.when(~F.col("is_closed"), "unclosed quote")
     misshapen = misshapen.when(F.size("fields") != F.col("width"), "wrong number of fields")
     unfit = (
-        F.when(F.col("values")[name].isNull() & ~F.lower(text).isin(*MISSING_MARKERS), f"{name} is no {schema[name]}")
+        F.when(F.col("values")[name].isNull() & ~is_missing_marker(text), f"{name} is no {schema[name]}")
         for name, text in texts.items()
         if not lenient
     )
@@ -146,6 +194,34 @@ def _layouts(scan: RecordScan, schema: Schema, optional: Collection[str]) -> Dat
     return layouts
 
 
+def _column_names(scan: RecordScan) -> DataFrame:
+    """Each file's ``header`` as safe names."""
+
+    def told_apart(name: Column, position: Column) -> Column:
+        repeated = F.when(F.array_position("header", name) <= position, F.concat_ws("_", name, position))
+        return F.when(name == "", F.concat(F.lit("c"), position)).otherwise(repeated.otherwise(name))
+
+    names = F.transform(scan.dialect.fields(F.col("text")), safe_name_of)
+    headers = scan.headers().select("file_path", names.alias("header"))
+    return headers.withColumn("header", F.transform("header", told_apart))
+
+
+def _layout(header: Column, names: Sequence[str]) -> list[Column]:
+    """The columns of ``_layouts`` for a header in which the names stand exactly as they are given."""
+    positions = F.array(*((F.nullifzero(F.array_position(header, name)) - 1).cast("int") for name in names))
+    absent = F.array_except(F.lit(list(names)), header)
+    return [F.size(header).alias("width"), positions.alias("positions"), absent.alias("absent")]
+
+
+def _checked(records: DataFrame, path: str, is_error: bool = True) -> DataFrame:
+    """Store typed records in scratch space, and report the bad ones among them."""
+    is_bad = F.col("status") != GOOD
+    records, (bad_records,) = materialize_counting(records, is_bad)
+    if bad_records:
+        _report(records.where(is_bad), f"{path} has {bad_records} bad records", is_error)
+    return records
+
+
 def _report(bad: DataFrame, summary: str, is_error: bool) -> None:
     folder = bad.sparkSession.conf.get(QUARANTINE_SETTING, None)
     with Store(bad.sparkSession, folder).commit() as commit:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.filesystem import Location
 from wardline.functions.names import named
-from wardline.operators.frames import normalize_names
+from wardline.operators.frames import normalize_names, with_inferred_types
 from wardline.operators.joins import lookup
 from wardline.sources.csv_tables import POSITION, read_csv, read_undeclared_csv
 from wardline.sources.replicas import with_repairs
@@ -57,7 +57,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_source(spark: SparkSession, source: str, schema: Schema | None = None) -> DataFrame:
     """Any table in Parquet, in CSV or in the catalog: the columns of ``schema``, or else all that it has.
 
-    Without a schema, CSV takes its names from its header, in snake case, and its types from an extra pass.
+    Without a schema, CSV takes its names from its headers, in snake case, and its types from all of its values.
     """
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
@@ -66,15 +66,20 @@ def read_source(spark: SparkSession, source: str, schema: Schema | None = None)
     elif schema:
         table = read_csv(spark, source, schema)
     else:
-        table = normalize_names(read_undeclared_csv(spark, source, infer_types=True))
+        table = with_inferred_types(read_undeclared_csv(spark, source))
     return table.select(*(named(column).cast(data_type) for column, data_type in schema.items())) if schema else table
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame | None:
-    """Somebody else's table, in Parquet or CSV, with its columns in snake case; ``None`` if it never arrived."""
+    """Somebody else's table, in Parquet or CSV, with its columns in snake case; ``None`` if it never arrived.
+
+    It is read in order to be judged, so its flaws are no errors. A CSV record with a wrong number of fields is a row
+    without values, and empty files count as not having arrived.
+    """
     if not Location(spark, path).matches_anything():
         return None
-    return normalize_names(read_undeclared_csv(spark, path) if _is_csv(spark, path) else spark.read.parquet(path))
+    table = read_undeclared_csv(spark, path, keep_bad=True) if _is_csv(spark, path) else spark.read.parquet(path)
+    return normalize_names(table) if table.columns else None
 
 
 def _with_first_line_no(log: DataFrame) -> DataFrame:
