@@ -15,9 +15,9 @@ from wardline.llm.jobs_sql import EMBEDDING_CLUSTERS
 from wardline.operators.frames import inline_table
 
 
-def clustered(spark, rows, kmeans):
+def clustered(spark, rows, kmeans, start=None):
     table = inline_table(spark, rows, "vec_id bigint, embedding array<double>").repartition(3)
-    return cluster_vectors(with_clashing_columns(table), kmeans)
+    return cluster_vectors(with_clashing_columns(table), kmeans, start)
 
 
 def plain_lloyd(rows, kmeans):
@@ -59,6 +59,22 @@ def test_sample_embeddings(spark, sample_data):
     assert_same_as_sql(embedding_clusters(spark, sample_data), EMBEDDING_CLUSTERS, sample_data, "embeddings")
 
 
+def test_a_run_goes_on_from_stored_centroids(spark, sample_data, tmp_path):
+    embedding_clusters(spark, sample_data, rounds=1, centroids=str(tmp_path / "centroids"))
+    continued = embedding_clusters(spark, sample_data, rounds=2, start=str(tmp_path / "centroids"))
+    assert_same_as_sql(continued, EMBEDDING_CLUSTERS, sample_data, "embeddings")
+
+
+def test_new_vectors_are_assigned_to_given_centroids(spark):
+    start = inline_table(spark, [(1, [4]), (0, [0]), (2, [-9])], "cluster int, centroid array<bigint>")
+    rows = [(1, [2.0]), (2, [3.5])]
+    clustering = clustered(spark, rows, KMeans(rounds=0, dimensions=1, scale=1), start)
+    assert_same_rows(clustering.assignments, [(1, 0, 4), (2, 1, 1)])
+    for unfit in (KMeans(dimensions=2), KMeans(clusters=2, dimensions=1)):
+        with pytest.raises(ValueError, match="a start has"):
+            clustered(spark, rows, unfit, start)
+
+
 def test_only_changed_components_are_read():
     vectors, steps = np.array([[2, None, 3]], object), np.array([[0, 0, 0], [1, 0, -4]])
     assert corrected_dots(np.array([[10, 20]], object), vectors, steps).tolist() == [[10, 10]]

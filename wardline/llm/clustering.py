@@ -56,20 +56,23 @@ class Clustering:
     clusters: DataFrame
 
 
-def cluster_vectors(embeddings: DataFrame, kmeans: KMeans = KMeans()) -> Clustering:
+def cluster_vectors(embeddings: DataFrame, kmeans: KMeans = KMeans(), start: DataFrame | None = None) -> Clustering:
     """Cluster the rows' ``embedding`` arrays.
 
     The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``, in that order. A round assigns
     every vector to its nearest centroid, the lower number on a tie, and moves each centroid to the mean of its
     vectors, rounded down. One without vectors stays. After the last round the vectors are assigned once more.
 
+    ``start`` gives the ``clusters`` of an earlier run at the same scale to begin with instead. Rounds then go on where
+    that run ended, and with no rounds new vectors are just assigned to its centroids.
+
     A row is left out if its array is null, has another length, or has a null or non-finite component. Repeated rows
-    and ids are separate vectors. As a start, null ids come last and equal ids go by their components. There are no
-    more clusters than vectors, so an empty table gives none. Other columns are ignored. A vector too long for 64-bit
-    distances is an error that asks for a lower ``scale``.
+    and ids are separate vectors. As a start, null ids come last and equal ids go by their components. No more
+    centroids are drawn than there are vectors, so an empty table gives none. Other columns are ignored. A vector too
+    long for 64-bit distances is an error that asks for a lower ``scale``.
     """
     vectors = _quantized(embeddings, kmeans)
-    centroids = _starting_centroids(vectors, kmeans)
+    centroids = _starting_centroids(vectors, kmeans) if start is None else _given_centroids(start, kmeans)
 
     # Seen from centroids at the origin, where all dot products are 0, the start is a move like any other.
     unplaced = {"dots": F.array_repeat(F.lit(0).cast("bigint"), len(centroids)), "cluster": F.lit(UNASSIGNED)}
@@ -110,6 +113,14 @@ def _starting_centroids(vectors: DataFrame, kmeans: KMeans) -> np.ndarray:
     return np.array([row.vector for row in drawn.collect()], np.int64).reshape(-1, kmeans.dimensions)
 
 
+def _given_centroids(clusters: DataFrame, kmeans: KMeans) -> np.ndarray:
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").limit(kmeans.clusters + 1).collect()
+    shapes = [(row.cluster, len(row.centroid or ())) for row in rows]
+    if not 0 < len(rows) <= kmeans.clusters or shapes != [(number, kmeans.dimensions) for number in range(len(rows))]:
+        raise ValueError(f"a start has 1 to {kmeans.clusters} centroids of length {kmeans.dimensions}, numbered from 0")
+    return np.array([row.centroid for row in rows], np.int64)
+
+
 def _after_move(matrix: DataFrame, before: np.ndarray, after: np.ndarray) -> DataFrame:
     """The rows with their ``dots`` brought up to date, their new ``cluster`` and ``distance``, and the one ``left``."""
     steps, centroid_lengths = after - before, (after * after).sum(axis=1)

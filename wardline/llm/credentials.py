@@ -22,13 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import KEY, document_key, stored
-from wardline.llm.expressions import or_empty
+from wardline.llm.documents import KEY, attach, document_key, stored
+from wardline.llm.expressions import excerpt, let, or_empty
+from wardline.llm.spans import merged
 from wardline.operators.joins import lookup
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 # How many code points may lie between two parts of a credential.
 REACH = 256
+MASK = "<SECRET>"
 
 PART = ("start", "kind_no", "end")
 
@@ -125,10 +127,33 @@ class SecretScan:
 
     - ``findings``: per input row, its ``doc_id`` and its ``spans``, by start and then in the order of the kinds.
     - ``links``: each linked ``span`` of a ``doc_id`` with its nearest ``partner`` in each complementary role.
+    - ``by_document``: the ``spans`` of each document that has any, under its ``KEY``.
     """
 
     findings: DataFrame
     links: DataFrame
+    by_document: DataFrame
+
+    def redacted(self, docs: DataFrame, mask: str = MASK) -> DataFrame:
+        """The ``docs`` that were scanned, with every span replaced by a mask. Spans that overlap or touch share one.
+
+        All rows and columns stay, and so does a text without spans, also a null one. ``n_chars``, if there, follows
+        the text.
+        """
+        text, is_clean = F.col("doc.text"), F.col("spans").isNull()
+
+        def between_spans(characters: Column) -> Column:
+            starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.size(characters))
+            return F.zip_with(starts, ends, lambda start, end: excerpt(characters, start, end))
+
+        # A substring is sought from the start of its text, which would take quadratic time in a text of many spans.
+        masked = F.when(is_clean, text).otherwise(F.array_join(let(F.split(text, ""), between_spans), mask))
+        rows = attach(docs, self.by_document.withColumn("spans", merged(F.col("spans")))).withColumn("masked", masked)
+        doc = F.col("doc").withField("text", F.col("masked"))
+        if "n_chars" in docs.columns:
+            length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+            doc = doc.withField("n_chars", F.when(is_clean, F.col("doc.n_chars")).otherwise(length))
+        return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = REACH) -> SecretScan:
@@ -158,6 +183,7 @@ def scan_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     return SecretScan(
         lookup(located.drop("parts"), by_document, KEY).select("doc_id", spans.alias("spans")),
         links.select("doc_id", described(F.col("part")).alias("span"), described(F.col("partner")).alias("partner")),
+        by_document.select(*KEY, spans.alias("spans")),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.clustering import KMeans, cluster_vectors
 from wardline.llm.compact_windows import near_repeated_spans
-from wardline.llm.credentials import REACH, STRONG_KINDS, scan_secrets
+from wardline.llm.credentials import MASK, REACH, STRONG_KINDS, scan_secrets
 from wardline.llm.decontamination import contained_items, contamination_report
 from wardline.llm.documents import read_corpus
 from wardline.llm.fingerprints import MinHasher, as_hex
@@ -103,10 +103,17 @@ def embedding_clusters(
     dimensions: int = 64,
     scale: int = 64,
     seed: int = 1,
+    start: str | None = None,
+    centroids: str | None = None,
 ) -> DataFrame:
-    """Cluster the embeddings, and give each its cluster and distance, the inertia and a digest of its centroid."""
-    kmeans = KMeans(clusters, rounds, dimensions, scale, seed)
-    clustering = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), kmeans)
+    """Cluster the embeddings, and give each its cluster and distance, the inertia and a digest of its centroid.
+
+    ``centroids`` names a new folder for the final centroids, which a later run can take as its ``start``.
+    """
+    kmeans, earlier = KMeans(clusters, rounds, dimensions, scale, seed), spark.read.parquet(start) if start else None
+    clustering = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), kmeans, earlier)
+    if centroids:
+        clustering.clusters.write.parquet(centroids)
     one_row_per_cluster = clustering.clusters.select(
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
@@ -138,6 +145,12 @@ def secret_scan(spark: SparkSession, data_dir: str, *, reach: int = REACH) -> Da
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str, *, reach: int = REACH, mask: str = MASK) -> DataFrame:
+    """Give the documents with a mask in place of everything that ``secret_scan`` reports."""
+    docs = read_corpus(spark, data_dir)
+    return scan_secrets(docs, reach=reach).redacted(docs, mask)
+
+
 def fill_in_middle(
     spark: SparkSession,
     data_dir: str,
