@@ -145,6 +145,25 @@ def test_the_index_of_a_crowd_finds_what_comparing_all_pairs_finds(monkeypatch,
     assert set() < at_node <= found <= {(n, at) for n, start, end in parts for at in range(start, end + 4)}
 
 
+def test_tiles_that_are_searched_together_give_what_each_gives_alone():
+    rng, tiles = np.random.default_rng(3), []
+    original = rng.integers(10**6, size=120)
+    for tile in range(12):
+        tiles.append([])
+        for n in range(3 * tile + 1):
+            is_edited = (rng.random(120) < 0.02) & (abs(np.arange(120) - 62) > 2)
+            codes = np.where(is_edited, rng.integers(10**6, size=120), original).astype(np.uint32).tobytes()
+            place = {"signature": tile // 2, "tile": tile % 2, "doc_order": n // 2, "doc_digest": 0, "start": 0}
+            roles = {"is_source": bool(rng.random() < 0.7), "is_unsettled": bool(rng.random() < 0.7)}
+            tiles[-1].append(place | roles | {"node": 60, "codes": codes, "settled": None})
+
+    def matches(rows):
+        return list(window_tiles.Tiles(pa.RecordBatch.from_pylist(rows), PassageSearch()).matches())
+
+    alone = [match for rows in tiles for match in matches(rows)]
+    assert len(alone) > 50 and matches([row for rows in tiles for row in rows]) == alone
+
+
 def test_a_passage_that_drifts_from_copy_to_copy_is_followed(spark):
     rng, versions, expected = random.Random(2), {}, set()
     for case in range(12):

@@ -48,6 +48,10 @@ class PassageSearch:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared_tokens(self) -> float:
+        return self.similarity * self.min_tokens
+
     @property
     def margin(self) -> int:
         """How many words beyond its windows a match is followed."""
@@ -86,7 +90,7 @@ def similar_parts(
     while pending:
         own, source = pending.pop()
         own = own[as_set(source_tokens[source])[tokens[own]]]
-        if len(own) < search.similarity * search.min_tokens:
+        if len(own) < search.min_shared_tokens:
             continue
         source = source[as_set(tokens[own])[source_tokens[source]]]
         passage, source_passage = tokens[own[0] : own[-1] + 1], source_tokens[source[0] : source[-1] + 1]

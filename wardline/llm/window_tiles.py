@@ -5,12 +5,14 @@ exact comparison is left to the few pairs that may reach the threshold, and no m
 """
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardline.llm.arrays import columns, enumerated, opens_run, whole_groups
+from wardline.llm.arrays import columns, enumerated, opens_run, slices_by_size, whole_groups
 from wardline.llm.documents import KEY
 from wardline.llm.passages import DOCUMENT_PAIR, PLACE, SOURCE_PLACE, PassageSearch, similar_parts
 from wardline.llm.words import run_hashes
@@ -24,6 +26,7 @@ RUNS_IN_MEMORY = 2**20
 
 
 def search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The matches, in ``MATCH_SCHEMA``, among windows that are sorted by ``TILE`` and then by document."""
     types = dict.fromkeys(DOCUMENT_PAIR, pa.int64()) | dict.fromkeys((*PLACE[2:], *SOURCE_PLACE[2:]), pa.int32())
     schema = pa.schema(types | {"similarity": pa.float64()})
     portions = (batch[at : at + WINDOWS_AT_ONCE] for batch in batches for at in range(0, len(batch), WINDOWS_AT_ONCE))
@@ -32,77 +35,61 @@ def search_tiles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> It
             yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
 
 
+class _RunEnds(NamedTuple):
+    """Where shared runs end on one side. Each token has two ranges of ``places``, as ``firsts`` and ``counts``."""
+
+    places: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
+
 class Tiles:
-    """Whole tiles, each with its windows in the order of their documents, and an index of the tokens of the sources.
+    """Whole tiles, each with its windows in the order of their documents, and all of their tokens end to end.
 
-    Every tile has token numbers of its own, so one index serves thousands of small tiles without mixing them.
+    Every tile has token numbers of its own, so one index and one search serve many small tiles without mixing them.
     """
 
     def __init__(self, windows: pa.RecordBatch, search: PassageSearch) -> None:
         self.search, self.settled = search, windows["settled"]
         self.keys = np.column_stack(columns(windows, *KEY))
-        self.starts, self.nodes = columns(windows, "start", "node")
+        self.starts, nodes = columns(windows, "start", "node")
         self.is_source, is_unsettled = columns(windows, "is_source", "is_unsettled")
         numbers, tile = np.arange(len(windows)), columns(windows, *TILE)
         self.tile_start = np.maximum.accumulate(numbers * opens_run(*tile))
         self.earlier_windows = np.maximum.accumulate(numbers * opens_run(*tile, *self.keys.T))
 
         word_counts = pc.binary_length(windows["codes"]).to_numpy() // 4
-        window, position = enumerated(word_counts)
-        is_token = position <= word_counts[window] - search.shingle_words
+        token_counts = word_counts - search.shingle_words + 1
+        self.window, at_word = _ranges(np.cumsum(word_counts) - word_counts, token_counts)
+        self.bounds = np.append(0, np.cumsum(token_counts))
         hashes = run_hashes(np.frombuffer(b"".join(windows["codes"].to_pylist()), np.uint32), search.shingle_words)
-        self.window = window[is_token]
-        self.tokens = np.unique(hashes[is_token].view(np.int64) + self.tile_start[self.window], return_inverse=True)[1]
-        self.bounds = np.searchsorted(self.window, np.arange(len(windows) + 1))
+        self.tokens = np.unique(hashes[at_word].view(np.int64) + self.tile_start[self.window], return_inverse=True)[1]
+
+        node_tokens = self.tokens[self.bounds[:-1] + nodes - self.starts]
+        at_node = np.flatnonzero(self.tokens == node_tokens[self.window])
+        self.first_node, self.last_node = _outermost(at_node, self.window[at_node])
 
         first_source, in_source = np.full(len(self.tokens), len(windows)), self.is_source[self.window]
         np.minimum.at(first_source, self.tokens[in_source], self.window[in_source])
-        self.is_known = first_source[self.tokens] < self.earlier_windows[self.window]
-        has_enough = np.add.reduceat(self.is_known, self.bounds[:-1]) >= search.similarity * search.min_tokens
-        places = np.where(self.is_known, position[is_token], np.nan)
-        extent = np.fmax.reduceat(places, self.bounds[:-1]) - np.fmin.reduceat(places, self.bounds[:-1]) + 1
-        self.may_match = is_unsettled & has_enough & (extent >= search.min_tokens)
+        is_known = first_source[self.tokens] < self.earlier_windows[self.window]
+        has_enough = np.add.reduceat(is_known, self.bounds[:-1]) >= search.min_shared_tokens
+        self.known = np.flatnonzero(is_known & (is_unsettled & has_enough)[self.window])
 
     def matches(self) -> Iterator[tuple]:
         """The similar passages of the unsettled windows, as rows of ``MATCH_SCHEMA``."""
         overhang = self.search.shingle_words - 1
-        if self.may_match.any():
-            self._build_index()
-        for window in np.flatnonzero(self.may_match):
-            for source, *bounds, similarity in self._matches_of(window):
+        for window, sources, starts, ends in self._candidates():
+            offset = self.bounds[window]
+            for source, *bounds, similarity in self._matches_of(window, sources, starts - offset, ends - offset):
                 words = self.starts[[window, window, source, source]] + bounds + [0, overhang, 0, overhang]
                 yield *self.keys[window], *self.keys[source], *words, similarity
 
-    def _build_index(self) -> None:
-        """Sort the sources' tokens by their neighbour on either side, so that only the ends of shared runs are read.
+    def _of(self, window: int) -> np.ndarray:
+        return self.tokens[self.bounds[window] : self.bounds[window + 1]]
 
-        A token that a window has twice is listed once, without neighbours, and is a run of its own.
-        """
-        tokens, size = self.tokens, len(self.tokens)
-        order = np.sort(tokens * size + np.arange(size)) % size
-        opens = opens_run(tokens[order], self.window[order])
-        is_first, is_last, is_wanted = np.zeros((3, size), bool)
-        is_first[order], is_last[order] = opens, np.roll(opens, -1)
-        is_wanted[tokens[self.is_known & self.may_match[self.window]]] = True
-        is_single, is_listed = is_first & is_last, is_wanted[tokens] & self.is_source[self.window]
-        self.distinct_before, self.index = np.append(0, np.cumsum(is_first)), {}
-        for side, is_innermost in ((-1, is_last), (1, is_first)):
-            at = np.flatnonzero(is_listed & is_innermost)
-            beside = np.clip(at + side, 0, size - 1)
-            is_joined = (beside != at) & (self.window[beside] == self.window[at]) & is_single[at] & is_single[beside]
-            entries = tokens[at] * (size + 2) + np.where(is_joined, tokens[beside], size)
-            order = np.argsort(entries)
-            self.index[side] = entries[order], at[order]
-
-    def _of(self, window: int) -> slice:
-        return slice(self.bounds[window], self.bounds[window + 1])
-
-    def _matches_of(self, window: int) -> Iterator[tuple]:
-        """Compare a window with every earlier one that could add to its repeated words, the most promising first."""
-        sources, starts, ends = self._candidates(window)
-        if not len(sources):
-            return
-        tokens, overhang = self.tokens[self._of(window)], self.search.shingle_words - 1
+    def _matches_of(self, window: int, sources: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """Compare a window with every source that could add to its repeated words, the most promising first."""
+        tokens, overhang = self._of(window), self.search.shingle_words - 1
         is_open = np.ones(len(tokens) + overhang, bool)
         for span in self.settled[window].as_py() or ():
             is_open[max(span["start"] - self.starts[window], 0) : span["end"] - self.starts[window]] = False
@@ -114,78 +101,138 @@ class Tiles:
         gains = open_words()
         while gains[best := gains.argmax()]:
             gains[best] = 0
-            for start, end, *rest in similar_parts(tokens, self.tokens[self._of(sources[best])], self.search):
+            for start, end, *rest in similar_parts(tokens, self._of(sources[best]), self.search):
                 if is_open[start : end + overhang].any():
                     is_open[start : end + overhang] = False
                     gains = np.minimum(gains, open_words())
                     yield sources[best], start, end, *rest
 
-    def _candidates(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The earlier windows that may match around a window's node, and the tokens that each may match at most."""
-        own = self._of(window)
-        tokens, distinct_before = self.tokens[own], self.distinct_before[own.start : own.stop + 1]
-        nodes = np.flatnonzero(tokens == tokens[self.nodes[window] - self.starts[window]])
-
-        # No source can match more than one that had all the known tokens and nothing else.
-        starts, ends = np.flatnonzero(np.diff(self.is_known[own], prepend=False, append=False)).reshape(-1, 2).T
-        known = np.append(0, np.cumsum(ends - starts))
-        runs = np.zeros_like(starts), starts, ends, known[:-1], known[1:]
-        _, start, end = at_best = _reaches(runs, distinct_before, nodes, self.search)
-        if not len(start):
-            return at_best
-
-        reach, earlier = tokens[start[0] : end[0]], self.earlier_windows[window]
-        if (openings := self._run_ends(reach, -1, earlier)) is None:
-            sources = self.tile_start[window] + np.flatnonzero(self.is_source[self.tile_start[window] : earlier])
-            return sources, start.repeat(len(sources)), end.repeat(len(sources))
-        (firsts, source_firsts), (lasts, source_lasts) = openings, self._run_ends(reach, 1, earlier)
-        in_source = self.distinct_before[source_firsts], self.distinct_before[source_lasts + 1]
-        runs = self.window[source_firsts], start + firsts, start + lasts + 1, *in_source
-        return _reaches(runs, distinct_before, nodes, self.search)
-
-    def _run_ends(self, tokens: np.ndarray, side: int, earlier: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Where the runs shared with earlier sources end on one side, here and in the tile; ``None`` if too many."""
-        (entries, places), size = self.index[side], len(self.tokens)
-        beside = np.roll(np.append(tokens, size + 1), -side)[:-1]
-        lowest = tokens * (size + 2)
-        limits = np.column_stack([lowest, lowest + beside, lowest + beside + 1, lowest + size + 2])
-        firsts, beyond = np.searchsorted(entries, limits).reshape(-1, 2).T
-        if (beyond - firsts).sum() > RUNS_IN_MEMORY:
-            return None
-        part, step = enumerated(beyond - firsts)
-        there = places[firsts[part] + step]
-        is_earlier = there < self.bounds[earlier]
-        here, there = part[is_earlier] // 2, there[is_earlier]
-        order = np.argsort(self.window[there] * len(tokens) + here)
-        return here[order], there[order]
-
-
-def _reaches(
-    runs: tuple[np.ndarray, ...], distinct_before: np.ndarray, nodes: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sources that may match around a window's node, and how far to the left and right.
-
-    ``runs`` are the stretches of shared tokens, in order: their source, their start and end in the window, and the
-    source's distinct tokens before either. From one run to another the shared tokens are never counted too low, nor
-    all tokens too high, so no match is ruled out.
-    """
-    source, starts, ends, source_before, source_through = runs
-    shared = np.append(0, np.cumsum(ends - starts))
-    twice_counted = np.append(0, np.cumsum(distinct_before[ends] - distinct_before[starts]))
-    opening = shared[:-1] - search.similarity * (distinct_before[starts] + source_before - twice_counted[:-1])
-    closing = shared[1:] - search.similarity * (distinct_before[ends] + source_through - twice_counted[1:])
-
-    # In hundredths of a token, rounded in favour of a match. Each source is set below all that come before it.
-    opening, closing = np.floor(100 * opening).astype(np.int64), np.ceil(100 * closing).astype(np.int64) + 1
-    drop = source * max(closing.max() - opening.min() + 1, 0)
-    opening, closing, never = opening - drop, closing - drop, np.iinfo(np.int64).max
-    best_closing = np.append(np.maximum.accumulate(closing[::-1])[::-1], -never)
-    best_opening = np.append(never, np.minimum.accumulate(opening))
-
-    apart = source << 32
-    first_end = np.searchsorted(apart + ends, apart + np.maximum(starts + search.min_tokens, nodes[0] + 1))
-    last_start = np.searchsorted(apart + starts, apart + np.minimum(ends - search.min_tokens, nodes[-1]), "right")
-    opens = np.flatnonzero((starts <= nodes[-1]) & (best_closing[first_end] >= opening))
-    closes = np.flatnonzero((ends > nodes[0]) & (best_opening[last_start] <= closing))
-    first, last = opens[opens_run(source[opens])], closes[np.roll(opens_run(source[closes]), -1)]
-    return source[first], starts[first], ends[last]
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each window with the earlier ones that may match around its node, and the tokens that they may at most."""
+        if not len(self.known) or not len(sought := self._sought()):
+            return
+        openings, closings = self._run_ends(sought, -1), self._run_ends(sought, 1)
+        firsts, lasts = _outermost(np.arange(len(sought)), self.window[sought])
+        runs = np.add.reduceat(openings.counts.ravel(), 2 * firsts)
+
+        for first, last in sought[np.column_stack([firsts, lasts])[runs > RUNS_IN_MEMORY]]:
+            window = self.window[first]
+            earlier = np.arange(self.tile_start[window], self.earlier_windows[window])
+            sources = earlier[self.is_source[earlier]]
+            yield window, sources, np.full_like(sources, first), np.full_like(sources, last + 1)
+
+        firsts, lasts, runs = (values[runs <= RUNS_IN_MEMORY] for values in (firsts, lasts, runs))
+        for some in slices_by_size(runs * sought.itemsize):
+            _, rows = _ranges(firsts[some], lasts[some] + 1 - firsts[some])
+            sources, starts, ends = self._pairs(*(self._in_earlier(one, sought, rows) for one in (openings, closings)))
+            by_window = np.argsort(self.window[starts], kind="stable")
+            for own in np.split(by_window, np.flatnonzero(opens_run(self.window[starts[by_window]])))[1:]:
+                yield self.window[starts[own[0]]], sources[own], starts[own], ends[own]
+
+    def _sought(self) -> np.ndarray:
+        """The known tokens that may lie in a match. No source does better than one that has them all and no others."""
+        known, numbers = self.known, np.arange(len(self.known))
+        firsts, lasts = _outermost(numbers, known - numbers, self.window[known])
+        first, last = self._reaches(self.window[known[firsts]], known[firsts], known[lasts] + 1, firsts, lasts + 1)
+        return known[_ranges(firsts[first], lasts[last] + 1 - firsts[first])[1]]
+
+    @cached_property
+    def _is_outermost(self) -> dict[int, np.ndarray]:
+        """Per side, whether a token is the last of its kind in that direction within its window."""
+        size = len(self.tokens)
+        order = np.sort(self.tokens * size + np.arange(size)) % size
+        opens = opens_run(self.tokens[order], self.window[order])
+        is_first, is_last = np.zeros((2, size), bool)
+        is_first[order], is_last[order] = opens, np.roll(opens, -1)
+        return {-1: is_first, 1: is_last}
+
+    @cached_property
+    def _distinct_before(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self._is_outermost[-1]))
+
+    def _run_ends(self, sought: np.ndarray, side: int) -> _RunEnds:
+        """Sort the sources' tokens by their neighbour on one side, and look up those whose neighbour is another.
+
+        A token that a source has twice is listed once, without neighbours, and is a run of its own.
+        """
+        tokens, size = self.tokens, len(self.tokens)
+        is_wanted = np.zeros(size, bool)
+        is_wanted[tokens[sought]] = True
+        listed = np.flatnonzero(is_wanted[tokens] & self.is_source[self.window] & self._is_outermost[-side])
+        is_single = self._is_outermost[side][listed]
+        neighbours = np.full(len(listed), size)
+        neighbours[is_single] = self._neighbours(listed[is_single], side, size)
+        entries = tokens[listed] * (size + 2) + neighbours
+        order = np.argsort(entries)
+
+        lowest = tokens[sought] * (size + 2)
+        same = lowest + self._neighbours(sought, side, size + 1)
+        limits = np.searchsorted(entries[order], np.column_stack([lowest, same, same + 1, lowest + size + 2]))
+        return _RunEnds(listed[order], limits[:, ::2], limits[:, 1::2] - limits[:, ::2])
+
+    def _neighbours(self, places: np.ndarray, side: int, otherwise: int) -> np.ndarray:
+        """The token beside each of the places, if that is one of them and in the same window."""
+        beside = np.roll(places, -side)
+        is_joined = (beside == places + side) & (self.window[beside] == self.window[places])
+        return np.where(is_joined, self.tokens[beside], otherwise)
+
+    def _in_earlier(self, ends: _RunEnds, sought: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs that some sought tokens share with earlier sources end, here and there, source by source."""
+        part, entry = _ranges(ends.firsts[rows].ravel(), ends.counts[rows].ravel())
+        here, there = sought[rows][part >> 1], ends.places[entry]
+        source = self.window[there]
+        kept = np.flatnonzero(source < self.earlier_windows[self.window[here]])
+        kept = kept[np.argsort(source[kept] * len(self.tokens) + here[kept])]
+        return here[kept], there[kept]
+
+    def _pairs(self, openings: tuple[np.ndarray, ...], closings: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """Of the pairs with these shared runs, those that may match: the source, and the window's tokens at most."""
+        (starts, source_starts), (lasts, source_lasts) = openings, closings
+        sources = self.window[source_starts]
+        pair = np.cumsum(opens_run(sources, self.window[starts]))
+        kept = np.flatnonzero(np.bincount(pair, lasts + 1 - starts)[pair] >= self.search.min_shared_tokens)
+        in_source = self._distinct_before[source_starts[kept]], self._distinct_before[source_lasts[kept] + 1]
+        first, last = self._reaches(pair[kept], starts[kept], lasts[kept] + 1, *in_source)
+        return sources[kept[first]], starts[kept[first]], lasts[kept[last]] + 1
+
+    def _reaches(
+        self, pair: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, through: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair that may match around its window's node, the first and the last run that may take part.
+
+        Runs are given in order: their pair, their start and end in the window, and the source's distinct tokens
+        ``before`` and ``through`` them. From one run to another the shared tokens are never counted too low, nor all
+        tokens too high, so no match is ruled out.
+        """
+        distinct, similarity, min_tokens = self._distinct_before, self.search.similarity, self.search.min_tokens
+        shared = np.append(0, np.cumsum(ends - starts))
+        twice_counted = np.append(0, np.cumsum(distinct[ends] - distinct[starts]))
+        opening = shared[:-1] - similarity * (distinct[starts] + before - twice_counted[:-1])
+        closing = shared[1:] - similarity * (distinct[ends] + through - twice_counted[1:])
+
+        # In hundredths of a token, rounded in favour of a match. Each pair is set below all that come before it.
+        opening, closing = np.floor(100 * opening).astype(np.int64), np.ceil(100 * closing).astype(np.int64) + 1
+        drop = pair * (closing.max(initial=0) - opening.min(initial=0) + 1)
+        opening, closing, never = opening - drop, closing - drop, np.iinfo(np.int64).max
+        best_closing = np.append(np.maximum.accumulate(closing[::-1])[::-1], -never)
+        best_opening = np.append(never, np.minimum.accumulate(opening))
+
+        apart, window = pair << 32, self.window[starts]
+        first_node, last_node = self.first_node[window], self.last_node[window]
+        first_end = np.searchsorted(apart + ends, apart + np.maximum(starts + min_tokens, first_node + 1))
+        last_start = np.searchsorted(apart + starts, apart + np.minimum(ends - min_tokens, last_node), "right")
+        opens = np.flatnonzero((starts <= last_node) & (best_closing[first_end] >= opening))
+        closes = np.flatnonzero((ends > first_node) & (best_opening[last_start] <= closing))
+        return _outermost(opens, pair[opens])[0], _outermost(closes, pair[closes])[1]
+
+
+def _outermost(values: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last value of each run of equal keys."""
+    opens = opens_run(*keys)
+    return values[opens], values[np.roll(opens, -1)]
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of integers laid end to end, each member's range and its value."""
+    number, step = enumerated(counts)
+    return number, firsts[number] + step
