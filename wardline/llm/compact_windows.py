@@ -17,11 +17,12 @@ cannot add a repeated word.
 from collections.abc import Iterator
 from contextvars import copy_context
 from itertools import batched, chain, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import (
@@ -46,15 +47,17 @@ from wardline.llm.passages import (
     similar_parts,
 )
 from wardline.llm.spans import merged, spans_by_document
+from wardline.llm.window_groups import PACKED_SCHEMA, linked_to_earliest, packed
 from wardline.llm.window_tiles import TILE, search_tiles
 from wardline.llm.words import Words, run_hashes
 from wardline.operators.joins import lookup
-from wardline.scratch import discard, discarding_intermediates
-
-WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, node int, end int, signature bigint"
+from wardline.scratch import discarding_intermediates
+from wardline.session import shuffle_partitions
 
 # A task looks for repeats among the windows of this many chunks of text, some 600,000 windows, before the shuffle.
 CHUNKS_COMPARED_IN_TASK = 32
+# After the shuffle it holds whole buckets of min-hashes, each of 40 MB at most.
+WINDOWS_PER_BUCKET = 2**20
 # Equal tokens are ranked by their position times this odd number, which keeps trees shallow on repetitive text.
 TIE_BREAKER = 0x9E3779B1
 LOWER_HALF = 2**32 - 1
@@ -70,11 +73,7 @@ def similar_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
     """
     texts, callers_scope = keyed_texts(docs), copy_context()
     with discarding_intermediates():
-        windows = stored(_repeated_windows(texts, search))
-        groups = stored(windows.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source")))
-        linked = stored(windows.join(groups, "signature"))
-        for table in (windows, groups):
-            discard(table)
+        linked = linked_to_earliest(_packed_windows(texts, search))
         settled = callers_scope.run(_verified, linked.where(_has_earlier_source()), texts, search)
         remaining = callers_scope.run(stored, _open_groups(linked, settled, search))
     return settled.union(_found_in_groups(remaining, texts, search)).distinct()
@@ -110,26 +109,18 @@ def cartesian_nodes(
     return tuple(nodes[:, np.argsort(nodes[1])])
 
 
-def _repeated_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash another has too, from one shuffle.
+def _packed_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """All windows, ``packed`` into as many buckets as keep each one small, and equally many for every task."""
+    text_bytes, tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1, shuffle_partitions(texts.sparkSession)
+    # Each hash gives two windows per shortest passage, and a word takes two bytes or more.
+    most_windows = text_bytes * search.hashes / search.min_tokens
+    buckets = tasks * ceil(most_windows / WINDOWS_PER_BUCKET / tasks)
 
-    Of the windows that a task already sees repeated, only one has to meet the others. The rest get a ``lane``
-    of their own, so a frequent min-hash does not gather in one place. Here and below, rows meet on a single integer,
-    which Spark sorts several times faster than any other key.
-    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(map(pa.concat_batches, batched(_windows(batches, search), CHUNKS_COMPARED_IN_TASK)), buckets)
 
-    def with_flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in map(pa.concat_batches, batched(_windows(batches, search), CHUNKS_COMPARED_IN_TASK)):
-            _, first, counts = np.unique(windows["signature"].to_numpy(), return_index=True, return_counts=True)
-            is_spare, is_repeated = np.ones((2, len(windows)), bool)
-            is_spare[first], is_repeated[first] = False, counts > 1
-            flags = {"is_spare": is_spare, "is_repeated": is_repeated}
-            yield pa.record_batch(dict(zip(windows.column_names, windows.columns, strict=True)) | flags)
-
-    flagged = texts.mapInArrow(with_flags, f"{WINDOW_SCHEMA}, is_spare boolean, is_repeated boolean")
-    lane = F.when(F.col("is_spare"), F.xxhash64("signature", *PLACE)).otherwise(F.col("signature"))
-    counted = flagged.withColumn("copies", F.count("*").over(Window.partitionBy(lane)))
-    return counted.where(F.col("is_repeated") | (F.col("copies") > 1)).drop("is_spare", "is_repeated", "copies")
+    # A task that is run again must cut the same portions, in whatever order its rows arrive.
+    return texts.sortWithinPartitions(*KEY).mapInArrow(pack, PACKED_SCHEMA)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
