@@ -43,6 +43,17 @@ def test_a_hot_group_is_shared_among_tasks(spark, events):
     assert tasks.task.value_counts().max() < 0.2 * len(tasks)
 
 
+@pytest.mark.parametrize("size", [6_000, 300_000])
+def test_slices_are_even_in_small_and_large_tables(spark, size):
+    group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 20)
+    rows = spark.range(size, numPartitions=3).withColumn("group", group)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 50}):
+        numbered = row_numbers(rows, ["group"], ["id"], "n")
+        loads = numbered.select("n", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert loads.sum() == size
+    assert loads.max() < 2.5 * size / 50
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_tiny_tables_are_numbered(spark, size):
     assert_same_rows(row_numbers(spark.range(size), [], ["id"], "n", total="all"), [(0, 1, 1)][:size])

@@ -8,7 +8,7 @@ Any cuts give the same result; they only decide the balance.
 ``order`` is ascending with nulls first and must not tie within a group. The input is read more than once.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -22,8 +22,12 @@ from wardline.session import shuffle_partitions
 SLICES_PER_TASK = 8
 # Bounds the list of cuts and the summaries that cross them, both of which go to every task.
 MAX_SLICES = 2**16
-# One row in this many may become a cut, which spares the sample from sorting the rest.
+# The gaps between single draws differ widely. Those between every eighth draw are nearly even.
+DRAWS_PER_SLICE = 8
+# In a large table one row in this many may be drawn, which spares the sample from sorting the rest.
 ROWS_PER_CANDIDATE = 64
+# A table with fewer candidates has a few hundred rows, and is not worth cutting.
+MIN_CANDIDATES = 4
 
 Order = Sequence[Column | str]
 
@@ -92,13 +96,11 @@ def _slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> tuple
     group's slices follow one another without a gap. Any other group is a slice of its own.
     """
     key, group = _sort_key(by, order), F.xxhash64(F.lit(0), *by)
-    sample = _sample_keys(df, key, group)
-    sampled_groups = sample["group"].to_pylist()
-    large = {sampled for sampled, draws in Counter(sampled_groups).items() if draws >= SLICES_PER_TASK / 2}
-    if not large:
+    chosen = _even_cuts(_sample_keys(df, key, group))
+    if not len(chosen):
         return df.withColumn("_slice", group), None
 
-    keys = sample["key"].filter([sampled in large for sampled in sampled_groups]).combine_chunks()
+    keys, large = chosen["key"].combine_chunks(), set(chosen["group"].to_pylist())
     cuts = df.sparkSession.createDataFrame(pa.table({"cuts": pa.ListArray.from_arrays([0, len(keys)], keys)}))
     is_cut, passed = group.isin(large), F.col("_slice")
     searched = df.withColumns({"_key": key, "_slice": F.when(is_cut, 0)})
@@ -110,12 +112,32 @@ def _slice_large_groups(df: DataFrame, by: Sequence[str], order: Order) -> tuple
 
 
 def _sample_keys(df: DataFrame, key: Column, group: Column) -> pa.Table:
-    """A uniform sample of sort keys in order, with their groups: one key from each of a fixed number of lots."""
-    lots = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    ticket = (uniform_hash(0, key) * lots * ROWS_PER_CANDIDATE).alias("ticket")
-    candidates = df.select(ticket, key.alias("key"), group.alias("group")).where(F.col("ticket") < lots)
-    drawn = candidates.groupBy(F.floor("ticket")).agg(F.min(F.struct("ticket", "key", "group")).alias("drawn"))
-    return drawn.select("drawn.key", "drawn.group").orderBy("key").limit(lots).toArrow()
+    """A uniform sample of sort keys in order, with their groups: one key from each of a fixed number of lots.
+
+    A table whose candidates leave most lots empty is small enough for a second draw among all of its rows.
+    """
+    lots = DRAWS_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+
+    def draw(rows_per_candidate: int) -> pa.Table:
+        ticket = (uniform_hash(0, key) * lots * rows_per_candidate).alias("ticket")
+        candidates = df.select(ticket, key.alias("key"), group.alias("group")).where(F.col("ticket") < lots)
+        drawn = candidates.groupBy(F.floor("ticket")).agg(F.min(F.struct("ticket", "key", "group")).alias("drawn"))
+        return drawn.select("drawn.key", "drawn.group").orderBy("key").limit(lots).toArrow()
+
+    sample = draw(ROWS_PER_CANDIDATE)
+    return draw(1) if MIN_CANDIDATES <= len(sample) < lots / 2 else sample
+
+
+def _even_cuts(sample: pa.Table) -> pa.Table:
+    """Evenly spaced draws of each group that has enough of them for two slices or more, in the sample's order."""
+    draws_of_group = defaultdict(list)
+    for position, group in enumerate(sample["group"].to_pylist()):
+        draws_of_group[group].append(position)
+    cuts = []
+    for draws in draws_of_group.values():
+        slices = len(draws) // DRAWS_PER_SLICE
+        cuts += (draws[len(draws) * number // slices] for number in range(1, slices))
+    return sample.take(pa.array(sorted(cuts), pa.int64()))
 
 
 def _sums_across_cuts(sliced: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
